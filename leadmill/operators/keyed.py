@@ -1,0 +1,44 @@
+"""Grouping and joining by keys of which a single one may hold a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+Columns = Sequence[Column | str]
+
+# Up to this limit Spark cuts each key's rows down in every map task, before the shuffle
+# (spark.sql.optimizer.windowGroupLimitThreshold).
+MAX_TOP_ROWS = 1000
+
+
+def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int, rank: str) -> DataFrame:
+    """The first `limit` rows of every key, numbered from 1 in the column `rank`.
+
+    No map task sends more than `limit` rows of a key, so a hot key does not overload a reducer.
+    """
+    if not 1 <= limit <= MAX_TOP_ROWS:
+        raise ValueError(f"limit must lie between 1 and {MAX_TOP_ROWS}")
+    # Phones, e-mails and URLs mostly begin alike. Sorting on a hash first spares the text comparisons.
+    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
+
+
+def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
+    """The first row of every key. `dropDuplicates` would keep an arbitrary one."""
+    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows that may crowd on one key to a table that has few rows per key.
+
+    Adaptive execution broadcasts the table if it turns out small, and otherwise splits the crowded
+    partitions. It splits only when both sides come straight from a shuffle and nothing downstream
+    relies on the join's partitioning. Joining on the key's hash as well guarantees both, also when
+    the table was just aggregated by the same key, and gives the sort a selective prefix.
+    """
+    key_hash = F.xxhash64(*keys)
+    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+    if [left.schema[key].dataType for key in keys] != [right.schema[key].dataType for key in keys]:
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

@@ -1,0 +1,36 @@
+"""Row numbers without gaps over a whole table, computed without moving it to one task."""
+
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leadmill.functions.evaluation import constant
+from leadmill.operators.keyed import Columns, lookup
+from leadmill.sources.scratch import checkpoint
+
+# `monotonically_increasing_id` keeps the row's place in its low 33 bits and the partition above them.
+_ROW_BITS = 33
+
+
+def number_rows(rows: DataFrame, order: Columns, name: str, start: int = 0) -> DataFrame:
+    """Sort by `order`, which must have no ties, and count the rows from `start` in a new column.
+
+    The range partitions of the sort are balanced over the whole sort key, so a common leading
+    value is spread over many of them. They are checkpointed, which fixes every row's place even
+    if executors are lost, and each is then shifted by the sizes of those before it. Only these
+    sizes, one number per partition, are collected. The result stays in sorted order.
+    """
+    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    place = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    return placed.withColumn(name, F.get(constant(list(offsets), "array<bigint>"), partition) + place)
+
+
+def number_within(rows: DataFrame, key: str, order: Columns, name: str) -> DataFrame:
+    """Count the rows of every key from 1, for keys whose rows are too many for a window."""
+    numbered = number_rows(rows, [key, *order], name)
+    firsts = numbered.groupBy(key).agg(F.min(name).alias("_first"))
+    return lookup(numbered, firsts, [key]).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")

@@ -1,0 +1,33 @@
+"""The few questions that jobs ask of a file system, put to Hadoop so that any scheme works."""
+
+from pyspark.sql import SparkSession
+
+
+def _open(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _open(spark, path)
+    return system.exists(location)
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under `path` that a Spark write has completed."""
+    system, location = _open(spark, path)
+    if not system.exists(location):
+        return []
+    children = (status.getPath() for status in system.listStatus(location))
+    return [child.getName() for child in children if system.exists(child.suffix("/_SUCCESS"))]
+
+
+def create_session_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a new folder under `parent` that goes away when the application ends."""
+    path = f"{parent.rstrip('/')}/{name}"
+    system, location = _open(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise FileExistsError(f"cannot make a new folder at {path}")
+    system.deleteOnExit(location)
+    return path
