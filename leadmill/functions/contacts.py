@@ -10,11 +10,10 @@ from leadmill.functions.text import any_of, contains_any, mentions_any, or_empty
 _LOCAL_CHARACTERS = "A-Za-z0-9._%+-"
 _DOMAIN = r"@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
-# Steps over each word that does not lead to a domain. Searching for the address itself would try
-# again from every letter of such a word, which is quadratic on long unbroken tokens.
-_NEXT_EMAIL = (
-    rf"\G(?:[^{_LOCAL_CHARACTERS}]++|[{_LOCAL_CHARACTERS}]++(?!{_DOMAIN}))*+([{_LOCAL_CHARACTERS}]++{_DOMAIN})"
-)
+# Jumps to the next '@' and backs up to the start of the word before it; an '@' that is not part of an
+# address gives an empty match. Searching for the address itself would start again from every letter
+# of every word, which is slow on any page and quadratic on long unbroken tokens.
+_NEXT_EMAIL = rf"\G(?>(?:[^@]*[^@{_LOCAL_CHARACTERS}])?)(?:([{_LOCAL_CHARACTERS}]++{_DOMAIN})|[^@]*@?)"
 
 # Parts of sample addresses, and of those that site builders and error trackers leave in a page.
 EMAIL_BLOCKLIST = ("example", "domain", "email.com", "yourmail", "sentry", "wixpress", "squarespace")
@@ -28,8 +27,7 @@ SOCIAL_MARKERS = {"instagram": "instagram.com", "facebook": "facebook.com", "lin
 
 def email_matches(html: Column) -> Column:
     """Everything that looks like an e-mail address in the untouched HTML, from left to right."""
-    matches = F.regexp_extract_all(html, F.lit(_NEXT_EMAIL), 1)
-    return F.when(html.contains("@"), matches).otherwise(F.array())
+    return F.array_remove(F.regexp_extract_all(html, F.lit(_NEXT_EMAIL), 1), "")
 
 
 def first_email(html: Column, blocklist: Sequence[str] = EMAIL_BLOCKLIST) -> Column:

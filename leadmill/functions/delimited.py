@@ -10,8 +10,8 @@ commas, line breaks and doubled quotes. Backslashes are ordinary characters.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_IN_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 

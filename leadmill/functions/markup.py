@@ -2,7 +2,8 @@
 
 Every pattern walks the page from its start, stepping over whole tags, comments, scripts and
 styles. Markup inside those, or inside an attribute value, is therefore never taken for an
-element. All repetition is possessive: time is linear in the page and the stack stays flat.
+element. No step is ever taken back, so time is linear in the page and the stack stays flat. Runs
+of characters are written as plain `[^x]*`, which Java scans many times faster than any other form.
 
 Tag and attribute names ignore case. Attribute values may have double, single or no quotes. An
 element without an end tag runs to the end of the HTML that is searched.
@@ -21,23 +22,25 @@ from leadmill.functions.evaluation import constant, let
 from leadmill.functions.text import strip
 
 _NAME_END = r"(?=[\s/>])"
-_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+{_VALUE})?+"
-_ATTRIBUTES = rf"(?:[^>=]++|{_VALUE})*+"
-_COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!->))*+(?:-->)?)"
+_VALUE = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)"""
+_ATTRIBUTE = rf"(?>[\s/]*+[^\s/>][^\s/>=]*(?:\s*+{_VALUE})?)"
+_ATTRIBUTES = rf"(?>[^>=]*)(?:{_VALUE}[^>=]*)*+"
+_COMMENT = r"!--(?:-?(?=>)|[^-]*(?:-(?!->)[^-]*)*+-*)"
 _CODE = "|".join(
-    rf"(?i:{name}){_NAME_END}{_ATTRIBUTES}(?:[^<]++|<(?!/(?i:{name}){_NAME_END}))*+" for name in ("script", "style")
+    rf"(?i:{name}){_NAME_END}{_ATTRIBUTES}[^<]*(?:<(?!/(?i:{name}){_NAME_END})[^<]*)*+" for name in ("script", "style")
 )
-_MARKUP = rf"<(?:{_COMMENT}|{_CODE}|[A-Za-z]{_ATTRIBUTES}>?|[/!?][^>]*+>?)"
+# What can stand between '<' and '>', the common cases first.
+_INSIDE = rf"[/?][^>]*|[a-rt-z]{_ATTRIBUTES}|{_COMMENT}|{_CODE}|[A-Za-z]{_ATTRIBUTES}|![^>]*"
+_MARKUP = rf"(?><(?:{_INSIDE})>?)"
 
 # A name without its semicolon is left alone before '=', as in the address 'page?a=1&copy=2'.
-_ENTITY_OR_TEXT = r"[^&]++|&#[0-9]++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}++(?:;|(?!=))|&"
-_REPLACEMENT_CHARACTER = "�"
+_ENTITY_OR_TEXT = r"[^&]+|&#[0-9]++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}++(?:;|(?!=))|&"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def _up_to(tag: str) -> str:
-    """Pattern for all text and markup before the next tag that matches `tag`."""
-    return rf"(?:[^<]++|(?!{tag})(?:{_MARKUP}|<))*+"
+    """Pattern for all text and markup before the next '<' that is followed by `tag`."""
+    return rf"(?>[^<]*)(?:<(?!{tag})(?:{_INSIDE}|)[^<]*)*+"
 
 
 def _through_name(attribute: str) -> str:
@@ -75,13 +78,13 @@ class Tag:
 
     @property
     def start(self) -> str:
-        """Pattern for the beginning of a complete start tag, up to the end of its name."""
-        return rf"<(?i:{self.name}){_NAME_END}{self.conditions}(?={_ATTRIBUTES}>)"
+        """Pattern for the name in a complete start tag."""
+        return rf"(?i:{self.name}){_NAME_END}{self.conditions}(?={_ATTRIBUTES}>)"
 
     @property
     def end(self) -> str:
-        """Pattern for the beginning of an end tag."""
-        return rf"</(?i:{self.name}){_NAME_END}"
+        """Pattern for the slash and name in an end tag."""
+        return rf"/(?i:{self.name}){_NAME_END}"
 
 
 def first_content(html: Column, tag: Tag) -> Column:
@@ -101,11 +104,11 @@ def has_element(html: Column, tag: Tag) -> Column:
 
 def elements(html: Column, tag: Tag) -> Column:
     """Every such element at any depth, in document order, from its start tag to before its end tag."""
-    boundary = rf"</?(?i:{tag.name}){_NAME_END}"
+    boundary = rf"/?(?i:{tag.name}){_NAME_END}"
     stretch = rf"\G{_up_to(boundary)}({_MARKUP}{_up_to(boundary)})"
 
     def is_selected(piece: Column) -> Column:
-        return piece.rlike(rf"\A{tag.start}") if tag.conditions else ~piece.startswith("</")
+        return piece.rlike(rf"\A<{tag.start}") if tag.conditions else ~piece.startswith("</")
 
     def assemble(pieces: Column) -> Column:
         def element_at(piece: Column, index: Column) -> Column:
@@ -135,8 +138,9 @@ def _until_closed(pieces: Column) -> Column:
 def attribute_values(html: Column, tag: Tag, attribute: str) -> Column:
     """The attribute, entities not yet decoded, of every such element that has it, in document order."""
     name = _through_name(attribute)
-    value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
-    pattern = rf"\G{_up_to(tag.start + name)}<[^\s/>]++(?={name}{value}){_ATTRIBUTES}>"
+    value = r"""(?:\s*+=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*))?"""
+    others = _up_to(tag.start + name)
+    pattern = rf"\G{others}<[^\s/>]+(?={name}{value}){_ATTRIBUTES}{others}"
     return F.regexp_extract_all(html, F.lit(pattern), 1)
 
 
@@ -152,7 +156,7 @@ def without_markup(html: Column) -> Column:
 
 def compact_text(html: Column) -> Column:
     """The pieces of text between tags, each decoded and trimmed, joined with nothing between."""
-    pieces = F.regexp_extract_all(html, F.lit(rf"\G(?:{_MARKUP})*+((?:[^<]++|<(?![A-Za-z/!?]))++)"), 1)
+    pieces = F.regexp_extract_all(html, F.lit(rf"\G(?:{_MARKUP})*+((?:[^<]+|<(?![A-Za-z/!?]))++)"), 1)
     return F.array_join(F.transform(pieces, lambda piece: strip(unescape(piece))), "")
 
 

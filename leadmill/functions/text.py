@@ -36,7 +36,9 @@ def trimmed(name: str) -> Column:
     # Most values start and end in visible ASCII, which is several times cheaper to see than to trim.
     last_byte = F.substring(text.cast("binary"), -1, 1)
     is_tight = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return or_empty(F.when(is_tight, text).otherwise(strip(text)))
+    # `let` also has Spark generate a method per column. Inlined into one method, a lead's dozen columns
+    # exceed what the JVM will compile, and run four times slower.
+    return F.when(text.isNull(), "").when(is_tight, text).otherwise(let(text, strip))
 
 
 @cache

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.evaluation import computed, let
+from leadmill.functions.json_text import as_string, is_json_object
 from leadmill.functions.markup import Tag, compact_text, elements, first_content, has_element
 from leadmill.functions.text import mentions_any, title_case
 from leadmill.operators.keyed import first_per_key, lookup
@@ -62,60 +63,38 @@ def source_candidates(jobs: DataFrame) -> DataFrame:
     return countries.select("country", F.inline(F.array(*ranked)))
 
 
-def _json_object(body: Column) -> Column:
-    """The body as a variant if it is exactly one JSON object, else null."""
-    # Spark's parser stops after the first value. Finding the body's checksum right behind that
-    # value proves that nothing followed it.
-    checksum = F.crc32(body.cast("binary"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum.cast("string"), F.lit("]")))
-    value = let(
-        wrapped,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == checksum, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
-    return F.when(body.rlike(r"\A\s*+\{"), value)
-
-
-def _string_at(value: Column, path: str) -> Column:
-    """The JSON string at a path; null if there is nothing or something else."""
-    return let(
-        F.try_variant_get(value, path, "variant"),
-        lambda found: F.when(F.schema_of_variant(found) == "STRING", found.cast("string")),
-    )
-
-
 def _latest_replies(responses: DataFrame, kind: str) -> DataFrame:
-    """The newest response to each request of a kind, with its parsed body as `reply`."""
-    latest = first_per_key(responses.where(F.col("request_kind") == kind), ["request"], [F.desc("response_id")])
-    return latest.select("request", "response_id", "status", computed(reply=_json_object(F.col("body"))))
+    return first_per_key(responses.where(F.col("request_kind") == kind), ["request"], [F.desc("response_id")])
 
 
 def decode_pages(responses: DataFrame) -> DataFrame:
     """For each requested page its `html`, or the `outcome` that says why its newest reply is unusable."""
-    reply, html = F.col("reply"), F.col("html")
-    outcome = (
+    body, html = F.col("body"), F.col("html")
+    fault = (
         F.when(~F.col("status").eqNullSafe(200), "http_error")
-        .when(reply.isNull(), "bad_json")
-        .when(F.try_variant_get(reply, "$.error", "variant").isNotNull(), "api_error")
-        .when(html.isNull(), "no_text")
-        .otherwise("ok")
+        .when(~is_json_object(body), "bad_json")
+        .when(F.array_contains(F.json_object_keys(body), "error"), "api_error")
     )
+    text = F.from_json(body, "parse STRUCT<text: STRUCT<`*`: VARIANT>>")["parse"]["text"]["*"]
     return (
         _latest_replies(responses, "parse")
-        .select("*", computed(html=_string_at(reply, '$.parse.text["*"]')))
-        .withColumn("outcome", outcome)
-        .select("request", "response_id", "outcome", F.when(F.col("outcome") == "ok", html).alias("html"))
+        .select("request", "response_id", computed(fault=fault, html=as_string(text)))
+        .select(
+            "request",
+            "response_id",
+            F.coalesce("fault", F.when(html.isNull(), "no_text").otherwise("ok")).alias("outcome"),
+            F.when(F.col("fault").isNull(), html).alias("html"),
+        )
     )
 
 
 def search_hits(responses: DataFrame, limit: int = SEARCH_HITS) -> DataFrame:
     """The titles among the first hits of each search. A hit without a title leaves a gap in `hit_rank`."""
-    hits = F.slice(F.try_variant_get("reply", "$.query.search", "array<variant>"), 1, limit)
-    titles = F.transform(hits, lambda hit: _string_at(hit, "$.title"))
+    hits = F.from_json("body", "query STRUCT<search: ARRAY<VARIANT>>")["query"]["search"]
+    titles = F.transform(F.slice(hits, 1, limit), lambda hit: as_string(F.try_variant_get(hit, "$.title", "variant")))
     return (
         _latest_replies(responses, "search")
-        .where(F.col("status") == 200)
+        .where((F.col("status") == 200) & is_json_object(F.col("body")))
         .select("request", F.posexplode(titles).alias("place", "title"))
         .where(F.col("title") != "")
         .select("request", (F.col("place") + 1).alias("hit_rank"), "title")

@@ -23,7 +23,7 @@ INTERSTITIAL_PHRASES = (
 CONSENT_HOST = "consent.google"
 
 # The icon-font glyphs in front of the phone and the address, and what follows the name in a title.
-ICON_GLYPHS = ""
+ICON_GLYPHS = "\ue0b0\ue0c8"
 TITLE_SUFFIX = " - Google"
 
 MAX_ATTEMPTS = 2

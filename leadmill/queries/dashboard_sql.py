@@ -113,6 +113,7 @@ GROUP BY term, seq
 _REQUESTS = f"""
 SELECT *, lower({trimmed("search_term")}) AS term,
        coalesce(min_score, 0) BETWEEN 0 AND 100 AND coalesce(max_score, 0) BETWEEN 0 AND 100
+           AND NOT isnan(coalesce(min_score, 0) + coalesce(max_score, 0))
            AND coalesce(page, 1) >= 1 AND coalesce(page_size, 1) BETWEEN 1 AND 500 AS "valid"
 FROM lead_requests
 """

@@ -29,7 +29,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_csv` wrote, with empty text as ''. The header must match the schema."""
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).schema(schema).csv(str(folder)).fillna("")
+    # Left at its default, the last option makes the reader swallow NUL characters in quoted fields.
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, charToEscapeQuoteEscaping='"')
+    return reader.schema(schema).csv(str(folder)).fillna("")
 
 
 def _under_headers(headers: Mapping[str, str]) -> list[Column]:

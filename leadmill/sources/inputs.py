@@ -10,6 +10,7 @@ from leadmill.schemas import INPUT_TABLES, LEGACY_RUN
 from leadmill.sources.filesystem import exists
 
 _LEAD_LISTS = ("raw_leads", "saved_leads")
+_OPTIONAL = (*_LEAD_LISTS, "city_ledger")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,15 +21,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `schemas.INPUT_TABLES`, read with its declared schema.
 
-    A lead list may be missing, and is then empty. It may also be older than run labels, and is then
-    one legacy run.
+    The ledger and the lead lists may be missing, and are then empty. A list that is older than run
+    labels is one legacy run.
     """
     path, schema = table_path(data_dir, name), INPUT_TABLES[name]
-    if name not in _LEAD_LISTS:
-        return spark.read.schema(schema).parquet(path)
-    if not exists(spark, path):
+    if name in _OPTIONAL and not exists(spark, path):
         return empty_frame(spark, schema)
-    return spark.read.schema(_with_legacy_label(schema)).parquet(path)
+    return spark.read.schema(_with_legacy_label(schema) if name in _LEAD_LISTS else schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -58,24 +58,32 @@ def compact_text_of(element):
 
 
 class _TreeBuilder(HTMLParser):
+    """The parser hands over the text between two tags in several parts if it holds a '<'; they are rejoined."""
+
     def __init__(self):
         super().__init__()
-        self.open = [Element("", {})]
+        self.open, self.in_text = [Element("", {})], False
 
     def handle_starttag(self, tag, attrs):
-        element = Element(tag, {name: value or "" for name, value in reversed(attrs)})
+        element, self.in_text = Element(tag, {name: value or "" for name, value in reversed(attrs)}), False
         self.open[-1].children.append(element)
         if tag not in ("br", "img", "meta", "input"):
             self.open.append(element)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         depths = [depth for depth, element in enumerate(self.open) if element.name == tag]
         if depths:
             del self.open[depths[-1] :]
 
+    def handle_comment(self, data):
+        self.in_text = False
+
     def handle_data(self, data):
-        if self.open[-1].name not in ("script", "style"):
-            self.open[-1].children.append(data)
+        parent = self.open[-1]
+        if parent.name not in ("script", "style"):
+            parent.children.append(parent.children.pop() + data if self.in_text else data)
+            self.in_text = True
 
 
 def parse_html(html):

@@ -7,6 +7,21 @@ import pytest
 
 from leadmill.session import build_session
 from leadmill.sources.store import LeadStore
+from tests import awkward
+from tests.support import write_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        default="sf0.01,awkward,empty",
+        help="what to run the whole-table checks on: folders in TEST_DATA_DIR, 'awkward' or 'empty'",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "tables" in metafunc.fixturenames:
+        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), scope="module")
 
 
 @pytest.fixture(scope="session")
@@ -32,13 +47,14 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root):
-    """Typical tables and, where they are at hand, a copy with many more nulls and repeats."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("there is no folder of odd tables")
-    return str(folder)
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

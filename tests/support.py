@@ -64,26 +64,23 @@ def rows(data, *columns):
 
 
 def assert_same_rows(actual, expected):
-    """The DataFrame holds exactly the expected tuples, in any order; doubles agree to 12 digits."""
+    """The rows are exactly the expected tuples, in any order; doubles agree to 12 digits."""
 
     def counted(tuples):
         return Counter(tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in row) for row in tuples)
 
-    got, wanted = counted(actual.collect()), counted(expected)
+    got, wanted = counted(actual), counted(expected)
     extra, missing = list((got - wanted).elements()), list((wanted - got).elements())
     assert (len(extra), len(missing)) == (0, 0), f"unexpected {sorted(extra, key=str)[:3]}, missing {sorted(missing, key=str)[:3]}"
 
 
-def assert_matches_sql(actual, sql, data_dir):
-    """The DataFrame has the columns and rows that DuckDB gives for the statement. Returns those rows."""
+def run_sql(sql, data_dir):
+    """The column names and rows that DuckDB gives for a statement over the tables of a data folder."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(sql)
-        columns, expected = result.columns, result.fetchall()
-    assert actual.columns == columns
-    assert_same_rows(actual, expected)
-    return expected
+        return result.columns, result.fetchall()
 
 
 def _query_modules():

@@ -1,18 +1,46 @@
 """Every exact query against an independent statement of it, on whole tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.brute_force import BRUTE_FORCED, brute_force
-from tests.support import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows
+from tests.support import QUERIES, STATEMENTS, assert_same_rows, run_sql
+
+
+@pytest.fixture(scope="module")
+def data_dir(request, tables):
+    if tables in ("awkward", "empty"):
+        return request.getfixturevalue(f"{tables}_dir")
+    return str(request.getfixturevalue("data_root") / tables)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The columns and rows of the selected queries. On small tables each leaves most cores idle, so they overlap."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(tables, data_dir, results, name):
+    expected_columns, expected = run_sql(STATEMENTS[name], data_dir)
+    columns, rows = results[name].result()
+    assert expected or tables == "empty"
+    assert columns == expected_columns
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)
-def test_query_matches_brute_force(spark, data_dir, name):
+def test_query_matches_brute_force(tables, data_dir, results, name):
     expected = getattr(brute_force(data_dir), name)
-    assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    _, rows = results[name].result()
+    assert expected or tables == "empty"
+    assert_same_rows(rows, expected)
