@@ -1,5 +1,6 @@
 """Searching, filtering and sorting a lead list with clean text and numeric marks."""
 
+import math
 import re
 from dataclasses import dataclass
 from functools import reduce
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.text import any_of
-from leadmill.operators.keyed import lookup
+from leadmill.operators.keyed import MAX_TOP_ROWS, lookup
 from leadmill.operators.numbering import number_rows
 from leadmill.operators.saved import list_ids
 from leadmill.sources.scratch import materialize
@@ -19,6 +20,7 @@ SEARCH_FIELDS = ("business_name", "phone", "email", "website", "city")
 TEXT_SORT_KEYS = ("business_name", "phone", "email", "website", "priority")
 NUMBER_SORT_KEYS = ("lead_score", "contact_completeness")
 MIN_SCORE, MAX_SCORE = 0, 100
+DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE = 25, 500
 
 _FOLDED = {name: f"_lower_{name}" for name in (*SEARCH_FIELDS, "priority", "spin")}
 _PATTERN_SYNTAX = re.compile(r"[\\.^$|?*+()\[{]")
@@ -119,15 +121,28 @@ class LeadSort:
             return F.lower(self.by)
         return F.col(self.by if self.by in NUMBER_SORT_KEYS else "lead_score")
 
+    def columns(self) -> list[Column]:
+        """The whole ordering. Ties keep the list's order in both directions."""
+        return [self.key().asc() if self.ascending else self.key().desc(), F.col("seq")]
+
+
+@dataclass(frozen=True)
+class Page:
+    """The leads on one page, which page that is, and how many leads and pages there are."""
+
+    leads: DataFrame
+    number: int
+    total: int
+    total_pages: int
+
 
 ALL_LEADS = LeadFilter()
 BEST_FIRST = LeadSort()
 
 
 def sort_leads(leads: DataFrame, sort: LeadSort = BEST_FIRST) -> DataFrame:
-    """Sort and number from 1 as `sort_position`. Ties keep the list's order in both directions."""
-    key = sort.key().asc() if sort.ascending else sort.key().desc()
-    return number_rows(leads, [key, "seq"], "sort_position", start=1)
+    """Sort, and number from 1 as `sort_position`."""
+    return number_rows(leads, sort.columns(), "sort_position", start=1)
 
 
 def browse_leads(leads: DataFrame, where: LeadFilter = ALL_LEADS, sort: LeadSort = BEST_FIRST) -> DataFrame:
@@ -135,6 +150,27 @@ def browse_leads(leads: DataFrame, where: LeadFilter = ALL_LEADS, sort: LeadSort
     return sort_leads(where.apply(leads).join(list_ids(leads), "seq"), sort)
 
 
+def paginate(
+    leads: DataFrame,
+    where: LeadFilter = ALL_LEADS,
+    sort: LeadSort = BEST_FIRST,
+    page: int = 1,
+    page_size: int = DEFAULT_PAGE_SIZE,
+) -> Page:
+    """One page of the filtered, sorted leads, with their `sort_position`. A page past the end shows the last."""
+    if page < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
+        raise ValueError(f"the page must be at least 1, and its size must lie between 1 and {MAX_PAGE_SIZE}")
+    matches = where.apply(leads)
+    total = matches.count()
+    total_pages = math.ceil(total / page_size) or int(not leads.isEmpty())
+    page = max(min(page, total_pages), 1)
+    last_row = page * page_size
+    if last_row <= MAX_TOP_ROWS:
+        matches = matches.orderBy(*sort.columns()).limit(last_row)
+    shown = sort_leads(matches, sort).where(F.col("sort_position").between(last_row - page_size + 1, last_row))
+    return Page(shown, page, total, total_pages)
+
+
 def lookup_leads(leads: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add to every row of `wanted` the lead with its `id`, and whether one was `found`."""
     # Narrowing down in stored steps lets the few wanted rows travel to the list instead of the reverse.

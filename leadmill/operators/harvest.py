@@ -1,4 +1,8 @@
-"""From valid jobs and captured pages to raw leads: searches, their links, listings and websites."""
+"""From valid jobs and captured pages to raw leads: searches, their links, listings and websites.
+
+Searches and visits are each materialized. The next step can then see which pages it needs before
+it parses any, so a few jobs on a large archive of captures cost little more than reading it.
+"""
 
 from dataclasses import dataclass
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.text import or_empty
-from leadmill.operators.keyed import first_per_key, lookup
+from leadmill.operators.keyed import first_per_key, lookup, prefilter
 from leadmill.operators.ledger import pending_searches
 from leadmill.operators.listings import attach_listings
 from leadmill.operators.searches import SEARCH_URL, explode_links, latest_feeds, plan_searches
@@ -42,32 +46,40 @@ def search_results(
     searches = plan_searches(jobs, captures.city_responses, options.search_url)
     if ledger is not None:
         searches = pending_searches(searches, ledger)
-    keys = ["url"] if options.share_searches else ["job_id", "url"]
+    if options.share_searches:
+        searches = materialize(searches)
+        keys, pages = ["url"], prefilter(captures.search_pages, "url", searches.select("url"))
+    else:
+        keys, pages = ["job_id", "url"], prefilter(captures.search_pages, "job_id", jobs.select("job_id"))
     links = F.col("links") if options.links_per_search is None else F.slice("links", 1, options.links_per_search)
-    feeds = latest_feeds(captures.search_pages, keys).select(*keys, links.alias("links"))
-    return lookup(searches, feeds, keys).select("job_id", "city_rank", "city", "spin", "scraped_at", "links")
+    results = lookup(searches, latest_feeds(pages, keys).select(*keys, links.alias("links")), keys)
+    return materialize(results.select("job_id", "city_rank", "city", "spin", "scraped_at", "links"))
 
 
 def visit_listings(results: DataFrame, captures: Captures) -> DataFrame:
     """One row per search and link, with the `outcome` and fields of the listing behind it."""
-    return attach_listings(explode_links(results), captures.listing_pages).drop("link", "page_id")
+    links = explode_links(results)
+    pages = prefilter(captures.listing_pages, "url", links.select("link"))
+    return materialize(attach_listings(links, pages).drop("link", "page_id"))
 
 
 def collect_leads(visits: DataFrame, captures: Captures) -> DataFrame:
     """The first lead of every business name in each run, with the contacts from its website."""
-    leads = first_per_key(visits.where(F.col("outcome") == "lead"), ["business_name", "spin"], HARVEST_ORDER)
-    return attach_contacts(leads, captures.site_pages).select(*HARVEST_ORDER, *LEAD_COLUMNS)
+    leads = visits.where(F.col("outcome") == "lead")
+    pages = prefilter(captures.site_pages, "url", leads.select("website"))
+    first = first_per_key(leads, ["business_name", "spin"], HARVEST_ORDER)
+    return attach_contacts(first, pages).select(*HARVEST_ORDER, *LEAD_COLUMNS)
 
 
 def harvest_leads(jobs: DataFrame, captures: Captures, options: HarvestOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The raw leads of all valid jobs, as one lazy plan."""
+    """The raw leads of all valid jobs."""
     return collect_leads(visit_listings(search_results(jobs, captures, options), captures), captures)
 
 
 def harvest_funnel(jobs: DataFrame, captures: Captures, options: HarvestOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Per valid job, how many searches, links and leads were lost at each step, and how many were kept."""
-    results = materialize(search_results(jobs, captures, options))
-    visits = materialize(visit_listings(results, captures))
+    results = search_results(jobs, captures, options)
+    visits = visit_listings(results, captures)
     link_counts = {"no_page": "no_page", "interstitials": "interstitial", "empty_pages": "empty", "leads": "lead"}
     searched = results.groupBy("job_id").agg(
         F.count("*").alias("searches"), F.count_if(F.col("links").isNull()).alias("failed_searches")
@@ -92,9 +104,8 @@ def city_yield(
 ) -> DataFrame:
     """Per search: links found, leads kept, and the size of the run and of the whole store after that city."""
     search = ["job_id", "city_rank"]
-    results = materialize(search_results(jobs, captures, options))
+    results = search_results(jobs, captures, options)
     leads = visit_listings(results, captures).where(F.col("outcome") == "lead")
-    leads = materialize(leads.select(*search, "business_name"))
     found = leads.groupBy(*search).agg(F.count("*").alias("city_leads"))
     first_seen = leads.groupBy("job_id", "business_name").agg(F.min("city_rank").alias("city_rank"))
     added = first_seen.groupBy(*search).agg(F.count("*").alias("new_names"))

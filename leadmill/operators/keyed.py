@@ -11,6 +11,8 @@ Columns = Sequence[Column | str]
 # (spark.sql.optimizer.windowGroupLimitThreshold).
 MAX_TOP_ROWS = 1000
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int, rank: str) -> DataFrame:
     """The first `limit` rows of every key, numbered from 1 in the column `rank`.
@@ -42,3 +44,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if [left.schema[key].dataType for key in keys] != [right.schema[key].dataType for key in keys]:
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def prefilter(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Shed most rows whose `key` is not among the values of `wanted`, if that is possible without a shuffle.
+
+    It spares expensive work ahead of a join that will make the exact choice. Only the keys' 8-byte
+    hashes are broadcast, and only up to a limit; beyond it the table is returned as it is.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return table
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")

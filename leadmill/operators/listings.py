@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.functions.markup import Tag, attribute_values, first_content, first_tag, unescape, without_markup
+from leadmill.functions.evaluation import let
+from leadmill.functions.markup import Tag, attribute_values, excerpt, first_content, first_tag, unescape, without_markup
 from leadmill.functions.text import any_of, mentions_any, or_empty, strip
 from leadmill.operators.keyed import first_per_key, lookup
 from leadmill.schemas import LISTING_COLUMNS
@@ -28,39 +29,48 @@ TITLE_SUFFIX = " - Google"
 
 MAX_ATTEMPTS = 2
 
-_TEXT_ELEMENTS = (
-    Tag("title"),
-    Tag("h1"),
-    Tag("button").containing("data-item-id", "phone"),
-    Tag("button").equal("data-item-id", "address"),
-)
-_WEBSITE_LINK = Tag("a").equal("data-item-id", "authority")
+_TITLE, _HEADING = Tag("title"), Tag("h1")
+_PHONE = Tag("button").containing("data-item-id", "phone")
+_ADDRESS = Tag("button").equal("data-item-id", "address")
+_WEBSITE = Tag("a").equal("data-item-id", "authority")
 
 
 def clean_listing_text(text: Column) -> Column:
     """Displayed text on one line, without icons and surrounding white space."""
-    return strip(F.translate(text, "\n" + ICON_GLYPHS, " "))
+    for glyph in ICON_GLYPHS:
+        text = F.replace(text, F.lit(glyph))
+    return strip(F.replace(text, F.lit("\n"), F.lit(" ")))
+
+
+def _names(html: Column) -> Column:
+    """The texts of the title and of the first heading."""
+    contents = F.array(first_content(html, _TITLE), first_content(html, _HEADING))
+    return F.transform(F.transform(contents, without_markup), unescape)
+
+
+def _facts(html: Column) -> Column:
+    """The texts of the phone and of the address, and the target of the website link."""
+    texts = F.transform(F.array(first_content(html, _PHONE), first_content(html, _ADDRESS)), without_markup)
+    href = F.array_join(attribute_values(first_tag(html, _WEBSITE), Tag("a"), "href"), "")
+    return F.transform(F.concat(texts, F.array(href)), unescape)
 
 
 def listing_fields(listing_pages: DataFrame) -> DataFrame:
     """Every loaded capture with `title`, name, phone, address and website in place of its HTML."""
-    html = F.col("html")
-    texts = F.transform(F.array(*(first_content(html, tag) for tag in _TEXT_ELEMENTS)), without_markup)
-    href = or_empty(F.get(attribute_values(first_tag(html, _WEBSITE_LINK), Tag("a"), "href"), 0))
-    title, heading, phone, address, website = (F.col("found")[index] for index in range(5))
-    name_in_title = strip(F.substring_index(strip(title), TITLE_SUFFIX, 1))
+    html, names, facts = F.col("html"), F.col("names"), F.col("facts")
+    title, heading = strip(names[0]), clean_listing_text(names[1])
     fields = {
-        "title": strip(title),
-        "business_name": F.coalesce(F.nullif(clean_listing_text(heading), F.lit("")), name_in_title),
-        "phone": clean_listing_text(phone),
-        "address": clean_listing_text(address),
-        "website": website,
+        "title": title,
+        "business_name": F.coalesce(F.nullif(heading, F.lit("")), strip(F.substring_index(title, TITLE_SUFFIX, 1))),
+        "phone": clean_listing_text(facts[0]),
+        "address": clean_listing_text(facts[1]),
+        "website": facts[2],
     }
     return (
         listing_pages.where(html.isNotNull())
-        .withColumn("found", F.transform(F.concat(texts, F.array(href)), unescape))
+        .withColumns({"names": _names(html), "facts": let(excerpt(html, _PHONE, _ADDRESS, _WEBSITE), _facts)})
         .withColumns(fields)
-        .drop("html", "found")
+        .drop("html", "names", "facts")
     )
 
 

@@ -98,22 +98,22 @@ def lead_charts(leads: DataFrame) -> DataFrame:
     return tally(leads).select(F.inline(F.array(*_chart_figures())).alias("chart", "label", "ord", "leads"))
 
 
-def _numbered_runs(runs: DataFrame, name: str) -> DataFrame:
-    return number_rows(runs.where(F.col("spin") != ""), ["spin"], name, start=1)
-
-
 def distinct_runs(leads: DataFrame) -> DataFrame:
     """The non-empty run labels with their `sort_position`."""
-    return _numbered_runs(leads.select("spin").distinct(), "sort_position")
+    return number_rows(leads.select("spin").distinct().where(F.col("spin") != ""), ["spin"], "sort_position", start=1)
+
 
+def dashboard_figures(run_tallies: DataFrame, ordered_runs: bool = True) -> DataFrame:
+    """All figures as rows of `section`, `label`, `ord` and `amount`, from a stored tally by `spin`.
 
-def dashboard_figures(run_tallies: DataFrame) -> DataFrame:
-    """All figures as rows of `section`, `label`, `ord` and `amount`, from a stored tally by `spin`."""
+    Without `ordered_runs`, the runs have no `ord`, which saves sorting them.
+    """
     totals = run_tallies.agg(*(F.sum(name).alias(name) for name in run_tallies.columns if name != "spin"))
     stats = {"total_leads": F.col("total_leads"), **{name: _mean(column) for name, column in _MEANS.items()}}
     headline = [_figure("stats", label, place, amount) for place, (label, amount) in enumerate(stats.items(), 1)]
     fixed = totals.fillna(0, ["total_leads"]).select(F.inline(F.array(*headline, *_chart_figures())))
-    runs = _numbered_runs(run_tallies.select("spin", "total_leads"), "ord")
+    runs = run_tallies.where(F.col("spin") != "").select("spin", "total_leads")
+    runs = number_rows(runs, ["spin"], "ord", start=1) if ordered_runs else runs.withColumn("ord", F.lit(None))
     return fixed.union(runs.select(F.lit("runs"), "spin", "ord", "total_leads"))
 
 

@@ -12,8 +12,17 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from leadmill.operators.browse import MAX_SCORE, MIN_SCORE, LeadFilter, LeadSort, field_matches, with_folded_text
 from leadmill.functions.text import trimmed
+from leadmill.operators.browse import (
+    DEFAULT_PAGE_SIZE,
+    MAX_PAGE_SIZE,
+    MAX_SCORE,
+    MIN_SCORE,
+    LeadFilter,
+    LeadSort,
+    field_matches,
+    with_folded_text,
+)
 from leadmill.operators.keyed import MAX_TOP_ROWS, top_per_key
 from leadmill.operators.numbering import number_within
 from leadmill.operators.reports import NO_LEADS
@@ -22,7 +31,6 @@ from leadmill.sources.inputs import empty_frame
 from leadmill.sources.scratch import materialize, scratch_folder
 
 REQUESTS_PER_SCAN = 64
-DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE = 25, 500
 NO_MATCHES = "No matching leads found."
 
 

@@ -45,14 +45,12 @@ def merge_lists(saved: DataFrame, new: DataFrame, order: Sequence[str]) -> DataF
 
 def dedup_across_runs(raw: DataFrame) -> DataFrame:
     """The first raw lead of every business name, with its number of `sightings` and of `runs`."""
-    name, name_hash = or_empty("business_name").alias("name"), F.xxhash64(or_empty("business_name")).alias("name_hash")
-    per_run = raw.groupBy(name_hash, name, or_empty("spin")).agg(
-        F.min_by(F.struct(*raw.columns), "seq").alias("lead"), F.count("*").alias("sightings")
-    )
-    per_name = per_run.groupBy("name_hash", "name").agg(
-        F.min_by("lead", "lead.seq").alias("lead"), F.sum("sightings").alias("sightings"), F.count("*").alias("runs")
-    )
-    return per_name.select("lead.*", "sightings", "runs")
+    named = raw.withColumn("name", or_empty("business_name")).withColumn("name_hash", F.xxhash64("name"))
+    per_name = named.groupBy("name_hash", "name")
+    # Counting distinct runs takes two shuffles. Kept apart, it spares the whole leads the second one.
+    first = per_name.agg(F.min_by(F.struct(*raw.columns), "seq").alias("lead"))
+    counts = per_name.agg(F.count("*").alias("sightings"), F.count_distinct(or_empty("spin")).alias("runs"))
+    return first.join(counts, ["name_hash", "name"]).select("lead.*", "sightings", "runs")
 
 
 def new_leads_per_run(scored: DataFrame) -> DataFrame:

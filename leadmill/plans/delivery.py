@@ -22,11 +22,21 @@ def deliver(payloads: DataFrame, store: LeadStore, webhook: Webhook) -> DataFram
     return receipts.join(payloads, "payload_id", "left_semi").select(*receipts.columns)
 
 
-def export_leads(leads: DataFrame, folder: str, where: LeadFilter = ALL_LEADS, sort: LeadSort = BEST_FIRST) -> DataFrame:
+def export_leads(
+    leads: DataFrame,
+    folder: str,
+    where: LeadFilter = ALL_LEADS,
+    sort: LeadSort = BEST_FIRST,
+    fallback_to_all: bool = False,
+) -> DataFrame:
     """Replace the folder with the filtered, sorted leads as CSV, and return them with their `sort_position`.
 
-    File numbers follow the sort order. A filter that matches nothing exports only the header.
+    File numbers follow the sort order. A filter that matches nothing exports only the header or,
+    with `fallback_to_all`, every lead.
     """
-    exported = sort_leads(where.apply(leads).select("seq", *EXPORT_HEADERS), sort)
+    matches = where.apply(leads)
+    if fallback_to_all and matches.isEmpty():
+        matches = leads
+    exported = sort_leads(matches.select("seq", *EXPORT_HEADERS), sort)
     write_export(exported, folder)
     return exported

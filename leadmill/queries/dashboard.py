@@ -63,9 +63,20 @@ def browse_leads(
     return browse.browse_leads(repaired_list(spark, data_dir), where, sort).select("id", "sort_position", *_DETAILS)
 
 
+def paginate_leads(
+    spark: SparkSession, data_dir: str, where: LeadFilter = WORTH_A_CALL, sort: LeadSort = BY_NAME, page: int = 2
+) -> DataFrame:
+    """One page of the filtered, sorted list, with the page's number and the total of leads and pages."""
+    shown = browse.paginate(repaired_list(spark, data_dir), where, sort, page)
+    paging = {"page": shown.number, "total": shown.total, "total_pages": shown.total_pages}
+    figures = (F.lit(value).cast("bigint").alias(name) for name, value in paging.items())
+    return shown.leads.select(*figures, "sort_position", "seq", *_DETAILS)
+
+
 def sort_leads(spark: SparkSession, data_dir: str, sort: LeadSort = BY_EMAIL_DESCENDING) -> DataFrame:
     """The whole saved list, stably sorted and numbered."""
-    ordered = browse.sort_leads(repaired_list(spark, data_dir), sort)
+    sortable = repaired_list(spark, data_dir).select("seq", *browse.TEXT_SORT_KEYS, *browse.NUMBER_SORT_KEYS)
+    ordered = browse.sort_leads(sortable, sort)
     return ordered.select("seq", "sort_position", "business_name", "email", "lead_score", "priority")
 
 

@@ -84,6 +84,14 @@ WHERE list_bool_or([regexp_matches(lower(f), 'bistro|caf.|gym|www')
   AND priority = 'Warm' AND lead_score BETWEEN 40 AND 69 AND left(scraped_at, 10) BETWEEN '2024-02-01' AND '2024-11-30'
 """
 
+PAGINATE_LEADS = f"""
+SELECT least(total_pages, 2) AS page, total, total_pages, sort_position, seq, {_DETAILS}
+FROM (SELECT *, row_number() OVER (ORDER BY lower(business_name), seq) AS sort_position,
+             count(*) OVER () AS total, (count(*) OVER () + 24) // 25 AS total_pages
+      FROM ({LOAD_SAVED_LEADS}) WHERE lead_score >= 40)
+WHERE (sort_position + 24) // 25 = page
+"""
+
 SORT_LEADS = f"""
 SELECT seq, row_number() OVER (ORDER BY lower(email) DESC, seq) AS sort_position,
        business_name, email, lead_score, priority

@@ -7,18 +7,18 @@ from leadmill.plans.cleaning import admit_files, score_files
 from leadmill.schemas import INPUT_TABLES, SCORED_COLUMNS
 from leadmill.sources import lead_files
 from leadmill.sources.csv_output import read_csv, write_csv
-from leadmill.sources.inputs import read_table
+from leadmill.sources.inputs import read_documents, read_table
 from leadmill.sources.store import LeadStore
 
 
 def _admitted(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    files = read_table(spark, data_dir, "lead_files").where(F.col("kind") == kind)
+    files = read_documents(spark, data_dir, "lead_files").where(F.col("kind") == kind)
     return admit_files(files, LeadStore.in_scratch(spark))
 
 
 def check_lead_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dropped file is empty or broken, how many leads it has and which columns it lacks."""
-    return lead_files.check_files(admit_files(read_table(spark, data_dir, "lead_files"), LeadStore.in_scratch(spark)))
+    return lead_files.check_files(admit_files(read_documents(spark, data_dir, "lead_files"), LeadStore.in_scratch(spark)))
 
 
 def scan_raw_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +33,13 @@ def scan_scored_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_other_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that people added to raw files, with gaps as 0 in numeric ones and '' elsewhere."""
-    return lead_files.extra_cells(lead_files.parse_files(read_table(spark, data_dir, "lead_files")))
+    return lead_files.extra_cells(lead_files.parse_files(read_documents(spark, data_dir, "lead_files")))
 
 
 def score_lead_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and score all raw files as one history, and write the scored CSV."""
     store = LeadStore.in_scratch(spark)
-    result = score_files(read_table(spark, data_dir, "lead_files"), store, store.path("scored_csv"))
+    result = score_files(read_documents(spark, data_dir, "lead_files"), store, store.path("scored_csv"))
     return result.leads.select("file_id", "row_no", "id", *SCORED_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadmill.operators import harvest
 from leadmill.operators.jobs import valid_jobs
+from leadmill.operators.searches import QUICK_MODE_LINKS
 from leadmill.plans import harvest as harvest_plans
 from leadmill.plans.history import import_history, import_ledger
 from leadmill.schemas import LEAD_COLUMNS, SCORED_COLUMNS
@@ -19,6 +20,13 @@ def harvest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.raw_leads.read_batch(load_no).select(*harvest.HARVEST_ORDER, *LEAD_COLUMNS)
 
 
+def quick_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try out all jobs cheaply: the leads behind the first three listings of every search. Nothing is kept."""
+    jobs = valid_jobs(read_table(spark, data_dir, "scrape_jobs"))
+    options = harvest.HarvestOptions(links_per_search=QUICK_MODE_LINKS)
+    return harvest.harvest_leads(jobs, read_captures(spark, data_dir), options)
+
+
 def resume_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart interrupted jobs: their stored leads, plus the leads of the cities that the ledger lacks."""
     jobs, raw, ledger = read_tables(spark, data_dir, "scrape_jobs", "raw_leads", "city_ledger")

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.operators import listings, searches
 from leadmill.plans.harvest import quarantine_pages
-from leadmill.sources.inputs import read_table
+from leadmill.sources.inputs import read_documents, read_table
 from leadmill.sources.store import LeadStore
 
 
 def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct listing links of every captured search, in page order."""
-    feeds = searches.read_feeds(read_table(spark, data_dir, "search_pages"))
+    feeds = searches.read_feeds(read_documents(spark, data_dir, "search_pages"))
     return searches.explode_links(feeds).select("page_id", "link_rank", "job_id", "link")
 
 
 def sample_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick mode: the first three listings of every search, for a cheap trial of many jobs."""
-    return searches.sample_links(read_table(spark, data_dir, "search_pages"))
+    return searches.sample_links(read_documents(spark, data_dir, "search_pages"))
 
 
 def quarantine_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +26,17 @@ def quarantine_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, name, phone, address and website of every loaded listing."""
-    fields = listings.listing_fields(read_table(spark, data_dir, "listing_pages"))
+    fields = listings.listing_fields(read_documents(spark, data_dir, "listing_pages"))
     return fields.select("page_id", "url", "title", "business_name", "phone", "address", "website")
 
 
 def reject_interstitials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell real listings from consent and sign-in pages."""
-    fields = listings.listing_fields(read_table(spark, data_dir, "listing_pages"))
+    fields = listings.listing_fields(read_documents(spark, data_dir, "listing_pages"))
     return listings.flag_interstitials(fields).select("page_id", "url", "verdict")
 
 
 def attach_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct listing link with its first successful load, and whether that gives a lead."""
     links = extract_listing_links(spark, data_dir).select("link").distinct()
-    return listings.attach_listings(links, read_table(spark, data_dir, "listing_pages"))
+    return listings.attach_listings(links, read_documents(spark, data_dir, "listing_pages"))

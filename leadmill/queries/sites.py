@@ -7,7 +7,7 @@ from leadmill.operators import crawl, sites
 from leadmill.plans import sites as site_plans
 from leadmill.plans.cleaning import clean_and_score
 from leadmill.schemas import MARK_COLUMNS, SITE_COLUMNS
-from leadmill.sources.inputs import read_table, read_tables
+from leadmill.sources.inputs import read_documents, read_table
 from leadmill.sources.store import LeadStore
 
 
@@ -25,32 +25,32 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_site_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each website's first business e-mail and first Instagram, Facebook and LinkedIn links."""
-    return sites.site_contacts(read_table(spark, data_dir, "site_pages")).drop("fetched_at")
+    return sites.site_contacts(read_documents(spark, data_dir, "site_pages")).drop("fetched_at")
 
 
 def last_social_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simpler reading of each website: its first e-mail of any kind and its last link per network."""
-    return sites.simple_site_contacts(read_table(spark, data_dir, "site_pages")).drop("fetched_at")
+    return sites.simple_site_contacts(read_documents(spark, data_dir, "site_pages")).drop("fetched_at")
 
 
 def extract_all_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct e-mail address on each page, without image names."""
-    return sites.site_emails(read_table(spark, data_dir, "site_pages"))
+    return sites.site_emails(read_documents(spark, data_dir, "site_pages"))
 
 
 def summarize_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's site, title, e-mails, number of links and crawl time."""
-    return sites.summarize_pages(read_table(spark, data_dir, "site_pages"))
+    return sites.summarize_pages(read_documents(spark, data_dir, "site_pages"))
 
 
 def filter_crawl_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article links on each page, without those to files, categories and other namespaces."""
-    return crawl.crawl_links(read_table(spark, data_dir, "site_pages"))
+    return crawl.crawl_links(read_documents(spark, data_dir, "site_pages"))
 
 
 def crawl_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page that article links reach from the start pages, with its depth and whether it was captured."""
-    return crawl.crawl_depths(read_table(spark, data_dir, "site_pages"))
+    return crawl.crawl_depths(read_documents(spark, data_dir, "site_pages"))
 
 
 def prospect_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +60,14 @@ def prospect_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw lead, the e-mail and social links that its website shows."""
-    raw, pages = read_tables(spark, data_dir, "raw_leads", "site_pages")
+    raw, pages = read_table(spark, data_dir, "raw_leads"), read_documents(spark, data_dir, "site_pages")
     attached = sites.attach_contacts(raw.select("seq", trimmed("website").alias("website")), pages)
     return attached.select("seq", "website", "page_id", *SITE_COLUMNS)
 
 
 def refresh_lead_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the history, then fill the stored leads' gaps from their websites and update their scores."""
-    raw, pages = read_tables(spark, data_dir, "raw_leads", "site_pages")
+    raw, pages = read_table(spark, data_dir, "raw_leads"), read_documents(spark, data_dir, "site_pages")
     store = LeadStore.in_scratch(spark)
     refreshed = site_plans.refresh_contacts(clean_and_score(raw, store).leads, pages, store)
     return refreshed.select("seq", *SITE_COLUMNS, "fields_filled", "old_score", *MARK_COLUMNS)

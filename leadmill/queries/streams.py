@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.schemas import LEAD_COLUMNS
-from leadmill.sources.inputs import read_table, read_tables
+from leadmill.sources.inputs import read_table
 from leadmill.sources.scratch import scratch_folder
 from leadmill.streaming.background import BackgroundRuns
 from leadmill.streaming.feeds import replay
@@ -13,33 +13,32 @@ from leadmill.streaming.monitors import LiveStats, RunProgress, SiteContacts
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit delivered leads to a raw store batch by batch, once per business and run."""
-    incoming, jobs = read_tables(spark, data_dir, "incoming_leads", "scrape_jobs")
-    stored = LeadIngest(spark, scratch_folder(spark), jobs).catch_up(replay(incoming))
-    return stored.select("seq", "job_id", *LEAD_COLUMNS)
+    ingest = LeadIngest(spark, scratch_folder(spark), read_table(spark, data_dir, "scrape_jobs"))
+    return ingest.catch_up(replay(spark, data_dir, "incoming_leads")).select("seq", "job_id", *LEAD_COLUMNS)
 
 
 def stream_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the scored table current as raw leads arrive, correcting it when late rows change who wins."""
-    return Rescoring(spark, scratch_folder(spark)).catch_up(replay(read_table(spark, data_dir, "raw_leads")))
+    return Rescoring(spark, scratch_folder(spark)).catch_up(replay(spark, data_dir, "raw_leads"))
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the progress events into one live status row per run."""
-    return RunProgress(spark, scratch_folder(spark)).catch_up(replay(read_table(spark, data_dir, "run_events")))
+    return RunProgress(spark, scratch_folder(spark)).catch_up(replay(spark, data_dir, "run_events"))
 
 
 def stream_live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard's statistics, charts and run list current while saved leads arrive."""
-    figures = LiveStats(spark, scratch_folder(spark)).catch_up(replay(read_table(spark, data_dir, "saved_leads")))
+    figures = LiveStats(spark, scratch_folder(spark)).catch_up(replay(spark, data_dir, "saved_leads"))
     return figures.select("section", "label", "amount")
 
 
 def stream_site_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the contacts of every website current as new captures arrive."""
-    return SiteContacts(spark, scratch_folder(spark)).catch_up(replay(read_table(spark, data_dir, "site_pages")))
+    return SiteContacts(spark, scratch_folder(spark)).catch_up(replay(spark, data_dir, "site_pages"))
 
 
 def stream_background_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store leads as they arrive, track progress, and publish a run's scored leads once it has succeeded."""
-    incoming, events, jobs = read_tables(spark, data_dir, "incoming_leads", "run_events", "scrape_jobs")
-    return BackgroundRuns(spark, scratch_folder(spark), jobs).catch_up(replay(incoming), replay(events))
+    runs = BackgroundRuns(spark, scratch_folder(spark), read_table(spark, data_dir, "scrape_jobs"))
+    return runs.catch_up(replay(spark, data_dir, "incoming_leads"), replay(spark, data_dir, "run_events"))

@@ -1,6 +1,6 @@
 """The few questions that jobs ask of a file system, put to Hadoop so that any scheme works."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, path: str):
@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, from the listing that Spark has already made."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under `path` that a Spark write has completed."""
     system, location = _open(spark, path)

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmill.schemas import INPUT_TABLES, LEGACY_RUN
-from leadmill.sources.filesystem import exists
+from leadmill.sources.filesystem import exists, stored_bytes
 
 _LEAD_LISTS = ("raw_leads", "saved_leads")
 _OPTIONAL = (*_LEAD_LISTS, "city_ledger")
 
+# Spark gives a task at least 4 MB of a file, so a table below this size is read by a few cores at most.
+SMALL_TABLE_BYTES = 16 << 20
+_MIN_TASK_BYTES = 96 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named input table lies."""
@@ -35,6 +39,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of pages or files that are about to be parsed.
+
+    Parsing takes far longer than reading, so a small table is first dealt out to all cores.
+    Larger ones have enough partitions as they are, and their text is never shuffled.
+    """
+    table = read_table(spark, data_dir, name)
+    size = stored_bytes(table)
+    if size >= SMALL_TABLE_BYTES:
+        return table
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return table.repartition(tasks, table.columns[0]) if tasks > 1 else table
+
+
 def _with_legacy_label(ddl: str) -> StructType:
     """The schema with a default for files that have no `spin` column. Null labels in other files stay null."""
     schema = StructType.fromDDL(ddl)
@@ -59,4 +77,5 @@ class Captures:
 
 def read_captures(spark: SparkSession, data_dir: str) -> Captures:
     """The four capture tables of a data folder."""
-    return Captures(*read_tables(spark, data_dir, "city_responses", "search_pages", "listing_pages", "site_pages"))
+    pages = (read_documents(spark, data_dir, name) for name in ("search_pages", "listing_pages", "site_pages"))
+    return Captures(read_table(spark, data_dir, "city_responses"), *pages)

@@ -112,11 +112,12 @@ def fetch_pages(
         # Pages are far larger than their addresses, so they are handed back a few hundred at a time.
         step = per_task * 32
         with ThreadPoolExecutor(per_task) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), step):
-                    rows = batch.iloc[start : start + step]
-                    pages = list(pool.map(fetch, rows["url"]))
-                    yield rows.join(pd.DataFrame(pages, rows.index, ["status", "html"], dtype=object))
+            for rows in (batch.iloc[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+                waiting = iter(rows["url"].tolist())
+                shares = pool.map(lambda urls: {url: fetch(url) for url in urls}, [waiting] * per_task)
+                pages = {url: page for share in shares for url, page in share.items()}
+                answers = [pages[url] for url in rows["url"]]
+                yield rows.join(pd.DataFrame(answers, rows.index, ["status", "html"], dtype=object))
 
     spread = urls.repartition(urls.sparkSession.sparkContext.defaultParallelism, "url")
     return spread.mapInPandas(fetch_all, f"{urls.schema.toDDL()}, status INT, html STRING")

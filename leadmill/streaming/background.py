@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadmill.operators.cleaning import clean_leads
 from leadmill.operators.jobs import refused_jobs, valid_jobs
 from leadmill.operators.keyed import lookup
 from leadmill.operators.runs import orphaned_leads, stamp_leads
 from leadmill.schemas import INPUT_TABLES, SCORED_SCHEMA
-from leadmill.sources.tables import BatchedTable, KeyedTable, ParquetTable
+from leadmill.sources.tables import BatchedTable, ParquetTable
 from leadmill.streaming.feeds import StreamingJob
-from leadmill.streaming.leads import STAMPED_SCHEMA, rows_of_runs, without_repeats
+from leadmill.streaming.leads import STAMPED_SCHEMA, without_repeats
 from leadmill.streaming.monitors import RunProgress
+from leadmill.streaming.published import PublishedLeads
 
 
 class _Publishing(StreamingJob):
@@ -25,23 +25,23 @@ class _Publishing(StreamingJob):
         self.quarantine = BatchedTable(
             spark, f"{self.folder}/quarantined_leads", INPUT_TABLES["incoming_leads"], without_repeats
         )
-        self.released = BatchedTable(spark, f"{self.folder}/released_jobs", "job_id BIGINT, spin STRING")
+        self.released = BatchedTable(spark, f"{self.folder}/released_jobs", "job_id BIGINT, run STRING")
         scored = f"seq BIGINT, job_id BIGINT, {SCORED_SCHEMA}"
-        self.scored_leads = KeyedTable(spark, f"{self.folder}/scored_leads", scored, key="spin")
+        self.scored_leads = PublishedLeads(spark, f"{self.folder}/scored_leads", scored)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Store what arrived, then score the runs that were just released or got leads after their release."""
         leads = batch.where(~F.col("is_release")).drop("is_release")
         self.quarantine.write(orphaned_leads(leads, self.jobs), batch_id)
         self.raw_leads.write(stamp_leads(leads, self.jobs), batch_id)
-        self.released.write(self.jobs.join(batch.where("is_release").select("job_id").distinct(), "job_id"), batch_id)
+        succeeded = self.jobs.join(batch.where("is_release").select("job_id").distinct(), "job_id")
+        self.released.write(succeeded.withColumnRenamed("spin", "run"), batch_id)
 
-        released = self.released.read().distinct()
+        released = self.released.read()
         with_new_leads = self.raw_leads.read_batch(batch_id).select("job_id").distinct()
-        touched = released.join(with_new_leads, "job_id").unionByName(self.released.read_batch(batch_id)).select("spin")
-        of_runs = rows_of_runs(self.raw_leads.read(), touched)
-        scored = clean_leads(lookup(of_runs, released, ["job_id"], "left_semi"))
-        self.scored_leads.upsert(scored, touched, batch_id)
+        touched = released.join(with_new_leads, "job_id").unionByName(self.released.read_batch(batch_id))
+        eligible = lookup(self.raw_leads.read(), released, ["job_id"], "left_semi")
+        self.scored_leads.refresh(eligible.withColumn("run", F.col("spin")), touched, batch_id)
 
     def read(self) -> DataFrame:
         """The published leads."""

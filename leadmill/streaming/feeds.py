@@ -1,5 +1,6 @@
 """Where streams come from, and what all streaming jobs have in common."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadmill.schemas import INPUT_TABLES
+from leadmill.sources.inputs import read_table, table_path
 from leadmill.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
@@ -14,19 +16,23 @@ REPLAY_BATCHES = 3
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of the named input table."""
-    return spark.readStream.schema(INPUT_TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    reader = spark.readStream.schema(INPUT_TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(folder))
 
 
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about that many batches, to backfill a job.
+def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """An input table as a stream of about that many batches, in no particular order, to backfill a job.
 
-    Rows are unchanged and come in no particular order, so a job sees them as it would late ones.
+    A stream takes whole files, so a table with too few of them is first copied into smaller ones.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    files_per_batch = -(-rows.rdd.getNumPartitions() // batches) or 1
-    rows.repartition(batches * files_per_batch, F.xxhash64(*rows.columns)).write.parquet(folder)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    files = len(rows.inputFiles())
+    if files < batches:
+        copy = f"{scratch_folder(spark)}/{table}"
+        piece = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(batches))
+        rows.withColumn("piece", piece).write.partitionBy("piece").parquet(copy)
+        files, folder = len(spark.read.schema(rows.schema).parquet(copy).inputFiles()), f"{copy}/*"
+    return watch_folder(spark, folder, table, max(math.ceil(files / batches), 1))
 
 
 class StreamingJob(ABC):

@@ -5,41 +5,23 @@ de-duplication, which keeps the first row to arrive, does not apply.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadmill.functions.text import cleaned
-from leadmill.operators.cleaning import clean_leads
 from leadmill.operators.jobs import valid_jobs
-from leadmill.operators.keyed import lookup
 from leadmill.operators.runs import first_in_each_run, orphaned_leads, stamp_leads
 from leadmill.schemas import INPUT_TABLES, SCORED_SCHEMA, TEXT_COLUMNS, text_schema
-from leadmill.sources.tables import BatchedTable, KeyedTable
+from leadmill.sources.tables import BatchedTable
 from leadmill.streaming.feeds import StreamingJob
+from leadmill.streaming.published import PublishedLeads
 
 STAMPED_SCHEMA = f"seq BIGINT, job_id BIGINT, {text_schema(TEXT_COLUMNS)}"
 
-# Up to this many run labels are handed to the Parquet reader as a filter; more are joined instead.
-MAX_PUSHED_RUNS = 100
-
 
 def without_repeats(leads: DataFrame) -> DataFrame:
     """One copy of each lead, whichever batches delivered it."""
     return leads.dropDuplicates([name for name in leads.columns if name != "batch_id"])
 
 
-def rows_of_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
-    """The stored rows that belong to one of the runs, whose only column is their label.
-
-    A batch usually touches few runs, and then the files of all other runs are skipped unread.
-    """
-    (label,) = runs.columns
-    runs = runs.distinct()
-    first = runs.take(MAX_PUSHED_RUNS + 1)
-    if len(first) <= MAX_PUSHED_RUNS:
-        return stored.where(F.col(label).isin([run[label] for run in first]))
-    return lookup(stored, runs, [label], "left_semi")
-
-
 class LeadIngest(StreamingJob):
     """Commits delivered leads to a raw store with one lead per run and business name."""
 
@@ -62,23 +44,17 @@ class LeadIngest(StreamingJob):
 
 
 class Rescoring(StreamingJob):
-    """Keeps the scored leads equal to a cleaning of all raw leads received so far.
-
-    A late row can unseat a published lead and thereby revive one that this lead had beaten, so
-    the runs that a batch touches are cleaned again from their raw rows and replaced as a whole.
-    """
+    """Keeps the scored leads equal to a cleaning of all raw leads received so far."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", f"{INPUT_TABLES['raw_leads']}, run STRING")
-        self.scored_leads = KeyedTable(spark, f"{self.folder}/scored_leads", f"seq BIGINT, {SCORED_SCHEMA}", key="spin")
+        self.scored_leads = PublishedLeads(spark, f"{self.folder}/scored_leads", f"seq BIGINT, {SCORED_SCHEMA}")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep the raw rows, and score their runs again."""
+        """Keep the raw rows, and correct the scored leads of their runs."""
         self.raw_leads.write(batch.withColumn("run", cleaned("spin")), batch_id)
-        touched = self.raw_leads.read_batch(batch_id).select("run")
-        scored = clean_leads(rows_of_runs(self.raw_leads.read(), touched))
-        self.scored_leads.upsert(scored, touched.toDF("spin"), batch_id)
+        self.scored_leads.refresh(self.raw_leads.read(), self.raw_leads.read_batch(batch_id), batch_id)
 
     def read(self) -> DataFrame:
         """The scored leads."""

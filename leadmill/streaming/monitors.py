@@ -56,7 +56,7 @@ class LiveStats(StreamingJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Publish a new edition of the figures."""
-        self.figures.write(dashboard_figures(self.tallies.overwrite(batch)), batch_id)
+        self.figures.write(dashboard_figures(self.tallies.overwrite(batch), ordered_runs=False), batch_id)
 
     def read(self) -> DataFrame:
         """The latest figures; zeros before any lead has arrived."""

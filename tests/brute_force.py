@@ -473,6 +473,11 @@ class BruteForce:
     def harvest_leads(self):
         return [pick(lead, ("job_id", "city_rank", "link_rank", *LEAD)) for lead in self._harvest]
 
+    @cached_property
+    def quick_harvest(self):
+        leads = (lead for search in self._searches for lead in search["leads"] if lead["link_rank"] <= 3)
+        return [pick(lead, ("job_id", "city_rank", "link_rank", *LEAD)) for lead in first_of_each(leads, run_and_name)]
+
     @cached_property
     def harvest_funnel(self):
         found = []

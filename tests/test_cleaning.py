@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leadmill.operators import cleaning, reports
+from leadmill.operators import browse, cleaning, reports
 from leadmill.operators.browse import LeadFilter, LeadSort, browse_leads
 from leadmill.operators.scoring import ScoringRules
 from leadmill.plans.cleaning import clean_and_score
@@ -96,6 +96,16 @@ def test_browsing(ranked, where, sort, ids):
     assert rows(found, "sort_position", "id") == list(enumerate(ids, 1))
 
 
+@pytest.mark.parametrize("top_rows", [1000, 2])
+def test_pages_hold_each_lead_once_and_stop_at_the_last(ranked, monkeypatch, top_rows):
+    monkeypatch.setattr(browse, "MAX_TOP_ROWS", top_rows)
+    pages = [browse.paginate(ranked, page=number, page_size=3) for number in (1, 2, 99)]
+    assert [rows(page.leads, "id") for page in pages] == [[0, 1, 2], [3, 4, 5], [6]]
+    assert [(page.number, page.total, page.total_pages) for page in pages] == [(1, 7, 3), (2, 7, 3), (3, 7, 3)]
+    assert browse.paginate(ranked, LeadFilter("nothing")).total_pages == 1
+    assert browse.paginate(ranked.limit(0)).total_pages == 0
+
+
 @pytest.mark.parametrize("bounds", [{"min_score": -1}, {"max_score": 100.5}, {"min_score": float("nan")}])
 def test_score_bounds_out_of_range_are_refused(bounds):
     with pytest.raises(ValueError, match="between 0 and 100"):

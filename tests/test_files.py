@@ -77,6 +77,8 @@ def test_an_export_keeps_its_order_across_files_and_replaces_the_last(spark, dat
 
     export_leads(leads, tmp_path, LeadFilter(search="matches nothing"))
     assert written(tmp_path) == (header, [])
+    export_leads(leads, tmp_path, LeadFilter(search="matches nothing"), fallback_to_all=True)
+    assert len(written(tmp_path)[1]) == leads.count()
 
 
 def test_a_folder_is_scored_into_a_csv_that_keeps_unknown_columns(spark, store, tmp_path):

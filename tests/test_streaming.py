@@ -68,6 +68,7 @@ def test_a_late_row_unseats_a_lead_and_revives_the_one_it_had_beaten(spark, arri
     late = arrive("raw_leads", lead("A", " R1 ", seq=1))
     crash_after_writing(Rescoring(spark, folder), late)
     assert rows(Rescoring(spark, folder).catch_up(late), "seq") == [1, 6, 7]
+    Rescoring(spark, folder).scored_leads.compact()
     empties_its_run = arrive("raw_leads", lead(None, "R2", seq=2, phone="p"))
     assert rows(Rescoring(spark, folder).catch_up(empties_its_run), "seq") == [1, 6]
 
@@ -114,8 +115,11 @@ def test_leads_are_published_only_once_their_run_has_succeeded(spark, arrive, fo
     assert rows(runs.refused_jobs.read(), "job_id") == [3]
 
 
-def test_a_replay_takes_several_batches(spark, folder):
-    pages = frame(spark, "site_pages", numbered("page_id", [site_page(str(number), "") for number in range(60)]))
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_takes_several_batches(spark, tmp_path, folder, files):
+    pages = numbered("page_id", [site_page(str(number), "") for number in range(60)])
+    for file in range(files):
+        write_file(tmp_path / "site_pages.parquet" / f"{file}.parquet", "site_pages", pages[file::files])
     contacts = SiteContacts(spark, folder)
-    assert contacts.catch_up(replay(pages, batches=3)).count() == 60
+    assert contacts.catch_up(replay(spark, tmp_path, "site_pages", batches=3)).count() == 60
     assert contacts.contacts.next_batch_id() == 3
