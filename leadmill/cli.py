@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadmill.operators.browse import LeadFilter, LeadSort
 from leadmill.operators.harvest import HarvestOptions
@@ -121,8 +120,7 @@ def _export(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     where = LeadFilter(**{field.name: getattr(args, field.name) for field in fields(LeadFilter)})
     if not store.scored_leads.exists():
         return ExitStatus.NO_LEADS
-    leads = store.scored_leads.read().withColumn("seq", F.col("id"))
-    delivery.export_leads(leads, args.output, where, LeadSort(args.sort_by, args.sort_order))
+    delivery.export_leads(store.lead_list(), args.output, where, LeadSort(args.sort_by, args.sort_order))
     return ExitStatus.SUCCESS
 
 

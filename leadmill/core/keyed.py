@@ -1,6 +1,6 @@
 """Grouping and joining by keys of which a single one may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ MAX_TOP_ROWS = 1000
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A key is hot if it would fill more than half of an average shuffle partition, and has at least this many rows.
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1000
+
 
 def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int, rank: str) -> DataFrame:
     """The first `limit` rows of every key, numbered from 1 in the column `rank`.
@@ -31,6 +35,24 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def within_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run steps that each group by the non-null `key` and something else, with as few shuffles as is safe.
+
+    The rows of ordinary keys are shuffled once, by `key`, and all steps reuse that partitioning.
+    The rows of hot keys would overload a task that way, so for them each step shuffles by its own,
+    finer groups. If hot keys are too many to list, all rows go that second way.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    threshold = F.greatest(rows.agg(F.count("*")).scalar() / (2 * partitions), F.lit(MIN_HOT_ROWS))
+    hot = [row[key] for row in rows.groupBy(key).count().where(F.col("count") > threshold).take(MAX_HOT_KEYS + 1)]
+    if not hot:
+        return steps(rows.repartition(key))
+    if len(hot) > MAX_HOT_KEYS:
+        return steps(rows)
+    is_hot = F.col(key).isin(hot)
+    return steps(rows.where(~is_hot).repartition(key)).union(steps(rows.where(is_hot)))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that may crowd on one key to a table that has few rows per key.
 

@@ -5,9 +5,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import Columns, lookup
+from leadmill.core.scratch import checkpoint
 from leadmill.functions.evaluation import constant
-from leadmill.operators.keyed import Columns, lookup
-from leadmill.sources.scratch import checkpoint
 
 # `monotonically_increasing_id` keeps the row's place in its low 33 bits and the partition above them.
 _ROW_BITS = 33

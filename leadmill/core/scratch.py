@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.sources.filesystem import create_session_folder
+from leadmill.core.filesystem import create_session_folder
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

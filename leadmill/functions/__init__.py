@@ -1 +1,4 @@
-"""Column expressions: everything here runs inside the JVM and looks at one row at a time."""
+"""Column expressions: everything here runs inside the JVM and looks at one row at a time.
+
+Building a large expression takes hundreds of calls into the JVM, so those without parameters are cached.
+"""

@@ -10,11 +10,11 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import MAX_TOP_ROWS, lookup
+from leadmill.core.numbering import number_rows
+from leadmill.core.scratch import materialize
 from leadmill.functions.text import any_of
-from leadmill.operators.keyed import MAX_TOP_ROWS, lookup
-from leadmill.operators.numbering import number_rows
 from leadmill.operators.saved import list_ids
-from leadmill.sources.scratch import materialize
 
 SEARCH_FIELDS = ("business_name", "phone", "email", "website", "city")
 TEXT_SORT_KEYS = ("business_name", "phone", "email", "website", "priority")
@@ -147,7 +147,8 @@ def sort_leads(leads: DataFrame, sort: LeadSort = BEST_FIRST) -> DataFrame:
 
 def browse_leads(leads: DataFrame, where: LeadFilter = ALL_LEADS, sort: LeadSort = BEST_FIRST) -> DataFrame:
     """All leads that pass the filter, with their `sort_position` and their `id` in the unfiltered list."""
-    return sort_leads(where.apply(leads).join(list_ids(leads), "seq"), sort)
+    matches = where.apply(leads)
+    return sort_leads(matches if "id" in leads.columns else matches.join(list_ids(leads), "seq"), sort)
 
 
 def paginate(
@@ -175,5 +176,5 @@ def lookup_leads(leads: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add to every row of `wanted` the lead with its `id`, and whether one was `found`."""
     # Narrowing down in stored steps lets the few wanted rows travel to the list instead of the reverse.
     places = materialize(list_ids(leads).join(wanted.select("id").distinct(), "id"))
-    details = lookup(wanted, leads.join(places, "seq"), ["id"])
+    details = lookup(wanted, leads.drop("id").join(places, "seq"), ["id"])
     return details.withColumn("found", F.col("seq").isNotNull())

@@ -1,15 +1,16 @@
 """Finding the cities of a country in captured replies of an encyclopedia's API."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import first_per_key, lookup
 from leadmill.functions.evaluation import computed, let
 from leadmill.functions.json_text import as_string, is_json_object
 from leadmill.functions.markup import Tag, compact_text, elements, first_content, has_element
 from leadmill.functions.text import mentions_any, title_case
-from leadmill.operators.keyed import first_per_key, lookup
 
 # Titles under which a country's city list is usually found, likeliest first, and the search to fall back on.
 PAGE_TITLES = (
@@ -101,13 +102,17 @@ def search_hits(responses: DataFrame, limit: int = SEARCH_HITS) -> DataFrame:
     )
 
 
+@cache
+def _rows_by_table() -> Column:
+    return F.transform(elements(F.col("html"), _DATA_TABLE), lambda table: elements(table, _ROW))
+
+
 def _data_tables(responses: DataFrame) -> DataFrame:
     """One row per data table of every usable page, with the HTML of its `rows`."""
     pages = decode_pages(responses).where(F.col("outcome") == "ok")
     # Pages are small to shuffle but slow to read, so they are spread by count rather than by size.
     pages = pages.repartition(responses.sparkSession.sparkContext.defaultParallelism, "request")
-    tables = pages.select("request", F.posexplode(elements(F.col("html"), _DATA_TABLE)).alias("table_no", "table"))
-    return tables.select("request", "table_no", elements(F.col("table"), _ROW).alias("rows"))
+    return pages.select("request", F.posexplode(_rows_by_table()).alias("table_no", "rows"))
 
 
 def table_cells(responses: DataFrame) -> DataFrame:
@@ -143,17 +148,18 @@ def _is_city_name(name: Column, rejected_terms: Sequence[str]) -> Column:
     return F.length(name).between(*NAME_LENGTHS) & ~name.rlike(r"\A\p{Nd}+\z") & ~mentions_any(name, rejected_terms)
 
 
+@cache
+def _cities_in_rows(rejected_terms: tuple[str, ...]) -> Column:
+    """The distinct city names in a table's `rows`, in row order."""
+    header, body = F.get("rows", 0), F.slice("rows", 2, F.size("rows"))
+    offered = let(_city_column(header), lambda column: F.transform(body, lambda row: _offered_name(row, column)))
+    return F.array_distinct(F.filter(offered, lambda name: _is_city_name(name, rejected_terms)))
+
+
 def _city_tables(responses: DataFrame, rejected_terms: Sequence[str]) -> DataFrame:
-    """The tables that name enough cities, with those `cities` in row order."""
-    rows = F.col("rows")
-    offered = F.transform(F.slice(rows, 2, F.size(rows)), lambda row: _offered_name(row, F.col("column")))
-    cities = F.array_distinct(F.filter(offered, lambda name: _is_city_name(name, rejected_terms)))
-    return (
-        _data_tables(responses)
-        .withColumn("column", _city_column(F.get(rows, 0)))
-        .select("request", "table_no", computed(cities=cities))
-        .where(F.size("cities") >= MIN_CITIES_PER_TABLE)
-    )
+    """The tables that name enough `cities`."""
+    cities = computed(cities=_cities_in_rows(tuple(rejected_terms)))
+    return _data_tables(responses).select("request", "table_no", cities).where(F.size("cities") >= MIN_CITIES_PER_TABLE)
 
 
 def _one_row_per_city(lists: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import first_per_key, lookup, within_key
+from leadmill.core.numbering import number_rows
+from leadmill.core.scratch import materialize
 from leadmill.functions.text import cleaned
-from leadmill.operators.keyed import first_per_key, lookup
-from leadmill.operators.numbering import number_rows
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules, score_leads, tier_counts
 from leadmill.schemas import LEGACY_RUN, TEXT_COLUMNS
-from leadmill.sources.scratch import materialize
 
 # Two leads of a run are the same business if they share one of these, tried in this order. Each
 # entry gives the column, the outcome for the later lead, and whether empty values match each other.
@@ -46,7 +46,7 @@ def remove_duplicates(leads: DataFrame, order: Sequence[str] = ("seq",)) -> Data
 
 def clean_leads(raw: DataFrame, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """The surviving leads with cleaned text, flags, completeness, score and priority. Other columns stay."""
-    return score_leads(remove_duplicates(normalize_text(raw), order), rules)
+    return score_leads(within_key(normalize_text(raw), "spin", lambda leads: remove_duplicates(leads, order)), rules)
 
 
 def rank_by_score(scored: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:

@@ -7,12 +7,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import lookup
+from leadmill.core.scratch import materialize
 from leadmill.functions.markup import hrefs
 from leadmill.functions.text import cleaned, contains_any
 from leadmill.functions.urls import resolve
-from leadmill.operators.keyed import lookup
 from leadmill.operators.sites import read_latest
-from leadmill.sources.scratch import materialize
 
 # What the address of an article contains, and the namespaces that hold no articles.
 ARTICLE_MARKERS = ("/wiki/",)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import lookup
 from leadmill.functions.text import cleaned, trimmed
 from leadmill.functions.times import seconds_between
-from leadmill.operators.keyed import lookup
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -55,18 +55,21 @@ def frequent_contacts(raw: DataFrame, share: float = FREQUENT_SHARE) -> DataFram
     `share` is missed, and nothing below half of it is reported.
     """
     reported, tracked = int(2 / share), int(16 / share)
-    values = _with_merge_group(raw.select(*(_value(name).alias(name) for name in _SHARED_FIELDS)))
-    sketches = (
-        values.unpivot("merge_group", list(_SHARED_FIELDS), "field", "contact")
+    accumulate = F.expr(f"approx_top_k_accumulate(contact, {tracked})")
+    combine = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    estimate = F.expr(f"approx_top_k_estimate(sketch, {reported})")
+    return (
+        _with_merge_group(raw.select(*(_value(name).alias(name) for name in _SHARED_FIELDS)))
+        .unpivot("merge_group", list(_SHARED_FIELDS), "field", "contact")
         .where(F.col("contact").isNotNull())
         .groupBy("field", "merge_group")
-        .agg(F.count("*").alias("field_rows"), F.expr(f"approx_top_k_accumulate(contact, {tracked})").alias("sketch"))
+        .agg(F.count("contact").alias("field_rows"), accumulate.alias("sketch"))
         .groupBy("field")
-        .agg(F.sum("field_rows").alias("field_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .agg(F.sum("field_rows").alias("field_rows"), combine.alias("sketch"))
+        .select("field", "field_rows", F.inline(estimate).alias("contact", "leads"))
+        .where(F.col("leads") >= F.col("field_rows") * 0.75 * share)
+        .select("field", "contact", "field_rows", "leads")
     )
-    counted = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("contact", "leads")
-    frequent = sketches.select("field", "field_rows", counted).where(F.col("leads") >= F.col("field_rows") * 0.75 * share)
-    return frequent.select("field", "contact", "field_rows", "leads")
 
 
 def city_durations(events: DataFrame, jobs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -9,20 +9,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import first_per_key, lookup, prefilter
+from leadmill.core.scratch import materialize
 from leadmill.functions.text import or_empty
-from leadmill.operators.keyed import first_per_key, lookup, prefilter
 from leadmill.operators.ledger import pending_searches
 from leadmill.operators.listings import attach_listings
 from leadmill.operators.searches import SEARCH_URL, explode_links, latest_feeds, plan_searches
 from leadmill.operators.sites import attach_contacts
 from leadmill.schemas import LEAD_COLUMNS
-from leadmill.sources.inputs import Captures
-from leadmill.sources.scratch import materialize
 
 # The order in which a harvest comes across its leads.
 HARVEST_ORDER = ("job_id", "city_rank", "link_rank")
 
 
+@dataclass(frozen=True)
+class Captures:
+    """The captured pages that a harvest reads."""
+
+    city_responses: DataFrame
+    search_pages: DataFrame
+    listing_pages: DataFrame
+    site_pages: DataFrame
+
+
 @dataclass(frozen=True)
 class HarvestOptions:
     """How searches are matched with their captures and how far they are read.

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import first_per_key, lookup
+from leadmill.core.scratch import materialize
 from leadmill.functions.text import cleaned
-from leadmill.operators.keyed import first_per_key, lookup
 from leadmill.operators.saved import stated_priority
 from leadmill.schemas import CONTACT_COLUMNS, PRIORITIES
-from leadmill.sources.scratch import materialize
 
 # One name length in this many is held out, which keeps all sightings of a business on one side.
 HOLD_OUT_EVERY = 5
@@ -73,7 +73,8 @@ class BusinessTypeModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "BusinessTypeModel":
         """Learn from the 'train' rows. A business counts once, however often it was seen."""
-        businesses = examples.where(F.col("split") == "train").select("business_name", "website", "known_type").distinct()
+        training = examples.where(F.col("split") == "train")
+        businesses = training.select("business_name", "website", "known_type").distinct()
         counts = businesses.select(_clues(), "known_type").groupBy("clue", "known_type").count()
         rules = counts.groupBy("clue").agg(
             F.max_by("known_type", F.struct("count", "known_type")).alias("predicted_type"),
@@ -94,11 +95,12 @@ class BusinessTypeModel:
 
     def predict(self, leads: DataFrame) -> DataFrame:
         """Add `predicted_type` and `confidence` to leads with cleaned text; null if nothing was learned."""
-        fallback = self.rules.where(F.col("clue") == _EVERY_LEAD).select(F.struct("predicted_type", "confidence"))
+        vote = F.struct("predicted_type", "confidence").alias("vote")
+        fallback = self.rules.where(F.col("clue") == _EVERY_LEAD).select(vote)
         words = self.rules.where(F.col("clue") != _EVERY_LEAD)
         votes = lookup(leads.select("seq", _clues()), words, ["clue"], "inner")
         surest = first_per_key(votes, ["seq"], [F.desc("confidence"), "clue"])
-        decided = leads.join(surest.select("seq", F.struct("predicted_type", "confidence").alias("vote")), "seq", "left")
+        decided = leads.join(surest.select("seq", vote), "seq", "left")
         return decided.withColumn("vote", F.coalesce("vote", fallback.scalar())).select("*", "vote.*").drop("vote")
 
 

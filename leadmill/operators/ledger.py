@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import lookup
 from leadmill.functions.text import trimmed
-from leadmill.operators.keyed import lookup
 
 
 def finished_cities(lines: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import lookup
+from leadmill.core.scratch import materialize
 from leadmill.functions.text import trimmed
-from leadmill.operators.keyed import lookup
-from leadmill.sources.scratch import materialize
 
 MIN_PHONE_DIGITS = 7
 

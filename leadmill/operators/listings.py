@@ -1,14 +1,15 @@
 """Business listings: the fields on a captured listing page, and whether it gives a lead."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import first_per_key, lookup
 from leadmill.functions.evaluation import let
 from leadmill.functions.markup import Tag, attribute_values, excerpt, first_content, first_tag, unescape, without_markup
-from leadmill.functions.text import any_of, mentions_any, or_empty, strip
-from leadmill.operators.keyed import first_per_key, lookup
+from leadmill.functions.text import any_of, mentions_any, strip
 from leadmill.schemas import LISTING_COLUMNS
 
 # What the title or heading of a consent wall or sign-in page says, and where such a page is served from.
@@ -55,23 +56,29 @@ def _facts(html: Column) -> Column:
     return F.transform(F.concat(texts, F.array(href)), unescape)
 
 
-def listing_fields(listing_pages: DataFrame) -> DataFrame:
-    """Every loaded capture with `title`, name, phone, address and website in place of its HTML."""
-    html, names, facts = F.col("html"), F.col("names"), F.col("facts")
+@cache
+def _findings() -> dict[str, Column]:
+    html = F.col("html")
+    return {"names": _names(html), "facts": let(excerpt(html, _PHONE, _ADDRESS, _WEBSITE), _facts)}
+
+
+@cache
+def _fields() -> dict[str, Column]:
+    names, facts = F.col("names"), F.col("facts")
     title, heading = strip(names[0]), clean_listing_text(names[1])
-    fields = {
+    return {
         "title": title,
         "business_name": F.coalesce(F.nullif(heading, F.lit("")), strip(F.substring_index(title, TITLE_SUFFIX, 1))),
         "phone": clean_listing_text(facts[0]),
         "address": clean_listing_text(facts[1]),
         "website": facts[2],
     }
-    return (
-        listing_pages.where(html.isNotNull())
-        .withColumns({"names": _names(html), "facts": let(excerpt(html, _PHONE, _ADDRESS, _WEBSITE), _facts)})
-        .withColumns(fields)
-        .drop("html", "names", "facts")
-    )
+
+
+def listing_fields(listing_pages: DataFrame) -> DataFrame:
+    """Every loaded capture with `title`, name, phone, address and website in place of its HTML."""
+    loaded = listing_pages.where(F.col("html").isNotNull())
+    return loaded.withColumns(_findings()).withColumns(_fields()).drop("html", *_findings())
 
 
 def flag_interstitials(listings: DataFrame, phrases: Sequence[str] = INTERSTITIAL_PHRASES) -> DataFrame:

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import top_per_key
 from leadmill.functions.text import or_empty
 from leadmill.functions.times import duration_text, seconds_between
-from leadmill.operators.keyed import lookup, top_per_key
 
 LOG_LINES = 100
 

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.numbering import number_rows
 from leadmill.functions.text import plain_number_length
-from leadmill.operators.numbering import number_rows
 from leadmill.schemas import EXPORT_HEADERS, PRIORITIES
 
 # The bars of the two histograms. Both ends belong to a range, and a value in a gap is not counted.

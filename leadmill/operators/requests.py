@@ -12,6 +12,10 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from leadmill.core.frames import empty_frame
+from leadmill.core.keyed import MAX_TOP_ROWS, top_per_key
+from leadmill.core.numbering import number_within
+from leadmill.core.scratch import materialize, scratch_folder
 from leadmill.functions.text import trimmed
 from leadmill.operators.browse import (
     DEFAULT_PAGE_SIZE,
@@ -23,12 +27,8 @@ from leadmill.operators.browse import (
     field_matches,
     with_folded_text,
 )
-from leadmill.operators.keyed import MAX_TOP_ROWS, top_per_key
-from leadmill.operators.numbering import number_within
 from leadmill.operators.reports import NO_LEADS
 from leadmill.operators.saved import list_ids
-from leadmill.sources.inputs import empty_frame
-from leadmill.sources.scratch import materialize, scratch_folder
 
 REQUESTS_PER_SCAN = 64
 NO_MATCHES = "No matching leads found."
@@ -173,8 +173,9 @@ def serve_pages(leads: DataFrame, requests: DataFrame, metadata: DataFrame) -> D
 
     `metadata` is the stored result of `page_metadata`.
     """
-    wanted = requests.join(metadata.where(F.col("total") > 0).select("request_id", "first_row", "last_row"), "request_id")
+    ranges = metadata.where(F.col("total") > 0).select("request_id", "first_row", "last_row")
+    wanted = requests.join(ranges, "request_id")
     schema = "request_id BIGINT, sort_position BIGINT, seq BIGINT"
     rows = materialize(_in_groups(wanted, lambda group: _page_rows(leads, group), schema))
     paging = metadata.select("request_id", "page", "total", "total_pages")
-    return leads.join(materialize(rows.join(list_ids(leads), "seq").join(paging, "request_id")), "seq")
+    return leads.drop("id").join(materialize(rows.join(list_ids(leads), "seq").join(paging, "request_id")), "seq")

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import first_per_key, lookup, top_per_key
 from leadmill.functions.text import or_empty
 from leadmill.operators.cleaning import clean_leads, normalize_text
-from leadmill.operators.keyed import first_per_key, lookup, top_per_key
 from leadmill.operators.scoring import tier_counts
 from leadmill.schemas import TEXT_COLUMNS
 

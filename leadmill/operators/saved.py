@@ -1,11 +1,13 @@
 """The saved lead list, whose marks were left by older rules and by hand."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.numbering import number_rows
 from leadmill.functions.text import cleaned, to_number, trimmed
 from leadmill.functions.urls import openable
-from leadmill.operators.numbering import number_rows
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules, score_leads
 from leadmill.schemas import CONTACT_COLUMNS, FLAG_COLUMNS, PRIORITIES, SOCIAL_NETWORKS, TEXT_COLUMNS
 
@@ -18,12 +20,16 @@ def stated_priority() -> Column:
     return F.when(priority.isin(*PRIORITIES), priority)
 
 
+@cache
+def _repaired_marks() -> dict[str, Column]:
+    numbers = {name: F.zeroifnull(to_number(trimmed(name))) for name in ("contact_completeness", "lead_score")}
+    return numbers | {"priority": F.coalesce(stated_priority(), F.lit("Cold"))}
+
+
 def repair_leads(saved: DataFrame) -> DataFrame:
-    """Make stored leads fit for reporting: trimmed text, 0 for unreadable numbers, 'Cold' for unknown tiers."""
+    """Make leads stored as text fit for reporting: trimmed, 0 for unreadable numbers, 'Cold' for unknown tiers."""
     text = {name: trimmed(name) for name in saved.columns if name in (*TEXT_COLUMNS, *FLAG_COLUMNS)}
-    numbers = {name: F.coalesce(to_number(trimmed(name)), F.lit(0.0)) for name in ("contact_completeness", "lead_score")}
-    as_text = saved.withColumns({name: F.col(name).cast("string") for name in numbers})
-    return as_text.withColumns({**text, **numbers, "priority": F.coalesce(stated_priority(), F.lit("Cold"))})
+    return saved.withColumns(text | _repaired_marks())
 
 
 def assign_ids(leads: DataFrame) -> DataFrame:
@@ -33,16 +39,13 @@ def assign_ids(leads: DataFrame) -> DataFrame:
 
 def list_ids(leads: DataFrame) -> DataFrame:
     """Just `seq` and `id`: far cheaper than `assign_ids` when only some leads need their id."""
-    return assign_ids(leads.select("seq"))
+    return leads.select("seq", "id") if "id" in leads.columns else assign_ids(leads.select("seq"))
 
 
 def rescore(saved: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Score every stored lead afresh. `tier_move` says whether it goes 'up', 'down' or stays the 'same'."""
-    before = {
-        "old_score": F.coalesce(to_number(trimmed("lead_score")), F.lit(0.0)),
-        "old_priority": F.coalesce(stated_priority(), F.lit("Cold")),
-    }
-    scored = score_leads(saved.withColumns({**before, **{name: cleaned(name) for name in CONTACT_COLUMNS}}), rules)
+    before = {"old_score": _repaired_marks()["lead_score"], "old_priority": _repaired_marks()["priority"]}
+    scored = score_leads(saved.withColumns(before | {name: cleaned(name) for name in CONTACT_COLUMNS}), rules)
     old_place, new_place = (F.array_position(F.lit(list(PRIORITIES)), F.col(c)) for c in ("old_priority", "priority"))
     move = F.when(new_place < old_place, "up").when(new_place > old_place, "down").otherwise("same")
     return scored.withColumn("tier_move", move)

@@ -1,15 +1,16 @@
 """Map searches: which ones a job needs, and the listing links that their captured pages show."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import first_per_key, lookup
 from leadmill.functions.evaluation import computed
 from leadmill.functions.markup import Tag, elements, has_element, hrefs
 from leadmill.operators.cities import resolve_cities
 from leadmill.operators.jobs import MAX_CITIES
-from leadmill.operators.keyed import first_per_key, lookup
 
 # The address under which a search is captured; the phrase takes the place of %s.
 SEARCH_URL = "https://maps.test/maps/search/%s?hl=en&gl=in"
@@ -30,15 +31,16 @@ def plan_searches(jobs: DataFrame, city_responses: DataFrame, search_url: str =
     )
 
 
-def _feed_links(html: Column) -> Column:
+@cache
+def _feed_links() -> Column:
     """The distinct listing links in the page's first results feed, in page order; null without a feed."""
-    listings = F.filter(hrefs(F.get(elements(html, _FEED), 0)), lambda href: href.contains("/place/"))
+    listings = F.filter(hrefs(F.get(elements(F.col("html"), _FEED), 0)), lambda href: href.contains("/place/"))
     return F.array_distinct(F.transform(listings, lambda href: F.substring_index(href, "&", 1)))
 
 
 def read_feeds(search_pages: DataFrame) -> DataFrame:
     """The captures that have a results feed, even an empty one, with its `links` in place of the HTML."""
-    feeds = search_pages.select("page_id", "job_id", "url", "city", computed(links=_feed_links(F.col("html"))))
+    feeds = search_pages.select("page_id", "job_id", "url", "city", computed(links=_feed_links()))
     return feeds.where(F.col("links").isNotNull())
 
 

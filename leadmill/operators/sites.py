@@ -5,18 +5,18 @@ archive, pages are read first and chosen afterwards, so only what was found in t
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import first_per_key, lookup
 from leadmill.functions import contacts
-from leadmill.functions.markup import Tag, attribute_values, first_content, hrefs, unescape, without_markup
 from leadmill.functions.evaluation import let
+from leadmill.functions.markup import Tag, attribute_values, first_content, hrefs, unescape, without_markup
 from leadmill.functions.text import or_empty, strip
 from leadmill.functions.times import to_second
 from leadmill.functions.urls import archive_key, host
-from leadmill.operators.keyed import first_per_key, lookup
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules, score_leads
 from leadmill.schemas import SITE_COLUMNS
 
@@ -32,11 +32,15 @@ def read_latest(site_pages: DataFrame, **found: Column) -> DataFrame:
     return latest_per_url(loaded.withColumns(found).select("url", "page_id", "fetched_at", *found))
 
 
+@cache
+def _first_contacts(blocklist: tuple[str, ...]) -> dict[str, Column]:
+    html = F.col("html")
+    return {"email": contacts.first_email(html, blocklist), "links": contacts.first_social_links(hrefs(html))}
+
+
 def site_contacts(site_pages: DataFrame, blocklist: Sequence[str] = contacts.EMAIL_BLOCKLIST) -> DataFrame:
     """Each site's first business e-mail and its first link to each social network, '' if it has none."""
-    html = F.col("html")
-    email, links = contacts.first_email(html, blocklist), contacts.first_social_links(hrefs(html))
-    return read_latest(site_pages, email=email, links=links).select("*", "links.*").drop("links")
+    return read_latest(site_pages, **_first_contacts(tuple(blocklist))).select("*", "links.*").drop("links")
 
 
 def simple_site_contacts(site_pages: DataFrame) -> DataFrame:

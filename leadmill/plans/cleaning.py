@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from leadmill.core.scratch import materialize
 from leadmill.operators.cleaning import clean_leads, cleaning_summary, rank_by_score
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules
 from leadmill.sources import lead_files
 from leadmill.sources.csv_output import write_scored
-from leadmill.sources.scratch import materialize
 from leadmill.sources.store import LeadStore
 
 log = logging.getLogger(__name__)

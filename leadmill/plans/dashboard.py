@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.scratch import materialize
 from leadmill.operators.browse import DEFAULT_PAGE_SIZE
 from leadmill.operators.reports import dashboard_figures, tally
 from leadmill.operators.requests import page_metadata, refused_requests, serve_pages
 from leadmill.schemas import SCORED_SCHEMA
-from leadmill.sources.scratch import materialize
 from leadmill.sources.store import LeadStore
 from leadmill.sources.tables import BatchedTable
 

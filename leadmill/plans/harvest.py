@@ -12,17 +12,20 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.frames import empty_frame
+from leadmill.core.keyed import lookup
+from leadmill.core.scratch import materialize
+from leadmill.operators.cleaning import backfill_columns
 from leadmill.operators.harvest import (
     DEFAULT_OPTIONS,
     HARVEST_ORDER,
+    Captures,
     HarvestOptions,
     collect_leads,
     search_results,
     visit_listings,
 )
 from leadmill.operators.jobs import JobRequest, job_table, valid_jobs, validate_jobs
-from leadmill.operators.keyed import lookup
-from leadmill.operators.cleaning import backfill_columns
 from leadmill.operators.ledger import finished_cities
 from leadmill.operators.runs import first_in_each_run, merge_lists
 from leadmill.operators.searches import failed_pages
@@ -30,8 +33,6 @@ from leadmill.plans.cleaning import CleaningResult, clean_and_score
 from leadmill.plans.delivery import deliver, prepare_payloads
 from leadmill.plans.history import admit_jobs
 from leadmill.schemas import INPUT_TABLES, JOB_TAGS, TEXT_COLUMNS
-from leadmill.sources.inputs import Captures, empty_frame
-from leadmill.sources.scratch import materialize
 from leadmill.sources.store import ARRIVAL_ORDER, LeadStore
 from leadmill.sources.web import Webhook
 
@@ -96,13 +97,15 @@ def harvest(jobs: Jobs, captures: Captures, store: LeadStore, options: HarvestOp
     """
     accepted = admit_jobs(_as_table(jobs, store), store)
     quarantine_pages(captures.search_pages, store)
-    results = materialize(search_results(accepted, captures, options))
+    results = search_results(accepted, captures, options)
     load_no = store.replace_runs(collect_leads(visit_listings(results, captures), captures), clear=accepted)
     store.ledger.upsert(_searched_cities(results), clear=accepted)
     return load_no
 
 
-def resume(jobs: DataFrame, captures: Captures, store: LeadStore, options: HarvestOptions = DEFAULT_OPTIONS) -> DataFrame:
+def resume(
+    jobs: DataFrame, captures: Captures, store: LeadStore, options: HarvestOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Finish the jobs that have ledger lines: add the leads of their pending cities to their stored runs.
 
     A job whose cities are now all finished has ended and leaves the ledger. Returns the resumed
@@ -110,7 +113,7 @@ def resume(jobs: DataFrame, captures: Captures, store: LeadStore, options: Harve
     """
     ledger = store.ledger.read()
     resumed = materialize(valid_jobs(jobs).join(ledger.select("job_id").distinct(), "job_id"))
-    results = materialize(search_results(resumed, captures, options, ledger))
+    results = search_results(resumed, captures, options, ledger)
     stored = lookup(store.raw_leads.read(), resumed.select("spin").distinct(), ["spin"], "left_semi")
     both = stored.unionByName(collect_leads(visit_listings(results, captures), captures), allowMissingColumns=True)
     load_no = store.replace_runs(first_in_each_run(both, [F.col("load_no").isNull(), *ARRIVAL_ORDER]))

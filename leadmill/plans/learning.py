@@ -46,5 +46,6 @@ def learn_lead_quality(saved: DataFrame, store: LeadStore) -> TrainingResult:
     examples, path = lead_quality_examples(saved), store.path("lead_quality_model")
     model = LeadQualityModel.fit(examples)
     model.save(path)
-    predictions = model.predict(examples).select("seq", "split", "known_priority", "predicted_priority", "hot_probability")
+    predictions = model.predict(examples)
+    predictions = predictions.select("seq", "split", "known_priority", "predicted_priority", "hot_probability")
     return _report(path, store.table("suggested_tiers").overwrite(predictions), "known_priority", "predicted_priority")

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.scratch import materialize
 from leadmill.operators.cleaning import rank_by_score
 from leadmill.operators.crawl import missing_sites
 from leadmill.operators.outreach import MESSAGE_TEMPLATE, prospects
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules
 from leadmill.operators.sites import archive_copies, fill_contact_gaps, summarize_pages
-from leadmill.sources.scratch import materialize
 from leadmill.sources.store import LeadStore
 from leadmill.sources.web import Fetcher, fetch_pages, http_get
 

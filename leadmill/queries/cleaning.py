@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.core.scratch import materialize
 from leadmill.operators import cleaning, linking, payloads, runs
 from leadmill.plans import cleaning as cleaning_plans
 from leadmill.schemas import SCORED_COLUMNS
 from leadmill.sources.inputs import read_table
-from leadmill.sources.scratch import materialize
 from leadmill.sources.store import LeadStore
 
 

@@ -8,9 +8,8 @@ from leadmill.operators.browse import BEST_FIRST, LeadFilter, LeadSort
 from leadmill.plans import delivery
 from leadmill.plans.cleaning import clean_and_score
 from leadmill.plans.dashboard import publish_dashboard, serve_requests
-from leadmill.queries.saved import repaired_list
 from leadmill.schemas import EXPORT_HEADERS, LEAD_COLUMNS, MARK_COLUMNS
-from leadmill.sources.inputs import read_table
+from leadmill.sources.inputs import read_saved_list, read_table
 from leadmill.sources.store import LeadStore
 
 # The parameters that the queries below use unless they are given others.
@@ -38,36 +37,36 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved list's total, tier counts, mean score and mean completeness."""
-    return reports.lead_stats(repaired_list(spark, data_dir))
+    return reports.lead_stats(read_saved_list(spark, data_dir))
 
 
 def lead_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved leads by tier, by score range and by completeness range."""
-    return reports.lead_charts(repaired_list(spark, data_dir))
+    return reports.lead_charts(read_saved_list(spark, data_dir))
 
 
 def distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run labels of the saved list in order, for a run filter."""
-    return reports.distinct_runs(repaired_list(spark, data_dir))
+    return reports.distinct_runs(read_saved_list(spark, data_dir))
 
 
 def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest value of each export column, to size the columns of a spreadsheet."""
-    return reports.column_widths(repaired_list(spark, data_dir))
+    return reports.column_widths(read_saved_list(spark, data_dir))
 
 
 def browse_leads(
     spark: SparkSession, data_dir: str, where: LeadFilter = WARM_VENUES, sort: LeadSort = BY_NAME
 ) -> DataFrame:
     """All saved leads that pass a search and filters on tier, score, run and date, in sorted order."""
-    return browse.browse_leads(repaired_list(spark, data_dir), where, sort).select("id", "sort_position", *_DETAILS)
+    return browse.browse_leads(read_saved_list(spark, data_dir), where, sort).select("id", "sort_position", *_DETAILS)
 
 
 def paginate_leads(
     spark: SparkSession, data_dir: str, where: LeadFilter = WORTH_A_CALL, sort: LeadSort = BY_NAME, page: int = 2
 ) -> DataFrame:
     """One page of the filtered, sorted list, with the page's number and the total of leads and pages."""
-    shown = browse.paginate(repaired_list(spark, data_dir), where, sort, page)
+    shown = browse.paginate(read_saved_list(spark, data_dir), where, sort, page)
     paging = {"page": shown.number, "total": shown.total, "total_pages": shown.total_pages}
     figures = (F.lit(value).cast("bigint").alias(name) for name, value in paging.items())
     return shown.leads.select(*figures, "sort_position", "seq", *_DETAILS)
@@ -75,7 +74,7 @@ def paginate_leads(
 
 def sort_leads(spark: SparkSession, data_dir: str, sort: LeadSort = BY_EMAIL_DESCENDING) -> DataFrame:
     """The whole saved list, stably sorted and numbered."""
-    sortable = repaired_list(spark, data_dir).select("seq", *browse.TEXT_SORT_KEYS, *browse.NUMBER_SORT_KEYS)
+    sortable = read_saved_list(spark, data_dir).select("seq", *browse.TEXT_SORT_KEYS, *browse.NUMBER_SORT_KEYS)
     ordered = browse.sort_leads(sortable, sort)
     return ordered.select("seq", "sort_position", "business_name", "email", "lead_score", "priority")
 
@@ -85,34 +84,34 @@ def export_leads(
 ) -> DataFrame:
     """Export the filtered, sorted leads as CSV under display headers, and return the exported records."""
     folder = LeadStore.in_scratch(spark).path("export")
-    exported = delivery.export_leads(repaired_list(spark, data_dir), folder, where, sort)
+    exported = delivery.export_leads(read_saved_list(spark, data_dir), folder, where, sort)
     return exported.select(F.col("sort_position").alias("row_no"), *EXPORT_HEADERS)
 
 
 def search_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads that each saved search term finds, and in which fields."""
-    return requests.search_matches(repaired_list(spark, data_dir), read_table(spark, data_dir, "lead_requests"))
+    return requests.search_matches(read_saved_list(spark, data_dir), read_table(spark, data_dir, "lead_requests"))
 
 
 def filter_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full set of leads behind every valid saved request."""
-    return requests.matching_leads(repaired_list(spark, data_dir), read_table(spark, data_dir, "lead_requests"))
+    return requests.matching_leads(read_saved_list(spark, data_dir), read_table(spark, data_dir, "lead_requests"))
 
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paging figures of every saved request: matches, page count, the page shown and its rows."""
-    return requests.page_metadata(repaired_list(spark, data_dir), read_table(spark, data_dir, "lead_requests"))
+    return requests.page_metadata(read_saved_list(spark, data_dir), read_table(spark, data_dir, "lead_requests"))
 
 
 def serve_lead_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every valid saved request, the requested page of its filtered and sorted leads."""
     saved_requests = read_table(spark, data_dir, "lead_requests")
-    pages = serve_requests(repaired_list(spark, data_dir), saved_requests, LeadStore.in_scratch(spark))
+    pages = serve_requests(read_saved_list(spark, data_dir), saved_requests, LeadStore.in_scratch(spark))
     return pages.select("request_id", "sort_position", "page", "id", *_DETAILS)
 
 
 def lookup_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The details of the leads that users opened, by their place in the saved list."""
     opened = read_table(spark, data_dir, "lead_requests").select("request_id", F.col("opened_position").alias("id"))
-    details = browse.lookup_leads(repaired_list(spark, data_dir), opened.where(F.col("id").isNotNull()))
+    details = browse.lookup_leads(read_saved_list(spark, data_dir), opened.where(F.col("id").isNotNull()))
     return details.select("request_id", "id", "found", "seq", *_DETAILS)

@@ -18,7 +18,8 @@ def _admitted(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def check_lead_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dropped file is empty or broken, how many leads it has and which columns it lacks."""
-    return lead_files.check_files(admit_files(read_documents(spark, data_dir, "lead_files"), LeadStore.in_scratch(spark)))
+    files = read_documents(spark, data_dir, "lead_files")
+    return lead_files.check_files(admit_files(files, LeadStore.in_scratch(spark)))
 
 
 def scan_raw_leads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.core.scratch import scratch_folder
 from leadmill.schemas import LEAD_COLUMNS
 from leadmill.sources.inputs import read_table
-from leadmill.sources.scratch import scratch_folder
 from leadmill.streaming.background import BackgroundRuns
 from leadmill.streaming.feeds import replay
 from leadmill.streaming.leads import LeadIngest, Rescoring

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV files, the lead store, scratch space and HTTP."""
+"""Reading and writing: input tables, CSV files, the lead store and HTTP."""

@@ -72,5 +72,6 @@ def _extra_columns(scored: DataFrame, limit: int) -> list[Column]:
             columns[name] = F.coalesce(F.col("extras")[name], F.lit("0" if is_numeric else ""))
     if len(columns) < len(found):
         written = F.lit([*columns, *SCORED_HEADERS.values()])
-        columns[OTHER_COLUMNS_HEADER] = F.to_json(F.map_filter("extras", lambda name, _: ~F.array_contains(written, name)))
+        others = F.map_filter("extras", lambda name, _: ~F.array_contains(written, name))
+        columns[OTHER_COLUMNS_HEADER] = F.to_json(others)
     return [column.alias(name) for name, column in columns.items()]

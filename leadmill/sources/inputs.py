@@ -1,13 +1,13 @@
 """The input tables: one Parquet file or folder per table, side by side in a data folder."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadmill.core.filesystem import exists, stored_bytes
+from leadmill.core.frames import empty_frame
+from leadmill.operators.harvest import Captures
+from leadmill.operators.saved import repair_leads
 from leadmill.schemas import INPUT_TABLES, LEGACY_RUN
-from leadmill.sources.filesystem import exists, stored_bytes
 
 _LEAD_LISTS = ("raw_leads", "saved_leads")
 _OPTIONAL = (*_LEAD_LISTS, "city_ledger")
@@ -39,6 +39,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_saved_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved leads with trimmed text, numeric marks and valid tiers."""
+    return repair_leads(read_table(spark, data_dir, "saved_leads"))
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of pages or files that are about to be parsed.
 
@@ -60,21 +65,6 @@ def _with_legacy_label(ddl: str) -> StructType:
     return schema
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that lets the optimizer drop the work planned on top of them."""
-    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
-
-
-@dataclass(frozen=True)
-class Captures:
-    """The captured pages that a harvest reads."""
-
-    city_responses: DataFrame
-    search_pages: DataFrame
-    listing_pages: DataFrame
-    site_pages: DataFrame
-
-
 def read_captures(spark: SparkSession, data_dir: str) -> Captures:
     """The four capture tables of a data folder."""
     pages = (read_documents(spark, data_dir, name) for name in ("search_pages", "listing_pages", "site_pages"))

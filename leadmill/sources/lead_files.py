@@ -9,14 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.core.filesystem import exists
+from leadmill.core.frames import empty_frame
+from leadmill.core.numbering import number_rows
 from leadmill.functions.delimited import ends_inside_quotes, raw_fields, records, unquote
 from leadmill.functions.evaluation import computed, let
 from leadmill.functions.text import or_empty, strip, to_number
-from leadmill.operators.numbering import number_rows
 from leadmill.operators.saved import repair_leads
 from leadmill.schemas import INPUT_TABLES, LEAD_COLUMNS, LEGACY_RUN, SCORED_HEADERS, TEXT_COLUMNS
-from leadmill.sources.filesystem import exists
-from leadmill.sources.inputs import empty_frame
 
 # The ways in which spreadsheets and scripts write a missing value.
 NULL_VALUES = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")

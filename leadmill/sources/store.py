@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.core.scratch import scratch_folder
 from leadmill.schemas import INPUT_TABLES, TEXT_COLUMNS, text_schema
-from leadmill.sources.scratch import scratch_folder
 from leadmill.sources.tables import BatchedTable, KeyedTable, ParquetTable
 
 # The order in which raw leads arrived: by load, and within one by `seq` or, if harvested, by place.
@@ -36,6 +36,10 @@ class LeadStore:
         """A plain table, such as a report or a quarantine."""
         return ParquetTable(self.spark, self.path(name))
 
+    def lead_list(self) -> DataFrame:
+        """The scored leads as a list to browse and export, whose order, `seq`, is their rank."""
+        return self.scored_leads.read().withColumn("seq", F.col("id"))
+
     def replace_runs(self, leads: DataFrame, clear: DataFrame | None = None) -> int:
         """Store raw leads in place of the old rows of their runs, and of the runs in `clear`.
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadmill.operators.keyed import lookup
-from leadmill.sources.filesystem import exists, finished_folders
-from leadmill.sources.inputs import empty_frame
+from leadmill.core.filesystem import exists, finished_folders
+from leadmill.core.frames import empty_frame
+from leadmill.core.keyed import lookup
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -77,7 +77,9 @@ class BatchedTable:
         return f"{self.path}/{kind}-{batch_id:08d}"
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else empty_frame(self.spark, self.schema)
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _content(self, folders: Sequence[str]) -> DataFrame:
         rows = self._load(folders)
@@ -104,6 +106,10 @@ class BatchedTable:
         """The table as it is now. Later writes do not change the returned rows."""
         return self._content(list(self._current_folders().values())).drop("batch_id")
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows of all batches as they were written, for readers that can do without the merge's shuffle."""
+        return self._load(list(self._current_folders().values())).drop("batch_id")
+
     def compact(self) -> list[str]:
         """Store the merged content as one snapshot. Returns the folders that new readers no longer need."""
         folders = self._current_folders()

@@ -24,7 +24,8 @@ WEBHOOK_TIMEOUT = 30
 FETCH_TIMEOUT = 15
 FETCHES_PER_TASK = 16
 
-_BATCH_COLUMNS = ["chunk_no", "payload_id", "total_leads"]
+_PAYLOAD_FACTS = ["chunk_no", "payload_id", "total_leads"]
+_RECEIPT = "chunk_no BIGINT, payload_id STRING, total_leads BIGINT, status INT, outcome STRING"
 
 
 def _exchange(request: urllib.request.Request, timeout: float) -> tuple[int, str]:
@@ -85,12 +86,12 @@ def post_payloads(payloads: DataFrame, webhook: Webhook) -> DataFrame:
     def post_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             answers = list(map(post, batch["chunk_no"], batch["payload_id"], batch["payload"]))
-            yield batch[_BATCH_COLUMNS].join(pd.DataFrame(answers, batch.index, ["status", "outcome"], dtype=object))
+            yield batch[_PAYLOAD_FACTS].join(pd.DataFrame(answers, batch.index, ["status", "outcome"], dtype=object))
 
-    outgoing = payloads.select(*_BATCH_COLUMNS, "payload")
+    outgoing = payloads.select(*_PAYLOAD_FACTS, "payload")
     if webhook.connections is not None:
         outgoing = outgoing.repartition(webhook.connections, "chunk_no")
-    return outgoing.mapInPandas(post_all, "chunk_no BIGINT, payload_id STRING, total_leads BIGINT, status INT, outcome STRING")
+    return outgoing.mapInPandas(post_all, _RECEIPT)
 
 
 def fetch_pages(

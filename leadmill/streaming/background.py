@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadmill.core.keyed import lookup
 from leadmill.operators.jobs import refused_jobs, valid_jobs
-from leadmill.operators.keyed import lookup
 from leadmill.operators.runs import orphaned_leads, stamp_leads
 from leadmill.schemas import INPUT_TABLES, SCORED_SCHEMA
 from leadmill.sources.tables import BatchedTable, ParquetTable
@@ -40,7 +40,7 @@ class _Publishing(StreamingJob):
         released = self.released.read()
         with_new_leads = self.raw_leads.read_batch(batch_id).select("job_id").distinct()
         touched = released.join(with_new_leads, "job_id").unionByName(self.released.read_batch(batch_id))
-        eligible = lookup(self.raw_leads.read(), released, ["job_id"], "left_semi")
+        eligible = lookup(self.raw_leads.read_unmerged(), released, ["job_id"], "left_semi")
         self.scored_leads.refresh(eligible.withColumn("run", F.col("spin")), touched, batch_id)
 
     def read(self) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadmill.core.scratch import scratch_folder
 from leadmill.schemas import INPUT_TABLES
 from leadmill.sources.inputs import read_table, table_path
-from leadmill.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 

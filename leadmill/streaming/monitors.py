@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.core.frames import empty_frame
 from leadmill.operators.progress import run_status
 from leadmill.operators.reports import dashboard_figures, tally
 from leadmill.operators.saved import repair_leads
 from leadmill.operators.sites import latest_per_url, site_contacts
 from leadmill.plans.dashboard import FIGURES_SCHEMA
 from leadmill.schemas import INPUT_TABLES, SITE_COLUMNS, text_schema
-from leadmill.sources.inputs import empty_frame
 from leadmill.sources.tables import BatchedTable, KeyedTable, ParquetTable
 from leadmill.streaming.feeds import StreamingJob
 

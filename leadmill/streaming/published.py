@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.core.keyed import lookup
 from leadmill.operators.cleaning import normalize_text, remove_duplicates
-from leadmill.operators.keyed import lookup
 from leadmill.operators.scoring import score_leads
 from leadmill.sources.tables import BatchedTable, ParquetTable
 
@@ -25,7 +25,10 @@ class PublishedLeads(BatchedTable):
         self._changes = ParquetTable(spark, f"{path}_changes")
 
     def refresh(self, raw: DataFrame, runs: DataFrame, batch_id: int) -> None:
-        """Bring some runs in line with all `raw` leads so far. Both have the cleaned label as `run`."""
+        """Bring some runs in line with all `raw` leads so far, which may hold repeats.
+
+        Both inputs have the cleaned run label as `run`.
+        """
         runs = runs.select("run").distinct()
         labels = [row.run for row in runs.take(MAX_PUSHED_RUNS + 1)]
         if not labels:
@@ -47,7 +50,7 @@ class PublishedLeads(BatchedTable):
         changes = self._changes.overwrite(
             votes.groupBy("seq", "run").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
         )
-        added = of_runs(raw).join(changes.where(F.col("change") > 0), "seq", "left_semi")
+        added = of_runs(raw).join(changes.where(F.col("change") > 0), "seq", "left_semi").distinct()
         withdrawn = changes.where(F.col("change") < 0).withColumns({"spin": F.col("run"), "withdrawn": F.lit(True)})
         self.write(score_leads(normalize_text(added)).unionByName(withdrawn, allowMissingColumns=True), batch_id)
 

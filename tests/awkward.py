@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All names, contacts and pages are made up for the tests, many broken on purpose."""
+"""Small input tables full of odd rows. All of it is made up for the tests, and much is broken on purpose."""
 
 import json
 from datetime import datetime, timedelta
@@ -190,7 +190,9 @@ SITE_PAGES = [
     ),
     site_page("https://iron.test/?a=1&b=2", "older@iron.test"),
     site_page("https://iron.test/?a=1&b=2", None, minutes=9),
-    site_page("http://IRON.test:8080/?a=1?b=2", "a@b.cc@d.ee @@ x@y x@y.z1 a@b.co.1+c@d.org me&#64;x.test " + "a" * 3000),
+    site_page(
+        "http://IRON.test:8080/?a=1?b=2", "a@b.cc@d.ee @@ x@y x@y.z1 a@b.co.1+c@d.org me&#64;x.test " + "a" * 3000
+    ),
     site_page("http://iron.test/?a=1?b=2", "") | {"fetched_at": SKIPPED_HOUR},
     site_page("no-scheme.test", '<a href="/wiki/Nowhere"><a href="https://guide.test/wiki/C">'),
     site_page("", "nobody@blank.test"),
@@ -209,16 +211,18 @@ SITE_PAGES = [
 ]
 
 CITY_LEDGER = [
-    dict(job_id=job_id, city=city)
-    for job_id, city in [(1, f"Alton{NBSP}"), (1, "Alton"), (1, "bel air"), (3, None), (4, "atlantis"), (7, " "), (98, "X")]
+    *(dict(job_id=1, city=city) for city in (f"Alton{NBSP}", "Alton", "bel air")),
+    *(dict(job_id=job_id, city=city) for job_id, city in [(3, None), (4, "atlantis"), (7, " "), (98, "X")]),
 ]
 
+_BEL_AIR_DONE = dict(city=" Bel Air ", city_index=2, total_cities=2, city_leads_count=4, total_leads=9)
+
 RUN_EVENTS = [
     event(1, 1, "run_start"),
     event(1, 2, "city_start", city=" Bel Air ", city_index=2, total_cities=3),
     event(1, 3, "businesses_found", total_businesses=7),
     event(1, 4, "business_progress", business_index=2),
-    *[event(1, 5, "city_done", 7.25, city=" Bel Air ", city_index=2, total_cities=2, city_leads_count=4, total_leads=9)] * 3,
+    *[event(1, 5, "city_done", 7.25, **_BEL_AIR_DONE)] * 3,
     event(1, 70_000, "city_done", city="Alton", city_index=29, total_cities=100, city_leads_count=4),
     event(1, 140_001, "stop_requested"),
     event(1, 2**40, "run_cancelled", 3726.9),
@@ -236,8 +240,10 @@ RUN_EVENTS = [
     *(event(97, number, "log", message=None if number == 50 else f" line {number} ") for number in range(2, 110)),
 ]
 
+_ALL_SOCIALS = dict(instagram="i", facebook="f", linkedin="l")
+
 RAW_LEADS = [
-    lead("Alpha Gym", phone="555-0101", website="alpha.test", email="a@alpha.test", instagram="i", facebook="f", linkedin="l"),
+    lead("Alpha Gym", phone="555-0101", website="alpha.test", email="a@alpha.test", **_ALL_SOCIALS),
     lead(f"{EM_SPACE}Alpha Gym\r\n", phone="555-0102"),
     lead("Beta Spa", phone="555-0103", email="a@alpha.test"),
     lead("Gamma Cafe", phone="555-0103", city="Alton"),
@@ -280,7 +286,8 @@ INCOMING_LEADS = [
 ]
 
 SAVED_LEADS = [
-    lead(name, spin, scraped_at=day, lead_score=score, contact_completeness=share, priority=tier, email=email, website=site)
+    lead(name, spin, scraped_at=day, email=email, website=site)
+    | dict(lead_score=score, contact_completeness=share, priority=tier)
     for name, spin, day, score, share, tier, email, site in [
         ("Bistro One", "R1", "2024-02-01 09:00:00", "40", "25.5", "Warm", "B@x.test", "HTTP://a.test"),
         ("bistro one", " R1 ", "2024-11-30T23:59", "6.9e1", " 50 ", f"{NBSP}Warm", "b@x.test", "shop.test"),
@@ -296,13 +303,14 @@ SAVED_LEADS = [
 ]
 
 _HEADER = "business_name,phone,email,spin"
+_MESSY_HEADER = '"phone",business_name,phone,rating,note,none,,rating'
 
 LEAD_FILES = [
     dict(file_path=f"drop/{place}.csv", kind=kind, content=content)
     for place, (kind, content) in enumerate(
         [
             ("raw", f'{BOM}{_HEADER}\r\n"A, ""B""\r\nC",007,NA,R1\r\n\r\n\nShort\n \n""\nsay "hi,"x"y"z," NA",\\\n'),
-            ("raw", '\n\n"phone",business_name,phone,rating,note,none,,rating\n1,Legacy,2, 4.5 ,7\n2,Two,,n/a, x ,,1e2,z'),
+            ("raw", f"\n\n{_MESSY_HEADER}\n1,Legacy,2, 4.5 ,7\n2,Two,,n/a, x ,,1e2,z"),
             ("raw", "business_name,rating,Lead Score\nLegacy,1d,99\nThree,,\n"),
             ("raw", f'{_HEADER}\nCut,"555\n'),
             ("raw", f'{_HEADER}\nCut,"555""'),

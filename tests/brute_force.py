@@ -23,8 +23,12 @@ NOT_A_CITY = re.compile(
     "census|population|metropolitan|urban agglomeration|state|province|territory|district|region|wikipedia|citation"
     "|reference|list of|municipal corporation|capital|country"
 )
-WALL = re.compile("before you continue|sign in|consent|google accounts|verify it's you|choose an account|we use cookies")
+WALL = re.compile(
+    "before you continue|sign in|consent|google accounts|verify it's you|choose an account|we use cookies"
+)
+IMAGE = re.compile(r"(?i)\.(png|jpe?g|webp|svg|gif)$")
 PLACEHOLDER_EMAIL = re.compile(r"example|domain|email\.com|yourmail|sentry|wixpress|squarespace")
+NO_SITE = (None, "", "", "", "")
 MISSING = {"", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None"}
 
 
@@ -33,10 +37,12 @@ class Element:
         self.name, self.attributes, self.children = name, attributes, []
 
     def walk(self):
-        for child in self.children:
-            yield child
-            if isinstance(child, Element):
-                yield from child.walk()
+        waiting = self.children[::-1]
+        while waiting:
+            node = waiting.pop()
+            yield node
+            if isinstance(node, Element):
+                waiting += node.children[::-1]
 
     def all(self, *names):
         return [node for node in self.walk() if isinstance(node, Element) and node.name in names]
@@ -114,23 +120,26 @@ def parse_csv(content):
     return ("ok", lines[0], lines[1:]) if len(lines) > 1 else ("no_leads", [], [])
 
 
+def cleaned(value):
+    return "" if value in (None, "nan", "0", "0.0", "None") else value.strip()
+
+
+def derive(lead):
+    """The three flags, completeness, score and priority."""
+    points = {"phone": 20, "website": 20, "email": 40, "instagram": 10, "facebook": 5, "linkedin": 5}
+    earned = [value for name, value in points.items() if lead[name]]
+    flags = ("Yes" if any(pick(lead, names)) else "No" for names in (["website"], ["email"], NETWORKS))
+    tier = ("Cold", "Warm", "Hot")[(sum(earned) >= 40) + (sum(earned) >= 70)]
+    return (*flags, round(len(earned) * 100 / 6, 2), sum(earned), tier)
+
+
 def clean_and_rank(leads):
     """Leads in order of arrival -> (id, lead, text and derived values) of the survivors."""
-    leads = [
-        lead | {name: "" if lead.get(name) in (None, "nan", "0", "0.0", "None") else lead[name].strip() for name in TEXT}
-        for lead in leads
-    ]
-    for column in ("business_name", "email", "phone"):
-        winners = {(lead["spin"], lead[column]): lead for lead in reversed(leads)}
-        is_exempt = column != "business_name"
-        leads = [lead for lead in leads if winners[lead["spin"], lead[column]] is lead or (is_exempt and not lead[column])]
-    points = {"phone": 20, "website": 20, "email": 40, "instagram": 10, "facebook": 5, "linkedin": 5}
-    scored = []
-    for lead in (lead for lead in leads if lead["business_name"]):
-        earned = [value for name, value in points.items() if lead[name]]
-        flags = ("Yes" if any(lead[name] for name in names) else "No" for names in (["website"], ["email"], NETWORKS))
-        tier = ("Cold", "Warm", "Hot")[(sum(earned) >= 40) + (sum(earned) >= 70)]
-        scored.append((lead, (*pick(lead, TEXT), *flags, round(len(earned) * 100 / 6, 2), sum(earned), tier)))
+    leads = [lead | {name: cleaned(lead.get(name)) for name in TEXT} for lead in leads]
+    leads = first_of_each(leads, run_and_name)
+    leads = first_of_each(leads, lambda lead: (lead["spin"], lead["email"] or id(lead)))
+    leads = first_of_each(leads, lambda lead: (lead["spin"], lead["phone"] or id(lead)))
+    scored = [(lead, (*pick(lead, TEXT), *derive(lead))) for lead in leads if lead["business_name"]]
     return [(number, *pair) for number, pair in enumerate(sorted(scored, key=lambda pair: -pair[1][-2]))]
 
 
@@ -353,7 +362,8 @@ class BruteForce:
             elif page["verdict"] == "kept" and any(pick(page, CONTACTS[:4])):
                 found.append((link, "lead", page["page_id"], *pick(page, CONTACTS[:4])))
             else:
-                found.append((link, "empty" if page["verdict"] == "kept" else "interstitial", page["page_id"], *nothing))
+                outcome = "empty" if page["verdict"] == "kept" else "interstitial"
+                found.append((link, outcome, page["page_id"], *nothing))
         return found
 
     @cached_property
@@ -363,7 +373,7 @@ class BruteForce:
             tree = parse_html(page["html"])
             page.update(hrefs=tree.hrefs(), title=text_of(tree.first("title")).strip())
             page["matches"] = EMAIL.findall(page["html"])
-            page["emails"] = sorted({m for m in page["matches"] if not re.search(r"(?i)\.(png|jpe?g|webp|svg|gif)$", m)})
+            page["emails"] = sorted({m for m in page["matches"] if not IMAGE.search(m)})
         return sites
 
     @cached_property
@@ -379,7 +389,26 @@ class BruteForce:
 
     @cached_property
     def stream_site_contacts(self):
-        return [(url, page_id, self._sites[url]["fetched_at"], *rest) for url, page_id, *rest in self.extract_site_contacts]
+        return [(*row[:2], self._sites[row[0]]["fetched_at"], *row[2:]) for row in self.extract_site_contacts]
+
+    @cached_property
+    def _contacts_by_website(self):
+        return {url: rest for url, *rest in self.extract_site_contacts if url}
+
+    @cached_property
+    def attach_contacts(self):
+        websites = {lead["seq"]: (lead["website"] or "").strip() for lead in self._table("raw_leads")}
+        return [(seq, url, *self._contacts_by_website.get(url, NO_SITE)) for seq, url in websites.items()]
+
+    @cached_property
+    def refresh_lead_contacts(self):
+        found = []
+        for _, lead, before in clean_and_rank(self._table("raw_leads", "seq")):
+            shown = zip(("email", *NETWORKS), self._contacts_by_website.get(lead["website"], NO_SITE)[1:])
+            filled = {name: value for name, value in shown if value and not lead[name]}
+            after = lead | filled
+            found.append((*pick(after, ("seq", "email", *NETWORKS)), len(filled), before[-2], *derive(after)[3:]))
+        return found
 
     @cached_property
     def last_social_links(self):
@@ -449,7 +478,6 @@ class BruteForce:
     def _searches(self):
         """Every planned search, in order, with the outcome of each of its links and its leads."""
         listings = {link: rest for link, *rest in self.attach_listing_pages}
-        sites = {url: rest for url, _, *rest in self.extract_site_contacts if url}
         searches = []
         for job_id, city_rank, city, _, url in self.plan_searches:
             job, feed = self._jobs[job_id], self._feeds.get((job_id, url))
@@ -458,7 +486,7 @@ class BruteForce:
             leads = [
                 search
                 | dict(zip(CONTACTS, fields), link_rank=rank)
-                | dict(zip(("email", *NETWORKS), sites.get(fields[2], [""] * 4)))
+                | dict(zip(("email", *NETWORKS), self._contacts_by_website.get(fields[2], NO_SITE)[1:]))
                 for rank, (outcome, _, *fields) in enumerate(visits, 1)
                 if outcome == "lead"
             ]
@@ -541,7 +569,7 @@ class BruteForce:
         """(file_id, records), each record a dict over the names in the file's header."""
         for file in self._table("lead_files", "file_id"):
             _, header, records = parse_csv(file["content"] if file["kind"] == kind else None)
-            padded = ([None if field in MISSING else field for field in record + [""] * len(header)] for record in records)
+            padded = ([None if text in MISSING else text for text in record + [""] * len(header)] for record in records)
             yield file["file_id"], [{name: record[header.index(name)] for name in header} for record in padded]
 
     @cached_property

@@ -53,7 +53,7 @@ def write_tables(folder, **tables):
 def evaluate(spark, function, values, kind="STRING"):
     """What a column function gives for each value."""
     inputs = frame(spark, f"n INT, value {kind}", ({"n": n, "value": value} for n, value in enumerate(values)))
-    return [result for _, result in sorted(inputs.select("n", function(inputs.value)).collect(), key=lambda row: row[0])]
+    return [result for _, result in sorted(inputs.select("n", function(inputs.value)).collect())]
 
 
 def rows(data, *columns):
@@ -70,8 +70,8 @@ def assert_same_rows(actual, expected):
         return Counter(tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in row) for row in tuples)
 
     got, wanted = counted(actual), counted(expected)
-    extra, missing = list((got - wanted).elements()), list((wanted - got).elements())
-    assert (len(extra), len(missing)) == (0, 0), f"unexpected {sorted(extra, key=str)[:3]}, missing {sorted(missing, key=str)[:3]}"
+    extra, missing = sorted(got - wanted, key=str), sorted(wanted - got, key=str)
+    assert (len(extra), len(missing)) == (0, 0), f"unexpected {extra[:3]}, missing {missing[:3]}"
 
 
 def run_sql(sql, data_dir):
@@ -96,7 +96,10 @@ QUERIES = {
 }
 
 STATEMENTS = {
-    name: getattr(module, name.upper()) for module in _query_modules() for name in QUERIES if hasattr(module, name.upper())
+    name: getattr(module, name.upper())
+    for module in _query_modules()
+    for name in QUERIES
+    if hasattr(module, name.upper())
 }
 
 

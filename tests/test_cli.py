@@ -25,7 +25,8 @@ def test_from_a_typed_in_job_to_an_export(run, store, awkward_dir, tmp_path, cap
 
     assert run("export", tmp_path / "export", "--search", "iron", "--min-score", 70, "--sort-by", "business_name") == 0
     (export,) = (tmp_path / "export").glob("*.csv")
-    assert [line.split(",")[0] for line in export.read_text().splitlines()] == ["Business Name", "Iron Gym", "Golf Club"]
+    names = [line.split(",")[0] for line in export.read_text().splitlines()]
+    assert names == ["Business Name", "Iron Gym", "Golf Club"]
 
 
 def test_exit_statuses(run, empty_dir, tmp_path):

@@ -115,5 +115,6 @@ def test_a_missing_folder_means_no_leads(spark, store, tmp_path):
 def test_scored_files_can_be_read_back(spark, store, tmp_path):
     source = drop(tmp_path / "drop", one='business_name,email\n"A, ""B""\nC",a@x.test\n')
     score_files(lead_files.read_folder(spark, source), store, tmp_path / "out")
-    scored = lead_files.scored_records(lead_files.parse_files(lead_files.read_folder(spark, tmp_path / "out", "scored")))
+    files = lead_files.read_folder(spark, tmp_path / "out", "scored")
+    scored = lead_files.scored_records(lead_files.parse_files(files))
     assert rows(scored, "id", "business_name", "has_email", "lead_score") == [(0, 'A, "B"\nC', "Yes", 40.0)]

@@ -20,7 +20,7 @@ def in_bulk(element, size=150):
 
     def decorate(test):
         values = st.lists(element, min_size=size, max_size=size)
-        relaxed = settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+        relaxed = settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
         return relaxed(given(values=values)(test))
 
     return decorate
@@ -129,7 +129,10 @@ def test_links_and_text_match_an_html_parser(spark, values):
     assert evaluate(spark, read, values) == [(tree.hrefs(), brute_force.text_of(tree)) for tree in trees]
 
 
-@in_bulk(glued("<div>", "<DIV class='a b'>", "<div class=b>", '<div class="ab">', "</div>", "</div >", "<!--<div>-->", *"xyz"))
+DIVS = ("<div>", "<DIV class='a b'>", "<div class=b>", '<div class="ab">', "</div>", "</div >", "<!--<div>-->")
+
+
+@in_bulk(glued(*DIVS, *"xyz"))
 def test_nested_elements_match_an_html_parser(spark, values):
     def read(page):
         return F.transform(markup.elements(page, Tag("div").with_word("class", "b")), markup.without_markup)
@@ -158,7 +161,8 @@ def test_huge_and_broken_pages_are_read_whole_and_fast(spark):
 
 
 def test_addresses(spark):
-    assert evaluate(spark, urls.archive_key, ["https://a.test/p?x=1&y=2", "htthttps://p://x"]) == ["a.test_p_x=1_y=2", "x"]
+    keys = evaluate(spark, urls.archive_key, ["https://a.test/p?x=1&y=2", "htthttps://p://x"])
+    assert keys == ["a.test_p_x=1_y=2", "x"]
     assert evaluate(spark, urls.host, ["HTTP://WWW.A.test:80/x", "a.test/?to=b", "x://#"]) == ["www.a.test", "", ""]
     once = evaluate(spark, urls.openable, ["shop.test", "HTTP://a.test", "", None])
     assert once == ["https://shop.test", "HTTP://a.test", None, None]

@@ -54,7 +54,8 @@ def test_a_second_harvest_replaces_its_own_runs_and_no_others(spark, jobs, captu
 
 def test_a_resume_that_is_stopped_and_restarted_loses_and_doubles_nothing(spark, jobs, captures, store, monkeypatch):
     load(spark, store, lead("Other Run"), lead("Iron Gym", GYM_RUN, phone="stored"))
-    history.import_ledger(frame(spark, "city_ledger", [dict(job_id=1, city="Alton "), dict(job_id=98, city="X")]), store)
+    lines = [dict(job_id=1, city="Alton "), dict(job_id=98, city="X")]
+    history.import_ledger(frame(spark, "city_ledger", lines), store)
 
     def crash(*args, **kwargs):
         raise InterruptedError

@@ -11,6 +11,7 @@ from leadmill.operators import estimates, learning
 from leadmill.plans.learning import learn_business_types, learn_lead_quality
 from leadmill.queries import insights
 from leadmill.sources.inputs import read_table
+from tests.brute_force import cleaned
 from tests.support import rows
 
 
@@ -23,10 +24,6 @@ def records(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def cleaned(value):
-    return "" if value in (None, "nan", "0", "0.0", "None") else value.strip()
-
-
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     groups = defaultdict(list, {("all", ""): records(data_dir, "raw_leads")})
     for lead in groups["all", ""]:

@@ -23,7 +23,8 @@ def results(request, spark, data_dir):
         result = QUERIES[name](spark, data_dir)
         return result.columns, result.collect()
 
-    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)

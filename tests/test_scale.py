@@ -6,14 +6,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from leadmill.core import keyed
+from leadmill.core.keyed import lookup
+from leadmill.core.numbering import number_rows, number_within
 from leadmill.operators import cleaning, progress, requests, sites
 from leadmill.operators.crawl import breadth_first
-from leadmill.operators.keyed import lookup
 from leadmill.operators.linking import connected_components
 from leadmill.operators.listings import listing_outcomes
-from leadmill.operators.numbering import number_rows, number_within
 from leadmill.operators.searches import latest_feeds
-from leadmill.queries import dashboard, dashboard_sql, progress_sql
+from leadmill.queries import dashboard, dashboard_sql, progress_sql, streams_sql
 from leadmill.sources.inputs import read_table
 from tests.support import assert_same_rows, final_plan, frame, rows, run_sql, settings
 
@@ -61,10 +62,27 @@ def test_numbering_spreads_a_hot_sort_key(spark, crowded):
     assert rows(within.where("key > 0").select("number").distinct(), "number") == [1]
 
 
-def test_each_duplicate_rule_thins_out_rows_before_its_shuffle(spark, data_dir):
-    plan = final_plan(cleaning.clean_leads(read_table(spark, data_dir, "raw_leads")))
-    assert len(re.findall(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)) == 3
-    assert plan.count("Exchange ") == 3
+@pytest.mark.parametrize(
+    ("min_hot_rows", "max_hot_keys", "shuffles_by_run", "shuffles_by_rule"),
+    [(10_000, 1000, 1, 0), (1, 1000, 1, 3), (1, 0, 0, 3)],
+    ids=["no hot run", "a hot run", "too many hot runs"],
+)
+def test_only_hot_runs_take_a_shuffle_per_duplicate_rule(
+    spark, data_dir, monkeypatch, min_hot_rows, max_hot_keys, shuffles_by_run, shuffles_by_rule
+):
+    monkeypatch.setattr(keyed, "MIN_HOT_ROWS", min_hot_rows)
+    monkeypatch.setattr(keyed, "MAX_HOT_KEYS", max_hot_keys)
+    scored = cleaning.clean_leads(read_table(spark, data_dir, "raw_leads"))
+    plan = final_plan(scored)
+    assert len(re.findall(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)) == shuffles_by_rule
+    assert plan.count("Exchange ") == shuffles_by_run + shuffles_by_rule
+    assert_same_rows(scored.collect(), run_sql(streams_sql.STREAM_RESCORE, data_dir)[1])
+
+
+@pytest.mark.parametrize(("limit", "kept"), [(3, [1, 2, 3]), (2, list(range(6)))])
+def test_a_prefilter_broadcasts_only_up_to_its_limit(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
+    assert rows(keyed.prefilter(spark.range(6), "id", spark.range(1, 4)), "id") == kept
 
 
 @pytest.mark.parametrize(
@@ -114,5 +132,6 @@ def test_long_chains_and_large_stars_become_components(spark):
 def test_a_deep_crawl_with_links_back_to_every_level(spark):
     names = [f"page{depth:02}" for depth in range(20)]
     links = [dict(parent=name, url=target) for depth, name in enumerate(names) for target in names[: depth + 2]]
-    reached = breadth_first(frame(spark, "url STRING", [dict(url=names[0])]), frame(spark, "parent STRING, url STRING", links))
+    start = frame(spark, "url STRING", [dict(url=names[0])])
+    reached = breadth_first(start, frame(spark, "parent STRING, url STRING", links))
     assert rows(reached, "url", "depth", "parent") == list(zip(names, range(20), [None, *names]))

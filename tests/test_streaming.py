@@ -63,7 +63,8 @@ def test_ingest_lets_a_late_lower_seq_win(spark, arrive, folder, jobs):
 
 
 def test_a_late_row_unseats_a_lead_and_revives_the_one_it_had_beaten(spark, arrive, folder):
-    first = arrive("raw_leads", lead("A", seq=5, email="e"), lead("B", seq=6, email="e"), lead("C", "R2", seq=7, phone="p"))
+    leads = [lead("A", seq=5, email="e"), lead("B", seq=6, email="e"), lead("C", "R2", seq=7, phone="p")]
+    first = arrive("raw_leads", *leads)
     assert rows(Rescoring(spark, folder).catch_up(first), "seq") == [5, 7]
     late = arrive("raw_leads", lead("A", " R1 ", seq=1))
     crash_after_writing(Rescoring(spark, folder), late)

@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from leadmill.operators.keyed import first_per_key
-from leadmill.sources.scratch import checkpoint_folder, materialize
+from leadmill.core.keyed import first_per_key
+from leadmill.core.scratch import checkpoint_folder, materialize
 from leadmill.sources.tables import BatchedTable, KeyedTable, ParquetTable
 from tests.support import frame, rows, settings
 

@@ -115,7 +115,8 @@ def test_sites_are_fetched_once_and_a_restart_skips_those_that_loaded(spark, sto
 
 
 def test_a_refresh_fills_only_gaps_and_updates_the_stored_table_once(spark, store):
-    leads = [lead("Best", phone="1", instagram="i"), lead("Rises", website="https://a.test", facebook="own"), lead("Last")]
+    rises = lead("Rises", website="https://a.test", facebook="own")
+    leads = [lead("Best", phone="1", instagram="i"), rises, lead("Last")]
     clean_and_score(frame(spark, "raw_leads", numbered("seq", leads)), store)
     html = 'hi@a.test <a href="facebook.com/a"><a href="linkedin.com/a">'
     pages = frame(spark, "site_pages", numbered("page_id", [site_page("https://a.test", html), site_page("", html)]))
@@ -144,7 +145,8 @@ def test_the_standard_clients_return_error_pages_and_raise_timeouts(monkeypatch)
             raise urllib.error.URLError(TimeoutError())
         if request.host == "gone.test":
             raise urllib.error.HTTPError(request.full_url, 404, "", Message(), io.BytesIO(b"gone"))
-        return urllib.response.addinfourl(io.BytesIO("é".encode()), Message(), request.full_url, 200 + bool(request.data))
+        status = 201 if request.data else 200
+        return urllib.response.addinfourl(io.BytesIO("é".encode()), Message(), request.full_url, status)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     assert http_get("https://up.test/", 1) == (200, "é")
