@@ -1,6 +1,9 @@
 """The few questions that jobs ask of a file system, put to Hadoop so that any scheme works."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# Writer options that leave a _SUCCESS file behind a finished write, also where the cluster's default is not to.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _open(spark: SparkSession, path: str):
@@ -14,9 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size of the files behind a table, from the listing that Spark has already made."""
-    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier Spark output, so that a typo cannot wipe a folder."""
+    system, location = _open(spark, path)
+    is_output = any(system.exists(location.suffix(mark)) for mark in ("/_SUCCESS", "/_temporary"))
+    if not is_output and system.exists(location) and len(system.listStatus(location)) > 0:
+        raise FileExistsError(f"{path} is neither empty nor an earlier output, and will not be replaced")
 
 
 def finished_folders(spark: SparkSession, path: str) -> list[str]:

@@ -1,8 +1,28 @@
-"""DataFrames made from nothing."""
+"""Small helpers on whole DataFrames that run no job."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Input below this size is read by a few tasks at most, and cannot overload one however it is shuffled.
+SMALL_INPUT_BYTES = 16 << 20
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the work planned on top of them."""
     return spark.sql(f"SELECT record.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS record) LIMIT 0")
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that the rows are computed from, as Spark found it when listing the files."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so little input that precautions for scale would only cost time."""
+    return input_bytes(rows) < SMALL_INPUT_BYTES
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, going by its size estimate, will send the table to every task of a join."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

@@ -1,10 +1,14 @@
 """Grouping and joining by keys of which a single one may hold a large share of all rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.core.frames import is_small, will_be_broadcast
+from leadmill.functions.evaluation import constant
+
 Columns = Sequence[Column | str]
 
 # Up to this limit Spark cuts each key's rows down in every map task, before the shuffle
@@ -16,6 +20,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 # A key is hot if it would fill more than half of an average shuffle partition, and has at least this many rows.
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1000
+_SAMPLED_PER_HOT_KEY = 100
+_PIECES_PER_PARTITION = 8
 
 
 def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int, rank: str) -> DataFrame:
@@ -35,6 +41,20 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The hot values of a column, from a sample, each with the number of shuffle partitions that it would fill.
+
+    Only the hottest are returned, up to one more than `MAX_HOT_KEYS`.
+    """
+    fraction = min(_SAMPLED_PER_HOT_KEY / MIN_HOT_ROWS, 1.0)
+    counts = rows.sample(fraction, seed=0).rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("n"))
+    largest = counts.where(F.col("n") >= MIN_HOT_ROWS * fraction).orderBy(F.desc("is_total"), F.desc("n"))
+    total, *candidates = largest.take(MAX_HOT_KEYS + 2) or [None]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fills = {candidate[key]: candidate.n / total.n * partitions for candidate in candidates}
+    return {value: filled for value, filled in fills.items() if filled > 0.5}
+
+
 def within_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run steps that each group by the non-null `key` and something else, with as few shuffles as is safe.
 
@@ -42,29 +62,36 @@ def within_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame
     The rows of hot keys would overload a task that way, so for them each step shuffles by its own,
     finer groups. If hot keys are too many to list, all rows go that second way.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    threshold = F.greatest(rows.agg(F.count("*")).scalar() / (2 * partitions), F.lit(MIN_HOT_ROWS))
-    hot = [row[key] for row in rows.groupBy(key).count().where(F.col("count") > threshold).take(MAX_HOT_KEYS + 1)]
+    hot = hot_keys(rows, key)
     if not hot:
         return steps(rows.repartition(key))
     if len(hot) > MAX_HOT_KEYS:
         return steps(rows)
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(list(hot))
     return steps(rows.where(~is_hot).repartition(key)).union(steps(rows.where(is_hot)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that may crowd on one key to a table that has few rows per key.
 
-    Adaptive execution broadcasts the table if it turns out small, and otherwise splits the crowded
-    partitions. It splits only when both sides come straight from a shuffle and nothing downstream
-    relies on the join's partitioning. Joining on the key's hash as well guarantees both, also when
-    the table was just aggregated by the same key, and gives the sort a selective prefix.
+    Unless a side is small, hot keys are salted: their rows are dealt into pieces, and the table's
+    rows for them are repeated once per piece. Adaptive execution alone would not be enough, since it
+    cannot see a crowded partition among thousands unless the cluster is set up for that.
+
+    The join also runs on the keys' hash, which carries the salt and gives the sort a selective prefix.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+    key_hash = F.col("_key_hash")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
     if [left.schema[key].dataType for key in keys] != [right.schema[key].dataType for key in keys]:
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+    if not is_small(rows) and not will_be_broadcast(right) and (hot := hot_keys(left, "_key_hash")):
+        counts = [math.ceil(filled * _PIECES_PER_PARTITION) for filled in hot.values()]
+        by_hash = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(counts, "array<bigint>"))
+        pieces = F.when(key_hash.isin(list(hot)), by_hash[key_hash]).otherwise(1)
+        # A task that is run again has the same partition, and so deals its rows to the same piece.
+        left = left.withColumn("_key_hash", key_hash.bitwiseXOR(F.spark_partition_id() % pieces))
+        copies = right.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        right = copies.withColumn("_key_hash", key_hash.bitwiseXOR(F.col("_piece"))).drop("_piece")
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 

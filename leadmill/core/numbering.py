@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.core.keyed import Columns, lookup
-from leadmill.core.scratch import checkpoint
+from leadmill.core.scratch import checkpoint, materialize
 from leadmill.functions.evaluation import constant
 
 # `monotonically_increasing_id` keeps the row's place in its low 33 bits and the partition above them.
@@ -32,5 +32,5 @@ def number_rows(rows: DataFrame, order: Columns, name: str, start: int = 0) -> D
 def number_within(rows: DataFrame, key: str, order: Columns, name: str) -> DataFrame:
     """Count the rows of every key from 1, for keys whose rows are too many for a window."""
     numbered = number_rows(rows, [key, *order], name)
-    firsts = numbered.groupBy(key).agg(F.min(name).alias("_first"))
+    firsts = materialize(numbered.groupBy(key).agg(F.min(name).alias("_first")))
     return lookup(numbered, firsts, [key]).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")

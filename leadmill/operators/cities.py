@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.keyed import first_per_key, lookup
+from leadmill.core.keyed import first_per_key
 from leadmill.functions.evaluation import computed, let
 from leadmill.functions.json_text import as_string, is_json_object
 from leadmill.functions.markup import Tag, compact_text, elements, first_content, has_element
@@ -180,9 +180,9 @@ def resolve_cities(jobs: DataFrame, responses: DataFrame, rejected_terms: Sequen
     """
     is_guess, has_list = F.col("request_kind") == "parse", F.col("cities").isNotNull()
     hits = search_hits(responses).withColumn("request_kind", F.lit("search"))
-    pages = lookup(source_candidates(jobs), hits, ["request_kind", "request"])
+    pages = source_candidates(jobs).join(hits, ["request_kind", "request"], "left")
     pages = pages.withColumn("request", F.when(is_guess, F.col("request")).otherwise(F.col("title")))
-    tables = lookup(pages, _city_tables(responses, rejected_terms), ["request"])
+    tables = pages.join(_city_tables(responses, rejected_terms), "request", "left")
     chosen = first_per_key(tables, ["country"], [has_list.desc(), "source_rank", "hit_rank", "table_no"]).select(
         "country",
         F.coalesce("cities", F.array("country")).alias("cities"),

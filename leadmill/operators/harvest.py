@@ -57,12 +57,13 @@ def search_results(
         searches = pending_searches(searches, ledger)
     if options.share_searches:
         searches = materialize(searches)
-        keys, pages = ["url"], prefilter(captures.search_pages, "url", searches.select("url"))
+        feeds = latest_feeds(prefilter(captures.search_pages, "url", searches.select("url")), ["url"])
+        results = lookup(searches, feeds.select("url", "links"), ["url"])
     else:
-        keys, pages = ["job_id", "url"], prefilter(captures.search_pages, "job_id", jobs.select("job_id"))
+        feeds = latest_feeds(prefilter(captures.search_pages, "job_id", jobs.select("job_id")))
+        results = searches.join(feeds.select("job_id", "url", "links"), ["job_id", "url"], "left")
     links = F.col("links") if options.links_per_search is None else F.slice("links", 1, options.links_per_search)
-    results = lookup(searches, latest_feeds(pages, keys).select(*keys, links.alias("links")), keys)
-    return materialize(results.select("job_id", "city_rank", "city", "spin", "scraped_at", "links"))
+    return materialize(results.select("job_id", "city_rank", "city", "spin", "scraped_at", links.alias("links")))
 
 
 def visit_listings(results: DataFrame, captures: Captures) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.core.scratch import materialize
 from leadmill.functions.text import trimmed
 from leadmill.functions.times import to_minute, to_second
 from leadmill.schemas import INPUT_TABLES
@@ -38,7 +39,7 @@ def job_table(
     if first_job_id is None:
         first_job_id = int(started_at.timestamp() * 1_000_000)
     rows = [(job_id, *JobRequest(*request), started_at) for job_id, request in enumerate(requests, first_job_id)]
-    return spark.createDataFrame(rows, INPUT_TABLES["scrape_jobs"])
+    return materialize(spark.createDataFrame(rows, INPUT_TABLES["scrape_jobs"]))
 
 
 def validate_jobs(jobs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.core.filling import fill_forward
 from leadmill.core.keyed import top_per_key
 from leadmill.functions.text import or_empty
 from leadmill.functions.times import duration_text, seconds_between
@@ -18,7 +19,8 @@ LOG_LINES = 100
 STATES = {"stop_requested": "stopping", "run_cancelled": "completed", "run_error": "error", "run_done": "completed"}
 END_EVENTS = ("run_done", "run_cancelled", "run_error")
 
-EVENTS_PER_BLOCK = 1 << 16
+# A long run is replayed in blocks of this many sequence numbers, side by side.
+EVENTS_PER_BLOCK = 1 << 14
 
 
 class _Field(NamedTuple):
@@ -74,35 +76,15 @@ def run_status(events: DataFrame) -> DataFrame:
 
 
 def status_timeline(events: DataFrame, events_per_block: int = EVENTS_PER_BLOCK) -> DataFrame:
-    """The status of its run after every event.
-
-    A long run is cut into blocks of `event_seq` that are replayed side by side. What a block
-    inherits comes from a second, much smaller replay over one summary row per block.
-    """
+    """The status of its run after every event."""
     fields = _status_fields()
-    # The struct tells an event that sets a field to null from one that leaves it alone.
-    changes = {name: F.when(field.is_set, F.struct(field.value.alias("value"))) for name, field in fields.items()}
-    blocks = events.distinct().withColumn("block", F.call_function("div", F.col("event_seq"), F.lit(events_per_block)))
-
-    summaries = blocks.groupBy("run_id", "block").agg(
-        *(_last(changes[name], field.is_set).alias(name) for name, field in fields.items())
-    )
-    earlier = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = summaries.select(
-        "run_id",
-        "block",
-        F.struct(*(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in fields)).alias("inherited"),
-        F.count("*").over(earlier).alias("earlier_blocks"),
-    ).where(F.col("earlier_blocks") > 0)
-
-    so_far = Window.partitionBy("run_id", "block").orderBy("event_seq").rowsBetween(Window.unboundedPreceding, 0)
-
-    def current(name: str) -> Column:
-        change = F.coalesce(F.last(changes[name], ignorenulls=True).over(so_far), F.col("inherited")[name])
-        return F.coalesce(change["value"], F.lit(fields[name].initial)).alias(name)
-
-    replayed = blocks.join(inherited, ["run_id", "block"], "left")
-    return replayed.select("run_id", "event_seq", "ts", "event_type", *map(current, fields))
+    changes = {name: F.when(field.is_set, field.value) for name, field in fields.items()}
+    # An error without a message must replace an earlier one, so it is carried inside an array.
+    changes["error"] = F.when(fields["error"].is_set, F.array(fields["error"].value))
+    steps = events.withColumns(changes).select("run_id", "event_seq", "ts", "event_type", *fields).distinct()
+    filled = fill_forward(steps, "run_id", "event_seq", list(fields), events_per_block)
+    shown = {name: F.coalesce(name, F.lit(field.initial)) for name, field in fields.items()}
+    return filled.withColumns(shown | {"error": F.col("error")[0]})
 
 
 def run_history(events: DataFrame, checked_jobs: DataFrame) -> DataFrame:

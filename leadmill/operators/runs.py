@@ -18,8 +18,8 @@ CALL_LIST_LENGTH = 25
 
 
 def stamp_leads(incoming: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The delivered leads of valid jobs, once each, with their job's label, start, business type and country."""
-    return lookup(incoming.distinct(), jobs, ["job_id"], "inner").select("seq", "job_id", *TEXT_COLUMNS)
+    """The delivered leads of valid jobs with their job's label, start, business type and country. Repeats stay."""
+    return lookup(incoming, jobs, ["job_id"], "inner").select("seq", "job_id", *TEXT_COLUMNS)
 
 
 def orphaned_leads(incoming: DataFrame, jobs: DataFrame) -> DataFrame:

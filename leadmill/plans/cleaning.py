@@ -40,7 +40,8 @@ def clean_and_score(
 ) -> CleaningResult:
     """Overwrite the store's scored table with the cleaned, ranked leads. Empty input leaves it as it is."""
     ranked = rank_by_score(clean_leads(raw, order, rules), order)
-    return _summarize(raw, ranked if raw.isEmpty() else store.scored_leads.overwrite(ranked))
+    had_no_input = ranked.isEmpty() and raw.isEmpty()
+    return _summarize(raw, ranked if had_no_input else store.scored_leads.overwrite(ranked))
 
 
 def admit_files(files: DataFrame, store: LeadStore) -> DataFrame:

@@ -16,13 +16,17 @@ def admit_jobs(jobs: DataFrame, store: LeadStore) -> DataFrame:
     return valid_jobs(jobs)
 
 
-def admit_leads(incoming: DataFrame, jobs: DataFrame, store: LeadStore) -> DataFrame:
-    """Put delivered leads without a valid job into quarantine, and return the others with their run's label."""
+def _label_or_quarantine(incoming: DataFrame, jobs: DataFrame, store: LeadStore) -> DataFrame:
     accepted = valid_jobs(jobs)
     store.table("quarantined_leads").add_new(orphaned_leads(incoming, accepted), ["seq"])
     return stamp_leads(incoming, accepted)
 
 
+def admit_leads(incoming: DataFrame, jobs: DataFrame, store: LeadStore) -> DataFrame:
+    """Put delivered leads without a valid job into quarantine; return the others, once each, with their label."""
+    return _label_or_quarantine(incoming, jobs, store).distinct()
+
+
 def import_history(history: DataFrame, store: LeadStore) -> int:
     """Load existing raw leads into the store, once per name and run. Returns their `load_no`."""
     return store.replace_runs(first_in_each_run(backfill_columns(history)))
@@ -30,7 +34,7 @@ def import_history(history: DataFrame, store: LeadStore) -> int:
 
 def replace_runs(incoming: DataFrame, jobs: DataFrame, store: LeadStore) -> int:
     """Let the delivered runs replace their old rows in the history. Returns the new rows' `load_no`."""
-    return store.replace_runs(first_in_each_run(admit_leads(incoming, jobs, store)))
+    return store.replace_runs(first_in_each_run(_label_or_quarantine(incoming, jobs, store)))
 
 
 def merge_deliveries(saved: DataFrame, incoming: DataFrame, jobs: DataFrame, store: LeadStore) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets adaptive execution see skewed partitions also in shuffles with more than 2,000 of them.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A harvest generates more classes than Spark keeps by default, and would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadmill.core.filesystem import MARK_SUCCESS, check_replaceable
 from leadmill.functions.text import strip, to_number
 from leadmill.schemas import EXPORT_HEADERS, SCORED_HEADERS, TEXT_COLUMNS
 
@@ -24,7 +25,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the folder's content with one file per partition, numbered in order. Null and '' are both empty."""
-    rows.write.options(**_DIALECT, emptyValue="").mode("overwrite").csv(str(folder))
+    check_replaceable(rows.sparkSession, str(folder))
+    rows.write.options(**_DIALECT, **MARK_SUCCESS, emptyValue="").mode("overwrite").csv(str(folder))
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

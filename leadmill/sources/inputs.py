@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leadmill.core.filesystem import exists, stored_bytes
-from leadmill.core.frames import empty_frame
+from leadmill.core.filesystem import exists
+from leadmill.core.frames import empty_frame, input_bytes, is_small
 from leadmill.operators.harvest import Captures
 from leadmill.operators.saved import repair_leads
 from leadmill.schemas import INPUT_TABLES, LEGACY_RUN
@@ -12,8 +12,7 @@ from leadmill.schemas import INPUT_TABLES, LEGACY_RUN
 _LEAD_LISTS = ("raw_leads", "saved_leads")
 _OPTIONAL = (*_LEAD_LISTS, "city_ledger")
 
-# Spark gives a task at least 4 MB of a file, so a table below this size is read by a few cores at most.
-SMALL_TABLE_BYTES = 16 << 20
+# Less compressed text than this is not worth a task of its own.
 _MIN_TASK_BYTES = 96 << 10
 
 
@@ -51,11 +50,8 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Larger ones have enough partitions as they are, and their text is never shuffled.
     """
     table = read_table(spark, data_dir, name)
-    size = stored_bytes(table)
-    if size >= SMALL_TABLE_BYTES:
-        return table
-    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    return table.repartition(tasks, table.columns[0]) if tasks > 1 else table
+    tasks = min(spark.sparkContext.defaultParallelism, input_bytes(table) // _MIN_TASK_BYTES)
+    return table.repartition(tasks, table.columns[0]) if tasks > 1 and is_small(table) else table
 
 
 def _with_legacy_label(ddl: str) -> StructType:

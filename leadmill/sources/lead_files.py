@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leadmill.core.filesystem import exists
 from leadmill.core.frames import empty_frame
 from leadmill.core.numbering import number_rows
+from leadmill.core.scratch import materialize
 from leadmill.functions.delimited import ends_inside_quotes, raw_fields, records, unquote
 from leadmill.functions.evaluation import computed, let
 from leadmill.functions.text import or_empty, strip, to_number
@@ -31,7 +32,7 @@ def read_folder(spark: SparkSession, folder: str, kind: str = "raw") -> DataFram
         return empty_frame(spark, INPUT_TABLES["lead_files"])
     found = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
     numbers = number_rows(found.select("modificationTime", "path"), ["modificationTime", "path"], "file_id", start=1)
-    return found.join(numbers.select("path", "file_id"), "path").select(
+    return found.join(materialize(numbers.select("path", "file_id")), "path").select(
         "file_id",
         F.col("path").alias("file_path"),
         F.lit(kind).alias("kind"),

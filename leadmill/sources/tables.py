@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadmill.core.filesystem import exists, finished_folders
-from leadmill.core.frames import empty_frame
+from leadmill.core.filesystem import MARK_SUCCESS, exists, finished_folders
+from leadmill.core.frames import empty_frame, is_small
 from leadmill.core.keyed import lookup
-
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+from leadmill.core.scratch import materialize
 
 
 class ParquetTable:
@@ -34,12 +33,12 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return it as stored."""
-        rows.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(self.path)
+        rows.write.options(**MARK_SUCCESS).mode("overwrite").parquet(self.path)
         return self.read(rows.schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return the whole table."""
-        rows.write.options(**_MARK_SUCCESS).mode("append").parquet(self.path)
+        rows.write.options(**MARK_SUCCESS).mode("append").parquet(self.path)
         return self.read(rows.schema)
 
     def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,7 +93,7 @@ class BatchedTable:
         batch_id = self.next_batch_id() if batch_id is None else batch_id
         rows, template = self._merge(rows) if self._merge else rows, empty_frame(self.spark, self.schema)
         aligned = template.unionByName(rows.withColumn("batch_id", F.lit(batch_id)), allowMissingColumns=True)
-        writer = aligned.select(*template.columns).write.options(**_MARK_SUCCESS)
+        writer = aligned.select(*template.columns).write.options(**MARK_SUCCESS)
         writer.mode("overwrite").parquet(self._folder("batch", batch_id))
         return batch_id
 
@@ -115,7 +114,7 @@ class BatchedTable:
         folders = self._current_folders()
         if len(folders) < 2:
             return []
-        writer = self._content(list(folders.values())).write.options(**_MARK_SUCCESS)
+        writer = self._content(list(folders.values())).write.options(**MARK_SUCCESS)
         writer.mode("overwrite").parquet(self._folder("snapshot", max(folders)))
         return list(folders.values())
 
@@ -140,5 +139,8 @@ class KeyedTable(BatchedTable):
             return rows
         # The first folder, usually by far the largest, replaces nothing, so its keys are not gathered.
         newest = self._load(folders[1:]).groupBy(self.key).agg(F.max("batch_id").alias("newest"))
+        if not is_small(rows):
+            # Once their true size is known, few replaced keys are broadcast, and the table is not shuffled.
+            newest = materialize(newest)
         is_current = F.col("newest").isNull() | (F.col("newest") == F.col("batch_id"))
         return lookup(rows, newest, [self.key]).where(is_current).select(*rows.columns)

@@ -14,8 +14,11 @@ from tests.support import write_tables
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,awkward,empty",
-        help="what to run the whole-table checks on: folders in TEST_DATA_DIR, 'awkward' or 'empty'",
+        default="sf0.001+large,awkward,empty",
+        help=(
+            "what to run the whole-table checks on: folders in TEST_DATA_DIR, 'awkward' or 'empty'; "
+            "with '+large' after a name, its tables are treated as if they were large"
+        ),
     )
 
 

@@ -7,13 +7,16 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import leadmill.queries
+from leadmill.core import frames, keyed
 from leadmill.schemas import INPUT_TABLES
+from leadmill.streaming import published
 
 NOON = datetime(2024, 5, 1, 12, 0)
 
@@ -119,6 +122,19 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def as_if_large(spark):
+    """Send small tables down the paths that large ones take: salting, many partitions and no broadcasts."""
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with (
+        settings(spark, shuffled),
+        patch.object(frames, "SMALL_INPUT_BYTES", 0),
+        patch.multiple(keyed, MIN_HOT_ROWS=2, MAX_BROADCAST_KEYS=0),
+        patch.object(published, "MAX_PUSHED_RUNS", 0),
+    ):
+        yield
+
+
 def final_plan(data):
     """The physical plan as it was after running."""
     data.collect()

@@ -4,6 +4,8 @@ import csv
 import os
 import random
 
+import pytest
+
 from leadmill.operators.browse import LeadFilter, LeadSort
 from leadmill.operators.saved import repair_leads
 from leadmill.plans.cleaning import score_files
@@ -106,6 +108,13 @@ def test_a_folder_is_scored_into_a_csv_that_keeps_unknown_columns(spark, store,
     assert written(tmp_path / "out")[1][2][13:15] == ["", '{"rating":"4.5"}']
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, store, tmp_path):
+    source = drop(tmp_path / "drop", one="business_name\nA\n")
+    with pytest.raises(FileExistsError):
+        score_files(lead_files.read_folder(spark, source), store, source)
+    assert os.listdir(source) == ["one.csv"]
+
+
 def test_a_missing_folder_means_no_leads(spark, store, tmp_path):
     result = score_files(lead_files.read_folder(spark, tmp_path / "nowhere"), store, tmp_path / "out")
     assert result.summary.status == "no_leads"

@@ -1,22 +1,24 @@
 """Every exact query against an independent statement of it, on whole tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from tests.brute_force import BRUTE_FORCED, brute_force
-from tests.support import QUERIES, STATEMENTS, assert_same_rows, run_sql
+from tests.support import QUERIES, STATEMENTS, as_if_large, assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
 def data_dir(request, tables):
-    if tables in ("awkward", "empty"):
-        return request.getfixturevalue(f"{tables}_dir")
-    return str(request.getfixturevalue("data_root") / tables)
+    folder = tables.removesuffix("+large")
+    if folder in ("awkward", "empty"):
+        return request.getfixturevalue(f"{folder}_dir")
+    return str(request.getfixturevalue("data_root") / folder)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, tables, data_dir):
     """The columns and rows of the selected queries. On small tables each leaves most cores idle, so they overlap."""
 
     def run(name):
@@ -25,7 +27,7 @@ def results(request, spark, data_dir):
 
     selected = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    with ThreadPoolExecutor(4) as pool:
+    with as_if_large(spark) if tables.endswith("+large") else nullcontext(), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 

@@ -2,6 +2,8 @@
 
 import random
 import re
+from functools import reduce
+from operator import xor
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,17 +18,10 @@ from leadmill.operators.listings import listing_outcomes
 from leadmill.operators.searches import latest_feeds
 from leadmill.queries import dashboard, dashboard_sql, progress_sql, streams_sql
 from leadmill.sources.inputs import read_table
-from tests.support import assert_same_rows, final_plan, frame, rows, run_sql, settings
+from tests.support import as_if_large, assert_same_rows, final_plan, frame, rows, run_sql, settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
-LARGE_TABLES = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.shuffle.partitions": "40",
-}
-
 
 @pytest.fixture(scope="module")
 def data_dir(data_root):
@@ -36,14 +31,25 @@ def data_dir(data_root):
 @pytest.fixture
 def crowded(spark):
     """Rows of which a third have the key 0."""
-    return spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    return spark.range(0, 90_000, 1, 24).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, crowded, how):
-    with settings(spark, LARGE_TABLES):
-        joined = lookup(crowded, crowded.groupBy("key").agg(F.min("id").alias("first")), ["key"], how)
-        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.struct(*joined.columns))))
+@pytest.mark.parametrize("hot_key", [0, -1, None], ids=["matched", "unmatched", "null"])
+def test_a_lookup_spreads_a_hot_key_and_equals_a_plain_join(spark, crowded, how, hot_key):
+    leads = crowded.withColumn("key", F.when(F.col("key") == 0, hot_key).otherwise(F.col("key")))
+    table = spark.range(0, 90_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+
+    def digest(joined):
+        checksum = F.bit_xor(F.xxhash64(*joined.columns)).alias("checksum")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), checksum).collect()
+        return [task.rows for task in tasks], reduce(xor, (task.checksum for task in tasks))
+
+    with as_if_large(spark):
+        sizes, checksum = digest(lookup(leads, table, ["key"], how))
+        plain_sizes, plain_checksum = digest(leads.join(table, "key", how))
+    assert (sum(sizes), checksum) == (sum(plain_sizes), plain_checksum)
+    assert max(sizes) < 20_000
 
 
 def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
