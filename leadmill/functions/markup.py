@@ -2,8 +2,8 @@
 
 Every pattern walks the page from its start, stepping over whole tags, comments, scripts and
 styles. Markup inside those, or inside an attribute value, is therefore never taken for an
-element. No step is ever taken back, so time is linear in the page and the stack stays flat. Runs
-of characters are written as plain `[^x]*`, which Java scans many times faster than any other form.
+element. No step is ever taken back, so a walk is linear in the page and the stack stays flat.
+Runs of characters are written as plain `[^x]*`, which Java scans far faster than any other form.
 
 Tag and attribute names ignore case. Attribute values may have double, single or no quotes. An
 element without an end tag runs to the end of the HTML that is searched.
@@ -22,9 +22,12 @@ from leadmill.functions.evaluation import constant, let
 from leadmill.functions.text import strip
 
 _NAME_END = r"(?=[\s/>])"
+# Quotes count only right after '='. One that is never closed is an ordinary character.
 _VALUE = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)"""
 _ATTRIBUTE = rf"(?>[\s/]*+[^\s/>][^\s/>=]*(?:\s*+{_VALUE})?)"
+# The rest of a tag, up to but without its '>'.
 _ATTRIBUTES = rf"(?>[^>=]*)(?:{_VALUE}[^>=]*)*+"
+# A comment between its '<' and '>', and a script or style from its name up to its end tag.
 _COMMENT = r"!--(?:-?(?=>)|[^-]*(?:-(?!->)[^-]*)*+-*)"
 _CODE = "|".join(
     rf"(?i:{name}){_NAME_END}{_ATTRIBUTES}[^<]*(?:<(?!/(?i:{name}){_NAME_END})[^<]*)*+" for name in ("script", "style")
@@ -111,36 +114,51 @@ def has_element(html: Column, tag: Tag) -> Column:
 
 
 def elements(html: Column, tag: Tag) -> Column:
-    """Every such element at any depth, in document order, from its start tag to before its end tag."""
-    boundary = rf"/?(?i:{tag.name}){_NAME_END}"
-    stretch = rf"\G{_up_to(boundary)}({_MARKUP}{_up_to(boundary)})"
+    """Every such element at any depth, in document order, from its start tag to before its end tag.
 
-    def is_selected(piece: Column) -> Column:
-        return piece.rlike(rf"\A<{tag.start}") if tag.conditions else ~piece.startswith("</")
+    One that holds others of its name costs a further pass over the tags of that name behind it.
+    """
 
     def assemble(pieces: Column) -> Column:
-        def element_at(piece: Column, index: Column) -> Column:
-            is_leaf = F.get(pieces, index + 1).startswith("</")
-            nested = let(F.slice(pieces, index + 1, F.size(pieces)), _until_closed)
-            return F.when(is_selected(piece), F.when(is_leaf, piece).otherwise(nested))
+        found = F.transform(pieces, lambda piece, index: F.when(_opens(piece, tag), _element_at(pieces, index)))
+        return F.array_compact(found)
 
-        return F.filter(F.transform(pieces, element_at), lambda element: element.isNotNull())
+    return let(_cut_at(html, tag), assemble)
 
-    return let(F.regexp_extract_all(html, F.lit(stretch), 1), assemble)
 
+def first_element(html: Column, tag: Tag) -> Column:
+    """The first of `elements`, or null."""
 
-def _until_closed(pieces: Column) -> Column:
-    """Join pieces, each of which begins with a start or end tag, until the first one is closed."""
+    def assemble(pieces: Column) -> Column:
+        place = F.array_position(F.transform(pieces, lambda piece: _opens(piece, tag)), True)
+        return let(place.cast("int") - 1, lambda index: F.when(index >= 0, _element_at(pieces, index)))
+
+    return let(_cut_at(html, tag), assemble)
+
+
+def _cut_at(html: Column, tag: Tag) -> Column:
+    """The HTML in pieces, each from one start or end tag of the name up to the next."""
+    others = _up_to(rf"/?(?i:{tag.name}){_NAME_END}")
+    return F.regexp_extract_all(html, F.lit(rf"\G{others}({_MARKUP}{others})"), 1)
+
+
+def _opens(piece: Column, tag: Tag) -> Column:
+    is_start = ~piece.startswith("</")
+    return is_start & piece.rlike(rf"\A<{tag.start}") if tag.conditions else is_start
+
+
+def _element_at(pieces: Column, index: Column) -> Column:
+    """The pieces from the one at `index`, which opens an element, to just before the one that closes it."""
 
     def step(state: Column, piece: Column) -> Column:
         depth = state.depth + F.when(piece.startswith("</"), -1).otherwise(1)
-        advanced = F.struct(depth.alias("depth"), (state.taken + 1).alias("taken"))
+        advanced = F.struct(depth.alias("depth"), (state.inside + (depth > 0).cast("int")).alias("inside"))
         return F.when(state.depth == 0, state).otherwise(advanced)
 
-    opened = F.struct(F.lit(1).alias("depth"), F.lit(1).alias("taken"))
-    rest = F.slice(pieces, 2, F.size(pieces))
-    count = F.aggregate(rest, opened, step, lambda state: state.taken - (state.depth == 0).cast("int"))
-    return F.array_join(F.slice(pieces, 1, count), "")
+    opened = F.struct(F.lit(1).alias("depth"), F.lit(1).alias("inside"))
+    inside = F.aggregate(F.slice(pieces, index + 2, F.size(pieces)), opened, step).inside
+    is_leaf = F.get(pieces, index + 1).startswith("</")
+    return F.when(is_leaf, F.get(pieces, index)).otherwise(F.array_join(F.slice(pieces, index + 1, inside), ""))
 
 
 def attribute_values(html: Column, tag: Tag, attribute: str) -> Column:

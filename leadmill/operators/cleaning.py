@@ -32,6 +32,12 @@ def normalize_text(leads: DataFrame) -> DataFrame:
     return backfill_columns(leads).withColumns({name: cleaned(name) for name in TEXT_COLUMNS})
 
 
+def fill_other_nulls(leads: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """In columns that people have added, turn nulls into '' for text and 0 for numbers."""
+    others = [f"`{name.replace('`', '``')}`" for name in leads.columns if name not in (*TEXT_COLUMNS, *order)]
+    return leads.fillna("", others).fillna(0, others) if others else leads
+
+
 def remove_duplicates(leads: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Apply the duplicate rules in turn, each to the survivors of the last, then drop nameless leads.
 
@@ -46,7 +52,8 @@ def remove_duplicates(leads: DataFrame, order: Sequence[str] = ("seq",)) -> Data
 
 def clean_leads(raw: DataFrame, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """The surviving leads with cleaned text, flags, completeness, score and priority. Other columns stay."""
-    return score_leads(within_key(normalize_text(raw), "spin", lambda leads: remove_duplicates(leads, order)), rules)
+    tidy = fill_other_nulls(normalize_text(raw), order)
+    return score_leads(within_key(tidy, "spin", lambda leads: remove_duplicates(leads, order)), rules)
 
 
 def rank_by_score(scored: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadmill.core.keyed import first_per_key, lookup
 from leadmill.functions.evaluation import computed
-from leadmill.functions.markup import Tag, elements, has_element, hrefs
+from leadmill.functions.markup import Tag, first_element, has_element, hrefs
 from leadmill.operators.cities import resolve_cities
 from leadmill.operators.jobs import MAX_CITIES
 
@@ -34,7 +34,7 @@ def plan_searches(jobs: DataFrame, city_responses: DataFrame, search_url: str =
 @cache
 def _feed_links() -> Column:
     """The distinct listing links in the page's first results feed, in page order; null without a feed."""
-    listings = F.filter(hrefs(F.get(elements(F.col("html"), _FEED), 0)), lambda href: href.contains("/place/"))
+    listings = F.filter(hrefs(first_element(F.col("html"), _FEED)), lambda href: href.contains("/place/"))
     return F.array_distinct(F.transform(listings, lambda href: F.substring_index(href, "&", 1)))
 
 

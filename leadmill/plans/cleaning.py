@@ -47,7 +47,8 @@ def clean_and_score(
 def admit_files(files: DataFrame, store: LeadStore) -> DataFrame:
     """Parse a table of lead files and put the malformed ones into quarantine, each once."""
     parsed = lead_files.parse_files(files)
-    store.table("quarantined_files").add_new(lead_files.malformed_files(parsed), ["file_path", "content_sha256"])
+    quarantine = store.table("quarantined_files", large_values=True)
+    quarantine.add_new(lead_files.malformed_files(parsed), ["file_path", "content_sha256"])
     return parsed
 
 

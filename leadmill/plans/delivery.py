@@ -12,7 +12,7 @@ from leadmill.sources.web import Webhook, post_payloads
 
 def prepare_payloads(ranked: DataFrame, store: LeadStore, leads_per_payload: int = LEADS_PER_PAYLOAD) -> DataFrame:
     """Pack the store's scored leads into the table `payloads`. Nothing is sent."""
-    return store.table("payloads").overwrite(build_payloads(ranked, leads_per_payload))
+    return store.table("payloads", large_values=True).overwrite(build_payloads(ranked, leads_per_payload))
 
 
 def deliver(payloads: DataFrame, store: LeadStore, webhook: Webhook) -> DataFrame:

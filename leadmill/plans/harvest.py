@@ -87,7 +87,7 @@ def _searched_cities(results: DataFrame) -> DataFrame:
 
 def quarantine_pages(search_pages: DataFrame, store: LeadStore) -> DataFrame:
     """Add the search pages without a results feed to `quarantined_pages`, each once, and return that table."""
-    return store.table("quarantined_pages").add_new(failed_pages(search_pages), ["page_id"])
+    return store.table("quarantined_pages", large_values=True).add_new(failed_pages(search_pages), ["page_id"])
 
 
 def harvest(jobs: Jobs, captures: Captures, store: LeadStore, options: HarvestOptions = DEFAULT_OPTIONS) -> int:

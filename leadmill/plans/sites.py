@@ -17,7 +17,7 @@ from leadmill.sources.web import Fetcher, fetch_pages, http_get
 
 def archive_pages(site_pages: DataFrame, store: LeadStore) -> DataFrame:
     """Overwrite `page_archive` with one copy of every URL that has loaded, and return it."""
-    return store.table("page_archive").overwrite(archive_copies(site_pages))
+    return store.table("page_archive", large_values=True).overwrite(archive_copies(site_pages))
 
 
 def prospect_sites(site_pages: DataFrame, store: LeadStore, template: str = MESSAGE_TEMPLATE) -> DataFrame:

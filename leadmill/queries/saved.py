@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from leadmill.functions.text import trimmed
 from leadmill.operators import outreach, saved
 from leadmill.schemas import FLAG_COLUMNS, LEAD_COLUMNS, MARK_COLUMNS
-from leadmill.sources.inputs import read_saved_list, read_table
+from leadmill.sources.inputs import read_table
 
 
 def load_saved_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired list, with every lead's place in it as `id`."""
-    return saved.assign_ids(read_saved_list(spark, data_dir)).select("seq", "id", *LEAD_COLUMNS, *MARK_COLUMNS)
+    numbered = saved.assign_ids(read_table(spark, data_dir, "saved_leads"))
+    return saved.repair_leads(numbered).select("seq", "id", *LEAD_COLUMNS, *MARK_COLUMNS)
 
 
 def rescore_saved_leads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,16 +21,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `schemas.INPUT_TABLES`, read with its declared schema.
+def input_schema(name: str) -> StructType:
+    """The schema of one of `schemas.INPUT_TABLES`.
 
-    The ledger and the lead lists may be missing, and are then empty. A list that is older than run
-    labels is one legacy run.
+    A file of leads that is older than run labels reads as one legacy run. Null labels in others stay null.
     """
-    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
-    if name in _OPTIONAL and not exists(spark, path):
-        return empty_frame(spark, schema)
-    return spark.read.schema(_with_legacy_label(schema) if name in _LEAD_LISTS else schema).parquet(path)
+    schema = StructType.fromDDL(INPUT_TABLES[name])
+    if name in _LEAD_LISTS:
+        schema["spin"].metadata = {"EXISTS_DEFAULT": f"'{LEGACY_RUN}'"}
+    return schema
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table. The ledger and the lead lists may be missing from the folder, and are then empty."""
+    path = table_path(data_dir, name)
+    if name in _OPTIONAL and not exists(spark, path) and exists(spark, str(data_dir)):
+        return empty_frame(spark, INPUT_TABLES[name])
+    return spark.read.schema(input_schema(name)).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -54,13 +61,6 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(tasks, table.columns[0]) if tasks > 1 and is_small(table) else table
 
 
-def _with_legacy_label(ddl: str) -> StructType:
-    """The schema with a default for files that have no `spin` column. Null labels in other files stay null."""
-    schema = StructType.fromDDL(ddl)
-    schema["spin"].metadata = {"EXISTS_DEFAULT": f"'{LEGACY_RUN}'"}
-    return schema
-
-
 def read_captures(spark: SparkSession, data_dir: str) -> Captures:
     """The four capture tables of a data folder."""
     pages = (read_documents(spark, data_dir, name) for name in ("search_pages", "listing_pages", "site_pages"))

@@ -32,9 +32,9 @@ class LeadStore:
         """Where the named table or model lies."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> ParquetTable:
+    def table(self, name: str, large_values: bool = False) -> ParquetTable:
         """A plain table, such as a report or a quarantine."""
-        return ParquetTable(self.spark, self.path(name))
+        return ParquetTable(self.spark, self.path(name), large_values)
 
     def lead_list(self) -> DataFrame:
         """The scored leads as a list to browse and export, whose order, `seq`, is their rank."""

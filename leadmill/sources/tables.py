@@ -5,6 +5,7 @@ history, get a new sub-folder for every write and are merged when read. A write
 what it adds, and since nothing is rewritten in place, a crash cannot lose what was stored before.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,19 @@ from leadmill.core.frames import empty_frame, is_small
 from leadmill.core.keyed import lookup
 from leadmill.core.scratch import materialize
 
+_FOLDER_NAME = re.compile("(batch|snapshot)-([0-9]+)")
+
 
 class ParquetTable:
-    """A folder of Parquet files that any other tool can read."""
+    """A folder of Parquet files that any other tool can read.
+
+    With `large_values`, such as pages or payloads, row groups are kept small: a reader unpacks
+    thousands of rows of one group at a time.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, large_values: bool = False) -> None:
         self.spark, self.path = spark, path
+        self._options = MARK_SUCCESS | ({"parquet.block.size": str(8 << 20)} if large_values else {})
 
     def exists(self) -> bool:
         """Whether a write to the table has been completed."""
@@ -33,12 +41,12 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return it as stored."""
-        rows.write.options(**MARK_SUCCESS).mode("overwrite").parquet(self.path)
+        rows.write.options(**self._options).mode("overwrite").parquet(self.path)
         return self.read(rows.schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return the whole table."""
-        rows.write.options(**MARK_SUCCESS).mode("append").parquet(self.path)
+        rows.write.options(**self._options).mode("append").parquet(self.path)
         return self.read(rows.schema)
 
     def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +74,8 @@ class BatchedTable:
 
     def _current_folders(self) -> dict[int, str]:
         """The folders that make up the table, by batch: the last snapshot, if any, and all later batches."""
-        names = [name.split("-") for name in finished_folders(self.spark, self.path)]
+        matches = map(_FOLDER_NAME.fullmatch, finished_folders(self.spark, self.path))
+        names = [match.groups() for match in matches if match]
         snapshot = max((int(number) for kind, number in names if kind == "snapshot"), default=-1)
         later = sorted(int(number) for kind, number in names if kind == "batch" and int(number) > snapshot)
         first = {snapshot: self._folder("snapshot", snapshot)} if snapshot >= 0 else {}
@@ -91,7 +100,8 @@ class BatchedTable:
     def write(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Store rows as a batch; columns they lack are null. Writing a number again replaces that batch."""
         batch_id = self.next_batch_id() if batch_id is None else batch_id
-        rows, template = self._merge(rows) if self._merge else rows, empty_frame(self.spark, self.schema)
+        rows = self._merge(rows) if self._merge else rows
+        template = empty_frame(self.spark, self.schema)
         aligned = template.unionByName(rows.withColumn("batch_id", F.lit(batch_id)), allowMissingColumns=True)
         writer = aligned.select(*template.columns).write.options(**MARK_SUCCESS)
         writer.mode("overwrite").parquet(self._folder("batch", batch_id))

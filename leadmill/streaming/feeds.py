@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadmill.core.scratch import scratch_folder
-from leadmill.schemas import INPUT_TABLES
-from leadmill.sources.inputs import read_table, table_path
+from leadmill.sources.inputs import input_schema, read_table, table_path
 
 REPLAY_BATCHES = 3
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of the named input table."""
-    reader = spark.readStream.schema(INPUT_TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(input_schema(table)).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
 
 

@@ -113,10 +113,11 @@ def test_score_bounds_out_of_range_are_refused(bounds):
 
 
 def test_rules_are_parameters_and_old_tables_are_filled_in(spark):
-    old = frame(spark, "seq BIGINT, business_name STRING, phone STRING, note STRING", [LEADS[0] | {"note": "kept"}])
+    schema = "seq BIGINT, business_name STRING, phone STRING, note STRING, owner STRING, rating DOUBLE"
+    old = frame(spark, schema, [LEADS[0] | {"note": "kept"}])
     scored = cleaning.clean_leads(old, rules=ScoringRules({"phone": 3, "email": 4}, hot_from=3))
-    assert rows(scored, "spin", "note", "lead_score", "contact_completeness", "priority") == [
-        ("Legacy Run", "kept", 3, 50.0, "Hot")
+    assert rows(scored, "spin", "note", "owner", "rating", "lead_score", "contact_completeness", "priority") == [
+        ("Legacy Run", "kept", "", 0.0, 3, 50.0, "Hot")
     ]
 
 

@@ -135,11 +135,14 @@ DIVS = ("<div>", "<DIV class='a b'>", "<div class=b>", '<div class="ab">', "</di
 @in_bulk(glued(*DIVS, *"xyz"))
 def test_nested_elements_match_an_html_parser(spark, values):
     def read(page):
-        return F.transform(markup.elements(page, Tag("div").with_word("class", "b")), markup.without_markup)
+        tag = Tag("div").with_word("class", "b")
+        found = F.array_append(markup.elements(page, tag), markup.first_element(page, tag))
+        return F.transform(found, markup.without_markup)
 
     def expected(page):
         found = brute_force.parse_html(page).all("div")
-        return [brute_force.text_of(div) for div in found if "b" in div.attributes.get("class", "").split()]
+        texts = [brute_force.text_of(div) for div in found if "b" in div.attributes.get("class", "").split()]
+        return [*texts, next(iter(texts), None)]
 
     assert evaluate(spark, read, values) == [expected(value) for value in values]
 
@@ -150,9 +153,10 @@ def test_huge_and_broken_pages_are_read_whole_and_fast(spark):
     pages = [filler * (1_000_000 // len(filler)) + ending for filler in fillers]
     pages += ["<p " + "x=1 " * 200_000 + ">" + ending, "<!--" + "- " * 500_000 + "-->" + ending]
     pages += [ending + opener * 100_000 for opener in ("<a ", "<!--", "<script>", "<a href=x ", "<div>")]
+    pages.append(ending + "<div role=feed>" * 100_000)
 
     def read(page):
-        feed = F.get(markup.elements(page, Tag("div").equal("role", "feed")), 0)
+        feed = markup.first_element(page, Tag("div").equal("role", "feed"))
         return F.struct(markup.hrefs(page), markup.hrefs(feed), contacts.email_matches(page))
 
     started = time.monotonic()
