@@ -125,7 +125,7 @@ def _export(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="leadmill", description=__doc__)
+    parser = argparse.ArgumentParser(prog="leadmill", description="Turn captured web pages into scored sales leads.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run, reads_data: bool = False, harvests: bool = False) -> argparse.ArgumentParser:

@@ -1,6 +1,6 @@
 """The few questions that jobs ask of a file system, put to Hadoop so that any scheme works."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Writer options that leave a _SUCCESS file behind a finished write, also where the cluster's default is not to.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -34,6 +34,13 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return [child.getName() for child in children if system.exists(child.suffix("/_SUCCESS"))]
 
 
+def discard_checkpoint_at_exit(checkpointed: DataFrame) -> None:
+    """Have the files of a checkpoint that was just made go away when the application ends. Spark would leave them."""
+    path = checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    system, location = _open(checkpointed.sparkSession, path)
+    system.deleteOnExit(location)
+
+
 def create_session_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make a new folder under `parent` that goes away when the application ends."""
     path = f"{parent.rstrip('/')}/{name}"

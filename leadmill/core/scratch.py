@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.core.filesystem import create_session_folder
+from leadmill.core.filesystem import create_session_folder, discard_checkpoint_at_exit
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -40,4 +40,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, keeping their partitions and the order within each."""
     checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    checkpointed = rows.checkpoint()
+    discard_checkpoint_at_exit(checkpointed)
+    return checkpointed

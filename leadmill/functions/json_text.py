@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadmill.functions.evaluation import let
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -18,6 +16,9 @@ def is_json_object(text: Column) -> Column:
     return is_complete & text.rlike(r"\A\s*\{")
 
 
-def as_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for numbers, objects and all else."""
-    return let(value, lambda variant: F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string")))
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string. Read as STRING, a number or object would come back as its JSON text.
+
+    Take the text itself from `from_json`: a variant decodes it in the JVM's default charset, which may be ASCII.
+    """
+    return F.schema_of_variant(value) == "STRING"

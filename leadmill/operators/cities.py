@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadmill.core.keyed import first_per_key
 from leadmill.functions.evaluation import computed, let
-from leadmill.functions.json_text import as_string, is_json_object
+from leadmill.functions.json_text import is_json_object, is_string
 from leadmill.functions.markup import Tag, compact_text, elements, first_content, has_element
 from leadmill.functions.text import mentions_any, title_case
 
@@ -68,6 +68,18 @@ def _latest_replies(responses: DataFrame, kind: str) -> DataFrame:
     return first_per_key(responses.where(F.col("request_kind") == kind), ["request"], [F.desc("response_id")])
 
 
+def _page_text(data_type: str) -> Column:
+    return F.from_json("body", f"parse STRUCT<text: STRUCT<`*`: {data_type}>>")["parse"]["text"]["*"]
+
+
+def _hits(data_type: str, limit: int) -> Column:
+    return F.slice(F.from_json("body", f"query STRUCT<search: ARRAY<{data_type}>>")["query"]["search"], 1, limit)
+
+
+def _title(hit: Column, hit_json: Column) -> Column:
+    return F.when(is_string(F.try_variant_get(hit, "$.title", "variant")), F.get_json_object(hit_json, "$.title"))
+
+
 def decode_pages(responses: DataFrame) -> DataFrame:
     """For each requested page its `html`, or the `outcome` that says why its newest reply is unusable."""
     body, html = F.col("body"), F.col("html")
@@ -76,10 +88,10 @@ def decode_pages(responses: DataFrame) -> DataFrame:
         .when(~is_json_object(body), "bad_json")
         .when(F.array_contains(F.json_object_keys(body), "error"), "api_error")
     )
-    text = F.from_json(body, "parse STRUCT<text: STRUCT<`*`: VARIANT>>")["parse"]["text"]["*"]
+    text = F.when(is_string(_page_text("VARIANT")), _page_text("STRING"))
     return (
         _latest_replies(responses, "parse")
-        .select("request", "response_id", computed(fault=fault, html=as_string(text)))
+        .select("request", "response_id", computed(fault=fault, html=text))
         .select(
             "request",
             "response_id",
@@ -91,8 +103,7 @@ def decode_pages(responses: DataFrame) -> DataFrame:
 
 def search_hits(responses: DataFrame, limit: int = SEARCH_HITS) -> DataFrame:
     """The titles among the first hits of each search. A hit without a title leaves a gap in `hit_rank`."""
-    hits = F.from_json("body", "query STRUCT<search: ARRAY<VARIANT>>")["query"]["search"]
-    titles = F.transform(F.slice(hits, 1, limit), lambda hit: as_string(F.try_variant_get(hit, "$.title", "variant")))
+    titles = F.zip_with(_hits("VARIANT", limit), _hits("STRING", limit), _title)
     return (
         _latest_replies(responses, "search")
         .where((F.col("status") == 200) & is_json_object(F.col("body")))

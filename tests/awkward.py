@@ -125,7 +125,7 @@ CITY_RESPONSES = [
     ),
     reply(
         "list of cities in atlantis by population",
-        {"query": {"search": ["No header", *[{"title": " Lost "}] * 4, {"title": "No header"}]}},
+        {"query": {"search": ["No header", *[{"title": " Löst \"🏠\" "}] * 4, {"title": "No header"}]}},
         "search",
     ),
     reply("not an array", {"query": {"search": {"title": "x"}}}, "search"),

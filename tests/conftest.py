@@ -10,6 +10,14 @@ from leadmill.sources.store import LeadStore
 from tests import awkward
 from tests.support import write_tables
 
+JVM_OPTIONS = (
+    # The tables are tiny, so compiling code for peak speed never pays off.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    # What Java 17 uses on a machine without a locale, so that any dependence on the default charset shows.
+    "-Dfile.encoding=US-ASCII",
+)
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -34,8 +42,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so compiling code for peak speed never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, so that any dependence on the session's zone shows.
