@@ -6,6 +6,7 @@ serves a table in one pass and a stream batch by batch.
 
 from collections.abc import Iterator
 from decimal import Decimal
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -49,8 +50,8 @@ def _bars() -> Iterator[_Bar]:
             yield _Bar(chart, f"{low}-{high}{unit}", place, f"{chart}_to_{high}", F.col(column).between(low, high))
 
 
-def tally(leads: DataFrame, *keys: str) -> DataFrame:
-    """The counts and sums behind all figures, in one row or one per key."""
+@cache
+def _totals() -> list[Column]:
     totals = [F.count("*").alias("total_leads"), *(F.count_if(bar.condition).alias(bar.counter) for bar in _bars())]
     for name in _MEANS.values():
         # Marks are added as decimals, which is exact. One too large for that is added as a double.
@@ -58,9 +59,15 @@ def tally(leads: DataFrame, *keys: str) -> DataFrame:
         fits = F.abs(value) < _EXACT_BELOW
         totals.append(F.sum(F.when(fits, value.cast(_EXACT))).alias(f"{name}_sum"))
         totals.append(F.sum(F.when(~fits, value.cast("double"))).alias(f"{name}_excess"))
-    return leads.groupBy(*keys).agg(*totals)
+    return totals
+
+
+def tally(leads: DataFrame, *keys: str) -> DataFrame:
+    """The counts and sums behind all figures, in one row or one per key."""
+    return leads.groupBy(*keys).agg(*_totals())
 
 
+@cache
 def _mean(name: str) -> Column:
     """A tally's mean to one decimal, halves away from zero, with no rounding on the way; 0 without leads."""
     total, leads = F.zeroifnull(f"{name}_sum").cast("decimal(34,12)"), F.col("total_leads")
@@ -89,6 +96,7 @@ def _figure(section: str, label: str, place: int, amount: Column) -> Column:
     return F.struct(*names, amount.alias("amount"))
 
 
+@cache
 def _chart_figures() -> list[Column]:
     return [_figure(bar.chart, bar.label, bar.ord, F.zeroifnull(bar.counter)) for bar in _bars()]
 

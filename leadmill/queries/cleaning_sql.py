@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `cleaning`."""
 
-from leadmill.queries.common_sql import DERIVED, TEXT, TIER_COUNTS, cleaned, each, survivors, trimmed
+from leadmill.queries.common_sql import DERIVED, TEXT, TIER_COUNTS, cleaned, each, survivors
 
 CLEAN_AND_SCORE = f"""
 SELECT seq, row_number() OVER (ORDER BY lead_score DESC, seq) - 1 AS id, {TEXT}, {DERIVED}
@@ -37,25 +37,6 @@ WINDOW same_name AS (PARTITION BY coalesce(business_name, ''))
 QUALIFY seq = min(seq) OVER same_name
 """
 
-LINK_DUPLICATE_LEADS = f"""
-WITH RECURSIVE
-    holdings AS (
-        SELECT seq, lower({trimmed("email")}) AS contact FROM raw_leads WHERE contains(email, '@')
-        UNION ALL
-        SELECT seq, regexp_replace(phone, '[^0-9]', '', 'g') AS contact FROM raw_leads WHERE length(contact) >= 7),
-    together AS (SELECT DISTINCT a.contact, b.contact AS other FROM holdings a JOIN holdings b USING (seq)),
-    reach(contact, seq) AS (
-        SELECT contact, min(seq) FROM holdings GROUP BY contact
-        UNION
-        SELECT other, seq FROM reach JOIN together USING (contact)),
-    lowest AS (SELECT contact, min(seq) AS low FROM reach GROUP BY contact),
-    grouped AS (
-        SELECT seq, coalesce(min(low), seq) AS group_seq
-        FROM raw_leads LEFT JOIN holdings USING (seq) LEFT JOIN lowest USING (contact)
-        GROUP BY seq)
-SELECT *, count(*) OVER (PARTITION BY group_seq) AS group_size FROM grouped
-"""
-
 NEW_LEADS_PER_RUN = f"""
 SELECT spin,
        count(*) AS leads,

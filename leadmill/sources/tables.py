@@ -115,10 +115,6 @@ class BatchedTable:
         """The table as it is now. Later writes do not change the returned rows."""
         return self._content(list(self._current_folders().values())).drop("batch_id")
 
-    def read_unmerged(self) -> DataFrame:
-        """The rows of all batches as they were written, for readers that can do without the merge's shuffle."""
-        return self._load(list(self._current_folders().values())).drop("batch_id")
-
     def compact(self) -> list[str]:
         """Store the merged content as one snapshot. Returns the folders that new readers no longer need."""
         folders = self._current_folders()

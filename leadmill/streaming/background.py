@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadmill.core.keyed import lookup
 from leadmill.operators.jobs import refused_jobs, valid_jobs
-from leadmill.operators.runs import orphaned_leads, stamp_leads
-from leadmill.schemas import INPUT_TABLES, SCORED_SCHEMA
+from leadmill.schemas import SCORED_SCHEMA
 from leadmill.sources.tables import BatchedTable, ParquetTable
 from leadmill.streaming.feeds import StreamingJob
-from leadmill.streaming.leads import STAMPED_SCHEMA, without_repeats
+from leadmill.streaming.leads import STAMPED_SCHEMA
 from leadmill.streaming.monitors import RunProgress
 from leadmill.streaming.published import PublishedLeads
 
@@ -21,27 +20,24 @@ class _Publishing(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame) -> None:
         super().__init__(spark, folder)
         self.jobs = valid_jobs(jobs)
-        self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", STAMPED_SCHEMA, without_repeats)
-        self.quarantine = BatchedTable(
-            spark, f"{self.folder}/quarantined_leads", INPUT_TABLES["incoming_leads"], without_repeats
-        )
+        self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", STAMPED_SCHEMA)
         self.released = BatchedTable(spark, f"{self.folder}/released_jobs", "job_id BIGINT, run STRING")
         scored = f"seq BIGINT, job_id BIGINT, {SCORED_SCHEMA}"
         self.scored_leads = PublishedLeads(spark, f"{self.folder}/scored_leads", scored)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        """Store what arrived, then score the runs that were just released or got leads after their release."""
-        leads = batch.where(~F.col("is_release")).drop("is_release")
-        self.quarantine.write(orphaned_leads(leads, self.jobs), batch_id)
-        self.raw_leads.write(stamp_leads(leads, self.jobs), batch_id)
+        """Store all that arrived, then score the runs that were just released or got leads after their release."""
+        self.raw_leads.write(lookup(batch.where(~F.col("is_release")), self.jobs, ["job_id"]), batch_id)
         succeeded = self.jobs.join(batch.where("is_release").select("job_id").distinct(), "job_id")
         self.released.write(succeeded.withColumnRenamed("spin", "run"), batch_id)
-
         released = self.released.read()
-        with_new_leads = self.raw_leads.read_batch(batch_id).select("job_id").distinct()
-        touched = released.join(with_new_leads, "job_id").unionByName(self.released.read_batch(batch_id))
-        eligible = lookup(self.raw_leads.read_unmerged(), released, ["job_id"], "left_semi")
-        self.scored_leads.refresh(eligible.withColumn("run", F.col("spin")), touched, batch_id)
+
+        def eligible(leads: DataFrame) -> DataFrame:
+            return lookup(leads, released, ["job_id"], "left_semi").withColumn("run", F.col("spin"))
+
+        with_new_leads = eligible(self.raw_leads.read_batch(batch_id)).select("run")
+        touched = with_new_leads.union(self.released.read_batch(batch_id).select("run"))
+        self.scored_leads.refresh(eligible(self.raw_leads.read()), touched, batch_id)
 
     def read(self) -> DataFrame:
         """The published leads."""
@@ -60,9 +56,13 @@ class BackgroundRuns:
         self._publishing = _Publishing(spark, f"{folder}/leads", jobs)
         self._progress = RunProgress(spark, f"{folder}/progress")
         self.refused_jobs = ParquetTable(spark, f"{folder}/refused_jobs")
-        self.raw_leads, self.scored_leads = self._publishing.raw_leads, self._publishing.scored_leads
+        self.scored_leads = self._publishing.scored_leads
         self.status = self._progress.status
 
+    def raw_leads(self) -> DataFrame:
+        """Every lead received, once. Those without a valid job have no label."""
+        return self._publishing.raw_leads.read().distinct()
+
     def start(self, leads: DataFrame, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start both queries, to run at an interval or, without one, until they have caught up."""
         self.refused_jobs.add_new(refused_jobs(self._jobs), ["job_id"])

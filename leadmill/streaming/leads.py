@@ -17,7 +17,7 @@ from leadmill.streaming.published import PublishedLeads
 STAMPED_SCHEMA = f"seq BIGINT, job_id BIGINT, {text_schema(TEXT_COLUMNS)}"
 
 
-def without_repeats(leads: DataFrame) -> DataFrame:
+def _without_repeats(leads: DataFrame) -> DataFrame:
     """One copy of each lead, whichever batches delivered it."""
     return leads.dropDuplicates([name for name in leads.columns if name != "batch_id"])
 
@@ -30,7 +30,7 @@ class LeadIngest(StreamingJob):
         self.jobs = valid_jobs(jobs)
         self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", STAMPED_SCHEMA, first_in_each_run)
         self.quarantine = BatchedTable(
-            spark, f"{self.folder}/quarantined_leads", INPUT_TABLES["incoming_leads"], without_repeats
+            spark, f"{self.folder}/quarantined_leads", INPUT_TABLES["incoming_leads"], _without_repeats
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:

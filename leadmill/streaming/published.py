@@ -1,5 +1,7 @@
 """The scored table behind a stream, corrected lead by lead."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,22 @@ from leadmill.sources.tables import BatchedTable, ParquetTable
 MAX_PUSHED_RUNS = 100
 
 
+def _of_runs(rows: DataFrame, runs: DataFrame, first_labels: list[str]) -> DataFrame:
+    if len(first_labels) <= MAX_PUSHED_RUNS:
+        return rows.where(F.col("run").isin(first_labels))
+    return lookup(rows, runs, ["run"], "left_semi")
+
+
+def _differences(survivors: DataFrame, entries: DataFrame) -> DataFrame:
+    """The leads to publish, with a `change` of 1, and those to withdraw, with -1, after the entries so far."""
+    wanted = survivors.select("seq", "run", F.lit(1).alias("change"))
+    undone = entries.select("seq", "run", F.when(F.col("withdrawn"), 1).otherwise(-1))
+    net = wanted.union(undone).groupBy("seq", "run").agg(F.sum("change").alias("change"))
+    return net.where(F.col("change") != 0)
+
+
 class PublishedLeads(BatchedTable):
-    """Scored leads by `seq`. A batch holds only the leads that it publishes and those that it `withdraws`.
+    """Scored leads by `seq`. A batch holds only the leads that it publishes, and marks for those that are `withdrawn`.
 
     A late row can unseat a published lead and thereby revive one that this lead had beaten, so who
     survives is decided again for whole runs. That takes just the few columns that the duplicate rules
@@ -22,39 +38,29 @@ class PublishedLeads(BatchedTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, f"{schema}, withdrawn BOOLEAN")
-        self._changes = ParquetTable(spark, f"{path}_changes")
+        # Working tables that every batch overwrites, so that a long-lived stream piles up no scratch files.
+        self._touched = ParquetTable(spark, f"{path}_work/touched_runs")
+        self._changes = ParquetTable(spark, f"{path}_work/changes")
 
     def refresh(self, raw: DataFrame, runs: DataFrame, batch_id: int) -> None:
         """Bring some runs in line with all `raw` leads so far, which may hold repeats.
 
         Both inputs have the cleaned run label as `run`.
         """
-        runs = runs.select("run").distinct()
+        runs = self._touched.overwrite(runs.select("run").distinct())
         labels = [row.run for row in runs.take(MAX_PUSHED_RUNS + 1)]
         if not labels:
             return
-
-        def of_runs(rows: DataFrame) -> DataFrame:
-            if len(labels) <= MAX_PUSHED_RUNS:
-                return rows.where(F.col("run").isin(labels))
-            return lookup(rows, runs, ["run"], "left_semi")
-
         # A repeated batch must not count its own first attempt, which it is about to replace.
         earlier = self._load([folder for number, folder in self._current_folders().items() if number < batch_id])
-        published = of_runs(earlier.withColumnRenamed("spin", "run"))
-        survivors = remove_duplicates(normalize_text(of_runs(raw)))
-        # Per lead: 1 if it should be published, less 1 if it is.
-        votes = survivors.select("seq", "run", F.lit(1).alias("change")).union(
-            published.select("seq", "run", F.when(F.col("withdrawn"), 1).otherwise(-1))
-        )
-        changes = self._changes.overwrite(
-            votes.groupBy("seq", "run").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
-        )
-        added = of_runs(raw).join(changes.where(F.col("change") > 0), "seq", "left_semi").distinct()
+        raw, earlier = (_of_runs(rows, runs, labels) for rows in (raw, earlier.withColumnRenamed("spin", "run")))
+
+        changes = self._changes.overwrite(_differences(remove_duplicates(normalize_text(raw)), earlier))
+        added = lookup(raw, changes.where(F.col("change") > 0), ["seq"], "left_semi").distinct()
         withdrawn = changes.where(F.col("change") < 0).withColumns({"spin": F.col("run"), "withdrawn": F.lit(True)})
         self.write(score_leads(normalize_text(added)).unionByName(withdrawn, allowMissingColumns=True), batch_id)
 
-    def _content(self, folders: list[str]) -> DataFrame:
+    def _content(self, folders: Sequence[str]) -> DataFrame:
         entries = self._load(folders)
         leads = entries.where(F.col("withdrawn").isNull()).drop("withdrawn")
         withdrawals = entries.where("withdrawn").groupBy("seq").agg(F.max("batch_id").alias("withdrawn_in"))

@@ -556,6 +556,26 @@ class BruteForce:
         merged = first_of_each(self._table("saved_leads", "seq") + tagged, lambda lead: lead["business_name"] or "")
         return [(number, lead.get("job_id"), *values) for number, lead, values in clean_and_rank(merged)]
 
+    @cached_property
+    def link_duplicate_leads(self):
+        leads, neighbours = self._table("raw_leads", "seq"), defaultdict(list)
+        for lead in leads:
+            email, phone = (lead["email"] or "").strip().lower(), re.sub("[^0-9]", "", lead["phone"] or "")
+            for contact in [email] * ("@" in email) + [phone] * (len(phone) >= 7):
+                neighbours[lead["seq"]].append(contact)
+                neighbours[contact].append(lead["seq"])
+        group_of = {}
+        for lead in leads:
+            waiting = [lead["seq"]]
+            while waiting:
+                node = waiting.pop()
+                if node not in group_of:
+                    group_of[node] = lead["seq"]
+                    waiting += neighbours[node]
+        groups = {lead["seq"]: group_of[lead["seq"]] for lead in leads}
+        sizes = Counter(groups.values())
+        return [(seq, group, sizes[group]) for seq, group in groups.items()]
+
     @cached_property
     def check_lead_files(self):
         found = []

@@ -111,7 +111,7 @@ def test_leads_are_published_only_once_their_run_has_succeeded(spark, arrive, fo
     assert step([], [event(1, 1, "run_done"), event(3, 1, "run_done")]) == [2]
     assert step([incoming(3, 1, "Late"), incoming(2, 1, "A"), incoming(4, 3, "Refused")], []) == [2, 3]
     runs = BackgroundRuns(spark, folder, jobs)
-    assert rows(runs.raw_leads.read(), "seq") == [1, 2, 3]
+    assert rows(runs.raw_leads(), "seq") == [1, 2, 3, 4]
     assert rows(runs.status.read(), "run_id", "progress_pct") == [(1, 100), (2, 0), (3, 100)]
     assert rows(runs.refused_jobs.read(), "job_id") == [3]
 
