@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.core.frames import is_small, will_be_broadcast
+from leadmill.core.frames import input_bytes, is_small, will_be_broadcast
 from leadmill.functions.evaluation import constant
 
 Columns = Sequence[Column | str]
@@ -15,6 +15,10 @@ Columns = Sequence[Column | str]
 # (spark.sql.optimizer.windowGroupLimitThreshold).
 MAX_TOP_ROWS = 1000
 
+# Input of this size has thousands of partitions, whose partial results are too many for one task to merge.
+TWO_STEP_BYTES = 256 << 30
+PARTITIONS_PER_MERGE = 512
+
 MAX_BROADCAST_KEYS = 1_000_000
 
 # A key is hot if it would fill more than half of an average shuffle partition, and has at least this many rows.
@@ -24,21 +28,34 @@ _SAMPLED_PER_HOT_KEY = 100
 _PIECES_PER_PARTITION = 8
 
 
-def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int, rank: str) -> DataFrame:
-    """The first `limit` rows of every key, numbered from 1 in the column `rank`.
+def merge_group() -> Column:
+    """A number shared by a few hundred input partitions, for merging their partial results in two steps."""
+    return F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE)
 
-    No map task sends more than `limit` rows of a key, so a hot key does not overload a reducer.
-    """
-    if not 1 <= limit <= MAX_TOP_ROWS:
-        raise ValueError(f"limit must lie between 1 and {MAX_TOP_ROWS}")
+
+def _ranked(rows: DataFrame, keys: Columns, order: Columns, limit: int, rank: str) -> DataFrame:
     # Phones, e-mails and URLs mostly begin alike. Sorting on a hash first spares the text comparisons.
     window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
 
 
 def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
-    """The first row of every key. `dropDuplicates` would keep an arbitrary one."""
-    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+    """The first row of every key, where `dropDuplicates` would keep any. A map task sends one row per key."""
+    return _ranked(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int, rank: str) -> DataFrame:
+    """The first `limit` rows of every key, numbered from 1 in the column `rank`.
+
+    No map task sends more than `limit` rows of a key. With very many tasks even those add up for a
+    hot key, so the best of each `merge_group` are picked first.
+    """
+    if not 1 <= limit <= MAX_TOP_ROWS:
+        raise ValueError(f"limit must lie between 1 and {MAX_TOP_ROWS}")
+    if input_bytes(rows) > TWO_STEP_BYTES:
+        grouped = rows.withColumn("_group", merge_group())
+        rows = _ranked(grouped, [*keys, "_group"], order, limit, rank).drop("_group", rank)
+    return _ranked(rows, keys, order, limit, rank)
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict:

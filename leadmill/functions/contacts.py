@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.text import any_of, contains_any, mentions_any, or_empty
 
-_LOCAL_CHARACTERS = "A-Za-z0-9._%+-"
-_DOMAIN = r"@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+# What counts as an e-mail address.
+EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
 # Jumps to the next '@' and backs up to the start of the word before it; an '@' that is not part of an
 # address gives an empty match. Searching for the address itself would start again from every letter
 # of every word, which is slow on any page and quadratic on long unbroken tokens.
-_NEXT_EMAIL = rf"\G(?>(?:[^@]*[^@{_LOCAL_CHARACTERS}])?)(?:([{_LOCAL_CHARACTERS}]++{_DOMAIN})|[^@]*@?)"
+_NEXT_EMAIL = rf"\G(?>(?:[^@]*[^@A-Za-z0-9._%+-])?)(?:({EMAIL_PATTERN})|[^@]*@?)"
 
 # Parts of sample addresses, and of those that site builders and error trackers leave in a page.
 EMAIL_BLOCKLIST = ("example", "domain", "email.com", "yourmail", "sentry", "wixpress", "squarespace")

@@ -16,9 +16,11 @@ from leadmill.core.scratch import materialize
 from leadmill.functions.text import any_of
 from leadmill.operators.saved import list_ids
 
+# The fields that a search looks in, and the columns that a list can be sorted by.
 SEARCH_FIELDS = ("business_name", "phone", "email", "website", "city")
 TEXT_SORT_KEYS = ("business_name", "phone", "email", "website", "priority")
 NUMBER_SORT_KEYS = ("lead_score", "contact_completeness")
+
 MIN_SCORE, MAX_SCORE = 0, 100
 DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE = 25, 500
 

@@ -1,9 +1,12 @@
-"""Cheap overviews of very large tables, from sketches and samples with known error."""
+"""Cheap overviews of very large tables, from sketches with known error.
+
+Sketches of the lead history are merged in two steps, so that no task gets one from every input partition.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.keyed import lookup
+from leadmill.core.keyed import lookup, merge_group
 from leadmill.functions.text import cleaned, trimmed
 from leadmill.functions.times import seconds_between
 
@@ -19,22 +22,15 @@ _COUNTED = {"names": "business_name", "emails": "email", "phones": "phone"}
 _SHARED_FIELDS = ("email", "phone", "website")
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Sketches are merged in two steps, so that no task has to merge one from every input partition.
-_PARTITIONS_PER_MERGE = 512
-
 
 def _value(name: str) -> Column:
     return F.nullif(cleaned(name), F.lit(""))
 
 
-def _with_merge_group(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("merge_group", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
-
-
 def distinct_contacts(raw: DataFrame, precision: int = HLL_PRECISION) -> DataFrame:
     """Rows and estimated distinct names, e-mails and phones, per country and for the `scope` 'all'."""
     sketches = (
-        _with_merge_group(raw.select("country", *_COUNTED.values()))
+        raw.withColumn("merge_group", merge_group())
         .groupBy(cleaned("country").alias("country"), "merge_group")
         .agg(
             F.count("*").alias("raw_rows"),
@@ -59,7 +55,7 @@ def frequent_contacts(raw: DataFrame, share: float = FREQUENT_SHARE) -> DataFram
     combine = F.expr(f"approx_top_k_combine(sketch, {tracked})")
     estimate = F.expr(f"approx_top_k_estimate(sketch, {reported})")
     return (
-        _with_merge_group(raw.select(*(_value(name).alias(name) for name in _SHARED_FIELDS)))
+        raw.select(merge_group().alias("merge_group"), *(_value(name).alias(name) for name in _SHARED_FIELDS))
         .unpivot("merge_group", list(_SHARED_FIELDS), "field", "contact")
         .where(F.col("contact").isNotNull())
         .groupBy("field", "merge_group")

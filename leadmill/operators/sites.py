@@ -105,8 +105,12 @@ def fill_contact_gaps(scored: DataFrame, site_pages: DataFrame, rules: ScoringRu
 
 
 def archive_copies(site_pages: DataFrame) -> DataFrame:
-    """The latest HTML of each URL with its file-safe `archive_key` and its SHA-256."""
-    latest = read_latest(site_pages, html=F.col("html"))
+    """The latest HTML of each URL with its file-safe `archive_key` and its SHA-256.
+
+    Captures are chosen first and then picked out by id, so the pages of a much-fetched URL never meet in one task.
+    """
+    chosen = read_latest(site_pages).select("page_id")
+    latest = site_pages.join(chosen, "page_id", "left_semi").select("url", "page_id", "fetched_at", "html")
     return latest.withColumns({"archive_key": archive_key(F.col("url")), "html_sha256": F.sha2("html", 256)})
 
 

@@ -18,18 +18,25 @@ CONTACTS = ("business_name", "phone", "website", "address", "instagram", "facebo
 LEAD = (*CONTACTS, "spin", "scraped_at")
 TEXT = (*LEAD, "business_type", "country")
 NETWORKS = ("instagram", "facebook", "linkedin")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
-NOT_A_CITY = re.compile(
-    "census|population|metropolitan|urban agglomeration|state|province|territory|district|region|wikipedia|citation"
-    "|reference|list of|municipal corporation|capital|country"
-)
-WALL = re.compile(
-    "before you continue|sign in|consent|google accounts|verify it's you|choose an account|we use cookies"
-)
-IMAGE = re.compile(r"(?i)\.(png|jpe?g|webp|svg|gif)$")
-PLACEHOLDER_EMAIL = re.compile(r"example|domain|email\.com|yourmail|sentry|wixpress|squarespace")
 NO_SITE = (None, "", "", "", "")
-MISSING = {"", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None"}
+
+# The address pattern and the word lists, written out again so that a slip in the library's copies shows.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
+PLACEHOLDER_EMAILS = ("example", "domain", "email.com", "yourmail", "sentry", "wixpress", "squarespace")
+IMAGES = (".png", ".jpg", ".jpeg", ".webp", ".svg", ".gif")
+NAMESPACES = ("File:", "Special:", "Category:", "Help:", "Wikipedia:", "Template:")
+NOT_CITIES = (
+    "census, population, metropolitan, urban agglomeration, state, province, territory, district, region, "
+    "wikipedia, citation, reference, list of, municipal corporation, capital, country"
+).split(", ")
+WALLS = (
+    "before you continue, sign in, consent, google accounts, verify it's you, choose an account, we use cookies"
+).split(", ")
+MISSING = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
+
+
+def holds(text, words):
+    return any(word in text for word in words)
 
 
 class Element:
@@ -240,7 +247,7 @@ class BruteForce:
             headed = [place for place, text in enumerate(table.pop(0, [])) if re.search("city|name|town", text.lower())]
             offers = (next(row[place] for place in (*headed[:1], 1, 0) if place < len(row)) for row in table.values())
             names = [n for n in dict.fromkeys(offers) if n and 3 <= len(n) <= 39 and not n.isdigit()]
-            names = [name for name in names if not NOT_A_CITY.search(name.lower())]
+            names = [name for name in names if not holds(name.lower(), NOT_CITIES)]
             if len(names) >= 5:
                 lists.setdefault(request, [(request, rank, name, table_no) for rank, name in enumerate(names, 1)])
         return [row for rows in lists.values() for row in rows]
@@ -336,8 +343,8 @@ class BruteForce:
             page["website"] = link.attributes.get("href", "") if link else ""
             signs = {
                 "consent_url": "consent.google" in (page["final_url"] or "").lower(),
-                "consent_title": WALL.search(page["title"].lower()),
-                "consent_name": WALL.search(page["business_name"].lower()),
+                "consent_title": holds(page["title"].lower(), WALLS),
+                "consent_name": holds(page["business_name"].lower(), WALLS),
             }
             page["verdict"] = next((name for name, applies in signs.items() if applies), "kept")
         return pages
@@ -373,7 +380,7 @@ class BruteForce:
             tree = parse_html(page["html"])
             page.update(hrefs=tree.hrefs(), title=text_of(tree.first("title")).strip())
             page["matches"] = EMAIL.findall(page["html"])
-            page["emails"] = sorted({m for m in page["matches"] if not IMAGE.search(m)})
+            page["emails"] = sorted({m for m in page["matches"] if not m.lower().endswith(IMAGES)})
         return sites
 
     @cached_property
@@ -383,7 +390,7 @@ class BruteForce:
             links = {}
             for href in page["hrefs"]:
                 links.setdefault(next((n for n in NETWORKS if n not in links and f"{n}.com" in href), None), href)
-            email = next((match for match in page["matches"] if not PLACEHOLDER_EMAIL.search(match.lower())), "")
+            email = next((match for match in page["matches"] if not holds(match.lower(), PLACEHOLDER_EMAILS)), "")
             found.append((url, page["page_id"], email, *(links.get(network, "") for network in NETWORKS)))
         return found
 
@@ -452,7 +459,7 @@ class BruteForce:
             (url, href, mentions)
             for url, page in self._sites.items()
             for href, mentions in Counter(page["hrefs"]).items()
-            if "/wiki/" in href and not re.search("(File|Special|Category|Help|Wikipedia|Template):", href)
+            if "/wiki/" in href and not holds(href, NAMESPACES)
         ]
 
     @cached_property

@@ -129,7 +129,7 @@ def as_if_large(spark):
     with (
         settings(spark, shuffled),
         patch.object(frames, "SMALL_INPUT_BYTES", 0),
-        patch.multiple(keyed, MIN_HOT_ROWS=2, MAX_BROADCAST_KEYS=0),
+        patch.multiple(keyed, MIN_HOT_ROWS=2, MAX_BROADCAST_KEYS=0, TWO_STEP_BYTES=0, PARTITIONS_PER_MERGE=2),
         patch.object(published, "MAX_PUSHED_RUNS", 0),
     ):
         yield

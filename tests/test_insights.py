@@ -12,7 +12,7 @@ from leadmill.plans.learning import learn_business_types, learn_lead_quality
 from leadmill.queries import insights
 from leadmill.sources.inputs import read_table
 from tests.brute_force import cleaned
-from tests.support import rows
+from tests.support import as_if_large, rows
 
 
 @pytest.fixture(params=["sf0.1", "awkward", "empty"])
@@ -38,7 +38,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 @pytest.mark.parametrize("partitions", [1, 9])
 def test_frequent_contacts_are_all_found_and_rare_ones_are_not(spark, data_dir, partitions):
-    found = rows(estimates.frequent_contacts(read_table(spark, data_dir, "raw_leads").repartition(partitions)))
+    with as_if_large(spark):
+        found = rows(estimates.frequent_contacts(read_table(spark, data_dir, "raw_leads").repartition(partitions)))
     for field in ("email", "phone", "website"):
         exact = Counter(filter(None, (cleaned(lead[field]) for lead in records(data_dir, "raw_leads"))))
         total = exact.total()
