@@ -42,8 +42,8 @@ def job_table(
     return materialize(spark.createDataFrame(rows, INPUT_TABLES["scrape_jobs"]))
 
 
-def validate_jobs(jobs: DataFrame) -> DataFrame:
-    """Every job with the first `error` that refuses it or, if it is `ok`, the label and start of its run."""
+@cache
+def _verdict() -> list[Column]:
     business_type, country, max_cities = F.col("business_type"), F.col("country"), F.col("max_cities")
     error = (
         F.when(business_type == "", "Business type is required")
@@ -51,21 +51,20 @@ def validate_jobs(jobs: DataFrame) -> DataFrame:
         .when(max_cities < 1, "Max cities must be at least 1")
         .when(max_cities > MAX_CITIES, f"Max cities must be at most {MAX_CITIES}")
     )
+    ok, started_at = error.isNull(), F.col("started_at")
+    label = F.format_string("%s in %s (%s)", business_type, country, to_minute(started_at))
+    run = F.when(ok, label).alias("spin"), F.when(ok, to_second(started_at)).alias("scraped_at")
+    return [ok.alias("ok"), error.alias("error"), *run]
+
+
+def validate_jobs(jobs: DataFrame) -> DataFrame:
+    """Every job with the first `error` that refuses it or, if it is `ok`, the label and start of its run."""
     as_understood = {
         "business_type": trimmed("business_type"),
         "country": trimmed("country"),
-        "max_cities": F.coalesce(max_cities, F.lit(DEFAULT_CITIES)),
+        "max_cities": F.coalesce("max_cities", F.lit(DEFAULT_CITIES)),
     }
-    ok, started_at = error.isNull(), F.col("started_at")
-    label = F.format_string("%s in %s (%s)", business_type, country, to_minute(started_at))
-    return jobs.withColumns(as_understood).select(
-        "job_id",
-        *as_understood,
-        ok.alias("ok"),
-        error.alias("error"),
-        F.when(ok, label).alias("spin"),
-        F.when(ok, to_second(started_at)).alias("scraped_at"),
-    )
+    return jobs.withColumns(as_understood).select("job_id", *as_understood, *_verdict())
 
 
 def valid_jobs(jobs: DataFrame) -> DataFrame:

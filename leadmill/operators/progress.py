@@ -3,6 +3,7 @@
 Events count in the order of `event_seq`, whatever their time or arrival, and may come repeatedly.
 """
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +36,7 @@ def _is(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
+@cache
 def _status_fields() -> dict[str, _Field]:
     starts_city, number = _is("city_start"), F.zeroifnull
     done = number("city_index").cast("double") - starts_city.cast("int")

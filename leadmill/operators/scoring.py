@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ def _is_filled(name: str) -> Column:
     return F.col(name) != ""
 
 
+@cache
 def presence_flags() -> dict[str, Column]:
     """'Yes' or 'No' for a website, an e-mail and any social link."""
     conditions = {

@@ -10,6 +10,7 @@ from leadmill.operators.browse import LeadFilter, LeadSort
 from leadmill.operators.saved import repair_leads
 from leadmill.plans.cleaning import score_files
 from leadmill.plans.delivery import export_leads
+from leadmill.queries.files import write_leads
 from leadmill.schemas import EXPORT_HEADERS, SCORED_HEADERS, TEXT_COLUMNS
 from leadmill.sources import lead_files
 from leadmill.sources.csv_output import read_csv, write_csv, write_scored
@@ -68,6 +69,12 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     assert [[first, last] for _, first, last in rows(read_csv(spark, tmp_path, schema), "n", "first", "last")] == texts
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "awkward_dir", "empty_dir"])
+def test_the_written_history_comes_back_unchanged(request, spark, data_root, folder):
+    data_dir = request.getfixturevalue(folder) if folder.endswith("_dir") else str(data_root / folder)
+    assert rows(write_leads(spark, data_dir)) == rows(read_table(spark, data_dir, "raw_leads").fillna(""))
+
+
 def test_an_export_keeps_its_order_across_files_and_replaces_the_last(spark, data_root, tmp_path):
     leads = repair_leads(read_table(spark, str(data_root / "sf0.01"), "saved_leads"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
