@@ -5,25 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.core.scratch import materialize
 
-def fill_forward(rows: DataFrame, key: str, position: str, columns: Sequence[str], block_size: int) -> DataFrame:
-    """Replace the nulls in `columns` by the last value at a lower `position`, a whole number unique per key.
 
-    Positions are cut into blocks that are filled independently, so no window over the rows is larger
-    than a block. What a block inherits comes from a second, much smaller pass over one row per block.
+def fill_forward(
+    rows: DataFrame,
+    key: str,
+    position: str,
+    columns: Sequence[str],
+    span: int,
+    block_size: int,
+    include_own: bool = True,
+) -> DataFrame:
+    """Set each of `columns` to its last non-null value up to the row's `position`, a whole number unique per key.
+
+    `span` is the distance between the lowest and the highest position. If it exceeds a block,
+    positions are cut into blocks that are filled independently. What a block inherits is the same
+    problem again, with one row per block, so every window stays about the size of a block.
     """
-    blocks = rows.withColumn("_block", F.call_function("div", F.col(position), F.lit(block_size)))
+    frame = (Window.unboundedPreceding, 0 if include_own else -1)
+    if span < block_size:
+        so_far = Window.partitionBy(key).orderBy(position).rowsBetween(*frame)
+        return rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+
+    block = f"{position}_block"
+    blocks = rows.withColumn(block, F.call_function("div", F.col(position), F.lit(block_size)))
     last_values = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col(position))).alias(name) for name in columns)
-    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in columns))
-    inherited = (
-        blocks.groupBy(key, "_block")
-        .agg(*last_values)
-        .select(key, "_block", carried.alias("_inherited"), F.count("*").over(earlier).alias("_earlier_blocks"))
-        .where(F.col("_earlier_blocks") > 0)
-    )
-    so_far = Window.partitionBy(key, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    summaries = blocks.groupBy(key, block).agg(*last_values)
+    before = fill_forward(materialize(summaries), key, block, columns, span // block_size + 1, block_size, False)
+    inherited = before.dropna("all", subset=list(columns)).select(key, block, F.struct(*columns).alias("_inherited"))
+
+    so_far = Window.partitionBy(key, block).orderBy(position).rowsBetween(*frame)
     filled = {
         name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), F.col("_inherited")[name]) for name in columns
     }
-    return blocks.join(inherited, [key, "_block"], "left").withColumns(filled).select(*rows.columns)
+    return blocks.join(inherited, [key, block], "left").withColumns(filled).select(*rows.columns)

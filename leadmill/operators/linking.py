@@ -18,23 +18,22 @@ def link_leads(raw: DataFrame) -> DataFrame:
     of contacts seen together, so a contact on a million leads adds no work to the search.
     """
     email, phone = F.lower(trimmed("email")), F.regexp_replace("phone", "[^0-9]+", "")
-    contacts = {
-        "email": F.when(F.col("email").contains("@"), email),
-        "phone": F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone),
-    }
-    leads = anchored = materialize(raw.withColumns(contacts).select("seq", *contacts))
-    for name in contacts:
-        holders = leads.groupBy(name).agg(F.min("seq").alias(f"first_{name}"), F.count(name).alias("holders"))
-        anchored = lookup(anchored, holders.where(F.col("holders") > 1).drop("holders"), [name])
-    anchors = ("first_email", "first_phone")
-    anchored = materialize(anchored.select("seq", F.greatest(*anchors).alias("high"), F.least(*anchors).alias("low")))
-
-    roots = connected_components(anchored.where(F.col("high") > F.col("low")).select("high", "low").distinct())
-    grouped = lookup(anchored.select("seq", F.col("low").alias("node")), roots, ["node"])
-    grouped = grouped.select("seq", F.coalesce("root", "node", "seq").alias("group_seq"))
-    sizes = grouped.groupBy("group_seq").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = lookup(grouped, sizes, ["group_seq"])
-    return sized.select("seq", "group_seq", F.coalesce("size", F.lit(1)).alias("group_size"))
+    contacts = F.array(F.when(F.col("email").contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone))
+    holdings = materialize(raw.select("seq", F.explode(contacts).alias("contact")).dropna())
+    shared = holdings.groupBy("contact").agg(F.min("seq").alias("first"), F.count("*").alias("holders"))
+    linked = materialize(
+        lookup(holdings, shared.where(F.col("holders") > 1), ["contact"], "inner")
+        .groupBy("seq")
+        .agg(F.max("first").alias("high"), F.min("first").alias("low"))
+    )
+
+    roots = connected_components(linked.where(F.col("high") > F.col("low")).select("high", "low").distinct())
+    rooted = lookup(linked.select("seq", F.col("low").alias("node")), roots, ["node"])
+    members = materialize(rooted.select("seq", F.coalesce("root", "node").alias("group_seq")))
+    sized = lookup(members, members.groupBy("group_seq").count(), ["group_seq"])
+    return raw.join(sized, "seq", "left").select(
+        "seq", F.coalesce("group_seq", "seq").alias("group_seq"), F.coalesce("count", F.lit(1)).alias("group_size")
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ def status_timeline(events: DataFrame, events_per_block: int = EVENTS_PER_BLOCK)
     # An error without a message must replace an earlier one, so it is carried inside an array.
     changes["error"] = F.when(fields["error"].is_set, F.array(fields["error"].value))
     steps = events.withColumns(changes).select("run_id", "event_seq", "ts", "event_type", *fields).distinct()
-    filled = fill_forward(steps, "run_id", "event_seq", list(fields), events_per_block)
+    lowest, highest = events.agg(F.zeroifnull(F.min("event_seq")), F.zeroifnull(F.max("event_seq"))).first()
+    filled = fill_forward(steps, "run_id", "event_seq", list(fields), highest - lowest, events_per_block)
     shown = {name: F.coalesce(name, F.lit(field.initial)) for name, field in fields.items()}
     return filled.withColumns(shown | {"error": F.col("error")[0]})
 
