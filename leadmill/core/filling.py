@@ -32,7 +32,7 @@ def fill_forward(
     blocks = rows.withColumn(block, F.call_function("div", F.col(position), F.lit(block_size)))
     last_values = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col(position))).alias(name) for name in columns)
     summaries = blocks.groupBy(key, block).agg(*last_values)
-    before = fill_forward(materialize(summaries), key, block, columns, span // block_size + 1, block_size, False)
+    before = fill_forward(materialize(summaries), key, block, columns, span // block_size, block_size, False)
     inherited = before.dropna("all", subset=list(columns)).select(key, block, F.struct(*columns).alias("_inherited"))
 
     so_far = Window.partitionBy(key, block).orderBy(position).rowsBetween(*frame)

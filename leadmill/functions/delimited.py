@@ -16,9 +16,10 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 
 
-def ends_inside_quotes(content: Column) -> Column:
-    """Whether the text was cut off in the middle of a quoted field."""
-    return content.contains('"') & ~content.rlike(rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n{_RECORD})*+\z")
+def is_well_formed(content: Column, max_fields: Column) -> Column:
+    """Whether every quoted field is closed and no record has more than `max_fields` fields."""
+    record = rf"{_FIELD}(?:,{_FIELD}){{0,%1$d}}+"
+    return F.rlike(content, F.format_string(rf"\A{_BYTE_ORDER_MARK}(?:{record}(?:\r?\n|\z))*+\z", max_fields - 1))
 
 
 def records(content: Column) -> Column:

@@ -198,7 +198,12 @@ def unescape(text: Column) -> Column:
         )
 
     decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0), decode), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    ampersand = F.lit("&amp;")
+    return (
+        F.when(~text.contains("&"), text)
+        .when(~F.replace(text, ampersand).contains("&"), F.replace(text, ampersand, F.lit("&")))
+        .otherwise(decoded)
+    )
 
 
 @cache

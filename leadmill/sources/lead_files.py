@@ -13,7 +13,7 @@ from leadmill.core.filesystem import exists
 from leadmill.core.frames import empty_frame
 from leadmill.core.numbering import number_rows
 from leadmill.core.scratch import materialize
-from leadmill.functions.delimited import ends_inside_quotes, raw_fields, records, unquote
+from leadmill.functions.delimited import is_well_formed, raw_fields, records, unquote
 from leadmill.functions.evaluation import computed, let
 from leadmill.functions.text import or_empty, strip, to_number
 from leadmill.operators.saved import repair_leads
@@ -41,16 +41,16 @@ def read_folder(spark: SparkSession, folder: str, kind: str = "raw") -> DataFram
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add each file's `status` ('ok', 'no_leads' or 'malformed'), `header` and the fields of its `records`."""
+    """Add each file's `status` ('ok', 'no_leads' or 'malformed'), its `header` names and the text of its `records`."""
     content, lines = F.col("content"), F.col("lines")
-    header = F.get(lines, 0)
+    header = raw_fields(or_empty(F.get(lines, 0)))
     status = (
-        F.when(ends_inside_quotes(content) | F.exists(lines, lambda line: F.size(line) > F.size(header)), "malformed")
+        F.when(~is_well_formed(content, F.size(header)), "malformed")
         .when(F.size(lines) > 1, "ok")
         .otherwise("no_leads")
     )
     parts = computed(status=status, header=F.transform(header, unquote), records=F.slice(lines, 2, F.size(lines)))
-    return files.withColumn("lines", F.transform(records(content), raw_fields)).select(*files.columns, parts)
+    return files.withColumn("lines", records(content)).select(*files.columns, parts)
 
 
 def check_files(parsed: DataFrame) -> DataFrame:
@@ -105,7 +105,8 @@ def _records(files: DataFrame, headers: Mapping[str, str], null_values: Sequence
     }
     return (
         files.withColumns(layout)
-        .select("file_id", *layout, F.posexplode("records").alias("index", "fields"))
+        .select("file_id", *layout, F.posexplode("records").alias("index", "record"))
+        .withColumn("fields", raw_fields(F.col("record")))
         .withColumn("values", values("places"))
         .select(
             "file_id",
@@ -138,6 +139,8 @@ def extra_cells(parsed: DataFrame, null_values: Sequence[str] = NULL_VALUES) ->
     is_numeric = F.forall("values", lambda value: value.isNull() | to_number(strip(value)).isNotNull())
     return (
         _accepted(parsed, "raw")
+        .where(F.size(_extra_names()) > 0)
+        .withColumn("records", F.transform("records", raw_fields))
         .withColumn("column_name", F.explode(_extra_names()))
         .withColumn("place", _place(F.col("column_name")))
         .select("file_id", "column_name", values.alias("values"))

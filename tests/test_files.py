@@ -55,6 +55,13 @@ def test_random_text_splits_as_in_python(spark):
     ]
 
 
+def test_a_long_file_with_long_fields_is_read_whole(spark):
+    content = "business_name,address\n" + 'A,"x"\r\n' * 100_000 + 'Last,"' + 'say ""hi""\n' * 100_000 + '"'
+    files = frame(spark, "lead_files", [dict(kind="raw", content=content)])
+    records = lead_files.raw_records(lead_files.parse_files(files))
+    assert rows(records.where("business_name = 'Last'"), "row_no", "address") == [(100_001, 'say "hi"\n' * 100_000)]
+
+
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
     chance = random.Random(2)
     pieces = ["a", " ", "\t", ",", '"', "\n", "\r", "\r\n", "\\", "#", "🏠", BOM, "007", "nan", "\0"]

@@ -90,7 +90,7 @@ def test_the_contact_extractors_differ_as_intended(spark):
 def test_entities_decode_as_in_python(spark):
     values = [f"&{name} " for name in html.entities.html5]
     values += [f"&#{code};&#x{code:X};" for code in (0, 10, 39, 128, 129, 150, 160, 0xD800, 0x1F3E0, 0x110000, 10**30)]
-    values += ["&amp;lt;", "&#0000065x", "&", "&;", "&#;", "&#x;", "&nosuch;", "a && b", ""]
+    values += ["&amp;lt;", "&&amp;amp;", "&#0000065x", "&", "&;", "&#;", "&#x;", "&nosuch;", "a && b", ""]
     assert evaluate(spark, markup.unescape, values) == [html.unescape(value) for value in values]
 
 
