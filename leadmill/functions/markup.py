@@ -95,14 +95,6 @@ def first_content(html: Column, tag: Tag) -> Column:
     return F.regexp_extract(html, rf"\A{_up_to(tag.start)}<{_ATTRIBUTES}>({_up_to(tag.end)})", 1)
 
 
-def excerpt(html: Column, *tags: Tag) -> Column:
-    """Just these elements, which cannot nest, so that a long page is walked once for many questions."""
-    wanted = "|".join(tag.start for tag in tags)
-    element = "|".join(rf"(?=(?i:{tag.name}){_NAME_END}){_ATTRIBUTES}{_up_to(tag.end)}" for tag in tags)
-    pattern = rf"\G{_up_to(wanted)}(<(?:{element}){_MARKUP}?|\z)"
-    return F.array_join(F.regexp_extract_all(html, F.lit(pattern), 1), "")
-
-
 def first_tag(html: Column, tag: Tag) -> Column:
     """The start tag of the first such element, or ''."""
     return F.regexp_extract(html, rf"\A{_up_to(tag.start)}(<{_ATTRIBUTES}>)", 1)

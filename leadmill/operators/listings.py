@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.core.keyed import first_per_key, lookup
-from leadmill.functions.evaluation import let
-from leadmill.functions.markup import Tag, attribute_values, excerpt, first_content, first_tag, unescape, without_markup
+from leadmill.functions.markup import Tag, attribute_values, first_content, first_tag, unescape, without_markup
 from leadmill.functions.text import any_of, mentions_any, strip
 from leadmill.schemas import LISTING_COLUMNS
 
@@ -59,7 +58,7 @@ def _facts(html: Column) -> Column:
 @cache
 def _findings() -> dict[str, Column]:
     html = F.col("html")
-    return {"names": _names(html), "facts": let(excerpt(html, _PHONE, _ADDRESS, _WEBSITE), _facts)}
+    return {"names": _names(html), "facts": _facts(html)}
 
 
 @cache
