@@ -74,8 +74,9 @@ def _resume(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
 
 
 def _batch(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
-    """Harvest the table of jobs into the saved list, keeping every business name once."""
-    jobs, saved = _table(store, args, "scrape_jobs"), _table(store, args, "saved_leads")
+    """Harvest the table of jobs into the scored list, or at first the saved list, keeping every name once."""
+    jobs = _table(store, args, "scrape_jobs")
+    saved = store.lead_list() if store.scored_leads.exists() else _table(store, args, "saved_leads")
     outcome = harvest.run_batch(jobs, read_captures(store.spark, args.data), saved, store, _options(args))
     return _report(outcome.cleaning)
 

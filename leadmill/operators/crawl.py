@@ -46,7 +46,7 @@ def crawl_depths(
     targets = F.array_distinct(F.transform("links", lambda link: resolve(link, url)))
     pages = materialize(_article_links(site_pages, wanted, unwanted).select("url", targets.alias("targets")))
     starts = pages.where(~contains_any(url, wanted)).select("url")
-    links = pages.select(url.alias("parent"), F.explode("targets").alias("url")).where(url != F.col("parent"))
+    links = pages.select(url.alias("parent"), F.explode("targets").alias("url")).dropna()
     captured = pages.select("url", F.lit(True).alias("captured"))
     return (
         breadth_first(starts, links)

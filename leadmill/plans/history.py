@@ -51,7 +51,7 @@ def import_ledger(lines: DataFrame, store: LeadStore) -> None:
 def record_finished_cities(events: DataFrame, store: LeadStore) -> DataFrame:
     """Bring the stored ledger up to date with progress events, and return it.
 
-    The ledger holds only unfinished jobs, so all of it is tidied up and written again.
+    The ledger is small beside the leads, so all of it is tidied up and written again.
     """
     ledger = store.ledger.read()
     store.ledger.upsert(apply_events(ledger, events), clear=ledger)

@@ -57,7 +57,8 @@ def refresh_contacts(
     """Fill gaps in the store's scored leads from their websites; return all with `fields_filled` and `old_score`.
 
     One better score moves the ids of all leads that it overtakes, so the table is ranked and written
-    anew, unless nothing has changed. Leads with equal scores keep their order.
+    anew, unless nothing has changed. Leads with equal scores keep their order. The raw history is
+    not changed, so run this after every cleaning.
     """
     refreshed = fill_contact_gaps(scored, known_pages(site_pages, store), rules).withColumnRenamed("id", "old_id")
     ranked = rank_by_score(refreshed, ["old_id"])

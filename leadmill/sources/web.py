@@ -10,6 +10,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,15 +29,29 @@ _PAYLOAD_FACTS = ["chunk_no", "payload_id", "total_leads"]
 _RECEIPT = "chunk_no BIGINT, payload_id STRING, total_leads BIGINT, status INT, outcome STRING"
 
 
+class _RefuseRedirects(urllib.request.HTTPRedirectHandler):
+    """A redirected POST would lose its body, hand the secret to another host and still look delivered."""
+
+    def redirect_request(self, *details) -> None:
+        return None
+
+
+@cache
+def _opener(method: str) -> urllib.request.OpenerDirector:
+    return urllib.request.build_opener(*([_RefuseRedirects] if method == "POST" else []))
+
+
 def _exchange(request: urllib.request.Request, timeout: float) -> tuple[int, str]:
     if request.type not in ("http", "https"):
         raise ValueError(f"not a web address: {request.full_url}")
     try:
-        response = urllib.request.urlopen(request, timeout=timeout)
+        response = _opener(request.get_method()).open(request, timeout=timeout)
     except urllib.error.HTTPError as error_page:
         response = error_page
     except urllib.error.URLError as error:
-        raise error.reason if isinstance(error.reason, TimeoutError) else error from None
+        if isinstance(error.reason, TimeoutError):
+            raise error.reason from None
+        raise
     with response:
         return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
 
@@ -53,7 +68,7 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class Webhook:
-    """Where payloads go. `connections` is how many are in flight at once."""
+    """Where payloads go. `connections` limits how many are in flight at once; by default each task sends one."""
 
     url: str
     secret: str | None = field(default=None, repr=False)
@@ -105,15 +120,16 @@ def fetch_pages(
     def fetch(url: str) -> tuple[int | None, str | None]:
         try:
             status, html = fetcher(url, timeout)
+            return int(status), html
         except Exception:
             return None, None
-        return status, html
 
     def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Pages are far larger than their addresses, so they are handed back a few hundred at a time.
         step = per_task * 32
         with ThreadPoolExecutor(per_task) as pool:
             for rows in (batch.iloc[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+                # All threads draw from one iterator, so a slow site holds up only the thread that drew it.
                 waiting = iter(rows["url"].tolist())
                 shares = pool.map(lambda urls: {url: fetch(url) for url in urls}, [waiting] * per_task)
                 pages = {url: page for share in shares for url, page in share.items()}

@@ -29,8 +29,15 @@ def test_from_a_typed_in_job_to_an_export(run, store, awkward_dir, tmp_path, cap
     assert names == ["Business Name", "Iron Gym", "Golf Club"]
 
 
+@pytest.mark.parametrize(("command", "table"), [("batch", "job_report"), ("prospect", "prospects")])
+def test_a_command_fills_its_table(run, store, awkward_dir, command, table):
+    assert run(command, "--data", awkward_dir) == 0
+    assert not store.table(table).read().isEmpty()
+
+
 def test_exit_statuses(run, empty_dir, tmp_path):
     assert run("clean") == 3
+    assert run("resume", "--data", empty_dir) == 3
     assert run("publish") == 3
     assert run("score-files", tmp_path / "nowhere", tmp_path / "out") == 3
     assert run("harvest", "gym", "--data", empty_dir) == 1

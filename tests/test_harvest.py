@@ -107,6 +107,13 @@ def test_a_batch_takes_a_list_and_reports_on_every_job(captures, store):
     for table in (store.table("merged_leads"), store.scored_leads):
         assert rows(table.read(), "business_name", "country") == [("Iron Gym", "velmora"), ("Only - Title", "velmora")]
 
+    harvest.run_batch([("gym", "velmora", 2)], captures, store.lead_list(), store, HarvestOptions(share_searches=True))
+    assert rows(store.scored_leads.read(), "business_name", "origin") == [
+        (ODD_NAME, "job"),
+        ("Iron Gym", "saved"),
+        ("Only - Title", "saved"),
+    ]
+
 
 def test_quick_mode_reads_only_the_first_links(spark, captures):
     jobs = valid_jobs(job_table(spark, [("gym", "velmora")], first_job_id=1))

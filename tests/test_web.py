@@ -1,12 +1,12 @@
 """Payloads, their delivery and fetching. Endpoints, secrets and pages are made up; no network is used."""
 
+import email
 import io
 import json
 import urllib.error
 import urllib.request
 import urllib.response
 import uuid
-from email.message import Message
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,19 +139,23 @@ def test_prospecting_again_leaves_one_archived_copy_per_url(spark, store):
     assert rows(store.table("prospects").read(), "message") == ["Hi A"]
 
 
-def test_the_standard_clients_return_error_pages_and_raise_timeouts(monkeypatch):
-    def urlopen(request, timeout):
+def test_the_standard_clients(monkeypatch):
+    def answer(handler, request):
         if request.host == "slow.test":
             raise urllib.error.URLError(TimeoutError())
-        if request.host == "gone.test":
-            raise urllib.error.HTTPError(request.full_url, 404, "", Message(), io.BytesIO(b"gone"))
-        status = 201 if request.data else 200
-        return urllib.response.addinfourl(io.BytesIO("é".encode()), Message(), request.full_url, status)
-
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert http_get("https://up.test/", 1) == (200, "é")
-    assert http_get("https://gone.test/", 1) == (404, "gone")
+        status = {"gone.test": 404, "moved.test": 302}.get(request.host, 201 if request.data else 200)
+        headers = email.message_from_string("Location: https://up.test/\nContent-Type: text/html; charset=latin-1")
+        body = io.BytesIO(f"é {request.host}".encode("latin-1"))
+        response = urllib.response.addinfourl(body, headers, request.full_url, status)
+        response.msg = "made up"
+        return response
+
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", answer)
+    assert http_get("https://moved.test/", 1) == (200, "é up.test")
+    assert http_get("https://gone.test/", 1) == (404, "é gone.test")
     assert http_post("https://up.test/", "{}", {}, 1) == 201
+    assert http_post("https://moved.test/", "{}", {}, 1) == 302
     with pytest.raises(TimeoutError):
         http_post("https://slow.test/", "{}", {}, 1)
     with pytest.raises(ValueError, match="not a web address"):
