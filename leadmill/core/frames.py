@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Input below this size is read by a few tasks at most, and cannot overload one however it is shuffled.
-SMALL_INPUT_BYTES = 16 << 20
+# Spark reads at least this much of a file per task. Less input cannot overload a task however it is shuffled.
+SMALL_INPUT_BYTES = 4 << 20
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -17,9 +17,9 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so little input that precautions for scale would only cost time."""
-    return input_bytes(rows) < SMALL_INPUT_BYTES
+def is_small(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether the rows come from so little input that Spark would read it with just that many tasks."""
+    return input_bytes(rows) < SMALL_INPUT_BYTES * tasks
 
 
 def will_be_broadcast(table: DataFrame) -> bool:

@@ -58,7 +58,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     tasks = min(spark.sparkContext.defaultParallelism, input_bytes(table) // _MIN_TASK_BYTES)
-    return table.repartition(tasks, table.columns[0]) if tasks > 1 and is_small(table) else table
+    return table.repartition(tasks, table.columns[0]) if tasks > 1 and is_small(table, tasks=4) else table
 
 
 def read_captures(spark: SparkSession, data_dir: str) -> Captures:
