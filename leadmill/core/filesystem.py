@@ -1,6 +1,6 @@
 """The few questions that jobs ask of a file system, put to Hadoop so that any scheme works."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Writer options that leave a _SUCCESS file behind a finished write, also where the cluster's default is not to.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -34,18 +34,24 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return [child.getName() for child in children if system.exists(child.suffix("/_SUCCESS"))]
 
 
-def discard_checkpoint_at_exit(checkpointed: DataFrame) -> None:
-    """Have the files of a checkpoint that was just made go away when the application ends. Spark would leave them."""
-    path = checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    system, location = _open(checkpointed.sparkSession, path)
-    system.deleteOnExit(location)
+class OwnFolder:
+    """A folder that this application has just made. It goes away when the application ends, at the latest."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _open(spark, path)
+        self._system.deleteOnExit(self._location)
 
-def create_session_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a new folder under `parent` that goes away when the application ends."""
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
+def create_session_folder(spark: SparkSession, parent: str, name: str) -> OwnFolder:
+    """Make a new folder under `parent`."""
     path = f"{parent.rstrip('/')}/{name}"
     system, location = _open(spark, path)
     if system.exists(location) or not system.mkdirs(location):
         raise FileExistsError(f"cannot make a new folder at {path}")
-    system.deleteOnExit(location)
-    return path
+    return OwnFolder(spark, path)

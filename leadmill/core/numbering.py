@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.core.keyed import Columns, lookup
-from leadmill.core.scratch import checkpoint, materialize
+from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.evaluation import constant
 
 # `monotonically_increasing_id` keeps the row's place in its low 33 bits and the partition above them.
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Columns, name: str, start: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, order: Columns, name: str, start: int = 0, scratch: Scratch | None = None) -> DataFrame:
     """Sort by `order`, which must have no ties, and count the rows from `start` in a new column.
 
     The range partitions of the sort are balanced over the whole sort key, so a common leading
     value is spread over many of them. They are checkpointed, which fixes every row's place even
     if executors are lost, and each is then shifted by the sizes of those before it. Only these
-    sizes, one number per partition, are collected. The result stays in sorted order.
+    sizes, one number per partition, are collected. The result stays in sorted order, and can be
+    read until `scratch` is freed.
     """
-    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = (scratch or Scratch()).checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)

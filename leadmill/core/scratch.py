@@ -2,10 +2,31 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.core.filesystem import create_session_folder, discard_checkpoint_at_exit
+from leadmill.core.filesystem import OwnFolder, create_session_folder
+
+# Once rows are stored, nothing reads the shuffles behind them. Spark would keep those until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that hold for the length of a with block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -15,31 +36,63 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="leadmill-")
+        folder = _new_folder(spark, tempfile.gettempdir()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _new_folder(spark: SparkSession, parent: str) -> OwnFolder:
+    return create_session_folder(spark, parent, f"leadmill-{uuid.uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return create_session_folder(spark, checkpoint_folder(spark), f"leadmill-{uuid.uuid4().hex}")
+    return _new_folder(spark, checkpoint_folder(spark)).path
+
+
+class Scratch:
+    """Intermediate results that can be freed before the application ends. A with block frees all of them."""
+
+    def __init__(self):
+        self._stored: list[tuple[DataFrame, OwnFolder]] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.keep_only()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now and read them back from Parquet.
+
+        Later readers prune columns, and joins are planned with the true size instead of an estimate.
+        """
+        spark = rows.sparkSession
+        folder = _new_folder(spark, checkpoint_folder(spark))
+        with session_settings(spark, _FREE_SHUFFLES):
+            rows.write.parquet(f"{folder.path}/rows")
+        stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        self._stored.append((stored, folder))
+        return stored
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, keeping their partitions and the order within each."""
+        checkpoint_folder(rows.sparkSession)
+        stored = rows.checkpoint()
+        path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._stored.append((stored, OwnFolder(rows.sparkSession, path)))
+        return stored
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Free everything that was stored through this object, except the given results."""
+        kept = {id(rows) for rows in needed}
+        for rows, folder in self._stored:
+            if id(rows) not in kept:
+                folder.remove()
+        self._stored = [(rows, folder) for rows, folder in self._stored if id(rows) in kept]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and read them back from Parquet.
-
-    Later readers prune columns, and joins are planned with the true size instead of an estimate.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, keeping their partitions and the order within each."""
-    checkpoint_folder(rows.sparkSession)
-    checkpointed = rows.checkpoint()
-    discard_checkpoint_at_exit(checkpointed)
-    return checkpointed
+    """`Scratch.materialize`, for rows that are needed until the application ends."""
+    return Scratch().materialize(rows)

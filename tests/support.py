@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 
 import leadmill.queries
 from leadmill.core import frames, keyed
+from leadmill.core.scratch import session_settings
 from leadmill.schemas import INPUT_TABLES
 from leadmill.streaming import published
 
@@ -106,28 +107,12 @@ STATEMENTS = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    """Session settings that hold for the length of a with block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def as_if_large(spark):
     """Send small tables down the paths that large ones take: salting, many partitions and no broadcasts."""
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with (
-        settings(spark, shuffled),
+        session_settings(spark, shuffled),
         patch.object(frames, "SMALL_INPUT_BYTES", 0),
         patch.multiple(keyed, MIN_HOT_ROWS=2, MAX_BROADCAST_KEYS=0, TWO_STEP_BYTES=0, PARTITIONS_PER_MERGE=2),
         patch.object(published, "MAX_PUSHED_RUNS", 0),

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from leadmill.core.scratch import session_settings
 from leadmill.operators.browse import LeadFilter, LeadSort
 from leadmill.operators.saved import repair_leads
 from leadmill.plans.cleaning import score_files
@@ -17,7 +18,7 @@ from leadmill.sources.csv_output import read_csv, write_csv, write_scored
 from leadmill.sources.inputs import read_table
 from tests.awkward import BOM
 from tests.brute_force import parse_csv
-from tests.support import frame, rows, settings
+from tests.support import frame, rows
 
 
 def written(folder):
@@ -84,7 +85,7 @@ def test_the_written_history_comes_back_unchanged(request, spark, data_root, fol
 
 def test_an_export_keeps_its_order_across_files_and_replaces_the_last(spark, data_root, tmp_path):
     leads = repair_leads(read_table(spark, str(data_root / "sf0.01"), "saved_leads"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         exported = export_leads(leads, tmp_path, LeadFilter(min_score=40), LeadSort("business_name", "asc"))
     header, records = written(tmp_path)
     assert len(list(tmp_path.glob("*.csv"))) > 1

@@ -9,16 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadmill.core import keyed
+from leadmill.core.graphs import connected_components
 from leadmill.core.keyed import lookup
 from leadmill.core.numbering import number_rows, number_within
+from leadmill.core.scratch import session_settings
 from leadmill.operators import cleaning, progress, requests, sites
 from leadmill.operators.crawl import breadth_first
-from leadmill.operators.linking import connected_components
 from leadmill.operators.listings import listing_outcomes
 from leadmill.operators.searches import latest_feeds
 from leadmill.queries import dashboard, dashboard_sql, progress_sql, streams_sql
 from leadmill.sources.inputs import read_table
-from tests.support import as_if_large, assert_same_rows, final_plan, frame, rows, run_sql, settings
+from tests.support import as_if_large, assert_same_rows, final_plan, frame, rows, run_sql
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -58,7 +59,7 @@ def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
 
 
 def test_numbering_spreads_a_hot_sort_key(spark, crowded):
-    with settings(spark, MANY_PARTITIONS):
+    with session_settings(spark, MANY_PARTITIONS):
         numbered = number_rows(crowded, [F.desc("key"), "id"], "number", start=1)
         within = number_within(crowded, "key", [F.desc("id")], "number")
     expected = sorted(range(90_000), key=lambda number: (-number if number % 3 else 0, number))
@@ -120,7 +121,7 @@ def test_a_timeline_cut_into_small_blocks_is_the_same(spark, data_dir):
 def test_deep_pages_and_more_requests_than_one_scan_takes(spark, data_dir, monkeypatch):
     monkeypatch.setattr(requests, "REQUESTS_PER_SCAN", 10)
     monkeypatch.setattr(requests, "MAX_TOP_ROWS", 30)
-    with settings(spark, MANY_PARTITIONS):
+    with session_settings(spark, MANY_PARTITIONS):
         pages = dashboard.serve_lead_pages(spark, data_dir).collect()
     assert_same_rows(pages, run_sql(dashboard_sql.SERVE_LEAD_PAGES, data_dir)[1])
 

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from leadmill.core.keyed import first_per_key
-from leadmill.core.scratch import checkpoint_folder, materialize
+from leadmill.core.scratch import Scratch, checkpoint_folder, materialize, session_settings
 from leadmill.sources.tables import BatchedTable, KeyedTable, ParquetTable
-from tests.support import frame, rows, settings
+from tests.support import frame, rows
 
 SCHEMA = "key STRING, value INT"
 
@@ -50,12 +50,22 @@ def test_adding_new_rows_twice_adds_them_once(spark, tmp_path):
 
 
 def test_scratch_files_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             files = materialize(spark.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_scratch_is_freed_as_soon_as_it_is_not_needed(spark):
+    with Scratch() as scratch:
+        first, second = (scratch.materialize(spark.range(3)) for _ in range(2))
+        files = [Path(stored.inputFiles()[0].removeprefix("file:")) for stored in (first, second)]
+        scratch.keep_only(second)
+        assert [file.exists() for file in files] == [False, True]
+        assert second.count() == 3
+    assert not files[1].exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
