@@ -75,7 +75,8 @@ def dedup_lines(
     with Scratch() as scratch:
         occurrences = scratch.materialize(fingerprint_lines(numbered).drop("line"))
         place = F.struct("document", "number")
-        lines = scratch.materialize(occurrences.groupBy(*_LINE).agg(F.min(place).alias("first"), F.count("*").alias("n")))
+        distinct = occurrences.groupBy(*_LINE).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        lines = scratch.materialize(distinct)
         candidates = _candidates(lines, texts, closeness.max_bits, scratch)
         roots = _similar_groups(candidates, closeness, slice_lines, scratch)
 
@@ -175,7 +176,8 @@ def _candidates(lines: DataFrame, texts: DataFrame, max_bits: int, scratch: Scra
         ["fingerprint"],
         "inner",
     )
-    listed = wanted.groupBy("document").agg(F.collect_list(F.struct(*_LINE, "number", "neighbourhoods")).alias("wanted"))
+    entries = F.collect_list(F.struct(*_LINE, "number", "neighbourhoods"))
+    listed = wanted.groupBy("document").agg(entries.alias("wanted"))
 
     def with_text(split: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("line", split[entry["number"]]))

@@ -122,4 +122,4 @@ def _sweep(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray, scratch: Scr
         }
     )
     left = (F.max("whole") - F.sum("used")).alias("size")
-    return matched.groupBy("is_gap", "id").agg(left, F.max("tie").alias("tie"), F.max("sequence_id").alias("sequence_id"))
+    return matched.groupBy("is_gap", "id").agg(left, *(F.max(name).alias(name) for name in ("tie", "sequence_id")))

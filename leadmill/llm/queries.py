@@ -128,7 +128,7 @@ def with_word_count(docs: DataFrame) -> DataFrame:
 
 
 def draw_weighted_mix(sized: DataFrame) -> tuple[DataFrame, dict[mixing.Source, tuple[int, Fraction]]]:
-    """A mix as large as the corpus, whose sources take turns at the `SOURCE_WEIGHTS`, and each one's size and target."""
+    """A mix as large as the corpus, with the `SOURCE_WEIGHTS` dealt in turn, and each source's size and target."""
     patterns = mixing.membership_patterns(sized)
     sizes = mixing.source_sizes(patterns)
     targets = mixing.share_budget(sizes, dict(zip(sizes, cycle(SOURCE_WEIGHTS))), sum(sizes.values()), MAX_EPOCHS)
@@ -146,9 +146,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "target": pa.array([float(target) for _, target in plan.values()], pa.float64()),
     }
     by_source = F.broadcast(spark.createDataFrame(pa.table(figures)))
-    copies = F.size("drawn_for")
+    taken = F.size("drawn_for") * F.col("size")
     return mixed.join(by_source, F.col("source").eqNullSafe(F.col("planned"))).select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), "source", copies.alias("copies")
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source"
     )
 
 

@@ -151,7 +151,7 @@ def _lowest(kind: np.dtype) -> int | float:
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFrame:
-    named = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).cast(f"array<{kind}>").alias("vector"))
+    named = rows.select(column(id_col).cast("long"), column(vector_col).cast(f"array<{kind}>")).toDF("id", "vector")
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value.cast("double"))
     return named.where(F.col("id").isNotNull() & (square < (9.2e18 if kind == "long" else 1e300)))
 

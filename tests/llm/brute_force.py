@@ -6,6 +6,7 @@ import re
 import string
 from collections import Counter
 from itertools import combinations
+from operator import mul
 
 import xxhash
 
@@ -106,7 +107,9 @@ def line_dedup(documents, fingerprints, closeness):
 def license_mentions(text):
     found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(text))
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    places = [(at, label) for label, run in phrases.items() for at in range(len(found)) if found[at : at + len(run)] == run]
+    places = [
+        (at, label) for label, run in phrases.items() for at in range(len(found)) if found[at : at + len(run)] == run
+    ]
     starts = [at for at, _ in places]
     labels = ",".join(sorted({label for _, label in places}))
     return len(found), len(places), min(starts, default=None), max(starts, default=None), labels
@@ -114,7 +117,7 @@ def license_mentions(text):
 
 def top_inner_products(queries, corpus, k):
     for query_id, query in queries:
-        scored = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in corpus if vec_id != query_id]
+        scored = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in corpus if vec_id != query_id]
         for place, (score, vec_id) in enumerate(sorted(scored)[:k], 1):
             yield query_id, place, vec_id, -score
 

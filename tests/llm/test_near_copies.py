@@ -29,8 +29,8 @@ def test_bit_slices_find_exactly_the_close_pairs(radius):
     values = clustered_fingerprints(random.Random(radius), 330)
     stops = np.repeat([1, 64, 200, 330], [1, 63, 136, 130])
     found = [pair for left, right in hamming.close_pairs(values, stops, radius) for pair in zip(left, right)]
-    pairs = ((i, j) for i, j in combinations(range(330), 2) if j < stops[i])
-    assert sorted(found) == [(i, j) for i, j in pairs if brute_force.bits_apart(int(values[i]), int(values[j])) <= radius]
+    known, pairs = values.tolist(), ((i, j) for i, j in combinations(range(330), 2) if j < stops[i])
+    assert sorted(found) == [(i, j) for i, j in pairs if brute_force.bits_apart(known[i], known[j]) <= radius]
 
 
 def test_crowded_buckets_are_split_without_losing_a_link(spark, monkeypatch):
