@@ -103,16 +103,17 @@ def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def bit_counts(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each stretch between two offsets, how many of its hashes have each of the 64 bits set.
+def bit_counts(hashes: np.ndarray, offsets: np.ndarray, weights: np.ndarray = np.uint64(1)) -> np.ndarray:
+    """For each stretch between two offsets, how many of its hashes have each of the 64 bits set, by small weights.
 
     Eight bits are counted at once, in the bytes of one sum, over parts too short for a byte to overflow.
     """
-    parts = -(-np.diff(offsets) // 255)
-    starts = ranges(offsets[:-1], parts, 255)
+    part_size = 255 // int(weights.max(initial=1))
+    parts = -(-np.diff(offsets) // part_size)
+    starts = ranges(offsets[:-1], parts, part_size)
     partial = np.zeros((len(starts), 8, 8), np.uint8)
     for bit in range(8):
-        sums = np.add.reduceat((hashes >> bit) & _LOW_BIT_OF_EACH_BYTE, starts)
+        sums = np.add.reduceat(((hashes >> bit) & _LOW_BIT_OF_EACH_BYTE) * weights, starts)
         partial[:, :, bit] = sums.astype("<u8").view(np.uint8).reshape(-1, 8)
     counts = np.zeros((len(parts), 64), np.int64)
     counts[parts > 0] = np.add.reduceat(partial.reshape(-1, 64), offsets_of(parts)[:-1][parts > 0], dtype=np.int64)

@@ -18,10 +18,11 @@ from leadmill.functions.evaluation import let
 from leadmill.llm.arrays import (
     binary_array,
     bit_counts,
+    byte_words,
     flat_bytes,
-    gram_hashes,
     majority_bits,
     mix,
+    offsets_of,
     ranges,
     run_offsets,
     whole_groups,
@@ -29,11 +30,12 @@ from leadmill.llm.arrays import (
 from leadmill.llm.documents import annotate, column, document_key, wrapped
 from leadmill.llm.hamming import linked_groups, neighbourhoods
 
-GRAM_BYTES = 4
+# A line's features are its words, weighted by length up to this. The short words that all lines of a language share
+# would otherwise pull their fingerprints together, and chance candidates would grow with the square of the corpus.
+MAX_WORD_WEIGHT = 8
 
-# Grams count as different ones in each stretch of this many bytes. Otherwise all very long lines of a
-# language would come close to one fingerprint, that of its commonest grams.
-STRETCH_BYTES = 512
+# For the same reason, a word counts as a different one in each stretch of this many bytes of a very long line.
+STRETCH_BYTES = 1024
 
 SLICE_LINES = 1024
 
@@ -70,7 +72,7 @@ def dedup_lines(
     lines is empty. A null id ranks last. Rows equal in id and text are one document and come back alike.
     """
     keyed = docs.select(document_key(id_col, text_col), wrapped(docs, ["removed_lines"]))
-    texts = docs.select(document_key(id_col, text_col), column(text_col).alias("text"))
+    texts = docs.select(document_key(id_col, text_col), F.make_valid_utf8(column(text_col)).alias("text"))
     numbered = texts.select("document", F.posexplode(_split(F.col("text"))).alias("number", "line"))
     with Scratch() as scratch:
         occurrences = scratch.materialize(fingerprint_lines(numbered).drop("line"))
@@ -100,18 +102,10 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
 
     def describe(batch: pa.Array) -> list:
         data, offsets = _normalised(batch)
-        lengths = np.diff(offsets)
-        hashes, totals = gram_hashes(data, GRAM_BYTES), np.maximum(lengths - GRAM_BYTES + 1, 0)
-        beyond = np.maximum(totals - STRETCH_BYTES, 0)
-        places = ranges(offsets[:-1] + STRETCH_BYTES, beyond)
-        stretches = (places - np.repeat(offsets[:-1], beyond)) // STRETCH_BYTES
-        hashes[places] = mix(hashes[places] + stretches.view(np.uint64))
-        hashes[ranges(offsets[:-1] + totals, lengths - totals)] = 0
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, binary_array(data, offsets).to_pylist()), np.uint64)
-        fingerprints = np.where(totals > 0, majority_bits(bit_counts(hashes, offsets), totals), digests.view(np.int64))
-        return [fingerprints, digests.view(np.int64), lengths > 1]
-
-    described = annotate(lines, F.col("line"), "fingerprint LONG, digest LONG, filled BOOLEAN", describe, 1 << 17)
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, binary_array(data, offsets).to_numpy(False)), np.uint64)
+        return [_simhashes(data, offsets), digests.view(np.int64), np.diff(offsets) > 1]
+
+    described = annotate(lines, F.col("line"), "fingerprint LONG, digest LONG, filled BOOLEAN", describe)
     return described.where("filled").drop("filled")
 
 
@@ -165,6 +159,29 @@ def _normalised(lines: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[~doubled], offsets - np.searchsorted(np.flatnonzero(doubled), offsets)
 
 
+def _simhashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The fingerprints of `_normalised` lines.
+
+    A feature spans at most 16 bytes, so a longer word is several. One also starts at every character
+    of three or more bytes, since the scripts that use those often have no spaces.
+    """
+    is_space = data == ord(" ")
+    cuts = np.flatnonzero(is_space | (data >= 0xE0))
+    starts = cuts[:-1] + is_space[cuts[:-1]]
+    word_stops = np.minimum.accumulate(np.where(is_space[cuts], cuts, len(data))[:0:-1])[::-1]
+    parts = -((starts - cuts[1:]) >> 4)
+    starts = ranges(starts, parts, 16)
+    lengths = np.minimum(np.repeat(word_stops, parts) - starts, 16)
+    bounds = np.searchsorted(starts, offsets)
+
+    eights, surplus = byte_words(data), (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+    head, tail = (eights[at].astype(np.uint64) >> surplus for at in (starts, starts + np.maximum(lengths - 8, 0)))
+    stretches = (starts - np.repeat(offsets[:-1], np.diff(bounds))) // STRETCH_BYTES
+    weights = np.minimum(lengths, MAX_WORD_WEIGHT)
+    counts = bit_counts(mix(mix(mix(head) + tail) + stretches.view(np.uint64)), bounds, weights.view(np.uint64))
+    return majority_bits(counts, np.diff(offsets_of(weights)[bounds]))
+
+
 def _candidates(lines: DataFrame, texts: DataFrame, max_bits: int, scratch: Scratch) -> DataFrame:
     """The distinct lines with a close fingerprint or the same one as another, per `neighbourhood`, with their text."""
     fingerprints = scratch.materialize(lines.groupBy("fingerprint").count())
