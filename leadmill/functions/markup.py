@@ -5,11 +5,12 @@ styles. Markup inside those, or inside an attribute value, is therefore never ta
 element. No step is ever taken back, so a walk is linear in the page and the stack stays flat.
 Runs of characters are written as plain `[^x]*`, which Java scans far faster than any other form.
 
-Tag and attribute names ignore case. Attribute values may have double, single or no quotes. An
-element without an end tag runs to the end of the HTML that is searched.
+Tag and attribute names ignore case. Attribute values may have double, single or no quotes, and
+entities. An end tag closes the nearest open element of its name and all that are open inside that.
 """
 
 import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 from html import unescape as python_unescape
@@ -19,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadmill.functions.evaluation import constant, let
-from leadmill.functions.text import strip
+from leadmill.functions.text import or_empty, strip
 
 _NAME_END = r"(?=[\s/>])"
 # Quotes count only right after '='. One that is never closed is an ordinary character.
@@ -36,8 +37,21 @@ _CODE = "|".join(
 _INSIDE = rf"[/?][^>]*|[a-rt-z]{_ATTRIBUTES}|{_COMMENT}|{_CODE}|[A-Za-z]{_ATTRIBUTES}|![^>]*"
 _MARKUP = rf"(?><(?:{_INSIDE})>?)"
 
-# A name without its semicolon is left alone before '=', as in the address 'page?a=1&copy=2'.
-_ENTITY_OR_TEXT = r"[^&]+|&#[0-9]++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}++(?:;|(?!=))|&"
+# The elements that never have content, and the rest of a start tag that is an element's only tag.
+_VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+_ONLY_TAG = (
+    rf"(?:(?i:{_VOID}){_NAME_END}{_ATTRIBUTES}"
+    rf"|(?={_ATTRIBUTES}(?<=/))[A-Za-z][^\s/>]*+{_ATTRIBUTE}*+[\s/]++)>"
+)
+_ANY_TAG = rf"(?!(?i:script|style){_NAME_END})/?[A-Za-z]"
+_BALANCED_DEPTH = 8
+
+# In an attribute, a name needs its semicolon before '=' and letters, as in the address 'page?a=1&copy=2'.
+_NUMERIC_ENTITY = r"&#[0-9]++;?+|&#[xX]\p{XDigit}++;?+"
+_TEXT_PIECE = rf"[^&]+|{_NUMERIC_ENTITY}|&\p{{Alnum}}*+;?"
+_VALUE_PIECE = rf"[^&]+|{_NUMERIC_ENTITY}|&\p{{Alnum}}++(?:;|(?!=))|&"
+_BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_SPACES = " \t\n\f\r"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -52,9 +66,24 @@ def _through_name(attribute: str) -> str:
     return rf"(?:(?!{name}){_ATTRIBUTE})*+{name}"
 
 
+def _spelled(characters: str, plain: Iterable[str]) -> str:
+    """Pattern for one of the `plain` patterns, or an entity for one of the ASCII characters."""
+    named = [f"&{name}" for name, text in html5.items() if name.endswith(";") and text in set(characters)]
+    codes = [ord(character) for character in characters]
+    numeric = [rf"&#(?:0*+{code}(?![0-9])|[xX]0*+(?i:{code:x})(?!\p{{XDigit}}));?+" for code in codes]
+    return f"(?:{'|'.join([*plain, *named, *numeric])})"
+
+
+def _overlapping_entities(value: str) -> str:
+    """Pattern for the entities in whose spelling `value` may seem to begin."""
+    whole = [f"&{name}" for name in html5 if name.endswith(";") and value in name]
+    bare = [rf"&{name}(?![=\p{{Alnum}}])" for name in _BARE_NAMES if value[:1] in name]
+    return "|".join([_NUMERIC_ENTITY, *whole, *bare])
+
+
 @dataclass(frozen=True)
 class Tag:
-    """Selects elements by name (a pattern such as 'td|th') and, optionally, by attribute values."""
+    """Selects elements by name and, optionally, by attribute values as they read once entities are decoded."""
 
     name: str
     conditions: str = ""
@@ -65,16 +94,20 @@ class Tag:
 
     def containing(self, attribute: str, value: str) -> "Tag":
         """Only elements whose attribute contains `value`."""
-        return self._where(attribute, "(?>{char}*?{value}){char}*+", value)
+        return self._where(attribute, "(?:(?!{value})(?>(?=&)(?:{entity})|{char}))*+{value}{char}*+", value)
 
     def with_word(self, attribute: str, value: str) -> "Tag":
         """Only elements that have `value` among the space-separated words of their attribute."""
         return self._where(attribute, "(?:{char}*?{space})??{value}(?:{space}{char}*+)?", value)
 
     def _where(self, attribute: str, shape: str, value: str) -> "Tag":
-        quotings = (('"', '[^"]', r"\s", '"'), ("'", "[^']", r"\s", "'"), ("(?![\"'])", r"[^\s>]", "(?!)", r"[\s>]"))
+        parts = {
+            "value": "".join(_spelled(character, [re.escape(character)]) for character in value),
+            "entity": _overlapping_entities(value),
+        }
+        quotings = (('"', '[^"]', [r"\s"], '"'), ("'", "[^']", [r"\s"], "'"), ("(?![\"'])", r"[^\s>]", [], r"[\s>]"))
         spellings = "|".join(
-            before + shape.format(value=re.escape(value), char=char, space=space) + after
+            before + shape.format(char=char, space=_spelled(_SPACES, space), **parts) + after
             for before, char, space, after in quotings
         )
         return Tag(self.name, rf"{self.conditions}(?={_through_name(attribute)}\s*+=\s*+(?:{spellings}))")
@@ -90,11 +123,6 @@ class Tag:
         return rf"/(?i:{self.name}){_NAME_END}"
 
 
-def first_content(html: Column, tag: Tag) -> Column:
-    """The HTML inside the first such element, or ''. For elements that cannot nest, like h1 or a."""
-    return F.regexp_extract(html, rf"\A{_up_to(tag.start)}<{_ATTRIBUTES}>({_up_to(tag.end)})", 1)
-
-
 def first_tag(html: Column, tag: Tag) -> Column:
     """The start tag of the first such element, or ''."""
     return F.regexp_extract(html, rf"\A{_up_to(tag.start)}(<{_ATTRIBUTES}>)", 1)
@@ -105,52 +133,82 @@ def has_element(html: Column, tag: Tag) -> Column:
     return html.rlike(rf"\A{_up_to(tag.start)}<")
 
 
-def elements(html: Column, tag: Tag) -> Column:
-    """Every such element at any depth, in document order, from its start tag to before its end tag.
+def first_elements(html: Column, *tags: Tag) -> Column:
+    """For each tag the first such element, from its start tag to before the end tag that closes it, or null.
 
-    One that holds others of its name costs a further pass over the tags of that name behind it.
+    One pattern reads an element whose content is neatly nested. For any other it returns the rest of
+    the page, and the end is then found by following all of the page's tags.
     """
 
-    def assemble(pieces: Column) -> Column:
-        found = F.transform(pieces, lambda piece, index: F.when(_opens(piece, tag), _element_at(pieces, index)))
-        return F.array_compact(found)
+    def element_or_rest(tag: Tag) -> Column:
+        neat = rf"{_ATTRIBUTES}>{_balanced(_BALANCED_DEPTH)}(?=<{tag.end})"
+        return F.regexp_extract(html, rf"\A{_up_to(tag.start)}(<(?:{_ONLY_TAG}|{neat}|(?s:.*)))", 1)
+
+    def element(found: Column) -> Column:
+        before = F.left(html, F.length(html) - F.length(found))
+        return F.when(~html.endswith(found), found).when(found != "", _until_closed(before, found))
 
-    return let(_cut_at(html, tag), assemble)
+    return F.transform(F.array(*map(element_or_rest, tags)), element)
 
 
 def first_element(html: Column, tag: Tag) -> Column:
-    """The first of `elements`, or null."""
+    """`first_elements` for one tag."""
+    return first_elements(html, tag)[0]
 
-    def assemble(pieces: Column) -> Column:
-        place = F.array_position(F.transform(pieces, lambda piece: _opens(piece, tag)), True)
-        return let(place.cast("int") - 1, lambda index: F.when(index >= 0, _element_at(pieces, index)))
 
-    return let(_cut_at(html, tag), assemble)
+def first_texts(html: Column, *tags: Tag) -> Column:
+    """The decoded text inside each of the `first_elements`, or ''."""
+    texts = F.transform(first_elements(html, *tags), lambda element: or_empty(without_markup(element)))
+    return F.transform(texts, unescape)
 
 
-def _cut_at(html: Column, tag: Tag) -> Column:
-    """The HTML in pieces, each from one start or end tag of the name up to the next."""
-    others = _up_to(rf"/?(?i:{tag.name}){_NAME_END}")
+def tag_pieces(html: Column) -> Column:
+    """The HTML in pieces, each from one start or end tag up to the next."""
+    others = _up_to(_ANY_TAG)
     return F.regexp_extract_all(html, F.lit(rf"\G{others}({_MARKUP}{others})"), 1)
 
 
-def _opens(piece: Column, tag: Tag) -> Column:
-    is_start = ~piece.startswith("</")
-    return is_start & piece.rlike(rf"\A<{tag.start}") if tag.conditions else is_start
+def tag_name(piece: Column) -> Column:
+    """What one of the `tag_pieces` starts with: 'name' opens an element, '/name' closes it, and 'name/' does both."""
+    name = F.lower(F.regexp_extract(piece, r"\A<(/?[^\s/>]*)", 1))
+    return F.concat(name, F.when(piece.rlike(rf"\A<{_ONLY_TAG}"), "/").otherwise(""))
+
 
+def _balanced(depth: int) -> str:
+    """Pattern for as much content as has an end tag for every start tag, nested up to that depth."""
+    markup = rf"{_ONLY_TAG}|(?>{_CODE})</[^>]*|(?![A-Za-z/])(?:{_COMMENT}|[!?][^>]*|)"
+    if depth:
+        start = rf"(?<name{depth}>[A-Za-z][^\s/>]*+){_ATTRIBUTES}>"
+        markup += rf"|{start}{_balanced(depth - 1)}</(?i:\k<name{depth}>){_NAME_END}[^>]*"
+    return rf"(?>[^<]*)(?:<(?:{markup})[^<]*)*+"
 
-def _element_at(pieces: Column, index: Column) -> Column:
-    """The pieces from the one at `index`, which opens an element, to just before the one that closes it."""
 
-    def step(state: Column, piece: Column) -> Column:
-        depth = state.depth + F.when(piece.startswith("</"), -1).otherwise(1)
-        advanced = F.struct(depth.alias("depth"), (state.inside + (depth > 0).cast("int")).alias("inside"))
-        return F.when(state.depth == 0, state).otherwise(advanced)
+def _until_closed(before: Column, rest: Column) -> Column:
+    """The element that `rest` starts with, given the HTML `before` it."""
 
-    opened = F.struct(F.lit(1).alias("depth"), F.lit(1).alias("inside"))
-    inside = F.aggregate(F.slice(pieces, index + 2, F.size(pieces)), opened, step).inside
-    is_leaf = F.get(pieces, index + 1).startswith("</")
-    return F.when(is_leaf, F.get(pieces, index)).otherwise(F.array_join(F.slice(pieces, index + 1, inside), ""))
+    def after(stack: Column, name: Column) -> Column:
+        """The stack holds the names of the open elements, the innermost first, with spaces around each."""
+        closed = F.position(F.concat(F.overlay(name, F.lit(" "), 1), F.lit(" ")), stack)
+        return (
+            F.when(name.endswith("/"), stack)
+            .when(~name.startswith("/"), F.concat(F.lit(" "), name, stack))
+            .when(closed > 0, F.substr(stack, closed + F.length(name)))
+            .otherwise(stack)
+        )
+
+    def inside(ancestors: Column, pieces: Column) -> Column:
+        def step(state: Column, name: Column) -> Column:
+            is_open = (state.tags == 0) | (F.octet_length(state.stack) > F.octet_length(ancestors))
+            advanced = F.struct((state.tags + 1).alias("tags"), after(state.stack, name).alias("stack"))
+            return F.when(is_open, advanced).otherwise(state)
+
+        # One tag more stands for the end of the page. Like a closing tag, it is not part of the element.
+        names = F.array_append(F.transform(pieces, tag_name), "/")
+        read = F.aggregate(names, F.struct(F.lit(0).alias("tags"), ancestors.alias("stack")), step).tags
+        return F.array_join(F.slice(pieces, 1, read - 1), "")
+
+    open_before = F.aggregate(F.transform(tag_pieces(before), tag_name), F.lit(" "), after)
+    return let(open_before, lambda ancestors: let(tag_pieces(rest), lambda pieces: inside(ancestors, pieces)))
 
 
 def attribute_values(html: Column, tag: Tag, attribute: str) -> Column:
@@ -164,7 +222,7 @@ def attribute_values(html: Column, tag: Tag, attribute: str) -> Column:
 
 def hrefs(html: Column) -> Column:
     """The decoded targets of all links, in document order."""
-    return F.transform(attribute_values(html, Tag("a"), "href"), lambda href: unescape(href))
+    return F.transform(attribute_values(html, Tag("a"), "href"), unescape_value)
 
 
 def without_markup(html: Column) -> Column:
@@ -180,16 +238,34 @@ def compact_text(html: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    """Decode named and numeric entities, once: '&amp;lt;' gives '&lt;'."""
+    """Decode named and numeric entities, once: '&amp;lt;' gives '&lt;'. Old names need no semicolon: '&copy2024'."""
+
+    def named(piece: Column) -> Column:
+        old_name = F.regexp_extract(piece, rf"\A&(?:{'|'.join(_BARE_NAMES)})", 0)
+
+        def first_known(found: Column, name: Column) -> Column:
+            following = F.substr(piece, F.length(name) + 1)
+            return F.coalesce(found, F.concat(F.try_element_at(_named_entities(), name), following))
+
+        return F.aggregate(F.array(piece, old_name), F.lit(None).cast("string"), first_known)
+
+    return _decoded(text, _TEXT_PIECE, named)
+
+
+def unescape_value(value: Column) -> Column:
+    """`unescape` for an attribute's value, where a name without a semicolon must not run on."""
+    return _decoded(value, _VALUE_PIECE, lambda piece: F.try_element_at(_named_entities(), piece))
+
 
+def _decoded(text: Column, piece_pattern: str, named: Callable[[Column], Column]) -> Column:
     def decode(piece: Column) -> Column:
         return (
             F.when(~piece.startswith("&") | (piece == "&"), piece)
             .when(piece.startswith("&#"), let(_entity_number(piece), _character))
-            .otherwise(F.coalesce(F.try_element_at(_named_entities(), piece), piece))
+            .otherwise(F.coalesce(named(piece), piece))
         )
 
-    decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0), decode), "")
+    decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(piece_pattern), 0), decode), "")
     ampersand = F.lit("&amp;")
     return (
         F.when(~text.contains("&"), text)

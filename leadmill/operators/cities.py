@@ -1,15 +1,15 @@
 """Finding the cities of a country in captured replies of an encyclopedia's API."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.core.keyed import first_per_key
-from leadmill.functions.evaluation import computed, let
+from leadmill.functions import html_tables
+from leadmill.functions.evaluation import computed
 from leadmill.functions.json_text import is_json_object, is_string
-from leadmill.functions.markup import Tag, compact_text, elements, first_content, has_element
+from leadmill.functions.markup import Tag
 from leadmill.functions.text import mentions_any, title_case
 
 # Titles under which a country's city list is usually found, likeliest first, and the search to fall back on.
@@ -48,7 +48,6 @@ NAME_LENGTHS = (3, 39)
 MIN_CITIES_PER_TABLE = 5
 
 _DATA_TABLE = Tag("table").with_word("class", "wikitable")
-_ROW, _CELL, _LINK = Tag("tr"), Tag("td|th"), Tag("a")
 
 
 def source_candidates(jobs: DataFrame) -> DataFrame:
@@ -113,17 +112,11 @@ def search_hits(responses: DataFrame, limit: int = SEARCH_HITS) -> DataFrame:
     )
 
 
-@cache
-def _rows_by_table() -> Column:
-    return F.transform(elements(F.col("html"), _DATA_TABLE), lambda table: elements(table, _ROW))
-
-
-def _data_tables(responses: DataFrame) -> DataFrame:
-    """One row per data table of every usable page, with the HTML of its `rows`."""
+def _outlines(responses: DataFrame) -> DataFrame:
     pages = decode_pages(responses).where(F.col("outcome") == "ok")
     # Pages are small to shuffle but slow to read, so they are spread by count rather than by size.
     pages = pages.repartition(responses.sparkSession.sparkContext.defaultParallelism, "request")
-    return pages.select("request", F.posexplode(_rows_by_table()).alias("table_no", "rows"))
+    return pages.select("request", html_tables.outline(F.col("html"), _DATA_TABLE))
 
 
 def table_cells(responses: DataFrame) -> DataFrame:
@@ -131,46 +124,19 @@ def table_cells(responses: DataFrame) -> DataFrame:
 
     Spans are not expanded. The cells of a nested table appear in the outer row and in their own.
     """
-    cell = F.col("cell")
-    link = F.when(has_element(cell, _LINK), first_content(cell, _LINK))
-    return (
-        _data_tables(responses)
-        .select("request", "table_no", F.posexplode_outer("rows").alias("row_no", "row"))
-        .select("request", "table_no", "row_no", F.posexplode(elements(F.col("row"), _CELL)).alias("cell_no", "cell"))
-        .withColumn("texts", F.transform(F.array(cell, link), compact_text))
-        .withColumns({"cell_text": F.col("texts")[0], "link_text": F.col("texts")[1]})
-        .drop("cell", "texts")
-    )
-
-
-def _city_column(header: Column) -> Column:
-    """The place, from 0, of the first header cell that announces cities; -1 if none does."""
-    announces = F.transform(elements(header, _CELL), lambda cell: mentions_any(compact_text(cell), CITY_HEADERS))
-    return (F.array_position(announces, True) - 1).cast("int")
-
-
-def _offered_name(row: Column, column: Column) -> Column:
-    """The text of the first link in the row's city cell. Lists without a header start with a rank."""
-    cell = let(elements(row, _CELL), lambda cells: F.coalesce(F.get(cells, column), F.get(cells, 1), F.get(cells, 0)))
-    return compact_text(first_content(cell, _LINK))
+    return _outlines(responses).select("request", F.inline(html_tables.cells()))
 
 
 def _is_city_name(name: Column, rejected_terms: Sequence[str]) -> Column:
     return F.length(name).between(*NAME_LENGTHS) & ~name.rlike(r"\A\p{Nd}+\z") & ~mentions_any(name, rejected_terms)
 
 
-@cache
-def _cities_in_rows(rejected_terms: tuple[str, ...]) -> Column:
-    """The distinct city names in a table's `rows`, in row order."""
-    header, body = F.get("rows", 0), F.slice("rows", 2, F.size("rows"))
-    offered = let(_city_column(header), lambda column: F.transform(body, lambda row: _offered_name(row, column)))
-    return F.array_distinct(F.filter(offered, lambda name: _is_city_name(name, rejected_terms)))
-
-
 def _city_tables(responses: DataFrame, rejected_terms: Sequence[str]) -> DataFrame:
-    """The tables that name enough `cities`."""
-    cities = computed(cities=_cities_in_rows(tuple(rejected_terms)))
-    return _data_tables(responses).select("request", "table_no", cities).where(F.size("cities") >= MIN_CITIES_PER_TABLE)
+    """The tables that name enough `cities`, which are distinct and in row order."""
+    offered = F.posexplode(html_tables.column_links(CITY_HEADERS))
+    cities = F.array_distinct(F.filter("names", lambda name: _is_city_name(name, rejected_terms)))
+    tables = _outlines(responses).select("request", offered.alias("table_no", "names"))
+    return tables.select("request", "table_no", computed(cities=cities)).where(F.size("cities") >= MIN_CITIES_PER_TABLE)
 
 
 def _one_row_per_city(lists: DataFrame) -> DataFrame:

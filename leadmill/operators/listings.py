@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.core.keyed import first_per_key, lookup
-from leadmill.functions.markup import Tag, attribute_values, first_content, first_tag, unescape, without_markup
+from leadmill.functions.markup import Tag, attribute_values, first_tag, first_texts, unescape_value
 from leadmill.functions.text import any_of, mentions_any, strip
 from leadmill.schemas import LISTING_COLUMNS
 
@@ -42,35 +42,23 @@ def clean_listing_text(text: Column) -> Column:
     return strip(F.replace(text, F.lit("\n"), F.lit(" ")))
 
 
-def _names(html: Column) -> Column:
-    """The texts of the title and of the first heading."""
-    contents = F.array(first_content(html, _TITLE), first_content(html, _HEADING))
-    return F.transform(F.transform(contents, without_markup), unescape)
-
-
-def _facts(html: Column) -> Column:
-    """The texts of the phone and of the address, and the target of the website link."""
-    texts = F.transform(F.array(first_content(html, _PHONE), first_content(html, _ADDRESS)), without_markup)
-    href = F.array_join(attribute_values(first_tag(html, _WEBSITE), Tag("a"), "href"), "")
-    return F.transform(F.concat(texts, F.array(href)), unescape)
-
-
 @cache
 def _findings() -> dict[str, Column]:
     html = F.col("html")
-    return {"names": _names(html), "facts": _facts(html)}
+    targets = F.transform(attribute_values(first_tag(html, _WEBSITE), Tag("a"), "href"), unescape_value)
+    return {"texts": first_texts(html, _TITLE, _HEADING, _PHONE, _ADDRESS), "targets": targets}
 
 
 @cache
 def _fields() -> dict[str, Column]:
-    names, facts = F.col("names"), F.col("facts")
-    title, heading = strip(names[0]), clean_listing_text(names[1])
+    texts = F.col("texts")
+    title, heading = strip(texts[0]), clean_listing_text(texts[1])
     return {
         "title": title,
         "business_name": F.coalesce(F.nullif(heading, F.lit("")), strip(F.substring_index(title, TITLE_SUFFIX, 1))),
-        "phone": clean_listing_text(facts[0]),
-        "address": clean_listing_text(facts[1]),
-        "website": facts[2],
+        "phone": clean_listing_text(texts[2]),
+        "address": clean_listing_text(texts[3]),
+        "website": F.array_join("targets", ""),
     }
 
 
@@ -109,7 +97,11 @@ def listing_outcomes(listing_pages: DataFrame, phrases: Sequence[str] = INTERSTI
     )
 
 
-def attach_listings(links: DataFrame, listing_pages: DataFrame) -> DataFrame:
-    """Add `listing_outcomes` to rows with a `link`. A link that never loaded has the outcome 'no_page'."""
-    attached = lookup(links, listing_outcomes(listing_pages), ["link"])
+def attach_listings(links: DataFrame, listing_pages: DataFrame, distinct_links: bool = False) -> DataFrame:
+    """Add `listing_outcomes` to rows with a `link`. A link that never loaded has the outcome 'no_page'.
+
+    The rows are sampled for hot links, and so should be stored ones, unless they have `distinct_links`.
+    """
+    outcomes = listing_outcomes(listing_pages)
+    attached = links.join(outcomes, "link", "left") if distinct_links else lookup(links, outcomes, ["link"])
     return attached.withColumn("outcome", F.coalesce("outcome", F.lit("no_page")))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from leadmill.core.keyed import first_per_key, lookup
 from leadmill.functions import contacts
-from leadmill.functions.evaluation import let
-from leadmill.functions.markup import Tag, attribute_values, first_content, hrefs, unescape, without_markup
+from leadmill.functions.markup import Tag, attribute_values, first_texts, hrefs
 from leadmill.functions.text import or_empty, strip
 from leadmill.functions.times import to_second
 from leadmill.functions.urls import archive_key, host
@@ -61,7 +60,7 @@ def summarize_pages(site_pages: DataFrame) -> DataFrame:
     html = F.col("html")
     pages = read_latest(
         site_pages,
-        title=strip(let(without_markup(first_content(html, Tag("title"))), unescape)),
+        title=strip(first_texts(html, Tag("title"))[0]),
         emails_found=F.array_join(contacts.distinct_emails(html), ","),
         total_links=F.size(attribute_values(html, Tag("a"), "href")),
     )

@@ -1,6 +1,7 @@
 """Small input tables full of odd rows. All of it is made up for the tests, and much is broken on purpose."""
 
 import json
+import re
 from datetime import datetime, timedelta
 
 from tests.support import NOON
@@ -104,6 +105,8 @@ CITY_RESPONSES = [
     ),
     article("No header", city_table(CITIES, header="")),
     article("Empty", ""),
+    article("Entity in the class", city_table(CITIES, attributes='class="wikitable&#32;sortable"')),
+    article("No end tags", "<div>" + re.sub("</t[a-z]+>", "", city_table(CITIES)) + "</div><tr><td><a>Outside</a>"),
     reply("Null error", {"error": None, "parse": {"text": {"*": "x"}}}),
     reply("Number", {"parse": {"text": {"*": 5}}}),
     reply("Object", {"parse": {"text": {"*": {"a": "b"}}}}),
@@ -151,6 +154,7 @@ SEARCH_PAGES = [
     search_page(2, "gym", "Alton", feed("iron", "title", "design", "moved")),
     search_page(3, "Café", "One Cell", '<div role="feed"><div><a href="/place/iron?u=0">never closed</a>'),
     search_page(99, "gym", " 🏠-a_b ", ""),
+    search_page(97, "gym", "Alton", '<main><div role="f&#101;ed"><a href="/place/in"></main><a href="/place/out">'),
 ]
 
 LISTING_PAGES = [
@@ -176,6 +180,9 @@ LISTING_PAGES = [
     listing_page("title", "<TITLE> Only - Title - Google Maps - Google </TITLE><h1> </h1>"),
     listing_page("design", "<h1>Design Interiors</h1>"),
     listing_page("moved", listing("Moved"), final_url="https://CONSENT.Google.test/x"),
+    listing_page("nested", '<button data-item-id="&#97;ddress">1 <button>x</button> Road</button>'),
+    listing_page("old entities", "<h1>Fish &ampChips &copy2024</h1>"),
+    listing_page("unclosed", "<div><h1>Iron Gym</div><p>Sign in</p>"),
 ]
 
 SITE_PAGES = [

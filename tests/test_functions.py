@@ -8,11 +8,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from leadmill.functions import contacts, markup, text, urls
+from leadmill.functions import contacts, html_tables, markup, text, urls
 from leadmill.functions.markup import Tag
 from leadmill.functions.times import duration_text
 from tests import brute_force
-from tests.support import evaluate
+from tests.support import evaluate, frame, rows
 
 
 def in_bulk(element, size=150):
@@ -91,11 +91,12 @@ def test_entities_decode_as_in_python(spark):
     values = [f"&{name} " for name in html.entities.html5]
     values += [f"&#{code};&#x{code:X};" for code in (0, 10, 39, 128, 129, 150, 160, 0xD800, 0x1F3E0, 0x110000, 10**30)]
     values += ["&amp;lt;", "&&amp;amp;", "&#0000065x", "&", "&;", "&#;", "&#x;", "&nosuch;", "a && b", ""]
+    values += ["Fish &ampChips &copy2024", "&notit; &notin; &copy=2 &region"]
     assert evaluate(spark, markup.unescape, values) == [html.unescape(value) for value in values]
 
 
 def test_a_query_parameter_is_not_an_entity(spark):
-    assert evaluate(spark, markup.unescape, ["?a=1&copy=2&region=3", None]) == ["?a=1&copy=2&region=3", None]
+    assert evaluate(spark, markup.unescape_value, ["?a=1&copy=2&region=3", None]) == ["?a=1&copy=2&region=3", None]
 
 
 MARKUP = glued(
@@ -130,23 +131,40 @@ def test_links_and_text_match_an_html_parser(spark, values):
 
 
 DIVS = ("<div>", "<DIV class='a b'>", "<div class=b>", '<div class="ab">', "</div>", "</div >", "<!--<div>-->")
+OTHER_TAGS = ("<p>", "</P>", "<b>", "</b>", "<br>", "</br>", "<i/>", "<div class=a/>", "<div class='b' />")
 
 
-@in_bulk(glued(*DIVS, *"xyz"))
-def test_nested_elements_match_an_html_parser(spark, values):
+@in_bulk(glued(*DIVS, *OTHER_TAGS, "<script></div></script>", *"xyz", most=20), size=400)
+def test_an_element_ends_where_an_html_parser_ends_it(spark, values):
     def read(page):
-        tag = Tag("div").with_word("class", "b")
-        found = F.array_append(markup.elements(page, tag), markup.first_element(page, tag))
-        return F.transform(found, markup.without_markup)
+        return markup.without_markup(markup.first_element(page, Tag("div").with_word("class", "b")))
 
     def expected(page):
-        found = brute_force.parse_html(page).all("div")
-        texts = [brute_force.text_of(div) for div in found if "b" in div.attributes.get("class", "").split()]
-        return [*texts, next(iter(texts), None)]
+        found = brute_force.parse_html(page).first("div", "class", lambda words: "b" in words.split())
+        return found and brute_force.text_of(found)
 
+    values = [*values, "<div class=b>" + "<p>x" * 30 + "</p>" * 30 + "y</div>z"]
     assert evaluate(spark, read, values) == [expected(value) for value in values]
 
 
+@in_bulk(glued("phone", "p", "hone", "&#112;", "&#x70", "&#00104", "&", ";", "&amp;", " ", "&#32;", "&Tab;", most=4))
+def test_attributes_select_elements_by_their_decoded_values(spark, values):
+    tags = [select("x", "phone") for select in (Tag("a").equal, Tag("a").containing, Tag("a").with_word)]
+    pages = [f'<a x="{value}">' for value in [*values, "&phone;", "&amp&#104;one", "&#112;hone&#32;"]]
+    decoded = [brute_force.parse_html(page).first("a").attributes["x"] for page in pages]
+    found = evaluate(spark, lambda page: F.array(*(markup.has_element(page, tag) for tag in tags)), pages)
+    assert found == [[value == "phone", "phone" in value, "phone" in value.split()] for value in decoded]
+
+
+def test_a_long_table_without_end_tags_is_read_in_linear_time(spark):
+    page = "<table><tr><th>A<th>B" + "".join(f"<tr><td>{row}<td><a>Place {row}</a>" for row in range(20_000))
+    started = time.monotonic()
+    pages = frame(spark, "html STRING", [{"html": page}, {}])
+    found = rows(pages.select(html_tables.outline(F.col("html"), Tag("table"))), html_tables.column_links(["city"]))
+    assert found == [[], [[f"Place {row}" for row in range(20_000)]]]
+    assert time.monotonic() - started < 30
+
+
 def test_huge_and_broken_pages_are_read_whole_and_fast(spark):
     ending = ' <div role="feed"><a href="last">last@shop.test</a></div>'
     fillers = ["a", "<", "<p>", "<b x='1' y=\"2\">", "a@", "-", "&", "<div></div>"]
