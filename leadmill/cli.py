@@ -20,8 +20,8 @@ from leadmill.plans import cleaning, dashboard, delivery, harvest, history, site
 from leadmill.plans.harvest import ExitStatus
 from leadmill.session import build_session
 from leadmill.sources.inputs import read_captures, read_table
-from leadmill.sources.lead_files import read_folder
-from leadmill.sources.store import ARRIVAL_ORDER, LeadStore
+from leadmill.sources.lead_folders import read_folder
+from leadmill.sources.store import LeadStore
 from leadmill.sources.web import Webhook
 
 # The webhook's secret is taken from the environment, where process listings do not show it.
@@ -36,7 +36,8 @@ def _report(result: cleaning.CleaningResult) -> ExitStatus:
 
 
 def _options(args: argparse.Namespace, share_searches: bool = False) -> HarvestOptions:
-    return HarvestOptions(args.search_url, QUICK_MODE_LINKS if args.quick else None, share_searches)
+    links = QUICK_MODE_LINKS if args.quick else None
+    return HarvestOptions(args.search_url, links, share_searches, args.waves, write_events=not args.no_events)
 
 
 def _table(store: LeadStore, args: argparse.Namespace, name: str) -> DataFrame:
@@ -70,9 +71,18 @@ def _harvest(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
 def _resume(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     """Finish interrupted jobs and score the whole history."""
     harvest.resume(_table(store, args, "scrape_jobs"), read_captures(store.spark, args.data), store, _options(args))
+    if still_open := harvest.open_jobs(store).count():
+        log.warning("%d jobs still lack a search; the backlog command lists what to capture", still_open)
     return _clean(store, args)
 
 
+def _backlog(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
+    """List the searches, listings and websites that the jobs still lack."""
+    jobs, captures = _table(store, args, "scrape_jobs"), read_captures(store.spark, args.data)
+    harvest.publish_backlog(jobs, captures, store, HarvestOptions(args.search_url))
+    return ExitStatus.SUCCESS
+
+
 def _batch(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     """Harvest the table of jobs into the scored list, or at first the saved list, keeping every name once."""
     jobs = _table(store, args, "scrape_jobs")
@@ -83,7 +93,7 @@ def _batch(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
 
 def _clean(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     """Clean and score the stored history."""
-    return _report(cleaning.clean_and_score(store.raw_leads.read(), store, ARRIVAL_ORDER))
+    return _report(cleaning.clean_history(store))
 
 
 def _score_files(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
@@ -116,6 +126,14 @@ def _publish(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     return ExitStatus.SUCCESS
 
 
+def _changes(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
+    """Publish the scored leads that were added, changed or removed since the last time."""
+    if not store.scored_leads.exists():
+        return ExitStatus.NO_LEADS
+    delivery.publish_changes(store)
+    return ExitStatus.SUCCESS
+
+
 def _export(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     """Export filtered, sorted scored leads as CSV."""
     where = LeadFilter(**{field.name: getattr(args, field.name) for field in fields(LeadFilter)})
@@ -137,6 +155,9 @@ def _parser() -> argparse.ArgumentParser:
             arguments.add_argument("--data", required=True, help="folder of the input tables")
         if harvests:
             arguments.add_argument("--quick", action="store_true", help=f"read {QUICK_MODE_LINKS} listings per search")
+            arguments.add_argument("--waves", type=int, help="how often to save; by default it depends on the size")
+            arguments.add_argument("--no-events", action="store_true", help="do not write progress events")
+        if harvests or run is _backlog:
             arguments.add_argument("--search-url", default=SEARCH_URL, help="address of a search; %%s is its phrase")
         return arguments
 
@@ -148,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--webhook", help=f"send the scored leads here, with the secret in ${SECRET_VARIABLE}")
     command("resume", _resume, harvests=True)
     command("batch", _batch, harvests=True)
+    command("backlog", _backlog, reads_data=True)
     command("clean", _clean)
     files = command("score-files", _score_files)
     files.add_argument("source", help="folder of raw CSV files")
@@ -156,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, reads_data=True)
     refresh.add_argument("--fetch", action="store_true", help="first fetch the websites that have no capture")
     command("publish", _publish)
+    command("changes", _changes)
     export = command("export", _export)
     export.add_argument("output", help="folder to replace with the export")
     for name in ("search", "priority", "spin", "start-date", "end-date", "sort-by", "sort-order"):

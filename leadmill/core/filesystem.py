@@ -1,10 +1,15 @@
 """The few questions that jobs ask of a file system, put to Hadoop so that any scheme works."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Writer options that leave a _SUCCESS file behind a finished write, also where the cluster's default is not to.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Writer options for tables whose readers skip row groups, or could not unpack thousands of their rows at a time.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,13 +30,19 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is neither empty nor an earlier output, and will not be replaced")
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under `path` that a Spark write has completed."""
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write has completed the folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def matching_children(spark: SparkSession, path: str, pattern: str) -> list[re.Match]:
+    """The names directly under `path` that match the pattern, from one listing that is fetched as one text."""
     system, location = _open(spark, path)
     if not system.exists(location):
         return []
-    children = (status.getPath() for status in system.listStatus(location))
-    return [child.getName() for child in children if system.exists(child.suffix("/_SUCCESS"))]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return list(re.finditer(rf"(?<=/){pattern}(?=,|}}\Z)", listing))
 
 
 class OwnFolder:

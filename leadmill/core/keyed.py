@@ -19,7 +19,8 @@ MAX_TOP_ROWS = 1000
 TWO_STEP_BYTES = 256 << 30
 PARTITIONS_PER_MERGE = 512
 
-MAX_BROADCAST_KEYS = 1_000_000
+# The most 64-bit words in a Bloom filter. That many let a tenth of the other keys through at 20 million keys.
+FILTER_WORDS = 1 << 21
 
 # A key is hot if it would fill more than half of an average shuffle partition, and has at least this many rows.
 MIN_HOT_ROWS = 10_000
@@ -48,10 +49,9 @@ def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int, rank
     """The first `limit` rows of every key, numbered from 1 in the column `rank`.
 
     No map task sends more than `limit` rows of a key. With very many tasks even those add up for a
-    hot key, so the best of each `merge_group` are picked first.
+    hot key, so the best of each `merge_group` are picked first. Above `MAX_TOP_ROWS` a key's rows all
+    meet in one task; `numbering.top_within` avoids that.
     """
-    if not 1 <= limit <= MAX_TOP_ROWS:
-        raise ValueError(f"limit must lie between 1 and {MAX_TOP_ROWS}")
     if input_bytes(rows) > TWO_STEP_BYTES:
         grouped = rows.withColumn("_group", merge_group())
         rows = _ranked(grouped, [*keys, "_group"], order, limit, rank).drop("_group", rank)
@@ -113,12 +113,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def prefilter(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Shed most rows whose `key` is not among the values of `wanted`, if that is possible without a shuffle.
+    """Shed most rows whose `key` is not among the values of `wanted`, without a shuffle of the table.
 
-    It spares expensive work ahead of a join that will make the exact choice. Only the keys' 8-byte
-    hashes are broadcast, and only up to a limit; beyond it the table is returned as it is.
+    It spares expensive work ahead of a join that will make the exact choice. The values become a
+    Bloom filter with three bits each in one word. Only the words in use are broadcast, so never more
+    than `FILTER_WORDS`, and repeated values add nothing.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return table
-    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
-    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+    def word_and_bits(value: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        first, second, third = (
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at).bitwiseAND(63).cast("int"))
+            for at in (40, 46, 52)
+        )
+        return F.pmod(hashed, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+
+    word, bits = word_and_bits(*wanted.columns)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(key)
+    may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), may_be_wanted, "left_semi")

@@ -1,19 +1,25 @@
 """Row numbers without gaps over a whole table, computed without moving it to one task."""
 
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.keyed import Columns, lookup
+from leadmill.core.keyed import MAX_TOP_ROWS, Columns, lookup, top_per_key
 from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.evaluation import constant
 
 # `monotonically_increasing_id` keeps the row's place in its low 33 bits and the partition above them.
 _ROW_BITS = 33
 
+ROWS_PER_RANGE = 4096
+MAX_RANGES = 1 << 16
 
-def number_rows(rows: DataFrame, order: Columns, name: str, start: int = 0, scratch: Scratch | None = None) -> DataFrame:
+
+def number_rows(
+    rows: DataFrame, order: Columns, name: str, start: int = 0, scratch: Scratch | None = None
+) -> DataFrame:
     """Sort by `order`, which must have no ties, and count the rows from `start` in a new column.
 
     The range partitions of the sort are balanced over the whole sort key, so a common leading
@@ -35,3 +41,39 @@ def number_within(rows: DataFrame, key: str, order: Columns, name: str) -> DataF
     numbered = number_rows(rows, [key, *order], name)
     firsts = materialize(numbered.groupBy(key).agg(F.min(name).alias("_first")))
     return lookup(numbered, firsts, [key]).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+
+
+def top_within(rows: DataFrame, key: str, order: Columns, limit: int, name: str) -> DataFrame:
+    """The first `limit` rows of every non-null key, counted from 1, for any limit and however hot a key."""
+    if limit <= MAX_TOP_ROWS:
+        return top_per_key(rows, [key], order, limit, name)
+    numbered = number_within(rows, key, order, name).where(F.col(name) <= limit)
+    return numbered.select(*rows.columns, F.col(name).cast("int"))
+
+
+def number_wanted(values: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
+    """`number_rows` for one column of distinct whole numbers, with only the `wanted` rows and some near them.
+
+    `wanted` has one column: the values, under their name, or else the numbers. The values are counted
+    per range, and only the ranges that hold wanted rows are sorted. At most `MAX_RANGES` counts are collected.
+    """
+    (key,) = values.columns
+    low, high, total = values.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key)), F.count(key)).first()
+    shift = min(((high - low) // min(total // ROWS_PER_RANGE + 1, MAX_RANGES)).bit_length(), 63)
+    own_range = (F.shiftright(F.col(key).cast("long"), shift) - (low >> shift)).cast("int")
+    sizes = dict(values.groupBy(own_range).count().collect())
+    firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
+
+    if wanted.columns == [key]:
+        holders = wanted.where(F.col(key).between(low, high)).select(own_range).distinct()
+        chosen = {index for (index,) in holders.collect()}
+    else:
+        block = total // len(firsts) + 1
+        blocks = wanted.where(F.col(name).between(0, total - 1)).select(F.col(name) - F.col(name) % block).distinct()
+        spans = ((bisect_right(firsts, start) - 1, bisect_left(firsts, start + block)) for (start,) in blocks.collect())
+        chosen = {index for span in spans for index in range(*span)}
+
+    passed = accumulate((0 if index in chosen else sizes.get(index, 0) for index in range(len(firsts))), initial=0)
+    by_range = [rows if index in chosen else None for index, rows in enumerate(passed)]
+    skipped = F.get(constant(by_range, "array<bigint>"), own_range)
+    return number_rows(values.where(skipped.isNotNull()), [key], name).withColumn(name, F.col(name) + skipped)

@@ -1,32 +1,42 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.core.filesystem import OwnFolder, create_session_folder
+from leadmill.core.filesystem import SMALL_ROW_GROUPS, OwnFolder, create_session_folder
 
 # Once rows are stored, nothing reads the shuffles behind them. Spark would keep those until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The values to go back to, innermost last. Threads share them, so the last block to end restores the first value.
+_earlier_settings: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+_settings_lock = threading.Lock()
+
 
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that hold for the length of a with block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    with _settings_lock:
+        for key, value in values.items():
+            _earlier_settings[spark, key].append(spark.conf.get(key, None))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key in values:
+                if (value := _earlier_settings[spark, key].pop()) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+                if not _earlier_settings[spark, key]:
+                    del _earlier_settings[spark, key]
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -63,7 +73,7 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self.keep_only()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, large_values: bool = False) -> DataFrame:
         """Compute the rows now and read them back from Parquet.
 
         Later readers prune columns, and joins are planned with the true size instead of an estimate.
@@ -71,7 +81,7 @@ class Scratch:
         spark = rows.sparkSession
         folder = _new_folder(spark, checkpoint_folder(spark))
         with session_settings(spark, _FREE_SHUFFLES):
-            rows.write.parquet(f"{folder.path}/rows")
+            rows.write.options(**(SMALL_ROW_GROUPS if large_values else {})).parquet(f"{folder.path}/rows")
         stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
         self._stored.append((stored, folder))
         return stored

@@ -10,6 +10,8 @@ commas, line breaks and doubled quotes. Backslashes are ordinary characters.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 _IN_QUOTES = r'(?:[^"]+|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
@@ -27,6 +29,21 @@ def records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(rf"\G{_BYTE_ORDER_MARK}(?:\r?\n)*+(?!\z)({_RECORD})"), 1)
 
 
+def first_record(content: Column) -> Column:
+    """The first of `records`, or ''."""
+    return F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}(?:\r?\n)*+({_RECORD})", 1)
+
+
+def ends_in_quotes(lines: Column) -> Column:
+    """Whether whole lines that begin with a record end inside a quoted field."""
+    return ~lines.rlike(rf"\A(?:{_RECORD}\r?\n)*+\z")
+
+
+def rest_of_record(lines: Column) -> Column:
+    """For whole lines that begin inside a quoted field: all up to the next record, or '' if none begins."""
+    return F.substr(F.regexp_extract(F.concat(F.lit('"'), lines), rf"\A{_RECORD}\r?\n", 0), F.lit(2))
+
+
 def raw_fields(record: Column) -> Column:
     """The fields of a record as they are written, with their quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

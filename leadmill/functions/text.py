@@ -74,6 +74,16 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def shortest_scientific(number: Column) -> Column:
+    """A double with as few digits as tell it from all others, in the form '1.25e-07'."""
+
+    def form(places: Column) -> Column:
+        return F.printf(F.concat(F.lit("%."), places, F.lit("e")), number)
+
+    forms = F.transform(F.sequence(F.lit(0), F.lit(17)), form)
+    return F.get(F.filter(forms, lambda text: text.cast("double") == number), 0)
+
+
 def plain_number_length(number: Column) -> Column:
     """Length of a double in its shortest form without exponent, with at least one decimal place."""
 
@@ -83,7 +93,5 @@ def plain_number_length(number: Column) -> Column:
         whole, fraction = F.greatest(exponent + 1, F.lit(1)), F.greatest(digits - exponent - 1, F.lit(1))
         return (number < 0).cast("int") + whole + 1 + fraction
 
-    forms = F.array(*(F.format_string(f"%.{places}e", number) for places in range(18)))
-    shortest = F.get(F.filter(forms, lambda form: form.cast("double") == number), 0)
     text = number.cast("string")
-    return F.when(text.contains("E"), let(shortest, from_scientific)).otherwise(F.length(text))
+    return F.when(text.contains("E"), let(shortest_scientific(number), from_scientific)).otherwise(F.length(text))

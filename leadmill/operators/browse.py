@@ -10,6 +10,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.core.frames import is_small
 from leadmill.core.keyed import MAX_TOP_ROWS, lookup
 from leadmill.core.numbering import number_rows
 from leadmill.core.scratch import materialize
@@ -150,7 +151,10 @@ def sort_leads(leads: DataFrame, sort: LeadSort = BEST_FIRST) -> DataFrame:
 def browse_leads(leads: DataFrame, where: LeadFilter = ALL_LEADS, sort: LeadSort = BEST_FIRST) -> DataFrame:
     """All leads that pass the filter, with their `sort_position` and their `id` in the unfiltered list."""
     matches = where.apply(leads)
-    return sort_leads(matches if "id" in leads.columns else matches.join(list_ids(leads), "seq"), sort)
+    if "id" not in leads.columns:
+        matches = matches if is_small(leads) else materialize(matches)
+        matches = matches.join(list_ids(leads, matches.select("seq")), "seq")
+    return sort_leads(matches, sort)
 
 
 def paginate(
@@ -177,6 +181,6 @@ def paginate(
 def lookup_leads(leads: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add to every row of `wanted` the lead with its `id`, and whether one was `found`."""
     # Narrowing down in stored steps lets the few wanted rows travel to the list instead of the reverse.
-    places = materialize(list_ids(leads).join(wanted.select("id").distinct(), "id"))
+    places = materialize(list_ids(leads, wanted.select("id")).join(wanted.select("id").distinct(), "id"))
     details = lookup(wanted, leads.drop("id").join(places, "seq"), ["id"])
     return details.withColumn("found", F.col("seq").isNotNull())

@@ -7,8 +7,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.buckets import TouchedKeys, bucket_of, by_bucket
 from leadmill.core.keyed import lookup
-from leadmill.core.scratch import materialize
+from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.markup import hrefs
 from leadmill.functions.text import cleaned, contains_any
 from leadmill.functions.urls import resolve
@@ -18,7 +19,7 @@ from leadmill.operators.sites import read_latest
 ARTICLE_MARKERS = ("/wiki/",)
 NAMESPACE_MARKERS = ("File:", "Special:", "Category:", "Help:", "Wikipedia:", "Template:")
 
-_LEVELS_PER_SWEEP = 8
+_LEVELS_PER_TABLE = 8
 
 
 def _article_links(site_pages: DataFrame, wanted: Sequence[str], unwanted: Sequence[str]) -> DataFrame:
@@ -58,26 +59,33 @@ def crawl_depths(
 def breadth_first(starts: DataFrame, links: DataFrame) -> DataFrame:
     """`url`, `depth` and `parent` of all that links (`parent` to `url`) reach from the start URLs.
 
-    Each level is one join of the links with the level before. Every few levels, the links into
-    pages already reached are swept out, so both the plan and the remaining work stay small however
-    deep the search goes.
+    The links are laid out by parent once, and a level reads only the buckets of its frontier. The
+    levels reached are gathered into one table whenever they have become a few. Each time the depth
+    has doubled, the links into it are swept out. Only the tables still in use are kept.
     """
+    scratch = Scratch()
+
+    def laid_out(remaining: DataFrame, reached: DataFrame) -> DataFrame:
+        return scratch.materialize(by_bucket(lookup(remaining, reached.select("url"), ["url"], "left_anti")))
+
     frontier = starts.select("url", F.lit(None).cast("string").alias("parent"), F.lit(0).alias("depth"))
-    links = materialize(lookup(links, starts, ["url"], "left_anti"))
-    settled, recent = [frontier], []
+    links = laid_out(links.withColumn("bucket", bucket_of("parent")), frontier)
+    settled, recent, next_sweep = [frontier], [], _LEVELS_PER_TABLE
     for depth in count(1):
-        followed = links.join(frontier.select(F.col("url").alias("parent")), "parent", "left_semi")
-        reached = followed.groupBy("url").agg(F.min("parent").alias("parent"), F.lit(depth).alias("depth"))
+        parents = TouchedKeys(frontier.select(F.col("url").alias("parent")))
+        if not parents:
+            break
+        reached = parents.pick(links).groupBy("url").agg(F.min("parent").alias("parent"), F.lit(depth).alias("depth"))
         if recent:
             reached = reached.join(reduce(DataFrame.union, recent), "url", "left_anti")
-        frontier = materialize(reached)
-        if frontier.isEmpty():
-            break
+        frontier = scratch.materialize(reached)
         recent.append(frontier)
-        if len(recent) == _LEVELS_PER_SWEEP:
-            settled.append(materialize(reduce(DataFrame.union, recent)))
-            links = materialize(lookup(links, settled[-1], ["url"], "left_anti"))
-            recent = []
+        if depth % _LEVELS_PER_TABLE == 0:
+            recent = [scratch.materialize(reduce(DataFrame.union, recent).hint("rebalance"))]
+        if depth == next_sweep:
+            links, settled, recent, next_sweep = laid_out(links, recent[0]), settled + recent, [], 2 * depth
+        scratch.keep_only(links, frontier, *settled, *recent)
+    scratch.keep_only(*settled, *recent)
     return reduce(DataFrame.union, settled + recent)
 
 

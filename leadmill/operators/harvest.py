@@ -4,17 +4,18 @@ Searches and visits are each materialized. The next step can then see which page
 it parses any, so a few jobs on a large archive of captures cost little more than reading it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.core.keyed import first_per_key, lookup, prefilter
-from leadmill.core.scratch import materialize
+from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.text import or_empty
 from leadmill.operators.ledger import pending_searches
 from leadmill.operators.listings import attach_listings
-from leadmill.operators.searches import SEARCH_URL, explode_links, latest_feeds, plan_searches
+from leadmill.operators.searches import SEARCH_URL, explode_links, latest_feeds, parse_searches, plan_searches
 from leadmill.operators.sites import attach_contacts
 from leadmill.schemas import LEAD_COLUMNS
 
@@ -34,43 +35,66 @@ class Captures:
 
 @dataclass(frozen=True)
 class HarvestOptions:
-    """How searches are matched with their captures and how far they are read.
+    """How searches are matched with their captures, how far they are read, and how the work is saved.
 
     `links_per_search` switches on quick mode. `share_searches` lets a job use the capture of the
     same search made for another job, which a job that was typed in just now needs.
+
+    A harvest into a store commits its cities in `waves`, by default more of them the larger it is.
+    With `write_events` it also reports its progress, which costs a count of the stored history.
     """
 
     search_url: str = SEARCH_URL
     links_per_search: int | None = None
     share_searches: bool = False
+    waves: int | None = None
+    write_events: bool = False
 
 
 DEFAULT_OPTIONS = HarvestOptions()
 
 
 def search_results(
-    jobs: DataFrame, captures: Captures, options: HarvestOptions = DEFAULT_OPTIONS, ledger: DataFrame | None = None
+    jobs: DataFrame,
+    captures: Captures,
+    options: HarvestOptions = DEFAULT_OPTIONS,
+    ledger: DataFrame | None = None,
+    inspect: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """The searches of valid jobs with their `links`, null for a failed one. A ledger leaves out finished cities."""
-    searches = plan_searches(jobs, captures.city_responses, options.search_url)
+    """The searches of valid jobs with their `links`, null for a failed one. A ledger leaves out finished cities.
+
+    `inspect` is given the search pages that were read, as stored `parse_searches`.
+    """
+    searches = plan_searches(jobs, captures.city_responses, options.search_url).drop("phrase")
+    if options.write_events:
+        searches = searches.withColumn("planned_cities", F.count("*").over(Window.partitionBy("job_id")))
     if ledger is not None:
-        searches = pending_searches(searches, ledger)
+        searches = pending_searches(searches, ledger).select(*searches.columns)
     if options.share_searches:
         searches = materialize(searches)
-        feeds = latest_feeds(prefilter(captures.search_pages, "url", searches.select("url")), ["url"])
-        results = lookup(searches, feeds.select("url", "links"), ["url"])
+        pages = prefilter(captures.search_pages, "url", searches.select("url"))
     else:
-        feeds = latest_feeds(prefilter(captures.search_pages, "job_id", jobs.select("job_id")))
-        results = searches.join(feeds.select("job_id", "url", "links"), ["job_id", "url"], "left")
+        pages = prefilter(captures.search_pages, "job_id", jobs.select("job_id"))
+    if inspect:
+        pages = Scratch().materialize(parse_searches(pages), large_values=True)
+        inspect(pages)
+    if options.share_searches:
+        results = lookup(searches, latest_feeds(pages, ["url"]).select("url", "links"), ["url"])
+    else:
+        results = searches.join(latest_feeds(pages).select("job_id", "url", "links"), ["job_id", "url"], "left")
     links = F.col("links") if options.links_per_search is None else F.slice("links", 1, options.links_per_search)
-    return materialize(results.select("job_id", "city_rank", "city", "spin", "scraped_at", links.alias("links")))
+    return materialize(results.withColumn("links", links))
 
 
 def visit_listings(results: DataFrame, captures: Captures) -> DataFrame:
-    """One row per search and link, with the `outcome` and fields of the listing behind it."""
-    links = explode_links(results)
+    """One row per search and link, with the `outcome` and fields of the listing behind it.
+
+    Only those without a page keep their `link`.
+    """
+    links = explode_links(results.select("job_id", "city_rank", "city", "spin", "scraped_at", "links"))
     pages = prefilter(captures.listing_pages, "url", links.select("link"))
-    return materialize(attach_listings(links, pages).drop("link", "page_id"))
+    lacking = F.when(F.col("outcome") == "no_page", F.col("link"))
+    return materialize(attach_listings(links, pages).withColumn("link", lacking).drop("page_id"))
 
 
 def collect_leads(visits: DataFrame, captures: Captures) -> DataFrame:
@@ -113,31 +137,62 @@ def city_yield(
     jobs: DataFrame, captures: Captures, history: DataFrame, options: HarvestOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Per search: links found, leads kept, and the size of the run and of the whole store after that city."""
-    search = ["job_id", "city_rank"]
     results = search_results(jobs, captures, options)
     leads = visit_listings(results, captures).where(F.col("outcome") == "lead")
+    counts = ("links_found", "city_leads", "run_leads", "total_leads")
+    return search_yields(results, leads, run_sizes(history)).select("job_id", "city_rank", "city", *counts)
+
+
+def run_sizes(history: DataFrame) -> DataFrame:
+    """The number of distinct business names `stored` in each run, computed now."""
+    names = history.select(or_empty("spin").alias("spin"), or_empty("business_name")).distinct()
+    return materialize(names.groupBy("spin").agg(F.count("*").alias("stored")))
+
+
+def search_yields(results: DataFrame, leads: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add the counts of `city_yield` to search results. `leads` may also be of the jobs' other cities."""
+    search = ["job_id", "city_rank"]
     found = leads.groupBy(*search).agg(F.count("*").alias("city_leads"))
     first_seen = leads.groupBy("job_id", "business_name").agg(F.min("city_rank").alias("city_rank"))
     added = first_seen.groupBy(*search).agg(F.count("*").alias("new_names"))
-
-    stored = history.select(or_empty("spin").alias("spin"), or_empty("business_name")).distinct()
-    run_sizes = materialize(stored.groupBy("spin").agg(F.count("*").alias("stored")))
-    other_runs = run_sizes.agg(F.zeroifnull(F.sum("stored"))).scalar() - F.zeroifnull("stored")
+    other_runs = sizes.agg(F.zeroifnull(F.sum("stored"))).scalar() - F.zeroifnull("stored")
 
     # A valid job has at most `jobs.MAX_CITIES` searches, which bounds this window.
     run_leads = F.sum(F.zeroifnull("new_names")).over(Window.partitionBy("job_id").orderBy("city_rank"))
-    searches = results.select(*search, "city", "spin", F.zeroifnull(F.array_size("links")).alias("links_found"))
     return (
-        lookup(searches, run_sizes, ["spin"])
+        lookup(results, sizes, ["spin"])
         .join(found, search, "left")
-        .join(added, search, "left")
+        .join(added, search, "full")
         .withColumn("run_leads", run_leads)
+        .where(F.col("city").isNotNull())
         .select(
-            *search,
-            "city",
-            F.col("links_found").cast("bigint"),
+            *results.columns,
+            F.zeroifnull(F.array_size("links")).cast("bigint").alias("links_found"),
             F.zeroifnull("city_leads").alias("city_leads"),
             "run_leads",
             (F.col("run_leads") + other_runs).alias("total_leads"),
         )
     )
+
+
+def backlog(jobs: DataFrame, captures: Captures, options: HarvestOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Per valid job, each `url` of a search, listing or site (its `source`) that has no usable capture.
+
+    `city_rank` is the first city that needs it, and `captures` is how often it has been tried.
+    """
+    results = search_results(jobs, captures, options)
+    visits = visit_listings(results, captures)
+    leads = first_per_key(visits.where(F.col("outcome") == "lead"), ["business_name", "spin"], HARVEST_ORDER)
+
+    def lacking(source: str, needs: DataFrame, url: str, pages: DataFrame, keys: list[str]) -> DataFrame:
+        needed = needs.groupBy("job_id", F.col(url).alias("url")).agg(F.min("city_rank").alias("city_rank"))
+        usable = F.count("html") if source == "site" else F.lit(0)
+        tries = pages.groupBy(*keys).agg(F.count("*").alias("captures"), usable.alias("usable"))
+        tried = lookup(materialize(needed), tries, keys).where(F.zeroifnull("usable") == 0).fillna(0, ["captures"])
+        return tried.select("job_id", F.lit(source).alias("source"), "url", "city_rank", "captures")
+
+    return (
+        lacking("search", results.where(F.col("links").isNull()), "url", captures.search_pages, ["job_id", "url"])
+        .union(lacking("listing", visits.where(F.col("link").isNotNull()), "link", captures.listing_pages, ["url"]))
+        .union(lacking("site", leads.where(F.col("website") != ""), "website", captures.site_pages, ["url"]))
+    )

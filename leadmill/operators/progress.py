@@ -3,6 +3,7 @@
 Events count in the order of `event_seq`, whatever their time or arrival, and may come repeatedly.
 """
 
+from datetime import datetime
 from functools import cache
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.core.filling import fill_forward
-from leadmill.core.keyed import top_per_key
+from leadmill.core.numbering import top_within
 from leadmill.functions.text import or_empty
 from leadmill.functions.times import duration_text, seconds_between
 
@@ -148,7 +149,7 @@ def _log_lines() -> dict[str, Column]:
 def tail_log(events: DataFrame, limit: int = LOG_LINES) -> DataFrame:
     """The last lines of every run's log, with `line_no` from 1 at the oldest of them."""
     lines = _log_lines()
-    tail = top_per_key(events.where(_is(*lines)).distinct(), ["run_id"], [F.desc("event_seq")], limit, "age")
+    tail = top_within(events.where(_is(*lines)).distinct(), "run_id", [F.desc("event_seq")], limit, "age")
     return tail.select(
         "run_id",
         F.row_number().over(Window.partitionBy("run_id").orderBy("event_seq")).alias("line_no"),
@@ -156,3 +157,18 @@ def tail_log(events: DataFrame, limit: int = LOG_LINES) -> DataFrame:
         "event_type",
         F.coalesce(*(F.when(_is(kind), line) for kind, line in lines.items())).alias("line"),
     )
+
+
+def run_monitor(events: DataFrame, checked_jobs: DataFrame) -> DataFrame:
+    """Every run's status and history entry side by side, with the tail of its `log` as one text of `log_lines`."""
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("event_seq", "line")))["line"], "\n")
+    logs = tail_log(events).groupBy("run_id").agg(F.count("*").cast("int").alias("log_lines"), text.alias("log"))
+    both = run_status(events).join(run_history(events, checked_jobs), "run_id")
+    return both.join(logs, "run_id", "left").fillna({"log_lines": 0, "log": ""})
+
+
+def as_viewed_at(monitor: DataFrame, time: datetime) -> DataFrame:
+    """Add `elapsed_seconds` to `run_monitor`: up to the given time for a run that goes on, else its duration."""
+    so_far = seconds_between(F.col("started_at"), F.lit(time.isoformat()).cast("timestamp_ntz")).cast("bigint")
+    while_going_on = F.when(F.col("state").isin("running", "stopping"), F.greatest(so_far, F.lit(0)))
+    return monitor.withColumn("elapsed_seconds", F.coalesce(while_going_on, "seconds"))

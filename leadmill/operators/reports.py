@@ -5,7 +5,6 @@ serves a table in one pass and a stream batch by batch.
 """
 
 from collections.abc import Iterator
-from decimal import Decimal
 from functools import cache
 from typing import NamedTuple
 
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.core.numbering import number_rows
+from leadmill.functions.exact import decimal_parts, mean_to_tenths
 from leadmill.functions.text import plain_number_length
 from leadmill.schemas import EXPORT_HEADERS, PRIORITIES
 
@@ -26,8 +26,8 @@ NO_LEADS = "No leads generated yet."
 COLUMN_PADDING, MIN_COLUMN_WIDTH, MAX_COLUMN_WIDTH = 2, 10, 50
 
 _MEANS = {"avg_score": "lead_score", "avg_completeness": "contact_completeness"}
-_EXACT = "decimal(24,12)"
-_EXACT_BELOW = 1e12
+_EXPONENTS = [f"{name}_exponent" for name in _MEANS.values()]
+_SUMS = [f"{name}_sum" for name in _MEANS.values()]
 
 
 class _Bar(NamedTuple):
@@ -51,43 +51,42 @@ def _bars() -> Iterator[_Bar]:
 
 
 @cache
-def _totals() -> list[Column]:
-    totals = [F.count("*").alias("total_leads"), *(F.count_if(bar.condition).alias(bar.counter) for bar in _bars())]
-    for name in _MEANS.values():
-        # Marks are added as decimals, which is exact. One too large for that is added as a double.
-        value = F.col(name)
-        fits = F.abs(value) < _EXACT_BELOW
-        totals.append(F.sum(F.when(fits, value.cast(_EXACT))).alias(f"{name}_sum"))
-        totals.append(F.sum(F.when(~fits, value.cast("double"))).alias(f"{name}_excess"))
-    return totals
+def _counts() -> dict[str, Column]:
+    return {"total_leads": F.count("*"), **{bar.counter: F.count_if(bar.condition) for bar in _bars()}}
 
 
 def tally(leads: DataFrame, *keys: str) -> DataFrame:
-    """The counts and sums behind all figures, in one row or one per key."""
-    return leads.groupBy(*keys).agg(*_totals())
+    """The counts and sums behind all figures, per key and per the marks' powers of ten, which rarely differ."""
+    split = leads.withColumns({f"{name}_parts": decimal_parts(F.col(name)) for name in _MEANS.values()})
+    exponents = (F.col(f"{name}_parts.exponent").alias(f"{name}_exponent") for name in _MEANS.values())
+    sums = (F.sum(F.col(f"{name}_parts.digits").cast("decimal(28,0)")).alias(f"{name}_sum") for name in _MEANS.values())
+    return split.groupBy(*keys, *exponents).agg(*(count.alias(name) for name, count in _counts().items()), *sums)
 
 
-@cache
-def _mean(name: str) -> Column:
-    """A tally's mean to one decimal, halves away from zero, with no rounding on the way; 0 without leads."""
-    total, leads = F.zeroifnull(f"{name}_sum").cast("decimal(34,12)"), F.col("total_leads")
-    tenths = F.call_function("div", F.abs(total) * 10 + leads * Decimal("0.5"), leads)
-    exact = F.when(total < 0, -tenths).otherwise(tenths) / 10
-    approximate = F.round((total + F.col(f"{name}_excess")) / leads, 1)
-    return F.when(leads == 0, 0.0).otherwise(F.coalesce(approximate, exact))
+def add_up(tallies: DataFrame) -> DataFrame:
+    """Tallies as one, without keys."""
+    return tallies.groupBy(*_EXPONENTS).agg(*(F.sum(name).alias(name) for name in (*_counts(), *_SUMS)))
+
+
+def _overall(total: DataFrame) -> DataFrame:
+    """One row with the counts and the means of a tally without keys."""
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in _counts())
+    sums = (F.collect_list(F.struct(*pair)).alias(name) for name, pair in zip(_MEANS, zip(_SUMS, _EXPONENTS)))
+    means = {name: mean_to_tenths(F.col(name), F.col("total_leads")) for name in _MEANS}
+    return total.agg(*counts, *sums).withColumns(means)
 
 
 def lead_stats(leads: DataFrame) -> DataFrame:
     """One row with the total, the tier counts and the mean marks; zeros and a message without leads."""
     has_data = F.col("total_leads") > 0
-    return tally(leads).select(
+    return _overall(tally(leads)).select(
         has_data.alias("has_data"),
         F.when(~has_data, NO_LEADS).alias("message"),
         "total_leads",
         "hot_leads",
         "warm_leads",
         "cold_leads",
-        *(_mean(column).alias(name) for name, column in _MEANS.items()),
+        *_MEANS,
     )
 
 
@@ -98,12 +97,13 @@ def _figure(section: str, label: str, place: int, amount: Column) -> Column:
 
 @cache
 def _chart_figures() -> list[Column]:
-    return [_figure(bar.chart, bar.label, bar.ord, F.zeroifnull(bar.counter)) for bar in _bars()]
+    return [_figure(bar.chart, bar.label, bar.ord, F.col(bar.counter)) for bar in _bars()]
 
 
 def lead_charts(leads: DataFrame) -> DataFrame:
     """The twelve bars of the three charts, empty ones included."""
-    return tally(leads).select(F.inline(F.array(*_chart_figures())).alias("chart", "label", "ord", "leads"))
+    counts = leads.agg(*(count.alias(name) for name, count in _counts().items()))
+    return counts.select(F.inline(F.array(*_chart_figures())).alias("chart", "label", "ord", "leads"))
 
 
 def distinct_runs(leads: DataFrame) -> DataFrame:
@@ -111,18 +111,17 @@ def distinct_runs(leads: DataFrame) -> DataFrame:
     return number_rows(leads.select("spin").distinct().where(F.col("spin") != ""), ["spin"], "sort_position", start=1)
 
 
-def dashboard_figures(run_tallies: DataFrame, ordered_runs: bool = True) -> DataFrame:
-    """All figures as rows of `section`, `label`, `ord` and `amount`, from a stored tally by `spin`.
+def headline_figures(total: DataFrame) -> DataFrame:
+    """The statistics and charts as rows of `section`, `label`, `ord` and `amount`, from a tally without keys."""
+    stats = [_figure("stats", name, place, F.col(name)) for place, name in enumerate(["total_leads", *_MEANS], 1)]
+    return _overall(total).select(F.inline(F.array(*stats, *_chart_figures())))
+
 
-    Without `ordered_runs`, the runs have no `ord`, which saves sorting them.
-    """
-    totals = run_tallies.agg(*(F.sum(name).alias(name) for name in run_tallies.columns if name != "spin"))
-    stats = {"total_leads": F.col("total_leads"), **{name: _mean(column) for name, column in _MEANS.items()}}
-    headline = [_figure("stats", label, place, amount) for place, (label, amount) in enumerate(stats.items(), 1)]
-    fixed = totals.fillna(0, ["total_leads"]).select(F.inline(F.array(*headline, *_chart_figures())))
-    runs = run_tallies.where(F.col("spin") != "").select("spin", "total_leads")
-    runs = number_rows(runs, ["spin"], "ord", start=1) if ordered_runs else runs.withColumn("ord", F.lit(None))
-    return fixed.union(runs.select(F.lit("runs"), "spin", "ord", "total_leads"))
+def dashboard_figures(run_tallies: DataFrame) -> DataFrame:
+    """The `headline_figures` and a row for every run, from a stored tally by `spin`."""
+    sizes = run_tallies.where(F.col("spin") != "").groupBy("spin").agg(F.sum("total_leads").alias("leads"))
+    runs = number_rows(sizes, ["spin"], "ord", start=1)
+    return headline_figures(add_up(run_tallies)).union(runs.select(F.lit("runs"), "spin", "ord", "leads"))
 
 
 def column_widths(leads: DataFrame) -> DataFrame:

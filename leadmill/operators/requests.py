@@ -177,4 +177,5 @@ def serve_pages(leads: DataFrame, requests: DataFrame, metadata: DataFrame) -> D
     schema = "request_id BIGINT, sort_position BIGINT, seq BIGINT"
     rows = materialize(_in_groups(wanted, lambda group: _page_rows(leads, group), schema))
     paging = metadata.select("request_id", "page", "total", "total_pages")
-    return leads.drop("id").join(materialize(rows.join(list_ids(leads), "seq").join(paging, "request_id")), "seq")
+    places = materialize(rows.join(list_ids(leads, rows.select("seq")), "seq").join(paging, "request_id"))
+    return leads.drop("id").join(places, "seq")

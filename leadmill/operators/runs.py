@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.keyed import first_per_key, lookup, top_per_key
+from leadmill.core.keyed import first_per_key, lookup
+from leadmill.core.numbering import top_within
 from leadmill.functions.text import or_empty
 from leadmill.operators.cleaning import clean_leads, normalize_text
 from leadmill.operators.scoring import tier_counts
-from leadmill.schemas import TEXT_COLUMNS
+from leadmill.schemas import SCORED_COLUMNS, TEXT_COLUMNS
 
 CALL_LIST_LENGTH = 25
 
@@ -43,6 +44,26 @@ def merge_lists(saved: DataFrame, new: DataFrame, order: Sequence[str]) -> DataF
     return first_per_key(both, [or_empty("business_name")], [F.col("origin") == "job", *order])
 
 
+def lead_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The scored leads, by run and name, whose `change` between two editions is 'added', 'removed' or 'changed'.
+
+    `changed_fields` lists the text columns that differ. The values are the new ones, or the last of a removed lead.
+    """
+    before, after = F.col("before"), F.col("after")
+    sides = (
+        edition.select("spin", "business_name", F.struct(*SCORED_COLUMNS).alias(name))
+        for edition, name in ((old, "before"), (new, "after"))
+    )
+    fields = F.concat_ws(",", *(F.when(before[name] != after[name], name) for name in TEXT_COLUMNS))
+    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").when(fields != "", "changed")
+    return (
+        DataFrame.join(*sides, ["spin", "business_name"], "full")
+        .select(change.alias("change"), fields.alias("changed_fields"), F.coalesce(after, before).alias("lead"))
+        .where(F.col("change").isNotNull())
+        .select("change", "changed_fields", "lead.*")
+    )
+
+
 def dedup_across_runs(raw: DataFrame) -> DataFrame:
     """The first raw lead of every business name, with its number of `sightings` and of `runs`."""
     named = raw.withColumn("name", or_empty("business_name")).withColumn("name_hash", F.xxhash64("name"))
@@ -101,4 +122,4 @@ def top_leads_per_city(scored: DataFrame, limit: int = CALL_LIST_LENGTH) -> Data
     """The best businesses of every city over all runs, each by its best lead, with their `lead_rank`."""
     best_first = [F.desc("lead_score"), "seq"]
     businesses = first_per_key(scored.where(F.col("city") != ""), ["business_name", "city"], best_first)
-    return top_per_key(businesses, ["city"], best_first, limit, "lead_rank")
+    return top_within(businesses, "city", best_first, limit, "lead_rank")

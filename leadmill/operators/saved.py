@@ -5,7 +5,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.numbering import number_rows
+from leadmill.core.frames import is_small
+from leadmill.core.numbering import number_rows, number_wanted
 from leadmill.functions.text import cleaned, to_number, trimmed
 from leadmill.functions.urls import openable
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules, score_leads
@@ -37,9 +38,11 @@ def assign_ids(leads: DataFrame) -> DataFrame:
     return number_rows(leads, ["seq"], "id")
 
 
-def list_ids(leads: DataFrame) -> DataFrame:
-    """Just `seq` and `id`: far cheaper than `assign_ids` when only some leads need their id."""
-    return leads.select("seq", "id") if "id" in leads.columns else assign_ids(leads.select("seq"))
+def list_ids(leads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`seq` and `id` of at least the `wanted` leads, given by either, without sorting all of a long list."""
+    if "id" in leads.columns:
+        return leads.select("seq", "id")
+    return assign_ids(leads.select("seq")) if is_small(leads) else number_wanted(leads.select("seq"), "id", wanted)
 
 
 def rescore(saved: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:

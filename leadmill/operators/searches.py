@@ -38,10 +38,20 @@ def _feed_links() -> Column:
     return F.array_distinct(F.transform(listings, lambda href: F.substring_index(href, "&", 1)))
 
 
+def parse_searches(search_pages: DataFrame) -> DataFrame:
+    """Every capture with the `links` of its results feed. Those without one have null links and keep their HTML.
+
+    `read_feeds` and `failed_pages` take the result in place of the captures, so one parse can serve both.
+    """
+    if "links" in search_pages.columns:
+        return search_pages
+    parsed = search_pages.select("page_id", "job_id", "url", "city", "html", computed(links=_feed_links()))
+    return parsed.withColumn("html", F.when(F.col("links").isNull(), F.col("html")))
+
+
 def read_feeds(search_pages: DataFrame) -> DataFrame:
     """The captures that have a results feed, even an empty one, with its `links` in place of the HTML."""
-    feeds = search_pages.select("page_id", "job_id", "url", "city", computed(links=_feed_links()))
-    return feeds.where(F.col("links").isNotNull())
+    return parse_searches(search_pages).where(F.col("links").isNotNull()).drop("html")
 
 
 def latest_feeds(search_pages: DataFrame, keys: Sequence[str] = ("job_id", "url")) -> DataFrame:
@@ -65,7 +75,8 @@ def sample_links(search_pages: DataFrame, limit: int = QUICK_MODE_LINKS) -> Data
 def failed_pages(search_pages: DataFrame) -> DataFrame:
     """The captures without a results feed, with their HTML, a `reason` and a file-safe `city_key`."""
     html = F.col("html")
-    return search_pages.where(html.isNull() | ~has_element(html, _FEED)).select(
+    failed = F.col("links").isNull() if "links" in search_pages.columns else html.isNull() | ~has_element(html, _FEED)
+    return search_pages.where(failed).select(
         "page_id",
         "job_id",
         "url",

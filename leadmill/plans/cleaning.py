@@ -11,7 +11,7 @@ from leadmill.operators.cleaning import clean_leads, cleaning_summary, rank_by_s
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules
 from leadmill.sources import lead_files
 from leadmill.sources.csv_output import write_scored
-from leadmill.sources.store import LeadStore
+from leadmill.sources.store import ARRIVAL_ORDER, LeadStore
 
 log = logging.getLogger(__name__)
 
@@ -38,17 +38,22 @@ def _summarize(raw: DataFrame, ranked: DataFrame) -> CleaningResult:
 def clean_and_score(
     raw: DataFrame, store: LeadStore, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES
 ) -> CleaningResult:
-    """Overwrite the store's scored table with the cleaned, ranked leads. Empty input leaves it as it is."""
+    """Publish the cleaned, ranked leads as the next edition of the scored table. Empty input leaves it as it is."""
     ranked = rank_by_score(clean_leads(raw, order, rules), order)
     had_no_input = ranked.isEmpty() and raw.isEmpty()
     return _summarize(raw, ranked if had_no_input else store.scored_leads.overwrite(ranked))
 
 
+def clean_history(store: LeadStore, rules: ScoringRules = DEFAULT_RULES) -> CleaningResult:
+    """`clean_and_score` for the store's own raw history."""
+    return clean_and_score(store.raw_leads.read(), store, ARRIVAL_ORDER, rules)
+
+
 def admit_files(files: DataFrame, store: LeadStore) -> DataFrame:
     """Parse a table of lead files and put the malformed ones into quarantine, each once."""
     parsed = lead_files.parse_files(files)
     quarantine = store.table("quarantined_files", large_values=True)
-    quarantine.add_new(lead_files.malformed_files(parsed), ["file_path", "content_sha256"])
+    quarantine.add_new(lead_files.malformed_files(parsed), ["file_path", "part", "content_sha256"])
     return parsed
 
 

@@ -9,11 +9,10 @@ from leadmill.core.scratch import materialize
 from leadmill.operators.browse import DEFAULT_PAGE_SIZE
 from leadmill.operators.reports import dashboard_figures, tally
 from leadmill.operators.requests import page_metadata, refused_requests, serve_pages
-from leadmill.schemas import SCORED_SCHEMA
+from leadmill.operators.saved import assign_ids
+from leadmill.schemas import SCORED_COLUMNS
 from leadmill.sources.store import LeadStore
-from leadmill.sources.tables import BatchedTable
-
-FIGURES_SCHEMA = "section STRING, label STRING, ord BIGINT, amount DOUBLE"
+from leadmill.sources.tables import Editions
 
 
 @dataclass(frozen=True)
@@ -24,27 +23,30 @@ class Dashboard:
     first_page: DataFrame
 
 
-def _editions(store: LeadStore) -> tuple[BatchedTable, BatchedTable]:
-    return (
-        BatchedTable(store.spark, store.path("dashboard_figures"), FIGURES_SCHEMA),
-        BatchedTable(store.spark, store.path("dashboard_leads"), f"id BIGINT, {SCORED_SCHEMA}"),
-    )
+def _editions(store: LeadStore) -> list[Editions]:
+    return [Editions(store.spark, store.path(name)) for name in ("dashboard_figures", "dashboard_leads")]
 
 
 def publish_dashboard(ranked: DataFrame, store: LeadStore) -> Dashboard:
     """Write a new edition of the dashboard. Its figures go last, so readers never see half of one."""
     figures, first_pages = _editions(store)
-    edition = figures.next_batch_id()
-    first_pages.write(ranked.where(F.col("id") < DEFAULT_PAGE_SIZE), edition)
-    figures.write(dashboard_figures(materialize(tally(ranked, "spin"))), edition)
-    return Dashboard(figures.read_batch(edition), first_pages.read_batch(edition))
+    number = figures.next_number()
+    best = ranked.where(F.col("id") < DEFAULT_PAGE_SIZE).select("id", *SCORED_COLUMNS)
+    first_page = first_pages.edition(number).overwrite(best)
+    tallies = materialize(tally(ranked, "spin"))
+    return Dashboard(figures.edition(number).overwrite(dashboard_figures(tallies)), first_page)
 
 
 def read_dashboard(store: LeadStore) -> Dashboard | None:
     """The latest complete edition, if there is one."""
     figures, first_pages = _editions(store)
-    edition = figures.next_batch_id() - 1
-    return Dashboard(figures.read_batch(edition), first_pages.read_batch(edition)) if edition >= 0 else None
+    number = figures.latest()
+    return None if number is None else Dashboard(figures.edition(number).read(), first_pages.edition(number).read())
+
+
+def publish_saved_list(repaired: DataFrame, store: LeadStore) -> DataFrame:
+    """Store the repaired list with its ids. Reads then need no sort, and their filters reach the files."""
+    return store.saved_list.overwrite(assign_ids(repaired))
 
 
 def serve_requests(leads: DataFrame, requests: DataFrame, store: LeadStore) -> DataFrame:

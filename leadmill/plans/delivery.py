@@ -1,9 +1,13 @@
-"""Handing scored leads to other systems: by webhook, or as a CSV export."""
+"""Handing scored leads to other systems: by webhook, as a list of changes, or as a CSV export."""
+
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadmill.operators.browse import ALL_LEADS, BEST_FIRST, LeadFilter, LeadSort, sort_leads
 from leadmill.operators.payloads import LEADS_PER_PAYLOAD, build_payloads
+from leadmill.operators.runs import lead_changes
 from leadmill.schemas import EXPORT_HEADERS
 from leadmill.sources.csv_output import write_export
 from leadmill.sources.store import LeadStore
@@ -16,10 +20,30 @@ def prepare_payloads(ranked: DataFrame, store: LeadStore, leads_per_payload: int
 
 
 def deliver(payloads: DataFrame, store: LeadStore, webhook: Webhook) -> DataFrame:
-    """Send the stored payloads that have no receipt yet, and return the stored receipts of them all."""
-    table = store.table("receipts")
-    receipts = table.append(post_payloads(table.lacking(payloads, ["payload_id"]), webhook))
-    return receipts.join(payloads, "payload_id", "left_semi").select(*receipts.columns)
+    """Send the stored payloads that have no receipt from this webhook yet, and return its receipts of them all.
+
+    Receipts are stored with a hash of the address as their `destination`, since an address may hold a secret.
+    """
+    table, keys = store.table("receipts"), ["destination", "payload_id"]
+    destination = F.lit(sha256(webhook.url.encode()).hexdigest())
+    addressed = payloads.withColumn("destination", destination)
+    sent = post_payloads(table.lacking(addressed, keys), webhook)
+    receipts = table.append(sent.withColumn("destination", destination))
+    return receipts.join(addressed, keys, "left_semi").select(*sent.columns)
+
+
+def publish_changes(store: LeadStore, since: int | None = None) -> DataFrame:
+    """Store the `lead_changes` that lead to the latest edition of the scored table, under that edition's number.
+
+    They start from the last edition whose changes were published. The first time, that is `since`, or
+    else an empty list. Without a new edition, nothing is written and the stored changes are returned.
+    """
+    edition, published = store.scored_leads.latest(), store.lead_changes.latest()
+    if published is not None and published == edition:
+        return store.lead_changes.read()
+    new, since = store.scored_leads.read(), since if published is None else published
+    old = new.limit(0) if since is None else store.scored_leads.edition(since).read()
+    return store.lead_changes.edition(edition).overwrite(lead_changes(old, new))
 
 
 def export_leads(

@@ -1,8 +1,4 @@
-"""Jobs that harvest captured pages into the store: afresh, after an interruption, and end to end.
-
-Leads are always stored before their cities enter the ledger. A job that stops between the two
-steps harvests those cities again, and the names already stored win, so nothing is lost or doubled.
-"""
+"""Jobs that harvest captured pages into the store: afresh, after an interruption, and end to end."""
 
 import logging
 from collections.abc import Iterable
@@ -12,28 +8,18 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.frames import empty_frame
-from leadmill.core.keyed import lookup
+from leadmill.core.keyed import first_per_key, lookup
 from leadmill.core.scratch import materialize
+from leadmill.functions.text import or_empty
 from leadmill.operators.cleaning import backfill_columns
-from leadmill.operators.harvest import (
-    DEFAULT_OPTIONS,
-    HARVEST_ORDER,
-    Captures,
-    HarvestOptions,
-    collect_leads,
-    search_results,
-    visit_listings,
-)
+from leadmill.operators.harvest import DEFAULT_OPTIONS, Captures, HarvestOptions, backlog
 from leadmill.operators.jobs import JobRequest, job_table, valid_jobs, validate_jobs
-from leadmill.operators.ledger import finished_cities
-from leadmill.operators.runs import first_in_each_run, merge_lists
-from leadmill.operators.searches import failed_pages
-from leadmill.plans.cleaning import CleaningResult, clean_and_score
+from leadmill.plans.cleaning import CleaningResult, clean_history
 from leadmill.plans.delivery import deliver, prepare_payloads
 from leadmill.plans.history import admit_jobs
-from leadmill.schemas import INPUT_TABLES, JOB_TAGS, TEXT_COLUMNS
-from leadmill.sources.store import ARRIVAL_ORDER, LeadStore
+from leadmill.plans.waves import WaveHarvest
+from leadmill.schemas import JOB_TAGS, TEXT_COLUMNS
+from leadmill.sources.store import ARRIVAL_ORDER, JOB_COLUMNS, LeadStore
 from leadmill.sources.web import Webhook
 
 log = logging.getLogger(__name__)
@@ -68,8 +54,9 @@ class RunOutcome:
 
 @dataclass(frozen=True)
 class BatchOutcome:
-    """What `run_batch` did: the new scored list, and per job its number of `leads` or its `error`."""
+    """What `run_batch` did: its leads' load, the new scored list, and per job its number of `leads` or its `error`."""
 
+    load_no: int
     cleaning: CleaningResult
     report: DataFrame
 
@@ -80,49 +67,56 @@ def _as_table(jobs: Jobs, store: LeadStore) -> DataFrame:
     return job_table(store.spark, [jobs] if isinstance(jobs, JobRequest) else jobs)
 
 
-def _searched_cities(results: DataFrame) -> DataFrame:
-    """The cities whose search showed a feed. The others stay pending."""
-    return results.where(F.col("links").isNotNull()).select("job_id", "city", F.lit("harvest").alias("origin"))
-
+def harvest(
+    jobs: Jobs,
+    captures: Captures,
+    store: LeadStore,
+    options: HarvestOptions = DEFAULT_OPTIONS,
+    stop_after: DataFrame | None = None,
+) -> int:
+    """Harvest the jobs and let their runs replace what the history holds under their labels.
 
-def quarantine_pages(search_pages: DataFrame, store: LeadStore) -> DataFrame:
-    """Add the search pages without a results feed to `quarantined_pages`, each once, and return that table."""
-    return store.table("quarantined_pages", large_values=True).add_new(failed_pages(search_pages), ["page_id"])
+    A job stays in the ledger until all its searches have succeeded. Those in `stop_after` halt after
+    their `last_city`. Returns the `load_no` of the harvested leads in `store.raw_leads`.
+    """
+    load_no = store.raw_leads.next_batch_id()
+    accepted = admit_jobs(_as_table(jobs, store), store).withColumn("load_no", F.lit(load_no).cast("bigint"))
+    WaveHarvest(accepted.select(*JOB_COLUMNS), captures, store, options, ledger=None).run(stop_after)
+    return load_no
 
 
-def harvest(jobs: Jobs, captures: Captures, store: LeadStore, options: HarvestOptions = DEFAULT_OPTIONS) -> int:
-    """Harvest the jobs and let their runs replace what the history holds under their labels.
+def open_jobs(store: LeadStore) -> DataFrame:
+    """The jobs that were started or resumed in this store and have not ended, with their `pending_cities`.
 
-    Returns the `load_no` of the harvested leads in `store.raw_leads`.
+    That number is null before a job's first wave. A city that is never captured keeps its job here.
     """
-    accepted = admit_jobs(_as_table(jobs, store), store)
-    quarantine_pages(captures.search_pages, store)
-    results = search_results(accepted, captures, options)
-    load_no = store.replace_runs(collect_leads(visit_listings(results, captures), captures), clear=accepted)
-    store.ledger.upsert(_searched_cities(results), clear=accepted)
-    return load_no
+    return store.ledger.read().where(F.col("spin").isNotNull()).select(*JOB_COLUMNS, "pending_cities")
 
 
 def resume(
     jobs: DataFrame, captures: Captures, store: LeadStore, options: HarvestOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Finish the jobs that have ledger lines: add the leads of their pending cities to their stored runs.
+    """Finish the jobs in the ledger: add the leads of their pending cities to their stored runs.
 
-    A job whose cities are now all finished has ended and leaves the ledger. Returns the resumed
-    runs, with `origin` 'stored' or 'new'.
+    `jobs` need only describe those that were begun elsewhere. Returns the resumed runs, with `origin`
+    'stored' or 'new'.
     """
-    ledger = store.ledger.read()
-    resumed = materialize(valid_jobs(jobs).join(ledger.select("job_id").distinct(), "job_id"))
-    results = search_results(resumed, captures, options, ledger)
-    stored = lookup(store.raw_leads.read(), resumed.select("spin").distinct(), ["spin"], "left_semi")
-    both = stored.unionByName(collect_leads(visit_listings(results, captures), captures), allowMissingColumns=True)
-    load_no = store.replace_runs(first_in_each_run(both, [F.col("load_no").isNull(), *ARRIVAL_ORDER]))
+    ledger, own = store.ledger.read(), open_jobs(store).select(*JOB_COLUMNS)
+    others = valid_jobs(jobs).join(ledger.select("job_id").subtract(own.select("job_id")), "job_id")
+    resumed = materialize(own.unionByName(others, allowMissingColumns=True).select(*JOB_COLUMNS))
+    attempt = WaveHarvest(resumed, captures, store, options, ledger)
+    searched = attempt.run().select("job_id", "city_rank", F.lit("new").alias("origin"))
+    return lookup(attempt.stored_leads(attempt.runs), searched, ["job_id", "city_rank"]).fillna("stored", ["origin"])
+
 
-    unfinished = results.where(F.col("links").isNull()).select("job_id").distinct()
-    lines = finished_cities(ledger).withColumn("origin", F.lit("ledger")).unionByName(_searched_cities(results))
-    store.ledger.upsert(lookup(lines, unfinished, ["job_id"], "left_semi"), clear=resumed)
-    origin = F.when(F.col("load_no") == load_no, "new").otherwise("stored")
-    return store.raw_leads.read_batch(load_no).withColumn("origin", origin)
+def publish_backlog(
+    jobs: DataFrame, captures: Captures, store: LeadStore, options: HarvestOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Overwrite the collectors' work list, `backlog`, and `jobs_lacking_searches`. Returns the work list."""
+    work = store.table("backlog").overwrite(backlog(valid_jobs(jobs), captures, options))
+    searches = work.where(F.col("source") == "search").groupBy("job_id").agg(F.count("*").alias("searches"))
+    store.table("jobs_lacking_searches").overwrite(searches)
+    return work
 
 
 def harvest_and_score(
@@ -145,7 +139,7 @@ def harvest_and_score(
         log.exception("the harvest failed; scoring the existing history")
         errors.append(error)
     try:
-        cleaning = clean_and_score(store.raw_leads.read(), store, ARRIVAL_ORDER)
+        cleaning = clean_history(store)
         if cleaning.has_input:
             payloads = prepare_payloads(cleaning.leads, store)
             receipts = deliver(payloads, store, webhook) if webhook else None
@@ -162,17 +156,23 @@ def run_batch(
     store: LeadStore,
     options: HarvestOptions = DEFAULT_OPTIONS,
 ) -> BatchOutcome:
-    """Harvest many jobs in one plan, add the businesses that the saved list lacks, and score the result."""
+    """Harvest many jobs in one plan, and score the history that results.
+
+    The saved list, the stored history and the new leads, in this order, become the new history, with
+    every business name once. Saved leads get a `load_no` below zero and below all earlier ones.
+    """
     jobs = _as_table(jobs, store)
-    harvested = store.raw_leads.read_batch(harvest(jobs, captures, store, options))
-    counts = harvested.groupBy("job_id").agg(F.count("*").alias("leads"))
+    load_no = harvest(jobs, captures, store, options)
+    history, is_new = store.raw_leads.read(), F.col("load_no") == load_no
+    counts = history.where(is_new).groupBy("job_id").agg(F.count("*").alias("leads"))
     report = validate_jobs(jobs).join(counts, "job_id", "left").fillna(0, ["leads"])
     report = store.table("job_report").overwrite(report.select("job_id", *JOB_TAGS, "leads", "error"))
 
-    if saved is None:
-        saved = empty_frame(store.spark, INPUT_TABLES["saved_leads"])
-    tagged = lookup(harvested.drop("load_no", *JOB_TAGS), report.select("job_id", *JOB_TAGS), ["job_id"])
-    merged = merge_lists(backfill_columns(saved).select("seq", *TEXT_COLUMNS), tagged, ["seq", *HARVEST_ORDER])
-    merged = store.table("merged_leads").overwrite(merged)
-    # Saved leads have no job, and nulls sort first.
-    return BatchOutcome(clean_and_score(merged, store, (*HARVEST_ORDER, "seq")), report)
+    tagged = lookup(history.where(is_new).drop(*JOB_TAGS), report.select("job_id", *JOB_TAGS), ["job_id"])
+    merged = history.where(~is_new).unionByName(tagged)
+    if saved is not None:
+        listed = backfill_columns(saved).select(F.lit(-1 - load_no).alias("load_no"), "seq", *TEXT_COLUMNS)
+        merged = merged.unionByName(listed, allowMissingColumns=True)
+    first = first_per_key(merged, [or_empty("business_name")], ARRIVAL_ORDER)
+    store.raw_leads.replace_all(first.sortWithinPartitions("spin"))
+    return BatchOutcome(load_no, clean_history(store), report)

@@ -49,10 +49,12 @@ def import_ledger(lines: DataFrame, store: LeadStore) -> None:
 
 
 def record_finished_cities(events: DataFrame, store: LeadStore) -> DataFrame:
-    """Bring the stored ledger up to date with progress events, and return it.
+    """Bring the stored ledger up to date with progress events, and return its finished cities.
 
     The ledger is small beside the leads, so all of it is tidied up and written again.
     """
     ledger = store.ledger.read()
-    store.ledger.upsert(apply_events(ledger, events), clear=ledger)
-    return store.ledger.read()
+    ended = events.where(F.col("event_type") == "run_done").select(F.col("run_id").alias("job_id")).distinct()
+    started_here = ledger.where(F.col("spin").isNotNull()).join(ended, "job_id", "left_anti")
+    store.ledger.upsert(apply_events(ledger, events).unionByName(started_here, allowMissingColumns=True), clear=ledger)
+    return store.ledger.read().where(F.col("city").isNotNull()).select("job_id", "city", "origin")

@@ -7,7 +7,8 @@ from leadmill.operators import harvest
 from leadmill.operators.jobs import valid_jobs
 from leadmill.operators.searches import QUICK_MODE_LINKS
 from leadmill.plans import harvest as harvest_plans
-from leadmill.plans.history import import_history, import_ledger
+from leadmill.plans.cleaning import clean_history
+from leadmill.plans.history import import_history, import_ledger, replace_runs
 from leadmill.schemas import LEAD_COLUMNS, SCORED_COLUMNS
 from leadmill.sources.inputs import read_captures, read_table, read_tables
 from leadmill.sources.store import LeadStore
@@ -16,8 +17,8 @@ from leadmill.sources.store import LeadStore
 def harvest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest all jobs into the store: find cities, read searches and listings, and add website contacts."""
     store = LeadStore.in_scratch(spark)
-    load_no = harvest_plans.harvest(read_table(spark, data_dir, "scrape_jobs"), read_captures(spark, data_dir), store)
-    return store.raw_leads.read_batch(load_no).select(*harvest.HARVEST_ORDER, *LEAD_COLUMNS)
+    harvest_plans.harvest(read_table(spark, data_dir, "scrape_jobs"), read_captures(spark, data_dir), store)
+    return store.raw_leads.read().select(*harvest.HARVEST_ORDER, *LEAD_COLUMNS)
 
 
 def quick_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,41 @@ def resume_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest_plans.resume(jobs, read_captures(spark, data_dir), store).select("origin", *LEAD_COLUMNS).fillna("")
 
 
+def harvest_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored leads once jobs have stopped where their events end, and again after a restart has finished them."""
+    jobs, events = read_tables(spark, data_dir, "scrape_jobs", "run_events")
+    kind = F.col("event_type")
+    reached = events.groupBy(F.col("run_id").alias("job_id")).agg(
+        F.zeroifnull(F.max(F.when(kind == "city_done", F.col("city_index")))).alias("last_city"),
+        F.bool_or(kind == "run_done").alias("ended"),
+    )
+    captures, store = read_captures(spark, data_dir), LeadStore.in_scratch(spark)
+
+    def stored(stage: str) -> DataFrame:
+        return store.raw_leads.read().select(F.lit(stage).alias("stage"), *harvest.HARVEST_ORDER, *LEAD_COLUMNS)
+
+    harvest_plans.harvest(jobs, captures, store, harvest.HarvestOptions(waves=2), stop_after=reached.where("NOT ended"))
+    stopped = stored("stopped")
+    harvest_plans.resume(jobs, captures, store)
+    return stopped.union(stored("resumed"))
+
+
+def harvest_with_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harvest all jobs into the history in two waves, and return the progress events written on the way."""
+    jobs, raw = read_tables(spark, data_dir, "scrape_jobs", "raw_leads")
+    store = LeadStore.in_scratch(spark)
+    import_history(raw, store)
+    options = harvest.HarvestOptions(waves=2, write_events=True)
+    harvest_plans.harvest(jobs, read_captures(spark, data_dir), store, options)
+    return store.run_events.read().drop("ts", "message", "city_rank", "step")
+
+
+def harvest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collectors' work list: the searches, listings and websites for which each job lacks a usable capture."""
+    jobs, store = read_table(spark, data_dir, "scrape_jobs"), LeadStore.in_scratch(spark)
+    return harvest_plans.publish_backlog(jobs, read_captures(spark, data_dir), store)
+
+
 def harvest_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest all jobs into the history, then clean and score everything and prepare its delivery."""
     jobs, raw = read_tables(spark, data_dir, "scrape_jobs", "raw_leads")
@@ -55,6 +91,18 @@ def run_job_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.cleaning.leads.select("id", "job_id", *SCORED_COLUMNS)
 
 
+def batch_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a batch's merged list become the history, add the delivered runs to it, and score all of it."""
+    names = ("scrape_jobs", "saved_leads", "raw_leads", "incoming_leads")
+    jobs, saved, raw, incoming = read_tables(spark, data_dir, *names)
+    store = LeadStore.in_scratch(spark)
+    imported = import_history(raw, store)
+    batch = harvest_plans.run_batch(jobs, read_captures(spark, data_dir), saved, store).load_no
+    loads = {imported: "history", batch: "batch", replace_runs(incoming, jobs, store): "delivery"}
+    origin = F.coalesce(*(F.when(F.col("load_no") == load_no, name) for load_no, name in loads.items()), F.lit("saved"))
+    return clean_history(store).leads.select("id", origin.alias("origin"), *SCORED_COLUMNS)
+
+
 def harvest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each job loses leads: failed searches, unloaded listings, consent walls, empty pages, duplicates."""
     jobs = valid_jobs(read_table(spark, data_dir, "scrape_jobs"))

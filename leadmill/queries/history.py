@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators import jobs
+from leadmill.operators.runs import lead_changes
 from leadmill.plans import history
+from leadmill.plans.cleaning import clean_history
+from leadmill.plans.delivery import publish_changes
 from leadmill.schemas import MARK_COLUMNS, TEXT_COLUMNS
 from leadmill.sources.inputs import read_table, read_tables
 from leadmill.sources.store import LeadStore
@@ -33,6 +36,18 @@ def replace_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.raw_leads.read().select(origin.alias("origin"), "seq", *TEXT_COLUMNS)
 
 
+def publish_lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored leads that the delivered runs add, change or remove, to keep a CRM in step."""
+    raw, incoming, requested = read_tables(spark, data_dir, "raw_leads", "incoming_leads", "scrape_jobs")
+    store = LeadStore.in_scratch(spark)
+    history.import_history(raw, store)
+    clean_history(store)
+    known_edition = store.scored_leads.latest()
+    history.replace_runs(incoming, requested, store)
+    result = clean_history(store)
+    return publish_changes(store, known_edition) if result.has_input else lead_changes(result.leads, result.leads)
+
+
 def merge_job_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved list followed by the delivered leads of all jobs, with each business name once."""
     saved, incoming, requested = read_tables(spark, data_dir, "saved_leads", "incoming_leads", "scrape_jobs")

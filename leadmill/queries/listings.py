@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.operators import listings, searches
-from leadmill.plans.harvest import quarantine_pages
+from leadmill.plans.waves import quarantine_pages
 from leadmill.sources.inputs import read_documents, read_table
 from leadmill.sources.store import LeadStore
 
@@ -39,4 +39,4 @@ def reject_interstitials(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct listing link with its first successful load, and whether that gives a lead."""
     links = extract_listing_links(spark, data_dir).select("link").distinct()
-    return listings.attach_listings(links, read_documents(spark, data_dir, "listing_pages"))
+    return listings.attach_listings(links, read_documents(spark, data_dir, "listing_pages"), distinct_links=True)

@@ -1,5 +1,7 @@
 """Backfills: each replays stored tables through a streaming job and returns the job's final table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.core.scratch import scratch_folder
@@ -8,7 +10,13 @@ from leadmill.sources.inputs import read_table
 from leadmill.streaming.background import BackgroundRuns
 from leadmill.streaming.feeds import replay
 from leadmill.streaming.leads import LeadIngest, Rescoring
-from leadmill.streaming.monitors import LiveStats, RunProgress, SiteContacts
+from leadmill.streaming.monitors import LiveStats, RunMonitor, RunProgress, SiteContacts
+
+_MONITOR_COLUMNS = """
+    run_id business_type country max_cities state city city_index total_cities business_index total_businesses
+    cities_completed total_leads progress_pct error started_at elapsed_seconds log_lines log status cancelled
+    leads_found run_leads duration
+""".split()
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +35,16 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return RunProgress(spark, scratch_folder(spark)).catch_up(replay(spark, data_dir, "run_events"))
 
 
+def stream_run_monitor(spark: SparkSession, data_dir: str, viewed_at: datetime = datetime(2025, 1, 1)) -> DataFrame:
+    """Keep every run's job, progress, elapsed time, rolling log and history entry live as events arrive."""
+    monitor = RunMonitor(spark, scratch_folder(spark), read_table(spark, data_dir, "scrape_jobs"))
+    monitor.start(replay(spark, data_dir, "run_events")).awaitTermination()
+    return monitor.read(viewed_at).select(*_MONITOR_COLUMNS)
+
+
 def stream_live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard's statistics, charts and run list current while saved leads arrive."""
-    figures = LiveStats(spark, scratch_folder(spark)).catch_up(replay(spark, data_dir, "saved_leads"))
-    return figures.select("section", "label", "amount")
+    return LiveStats(spark, scratch_folder(spark)).catch_up(replay(spark, data_dir, "saved_leads"))
 
 
 def stream_site_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

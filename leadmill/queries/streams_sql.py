@@ -4,7 +4,7 @@ from leadmill.queries.cleaning_sql import CLEAN_AND_SCORE
 from leadmill.queries.common_sql import survivors
 from leadmill.queries.dashboard_sql import figures
 from leadmill.queries.history_sql import STAMP_RUN
-from leadmill.queries.progress_sql import RUN_PROGRESS_TIMELINE
+from leadmill.queries.progress_sql import RUN_HISTORY, RUN_PROGRESS_TIMELINE, TAIL_RUN_LOG
 from leadmill.queries.saved_sql import LOAD_SAVED_LEADS
 
 STREAM_INGEST = f"""
@@ -20,6 +20,20 @@ SELECT * EXCLUDE (event_seq, ts, event_type) FROM ({RUN_PROGRESS_TIMELINE})
 QUALIFY event_seq = max(event_seq) OVER (PARTITION BY run_id)
 """
 
+STREAM_RUN_MONITOR = f"""
+WITH logs AS (
+    SELECT run_id, count(*) AS log_lines, string_agg(line, chr(10) ORDER BY line_no) AS log
+    FROM ({TAIL_RUN_LOG}) GROUP BY run_id
+)
+SELECT run_id, business_type, country, max_cities, progress.* EXCLUDE (run_id), started_at,
+       CASE WHEN state IN ('running', 'stopping')
+            THEN greatest(date_diff('microsecond', started_at, TIMESTAMP '2025-01-01') // 1000000, 0)
+            ELSE seconds END AS elapsed_seconds,
+       coalesce(log_lines, 0)::INT AS log_lines, coalesce(log, '') AS log,
+       status, cancelled, leads_found, run_leads, duration
+FROM ({STREAM_RUN_PROGRESS}) AS progress JOIN ({RUN_HISTORY}) AS history USING (run_id) LEFT JOIN logs USING (run_id)
+"""
+
 STREAM_LIVE_STATS = f"SELECT * EXCLUDE (ord) FROM ({figures(LOAD_SAVED_LEADS)})"
 
 STREAM_BACKGROUND_RUNS = survivors(

@@ -1,4 +1,7 @@
-"""A Spark session with settings that suit these jobs. Any other Spark 4 session works too."""
+"""A Spark session with settings that suit these jobs.
+
+Any other classic Spark 4.1 session works too, but Spark Connect does not. A cluster must set `spark.checkpoint.dir`.
+"""
 
 from collections.abc import Mapping
 

@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmill.core.filesystem import MARK_SUCCESS, check_replaceable
+from leadmill.core.scratch import session_settings
 from leadmill.functions.text import strip, to_number
 from leadmill.schemas import EXPORT_HEADERS, SCORED_HEADERS, TEXT_COLUMNS
 
-# More extra columns than this do not each get a column; the rest is written as JSON in one.
-MAX_EXTRA_COLUMNS = 500
-OTHER_COLUMNS_HEADER = "Other Columns"
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -45,35 +42,24 @@ def write_export(leads: DataFrame, folder: str) -> None:
     write_csv(leads.select(*_under_headers(EXPORT_HEADERS)), folder)
 
 
-def write_scored(scored: DataFrame, folder: str, max_extra_columns: int = MAX_EXTRA_COLUMNS) -> None:
+def write_scored(scored: DataFrame, folder: str) -> None:
     """Write scored leads, in the order they are in: the text columns, any `extras`, then the derived ones."""
-    extras = _extra_columns(scored, max_extra_columns) if "extras" in scored.columns else []
-    write_csv(scored.select(*TEXT_COLUMNS, *extras, *_under_headers(SCORED_HEADERS)), folder)
-
+    extras = _extra_columns(scored) if "extras" in scored.columns else []
+    # Headers may differ only in case, as 'email' and 'Email' do.
+    with session_settings(scored.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        write_csv(scored.select(*TEXT_COLUMNS, *extras, *_under_headers(SCORED_HEADERS)), folder)
 
-def _extra_columns(scored: DataFrame, limit: int) -> list[Column]:
-    """A column per key of the `extras` map, with gaps as 0 if all its values are numbers.
 
-    Stale derived columns are left out. Keys past the limit, and those that would clash with another
-    header when case is ignored, are kept together as JSON.
-    """
+def _extra_columns(scored: DataFrame) -> list[Column]:
+    """A column per key of the `extras` map, with gaps as 0 if all its values are numbers, but no stale derived one."""
     key, value = F.col("key"), F.col("value")
     found = (
         scored.select(F.explode("extras"))
         .where(~key.isin(*SCORED_HEADERS.values()))
         .groupBy(key)
-        .agg(F.bool_and(value.isNull() | to_number(strip(value)).isNotNull()).alias("is_numeric"))
-        .orderBy(key)
-        .take(limit + 1)
+        .agg(F.bool_and(value.isNull() | to_number(strip(value)).isNotNull()))
     )
-    taken = {header.lower() for header in (*TEXT_COLUMNS, *SCORED_HEADERS.values(), OTHER_COLUMNS_HEADER)}
-    columns = {}
-    for name, is_numeric in found[:limit]:
-        if name.lower() not in taken:
-            taken.add(name.lower())
-            columns[name] = F.coalesce(F.col("extras")[name], F.lit("0" if is_numeric else ""))
-    if len(columns) < len(found):
-        written = F.lit([*columns, *SCORED_HEADERS.values()])
-        others = F.map_filter("extras", lambda name, _: ~F.array_contains(written, name))
-        columns[OTHER_COLUMNS_HEADER] = F.to_json(others)
-    return [column.alias(name) for name, column in columns.items()]
+    return [
+        F.coalesce(F.col("extras")[name], F.lit("0" if is_numeric else "")).alias(name)
+        for name, is_numeric in sorted(found.collect())
+    ]

@@ -1,23 +1,22 @@
 """Lead CSV files from a drop folder, whose headers differ from one generation to the next.
 
 A table of files has `file_id` (order of arrival), `file_path`, `kind` ('raw' or 'scored') and
-`content`. A file is accepted or refused as a whole, and reading it needs no shuffle.
+`content`. A file is accepted or refused as a whole, and reading it needs no shuffle. If the table
+has `part`, as from `lead_folders.read_folder`, a file may be several rows.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.core.filesystem import exists
-from leadmill.core.frames import empty_frame
-from leadmill.core.numbering import number_rows
+from leadmill.core.keyed import lookup
 from leadmill.core.scratch import materialize
-from leadmill.functions.delimited import is_well_formed, raw_fields, records, unquote
+from leadmill.functions.delimited import first_record, is_well_formed, raw_fields, records, unquote
 from leadmill.functions.evaluation import computed, let
 from leadmill.functions.text import or_empty, strip, to_number
 from leadmill.operators.saved import repair_leads
-from leadmill.schemas import INPUT_TABLES, LEAD_COLUMNS, LEGACY_RUN, SCORED_HEADERS, TEXT_COLUMNS
+from leadmill.schemas import LEAD_COLUMNS, LEGACY_RUN, SCORED_HEADERS, TEXT_COLUMNS
 
 # The ways in which spreadsheets and scripts write a missing value.
 NULL_VALUES = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
@@ -26,50 +25,59 @@ NULL_VALUES = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "n
 _ABSENT = {"spin": LEGACY_RUN, "scraped_at": ""}
 
 
-def read_folder(spark: SparkSession, folder: str, kind: str = "raw") -> DataFrame:
-    """The CSV files anywhere under a folder as a table of files, numbered by modification time and path."""
-    if not exists(spark, str(folder)):
-        return empty_frame(spark, INPUT_TABLES["lead_files"])
-    found = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    numbers = number_rows(found.select("modificationTime", "path"), ["modificationTime", "path"], "file_id", start=1)
-    return found.join(materialize(numbers.select("path", "file_id")), "path").select(
+def parse_files(files: DataFrame) -> DataFrame:
+    """Add each file's `status` ('ok', 'no_leads' or 'malformed'), its `header` names and the text of its `records`.
+
+    Every part of a file has the whole file's status and header, and the number of `records_before` it.
+    """
+    if "part" not in files.columns:
+        return _parsed(files, F.col("content")).withColumn("records_before", F.lit(0))
+
+    firsts = files.select("file_id", "part", first_record(F.col("content")).alias("line")).where(F.col("line") != "")
+    headers = materialize(firsts.groupBy("file_id").agg(F.min(F.struct("part", "line")).alias("first")))
+    headed = F.concat(F.lit("\n"), "first.line", F.lit("\r\n"), "content")
+    text = F.when(F.col("part") > F.col("first.part"), headed).otherwise(F.col("content"))
+    parsed = _parsed(lookup(files, headers, ["file_id"]), text).drop("first")
+
+    in_file, size = Window.partitionBy("file_id"), F.size("records")
+    is_malformed, is_ok = (F.bool_or(F.col("status") == status).over(in_file) for status in ("malformed", "ok"))
+    verdicts = parsed.select(
         "file_id",
-        F.col("path").alias("file_path"),
-        F.lit(kind).alias("kind"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        "part",
+        F.when(is_malformed, "malformed").when(is_ok, "ok").otherwise("no_leads").alias("verdict"),
+        (F.sum(size).over(in_file.orderBy("part")) - size).alias("records_before"),
     )
+    # The parts are parsed again after the join, which is cheaper than shuffling their records too.
+    judged = files.join(materialize(verdicts.join(headers, "file_id", "left")), ["file_id", "part"])
+    return _parsed(judged, text).withColumn("status", F.col("verdict")).drop("first", "verdict")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Add each file's `status` ('ok', 'no_leads' or 'malformed'), its `header` names and the text of its `records`."""
-    content, lines = F.col("content"), F.col("lines")
+def _parsed(files: DataFrame, text: Column) -> DataFrame:
+    lines = F.col("lines")
     header = raw_fields(or_empty(F.get(lines, 0)))
     status = (
-        F.when(~is_well_formed(content, F.size(header)), "malformed")
-        .when(F.size(lines) > 1, "ok")
-        .otherwise("no_leads")
+        F.when(~is_well_formed(text, F.size(header)), "malformed").when(F.size(lines) > 1, "ok").otherwise("no_leads")
     )
     parts = computed(status=status, header=F.transform(header, unquote), records=F.slice(lines, 2, F.size(lines)))
-    return files.withColumn("lines", records(content)).select(*files.columns, parts)
+    return files.withColumn("lines", records(text)).select(*files.columns, parts)
 
 
 def check_files(parsed: DataFrame) -> DataFrame:
     """Per file its status and, if it is 'ok', the number of `records` and the lead columns it lacks."""
-    is_ok = F.col("status") == "ok"
-    missing = F.array_except(F.lit(list(LEAD_COLUMNS)), "header")
-    return parsed.select(
-        "file_id",
-        "kind",
-        "status",
-        F.when(is_ok, F.size("records")).otherwise(0).cast("bigint").alias("records"),
-        F.when(is_ok, F.array_join(missing, ",")).alias("missing_columns"),
-    )
+    is_ok = (F.col("status") == "ok") & (F.size("records") > 0)
+    count = F.when(is_ok, F.size("records")).otherwise(0).cast("bigint")
+    missing = F.when(is_ok, F.array_join(F.array_except(F.lit(list(LEAD_COLUMNS)), "header"), ","))
+    if "part" in parsed.columns:
+        files = parsed.groupBy("file_id", "kind", "status")
+        return files.agg(F.sum(count).alias("records"), F.max(missing).alias("missing_columns"))
+    return parsed.select("file_id", "kind", "status", count.alias("records"), missing.alias("missing_columns"))
 
 
 def malformed_files(parsed: DataFrame) -> DataFrame:
-    """The files that end inside a quoted field or have a record longer than the header, with their content."""
-    malformed = parsed.where(F.col("status") == "malformed")
-    return malformed.select("file_id", "file_path", "kind", F.sha2("content", 256).alias("content_sha256"), "content")
+    """The files that end inside quotes or have a record longer than the header, with their content by `part`."""
+    part = F.col("part") if "part" in parsed.columns else F.lit(1).alias("part")
+    digest = F.sha2("content", 256).alias("content_sha256")
+    return parsed.where(F.col("status") == "malformed").select("file_id", "file_path", "kind", part, digest, "content")
 
 
 def _accepted(parsed: DataFrame, kind: str) -> DataFrame:
@@ -89,6 +97,10 @@ def _place(name: Column) -> Column:
     return (F.array_position("header", name) - 1).cast("int")
 
 
+def _row_no() -> Column:
+    return (F.col("records_before") + F.col("index") + 1).cast("bigint").alias("row_no")
+
+
 def _records(files: DataFrame, headers: Mapping[str, str], null_values: Sequence[str]) -> DataFrame:
     """One row per record: `file_id`, `row_no` from 1, a column for each of `headers`, and the `extras` map."""
 
@@ -105,12 +117,12 @@ def _records(files: DataFrame, headers: Mapping[str, str], null_values: Sequence
     }
     return (
         files.withColumns(layout)
-        .select("file_id", *layout, F.posexplode("records").alias("index", "record"))
+        .select("file_id", "records_before", *layout, F.posexplode("records").alias("index", "record"))
         .withColumn("fields", raw_fields(F.col("record")))
         .withColumn("values", values("places"))
         .select(
             "file_id",
-            (F.col("index") + 1).cast("bigint").alias("row_no"),
+            _row_no(),
             *(column(index, name) for index, name in enumerate(headers)),
             F.map_from_arrays("extra_names", values("extra_places")).alias("extras"),
         )
@@ -137,20 +149,23 @@ def extra_cells(parsed: DataFrame, null_values: Sequence[str] = NULL_VALUES) ->
     """
     values = F.transform("records", lambda fields: _value(F.get(fields, F.col("place")), null_values))
     is_numeric = F.forall("values", lambda value: value.isNull() | to_number(strip(value)).isNotNull())
-    return (
+    columns = (
         _accepted(parsed, "raw")
-        .where(F.size(_extra_names()) > 0)
+        .where((F.size(_extra_names()) > 0) & (F.size("records") > 0))
         .withColumn("records", F.transform("records", raw_fields))
         .withColumn("column_name", F.explode(_extra_names()))
         .withColumn("place", _place(F.col("column_name")))
-        .select("file_id", "column_name", values.alias("values"))
+        .select("file_id", "records_before", "column_name", values.alias("values"))
         .withColumn("is_numeric", is_numeric)
-        .select("file_id", "column_name", "is_numeric", F.posexplode_outer("values").alias("index", "value"))
-        .select(
-            "file_id",
-            (F.col("index") + 1).cast("bigint").alias("row_no"),
-            "column_name",
-            F.when(F.col("is_numeric"), F.zeroifnull(to_number(strip(F.col("value"))))).alias("number_value"),
-            F.when(~F.col("is_numeric"), or_empty("value")).alias("text_value"),
-        )
+    )
+    if "part" in parsed.columns:
+        keys, columns = ["file_id", "column_name"], materialize(columns)
+        in_all_parts = columns.groupBy(*keys).agg(F.bool_and("is_numeric").alias("is_numeric"))
+        columns = lookup(columns.drop("is_numeric"), in_all_parts, keys)
+    return columns.select("*", F.posexplode_outer("values").alias("index", "value")).select(
+        "file_id",
+        _row_no(),
+        "column_name",
+        F.when(F.col("is_numeric"), F.zeroifnull(to_number(strip(F.col("value"))))).alias("number_value"),
+        F.when(~F.col("is_numeric"), or_empty("value")).alias("text_value"),
     )

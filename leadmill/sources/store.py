@@ -5,13 +5,22 @@ from pyspark.sql import functions as F
 
 from leadmill.core.scratch import scratch_folder
 from leadmill.schemas import INPUT_TABLES, TEXT_COLUMNS, text_schema
-from leadmill.sources.tables import BatchedTable, KeyedTable, ParquetTable
+from leadmill.sources.tables import BatchedTable, Editions, KeyedTable, ParquetTable
 
 # The order in which raw leads arrived: by load, and within one by `seq` or, if harvested, by place.
 ARRIVAL_ORDER = ("load_no", "seq", "job_id", "city_rank", "link_rank")
 
 _RAW_LEADS = f"load_no BIGINT, seq BIGINT, job_id BIGINT, city_rank INT, link_rank INT, {text_schema(TEXT_COLUMNS)}"
 
+# Besides a line per finished city, a job that was started here has one without a city. That one holds
+# the job itself, the `load_no` of its leads and its number of `pending_cities`.
+JOB_COLUMNS = ("job_id", "business_type", "country", "max_cities", "spin", "scraped_at", "load_no")
+_LEDGER = (
+    "job_id BIGINT, city STRING, origin STRING, business_type STRING, country STRING, max_cities INT, "
+    "spin STRING, scraped_at STRING, load_no BIGINT, pending_cities BIGINT"
+)
+_RUN_EVENTS = f"{INPUT_TABLES['run_events']}, city_rank INT, step INT"
+
 
 class LeadStore:
     """The tables under one root folder, on any file system that Spark can reach."""
@@ -19,9 +28,12 @@ class LeadStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, str(root).rstrip("/")
         self.raw_leads = KeyedTable(spark, self.path("raw_leads"), _RAW_LEADS, key="spin")
-        self.ledger = KeyedTable(spark, self.path("ledger"), "job_id BIGINT, city STRING, origin STRING", key="job_id")
+        self.ledger = KeyedTable(spark, self.path("ledger"), _LEDGER, key="job_id")
+        self.run_events = KeyedTable(spark, self.path("run_events"), _RUN_EVENTS, key="run_id")
         self.fetched_pages = BatchedTable(spark, self.path("fetched_pages"), INPUT_TABLES["site_pages"])
-        self.scored_leads = self.table("scored_leads")
+        self.scored_leads = Editions(spark, self.path("scored_leads"))
+        self.saved_list = Editions(spark, self.path("saved_list"))
+        self.lead_changes = Editions(spark, self.path("lead_changes"))
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "LeadStore":

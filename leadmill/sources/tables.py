@@ -1,23 +1,26 @@
 """Stored tables, as plain Parquet folders. Each table assumes one writer at a time.
 
-Results that can be computed again are simply overwritten. Tables that accumulate, such as the lead
-history, get a new sub-folder for every write and are merged when read. A write then costs only
-what it adds, and since nothing is rewritten in place, a crash cannot lose what was stored before.
+Reports that can be computed again are simply overwritten. Tables that others build on get a new
+edition. Tables that accumulate, such as the lead history, get a new sub-folder for every write and
+are merged when read, so a write costs only what it adds. Since neither is rewritten in place, a
+crash cannot lose what was stored before. Nothing is deleted: `obsolete_folders` says what may be.
 """
 
-import re
+import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadmill.core.filesystem import MARK_SUCCESS, exists, finished_folders
+from leadmill.core.buckets import TouchedKeys, bucket_of, by_bucket
+from leadmill.core.filesystem import MARK_SUCCESS, SMALL_ROW_GROUPS, exists, is_finished, matching_children
 from leadmill.core.frames import empty_frame, is_small
 from leadmill.core.keyed import lookup
 from leadmill.core.scratch import materialize
 
-_FOLDER_NAME = re.compile("(batch|snapshot)-([0-9]+)")
+FOLDERS_PER_MERGE = 8
 
 
 class ParquetTable:
@@ -29,11 +32,11 @@ class ParquetTable:
 
     def __init__(self, spark: SparkSession, path: str, large_values: bool = False) -> None:
         self.spark, self.path = spark, path
-        self._options = MARK_SUCCESS | ({"parquet.block.size": str(8 << 20)} if large_values else {})
+        self._options = MARK_SUCCESS | (SMALL_ROW_GROUPS if large_values else {})
 
     def exists(self) -> bool:
         """Whether a write to the table has been completed."""
-        return exists(self.spark, f"{self.path}/_SUCCESS")
+        return is_finished(self.spark, self.path)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it is now. Giving the schema saves looking it up."""
@@ -60,73 +63,165 @@ class ParquetTable:
         return self.append(self.lacking(rows, keys))
 
 
+class Editions:
+    """A table that is replaced as a whole. Readers see the last edition until the next one is complete."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name[1]) for name in matching_children(self.spark, self.path, "edition-([0-9]+)"))
+
+    def edition(self, number: int) -> ParquetTable:
+        """The edition with that number."""
+        return ParquetTable(self.spark, f"{self.path}/edition-{number:08d}")
+
+    def latest(self, before: float = math.inf) -> int | None:
+        """The number of the last complete edition, if there is one."""
+        return next((n for n in reversed(self._numbers()) if n < before and self.edition(n).exists()), None)
+
+    def next_number(self) -> int:
+        """The number that the next edition will get."""
+        latest = self.latest()
+        return 0 if latest is None else latest + 1
+
+    def exists(self) -> bool:
+        """Whether an edition has been completed."""
+        return self.latest() is not None
+
+    def read(self) -> DataFrame:
+        """The latest edition. Later writes do not change the returned rows."""
+        return self.edition(self.latest() or 0).read()
+
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Publish the rows as the next edition, and return them as stored."""
+        return self.edition(self.next_number()).overwrite(rows)
+
+    def obsolete_folders(self) -> list[str]:
+        """The editions before the latest."""
+        latest = self.latest() or 0
+        return [self.edition(number).path for number in self._numbers() if number < latest]
+
+
+class Span(NamedTuple):
+    """The batches, from `first` to `last`, that one folder stands for."""
+
+    first: int
+    last: int
+
+
 class BatchedTable:
     """A table that grows by numbered batches. A batch counts once its folder is complete.
 
     `merge` picks the rows that count, such as the latest of each key. It is applied to every
     batch as it is written, and across the batches when they are read.
+
+    Before a write, the latest folders are merged into one if enough of about their size have gathered.
+    A reader thus opens a number of folders that grows only with the logarithm of the table's age.
+    With `bucket_by`, rows are laid out by the hash bucket of that column, for `read_touched`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        bucket_by: str | None = None,
     ) -> None:
-        self.spark, self.path, self.schema, self._merge = spark, path, f"{schema}, batch_id BIGINT", merge
-
-    def _current_folders(self) -> dict[int, str]:
-        """The folders that make up the table, by batch: the last snapshot, if any, and all later batches."""
-        matches = map(_FOLDER_NAME.fullmatch, finished_folders(self.spark, self.path))
-        names = [match.groups() for match in matches if match]
-        snapshot = max((int(number) for kind, number in names if kind == "snapshot"), default=-1)
-        later = sorted(int(number) for kind, number in names if kind == "batch" and int(number) > snapshot)
-        first = {snapshot: self._folder("snapshot", snapshot)} if snapshot >= 0 else {}
-        return first | {number: self._folder("batch", number) for number in later}
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}-{batch_id:08d}"
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+        self.spark, self.path, self._merge, self._bucket_by = spark, path, merge, bucket_by
+        self.schema = f"{schema}, batch_id BIGINT" + (", bucket INT" if bucket_by else "")
+
+    def _spans(self) -> list[Span]:
+        names = matching_children(self.spark, self.path, "(?:batch|merged-([0-9]+))-([0-9]+)")
+        return [Span(int(name[1] or name[2]), int(name[2])) for name in names]
+
+    def _live(self, before: float = math.inf) -> list[Span]:
+        """The folders that make up the table, or its state `before` a batch. Only these are probed."""
+        live = []
+        for span in sorted(self._spans(), key=lambda span: (-span.last, span.first)):
+            if span.last < before and is_finished(self.spark, self._folder(span)):
+                live.append(span)
+                before = span.first
+        return live[::-1]
+
+    def _folder(self, span: Span) -> str:
+        kind = "batch" if span.first == span.last else f"merged-{span.first:08d}"
+        return f"{self.path}/{kind}-{span.last:08d}"
+
+    def _load(self, spans: Sequence[Span]) -> DataFrame:
+        if not spans:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, spans))
+
+    def _merged(self, spans: Sequence[Span]) -> DataFrame:
+        """The rows for one folder that takes the place of these, with what they say about earlier ones."""
+        rows = self._load(spans)
+        return self._merge(rows) if self._merge and len(spans) > 1 else rows
+
+    def _content(self, spans: Sequence[Span]) -> DataFrame:
+        return self._merged(spans)
 
-    def _content(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._load(folders)
-        return self._merge(rows) if self._merge and len(folders) > 1 else rows
+    def _store(self, rows: DataFrame, span: Span) -> None:
+        template = empty_frame(self.spark, self.schema)
+        rows = rows.withColumn("batch_id", F.lit(span.last))
+        rows = template.unionByName(rows, allowMissingColumns=True).select(*template.columns)
+        if self._bucket_by:
+            rows = rows.withColumn("bucket", bucket_of(self._bucket_by))
+            rows = rows.sortWithinPartitions("bucket") if span.first == span.last else by_bucket(rows)
+        options = MARK_SUCCESS | (SMALL_ROW_GROUPS if self._bucket_by else {})
+        rows.write.options(**options).mode("overwrite").parquet(self._folder(span))
+
+    def _merge_folders(self, spans: Sequence[Span]) -> Span:
+        whole = Span(spans[0].first, spans[-1].last)
+        self._store(self._merged(spans), whole)
+        return whole
 
     def next_batch_id(self) -> int:
         """The number that the next batch will get."""
-        return max(self._current_folders(), default=-1) + 1
+        return max((span.last for span in self._live()), default=-1) + 1
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Store rows as a batch; columns they lack are null. Writing a number again replaces that batch."""
+        """Store rows as a batch; columns they lack are null. Writing the last number again replaces that batch."""
         batch_id = self.next_batch_id() if batch_id is None else batch_id
-        rows = self._merge(rows) if self._merge else rows
-        template = empty_frame(self.spark, self.schema)
-        aligned = template.unionByName(rows.withColumn("batch_id", F.lit(batch_id)), allowMissingColumns=True)
-        writer = aligned.select(*template.columns).write.options(**MARK_SUCCESS)
-        writer.mode("overwrite").parquet(self._folder("batch", batch_id))
+        live = self._live(batch_id) if batch_id >= FOLDERS_PER_MERGE else []
+        while len(recent := live[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
+            if recent[0].last - recent[0].first > recent[-1].last - recent[1].first:
+                break
+            live[-FOLDERS_PER_MERGE:] = [self._merge_folders(recent)]
+        self._store(self._merge(rows) if self._merge else rows, Span(batch_id, batch_id))
         return batch_id
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make the rows, which may be computed from the table, its whole content in one step."""
+        self._store(rows, Span(0, self.next_batch_id()))
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self._content([self._folder("batch", batch_id)]).drop("batch_id")
+        return self._content([Span(batch_id, batch_id)]).drop("batch_id", "bucket")
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        return self._content(list(self._current_folders().values())).drop("batch_id")
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it is now, or was `before` a batch. Later writes do not change the returned rows."""
+        return self._content(self._live(before)).drop("batch_id", "bucket")
 
-    def compact(self) -> list[str]:
-        """Store the merged content as one snapshot. Returns the folders that new readers no longer need."""
-        folders = self._current_folders()
-        if len(folders) < 2:
-            return []
-        writer = self._content(list(folders.values())).write.options(**MARK_SUCCESS)
-        writer.mode("overwrite").parquet(self._folder("snapshot", max(folders)))
-        return list(folders.values())
+    def read_touched(self, keys: TouchedKeys, before: float = math.inf) -> DataFrame:
+        """All that was written, unmerged, for some values of `bucket_by`. Other buckets are not read."""
+        return keys.pick(self._load(self._live(before))).drop("batch_id")
+
+    def compact(self) -> None:
+        """Merge all folders into one now."""
+        if len(live := self._live()) > 1:
+            self._merge_folders(live)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that merged ones have replaced, and new readers therefore do not need."""
+        live = self._live()
+        replaced = (span for span in sorted(self._spans()) if live and span not in live and span.last <= live[-1].last)
+        return [self._folder(span) for span in replaced]
 
 
 class KeyedTable(BatchedTable):
-    """A batched table in which the rows of a key replace all earlier rows of that key. Null keys stay."""
+    """A batched table in which the rows of a key replace all earlier rows of that key. Null is a key like any other."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str) -> None:
         super().__init__(spark, path, f"{schema}, cleared BOOLEAN")
@@ -139,14 +234,21 @@ class KeyedTable(BatchedTable):
             rows = rows.unionByName(markers, allowMissingColumns=True)
         return self.write(rows, batch_id)
 
-    def _content(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._load(folders).where(F.col("cleared").isNull()).drop("cleared")
-        if len(folders) < 2:
+    def _merged(self, spans: Sequence[Span]) -> DataFrame:
+        rows = self._load(spans)
+        if len(spans) < 2:
             return rows
-        # The first folder, usually by far the largest, replaces nothing, so its keys are not gathered.
-        newest = self._load(folders[1:]).groupBy(self.key).agg(F.max("batch_id").alias("newest"))
+        if spans[0].first == 0:
+            rows = rows.where(F.col("cleared").isNull())
+        # Inside a struct, nulls are equal.
+        key = F.struct(self.key).alias("_key")
+        # The first folder, usually by far the largest, replaces nothing here, so its keys are not gathered.
+        newest = self._load(spans[1:]).groupBy(key).agg(F.max("batch_id").alias("newest"))
         if not is_small(rows):
             # Once their true size is known, few replaced keys are broadcast, and the table is not shuffled.
             newest = materialize(newest)
         is_current = F.col("newest").isNull() | (F.col("newest") == F.col("batch_id"))
-        return lookup(rows, newest, [self.key]).where(is_current).select(*rows.columns)
+        return lookup(rows.select("*", key), newest, ["_key"]).where(is_current).select(*rows.columns)
+
+    def _content(self, spans: Sequence[Span]) -> DataFrame:
+        return self._merged(spans).where(F.col("cleared").isNull()).drop("cleared")

@@ -25,6 +25,9 @@ WEBHOOK_TIMEOUT = 30
 FETCH_TIMEOUT = 15
 FETCHES_PER_TASK = 16
 
+# A longer response, such as an endless stream, counts as a failed request.
+MAX_RESPONSE_BYTES = 32 << 20
+
 _PAYLOAD_FACTS = ["chunk_no", "payload_id", "total_leads"]
 _RECEIPT = "chunk_no BIGINT, payload_id STRING, total_leads BIGINT, status INT, outcome STRING"
 
@@ -53,7 +56,10 @@ def _exchange(request: urllib.request.Request, timeout: float) -> tuple[int, str
             raise error.reason from None
         raise
     with response:
-        return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+        body = response.read(MAX_RESPONSE_BYTES + 1)
+        if len(body) > MAX_RESPONSE_BYTES:
+            raise ValueError(f"the response from {request.full_url} is too long")
+        return response.status, body.decode(response.headers.get_content_charset("utf-8"), "replace")
 
 
 def http_post(url: str, body: str, headers: Mapping[str, str], timeout: float) -> int:

@@ -20,24 +20,26 @@ class _Publishing(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame) -> None:
         super().__init__(spark, folder)
         self.jobs = valid_jobs(jobs)
-        self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", STAMPED_SCHEMA)
+        schema = f"{STAMPED_SCHEMA}, run STRING"
+        self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", schema, bucket_by="run")
         self.released = BatchedTable(spark, f"{self.folder}/released_jobs", "job_id BIGINT, run STRING")
         scored = f"seq BIGINT, job_id BIGINT, {SCORED_SCHEMA}"
         self.scored_leads = PublishedLeads(spark, f"{self.folder}/scored_leads", scored)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Store all that arrived, then score the runs that were just released or got leads after their release."""
-        self.raw_leads.write(lookup(batch.where(~F.col("is_release")), self.jobs, ["job_id"]), batch_id)
+        stamped = lookup(batch.where(~F.col("is_release")), self.jobs, ["job_id"])
+        self.raw_leads.write(stamped.withColumn("run", F.col("spin")), batch_id)
         succeeded = self.jobs.join(batch.where("is_release").select("job_id").distinct(), "job_id")
         self.released.write(succeeded.withColumnRenamed("spin", "run"), batch_id)
         released = self.released.read()
 
         def eligible(leads: DataFrame) -> DataFrame:
-            return lookup(leads, released, ["job_id"], "left_semi").withColumn("run", F.col("spin"))
+            return lookup(leads, released.select("job_id"), ["job_id"], "left_semi")
 
         with_new_leads = eligible(self.raw_leads.read_batch(batch_id)).select("run")
-        touched = with_new_leads.union(self.released.read_batch(batch_id).select("run"))
-        self.scored_leads.refresh(eligible(self.raw_leads.read()), touched, batch_id)
+        runs = self.touched(with_new_leads.union(self.released.read_batch(batch_id).select("run")))
+        self.scored_leads.refresh(eligible(self.raw_leads.read_touched(runs)), runs, batch_id)
 
     def read(self) -> DataFrame:
         """The published leads."""
@@ -61,7 +63,7 @@ class BackgroundRuns:
 
     def raw_leads(self) -> DataFrame:
         """Every lead received, once. Those without a valid job have no label."""
-        return self._publishing.raw_leads.read().distinct()
+        return self._publishing.raw_leads.read().drop("run").distinct()
 
     def start(self, leads: DataFrame, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start both queries, to run at an interval or, without one, until they have caught up."""

@@ -48,13 +48,15 @@ class Rescoring(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", f"{INPUT_TABLES['raw_leads']}, run STRING")
+        schema = f"{INPUT_TABLES['raw_leads']}, run STRING"
+        self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", schema, bucket_by="run")
         self.scored_leads = PublishedLeads(spark, f"{self.folder}/scored_leads", f"seq BIGINT, {SCORED_SCHEMA}")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the raw rows, and correct the scored leads of their runs."""
         self.raw_leads.write(batch.withColumn("run", cleaned("spin")), batch_id)
-        self.scored_leads.refresh(self.raw_leads.read(), self.raw_leads.read_batch(batch_id), batch_id)
+        runs = self.touched(self.raw_leads.read_batch(batch_id).select("run"))
+        self.scored_leads.refresh(self.raw_leads.read_touched(runs), runs, batch_id)
 
     def read(self) -> DataFrame:
         """The scored leads."""

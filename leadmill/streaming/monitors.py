@@ -1,21 +1,29 @@
 """Streaming jobs that keep small live views current: run progress, dashboard figures and site contacts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadmill.core.frames import empty_frame
-from leadmill.operators.progress import run_status
-from leadmill.operators.reports import dashboard_figures, tally
+from leadmill.operators.jobs import validate_jobs
+from leadmill.operators.progress import as_viewed_at, run_monitor, run_status
+from leadmill.operators.reports import add_up, headline_figures, tally
 from leadmill.operators.saved import repair_leads
 from leadmill.operators.sites import latest_per_url, site_contacts
-from leadmill.plans.dashboard import FIGURES_SCHEMA
-from leadmill.schemas import INPUT_TABLES, SITE_COLUMNS, text_schema
-from leadmill.sources.tables import BatchedTable, KeyedTable, ParquetTable
+from leadmill.schemas import INPUT_TABLES, MARK_COLUMNS, SITE_COLUMNS, text_schema
+from leadmill.sources.tables import BatchedTable, Editions, KeyedTable
 from leadmill.streaming.feeds import StreamingJob
 
 _STATUS_SCHEMA = (
     "run_id BIGINT, state STRING, city STRING, city_index INT, total_cities INT, business_index INT, "
     "total_businesses INT, cities_completed INT, total_leads BIGINT, progress_pct INT, error STRING"
 )
+_MONITOR_SCHEMA = (
+    f"{_STATUS_SCHEMA}, business_type STRING, country STRING, max_cities INT, started_at TIMESTAMP_NTZ, "
+    "status STRING, cancelled BOOLEAN, leads_found BIGINT, run_leads BIGINT, seconds BIGINT, duration STRING, "
+    "log_lines INT, log STRING"
+)
 
 
 class RunProgress(StreamingJob):
@@ -40,30 +48,62 @@ class RunProgress(StreamingJob):
         return self.status.read()
 
 
+class RunMonitor(StreamingJob):
+    """Keeps every run's job, status, log and history entry in one row, so that all four show the same events."""
+
+    def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.jobs = validate_jobs(jobs)
+        self.events = BatchedTable(spark, f"{self.folder}/run_events", INPUT_TABLES["run_events"], bucket_by="run_id")
+        self.runs = KeyedTable(spark, f"{self.folder}/run_monitor", _MONITOR_SCHEMA, key="run_id")
+
+    def commit(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep the events, and replace the rows of the runs that they belong to."""
+        self.events.write(batch, batch_id)
+        runs = self.touched(self.events.read_batch(batch_id).select("run_id"))
+        self.runs.upsert(run_monitor(self.events.read_touched(runs), self.jobs), batch_id=batch_id)
+
+    def read(self, viewed_at: datetime | None = None) -> DataFrame:
+        """Every run, with its `elapsed_seconds` at the given time, or now."""
+        return as_viewed_at(self.runs.read(), viewed_at or datetime.now())
+
+
+def _leads_per_run(sizes: DataFrame) -> DataFrame:
+    return sizes.groupBy("spin").agg(F.sum("leads").alias("leads"))
+
+
 class LiveStats(StreamingJob):
-    """Publishes the dashboard's figures after every batch of saved leads. Its state is one tally per run."""
+    """Publishes the dashboard's figures after every batch of saved leads.
 
-    output_mode = "complete"
+    A batch adds its tally to the last total, and stores counts only for the runs that it has leads of.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.tallies = ParquetTable(spark, f"{self.folder}/run_tallies")
-        self.figures = BatchedTable(spark, f"{self.folder}/dashboard_figures", FIGURES_SCHEMA)
+        self.run_sizes = BatchedTable(spark, f"{self.folder}/run_sizes", "spin STRING, leads BIGINT", _leads_per_run)
+        self.totals = Editions(spark, f"{self.folder}/totals")
+        self.figures = Editions(spark, f"{self.folder}/headline_figures")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The running tallies."""
-        return tally(repair_leads(stream), "spin")
+        """The repaired marks and run labels."""
+        return repair_leads(stream).select("spin", *MARK_COLUMNS)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        """Publish a new edition of the figures."""
-        self.figures.write(dashboard_figures(self.tallies.overwrite(batch), ordered_runs=False), batch_id)
+        """Publish a new edition of the figures. It goes last, and readers see nothing of the batch before that."""
+        self.run_sizes.write(batch.where(F.col("spin") != "").withColumn("leads", F.lit(1)), batch_id)
+        total, last = tally(batch), self.totals.latest(before=batch_id)
+        if last is not None:
+            total = add_up(total.unionByName(self.totals.edition(last).read(total.schema)))
+        self.figures.edition(batch_id).overwrite(headline_figures(self.totals.edition(batch_id).overwrite(total)))
 
     def read(self) -> DataFrame:
-        """The latest figures; zeros before any lead has arrived."""
-        editions = self.figures.next_batch_id()
-        if editions == 0:
-            return dashboard_figures(self.prepare(empty_frame(self.spark, INPUT_TABLES["saved_leads"])))
-        return self.figures.read_batch(editions - 1)
+        """The latest figures as `section`, `label` and `amount`; zeros before any lead has arrived."""
+        edition = self.figures.latest()
+        if edition is None:
+            no_leads = self.prepare(empty_frame(self.spark, INPUT_TABLES["saved_leads"]))
+            return headline_figures(tally(no_leads)).drop("ord")
+        runs = self.run_sizes.read(before=edition + 1).select(F.lit("runs"), "spin", "leads")
+        return self.figures.edition(edition).read().drop("ord").union(runs)
 
 
 class SiteContacts(StreamingJob):

@@ -2,22 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadmill.core.buckets import TouchedKeys
 from leadmill.core.keyed import lookup
 from leadmill.operators.cleaning import normalize_text, remove_duplicates
 from leadmill.operators.scoring import score_leads
-from leadmill.sources.tables import BatchedTable, ParquetTable
-
-# Up to this many run labels are handed to the Parquet reader as a filter; more are joined instead.
-MAX_PUSHED_RUNS = 100
-
-
-def _of_runs(rows: DataFrame, runs: DataFrame, first_labels: list[str]) -> DataFrame:
-    if len(first_labels) <= MAX_PUSHED_RUNS:
-        return rows.where(F.col("run").isin(first_labels))
-    return lookup(rows, runs, ["run"], "left_semi")
+from leadmill.sources.tables import BatchedTable, ParquetTable, Span
 
 
 def _differences(survivors: DataFrame, entries: DataFrame) -> DataFrame:
@@ -33,36 +25,34 @@ class PublishedLeads(BatchedTable):
 
     A late row can unseat a published lead and thereby revive one that this lead had beaten, so who
     survives is decided again for whole runs. That takes just the few columns that the duplicate rules
-    compare, and a large run that gains one lead is not written out again.
+    compare, from the buckets of the touched runs, and a large run that gains one lead is not written out again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, f"{schema}, withdrawn BOOLEAN")
-        # Working tables that every batch overwrites, so that a long-lived stream piles up no scratch files.
-        self._touched = ParquetTable(spark, f"{path}_work/touched_runs")
+        super().__init__(spark, path, f"{schema}, run STRING, withdrawn BOOLEAN", bucket_by="run")
+        # Every batch overwrites it, so that a long-lived stream piles up no scratch files.
         self._changes = ParquetTable(spark, f"{path}_work/changes")
 
-    def refresh(self, raw: DataFrame, runs: DataFrame, batch_id: int) -> None:
-        """Bring some runs in line with all `raw` leads so far, which may hold repeats.
-
-        Both inputs have the cleaned run label as `run`.
-        """
-        runs = self._touched.overwrite(runs.select("run").distinct())
-        labels = [row.run for row in runs.take(MAX_PUSHED_RUNS + 1)]
-        if not labels:
+    def refresh(self, raw: DataFrame, runs: TouchedKeys, batch_id: int) -> None:
+        """Bring some `run`s, which are cleaned labels, in line with all their `raw` leads so far. Those may repeat."""
+        if not runs:
             return
         # A repeated batch must not count its own first attempt, which it is about to replace.
-        earlier = self._load([folder for number, folder in self._current_folders().items() if number < batch_id])
-        raw, earlier = (_of_runs(rows, runs, labels) for rows in (raw, earlier.withColumnRenamed("spin", "run")))
-
+        earlier = self.read_touched(runs, before=batch_id)
         changes = self._changes.overwrite(_differences(remove_duplicates(normalize_text(raw)), earlier))
         added = lookup(raw, changes.where(F.col("change") > 0), ["seq"], "left_semi").distinct()
-        withdrawn = changes.where(F.col("change") < 0).withColumns({"spin": F.col("run"), "withdrawn": F.lit(True)})
+        withdrawn = changes.where(F.col("change") < 0).withColumn("withdrawn", F.lit(True))
         self.write(score_leads(normalize_text(added)).unionByName(withdrawn, allowMissingColumns=True), batch_id)
 
-    def _content(self, folders: Sequence[str]) -> DataFrame:
-        entries = self._load(folders)
-        leads = entries.where(F.col("withdrawn").isNull()).drop("withdrawn")
+    def _merged(self, spans: Sequence[Span]) -> DataFrame:
+        """A lead's entries alternate, so an even number of them cancels out and an odd number comes to the last."""
+        of_lead = Window.partitionBy("seq")
+        counts = (F.count("*").over(of_lead) % 2 == 1) & (F.col("batch_id") == F.max("batch_id").over(of_lead))
+        return self._load(spans).withColumn("counts", counts).where("counts").drop("counts")
+
+    def _content(self, spans: Sequence[Span]) -> DataFrame:
+        entries = self._load(spans)
+        leads = entries.where(F.col("withdrawn").isNull()).drop("withdrawn", "run")
         withdrawals = entries.where("withdrawn").groupBy("seq").agg(F.max("batch_id").alias("withdrawn_in"))
         stands = F.col("withdrawn_in").isNull() | (F.col("withdrawn_in") < F.col("batch_id"))
         return leads.join(withdrawals, "seq", "left").where(stands).drop("withdrawn_in")

@@ -497,6 +497,7 @@ class BruteForce:
                 for rank, (outcome, _, *fields) in enumerate(visits, 1)
                 if outcome == "lead"
             ]
+            search |= {"url": url, "links": feed["links"] if feed else []}
             searches.append(search | {"failed": feed is None, "outcomes": [v[0] for v in visits], "leads": leads})
         return searches
 
@@ -563,6 +564,79 @@ class BruteForce:
         merged = first_of_each(self._table("saved_leads", "seq") + tagged, lambda lead: lead["business_name"] or "")
         return [(number, lead.get("job_id"), *values) for number, lead, values in clean_and_rank(merged)]
 
+    @cached_property
+    def harvest_with_restart(self):
+        reached = {}
+        for event in self._table("run_events"):
+            city = {"run_done": math.inf, "city_done": event["city_index"] or 0}.get(event["event_type"], 0)
+            reached[event["run_id"]] = max(city, reached.get(event["run_id"], 0))
+        finished = [s for s in self._searches if s["city_rank"] <= reached.get(s["job_id"], math.inf)]
+        stopped = first_of_each((lead for search in finished for lead in search["leads"]), run_and_name)
+        return [
+            (stage, *pick(lead, ("job_id", "city_rank", "link_rank", *LEAD)))
+            for stage, leads in (("stopped", stopped), ("resumed", self._harvest))
+            for lead in leads
+        ]
+
+    @cached_property
+    def harvest_with_progress(self):
+        fields = ("city", "index", "cities", "business", "businesses", "leads", "total")
+        runs = {job_id: [("run_start", {})] for job_id in self._jobs}
+        planned = Counter(search["job_id"] for search in self._searches)
+        for search, (job_id, rank, city, links, leads, _, total) in zip(self._searches, self.city_yield):
+            place, found = dict(city=city, index=rank, cities=planned[job_id]), dict(city=city, businesses=links)
+            runs[job_id] += [("city_start", place), *([] if search["failed"] else [("businesses_found", found)])]
+            runs[job_id] += [("business_progress", found | {"business": number}) for number in range(1, links + 1)]
+            runs[job_id].append(("city_done", place | {"leads": leads, "total": total}))
+        return [
+            (job_id, number, kind, *map(values.get, fields))
+            for job_id, events in runs.items()
+            for number, (kind, values) in enumerate([*events, ("run_done", {"total": events[-1][1]["total"]})], 1)
+        ]
+
+    @cached_property
+    def harvest_backlog(self):
+        tries = Counter(("search", page["url"], page["job_id"]) for page in self._table("search_pages"))
+        tries.update((source, page["url"]) for source in ("listing", "site") for page in self._table(f"{source}_pages"))
+        loaded = {url for url, *_ in self.extract_site_contacts} | {""}
+        needs = [(search, "search", search["url"]) for search in self._searches if search["failed"]]
+        visits = ((search, *visit) for search in self._searches for visit in zip(search["links"], search["outcomes"]))
+        needs += [(search, "listing", url) for search, url, outcome in visits if outcome == "no_page"]
+        needs += [(lead, "site", lead["website"]) for lead in self._harvest if lead["website"] not in loaded]
+        return [
+            (by["job_id"], source, url, by["city_rank"], tries[source, url] + tries[source, url, by["job_id"]])
+            for by, source, url in first_of_each(needs, lambda need: (need[0]["job_id"], *need[1:]))
+        ]
+
+    def _with_deliveries(self, history):
+        incoming = (lead for lead in self._table("incoming_leads", "seq") if lead["job_id"] in self._jobs)
+        delivered = [lead | self._jobs[lead["job_id"]] | {"origin": "delivery"} for lead in incoming]
+        labels = {lead["spin"] for lead in delivered}
+        return [lead for lead in history if lead["spin"] not in labels] + delivered
+
+    @cached_property
+    def batch_into_history(self):
+        labels = {job["spin"] for job in self._jobs.values()}
+        leads = [lead | {"origin": "saved"} for lead in self._table("saved_leads", "seq")]
+        leads += [old | {"origin": "history"} for old in self._table("raw_leads", "seq") if old["spin"] not in labels]
+        leads += [lead | self._jobs[lead["job_id"]] | {"origin": "batch"} for lead in self._harvest]
+        history = self._with_deliveries(first_of_each(leads, lambda lead: lead["business_name"] or ""))
+        return [(number, lead["origin"], *values) for number, lead, values in clean_and_rank(history)]
+
+    @cached_property
+    def publish_lead_changes(self):
+        history = self._table("raw_leads", "seq")
+        old, new = (
+            {run_and_name(lead): values for _, lead, values in clean_and_rank(leads)}
+            for leads in (history, self._with_deliveries(history))
+        )
+        differing = {key: [name for name, a, b in zip(TEXT, old[key], new[key]) if a != b] for key in old.keys() & new}
+        return [
+            *(("added", "", *new[key]) for key in new.keys() - old),
+            *(("removed", "", *old[key]) for key in old.keys() - new),
+            *(("changed", ",".join(names), *new[key]) for key, names in differing.items() if names),
+        ]
+
     @cached_property
     def link_duplicate_leads(self):
         leads, neighbours = self._table("raw_leads", "seq"), defaultdict(list)

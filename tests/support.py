@@ -14,10 +14,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import leadmill.queries
-from leadmill.core import frames, keyed
+from leadmill.core import frames, keyed, numbering
 from leadmill.core.scratch import session_settings
 from leadmill.schemas import INPUT_TABLES
-from leadmill.streaming import published
 
 NOON = datetime(2024, 5, 1, 12, 0)
 
@@ -114,12 +113,22 @@ def as_if_large(spark):
     with (
         session_settings(spark, shuffled),
         patch.object(frames, "SMALL_INPUT_BYTES", 0),
-        patch.multiple(keyed, MIN_HOT_ROWS=2, MAX_BROADCAST_KEYS=0, TWO_STEP_BYTES=0, PARTITIONS_PER_MERGE=2),
-        patch.object(published, "MAX_PUSHED_RUNS", 0),
+        patch.multiple(keyed, MIN_HOT_ROWS=2, FILTER_WORDS=4, TWO_STEP_BYTES=0, PARTITIONS_PER_MERGE=2),
+        patch.object(numbering, "ROWS_PER_RANGE", 4),
     ):
         yield
 
 
+def rows_scanned(data):
+    """How many rows come out of Parquet files when the DataFrame is computed without adaptive execution."""
+    with session_settings(data.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        data = data.select("*")
+        data.collect()
+    leaves = data._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
 def final_plan(data):
     """The physical plan as it was after running."""
     data.collect()

@@ -13,8 +13,8 @@ from leadmill.plans.cleaning import score_files
 from leadmill.plans.delivery import export_leads
 from leadmill.queries.files import write_leads
 from leadmill.schemas import EXPORT_HEADERS, SCORED_HEADERS, TEXT_COLUMNS
-from leadmill.sources import lead_files
-from leadmill.sources.csv_output import read_csv, write_csv, write_scored
+from leadmill.sources import lead_files, lead_folders
+from leadmill.sources.csv_output import read_csv, write_csv
 from leadmill.sources.inputs import read_table
 from tests.awkward import BOM
 from tests.brute_force import parse_csv
@@ -108,37 +108,73 @@ def test_a_folder_is_scored_into_a_csv_that_keeps_unknown_columns(spark, store,
         empty="",
     )
     for _ in range(2):
-        result = score_files(lead_files.read_folder(spark, source), store, tmp_path / "out")
+        result = score_files(lead_folders.read_folder(spark, source), store, tmp_path / "out")
     assert result.summary == ("ok", 4, 3, 0, 1, 2)
     assert rows(store.table("quarantined_files").read(), "content") == ['business_name\n"Lost']
 
     header, records = written(tmp_path / "out")
-    assert header == [*TEXT_COLUMNS, "a.b", "rating", "Other Columns", *SCORED_HEADERS.values()]
+    assert header == [*TEXT_COLUMNS, "PHONE", "a.b", "rating", *SCORED_HEADERS.values()]
     assert [(record[0], record[1], *record[13:16], record[-2]) for record in records] == [
-        ("Third", "", "", "0", '{"PHONE":"shouted"}', "40"),
-        ("First", "007", "x", "0", "{}", "20"),
-        ("Second", "", "", "4.5", "{}", "0"),
+        ("Third", "", "shouted", "", "0", "40"),
+        ("First", "007", "", "x", "0", "20"),
+        ("Second", "", "", "", "4.5", "0"),
     ]
-    write_scored(result.leads, tmp_path / "out", max_extra_columns=2)
-    assert written(tmp_path / "out")[1][2][13:15] == ["", '{"rating":"4.5"}']
+
+
+def test_every_unknown_column_gets_a_column_of_its_own(spark, store, tmp_path):
+    names = ["Email", "Notes", "notes", *(f"extra {number}" for number in range(600))]
+    source = drop(tmp_path / "drop", wide=f"business_name,{','.join(names)}\nA,{','.join(names)}\n")
+    score_files(lead_folders.read_folder(spark, source), store, tmp_path / "out")
+    header, (record,) = written(tmp_path / "out")
+    assert header[13:-6] == record[13:-6] == sorted(names)
+
+
+def test_large_files_are_read_in_parts_with_the_same_result(spark, tmp_path, monkeypatch):
+    chance = random.Random(3)
+    fields = ["", "7", "é", 'a"b', '"x\ny"', '"\n\n\n""\n\n,\r\n"z', f"{BOM}q", '"1,\n2"', "c\rd"]
+
+    def content(ending):
+        lines = [",".join(chance.choices(fields, k=chance.randrange(4))) for _ in range(chance.randrange(40))]
+        start, line_end = chance.choice(["", BOM, "\n" * 7]), chance.choice(["\n", "\r\n"])
+        return start + line_end.join(["phone,n,city", *lines]) + ending
+
+    endings = ["", "\n", "\r", '\n"cut\n\n\n', "\n1,2,3,4"] * 8
+    source = drop(tmp_path / "drop", **{f"file {n}": content(ending) for n, ending in enumerate(endings)})
+
+    def read():
+        files = lead_folders.read_folder(spark, source)
+        parsed = lead_files.parse_files(files)
+        results = (lead_files.check_files(parsed), lead_files.raw_records(parsed), lead_files.extra_cells(parsed))
+        return files, [rows(result.drop("extras")) for result in results]
+
+    whole, expected = read()
+    monkeypatch.setattr(lead_folders, "WHOLE_FILE_BYTES", 60)
+    monkeypatch.setattr(lead_folders, "LINES_PER_PART", 3)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
+        in_parts, found = read()
+    assert found == expected
+    parts = rows(in_parts, "file_id", "part", "content")
+    assert len(parts) > 200
+    for file_id, text in rows(whole, "file_id", "content"):
+        assert "".join(piece for owner, _, piece in parts if owner == file_id) == text
 
 
 def test_a_folder_with_other_files_is_not_replaced(spark, store, tmp_path):
     source = drop(tmp_path / "drop", one="business_name\nA\n")
     with pytest.raises(FileExistsError):
-        score_files(lead_files.read_folder(spark, source), store, source)
+        score_files(lead_folders.read_folder(spark, source), store, source)
     assert os.listdir(source) == ["one.csv"]
 
 
 def test_a_missing_folder_means_no_leads(spark, store, tmp_path):
-    result = score_files(lead_files.read_folder(spark, tmp_path / "nowhere"), store, tmp_path / "out")
+    result = score_files(lead_folders.read_folder(spark, tmp_path / "nowhere"), store, tmp_path / "out")
     assert result.summary.status == "no_leads"
     assert not (tmp_path / "out").exists()
 
 
 def test_scored_files_can_be_read_back(spark, store, tmp_path):
     source = drop(tmp_path / "drop", one='business_name,email\n"A, ""B""\nC",a@x.test\n')
-    score_files(lead_files.read_folder(spark, source), store, tmp_path / "out")
-    files = lead_files.read_folder(spark, tmp_path / "out", "scored")
+    score_files(lead_folders.read_folder(spark, source), store, tmp_path / "out")
+    files = lead_folders.read_folder(spark, tmp_path / "out", "scored")
     scored = lead_files.scored_records(lead_files.parse_files(files))
     assert rows(scored, "id", "business_name", "has_email", "lead_score") == [(0, 'A, "B"\nC', "Yes", 40.0)]

@@ -2,20 +2,28 @@
 
 import logging
 from dataclasses import replace
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadmill.operators.harvest import HarvestOptions, harvest_leads
-from leadmill.operators.jobs import JobRequest, job_table, valid_jobs
+from leadmill.operators.jobs import JobRequest, job_table, valid_jobs, validate_jobs
+from leadmill.operators.progress import run_history, tail_log
 from leadmill.plans import harvest, history
+from leadmill.plans.cleaning import clean_history
+from leadmill.plans.delivery import publish_changes
 from leadmill.plans.harvest import ExitStatus
 from leadmill.sources.inputs import read_captures, read_table
+from leadmill.sources.store import LeadStore
 from leadmill.sources.web import Webhook
+from leadmill.streaming.feeds import watch_folder
+from leadmill.streaming.monitors import RunProgress
 from tests.awkward import GYM_RUN, feed, lead, numbered, search_page
 from tests.support import frame, rows
 
 ODD_NAME = "Café &lt; ★–🏠&nosuch;"
+IN_WAVES = HarvestOptions(waves=2, write_events=True)
 
 
 @pytest.fixture(scope="module")
@@ -36,17 +44,22 @@ def names(store, spin):
     return rows(store.raw_leads.read().where(F.col("spin").eqNullSafe(spin)), "business_name")
 
 
+def finished(store):
+    return rows(store.ledger.read().where("city IS NOT NULL"), "job_id", "city")
+
+
 def test_a_second_harvest_replaces_its_own_runs_and_no_others(spark, jobs, captures, store):
     load(spark, store, lead("Other Run"), lead("No Run", None), lead("Left Over", GYM_RUN))
     harvest.harvest(jobs, captures, store)
     assert names(store, GYM_RUN) == ["", ODD_NAME, "Iron Gym", "Only - Title"]
-    finished = [(1, "Alton"), (1, "Bel Air"), (1, "Dunmore"), (2, "Alton"), (3, "One Cell")]
-    assert rows(store.ledger.read(), "job_id", "city") == finished
+    assert rows(harvest.open_jobs(store), "job_id", "pending_cities") == [(1, 1), (2, 1), (3, 5), (4, 1), (9, 1)]
+    cities = [(1, "Alton"), (1, "Bel Air"), (1, "Dunmore"), (2, "Alton"), (3, "One Cell")]
+    assert finished(store) == cities
 
     no_listings = replace(captures, listing_pages=captures.listing_pages.limit(0))
     harvest.harvest(jobs.where("job_id != 3"), no_listings, store)
     assert rows(store.raw_leads.read(), "business_name") == ["Iron Gym", "No Run", "Other Run"]
-    assert rows(store.ledger.read(), "job_id", "city") == finished
+    assert finished(store) == cities
     assert rows(store.table("refused_jobs").read(), "job_id") == [5, 6, 7, 8]
     quarantined = store.table("quarantined_pages").read()
     assert rows(quarantined, "page_id", F.length("html")) == [(3, None), (5, 60), (9, 0)]
@@ -66,7 +79,7 @@ def test_a_resume_that_is_stopped_and_restarted_loses_and_doubles_nothing(spark,
     harvest.resume(jobs, captures, store)
     expected = [(ODD_NAME, "555 0101"), ("Iron Gym", "stored"), ("Other Run", None)]
     assert rows(store.raw_leads.read(), "business_name", "phone") == expected
-    assert rows(store.ledger.read(), "city") == ["Alton", "Bel Air", "Dunmore", "X"]
+    assert finished(store) == [(1, "Alton"), (1, "Bel Air"), (1, "Dunmore"), (98, "X")]
 
     recaptured = frame(spark, "search_pages", [search_page(1, "gym", "São Rio", feed("title")) | {"page_id": 50}])
     resumed = harvest.resume(jobs, replace(captures, search_pages=recaptured), store)
@@ -75,6 +88,50 @@ def test_a_resume_that_is_stopped_and_restarted_loses_and_doubles_nothing(spark,
     assert rows(store.ledger.read(), "job_id") == [98]
 
 
+@pytest.fixture(scope="module")
+def unbroken(spark, jobs, captures):
+    store = LeadStore.in_scratch(spark)
+    load(spark, store, lead("Other Run"), lead("Left Over", GYM_RUN))
+    harvest.harvest(jobs, captures, store, IN_WAVES)
+    return store
+
+
+@pytest.mark.parametrize(("table", "writes"), [("raw_leads", 0), ("raw_leads", 1), ("ledger", 2)])
+def test_a_harvest_that_crashes_and_is_resumed_equals_an_unbroken_one(
+    spark, jobs, captures, store, unbroken, monkeypatch, table, writes
+):
+    load(spark, store, lead("Other Run"), lead("Left Over", GYM_RUN))
+    upsert, calls = getattr(store, table).upsert, count()
+
+    def write_or_crash(*args, **kwargs):
+        if next(calls) == writes:
+            raise InterruptedError
+        return upsert(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(getattr(store, table), "upsert", write_or_crash)
+        harvest.harvest(jobs, captures, store, IN_WAVES)
+    harvest.resume(jobs.limit(0), captures, store, replace(IN_WAVES, waves=1))
+    assert rows(store.raw_leads.read()) == rows(unbroken.raw_leads.read())
+    assert rows(store.ledger.read().drop("origin")) == rows(unbroken.ledger.read().drop("origin"))
+    told = ("run_id", "event_seq", "event_type", "city", "business_index", "city_leads_count")
+    assert rows(store.run_events.read(), *told) == rows(unbroken.run_events.read(), *told)
+
+
+def test_the_views_show_a_harvests_own_events_and_a_second_run_doubles_none(spark, jobs, captures, store, tmp_path):
+    options = HarvestOptions(write_events=True)
+    counts = []
+    for _ in range(2):
+        harvest.harvest(jobs.where("job_id = 2"), captures, store, options)
+        counts.append(store.run_events.read().count())
+    assert counts == [11, 11]
+    events = store.run_events.read()
+    assert rows(run_history(events, validate_jobs(jobs)), "run_id", "status", "run_leads") == [(2, "completed", 2)]
+    assert rows(tail_log(events, 1), "line") == ["Scraping complete! Total leads: 2"]
+    stream = watch_folder(spark, f"{store.run_events.path}/batch-*", "run_events")
+    assert rows(RunProgress(spark, str(tmp_path / "live")).catch_up(stream), "run_id", "progress_pct") == [(2, 100)]
+
+
 def test_a_typed_in_job_is_harvested_scored_and_sent_only_when_asked(captures, store):
     shared = HarvestOptions(share_searches=True)
     outcome = harvest.harvest_and_score(JobRequest("gym", "velmora", 1), captures, store, shared)
@@ -82,6 +139,7 @@ def test_a_typed_in_job_is_harvested_scored_and_sent_only_when_asked(captures, s
     assert rows(store.scored_leads.read(), "id", "business_name") == [(0, "Iron Gym"), (1, "Only - Title")]
     assert rows(store.table("payloads").read(), "total_leads") == [2]
     assert not store.table("receipts").exists()
+    assert store.ledger.read().isEmpty()
 
 
 def test_the_history_is_scored_even_if_the_harvest_fails(spark, jobs, captures, store, caplog):
@@ -104,15 +162,30 @@ def test_a_batch_takes_a_list_and_reports_on_every_job(captures, store):
         ("gym", 2, None),
         ("spa", 0, None),
     ]
-    for table in (store.table("merged_leads"), store.scored_leads):
+    for table in (store.raw_leads, store.scored_leads):
         assert rows(table.read(), "business_name", "country") == [("Iron Gym", "velmora"), ("Only - Title", "velmora")]
 
     harvest.run_batch([("gym", "velmora", 2)], captures, store.lead_list(), store, HarvestOptions(share_searches=True))
-    assert rows(store.scored_leads.read(), "business_name", "origin") == [
-        (ODD_NAME, "job"),
-        ("Iron Gym", "saved"),
-        ("Only - Title", "saved"),
-    ]
+    was_saved = F.col("load_no") < 0
+    expected = [(ODD_NAME, False), ("Iron Gym", True), ("Only - Title", True)]
+    assert rows(store.scored_leads.read(), "business_name", was_saved) == expected
+
+
+def test_cleaning_after_a_batch_keeps_the_saved_leads(spark, awkward_dir, jobs, captures, store):
+    saved = read_table(spark, awkward_dir, "saved_leads")
+    after_batch = rows(harvest.run_batch(jobs, captures, saved, store).cleaning.leads)
+    assert rows(clean_history(store).leads) == after_batch
+    assert len(rows(publish_changes(store), "change")) == len(after_batch)
+    clean_history(store)
+    for _ in range(2):
+        assert publish_changes(store).isEmpty()
+    assert store.lead_changes.latest() == 2
+
+
+def test_importing_twice_changes_nothing(spark, store):
+    for _ in range(2):
+        load(spark, store, lead("In A Run"), lead("No Run", None))
+    assert rows(store.raw_leads.read(), "business_name") == ["In A Run", "No Run"]
 
 
 def test_quick_mode_reads_only_the_first_links(spark, captures):

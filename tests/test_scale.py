@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from leadmill.core import keyed
 from leadmill.core.graphs import connected_components
 from leadmill.core.keyed import lookup
-from leadmill.core.numbering import number_rows, number_within
+from leadmill.core.numbering import number_rows, number_wanted, number_within
 from leadmill.core.scratch import session_settings
-from leadmill.operators import cleaning, progress, requests, sites
+from leadmill.operators import cleaning, progress, reports, requests, sites
+from leadmill.operators.browse import LeadFilter
 from leadmill.operators.crawl import breadth_first
 from leadmill.operators.listings import listing_outcomes
+from leadmill.operators.saved import list_ids
 from leadmill.operators.searches import latest_feeds
+from leadmill.plans.dashboard import publish_saved_list
 from leadmill.queries import dashboard, dashboard_sql, progress_sql, streams_sql
-from leadmill.sources.inputs import read_table
+from leadmill.sources.inputs import read_saved_list, read_table
 from tests.support import as_if_large, assert_same_rows, final_plan, frame, rows, run_sql
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -86,10 +89,30 @@ def test_only_hot_runs_take_a_shuffle_per_duplicate_rule(
     assert_same_rows(scored.collect(), run_sql(streams_sql.STREAM_RESCORE, data_dir)[1])
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(3, [1, 2, 3]), (2, list(range(6)))])
-def test_a_prefilter_broadcasts_only_up_to_its_limit(spark, monkeypatch, limit, kept):
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
-    assert rows(keyed.prefilter(spark.range(6), "id", spark.range(1, 4)), "id") == kept
+@pytest.mark.parametrize(("words", "most_kept"), [(1 << 21, 1000), (128, 3000), (1, 20_000)])
+def test_a_prefilter_keeps_all_wanted_rows_however_full_it_is(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", words)
+    kept = rows(keyed.prefilter(spark.range(20_000), "id", spark.range(2_000_000).selectExpr("id % 1000 AS key")), "id")
+    assert kept[:1000] == list(range(1000)) and len(kept) <= most_kept
+
+
+def test_a_tail_may_be_of_any_length(spark):
+    events = frame(spark, "run_events", [dict(run_id=1, event_seq=n, event_type="log") for n in range(6000)])
+    assert rows(progress.tail_log(events, limit=5000), "line_no", "event_seq") == list(enumerate(range(1000, 6000), 1))
+
+
+def test_a_few_ids_need_no_sort_of_the_whole_list(spark):
+    values = spark.range(-150_000, 150_000, 3).toDF("seq")
+    for wanted in (spark.range(60_000, 60_002), spark.range(30_000, 30_004, 3).toDF("seq")):
+        found = dict(rows(number_wanted(values, "id", wanted), "id", "seq"))
+        assert {60_000, 60_001} <= set(found) and len(found) < 12_000
+        assert all(seq == 3 * number - 150_000 for number, seq in found.items())
+
+
+def test_the_stored_list_is_filtered_in_its_files_and_never_sorted_for_a_lookup(spark, data_dir, store):
+    stored = publish_saved_list(read_saved_list(spark, data_dir), store)
+    assert "GreaterThanOrEqual(lead_score,70.0)" in final_plan(LeadFilter(min_score=70).apply(stored))
+    assert "Exchange" not in final_plan(list_ids(stored, spark.range(3)))
 
 
 @pytest.mark.parametrize(
@@ -113,6 +136,22 @@ def test_figures_read_only_the_columns_they_need(spark, data_dir):
     assert re.findall(r"(\w+)#", scan) == ["contact_completeness", "lead_score", "priority"]
 
 
+@pytest.mark.parametrize(
+    ("scores", "mean"),
+    [
+        ([0.0499999999999], 0.0),
+        ([1e30, 3e12, -1e30], 1e12),
+        ([1e308, 1e308], 1e308),
+        ([1e23, 1e23, -2e23, -1.4], -0.4),
+        ([0.1, -5e-324], 0.0),
+    ],
+)
+def test_means_are_exact_at_any_magnitude(spark, scores, mean):
+    marks = "lead_score DOUBLE, contact_completeness DOUBLE, priority STRING"
+    leads = frame(spark, marks, [{"lead_score": score} for score in scores])
+    assert rows(reports.lead_stats(leads), "avg_score") == [mean]
+
+
 def test_a_timeline_cut_into_small_blocks_is_the_same(spark, data_dir):
     timeline = progress.status_timeline(read_table(spark, data_dir, "run_events"), events_per_block=3)
     assert_same_rows(timeline.collect(), run_sql(progress_sql.RUN_PROGRESS_TIMELINE, data_dir)[1])

@@ -1,16 +1,18 @@
 """Streaming jobs across late rows, restarts and crashes. Every step makes the job anew from its folder."""
 
+from datetime import timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leadmill.sources import tables
 from leadmill.streaming.background import BackgroundRuns
 from leadmill.streaming.feeds import replay, watch_folder
 from leadmill.streaming.leads import LeadIngest, Rescoring
-from leadmill.streaming.monitors import LiveStats, RunProgress, SiteContacts
+from leadmill.streaming.monitors import LiveStats, RunMonitor, RunProgress, SiteContacts
 from tests.awkward import event, job, lead, numbered, site_page
-from tests.support import frame, rows, write_file
+from tests.support import NOON, frame, rows, write_file
 
 
 @pytest.fixture
@@ -74,6 +76,27 @@ def test_a_late_row_unseats_a_lead_and_revives_the_one_it_had_beaten(spark, arri
     assert rows(Rescoring(spark, folder).catch_up(empties_its_run), "seq") == [1, 6]
 
 
+def test_withdrawals_survive_the_merging_of_folders(spark, arrive, folder, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
+    arrive("raw_leads", lead("A", seq=8, email="e"), lead("Z", seq=9))
+    for late in (lead("Y", "R2", seq=20), lead("B", seq=7, email="e"), lead("Z", seq=6)):
+        stream = arrive("raw_leads", late)
+    assert rows(Rescoring(spark, folder).catch_up(stream), "seq") == [6, 7, 20]
+    revives_a = arrive("raw_leads", lead("B", seq=5))
+    crash_after_writing(Rescoring(spark, folder), revives_a)
+    scored = Rescoring(spark, folder).catch_up(revives_a)
+    assert rows(scored, "seq") == [5, 6, 8, 20]
+    assert {file.split("/")[-2] for file in scored.inputFiles()} == {"merged-00000000-00000003", "batch-00000004"}
+
+
+def test_the_monitor_puts_late_events_in_their_place(spark, arrive, folder, jobs):
+    crash_after_writing(RunMonitor(spark, folder, jobs), arrive("run_events", event(1, 3, "log", message="later")))
+    monitor = RunMonitor(spark, folder, jobs)
+    monitor.catch_up(arrive("run_events", event(1, 1, "run_start"), event(1, 3, "log", message="later")))
+    shown = rows(monitor.read(NOON + timedelta(seconds=61)), "business_type", "elapsed_seconds", "log_lines", "log")
+    assert shown == [("gym", 60, 2, "Starting scrape\nlater")]
+
+
 def test_progress_follows_event_order_not_arrival(spark, arrive, folder):
     done = event(1, 3, "city_done", city_index=29, total_cities=100)
     shown = ("state", "city", "progress_pct")

@@ -5,10 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from leadmill.core import buckets
 from leadmill.core.keyed import first_per_key
 from leadmill.core.scratch import Scratch, checkpoint_folder, materialize, session_settings
-from leadmill.sources.tables import BatchedTable, KeyedTable, ParquetTable
-from tests.support import frame, rows
+from leadmill.sources import tables
+from leadmill.sources.tables import BatchedTable, Editions, KeyedTable, ParquetTable
+from tests.support import as_if_large, frame, rows, rows_scanned
 
 SCHEMA = "key STRING, value INT"
 
@@ -23,16 +25,55 @@ def test_upserts_replace_whole_keys(spark, tmp_path):
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     before = table.read()
     table.upsert(pairs(spark, ("a", 6), (None, 7)), clear=pairs(spark, ("a", 0), ("b", 0)))
-    assert rows(table.read()) == [(None, 5), (None, 7), ("a", 6), ("c", 4)]
+    assert rows(table.read()) == [(None, 7), ("a", 6), ("c", 4)]
     assert before.count() == 5
 
-    assert [Path(folder).name for folder in table.compact()] == ["batch-00000000", "batch-00000001"]
-    assert table.compact() == []
+    assert table.obsolete_folders() == []
+    table.compact()
+    assert [Path(folder).name for folder in table.obsolete_folders()] == ["batch-00000000", "batch-00000001"]
     table.upsert(pairs(spark, ("c", 8)))
-    assert rows(table.read()) == [(None, 5), (None, 7), ("a", 6), ("c", 8)]
+    assert rows(table.read()) == [(None, 7), ("a", 6), ("c", 8)]
     assert not any("batch-00000000" in file for file in table.read().inputFiles())
 
 
+def test_folders_are_merged_as_a_table_ages_even_across_crashes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, "key"), {}
+    for batch in range(20):
+        written, cleared = f"k{batch % 7}", f"k{batch * 3 % 11}"
+        table.upsert(pairs(spark, (written, batch)), clear=pairs(spark, (cleared, 0)))
+        expected.pop(cleared, None)
+        expected[written] = batch
+        if batch == 3:
+            (tmp_path / "merged-00000000-00000002" / "_SUCCESS").unlink()
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 6
+        if batch % 4 == 3:
+            assert rows(table.read()) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("listed_buckets", [10, 1])
+def test_untouched_buckets_are_not_read(spark, tmp_path, monkeypatch, listed_buckets):
+    monkeypatch.setattr(buckets, "MAX_LISTED_BUCKETS", listed_buckets)
+    table = BatchedTable(spark, str(tmp_path), "run BIGINT", bucket_by="run")
+    for start in (0, 20_000):
+        table.write(spark.range(start, start + 20_000, 1, 8).selectExpr("id div 50 AS run"))
+    with as_if_large(spark):
+        found = table.read_touched(buckets.TouchedKeys(spark.range(7, 9).toDF("run")))
+    assert rows(found, "run") == [7] * 50 + [8] * 50
+    assert rows_scanned(found) <= (2500 if listed_buckets == 10 else 40_000)
+
+
+def test_a_crash_while_publishing_keeps_the_last_edition(spark, tmp_path):
+    table = Editions(spark, str(tmp_path))
+    table.overwrite(pairs(spark, ("a", 1)))
+    with pytest.raises(Exception, match="made-up crash"):
+        table.overwrite(spark.range(1).selectExpr("CAST(raise_error('made-up crash') AS STRING) AS key"))
+    assert rows(table.read()) == [("a", 1)]
+    table.overwrite(pairs(spark, ("b", 2)))
+    assert (table.latest(), rows(table.read())) == (1, [("b", 2)])
+    assert [Path(folder).name for folder in table.obsolete_folders()] == ["edition-00000000"]
+
+
 def test_an_unfinished_batch_is_ignored_and_then_replaced(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path), SCHEMA, lambda found: first_per_key(found, ["key"], ["value"]))
     table.write(pairs(spark, ("a", 5), ("a", 4), ("b", 1)))

@@ -90,6 +90,13 @@ def test_every_payload_is_sent_once_and_failures_are_only_recorded(scored, store
     assert "X-Webhook-Secret" not in Webhook("https://hooks.test/", "").headers()
 
 
+def test_a_second_webhook_gets_the_payloads_too(scored, store):
+    payloads = delivery.prepare_payloads(scored, store)
+    for url, status in (("https://one.test/", 200), ("https://two.test/", 500)):
+        webhook = Webhook(url, sender=lambda *request, answer=status: answer)
+        assert rows(delivery.deliver(payloads, store, webhook), "status") == [status]
+
+
 def test_sites_are_fetched_once_and_a_restart_skips_those_that_loaded(spark, store, calls):
     note, noted = calls
 
