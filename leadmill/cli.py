@@ -19,7 +19,7 @@ from leadmill.operators.searches import QUICK_MODE_LINKS, SEARCH_URL
 from leadmill.plans import cleaning, dashboard, delivery, harvest, history, sites
 from leadmill.plans.harvest import ExitStatus
 from leadmill.session import build_session
-from leadmill.sources.inputs import read_captures, read_table
+from leadmill.sources.inputs import read_captures, read_saved_list, read_table
 from leadmill.sources.lead_folders import read_folder
 from leadmill.sources.store import LeadStore
 from leadmill.sources.web import Webhook
@@ -126,6 +126,13 @@ def _publish(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     return ExitStatus.SUCCESS
 
 
+def _serve(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
+    """Store the repaired saved list with its ids, and answer the saved requests from it."""
+    leads = dashboard.publish_saved_list(read_saved_list(store.spark, args.data), store)
+    dashboard.serve_requests(leads, _table(store, args, "lead_requests"), store)
+    return ExitStatus.SUCCESS
+
+
 def _changes(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     """Publish the scored leads that were added, changed or removed since the last time."""
     if not store.scored_leads.exists():
@@ -178,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, reads_data=True)
     refresh.add_argument("--fetch", action="store_true", help="first fetch the websites that have no capture")
     command("publish", _publish)
+    command("serve", _serve, reads_data=True)
     command("changes", _changes)
     export = command("export", _export)
     export.add_argument("output", help="folder to replace with the export")

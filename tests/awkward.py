@@ -154,7 +154,7 @@ SEARCH_PAGES = [
     search_page(2, "gym", "Alton", feed("iron", "title", "design", "moved")),
     search_page(3, "Café", "One Cell", '<div role="feed"><div><a href="/place/iron?u=0">never closed</a>'),
     search_page(99, "gym", " 🏠-a_b ", ""),
-    search_page(97, "gym", "Alton", '<main><div role="f&#101;ed"><a href="/place/in"></main><a href="/place/out">'),
+    search_page(97, "inn", "Alton", '<main><div role="f&#101;ed"><a href="/place/in"></main><a href="/place/out">'),
 ]
 
 LISTING_PAGES = [

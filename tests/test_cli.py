@@ -21,6 +21,8 @@ def test_from_a_typed_in_job_to_an_export(run, store, awkward_dir, tmp_path, cap
     assert summary["cleaned_leads"] == store.scored_leads.read().count()
     assert run("refresh", "--data", awkward_dir) == 0
     assert run("publish") == 0
+    assert run("changes") == 0
+    assert store.lead_changes.read().count() == summary["cleaned_leads"]
     assert rows(read_dashboard(store).figures.where("label = 'total_leads'"), "amount") == [summary["cleaned_leads"]]
 
     assert run("export", tmp_path / "export", "--search", "iron", "--min-score", 70, "--sort-by", "business_name") == 0
@@ -29,7 +31,10 @@ def test_from_a_typed_in_job_to_an_export(run, store, awkward_dir, tmp_path, cap
     assert names == ["Business Name", "Iron Gym", "Golf Club"]
 
 
-@pytest.mark.parametrize(("command", "table"), [("batch", "job_report"), ("prospect", "prospects")])
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [("batch", "job_report"), ("prospect", "prospects"), ("backlog", "backlog"), ("serve", "served_pages")],
+)
 def test_a_command_fills_its_table(run, store, awkward_dir, command, table):
     assert run(command, "--data", awkward_dir) == 0
     assert not store.table(table).read().isEmpty()

@@ -14,6 +14,7 @@ from leadmill.plans import harvest, history
 from leadmill.plans.cleaning import clean_history
 from leadmill.plans.delivery import publish_changes
 from leadmill.plans.harvest import ExitStatus
+from leadmill.plans.waves import quarantine_pages
 from leadmill.sources.inputs import read_captures, read_table
 from leadmill.sources.store import LeadStore
 from leadmill.sources.web import Webhook
@@ -62,7 +63,9 @@ def test_a_second_harvest_replaces_its_own_runs_and_no_others(spark, jobs, captu
     assert finished(store) == cities
     assert rows(store.table("refused_jobs").read(), "job_id") == [5, 6, 7, 8]
     quarantined = store.table("quarantined_pages").read()
-    assert rows(quarantined, "page_id", F.length("html")) == [(3, None), (5, 60), (9, 0)]
+    assert rows(quarantined, "page_id", F.length("html")) == [(3, None), (5, 60)]
+    with_other_jobs = quarantine_pages(captures.search_pages, store)
+    assert rows(with_other_jobs, "page_id", F.length("html")) == [(3, None), (5, 60), (9, 0)]
 
 
 def test_a_resume_that_is_stopped_and_restarted_loses_and_doubles_nothing(spark, jobs, captures, store, monkeypatch):
