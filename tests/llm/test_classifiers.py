@@ -6,7 +6,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from leadmill.llm import queries
 from leadmill.llm.language import fit_language_model, identify_language

@@ -46,7 +46,7 @@ OPERATORS = {
     "lines": dedup_lines,
     "near copies": drop_near_duplicates,
     "licenses": scan_licenses,
-    "search": lambda docs: top_inner_products(docs, docs, 2),
+    "search": lambda docs: top_inner_products(docs, docs, 2, "doc_id"),
     "mixing": lambda docs: mixing.mix_sources(docs, mixing.membership_patterns(docs), {"a": 100}),
     "tokens": queries.token_pieces,
     "packing": lambda docs: pack_best_fit(docs, 50, "size", ["doc_id"]),
