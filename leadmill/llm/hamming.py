@@ -71,7 +71,7 @@ def neighbourhoods(fingerprints: DataFrame, radius: int, scratch: Scratch, bucke
     """Sets of fingerprints that are connected by steps of at most `radius` bits. Any two that close share a set.
 
     Takes distinct values of `fingerprint`, and returns a row per set and member: `neighbourhood`,
-    which depends only on the members, `fingerprint`, and the set's `lowest` one. Rows may repeat.
+    which depends only on the members, `fingerprint`, and one member as the set's `hub`. Rows may repeat.
     No set has more than `bucket_rows` members, and lone fingerprints are in none.
     """
     if not 0 <= radius < 64:
@@ -87,11 +87,11 @@ def neighbourhoods(fingerprints: DataFrame, radius: int, scratch: Scratch, bucke
             names = np.zeros(len(values), np.int64)
             np.bitwise_xor.at(names, labels[members], mix(values[members].view(np.uint64)).view(np.int64))
             columns = [names[labels[members]], values[members], values[labels[members]]]
-            yield pa.record_batch(columns, ["neighbourhood", "fingerprint", "lowest"])
+            yield pa.record_batch(columns, ["neighbourhood", "fingerprint", "hub"])
 
     buckets = _pigeonhole_buckets(fingerprints, radius, scratch, bucket_rows)
-    together = buckets.repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
-    return together.mapInArrow(compare, "neighbourhood LONG, fingerprint LONG, lowest LONG")
+    together = buckets.repartition("bucket").sortWithinPartitions("bucket")
+    return together.mapInArrow(compare, "neighbourhood LONG, fingerprint LONG, hub LONG")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     Every task first reduces a bounded share of the links to stars, which leaves few distributed passes.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = [np.column_stack([side.to_numpy() for side in batch.columns]).ravel() for batch in batches]
         nodes, places = np.unique(np.concatenate([np.zeros(0, np.int64), *ends]), return_inverse=True)
         roots = nodes[merge_labels(np.arange(len(nodes)), places[::2], places[1::2])]
@@ -109,7 +109,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     with Scratch() as scratch:
         links = scratch.materialize(links)
         shares = links.coalesce(math.ceil(links.count() / LINKS_PER_TASK) or 1)
-        return connected_components(scratch.materialize(shares.mapInArrow(contract, "high LONG, low LONG")))
+        return connected_components(scratch.materialize(shares.mapInArrow(to_stars, "high LONG, low LONG")))
 
 
 def _pigeonhole_buckets(fingerprints: DataFrame, radius: int, scratch: Scratch, bucket_rows: int) -> DataFrame:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.keyed import lookup
+from leadmill.core.keyed import lookup, prefilter
 from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.evaluation import let
 from leadmill.llm.arrays import (
@@ -109,6 +109,14 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
     return described.where("filled").drop("filled")
 
 
+def is_similar(left: str, right: str, min_similarity: float) -> bool:
+    """Whether one less the edit distance over the longer length reaches the minimum. Bounds settle most pairs."""
+    allowed = (1 - min_similarity) * max(len(left), len(right)) + 1e-9
+    if abs(len(left) - len(right)) > allowed:
+        return False
+    return _word_by_word_cost(left.split(" "), right.split(" ")) <= allowed or edit_distance(left, right) <= allowed
+
+
 def edit_distance(left: str, right: str) -> int:
     """The Levenshtein distance, by Myers's bit-vector method (1999) on what lies between the common ends."""
     start = _common_prefix(left, right)
@@ -128,6 +136,21 @@ def edit_distance(left: str, right: str) -> int:
     return len(short) + rising.bit_count() - falling.bit_count()
 
 
+def _word_by_word_cost(left: list[str], right: list[str]) -> int:
+    """The edits of one way to turn the words into the others, and so at least the edit distance."""
+    cost = here = there = 0
+    while here < len(left) and there < len(right):
+        if left[here] == right[there]:
+            here, there = here + 1, there + 1
+        elif left[here + 1 : here + 3] == right[there : there + 2]:
+            cost, here = cost + len(left[here]) + 1, here + 1
+        elif left[here : here + 2] == right[there + 1 : there + 3]:
+            cost, there = cost + len(right[there]) + 1, there + 1
+        else:
+            cost, here, there = cost + max(len(left[here]), len(right[there])), here + 1, there + 1
+    return cost + sum(len(word) + 1 for word in (*left[here:], *right[there:]))
+
+
 def _common_prefix(left: str, right: str) -> int:
     low, high = 0, min(len(left), len(right))
     while low < high:
@@ -186,7 +209,7 @@ def _candidates(lines: DataFrame, texts: DataFrame, max_bits: int, scratch: Scra
     """The distinct lines with a close fingerprint or the same one as another, per `neighbourhood`, with their text."""
     fingerprints = scratch.materialize(lines.groupBy("fingerprint").count())
     shared = fingerprints.where(F.col("count") > 1).select(F.col("fingerprint").alias("neighbourhood"), "fingerprint")
-    close = neighbourhoods(fingerprints, max_bits, scratch).drop("lowest").union(shared)
+    close = neighbourhoods(fingerprints, max_bits, scratch).drop("hub").union(shared)
     wanted = lookup(
         lines.select(*_LINE, "first.*"),
         scratch.materialize(close.groupBy("fingerprint").agg(F.collect_set("neighbourhood").alias("neighbourhoods"))),
@@ -194,12 +217,13 @@ def _candidates(lines: DataFrame, texts: DataFrame, max_bits: int, scratch: Scra
         "inner",
     )
     entries = F.collect_list(F.struct(*_LINE, "number", "neighbourhoods"))
-    listed = wanted.groupBy("document").agg(entries.alias("wanted"))
+    listed = scratch.materialize(wanted.groupBy("document").agg(entries.alias("wanted")))
 
     def with_text(split: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("line", split[entry["number"]]))
 
-    found = texts.join(scratch.materialize(listed), "document").select(F.inline(let(_split(F.col("text")), with_text)))
+    holders = prefilter(texts, "document", listed.select("document")).join(listed, "document")
+    found = holders.select(F.inline(let(_split(F.col("text")), with_text)))
     return scratch.materialize(found.select(F.explode("neighbourhoods").alias("neighbourhood"), *_LINE, "line"))
 
 
@@ -265,8 +289,7 @@ def _spanning_links(
         close = np.flatnonzero((bits <= closeness.max_bits) & (roots[:this] != roots[this]))
         while len(close):
             other, close = close[0], close[1:]
-            allowed = (1 - closeness.min_similarity) * max(len(line), len(lines[other])) + 1e-9
-            if abs(len(line) - len(lines[other])) <= allowed and edit_distance(line, lines[other]) <= allowed:
+            if is_similar(line, lines[other], closeness.min_similarity):
                 yield roots[this], roots[other]
                 roots[roots == roots[this]] = roots[other]
                 close = close[roots[close] != roots[this]]

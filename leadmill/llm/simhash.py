@@ -76,7 +76,7 @@ def _grouped(
     with Scratch() as scratch:
         distinct = scratch.materialize(marked.groupBy("fingerprint").agg(F.min("document").alias("first")))
         close = neighbourhoods(distinct, max_bits, scratch, bucket_rows)
-        roots = linked_groups(close.select("fingerprint", "lowest")).withColumnRenamed("node", "fingerprint")
+        roots = linked_groups(close.select("fingerprint", "hub")).withColumnRenamed("node", "fingerprint")
         rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         rooted = scratch.materialize(rooted)
         keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from leadmill.core.scratch import Scratch
 from leadmill.llm import hamming
-from leadmill.llm.lines import Closeness, dedup_lines, edit_distance, fingerprint_lines
+from leadmill.llm.lines import Closeness, dedup_lines, edit_distance, fingerprint_lines, is_similar
 from leadmill.llm.queries import deduplicated_lines, near_duplicates
 from leadmill.llm.simhash import drop_near_duplicates
 from tests.llm import brute_force
@@ -40,7 +40,7 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, monkeypatch):
         fingerprints = frame(spark, "fingerprint BIGINT", [{"fingerprint": value} for value in values])
         close = scratch.materialize(hamming.neighbourhoods(fingerprints, 2, scratch, bucket_rows=16).distinct())
         assert max(rows(close.groupBy("neighbourhood").count(), "count")) <= 16
-        found = rows(hamming.linked_groups(close.select("fingerprint", "lowest")))
+        found = rows(hamming.linked_groups(close.select("fingerprint", "hub")))
     groups = brute_force.groups(values, lambda one, other: brute_force.bits_apart(one, other) <= 2)
     assert found == sorted((value, min(group)) for value, group in groups.items() if value != min(group))
 
@@ -63,9 +63,12 @@ def test_one_row_of_each_group_stays(spark):
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.text("abé", max_size=90), st.text("abé", max_size=90))
+@given(st.text("aé ", max_size=90), st.text("aé ", max_size=90))
 def test_edit_distance(one, other):
-    assert edit_distance(one, other) == brute_force.levenshtein(one, other)
+    distance = brute_force.levenshtein(one, other)
+    similarity = 1 - distance / max(len(one), len(other), 1)
+    assert edit_distance(one, other) == distance
+    assert is_similar(one, other, similarity) and not (distance and is_similar(one, other, similarity + 0.001))
 
 
 @pytest.mark.parametrize(("closeness", "slice_lines"), [(Closeness(), 1024), (Closeness(9, 0.97), 4)])
