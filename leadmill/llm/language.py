@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.keyed import top_per_key
+from leadmill.core.keyed import lookup
+from leadmill.core.scratch import Scratch
 from leadmill.llm.arrays import flat_bytes, ranges
 from leadmill.llm.documents import annotate, column, seeded_excerpt
 from leadmill.llm.recurrent import PAD, ByteTagger, train_tagger
@@ -54,17 +55,19 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on a seeded sample of the rows that have a language and a letter.
 
-    The sample holds at most `rows_per_language` of each language and `max_rows` in all, each with an
-    excerpt of at most `excerpt_chars`. The default network suits a handful of languages; give it
-    more `hidden` units and training `steps` for dozens.
+    The sample holds about `rows_per_language` of each language and at most `max_rows` in all, each
+    with an excerpt of at most `excerpt_chars`. The default network suits a handful of languages; give
+    it more `hidden` units and training `steps` for dozens.
     """
     text = F.make_valid_utf8(column(text_col))
-    named = docs.select(column(lang_col).cast("string").alias("lang"), text.alias("text"))
-    usable = named.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    excerpt = seeded_excerpt(F.col("text"), excerpt_chars, seed)
-    drawn = usable.select("lang", F.xxhash64("text", F.lit(seed)).alias("draw"), excerpt.alias("text"))
-    ranked = top_per_key(drawn, ["lang"], ["draw"], rows_per_language, "rank")
-    sample = ranked.orderBy("rank", "lang").limit(max_rows).toArrow()
+    named = docs.select(column(lang_col).cast("string").alias("lang"), text.alias("text")).dropna(subset="lang")
+    # The rank that a row can expect in a seeded order of its language, which needs no sort.
+    rank = (F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5) * F.col("count")
+    with Scratch() as scratch:
+        ranked = lookup(named, scratch.materialize(named.groupBy("lang").count()), ["lang"]).withColumn("rank", rank)
+        drawn = ranked.where((F.col("rank") <= rows_per_language) & F.col("text").rlike(_LETTER))
+        excerpts = drawn.withColumn("text", seeded_excerpt(F.col("text"), excerpt_chars, seed))
+        sample = excerpts.orderBy("rank", "lang").limit(max_rows).toArrow()
     if sample.num_rows == 0:
         return LanguageModel((), None)
 
