@@ -3,23 +3,27 @@
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
-from struct import pack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from leadmill.llm.arrays import as_binary, binary_array, flat_bytes, offsets_of, ranges, slices_by_size
 from leadmill.llm.documents import column
 
-# Ids are stored as little-endian unsigned numbers of this many bytes.
-ID_BYTES = 4
+# How an id is stored.
+ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 700_000
-_CACHED_WORD_BYTES = 64
-_OUTPUT_PIECES = 1024
-_PIECES = pa.schema({"id": pa.int64(), "piece": pa.int32(), "ids": pa.binary()})
+# Each distinct word is encoded once per this much text.
+_SLICE_BYTES = 32 << 20
+_OUTPUT_WORDS = 1 << 18
+_WHOLE_TEXT_BYTES = 1 << 18
 
 # The rules of the tokenizers that fold case, drop white space and never join a letter to punctuation.
 _WORD_NORMALIZERS = [
@@ -38,7 +42,8 @@ _WORD_SPLITTERS = [
 ]
 
 _LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?)\"*#$%&]*)")
+_PLAIN_WORD = f"^[{_LETTERS}]+$"
+_ENDINGS = '.,;:!?)"*#$%&'
 
 
 def tokenize_pieces(
@@ -58,22 +63,21 @@ def tokenize_pieces(
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     by_word = _splits_into_words(json.loads(definition.value))
-    piece_bytes = max_tokens * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pieces = _Encoder(definition.value), []
+        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         for batch in batches:
-            for doc_id, value in zip(batch["id"].to_pylist(), batch["text"]):
-                text = value.as_py() or b""
-                ids = b"".join(map(encoder.__getitem__, text.split())) if by_word else encoder.encode(text.decode())
-                ids += _packed([end_id])
-                starts = range(0, len(ids), piece_bytes)
-                pieces += [(doc_id, piece, ids[at : at + piece_bytes]) for piece, at in enumerate(starts)]
-                if len(pieces) >= _OUTPUT_PIECES:
-                    yield pa.record_batch(list(zip(*pieces)), _PIECES)
-                    pieces = []
-        if pieces:
-            yield pa.record_batch(list(zip(*pieces)), _PIECES)
+            texts, done = as_binary(batch["text"]).cast(pa.large_string()), 0
+            for ids, offsets in (_encode_by_word if by_word else _encode_whole)(tokenizer, texts):
+                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                counts = -(-np.diff(offsets) // max_tokens)
+                owners = batch["id"].take(done + np.repeat(np.arange(len(counts)), counts))
+                pieces = binary_array(ids, np.append(ranges(offsets[:-1], counts, max_tokens), len(ids)))
+                numbers = ranges(np.zeros_like(counts), counts).astype(np.int32)
+                yield pa.record_batch([owners, numbers, pieces], ["id", "piece", "ids"])
+                done += len(counts)
 
     text = F.make_valid_utf8(column(text_col)).cast("binary")
     cut_up = docs.select(column(id_col).cast("long").alias("id"), text.alias("text"))
@@ -81,7 +85,7 @@ def tokenize_pieces(
         F.col("id").alias(id_col),
         "piece",
         (F.col("piece").cast("long") * max_tokens).alias("start"),
-        (F.length("ids") / ID_BYTES).cast("long").alias("length"),
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("length"),
         "ids",
     )
 
@@ -95,46 +99,46 @@ def _splits_into_words(definition: dict) -> bool:
     )
 
 
-def _packed(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+def _flat_ids(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(np.fromiter(map(len, lists), np.int64))
 
 
-class _Encoder(dict):
-    """Maps words to their ids, and remembers a bounded number of them.
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one run of texts after another: their ids end to end, and the offsets between the texts."""
+    for part in slices_by_size(np.diff(flat_bytes(texts)[1]), _WHOLE_TEXT_BYTES):
+        yield _flat_ids([tokenizer.encode(text, add_special_tokens=False).ids for text in texts[part].to_pylist()])
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same as `_encode_whole`, put together from the ids of the distinct words."""
+    for part in slices_by_size(np.diff(flat_bytes(texts)[1]), _SLICE_BYTES):
+        words = pc.ascii_split_whitespace(texts[part])
+        bounds, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+        word_ids = _word_ids(tokenizer, words.dictionary)
+        for run in slices_by_size(np.diff(bounds), _OUTPUT_WORDS):
+            own = bounds[run.start : run.stop + 1]
+            data, offsets = flat_bytes(word_ids.take(words.indices[own[0] : own[-1]]))
+            yield data.view(ID_TYPE), offsets[own - own[0]] // ID_TYPE.itemsize
 
-    Latin letters are normalised one by one, so a run of them can go straight to the tokenizer's model.
-    That takes a third of the time of the full pipeline, which all other words go through.
-    """
 
-    def __init__(self, definition: str):
-        super().__init__()
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._spellings: dict[int, str] = {}
-
-    def encode(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = self.encode(text)
-        elif plain[2] or not text.islower():
-            ids = self[plain[1].lower().encode()] + self[plain[2].encode()]
-        else:
-            ids = _packed([token.id for token in self._model.tokenize(text if text.isascii() else self._spelled(text))])
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-    def _spelled(self, letters: str) -> str:
-        """The letters in the model's alphabet of bytes."""
-        if not self._spellings:
-            split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-            self._spellings = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
-        return letters.translate(self._spellings)
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.BinaryArray:
+    """The ids of each word.
+
+    Most words are Latin letters and perhaps an ending of punctuation. Such letters are normalised one
+    by one, so they can go straight to the tokenizer's model, in a third of the time of its full
+    pipeline. Endings and all other words go through that.
+    """
+    stems = pc.ascii_rtrim(words, _ENDINGS)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
+    stems = pc.utf8_lower(pc.if_else(is_plain, stems, "")).dictionary_encode()
+    rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words).dictionary_encode()
+
+    alphabet = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in _LETTERS}
+    spelled = (stem if stem.isascii() else stem.translate(alphabet) for stem in stems.dictionary.to_numpy(False))
+    ids, offsets, id_of = [], [0], attrgetter("id")
+    for tokens in map(tokenizer.model.tokenize, spelled):
+        ids += map(id_of, tokens)
+        offsets.append(len(ids))
+    stem_ids = binary_array(np.array(ids, ID_TYPE), np.array(offsets))
+    rest_ids = pa.concat_arrays([binary_array(*found) for found in _encode_whole(tokenizer, rests.dictionary)])
+    return pc.binary_join_element_wise(stem_ids.take(stems.indices), rest_ids.take(rests.indices), b"")
