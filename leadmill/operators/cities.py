@@ -1,6 +1,7 @@
 """Finding the cities of a country in captured replies of an encyclopedia's API."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,11 +113,16 @@ def search_hits(responses: DataFrame, limit: int = SEARCH_HITS) -> DataFrame:
     )
 
 
+@cache
+def _outline() -> Column:
+    return html_tables.outline(F.col("html"), _DATA_TABLE)
+
+
 def _outlines(responses: DataFrame) -> DataFrame:
     pages = decode_pages(responses).where(F.col("outcome") == "ok")
     # Pages are small to shuffle but slow to read, so they are spread by count rather than by size.
     pages = pages.repartition(responses.sparkSession.sparkContext.defaultParallelism, "request")
-    return pages.select("request", html_tables.outline(F.col("html"), _DATA_TABLE))
+    return pages.select("request", _outline())
 
 
 def table_cells(responses: DataFrame) -> DataFrame:
@@ -131,12 +137,17 @@ def _is_city_name(name: Column, rejected_terms: Sequence[str]) -> Column:
     return F.length(name).between(*NAME_LENGTHS) & ~name.rlike(r"\A\p{Nd}+\z") & ~mentions_any(name, rejected_terms)
 
 
+@cache
+def _cities_among_names(rejected_terms: tuple[str, ...]) -> Column:
+    return computed(cities=F.array_distinct(F.filter("names", lambda name: _is_city_name(name, rejected_terms))))
+
+
 def _city_tables(responses: DataFrame, rejected_terms: Sequence[str]) -> DataFrame:
     """The tables that name enough `cities`, which are distinct and in row order."""
-    offered = F.posexplode(html_tables.column_links(CITY_HEADERS))
-    cities = F.array_distinct(F.filter("names", lambda name: _is_city_name(name, rejected_terms)))
-    tables = _outlines(responses).select("request", offered.alias("table_no", "names"))
-    return tables.select("request", "table_no", computed(cities=cities)).where(F.size("cities") >= MIN_CITIES_PER_TABLE)
+    offered = F.posexplode(html_tables.column_links(CITY_HEADERS)).alias("table_no", "names")
+    cities = _cities_among_names(tuple(rejected_terms))
+    tables = _outlines(responses).select("request", offered).select("request", "table_no", cities)
+    return tables.where(F.size("cities") >= MIN_CITIES_PER_TABLE)
 
 
 def _one_row_per_city(lists: DataFrame) -> DataFrame:

@@ -55,12 +55,20 @@ def _counts() -> dict[str, Column]:
     return {"total_leads": F.count("*"), **{bar.counter: F.count_if(bar.condition) for bar in _bars()}}
 
 
+@cache
+def _tally_columns() -> tuple[dict[str, Column], list[Column], list[Column]]:
+    """The marks split into digits and exponents, the exponents to group by, and the aggregates."""
+    marks = _MEANS.values()
+    exponents = [F.col(f"{name}_parts.exponent").alias(f"{name}_exponent") for name in marks]
+    sums = [F.sum(F.col(f"{name}_parts.digits").cast("decimal(28,0)")).alias(f"{name}_sum") for name in marks]
+    counts = [count.alias(name) for name, count in _counts().items()]
+    return {f"{name}_parts": decimal_parts(F.col(name)) for name in marks}, exponents, counts + sums
+
+
 def tally(leads: DataFrame, *keys: str) -> DataFrame:
     """The counts and sums behind all figures, per key and per the marks' powers of ten, which rarely differ."""
-    split = leads.withColumns({f"{name}_parts": decimal_parts(F.col(name)) for name in _MEANS.values()})
-    exponents = (F.col(f"{name}_parts.exponent").alias(f"{name}_exponent") for name in _MEANS.values())
-    sums = (F.sum(F.col(f"{name}_parts.digits").cast("decimal(28,0)")).alias(f"{name}_sum") for name in _MEANS.values())
-    return split.groupBy(*keys, *exponents).agg(*(count.alias(name) for name, count in _counts().items()), *sums)
+    parts, exponents, aggregates = _tally_columns()
+    return leads.withColumns(parts).groupBy(*keys, *exponents).agg(*aggregates)
 
 
 def add_up(tallies: DataFrame) -> DataFrame:
@@ -68,12 +76,17 @@ def add_up(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*_EXPONENTS).agg(*(F.sum(name).alias(name) for name in (*_counts(), *_SUMS)))
 
 
-def _overall(total: DataFrame) -> DataFrame:
-    """One row with the counts and the means of a tally without keys."""
+@cache
+def _overall_columns() -> list[Column]:
     counts = (F.zeroifnull(F.sum(name)).alias(name) for name in _counts())
     sums = (F.collect_list(F.struct(*pair)).alias(name) for name, pair in zip(_MEANS, zip(_SUMS, _EXPONENTS)))
+    return [*counts, *sums]
+
+
+def _overall(total: DataFrame) -> DataFrame:
+    """One row with the counts and the means of a tally without keys."""
     means = {name: mean_to_tenths(F.col(name), F.col("total_leads")) for name in _MEANS}
-    return total.agg(*counts, *sums).withColumns(means)
+    return total.agg(*_overall_columns()).withColumns(means)
 
 
 def lead_stats(leads: DataFrame) -> DataFrame:
