@@ -56,8 +56,8 @@ def fit_language_model(
     """Train on a seeded sample of the rows that have a language and a letter.
 
     The sample holds about `rows_per_language` of each language and at most `max_rows` in all, each
-    with an excerpt of at most `excerpt_chars`. The default network suits a handful of languages; give
-    it more `hidden` units and training `steps` for dozens.
+    with an excerpt of at most `excerpt_chars`. Copies count once. The default network suits a handful
+    of languages; give it more `hidden` units and training `steps` for dozens.
     """
     text = F.make_valid_utf8(column(text_col))
     named = docs.select(column(lang_col).cast("string").alias("lang"), text.alias("text")).dropna(subset="lang")
@@ -67,7 +67,7 @@ def fit_language_model(
         ranked = lookup(named, scratch.materialize(named.groupBy("lang").count()), ["lang"]).withColumn("rank", rank)
         drawn = ranked.where((F.col("rank") <= rows_per_language) & F.col("text").rlike(_LETTER))
         excerpts = drawn.withColumn("text", seeded_excerpt(F.col("text"), excerpt_chars, seed))
-        sample = excerpts.orderBy("rank", "lang").limit(max_rows).toArrow()
+        sample = excerpts.distinct().orderBy("rank", "lang").limit(max_rows).toArrow()
     if sample.num_rows == 0:
         return LanguageModel((), None)
 
