@@ -21,7 +21,7 @@ from leadmill.llm.documents import column
 ID_TYPE = np.dtype("<u4")
 
 # Each distinct word is encoded once per this much text.
-_SLICE_BYTES = 32 << 20
+_SLICE_BYTES = 8 << 20
 _OUTPUT_WORDS = 1 << 18
 _WHOLE_TEXT_BYTES = 1 << 18
 
@@ -115,6 +115,8 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.
         words = pc.ascii_split_whitespace(texts[part])
         bounds, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
         word_ids = _word_ids(tokenizer, words.dictionary)
+        # Arrow would hold on to what it has freed, and a worker outlives its task.
+        pa.default_memory_pool().release_unused()
         for run in slices_by_size(np.diff(bounds), _OUTPUT_WORDS):
             own = bounds[run.start : run.stop + 1]
             data, offsets = flat_bytes(word_ids.take(words.indices[own[0] : own[-1]]))
