@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.keyed import first_per_key, lookup, within_key
+from leadmill.core.keyed import first_per_key, lookup, prefilter, within_key
 from leadmill.core.numbering import number_rows
 from leadmill.core.scratch import materialize
 from leadmill.functions.text import cleaned
@@ -19,6 +19,8 @@ from leadmill.schemas import LEGACY_RUN, TEXT_COLUMNS
 # entry gives the column, the outcome for the later lead, and whether empty values match each other.
 DUPLICATE_RULES = (("business_name", "same_name", True), ("email", "same_email", False), ("phone", "same_phone", False))
 
+RULE_GROUPS = tuple(f"{column}_group" for column, _, _ in DUPLICATE_RULES)
+
 
 def backfill_columns(leads: DataFrame) -> DataFrame:
     """Add the text columns that an older table lacks. Without `spin`, it is all one legacy run."""
@@ -50,6 +52,42 @@ def remove_duplicates(leads: DataFrame, order: Sequence[str] = ("seq",)) -> Data
     return leads.where(F.col("business_name") != "")
 
 
+def with_rule_groups(leads: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Add the `RULE_GROUPS` to raw leads: per duplicate rule, a hash that is equal for the leads that it compares."""
+    groups = {}
+    for name, (column, _, empty_matches) in zip(RULE_GROUPS, DUPLICATE_RULES):
+        shared = F.xxhash64(cleaned("spin"), cleaned(column))
+        groups[name] = shared if empty_matches else F.when(cleaned(column) == "", F.xxhash64(*order)).otherwise(shared)
+    return leads.withColumns(groups)
+
+
+def contested_leads(leads: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All leads whose outcome in `remove_duplicates` may depend on the `arrived` ones among them, and a few more.
+
+    A newcomer can change who wins its name, that can change who wins an e-mail, and that who wins a phone.
+    Both sides come `with_rule_groups`.
+    """
+    return _widen(leads, arrived, RULE_GROUPS)
+
+
+def deciding_leads(leads: DataFrame, contested: DataFrame) -> DataFrame:
+    """Enough leads for `remove_duplicates` to give the `contested_leads` the outcome that they have among all.
+
+    Their rivals by phone are contested already. This adds their rivals by e-mail, and those leads' rivals by name.
+    """
+    return _widen(leads, contested, RULE_GROUPS[-2::-1])
+
+
+def _widen(leads: DataFrame, reached: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Widen some leads to their whole groups under each rule in turn, by one scan per rule and no shuffle of `leads`.
+
+    The filter goes by a group's key, so what it lets through by mistake are whole groups too.
+    """
+    for group in groups:
+        reached = prefilter(leads, group, reached.select(group))
+    return reached
+
+
 def clean_leads(raw: DataFrame, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """The surviving leads with cleaned text, flags, completeness, score and priority. Other columns stay."""
     tidy = fill_other_nulls(normalize_text(raw), order)

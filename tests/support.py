@@ -17,6 +17,7 @@ import leadmill.queries
 from leadmill.core import frames, keyed, numbering
 from leadmill.core.scratch import session_settings
 from leadmill.schemas import INPUT_TABLES
+from leadmill.streaming import published
 
 NOON = datetime(2024, 5, 1, 12, 0)
 
@@ -115,6 +116,7 @@ def as_if_large(spark):
         patch.object(frames, "SMALL_INPUT_BYTES", 0),
         patch.multiple(keyed, MIN_HOT_ROWS=2, FILTER_WORDS=4, TWO_STEP_BYTES=0, PARTITIONS_PER_MERGE=2),
         patch.object(numbering, "ROWS_PER_RANGE", 4),
+        patch.object(published, "MIN_LEADS_PER_ARRIVAL", 2),
     ):
         yield
 

@@ -1,12 +1,17 @@
 """Streaming jobs across late rows, restarts and crashes. Every step makes the job anew from its folder."""
 
+import random
 from datetime import timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leadmill.core import frames
+from leadmill.core.scratch import materialize
+from leadmill.operators.cleaning import contested_leads, deciding_leads, remove_duplicates, with_rule_groups
 from leadmill.sources import tables
+from leadmill.streaming import published
 from leadmill.streaming.background import BackgroundRuns
 from leadmill.streaming.feeds import replay, watch_folder
 from leadmill.streaming.leads import LeadIngest, Rescoring
@@ -38,6 +43,14 @@ def jobs(spark):
     return frame(spark, "scrape_jobs", numbered("job_id", [job("gym", "ukv"), job("gym", "ukv"), job("", "ukv")]))
 
 
+@pytest.fixture(params=["whole runs", "contested leads"])
+def either_plan(request, monkeypatch):
+    """Both ways in which a batch can decide again who survives."""
+    if request.param == "contested leads":
+        monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 0)
+        monkeypatch.setattr(published, "MIN_LEADS_PER_ARRIVAL", 0)
+
+
 def crash_after_writing(streaming_job, stream):
     """Let the job store its next batch, but die before Spark notes that batch as done."""
     commit = streaming_job.commit
@@ -64,7 +77,7 @@ def test_ingest_lets_a_late_lower_seq_win(spark, arrive, folder, jobs):
     assert rows(restarted.quarantine.read(), "seq") == [7]
 
 
-def test_a_late_row_unseats_a_lead_and_revives_the_one_it_had_beaten(spark, arrive, folder):
+def test_a_late_row_unseats_a_lead_and_revives_the_one_it_had_beaten(spark, arrive, folder, either_plan):
     leads = [lead("A", seq=5, email="e"), lead("B", seq=6, email="e"), lead("C", "R2", seq=7, phone="p")]
     first = arrive("raw_leads", *leads)
     assert rows(Rescoring(spark, folder).catch_up(first), "seq") == [5, 7]
@@ -76,6 +89,24 @@ def test_a_late_row_unseats_a_lead_and_revives_the_one_it_had_beaten(spark, arri
     assert rows(Rescoring(spark, folder).catch_up(empties_its_run), "seq") == [1, 6]
 
 
+def test_the_contested_leads_hold_every_change_and_are_decided_without_most_others(spark):
+    dice = random.Random(0)
+
+    def value():
+        return dice.choice(["", "", *map(str, range(1, 40))])
+
+    records = [lead(value(), f"R{seq % 100}", seq=seq, email=value(), phone=value()) for seq in range(3000)]
+    leads = materialize(with_rule_groups(frame(spark, "raw_leads", records)))
+    is_new = leads.seq.isin([run + 100 * dice.randrange(10) for run in range(100)])
+    before, after = (set(rows(remove_duplicates(known), "seq")) for known in (leads.where(~is_new), leads))
+
+    contested = materialize(contested_leads(leads, leads.where(is_new)))
+    deciding, seqs = materialize(deciding_leads(leads, contested)), set(rows(contested, "seq"))
+    assert before - after and before ^ after <= seqs
+    assert set(rows(remove_duplicates(deciding), "seq")) & seqs == after & seqs
+    assert deciding.count() < len(records) / 2
+
+
 def test_withdrawals_survive_the_merging_of_folders(spark, arrive, folder, monkeypatch):
     monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
     arrive("raw_leads", lead("A", seq=8, email="e"), lead("Z", seq=9))
@@ -125,7 +156,7 @@ def test_only_a_newer_loaded_capture_changes_a_site(spark, arrive, folder):
     assert rows(contacts, "url", "page_id", "email") == [("a", 1, "first@a.test"), ("b", 5, "")]
 
 
-def test_leads_are_published_only_once_their_run_has_succeeded(spark, arrive, folder, jobs):
+def test_leads_are_published_only_once_their_run_has_succeeded(spark, arrive, folder, jobs, either_plan):
     def step(leads, events):
         runs = BackgroundRuns(spark, folder, jobs)
         return rows(runs.catch_up(arrive("incoming_leads", *leads), arrive("run_events", *events)), "seq")
