@@ -7,12 +7,12 @@ the row groups whose statistics or dictionaries hold none of those asked for.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.frames import is_small
-from leadmill.core.keyed import lookup
+from leadmill.core.frames import is_small, will_be_broadcast
+from leadmill.core.keyed import lookup, prefilter
 
 BUCKETS = 1 << 24
 
-# Up to this many buckets are handed to the Parquet reader as a filter; more keys are joined instead.
+# Up to this many buckets are handed to the Parquet reader as a filter; more keys become a Bloom filter instead.
 MAX_LISTED_BUCKETS = 10_000
 
 
@@ -40,4 +40,6 @@ class TouchedKeys:
         """The rows that have one of the keys, without their `bucket`."""
         if len(self._buckets) <= MAX_LISTED_BUCKETS and not is_small(rows):
             rows = rows.where(f"bucket IN ({', '.join(map(str, self._buckets or [-1]))})")
+        elif not is_small(rows) and not will_be_broadcast(self._keys):
+            rows = prefilter(rows, self._name, self._keys)
         return lookup(rows, self._keys, [self._name], "left_semi").select(*rows.columns).drop("bucket")

@@ -131,6 +131,20 @@ def rows_scanned(data):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
 
 
+def rows_shuffled(data):
+    """How many rows are written to shuffles when the DataFrame is computed without adaptive execution."""
+
+    def written(node):
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with session_settings(data.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        data = data.select("*")
+        data.collect()
+    return written(data._jdf.queryExecution().executedPlan())
+
+
 def final_plan(data):
     """The physical plan as it was after running."""
     data.collect()

@@ -10,7 +10,7 @@ from leadmill.core.keyed import first_per_key
 from leadmill.core.scratch import Scratch, checkpoint_folder, materialize, session_settings
 from leadmill.sources import tables
 from leadmill.sources.tables import BatchedTable, Editions, KeyedTable, ParquetTable
-from tests.support import as_if_large, frame, rows, rows_scanned
+from tests.support import as_if_large, frame, rows, rows_scanned, rows_shuffled
 
 SCHEMA = "key STRING, value INT"
 
@@ -63,6 +63,15 @@ def test_untouched_buckets_are_not_read(spark, tmp_path, monkeypatch, listed_buc
     assert rows_scanned(found) <= (2500 if listed_buckets == 10 else 40_000)
 
 
+def test_keys_too_many_to_list_still_spare_the_other_rows_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_LISTED_BUCKETS", 1)
+    table = BatchedTable(spark, str(tmp_path), "run BIGINT", bucket_by="run")
+    table.write(spark.range(20_000).selectExpr("id div 50 AS run"))
+    with as_if_large(spark):
+        found = table.read_touched(buckets.TouchedKeys(spark.range(7, 9).toDF("run")))
+        assert 100 <= rows_shuffled(found) < 1000
+
+
 def test_a_crash_while_publishing_keeps_the_last_edition(spark, tmp_path):
     table = Editions(spark, str(tmp_path))
     table.overwrite(pairs(spark, ("a", 1)))
