@@ -107,6 +107,17 @@ def test_the_contested_leads_hold_every_change_and_are_decided_without_most_othe
     assert deciding.count() < len(records) / 2
 
 
+def test_leads_stored_without_their_groups_are_still_unseated(spark, folder, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(published, "MIN_LEADS_PER_ARRIVAL", 0)
+    rescoring = Rescoring(spark, folder)
+    with monkeypatch.context() as older_format:
+        older_format.setattr("leadmill.streaming.leads.with_rule_groups", lambda leads: leads)
+        rescoring.commit(frame(spark, "raw_leads", [lead("A", seq=5, email="e"), lead("B", seq=6, email="e")]), 0)
+    rescoring.commit(frame(spark, "raw_leads", [lead("A", seq=1)]), 1)
+    assert rows(rescoring.read(), "seq") == [1, 6]
+
+
 def test_withdrawals_survive_the_merging_of_folders(spark, arrive, folder, monkeypatch):
     monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
     arrive("raw_leads", lead("A", seq=8, email="e"), lead("Z", seq=9))
