@@ -1,9 +1,10 @@
 """Fuzzy line de-duplication: of all lines in a corpus that say nearly the same, the first occurrence stays."""
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,41 +16,25 @@ from pyspark.sql import functions as F
 from leadmill.core.keyed import lookup, prefilter
 from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.evaluation import let
-from leadmill.llm.arrays import (
-    binary_array,
-    bit_counts,
-    byte_words,
-    flat_bytes,
-    majority_bits,
-    mix,
-    offsets_of,
-    ranges,
-    run_offsets,
-    whole_groups,
-)
+from leadmill.llm.arrays import binary_array, flat_bytes
 from leadmill.llm.documents import annotate, column, document_key, wrapped
-from leadmill.llm.hamming import linked_groups, neighbourhoods
+from leadmill.llm.hamming import linked_groups
+from leadmill.llm.minhash import chained_pairs, likely_pairs, sign_lines
 
-# A line's features are its words, weighted by length up to this. The short words that all lines of a language share
-# would otherwise pull their fingerprints together, and chance candidates would grow with the square of the corpus.
-MAX_WORD_WEIGHT = 8
-
-# For the same reason, a word counts as a different one in each stretch of this many bytes of a very long line.
-STRETCH_BYTES = 1024
-
-SLICE_LINES = 1024
+# Pairs get their texts in waves, each of which frees its disk space before the next.
+PAIRS_PER_WAVE = 2_000_000
+MAX_WAVES = 32
 
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
-_LONG_LINE_BYTES = 16_384
-_LINE = ["fingerprint", "digest"]
+# Longer pairs are quicker to verify one by one than to bound together.
+_BOUNDED_CHARS = 1024
 
 
 @dataclass(frozen=True)
 class Closeness:
-    """When two normalised lines are linked. Every bit more finds looser copies, and multiplies the join's work."""
+    """When two normalised lines are linked."""
 
-    max_bits: int = 4
     min_similarity: float = 0.8
 
 
@@ -58,14 +43,16 @@ def dedup_lines(
     closeness: Closeness = Closeness(),
     id_col: str = "doc_id",
     text_col: str = "text",
-    slice_lines: int = SLICE_LINES,
 ) -> DataFrame:
     """Remove from the texts all but the first occurrence, by id and line number, of each group of similar lines.
 
     Lines end at line feeds. They are compared in lower case, with every run of ASCII punctuation and
-    white space as one space. Two are linked if their SimHash fingerprints differ in at most
-    `max_bits`, and one less their edit distance over the longer length is at least `min_similarity`.
-    A group is all that is connected by links. Lines that normalise to nothing always stay.
+    white space as one space. Two are linked if one less their edit distance over the longer length is
+    at least `min_similarity`. A group is all that is connected by links. Lines that normalise to
+    nothing always stay.
+
+    Every link is verified, but the pairs come from `minhash`, which may miss one. That is rare where
+    words were changed, added or dropped, and likely where lone typos hit nearly every word of a long line.
 
     Every row comes back with all its columns, its text shortened, and the numbers (from 0) of its
     `removed_lines`, which replaces any such column. A null text stays null, and one that loses all
@@ -75,18 +62,17 @@ def dedup_lines(
     texts = docs.select(document_key(id_col, text_col), F.make_valid_utf8(column(text_col)).alias("text"))
     numbered = texts.select("document", F.posexplode(_split(F.col("text"))).alias("number", "line"))
     with Scratch() as scratch:
-        occurrences = scratch.materialize(fingerprint_lines(numbered).drop("line"))
+        occurrences = scratch.materialize(digest_lines(numbered).drop("line"))
         place = F.struct("document", "number")
-        distinct = occurrences.groupBy(*_LINE).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        distinct = occurrences.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
         lines = scratch.materialize(distinct)
-        candidates = _candidates(lines, texts, closeness.max_bits, scratch)
-        roots = _similar_groups(candidates, closeness, slice_lines, scratch)
+        roots = _similar_groups(lines, texts, closeness.min_similarity)
 
         in_groups = roots.union(roots.select("root", "root").distinct()).withColumnRenamed("node", "digest")
         repeated = lines.join(in_groups, "digest", "left").where((F.col("n") > 1) | F.col("root").isNotNull())
         repeated = scratch.materialize(repeated.withColumn("root", F.coalesce("root", "digest")))
         keepers = lookup(repeated, repeated.groupBy("root").agg(F.min("first").alias("keeper")), ["root"])
-        judged = lookup(occurrences, scratch.materialize(keepers.select(*_LINE, "keeper")), _LINE, "inner")
+        judged = lookup(occurrences, scratch.materialize(keepers.select("digest", "keeper")), ["digest"], "inner")
         losers = judged.where(place != F.col("keeper")).groupBy("document")
         removed = materialize(losers.agg(F.sort_array(F.collect_set("number")).alias("removed")))
 
@@ -97,18 +83,32 @@ def dedup_lines(
     return keyed.join(removed, "document", "left").select(row.alias("row"), numbers).select("row.*", "removed_lines")
 
 
-def fingerprint_lines(lines: DataFrame) -> DataFrame:
-    """The rows whose `line` normalises to something, with its SimHash `fingerprint` and exact `digest`."""
+def digest_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose `line` normalises to something, with the `digest` of that."""
 
     def describe(batch: pa.Array) -> list:
         data, offsets = _normalised(batch)
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, binary_array(data, offsets).to_numpy(False)), np.uint64)
-        return [_simhashes(data, offsets), digests.view(np.int64), np.diff(offsets) > 1]
+        return [digests.view(np.int64), np.diff(offsets) > 1]
 
-    described = annotate(lines, F.col("line"), "fingerprint LONG, digest LONG, filled BOOLEAN", describe)
+    described = annotate(lines, F.col("line"), "digest LONG, filled BOOLEAN", describe)
     return described.where("filled").drop("filled")
 
 
+def are_similar(lefts: list[str], rights: list[str], min_similarity: float) -> np.ndarray:
+    """`is_similar` for many pairs. What is outside a common subsequence takes edits, which rules most out at once."""
+    longer = np.fromiter(map(max, map(len, lefts), map(len, rights)), np.int64)
+    similar, widths = np.ones(len(longer), bool), (longer // 64 + 1) * 64
+    for width in np.unique(widths[widths <= _BOUNDED_CHARS]):
+        rows = np.flatnonzero(widths == width)
+        sides = (np.array([side[row] for row in rows], f"U{width}").view(np.uint32) for side in (lefts, rights))
+        common = _common_subsequences(*(side.reshape(-1, width).astype(np.uint8) for side in sides), longer[rows])
+        similar[rows] = common >= min_similarity * longer[rows] - 1e-9
+    for row in np.flatnonzero(similar):
+        similar[row] = is_similar(lefts[row], rights[row], min_similarity)
+    return similar
+
+
 def is_similar(left: str, right: str, min_similarity: float) -> bool:
     """Whether one less the edit distance over the longer length reaches the minimum. Bounds settle most pairs."""
     allowed = (1 - min_similarity) * max(len(left), len(right)) + 1e-9
@@ -136,6 +136,23 @@ def edit_distance(left: str, right: str) -> int:
     return len(short) + rising.bit_count() - falling.bit_count()
 
 
+def _common_subsequences(lefts: np.ndarray, rights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per row, the longest subsequence that the first `lengths` symbols on the left share with those on the right.
+
+    This is Hyyrö's bit-vector method (2004) with all rows in one number. Each needs a spare place for its carry.
+    """
+
+    def number(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    unmatched = everywhere = number(np.arange(lefts.shape[1]) < lengths[:, None])
+    for place in range(lengths.max()):
+        equal = unmatched & number(lefts == rights[:, place, None])
+        unmatched = ((unmatched + equal) | (unmatched ^ equal)) & everywhere
+    packed = np.frombuffer(unmatched.to_bytes(lefts.size // 8, "little"), np.uint8).reshape(len(lefts), -1)
+    return lengths - np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
+
+
 def _word_by_word_cost(left: list[str], right: list[str]) -> int:
     """The edits of one way to turn the words into the others, and so at least the edit distance."""
     cost = here = there = 0
@@ -182,114 +199,56 @@ def _normalised(lines: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[~doubled], offsets - np.searchsorted(np.flatnonzero(doubled), offsets)
 
 
-def _simhashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The fingerprints of `_normalised` lines.
-
-    A feature spans at most 16 bytes, so a longer word is several. One also starts at every character
-    of three or more bytes, since the scripts that use those often have no spaces.
-    """
-    is_space = data == ord(" ")
-    cuts = np.flatnonzero(is_space | (data >= 0xE0))
-    starts = cuts[:-1] + is_space[cuts[:-1]]
-    word_stops = np.minimum.accumulate(np.where(is_space[cuts], cuts, len(data))[:0:-1])[::-1]
-    parts = -((starts - cuts[1:]) >> 4)
-    starts = ranges(starts, parts, 16)
-    lengths = np.minimum(np.repeat(word_stops, parts) - starts, 16)
-    bounds = np.searchsorted(starts, offsets)
-
-    eights, surplus = byte_words(data), (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
-    head, tail = (eights[at].astype(np.uint64) >> surplus for at in (starts, starts + np.maximum(lengths - 8, 0)))
-    stretches = (starts - np.repeat(offsets[:-1], np.diff(bounds))) // STRETCH_BYTES
-    weights = np.minimum(lengths, MAX_WORD_WEIGHT)
-    counts = bit_counts(mix(mix(mix(head) + tail) + stretches.view(np.uint64)), bounds, weights.view(np.uint64))
-    return majority_bits(counts, np.diff(offsets_of(weights)[bounds]))
-
-
-def _candidates(lines: DataFrame, texts: DataFrame, max_bits: int, scratch: Scratch) -> DataFrame:
-    """The distinct lines with a close fingerprint or the same one as another, per `neighbourhood`, with their text."""
-    fingerprints = scratch.materialize(lines.groupBy("fingerprint").count())
-    shared = fingerprints.where(F.col("count") > 1).select(F.col("fingerprint").alias("neighbourhood"), "fingerprint")
-    close = neighbourhoods(fingerprints, max_bits, scratch).drop("hub").union(shared)
-    wanted = lookup(
-        lines.select(*_LINE, "first.*"),
-        scratch.materialize(close.groupBy("fingerprint").agg(F.collect_set("neighbourhood").alias("neighbourhoods"))),
-        ["fingerprint"],
-        "inner",
-    )
-    entries = F.collect_list(F.struct(*_LINE, "number", "neighbourhoods"))
-    listed = scratch.materialize(wanted.groupBy("document").agg(entries.alias("wanted")))
+def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `digest` and normalised `line` of distinct lines, read from their first occurrences."""
 
     def with_text(split: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("line", split[entry["number"]]))
 
-    holders = prefilter(texts, "document", listed.select("document")).join(listed, "document")
-    found = holders.select(F.inline(let(_split(F.col("text")), with_text)))
-    return scratch.materialize(found.select(F.explode("neighbourhoods").alias("neighbourhood"), *_LINE, "line"))
+    def normalise(batch: pa.Array) -> list:
+        return [pc.utf8_trim(binary_array(*_normalised(batch)).cast(pa.string()), " ")]
 
+    places = lines.select("digest", "first.*")
+    listed = places.groupBy("document").agg(F.collect_list(F.struct("digest", "number")).alias("wanted"))
+    holders = prefilter(texts, "document", places.select("document")).dropDuplicates(["document"])
+    found = holders.join(listed, "document").select(F.inline(let(_split(F.col("text")), with_text)))
+    return annotate(found.drop("number"), F.col("line"), "line STRING", normalise)
 
-def _similar_groups(candidates: DataFrame, closeness: Closeness, slice_lines: int, scratch: Scratch) -> DataFrame:
-    """The `linked_groups` of the candidates' digests.
-
-    A large neighbourhood is verified in slices, each together with the first slice. That is linear
-    work, and joins a crowd of near copies into one group. Links can then be missing only at lines
-    outside the neighbourhood's largest group, so just those go on to meet every slice.
-    """
-    load = F.sum(1 + F.octet_length("line") / _LONG_LINE_BYTES) / slice_lines
-
-    def slices(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("neighbourhood").agg(F.ceil(load).alias(name))
 
-    def tiles(rows: DataFrame, chosen: Column, chosen_slices: Column) -> DataFrame:
-        """Every slice of the chosen rows together with every slice of all rows."""
-
-        def each(count: Column, tile) -> Column:
-            return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), tile)
-
-        own, own_chosen = F.pmod("digest", "slices"), F.pmod("digest", chosen_slices)
-        as_any = each(chosen_slices, lambda other: F.xxhash64("neighbourhood", other, own))
-        as_chosen = each(F.col("slices"), lambda other: F.xxhash64("neighbourhood", own_chosen, other))
-        tile = F.explode(F.when(chosen, F.array_union(as_any, as_chosen)).otherwise(as_any))
-        return rows.select(tile.alias("tile"), "root", "fingerprint", "line")
-
-    large = scratch.materialize(slices(candidates, "slices").where("slices > 1"))
-    sliced = lookup(candidates, large, ["neighbourhood"]).fillna(1, ["slices"])
-    first_tiles = tiles(sliced.withColumn("root", F.col("digest")), F.pmod("digest", "slices") == 0, F.lit(1))
-    roots = linked_groups(_verified_links(first_tiles, closeness))
-    if large.where("slices > 2").isEmpty():
-        return roots
-
-    rooted = sliced.where("slices > 2").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
-    rooted = scratch.materialize(rooted.withColumn("root", F.coalesce("root", "digest")))
-    sizes = rooted.groupBy("neighbourhood", "root").count()
-    largest = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    marked, outside = scratch.materialize(lookup(rooted, largest, ["neighbourhood"])), F.col("root") != F.col("largest")
-    unsettled = lookup(marked, slices(marked.where(outside), "outside_slices"), ["neighbourhood"], "inner")
-    return linked_groups(_verified_links(tiles(unsettled, outside, F.col("outside_slices")), closeness).union(roots))
+def _similar_groups(lines: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The `linked_groups` of the distinct lines' digests.
 
+    A first, linear pass joins each crowd of near copies into one group. The second takes all
+    proposed pairs, except those that are connected already.
+    """
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
 
-def _verified_links(tiles: DataFrame, closeness: Closeness) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "tile"):
-            lines = [line[1:-1].decode() for line in binary_array(*_normalised(table["line"])).to_pylist()]
-            roots, fingerprints = table["root"].to_numpy().copy(), table["fingerprint"].to_numpy().view(np.uint64)
-            links = []
-            for start, stop in pairwise(run_offsets(table["tile"].to_numpy()).tolist()):
-                links += _spanning_links(lines[start:stop], fingerprints[start:stop], roots[start:stop], closeness)
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
-
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "one LONG, other LONG")
-
-
-def _spanning_links(
-    lines: list[str], fingerprints: np.ndarray, roots: np.ndarray, closeness: Closeness
-) -> Iterator[tuple[int, int]]:
-    """Just enough links to connect a tile's similar lines. Lines that are connected already are not compared."""
-    for this, line in enumerate(lines[1:], 1):
-        bits = np.bitwise_count(fingerprints[:this] ^ fingerprints[this])
-        close = np.flatnonzero((bits <= closeness.max_bits) & (roots[:this] != roots[this]))
-        while len(close):
-            other, close = close[0], close[1:]
-            if is_similar(line, lines[other], closeness.min_similarity):
-                yield roots[this], roots[other]
-                roots[roots == roots[this]] = roots[other]
-                close = close[roots[close] != roots[this]]
+        for batch in batches:
+            similar = are_similar(batch["one_line"].to_pylist(), batch["other_line"].to_pylist(), min_similarity)
+            yield batch.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
+
+    def links(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        for side in ("one", "other"):
+            pairs = lookup(pairs, known.toDF(side, f"{side}_line"), [side], "inner")
+        # Pairs are few bytes and much work, which Spark would leave to too few tasks.
+        return scratch.materialize(pairs.repartition(tasks, "one", "other").mapInArrow(verify, "one LONG, other LONG"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.explode(F.array("one", "other")).alias("digest")).distinct()
+        wanted = scratch.materialize(lines.join(ends, "digest", "left_semi"))
+        known = scratch.materialize(_with_text(wanted, texts))
+        waves = min(math.ceil(pairs.count() / PAIRS_PER_WAVE), MAX_WAVES) or 1
+        wave = F.pmod(F.xxhash64("one", "other"), F.lit(waves))
+        return reduce(DataFrame.union, (links(pairs.where(wave == at), known) for at in range(waves)))
+
+    with Scratch() as scratch, Scratch() as signatures:
+        signed = signatures.materialize(sign_lines(_with_text(lines, texts), min_similarity))
+        crowds = linked_groups(verified(chained_pairs(signed, min_similarity, scratch)))
+        rooted = signed.join(crowds.withColumnRenamed("node", "digest"), "digest", "left")
+        rooted = signatures.materialize(rooted.withColumn("root", F.coalesce("root", "digest")))
+        signatures.keep_only(rooted)
+        scratch.keep_only()
+        pairs = likely_pairs(rooted, min_similarity, scratch)
+        signatures.keep_only()
+        return linked_groups(verified(pairs).union(crowds))

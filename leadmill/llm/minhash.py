@@ -1,0 +1,149 @@
+"""Proposing the pairs of lines that may be few edits apart, by MinHash bands over their character grams.
+
+A gram counts wherever it stands, so shifted text loses nothing. Two lines with a share J of their joint grams
+in common meet in a band with the chance 1 - (1 - J³)^42: 99.6% at J = 0.5, 94% at 0.4 and 68% at 0.3.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leadmill.core.scratch import Scratch
+from leadmill.llm.arrays import changes, mix, offsets_of, ranges, slices_by_size, whole_groups
+
+BANDS = 42
+HASHES_PER_BAND = 3
+
+# The size of a gram, and up to how many characters in the longer line of a pair it is used.
+# An edit spoils fewer short grams, but unrelated long lines would have most of those in common.
+GRAM_SIZES = {2: 24, 3: 64, 4: 160, 5: 640, 6: 2560, 8: 40_960, 12: math.inf}
+
+ROWS_PER_WAVE = 12_000_000
+
+_SKETCH = [f"sketch_{word}" for word in range(4)]
+_MULTIPLIERS = mix(np.arange(128, dtype=np.uint64)).astype(np.uint32) | 1
+# Of the 128 hashes' two-bit marks, 32 agree by chance, 70 at J = 0.4 and 80 at 0.5, give or take 6.
+_MIN_AGREEING = 56
+_LOW_BIT_OF_EACH_MARK = np.uint64(0x5555555555555555)
+_CHAIN_BANDS = 8
+_MIN_BANDS_PER_WAVE = 4
+_AT_ONCE = 1 << 16
+
+
+def sign_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """For each `digest` and `line`, a row of band keys and a sketch per gram size at which it may have a partner."""
+    names = ["digest", "length", "gram_size", "keys", *_SKETCH]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, digests = pc.utf8_length(batch["line"]).to_numpy().astype(np.int32), batch["digest"].to_numpy()
+            for (size, longest), below in zip(GRAM_SIZES.items(), [0, *GRAM_SIZES.values()]):
+                chosen = np.flatnonzero((lengths <= longest) & (lengths >= below * min_similarity))
+                for part in slices_by_size(lengths[chosen], _AT_ONCE):
+                    rows = chosen[part]
+                    signatures = _signatures(batch["line"].take(rows).to_pylist(), size)
+                    sizes = np.full(len(rows), size, np.int32)
+                    yield pa.record_batch([digests[rows], lengths[rows], sizes, *signatures], names)
+
+    types = ["LONG", "INT", "INT", "ARRAY<INT>", *["LONG"] * len(_SKETCH)]
+    return lines.mapInArrow(sign, ", ".join(map(" ".join, zip(names, types))))
+
+
+def chained_pairs(signed: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+    """A few of the `likely_pairs` per line: enough to connect a crowd of near copies with linear work."""
+    return _pairs(signed.withColumn("root", F.col("digest")), _CHAIN_BANDS, True, min_similarity, scratch)
+
+
+def likely_pairs(signed: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+    """The digests, `one` and `other`, of all lines that share a band and have close sketches, but not their `root`."""
+    return _pairs(signed, BANDS, False, min_similarity, scratch)
+
+
+def _pairs(signed: DataFrame, bands: int, chained: bool, min_similarity: float, scratch: Scratch) -> DataFrame:
+    """The bands are shuffled in waves, each of which frees its disk space before the next."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "bucket"):
+            yield from _bucket_pairs(table, chained, min_similarity)
+
+    step, waves = max(ROWS_PER_WAVE // max(signed.count(), 1), _MIN_BANDS_PER_WAVE), []
+    for first in range(0, bands, step):
+        keys = F.explode(F.slice("keys", first + 1, min(step, bands - first)))
+        dealt = signed.withColumn("bucket", keys).drop("keys").repartition("bucket")
+        together = dealt.sortWithinPartitions("bucket", "root")
+        waves.append(scratch.materialize(together.mapInArrow(compare, "one LONG, other LONG")))
+    return scratch.materialize(reduce(DataFrame.union, waves).distinct())
+
+
+def _bucket_pairs(table: pa.Table, chained: bool, min_similarity: float) -> Iterator[pa.RecordBatch]:
+    digests, lengths, sizes = (table[name].to_numpy() for name in ("digest", "length", "gram_size"))
+    sketches = np.stack([table[name].to_numpy() for name in _SKETCH]).view(np.uint64)
+    edits = ((1 - min_similarity) * lengths + 1e-9).astype(np.int32)
+    new_bucket = changes(table["bucket"].to_numpy())
+    starts = _run_stops(new_bucket | changes(table["root"].to_numpy()))
+    counts = _run_stops(new_bucket) - starts
+    if chained:
+        counts = np.minimum(counts, 1)
+    for part in slices_by_size(counts, _AT_ONCE):
+        left, right = np.repeat(np.arange(part.start, part.stop), counts[part]), ranges(starts[part], counts[part])
+        allowed = np.maximum(edits[left], edits[right])
+        fitting = np.flatnonzero(np.abs(lengths[left] - lengths[right]) <= allowed)
+        left, right, allowed = left[fitting], right[fitting], allowed[fitting]
+        close = _are_close(sketches.take(left, axis=1), sketches.take(right, axis=1), sizes[left], allowed)
+        if close.any():
+            yield pa.record_batch([digests[left[close]], digests[right[close]]], ["one", "other"])
+
+
+def _run_stops(begins: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(begins), len(begins))[np.cumsum(begins)]
+
+
+def _are_close(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """Which pairs of sketches, given as (word, pair), are worth an edit distance."""
+    differing = left ^ right
+    marks = np.bitwise_count((differing | differing >> 1) & _LOW_BIT_OF_EACH_MARK).sum(axis=0, dtype=np.uint8)
+    close, short = marks <= len(_MULTIPLIERS) - _MIN_AGREEING, sizes == 2
+    if short.any():
+        close |= short
+        for side in (left, right):
+            # An edit takes at most one character and two bigrams from a line.
+            lost = np.bitwise_count(side & differing)
+            close &= ~short | ((lost[0] <= edits) & (lost[1:].sum(axis=0, dtype=np.uint8) <= 2 * edits))
+    return close
+
+
+def _signatures(lines: list[str], size: int) -> list:
+    """The band keys, and the words of the sketch.
+
+    A sketch is two bits of every least hash. With bigrams, lines are short enough for something
+    exact: a bitmap of their characters in the first word, and of their bigrams in the others.
+    """
+    # The padding puts the characters at a line's ends into as many grams as all others.
+    padding = "\n" * (size - 1)
+    points = np.frombuffer(padding.join(["", *lines, ""]).encode("utf-32-le"), "<u4")
+    offsets = offsets_of(np.fromiter(map(len, lines), np.int64) + size - 1)
+    grams = np.zeros(offsets[-1], np.uint64)
+    for shift in range(size):
+        grams *= np.uint64(0x110001)
+        grams += points[shift:][: len(grams)]
+    hashes = mix(grams).astype(np.uint32)
+    least = np.stack([np.minimum.reduceat(hashes * factor, offsets[:-1]) for factor in _MULTIPLIERS]).astype(np.uint64)
+
+    keys = np.zeros((BANDS, len(lines)), np.uint64)
+    for place in range(HASHES_PER_BAND):
+        keys = mix(keys + least[place * BANDS :][:BANDS])
+    bounds = np.arange(len(lines) + 1, dtype=np.int32) * BANDS
+    if size == 2:
+        bits, owners = np.zeros((len(lines), 256), bool), np.repeat(np.arange(len(lines)), np.diff(offsets))
+        bits[owners, points[:-1] % 63] = bits[owners, 64 + hashes % 192] = True
+    else:
+        marks = mix(least).astype(np.uint8).T
+        bits = np.stack([marks & 1, marks & 2], axis=2).reshape(len(lines), -1)
+    sketches = np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.int64)
+    return [pa.ListArray.from_arrays(bounds, keys.T.astype(np.int32).ravel()), *sketches.T]

@@ -84,15 +84,14 @@ def normalised(line):
     return re.sub(f"[{re.escape(string.punctuation + string.whitespace)}]+", " ", line.lower()).strip(" ")
 
 
-def line_dedup(documents, fingerprints, closeness):
-    """(id, remaining text, removed line numbers) per document, given each normalised line's fingerprint."""
+def line_dedup(documents, closeness):
+    """(id, remaining text, removed line numbers) per document, by the edit similarity of all pairs of lines."""
 
     def linked(one, other):
-        if bits_apart(fingerprints[one], fingerprints[other]) > closeness.max_bits:
-            return False
         return 1 - levenshtein(one, other) / max(len(one), len(other)) >= closeness.min_similarity - 1e-12
 
-    similar, first = groups(fingerprints, linked), {}
+    lines = {normalised(line) for _, text in documents for line in (text or "").split("\n")}
+    similar, first = groups(sorted(lines - {""}), linked), {}
     for doc_id, text in sorted(documents, key=lambda document: rank(document[0])):
         kept, removed = [], []
         for number, line in enumerate((text or "").split("\n")):

@@ -1,4 +1,4 @@
-"""SimHash for documents and for lines, against comparisons of all pairs."""
+"""Near copies of documents and of lines, against comparisons of all pairs."""
 
 import random
 from itertools import combinations
@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadmill.core.scratch import Scratch
-from leadmill.llm import hamming
-from leadmill.llm.lines import Closeness, dedup_lines, edit_distance, fingerprint_lines, is_similar
+from leadmill.llm import hamming, minhash
+from leadmill.llm.lines import Closeness, are_similar, dedup_lines, edit_distance, is_similar
 from leadmill.llm.queries import deduplicated_lines, near_duplicates
 from leadmill.llm.simhash import drop_near_duplicates
 from tests.llm import brute_force
@@ -71,8 +71,17 @@ def test_edit_distance(one, other):
     assert is_similar(one, other, similarity) and not (distance and is_similar(one, other, similarity + 0.001))
 
 
-@pytest.mark.parametrize(("closeness", "slice_lines"), [(Closeness(), 1024), (Closeness(9, 0.97), 4)])
-def test_lines_match_brute_force(spark, closeness, slice_lines):
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.tuples(*[st.text("aš\0 ", max_size=70)] * 3)), st.sampled_from([0.3, 0.8, 1.0]))
+def test_pairs_are_judged_together_as_they_are_alone(parts, minimum):
+    lefts, rights = [start + core * 5 for start, core, _ in parts], [core * 5 + end for _, core, end in parts]
+    assert are_similar(lefts, rights, minimum).tolist() == [is_similar(*pair, minimum) for pair in zip(lefts, rights)]
+
+
+@pytest.mark.parametrize(("closeness", "rows_per_wave"), [(Closeness(), 1_000_000), (Closeness(0.97), 200)])
+def test_lines_match_brute_force(spark, monkeypatch, closeness, rows_per_wave):
+    monkeypatch.setattr(minhash, "ROWS_PER_WAVE", rows_per_wave)
+    monkeypatch.setattr("leadmill.llm.lines.PAIRS_PER_WAVE", rows_per_wave)
     dice = random.Random(5)
     originals = [prose(dice, size).replace("\n", " ") for size in (2, 12, 18, 20)] + ["la " * 30, "x", "--", ""]
 
@@ -85,15 +94,29 @@ def test_lines_match_brute_force(spark, closeness, slice_lines):
 
     documents = [(doc_id, "\n".join(variant() for _ in range(4))) for doc_id in dice.sample(range(500), 50)]
     documents += [documents[0], (None, f"{originals[1]}\nonly here"), (600, None), (601, "")]
-    lines = frame(spark, "line STRING", [{"line": line} for _, text in documents for line in (text or "").split("\n")])
-    prints = {brute_force.normalised(row.line): row.fingerprint for row in fingerprint_lines(lines).collect()}
-    expected = list(brute_force.line_dedup(documents, prints, closeness))
-    assert expected != list(brute_force.line_dedup(documents, prints, Closeness(0, 1.0)))
+    expected = list(brute_force.line_dedup(documents, closeness))
+    assert expected != list(brute_force.line_dedup(documents, Closeness(1.0)))
 
-    found = dedup_lines(documents_frame(spark, documents), closeness, slice_lines=slice_lines).collect()
+    found = dedup_lines(documents_frame(spark, documents), closeness).collect()
     assert_same_rows([(row.doc_id, row.text, tuple(row.removed_lines)) for row in found], expected)
 
 
+def test_copies_go_down_to_the_minimum_similarity(spark):
+    # Made-up lines, corrupted for the test by changing words for as long as they stay similar.
+    dice, pairs = random.Random(6), [("plain", "plein"), ("東京都の天気", "東京府の天気")]
+    for size in [4, 8, 12, 20, 40, 80] * 5:
+        original = copy = brute_force.normalised(prose(dice, size, dice.choice(["north", "south", "east"])))
+        for at in dice.sample(range(size), size):
+            words = copy.split()
+            changed = " ".join([*words[:at], brute_force.normalised(prose(dice, 1)), *words[at + 1 :]])
+            if 5 * edit_distance(original, changed) <= max(len(original), len(changed)):
+                copy = changed
+        pairs.append((original, copy))
+    originals, copies = map("\n".join, zip(*pairs))
+    found = dedup_lines(documents_frame(spark, [(1, originals), (2, copies)]))
+    assert rows(found, "doc_id", "text") == [(1, originals), (2, "")]
+
+
 def test_the_line_query_on_odd_rows(spark, corpus_dir):
     found = deduplicated_lines(spark, corpus_dir).collect()
     texts = {row.doc_id: row.text for row in found}
