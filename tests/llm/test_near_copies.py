@@ -117,6 +117,14 @@ def test_copies_go_down_to_the_minimum_similarity(spark):
     assert rows(found, "doc_id", "text") == [(1, originals), (2, "")]
 
 
+def test_long_lines_match_their_shifted_copies(spark):
+    dice = random.Random(7)
+    originals = [prose(dice, size).replace("\n", " ") for size in (400, 1500, 8000)]
+    shifted = [prose(dice, len(line.split()) // 7).replace("\n", " ") + " " + line for line in originals]
+    found = dedup_lines(documents_frame(spark, [(1, "\n".join(originals)), (2, "\n".join(shifted))]))
+    assert {row.doc_id: row.removed_lines for row in found.collect()} == {1: [], 2: [0, 1, 2]}
+
+
 def test_the_line_query_on_odd_rows(spark, corpus_dir):
     found = deduplicated_lines(spark, corpus_dir).collect()
     texts = {row.doc_id: row.text for row in found}
