@@ -70,12 +70,6 @@ def annotate(
     return rows.select(*map(column, other_columns(rows, fields.names)), described)
 
 
-def seeded_excerpt(text: Column, length: int, seed: int) -> Column:
-    """For training samples: the text, or `length` characters from a seeded place in a longer one."""
-    places = F.greatest(F.length(text) - length + 1, F.lit(1))
-    return F.substring(text, F.pmod(F.xxhash64(F.lit(seed), text), places).cast("int") + 1, length)
-
-
 def binary_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     """One `label` per non-null `id`. Labels other than 0 and 1 are ignored, and 0 wins a contradiction."""
     named = labels.select(column(id_col).alias("id"), column(label_col).alias("label"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadmill.core.keyed import lookup
 from leadmill.core.scratch import Scratch
 from leadmill.llm.arrays import flat_bytes, ranges
-from leadmill.llm.documents import annotate, column, seeded_excerpt
+from leadmill.llm.documents import annotate, column
 from leadmill.llm.recurrent import PAD, ByteTagger, train_tagger
 
 UNDETERMINED = "und"
@@ -48,7 +48,6 @@ def fit_language_model(
     lang_col: str = "lang",
     rows_per_language: int = 1000,
     max_rows: int = 20_000,
-    excerpt_chars: int = 512,
     hidden: int = 8,
     steps: int = 300,
     seed: int = 0,
@@ -56,7 +55,7 @@ def fit_language_model(
     """Train on a seeded sample of the rows that have a language and a letter.
 
     The sample holds about `rows_per_language` of each language and at most `max_rows` in all, each
-    with an excerpt of at most `excerpt_chars`. Copies count once. The default network suits a handful
+    with its whole text. Copies count once. The default network suits a handful
     of languages; give it more `hidden` units and training `steps` for dozens.
     """
     text = F.make_valid_utf8(column(text_col))
@@ -66,8 +65,7 @@ def fit_language_model(
     with Scratch() as scratch:
         ranked = lookup(named, scratch.materialize(named.groupBy("lang").count()), ["lang"]).withColumn("rank", rank)
         drawn = ranked.where((F.col("rank") <= rows_per_language) & F.col("text").rlike(_LETTER))
-        excerpts = drawn.withColumn("text", seeded_excerpt(F.col("text"), excerpt_chars, seed))
-        sample = excerpts.distinct().orderBy("rank", "lang").limit(max_rows).toArrow()
+        sample = drawn.distinct().orderBy("rank", "lang").limit(max_rows).toArrow()
     if sample.num_rows == 0:
         return LanguageModel((), None)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadmill.core.scratch import Scratch
 from leadmill.llm.arrays import as_binary, flat_bytes, gram_hashes, mix, offsets_of
-from leadmill.llm.documents import annotate, binary_labels, column, seeded_excerpt
+from leadmill.llm.documents import annotate, binary_labels, column
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -65,14 +65,13 @@ def fit_ngram_model(
     text_col: str = "text",
     label_col: str = "quality",
     max_rows: int = 6000,
-    excerpt_chars: int = 800,
     seed: int = 0,
 ) -> NgramModel:
     """Learn label 1 (good) against 0 from a seeded sample of at most `max_rows` labelled documents.
 
-    Three quarters of the sample train the weights, each with an excerpt of at most `excerpt_chars`.
-    The margins of the other quarter's whole texts calibrate them, by Platt's method. Without any
-    labelled document, every text gets the probability 0.5.
+    Three quarters of the sample train the weights, and the margins of the other quarter calibrate
+    them, by Platt's method. Both read whole texts. Without any labelled document, every text gets
+    the probability 0.5.
     """
     draw = F.xxhash64(F.lit(seed), "id")
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
@@ -82,8 +81,7 @@ def fit_ngram_model(
         sample = scratch.materialize(texts.join(chosen, "id").select(draw.alias("draw"), "label", "text"))
         calibrates = F.pmod("draw", F.lit(_CALIBRATION_SHARE)) == 0
 
-        excerpts = sample.where(~calibrates).withColumn("text", seeded_excerpt(F.col("text"), excerpt_chars, seed))
-        training = excerpts.orderBy("draw", "text").limit(max_rows).toArrow()
+        training = sample.where(~calibrates).orderBy("draw", "text").limit(max_rows).toArrow()
         model = NgramModel(_train(as_binary(training["text"]), training["label"].to_numpy(), seed))
 
         def margins(batch: pa.Array) -> list:

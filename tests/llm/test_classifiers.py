@@ -37,6 +37,13 @@ def test_quality_rules(spark, corpus_dir):
     assert abs(np.mean([row.probability - QUALITY[row.doc_id] for row in unseen])) < 0.1
 
 
+def test_the_ngram_model_learns_from_whole_texts(spark):
+    words = [f"w{number}" for number in range(3000)]
+    docs = documents_frame(spark, [(doc_id, " ".join(words)) for doc_id in range(8)])
+    model = fit_ngram_model(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    assert (model.margins(pa.array([b""] * len(words)), [[word.encode()] for word in words]) > 0).all()
+
+
 def test_a_margin_does_not_depend_on_the_neighbours_in_a_batch():
     model = NgramModel(np.concatenate([[0], np.random.default_rng(0).normal(size=(1 << 18) - 1)]))
     texts = [b"one two three", b"", b"a", b" ", b"four five", b""]
@@ -72,6 +79,13 @@ def test_languages(spark, corpus_dir):
     assert np.mean([row.lang_pred == ORDINARY[row.doc_id].lang for row in held_out_rows(found)]) > 0.98
 
 
+def test_the_tagger_is_given_whole_texts(spark, monkeypatch):
+    given, text = [], prose(random.Random(8), 1000)
+    monkeypatch.setattr("leadmill.llm.language.train_tagger", lambda windows, *_: given.append(windows.T))
+    fit_language_model(documents_frame(spark, [(1, text, "north")]))
+    assert bytes(given[0][given[0] != PAD].tolist()) == text.encode()
+
+
 def test_every_byte_of_a_mixed_text_counts(spark):
     dice = random.Random(3)
     model = fit_language_model(documents_frame(spark, DOCUMENTS), steps=80)
