@@ -34,6 +34,14 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def reuse_freed_memory() -> None:
+    """Let the allocator keep the memory of small temporary arrays, instead of having it mapped anew for each.
+
+    The GNU C library holds on to twice as much as the largest block that it has freed.
+    """
+    np.empty(16 << 20, np.uint8)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of the given lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

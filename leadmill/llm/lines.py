@@ -1,10 +1,10 @@
-"""Fuzzy line de-duplication: of all lines in a corpus that say nearly the same, the first occurrence stays."""
+"""Fuzzy line de-duplication: of all lines in a corpus that say nearly the same, the first occurrence stays.
+
+Lines are normalised and get a SimHash (`line_prints`), are joined on pigeonhole blocks (`line_join`), and are
+linked if their edit similarity holds (`line_links`).
+"""
 
-import math
-import string
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,29 +13,29 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.keyed import lookup, prefilter
+from leadmill.core.keyed import first_per_key, lookup, prefilter
 from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.evaluation import let
-from leadmill.llm.arrays import binary_array, flat_bytes
-from leadmill.llm.documents import annotate, column, document_key, wrapped
+from leadmill.llm.arrays import binary_array, ranges, reuse_freed_memory, slices_by_size
+from leadmill.llm.documents import column, document_key, wrapped
 from leadmill.llm.hamming import linked_groups
-from leadmill.llm.minhash import chained_pairs, likely_pairs, sign_lines
-
-# Pairs get their texts in waves, each of which frees its disk space before the next.
-PAIRS_PER_WAVE = 2_000_000
-MAX_WAVES = 32
-
-_SEPARATORS = (string.punctuation + string.whitespace).encode()
-_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
-# Longer pairs are quicker to verify one by one than to bound together.
-_BOUNDED_CHARS = 1024
+from leadmill.llm.line_join import meetings
+from leadmill.llm.line_links import verified_links
+from leadmill.llm.line_prints import FINGERPRINT_BITS, Closeness, fingerprints, normalised, symbols
 
+_DOCUMENT = ["id", "text_hash"]
+_PLACE = [*_DOCUMENT, "number"]
+# A line's identity is a 128-bit digest. Its first half is enough to fetch it by, since texts are then compared.
+_DIGEST = ["address", "check"]
+_DESCRIPTION = ["length", "fingerprint", "periodic", "line"]
+_OCCURRENCE = (
+    "id LONG, text_hash LONG, number INT, address LONG, check LONG, "
+    "length INT, fingerprint BINARY, periodic BOOLEAN, line BINARY"
+)
 
-@dataclass(frozen=True)
-class Closeness:
-    """When two normalised lines are linked."""
-
-    min_similarity: float = 0.8
+_SLICE_BYTES = 1 << 17
+_LINES_AT_ONCE = 1024
+_REMEMBERED_LINES = 200_000
 
 
 def dedup_lines(
@@ -49,206 +49,88 @@ def dedup_lines(
     Lines end at line feeds. They are compared in lower case, with every run of ASCII punctuation and
     white space as one space. Two are linked if one less their edit distance over the longer length is
     at least `min_similarity`. A group is all that is connected by links. Lines that normalise to
-    nothing always stay.
+    nothing always stay. A line of any length is compared whole.
 
-    Every link is verified, but the pairs come from `minhash`, which may miss one. That is rare where
-    words were changed, added or dropped, and likely where lone typos hit nearly every word of a long line.
+    Every link is verified, but the search for pairs may miss one. That is rare where words were changed,
+    added or dropped, and happens more often where lone typos hit nearly every word.
 
     Every row comes back with all its columns, its text shortened, and the numbers (from 0) of its
     `removed_lines`, which replaces any such column. A null text stays null, and one that loses all
     lines is empty. A null id ranks last. Rows equal in id and text are one document and come back alike.
+    An empty table gives no rows.
     """
-    keyed = docs.select(document_key(id_col, text_col), wrapped(docs, ["removed_lines"]))
-    texts = docs.select(document_key(id_col, text_col), F.make_valid_utf8(column(text_col)).alias("text"))
-    numbered = texts.select("document", F.posexplode(_split(F.col("text"))).alias("number", "line"))
+    key = document_key(id_col, text_col)
+    keyed = docs.select(key, wrapped(docs, ["removed_lines"])).select("document.*", "row")
+    texts = docs.select(key, F.make_valid_utf8(column(text_col)).alias("text")).select("document.*", "text")
     with Scratch() as scratch:
-        occurrences = scratch.materialize(digest_lines(numbered).drop("line"))
-        place = F.struct("document", "number")
-        distinct = occurrences.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        lines = scratch.materialize(distinct)
-        roots = _similar_groups(lines, texts, closeness.min_similarity)
-
-        in_groups = roots.union(roots.select("root", "root").distinct()).withColumnRenamed("node", "digest")
-        repeated = lines.join(in_groups, "digest", "left").where((F.col("n") > 1) | F.col("root").isNotNull())
-        repeated = scratch.materialize(repeated.withColumn("root", F.coalesce("root", "digest")))
-        keepers = lookup(repeated, repeated.groupBy("root").agg(F.min("first").alias("keeper")), ["root"])
-        judged = lookup(occurrences, scratch.materialize(keepers.select("digest", "keeper")), ["digest"], "inner")
-        losers = judged.where(place != F.col("keeper")).groupBy("document")
-        removed = materialize(losers.agg(F.sort_array(F.collect_set("number")).alias("removed")))
+        occurrences = scratch.materialize(texts.mapInArrow(_occurrences, _OCCURRENCE), large_values=True)
+        grouped = scratch.materialize(_groups(occurrences, closeness, scratch))
+        doubtful = prefilter(occurrences.select(*_PLACE, *_DIGEST), "address", grouped.select("address"))
+        judged = scratch.materialize(lookup(doubtful, grouped, _DIGEST, "inner").drop(*_DIGEST))
+        scratch.keep_only(judged)
+        keepers = judged.groupBy("group").agg(F.min(F.struct(*_PLACE)).alias("keeper"))
+        losers = lookup(judged, keepers, ["group"]).where(F.struct(*_PLACE) != F.col("keeper"))
+        removed = materialize(losers.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("number")).alias("removed")))
 
     text = F.col("row")[text_col]
     shortened = F.when(F.col("removed").isNull(), text).otherwise(_without(text, F.col("removed")))
     row = F.col("row").withField("`" + text_col.replace("`", "``") + "`", shortened)
     numbers = F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")
-    return keyed.join(removed, "document", "left").select(row.alias("row"), numbers).select("row.*", "removed_lines")
-
-
-def digest_lines(lines: DataFrame) -> DataFrame:
-    """The rows whose `line` normalises to something, with the `digest` of that."""
-
-    def describe(batch: pa.Array) -> list:
-        data, offsets = _normalised(batch)
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, binary_array(data, offsets).to_numpy(False)), np.uint64)
-        return [digests.view(np.int64), np.diff(offsets) > 1]
-
-    described = annotate(lines, F.col("line"), "digest LONG, filled BOOLEAN", describe)
-    return described.where("filled").drop("filled")
-
-
-def are_similar(lefts: list[str], rights: list[str], min_similarity: float) -> np.ndarray:
-    """`is_similar` for many pairs. What is outside a common subsequence takes edits, which rules most out at once."""
-    longer = np.fromiter(map(max, map(len, lefts), map(len, rights)), np.int64)
-    similar, widths = np.ones(len(longer), bool), (longer // 64 + 1) * 64
-    for width in np.unique(widths[widths <= _BOUNDED_CHARS]):
-        rows = np.flatnonzero(widths == width)
-        sides = (np.array([side[row] for row in rows], f"U{width}").view(np.uint32) for side in (lefts, rights))
-        common = _common_subsequences(*(side.reshape(-1, width).astype(np.uint8) for side in sides), longer[rows])
-        similar[rows] = common >= min_similarity * longer[rows] - 1e-9
-    for row in np.flatnonzero(similar):
-        similar[row] = is_similar(lefts[row], rights[row], min_similarity)
-    return similar
-
-
-def is_similar(left: str, right: str, min_similarity: float) -> bool:
-    """Whether one less the edit distance over the longer length reaches the minimum. Bounds settle most pairs."""
-    allowed = (1 - min_similarity) * max(len(left), len(right)) + 1e-9
-    if abs(len(left) - len(right)) > allowed:
-        return False
-    return _word_by_word_cost(left.split(" "), right.split(" ")) <= allowed or edit_distance(left, right) <= allowed
-
-
-def edit_distance(left: str, right: str) -> int:
-    """The Levenshtein distance, by Myers's bit-vector method (1999) on what lies between the common ends."""
-    start = _common_prefix(left, right)
-    left, right = left[start:][::-1], right[start:][::-1]
-    start = _common_prefix(left, right)
-    short, long = sorted((left[start:], right[start:]), key=len)
-    places: dict[str, int] = {}
-    for place, character in enumerate(long):
-        places[character] = places.get(character, 0) | 1 << place
-    rising = everywhere = (1 << len(long)) - 1
-    falling = 0
-    for character in short:
-        equal = places.get(character, 0) | falling
-        level = (((equal & rising) + rising) ^ rising) | equal
-        up = (falling | ~(level | rising)) << 1 | 1
-        rising, falling = ((rising & level) << 1 | ~(level | up)) & everywhere, up & level & everywhere
-    return len(short) + rising.bit_count() - falling.bit_count()
-
-
-def _common_subsequences(lefts: np.ndarray, rights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Per row, the longest subsequence that the first `lengths` symbols on the left share with those on the right.
-
-    This is Hyyrö's bit-vector method (2004) with all rows in one number. Each needs a spare place for its carry.
-    """
-
-    def number(bits: np.ndarray) -> int:
-        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
-
-    unmatched = everywhere = number(np.arange(lefts.shape[1]) < lengths[:, None])
-    for place in range(lengths.max()):
-        equal = unmatched & number(lefts == rights[:, place, None])
-        unmatched = ((unmatched + equal) | (unmatched ^ equal)) & everywhere
-    packed = np.frombuffer(unmatched.to_bytes(lefts.size // 8, "little"), np.uint8).reshape(len(lefts), -1)
-    return lengths - np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
-
-
-def _word_by_word_cost(left: list[str], right: list[str]) -> int:
-    """The edits of one way to turn the words into the others, and so at least the edit distance."""
-    cost = here = there = 0
-    while here < len(left) and there < len(right):
-        if left[here] == right[there]:
-            here, there = here + 1, there + 1
-        elif left[here + 1 : here + 3] == right[there : there + 2]:
-            cost, here = cost + len(left[here]) + 1, here + 1
-        elif left[here : here + 2] == right[there + 1 : there + 3]:
-            cost, there = cost + len(right[there]) + 1, there + 1
-        else:
-            cost, here, there = cost + max(len(left[here]), len(right[there])), here + 1, there + 1
-    return cost + sum(len(word) + 1 for word in (*left[here:], *right[there:]))
-
-
-def _common_prefix(left: str, right: str) -> int:
-    low, high = 0, min(len(left), len(right))
-    while low < high:
-        middle = (low + high + 1) // 2
-        low, high = (middle, high) if left[low:middle] == right[low:middle] else (low, middle - 1)
-    return low
-
-
-def _split(text: Column) -> Column:
-    return F.split(text, "\n")
+    return keyed.join(removed, _DOCUMENT, "left").select(row.alias("row"), numbers).select("row.*", "removed_lines")
 
 
 def _without(text: Column, numbers: Column) -> Column:
     def kept(lines: Column) -> Column:
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda at: lines[at])
 
-    return F.array_join(let(_split(text), kept), "\n")
-
-
-def _normalised(lines: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The `flat_bytes` of the lines in lower case, with one space around every word and nothing else between."""
-    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
-    lowered = pc.utf8_lower(lines.cast(pa.large_string()))
-    data, offsets = flat_bytes(pc.binary_join_element_wise(space, lowered, space, nothing))
-    data = np.frombuffer(data.tobytes().translate(_TO_SPACES), np.uint8)
-    is_space = data == ord(" ")
-    doubled = is_space & np.roll(is_space, 1)
-    doubled[offsets[:-1]] = False
-    return data[~doubled], offsets - np.searchsorted(np.flatnonzero(doubled), offsets)
-
-
-def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `digest` and normalised `line` of distinct lines, read from their first occurrences."""
-
-    def with_text(split: Column) -> Column:
-        return F.transform("wanted", lambda entry: entry.withField("line", split[entry["number"]]))
-
-    def normalise(batch: pa.Array) -> list:
-        return [pc.utf8_trim(binary_array(*_normalised(batch)).cast(pa.string()), " ")]
-
-    places = lines.select("digest", "first.*")
-    listed = places.groupBy("document").agg(F.collect_list(F.struct("digest", "number")).alias("wanted"))
-    holders = prefilter(texts, "document", places.select("document")).dropDuplicates(["document"])
-    found = holders.join(listed, "document").select(F.inline(let(_split(F.col("text")), with_text)))
-    return annotate(found.drop("number"), F.col("line"), "line STRING", normalise)
-
-
-def _similar_groups(lines: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The `linked_groups` of the distinct lines' digests.
-
-    A first, linear pass joins each crowd of near copies into one group. The second takes all
-    proposed pairs, except those that are connected already.
-    """
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = are_similar(batch["one_line"].to_pylist(), batch["other_line"].to_pylist(), min_similarity)
-            yield batch.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
-
-    def links(pairs: DataFrame, known: DataFrame) -> DataFrame:
-        for side in ("one", "other"):
-            pairs = lookup(pairs, known.toDF(side, f"{side}_line"), [side], "inner")
-        # Pairs are few bytes and much work, which Spark would leave to too few tasks.
-        return scratch.materialize(pairs.repartition(tasks, "one", "other").mapInArrow(verify, "one LONG, other LONG"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("one", "other")).alias("digest")).distinct()
-        wanted = scratch.materialize(lines.join(ends, "digest", "left_semi"))
-        known = scratch.materialize(_with_text(wanted, texts))
-        waves = min(math.ceil(pairs.count() / PAIRS_PER_WAVE), MAX_WAVES) or 1
-        wave = F.pmod(F.xxhash64("one", "other"), F.lit(waves))
-        return reduce(DataFrame.union, (links(pairs.where(wave == at), known) for at in range(waves)))
-
-    with Scratch() as scratch, Scratch() as signatures:
-        signed = signatures.materialize(sign_lines(_with_text(lines, texts), min_similarity))
-        crowds = linked_groups(verified(chained_pairs(signed, min_similarity, scratch)))
-        rooted = signed.join(crowds.withColumnRenamed("node", "digest"), "digest", "left")
-        rooted = signatures.materialize(rooted.withColumn("root", F.coalesce("root", "digest")))
-        signatures.keep_only(rooted)
-        scratch.keep_only()
-        pairs = likely_pairs(rooted, min_similarity, scratch)
-        signatures.keep_only()
-        return linked_groups(verified(pairs).union(crowds))
+    return F.array_join(let(F.split(text, "\n"), kept), "\n")
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per line that normalises to something. One that the task has described lately has only its digest."""
+    reuse_freed_memory()
+    described: set[bytes] = set()
+    for batch in batches:
+        texts = batch["text"].fill_null("")
+        for part in slices_by_size(pc.binary_length(texts).to_numpy() + 1, _SLICE_BYTES):
+            split = pc.split_pattern(texts[part], "\n")
+            counts, lines = split.value_lengths().to_numpy(), split.flatten()
+            places = [np.repeat(batch[name][part].to_numpy(), counts) for name in _DOCUMENT]
+            places.append(ranges(np.zeros_like(counts), counts).astype(np.int32))
+            for start in range(0, len(lines), _LINES_AT_ONCE):
+                if len(described) > _REMEMBERED_LINES:
+                    described.clear()
+                data, offsets = normalised(lines[start : start + _LINES_AT_ONCE])
+                filled = np.flatnonzero(np.diff(offsets) > 1)
+                columns = [values[start + filled] for values in places]
+                columns += _describe(binary_array(data, offsets).take(filled), described)
+                yield pa.record_batch(columns, [*_PLACE, *_DIGEST, *_DESCRIPTION])
+
+
+def _describe(lines: pa.BinaryArray, described: set[bytes]) -> list:
+    digests = list(map(xxhash.xxh3_128_digest, lines.to_numpy(False)))
+    is_new = np.array([not (digest in described or described.add(digest)) for digest in digests], bool)
+    new = lines.filter(is_new)
+    data, offsets = symbols(new)
+    prints, periodic = fingerprints(data, offsets)
+    prints = binary_array(prints.ravel(), np.arange(len(new) + 1) * (FINGERPRINT_BITS // 8))
+    description = [pa.array(np.diff(offsets).astype(np.int32) - 2), prints, pa.array(periodic), new]
+    places = pa.array(np.cumsum(is_new) - 1, mask=~is_new)
+    return [*np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T, *(values.take(places) for values in description)]
+
+
+def _groups(occurrences: DataFrame, closeness: Closeness, scratch: Scratch) -> DataFrame:
+    """A number for its `group` with the digest of every line that is repeated or linked to another."""
+    lines = occurrences.where(F.col("length").isNotNull())
+    met = meetings(lines.select("address", *_DESCRIPTION), closeness, scratch)
+    ends = met.select(F.explode(F.array("one", F.when(~F.col("crowded"), F.col("other")))).alias("address"))
+    fetched = first_per_key(prefilter(lines.select(*_DIGEST, *_DESCRIPTION), "address", ends), _DIGEST, ["length"])
+    numbered = {"line": F.trim(F.col("line").cast("string")), "node": F.monotonically_increasing_id()}
+    known = scratch.materialize(fetched.withColumns(numbered), large_values=True)
+    roots = linked_groups(verified_links(met, known, closeness, scratch))
+
+    in_groups = roots.union(roots.select("root", "root").distinct())
+    linked = known.select(*_DIGEST, "node").join(in_groups, "node")
+    repeated = occurrences.groupBy(*_DIGEST).count().where(F.col("count") > 1)
+    group = F.coalesce("root", -1 - F.monotonically_increasing_id())
+    return linked.join(repeated, _DIGEST, "full").select(*_DIGEST, group.alias("group"))

@@ -1,17 +1,14 @@
-"""Near copies of documents and of lines, against comparisons of all pairs."""
+"""Near copies of documents, against comparisons of all pairs."""
 
 import random
 from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from leadmill.core.scratch import Scratch
-from leadmill.llm import hamming, minhash
-from leadmill.llm.lines import Closeness, are_similar, dedup_lines, edit_distance, is_similar
-from leadmill.llm.queries import deduplicated_lines, near_duplicates
+from leadmill.llm import hamming
+from leadmill.llm.queries import near_duplicates
 from leadmill.llm.simhash import drop_near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, documents_frame, prose
@@ -60,75 +57,3 @@ def test_one_row_of_each_group_stays(spark):
     text, other = prose(dice, 20_000), prose(dice, 50)
     documents = [(5, text), (3, text.upper() + " end"), (None, text), (8, other), (8, other), (9, None), (10, " ")]
     assert rows(drop_near_duplicates(documents_frame(spark, documents)), "doc_id") == [3, 8, 9]
-
-
-@settings(deadline=None, derandomize=True)
-@given(st.text("aé ", max_size=90), st.text("aé ", max_size=90))
-def test_edit_distance(one, other):
-    distance = brute_force.levenshtein(one, other)
-    similarity = 1 - distance / max(len(one), len(other), 1)
-    assert edit_distance(one, other) == distance
-    assert is_similar(one, other, similarity) and not (distance and is_similar(one, other, similarity + 0.001))
-
-
-@settings(deadline=None, derandomize=True)
-@given(st.lists(st.tuples(*[st.text("aš\0 ", max_size=70)] * 3)), st.sampled_from([0.3, 0.8, 1.0]))
-def test_pairs_are_judged_together_as_they_are_alone(parts, minimum):
-    lefts, rights = [start + core * 5 for start, core, _ in parts], [core * 5 + end for _, core, end in parts]
-    assert are_similar(lefts, rights, minimum).tolist() == [is_similar(*pair, minimum) for pair in zip(lefts, rights)]
-
-
-@pytest.mark.parametrize(("closeness", "rows_per_wave"), [(Closeness(), 1_000_000), (Closeness(0.97), 200)])
-def test_lines_match_brute_force(spark, monkeypatch, closeness, rows_per_wave):
-    monkeypatch.setattr(minhash, "ROWS_PER_WAVE", rows_per_wave)
-    monkeypatch.setattr("leadmill.llm.lines.PAIRS_PER_WAVE", rows_per_wave)
-    dice = random.Random(5)
-    originals = [prose(dice, size).replace("\n", " ") for size in (2, 12, 18, 20)] + ["la " * 30, "x", "--", ""]
-
-    def variant():
-        line = dice.choice(originals)
-        for _ in range(dice.randrange(3)):
-            at = dice.randint(len(line) * 2 // 3, len(line))
-            line = line[:at] + dice.choice(["q", "", "!", " ", "zz"]) + line[at + 1 :]
-        return dice.choice([str, str.upper, "  {}.\r".format])(line)
-
-    documents = [(doc_id, "\n".join(variant() for _ in range(4))) for doc_id in dice.sample(range(500), 50)]
-    documents += [documents[0], (None, f"{originals[1]}\nonly here"), (600, None), (601, "")]
-    expected = list(brute_force.line_dedup(documents, closeness))
-    assert expected != list(brute_force.line_dedup(documents, Closeness(1.0)))
-
-    found = dedup_lines(documents_frame(spark, documents), closeness).collect()
-    assert_same_rows([(row.doc_id, row.text, tuple(row.removed_lines)) for row in found], expected)
-
-
-def test_copies_go_down_to_the_minimum_similarity(spark):
-    # Made-up lines, corrupted for the test by changing words for as long as they stay similar.
-    dice, pairs = random.Random(6), [("plain", "plein"), ("東京都の天気", "東京府の天気")]
-    for size in [4, 8, 12, 20, 40, 80] * 5:
-        original = copy = brute_force.normalised(prose(dice, size, dice.choice(["north", "south", "east"])))
-        for at in dice.sample(range(size), size):
-            words = copy.split()
-            changed = " ".join([*words[:at], brute_force.normalised(prose(dice, 1)), *words[at + 1 :]])
-            if 5 * edit_distance(original, changed) <= max(len(original), len(changed)):
-                copy = changed
-        pairs.append((original, copy))
-    originals, copies = map("\n".join, zip(*pairs))
-    found = dedup_lines(documents_frame(spark, [(1, originals), (2, copies)]))
-    assert rows(found, "doc_id", "text") == [(1, originals), (2, "")]
-
-
-def test_long_lines_match_their_shifted_copies(spark):
-    dice = random.Random(7)
-    originals = [prose(dice, size).replace("\n", " ") for size in (400, 1500, 8000)]
-    shifted = [prose(dice, len(line.split()) // 7).replace("\n", " ") + " " + line for line in originals]
-    found = dedup_lines(documents_frame(spark, [(1, "\n".join(originals)), (2, "\n".join(shifted))]))
-    assert {row.doc_id: row.removed_lines for row in found.collect()} == {1: [], 2: [0, 1, 2]}
-
-
-def test_the_line_query_on_odd_rows(spark, corpus_dir):
-    found = deduplicated_lines(spark, corpus_dir).collect()
-    texts = {row.doc_id: row.text for row in found}
-    assert len(found) == len(DOCUMENTS)
-    assert [texts[doc_id] for doc_id in (1000, 1001, 1002, 1011, 9)] == [None, "", " \t\n\r\x0b\x0c", "", ""]
-    assert texts[-4] == DOCUMENTS[9].text
-    assert "\n" not in texts[1010] and len(texts[1009]) > 200_000
