@@ -22,6 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, and from the root."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it is there."""
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier Spark output, so that a typo cannot wipe a folder."""
     system, location = _open(spark, path)
