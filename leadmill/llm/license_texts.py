@@ -1,5 +1,7 @@
 """The wording that license scans look for, from the licenses' public texts and recommended notices."""
 
+from importlib.resources import files
+
 # Phrases that earn their label wherever they stand, as (label, phrase).
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 
@@ -14,6 +16,24 @@ notice, this list of conditions and the following disclaimer. 2. Redistributions
 above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
 materials provided with the distribution."""
 
+# The label of each verbatim text in the folder `whole_licenses`.
+WHOLE_LICENSES = {
+    "Apache-2.0": "apache",
+    "CC0-1.0": "cc0",
+    "GFDL-1.3": "gfdl",
+    "GPL-2": "gpl",
+    "GPL-3": "gpl",
+    "LGPL-2.1": "lgpl",
+    "LGPL-3": "lgpl",
+    "MPL-2.0": "mpl",
+}
+
+
+def whole_license(name: str) -> str:
+    """The text of one of the `WHOLE_LICENSES`."""
+    return (files("leadmill.llm") / "whole_licenses" / f"{name}.txt").read_text(encoding="utf-8")
+
+
 # Texts that earn their label where most of their words are found in order, as (label, text).
 TEMPLATES = (
     (
@@ -78,4 +98,5 @@ TEMPLATES = (
     ("cc-by-nd", "CC BY-ND"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("all-rights-reserved", "All rights reserved"),
+    *((label, whole_license(name)) for name, label in WHOLE_LICENSES.items()),
 )

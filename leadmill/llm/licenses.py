@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from leadmill.llm.documents import annotate, column
 from leadmill.llm.license_texts import PHRASES, TEMPLATES
 
+# A template of up to this many words only names a license, which is weaker evidence than its terms.
+NAME_WORDS = 8
+NAME_SCORE = 0.5
+
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 _FOLDED = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS, string.ascii_lowercase.encode() + b" " * len(_SEPARATORS)
@@ -20,7 +24,7 @@ _FOLDED = bytes.maketrans(
 _FINDINGS = """
     n_words LONG,
     mentions ARRAY<STRUCT<label: STRING, start: LONG>>,
-    spans ARRAY<STRUCT<label: STRING, start: LONG, stop: LONG, coverage: DOUBLE>>
+    spans ARRAY<STRUCT<label: STRING, start: LONG, stop: LONG, coverage: DOUBLE, score: DOUBLE>>
 """
 
 
@@ -39,10 +43,11 @@ def scan_licenses(
     lower case, and are counted from 0. Matches of at least `min_match` words are chained if they are
     in order and skip at most `max_gap` words of text and template. A chain that covers `min_coverage`
     of its template is a span. Of overlapping spans, the one with the most matched less missed words
-    stays, and at a tie that of the earlier template.
+    stays, and at a tie that of the earlier template. So a license's text hides the others that it names.
+    A span's `score` is its `coverage`, times `NAME_SCORE` if the template is only a name.
 
     A null text is empty, and an empty one has neither mentions nor spans. Rows are scanned one by
-    one, repeated ones alike. Input columns with these names are replaced.
+    one, repeated ones alike. Input columns with these names are replaced. An empty table gives no rows.
     """
     labels = [label for label, _ in (*templates, *phrases)]
     wordings = [_words(text.encode()) for _, text in (*templates, *phrases)]
@@ -56,13 +61,15 @@ def scan_licenses(
             if wording >= len(templates):
                 mentions += [(match.start, labels[wording]) for match in matches]
                 continue
-            covering = (chain for chain in _chains(matches, max_gap) if chain.covered / size >= min_coverage)
+            covering = (chain for chain in best_chains(matches, max_gap) if chain.covered / size >= min_coverage)
             chains += [(size - 2 * chain.covered, wording, chain) for chain in covering]
         spans, claimed = [], bytearray(len(words))
         for _, wording, chain in sorted(chains):
             if not any(claimed[chain.start : chain.stop]):
                 claimed[chain.start : chain.stop] = b"\x01" * (chain.stop - chain.start)
-                spans.append((labels[wording], chain.start, chain.stop, chain.covered / len(wordings[wording])))
+                coverage = chain.covered / len(wordings[wording])
+                weight = NAME_SCORE if len(wordings[wording]) <= NAME_WORDS else 1
+                spans.append((labels[wording], chain.start, chain.stop, coverage, coverage * weight))
         return len(words), [mention[::-1] for mention in sorted(mentions)], sorted(spans, key=lambda span: span[1])
 
     def describe(texts: pa.Array) -> list:
@@ -86,7 +93,7 @@ class SuffixAutomaton:
     def __init__(self, wordings: Sequence[Sequence[bytes]], needed: Sequence[int]):
         """`needed` is, per wording, the fewest words that are worth reporting."""
         self._moves: list[dict[bytes, int]] = [{}]
-        self._links, self._longest, self._needed = [-1], [0], needed
+        self._links, self._longest, self._needed, self._shortest = [-1], [0], needed, min(needed, default=1)
         prefixes = []
         for wording, words in enumerate(wordings):
             state = 0
@@ -111,7 +118,7 @@ class SuffixAutomaton:
 
     def matching_statistics(self, words: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
         """(stop, length, state) of the longest known run that ends at each word, unless too short to report."""
-        moves, shortest = self._moves, min(self._needed, default=1)
+        moves, shortest = self._moves, self._shortest
         state = length = previous = 0
         for stop, word in compress(enumerate(words, 1), map(moves[0].__contains__, words)):
             if stop != previous + 1:
@@ -136,7 +143,8 @@ class SuffixAutomaton:
         return by_wording
 
     def _suffixes(self, state: int) -> Iterator[int]:
-        while state > 0:
+        """The state and those of ever shorter suffixes, as long as any wording would report them."""
+        while state > 0 and self._longest[state] >= self._shortest:
             yield state
             state = self._links[state]
 
@@ -174,7 +182,7 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_FOLDED).split()
 
 
-def _chains(matches: list[Match], max_gap: int) -> Iterator[Match]:
+def best_chains(matches: list[Match], max_gap: int) -> Iterator[Match]:
     """For each match, the chain that ends with it and covers the most."""
     within_reach: list[Match] = []
     for match in matches:

@@ -1,10 +1,12 @@
 """License scans against direct comparison of word runs. The notices here are altered on purpose."""
 
+from itertools import combinations, pairwise
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadmill.llm.license_texts import TEMPLATES
-from leadmill.llm.licenses import SuffixAutomaton, scan_licenses
+from leadmill.llm.license_texts import TEMPLATES, WHOLE_LICENSES, whole_license
+from leadmill.llm.licenses import SuffixAutomaton, best_chains, scan_licenses
 from leadmill.llm.queries import license_findings
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, documents_frame
@@ -29,7 +31,7 @@ def test_the_automaton_finds_all_maximal_matches(wordings, text, needed):
 def test_the_query_matches_brute_force_on_odd_rows(spark, corpus_dir):
     found = license_findings(spark, corpus_dir).collect()
     assert_same_rows([row[:6] for row in found], [(d.doc_id, *brute_force.license_mentions(d.text)) for d in DOCUMENTS])
-    assert {(row.labels, row.score) for row in found} == {("", 0.0), ("gpl,mit", 1.0)}
+    assert {(row.labels, row.score) for row in found} == {("", 0.0), ("gpl,mit", 0.5)}
 
 
 def test_every_template_is_told_from_its_relatives(spark):
@@ -46,3 +48,31 @@ def test_matches_are_chained_over_small_edits_only(spark):
     found = scan_licenses(documents_frame(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id").collect()
     assert [[span.label for span in row.spans] for row in found] == [["mit"], [], [], ["mit", "mit"]]
     assert 0.9 < found[0].spans[0].coverage < 1
+
+
+def test_a_whole_license_hides_the_others_that_it_names(spark):
+    def with_gaps(text):
+        return " ".join(word for at, word in enumerate(text.split()) if at % 50 != 49)
+
+    docs = documents_frame(spark, enumerate(with_gaps(whole_license(name)) for name in WHOLE_LICENSES))
+    found = [row.spans for row in scan_licenses(docs).orderBy("doc_id").collect()]
+    assert [[span.label for span in spans] for spans in found] == [[label] for label in WHOLE_LICENSES.values()]
+    assert all(0.95 < span.coverage == span.score < 1 for (span,) in found)
+
+
+@settings(deadline=None, derandomize=True, max_examples=200)
+@given(st.text("abc", min_size=6, max_size=12), st.text("abcd", min_size=8, max_size=16), st.integers(0, 3))
+def test_no_chain_covers_more_than_the_one_found(wording, text, max_gap):
+    def covered(chain):
+        total = chain[0].covered
+        for last, match in pairwise(chain):
+            gaps = match.start - last.stop, match.wording_stop - match.covered - last.wording_stop
+            if max(gaps) > max_gap or min(gaps) <= -match.covered:
+                return 0
+            total += match.covered + min(*gaps, 0)
+        return total
+
+    matches = SuffixAutomaton([wording], [2]).maximal_matches(text)[0][:10]
+    for at, found in enumerate(best_chains(matches, max_gap)):
+        chains = ((*earlier, matches[at]) for size in range(at + 1) for earlier in combinations(matches[:at], size))
+        assert found.covered == max(map(covered, chains))
