@@ -34,6 +34,21 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Lists without nulls as the rows of a matrix. Shorter ones end in zeros."""
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    if len(values) == len(vectors) * width:
+        return values.reshape(len(vectors), width)
+    matrix = np.zeros(len(vectors) * width, values.dtype)
+    matrix[ranges(np.arange(len(vectors)) * width, lengths)] = values
+    return matrix.reshape(len(vectors), width)
+
+
+def list_array(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of `as_matrix`."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def reuse_freed_memory() -> None:
     """Let the allocator keep the memory of small temporary arrays, instead of having it mapped anew for each.
 

@@ -43,6 +43,11 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(known_id.alias("id"), F.xxhash64(column(text_col)).alias("text_hash")).alias("document")
 
 
+def is_finite_vector(vector: Column | str) -> Column:
+    """True unless the vector is null or holds a null, NaN or infinity."""
+    return F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf"))
+
+
 def annotate(
     rows: DataFrame,
     text: Column,

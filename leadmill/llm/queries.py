@@ -1,6 +1,7 @@
 """Each operator with its production settings, over a whole table of a data folder."""
 
 import os
+from collections.abc import Mapping
 from fractions import Fraction
 from itertools import cycle
 
@@ -8,12 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.core.scratch import materialize
+from leadmill.core.scratch import materialize, scratch_folder
+from leadmill.functions.evaluation import computed, constant
 from leadmill.llm import mixing
-from leadmill.llm.documents import WORD
+from leadmill.llm.documents import WORD, is_finite_vector
+from leadmill.llm.exact import DigestIndex, exact_duplicates
 from leadmill.llm.language import fit_language_model, identify_language
 from leadmill.llm.licenses import scan_licenses
 from leadmill.llm.lines import dedup_lines
+from leadmill.llm.manifest import TreeShape, build_manifest, leaf_digest
 from leadmill.llm.packing import pack_best_fit
 from leadmill.llm.quality_classifier import classify_quality, document_statistics, fit_discriminant
 from leadmill.llm.quality_rules import apply_quality_rules, fit_ngram_model
@@ -21,6 +25,7 @@ from leadmill.llm.repeats import remove_repeats
 from leadmill.llm.search import top_inner_products
 from leadmill.llm.simhash import near_duplicate_groups
 from leadmill.llm.tokens import tokenize_pieces
+from leadmill.llm.whitening import fit_whitening, identity_error, whiten
 from leadmill.sources.inputs import table_path
 
 TABLES = {
@@ -35,6 +40,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
+LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -98,7 +104,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, where it names a license, all licenses found in it, and the best coverage of a template."""
+    """Per document, where it names a license, all licenses found in it, and the best score among those."""
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
@@ -111,15 +117,20 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("mentions.start").alias("last_word"),
         listed(F.col("mentions.label")).alias("base_labels"),
         listed(F.concat("mentions.label", "spans.label")).alias("labels"),
-        F.coalesce(F.array_max("spans.coverage"), F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"),
     )
 
 
 def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in whole 64ths."""
-    steps = F.transform("embedding", lambda x: F.when(~F.isnan(x), F.floor(x.cast("double") * 64)))
-    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", steps)
-    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+    def steps(value: Column) -> Column:
+        # Larger doubles are whole already, and may not fit a long.
+        scaled = value.cast("double") * 64
+        return F.when(F.abs(scaled) < 2**52, F.floor(scaled)).otherwise(scaled)
+
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", steps))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20, whole=True)
 
 
 def with_word_count(docs: DataFrame) -> DataFrame:
@@ -167,3 +178,55 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `packing_layout` of all documents."""
     return packing_layout(read_corpus_table(spark, data_dir))
+
+
+def document_manifest(
+    docs: DataFrame, claimed: Mapping[str, str] | None = None, shape: TreeShape = TreeShape()
+) -> DataFrame:
+    """The manifest of documents by language. `claimed` names, for some fields, the column to verify in their place."""
+
+    def leaf(replaced: Mapping[str, str]) -> Column:
+        return leaf_digest(*(F.col(replaced.get(name, name)) for name in LEAF_FIELDS))
+
+    return build_manifest(docs, leaf({}), leaf(claimed) if claimed else None, shape=shape)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding, in whole 256ths, on the four leading components of the distinct ones, each scaled to variance 1.
+
+    `deviation` is the squared distance from the mean times the squared number `n` of distinct vectors, exactly,
+    or null if a long cannot hold it. A component without variance has zeros. Vectors of different lengths
+    are distinct, and the shorter ones end in zeros.
+    """
+    usable = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    vectors = usable.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+    distinct = materialize(vectors.select("embedding").distinct())
+    model = fit_whitening(distinct, components=4)
+    measured = whiten(vectors, model).select("vec_id", "whitened", computed(deviation=_deviation(distinct, model.count)))
+    return measured.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(constant(model.explained.tolist(), "array<double>"), "place").alias("explained"),
+        F.lit(identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def _deviation(fitted: DataFrame, count: int) -> Column:
+    """The sum of (count * x - total)² over the dimensions of `embedding`, with the totals of the fitted vectors."""
+    totals = fitted.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28, 0)")))
+    means = [dict(zip(("whole", "rest"), divmod(int(total), count))) for _, total in sorted(totals.collect())]
+
+    def difference(x: Column, mean: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.try_subtract(F.zeroifnull(x), mean["whole"]), F.lit(count)), mean["rest"])
+
+    differences = F.zip_with("embedding", constant(means, "array<struct<whole: long, rest: long>>"), difference)
+    return F.aggregate(differences, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the largest id among those with the same text, from a new digest index filled in two loads."""
+    with DigestIndex(spark, scratch_folder(spark)) as index:
+        return exact_duplicates(read_corpus_table(spark, data_dir), index, loads=2)

@@ -1,6 +1,7 @@
 """Exact top-k search by inner product: branch and bound on a ball tree per shard (Ram and Gray, 2012)."""
 
 import math
+import sys
 from functools import partial
 
 import numpy as np
@@ -11,8 +12,8 @@ from pyspark.sql.types import IntegralType
 
 from leadmill.core.keyed import first_per_key, top_per_key
 from leadmill.core.scratch import Scratch
-from leadmill.llm.arrays import ranges, run_offsets
-from leadmill.llm.documents import column
+from leadmill.llm.arrays import as_matrix, run_offsets
+from leadmill.llm.documents import column, is_finite_vector
 
 LEAF_ROWS = 128
 
@@ -21,6 +22,9 @@ _WAVE_GROWTH = 8
 # Room for rounding in the bounds, as a share of the largest possible score.
 _SLACK = 1e-9
 
+# Scores are clipped here, which keeps their order against all others.
+_OVERFLOW = {"long": 2**63 - 2, "double": sys.float_info.max}
+
 
 def top_inner_products(
     queries: DataFrame,
@@ -31,27 +35,29 @@ def top_inner_products(
     skip_own_id: bool = True,
     shard_rows: int = 16_384,
     block_rows: int = 8192,
+    whole: bool = False,
 ) -> DataFrame:
     """Each query's `k` best corpus rows: `query_id`, `rank` from 1, the row's id and its `score`.
 
-    Ties go to the lower id. If both sides hold whole numbers, so do the scores, exactly.
+    Ties go to the lower id. If both sides have integer types, or `whole` says that their values are whole
+    numbers, the scores are exact longs.
 
     Blocks of queries meet shards of the corpus, in waves of ever more shards. A query's kth score so
     far is shared by all nodes of a tree and by all shards of the next wave, which skip the balls that
     cannot reach it. So most shards return next to nothing, and neither side is ever broadcast.
 
-    A row takes no part if its id or vector is null, or the vector holds a null or non-finite value or
-    is so long that scores could overflow. Shorter vectors end in zeros. Repeated corpus rows each
-    count, while a repeated query id is asked once, with its lowest vector. A query without
-    candidates has no rows. Other columns are ignored.
+    A row takes no part if its id or vector is null, or the vector holds a null or non-finite value. All others
+    do, however large; only a score that is returned and does not fit its type is an error. Shorter vectors end
+    in zeros. Repeated corpus rows each count, while a repeated query id is asked once, with its lowest vector.
+    A query without candidates has no rows, and nor has an empty table. Other columns are ignored.
     """
-    whole = all(isinstance(side.schema[vector_col].dataType.elementType, IntegralType) for side in (queries, corpus))
+    whole |= all(isinstance(side.schema[vector_col].dataType.elementType, IntegralType) for side in (queries, corpus))
     kind = "long" if whole else "double"
     schema = f"query_id LONG, id LONG, score {kind}"
     results = Scratch()
     with Scratch() as scratch:
-        points = scratch.materialize(_usable(corpus, id_col, vector_col, kind))
-        asked = scratch.materialize(first_per_key(_usable(queries, id_col, vector_col, kind), ["id"], ["vector"]))
+        points = scratch.materialize(_usable(corpus, id_col, vector_col))
+        asked = scratch.materialize(first_per_key(_usable(queries, id_col, vector_col), ["id"], ["vector"]))
         shards, blocks = math.ceil(points.count() / shard_rows) or 1, math.ceil(asked.count() / block_rows) or 1
         points = points.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)).cast("int"))
         asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
@@ -73,7 +79,9 @@ def top_inner_products(
             best = results.materialize(top_per_key(found, ["query_id"], [F.desc("score"), "id"], k, "rank"))
             results.keep_only(best)
             done = last + 1
-    return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    too_large = F.raise_error(F.format_string(f"a score of query %s does not fit a {kind}", "query_id"))
+    score = F.when(F.abs("score") < _OVERFLOW[kind], F.col("score")).otherwise(too_large)
+    return best.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
 
 class Ball:
@@ -98,7 +106,7 @@ class TreeSearch:
         self.queries, self.floors, self.own_ids = queries, floors.copy(), own_ids
         self.directions = queries.astype(float)
         self.lengths = np.linalg.norm(self.directions, axis=1)
-        self.scores = np.full((len(queries), k), _lowest(queries.dtype))
+        self.scores = np.full((len(queries), k), _lowest(floors.dtype))
         self.ids = np.zeros((len(queries), k), np.int64)
         self.compared = 0
 
@@ -109,7 +117,7 @@ class TreeSearch:
             return self.directions[active] @ ball.centre + self.lengths[active] * ball.radius
 
         def visit(ball: Ball, active: np.ndarray, bounds: np.ndarray) -> None:
-            active = active[bounds >= self.floors[active]]
+            active = active[(bounds >= self.floors[active]) | ~np.isfinite(bounds)]
             if len(active) and not ball.halves:
                 self._scan(active, points[ball.rows], ids[ball.rows])
             elif len(active):
@@ -123,12 +131,21 @@ class TreeSearch:
         everyone = np.arange(len(self.queries))
         visit(tree, everyone, bound(tree, everyone))
 
+    def _products(self, active: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Floating point is far faster, and exact for whole numbers below 2 to the 53rd. Larger ones are done again."""
+        products = self.directions[active] @ points.T.astype(float)
+        if self.scores.dtype == float:
+            return np.nan_to_num(products, nan=_OVERFLOW["double"])
+        lengths, norms = self.lengths[active], np.linalg.norm(points.astype(float), axis=1)
+        scores = products.clip(-(2**53), 2**53).astype(np.int64)
+        for row in np.flatnonzero(lengths * norms.max() >= 2**52):
+            large, as_ints = lengths[row] * norms >= 2**52, np.frompyfunc(int, 1, 1)
+            exact = as_ints(points[large]) @ as_ints(self.queries[active[row]])
+            scores[row, large] = exact.clip(-_OVERFLOW["long"], _OVERFLOW["long"])
+        return scores
+
     def _scan(self, active: np.ndarray, points: np.ndarray, ids: np.ndarray) -> None:
-        # Floating point is far faster, and exact for whole numbers below 2 to the 53rd.
-        if self.lengths[active].max() * np.linalg.norm(points.astype(float), axis=1).max() < 2**52:
-            scores = (self.directions[active] @ points.T.astype(float)).astype(points.dtype, copy=False)
-        else:
-            scores = self.queries[active] @ points.T
+        scores = self._products(active, points)
         self.compared += scores.size
         reaching = scores >= self.floors[active, None]
         if self.own_ids is not None:
@@ -150,24 +167,17 @@ def _lowest(kind: np.dtype) -> int | float:
     return -np.iinfo(np.int64).max if kind == np.int64 else -np.inf
 
 
-def _usable(rows: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFrame:
+def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    kind = "long" if isinstance(rows.schema[vector_col].dataType.elementType, IntegralType) else "double"
     named = rows.select(column(id_col).cast("long"), column(vector_col).cast(f"array<{kind}>")).toDF("id", "vector")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value.cast("double"))
-    return named.where(F.col("id").isNotNull() & (square < (9.2e18 if kind == "long" else 1e300)))
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    matrix = np.zeros(len(vectors) * width, values.dtype)
-    matrix[ranges(np.arange(len(vectors)) * width, lengths)] = values
-    return matrix.reshape(len(vectors), width)
+    return named.where(F.col("id").isNotNull() & is_finite_vector("vector"))
 
 
 def _search_tile(k: int, skip_own_id: bool, block: pa.Table, shard: pa.Table) -> pa.Table:
     sides = [side["vector"].combine_chunks() for side in (block, shard)]
     width = max(side.value_lengths().to_numpy().max(initial=1) for side in sides)
-    queries, points = (_matrix(side, width) for side in sides)
-    query_ids, nothing = block["id"].to_numpy(), _lowest(queries.dtype)
+    queries, points = (as_matrix(side, width) for side in sides)
+    query_ids, nothing = block["id"].to_numpy(), _lowest(block["floor"].type.to_pandas_dtype())
     search = TreeSearch(queries, block["floor"].fill_null(nothing).to_numpy(), k, query_ids if skip_own_id else None)
     if len(queries) and len(points):
         search.run(Ball(points, np.arange(len(points))), points, shard["id"].to_numpy())

@@ -1,11 +1,13 @@
 """Slow, obvious versions of the corpus operators."""
 
 import bisect
+import hashlib
 import math
 import re
 import string
+import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 from operator import mul
 
 import xxhash
@@ -128,3 +130,92 @@ def best_fit_decreasing(lengths, capacity):
         at = bisect.bisect_left(gaps, length)
         bisect.insort(gaps, (gaps.pop(at) if at < len(gaps) else capacity) - length)
     return len(gaps)
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def leaf(record):
+    fields = (record[name] for name in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha256("".join("-" if field is None else f"{len(str(field).encode())}:{field}" for field in fields))
+
+
+def merkle_tree(nodes, fanout):
+    """The root, and for every node the runs on its way there, with '*' in its own place."""
+    proofs, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        runs = [nodes[at : at + fanout] for at in range(0, len(nodes), fanout)]
+        for proof, place in zip(proofs, places):
+            proof.append("".join("*" if at == place % fanout else n for at, n in enumerate(runs[place // fanout])))
+        nodes, places = [sha256("".join(run)) for run in runs], [place // fanout for place in places]
+    return nodes[0], proofs
+
+
+def manifest(records, fanout=2):
+    """(record, leaf, subroot, root, proof) per document."""
+    ordered = sorted(records, key=lambda r: (r["lang"] is not None, r["lang"] or "", rank(r["doc_id"]), leaf(r)))
+    by_lang = [list(members) for _, members in groupby(ordered, lambda record: record["lang"])]
+    trees = [merkle_tree(list(map(leaf, members)), fanout) for members in by_lang]
+    root, outer_proofs = merkle_tree([subroot for subroot, _ in trees], fanout)
+    for members, (subroot, proofs), outer in zip(by_lang, trees, outer_proofs):
+        for record, proof in zip(members, proofs):
+            yield record, leaf(record), subroot, root, (*proof, *outer)
+
+
+def split_mix(value):
+    """The output function of the SplitMix64 generator."""
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def ngram_probability(model, text):
+    data = (text or "").encode()
+    sums = [zlib.crc32(word) for word in data.split()]
+    kinds = [[int.from_bytes(data[at : at + n], "big") for at in range(len(data) - n + 1)] for n in (2, 4)]
+    kinds += [sums, [split_mix(one) + other for one, other in zip(sums, sums[1:])]]
+    margin = sum(
+        model.weights[split_mix(gram) % len(model.weights)] / size
+        for grams, size in zip(kinds, (len(data), len(data), len(sums), len(sums)))
+        for gram in grams
+    )
+    return 1 / (1 + math.exp(-model.slope * margin - model.intercept))
+
+
+def recurrent_logits(direction, data):
+    """A gated recurrent unit, number by number."""
+    inputs, recurrent, outputs = (weights.tolist() for weights in vars(direction).values())
+    state = [0.0] * len(recurrent[0])
+    for byte in data:
+        last = list(state)
+        for unit in range(len(state)):
+            carried = [sum(value * row[unit] for value, row in zip(last, gate)) for gate in recurrent]
+            update, reset = (min(max(inputs[gate][byte][unit] + carried[gate], 0), 1) for gate in (0, 1))
+            state[unit] = (1 - update) * last[unit] + update * math.tanh(inputs[2][byte][unit] + reset * carried[2])
+        yield [sum(map(mul, weights, state)) for weights in outputs]
+
+
+def language_shares(tagger, text, window):
+    data, chances = text.lower().encode(), []
+    for part in (data[at : at + window] for at in range(0, len(data), window)):
+        backward = reversed(list(recurrent_logits(tagger.backward, part[::-1])))
+        for both in zip(recurrent_logits(tagger.forward, part), backward):
+            odds = [math.exp(one + other) for one, other in zip(*both)]
+            chances.append([value / sum(odds) for value in odds])
+    return [sum(of_language) / len(data) for of_language in zip(*chances)]
+
+
+def quality_statistics(text):
+    data, found, lines = (text or "").encode(), words(text), (text or "").split("\n")
+    count = max(len(found), 1)
+    kinds = (rb"[A-Z]", rb"[0-9]", rb"[.,]", rb"[!?]", rb"[#*$%&|<>{}\[\]\\^~=+_]", rb"[\x80-\xff]")
+    shares = [
+        (len(found) - len(set(found))) / count,
+        sum(one == other for one, other in zip(found, found[1:])) / count,
+        1 - len(set(lines)) / len(lines),
+        *(len(re.findall(kind, data)) / max(len(data), 1) for kind in kinds),
+    ]
+    sizes = map(math.log1p, (len(found), len(data) / count, len(found) / len(lines)))
+    return [*sizes, *(math.log((share + 0.02) / (1.02 - share)) for share in shares)]

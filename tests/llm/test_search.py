@@ -4,12 +4,14 @@ import random
 
 import duckdb
 import numpy as np
+import pytest
 
 from leadmill.llm.queries import best_matching_vectors
 from leadmill.llm.queries_sql import BEST_MATCHING_VECTORS
 from leadmill.llm.search import Ball, TreeSearch, top_inner_products
 from tests.llm import brute_force
-from tests.support import assert_same_rows
+from tests.llm.corpus import write_corpus
+from tests.support import assert_same_rows, rows
 
 SCHEMA = "vec_id LONG, embedding ARRAY<LONG>"
 
@@ -28,11 +30,27 @@ def test_many_shards_with_ties_repeats_and_uneven_vectors(spark):
     corpus += [corpus[1], (400, [2**31 + 1, 1]), (401, [2**31 + 1, 2]), (402, [2**31 + 1, 3])]
     queries = [*corpus[:300:13], corpus[-1]]
     asked = spark.createDataFrame([*queries, queries[0]], SCHEMA)
-    points = spark.createDataFrame([*corpus, (403, [2**62])], SCHEMA)
+    corpus += [(403, [0, 2**61]), (404, [1, 2**61 - 1])]
+    points = spark.createDataFrame(corpus, SCHEMA)
     found = top_inner_products(asked, points, 7, shard_rows=20, block_rows=10).collect()
     assert_same_rows(found, brute_force.top_inner_products(queries, corpus, 7))
 
 
+def test_every_finite_vector_takes_part_however_large(spark, tmp_path):
+    vectors = [(0, [1, 0]), (1, [5e7, 0]), (2, [0.5, 0, 2.0**100, -(2.0**99)]), (20, [0, 5e7, 1, 2])]
+    steps = [(vec_id, [int(64 * value) for value in vector]) for vec_id, vector in vectors]
+    found = best_matching_vectors(spark, write_corpus(tmp_path, [], [], vectors)).collect()
+    assert len(found) == 6
+    assert_same_rows(found, brute_force.top_inner_products(steps[::3], steps, 20))
+
+
+def test_only_a_returned_score_must_fit(spark):
+    vectors = spark.createDataFrame([(1, [2**40]), (2, [3]), (3, [-(2**40)])], SCHEMA)
+    assert rows(top_inner_products(vectors.limit(1), vectors, 1)) == [(1, 1, 2, 3 * 2**40)]
+    with pytest.raises(Exception, match="a score of query 1 does not fit a long"):
+        top_inner_products(vectors.limit(1), vectors, 2).collect()
+
+
 def test_fewer_candidates_than_wanted_in_floating_point(spark):
     vectors = spark.createDataFrame([(1, [0.5, 1.0]), (2, [-1.5, 0.25])], "vec_id LONG, embedding ARRAY<DOUBLE>")
     assert_same_rows(top_inner_products(vectors, vectors, 5).collect(), [(1, 1, 2, -0.5), (2, 1, 1, -0.5)])
