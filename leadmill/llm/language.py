@@ -19,8 +19,9 @@ UNDETERMINED = "und"
 # Texts are read as consecutive windows of this many bytes, side by side, so a long one takes no more steps.
 WINDOW_BYTES = 64
 
+LETTER = r"\p{L}"
+
 _WINDOWS_AT_ONCE = 1024
-_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def fit_language_model(
     rank = (F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5) * F.col("count")
     with Scratch() as scratch:
         ranked = lookup(named, scratch.materialize(named.groupBy("lang").count()), ["lang"]).withColumn("rank", rank)
-        drawn = ranked.where((F.col("rank") <= rows_per_language) & F.col("text").rlike(_LETTER))
+        drawn = ranked.where((F.col("rank") <= rows_per_language) & F.col("text").rlike(LETTER))
         sample = drawn.distinct().orderBy("rank", "lang").limit(max_rows).toArrow()
     if sample.num_rows == 0:
         return LanguageModel((), None)
@@ -82,11 +83,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     Only the text is read, all of it. One that is null or has no letter is `und` with score 0, and so
     is every text if the model knows no language. A tie goes to the language that sorts first.
     Rows are judged one by one, repeated ones alike. Input columns with these names are replaced.
+    An empty table gives no rows.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
 
     def describe(texts: pa.Array) -> list:
-        has_letter = pc.match_substring_regex(texts.view(pa.large_string()), _LETTER).to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts.view(pa.large_string()), LETTER).to_numpy(zero_copy_only=False)
         shares = model.shares(texts) * has_letter[:, None]
         best = np.column_stack([shares, ~shares.any(axis=1)]).argmax(axis=1)
         return [names[best], shares.max(axis=1, initial=0), list(shares)]

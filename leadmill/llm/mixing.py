@@ -136,7 +136,7 @@ def mix_sources(
 
     Every row comes back. One whose size is null, zero or negative is never taken. Null ids and
     repeated rows are documents like any others. The same seed gives the same mix however the rows
-    are partitioned; only rows equal in id, size and sources may trade places.
+    are partitioned; only rows equal in id, size and sources may trade places. An empty table gives no rows.
     """
     spark = docs.sparkSession
     flows = route_capacity(patterns, targets, max_epochs)

@@ -24,7 +24,7 @@ def pack_best_fit(
 
     Every row comes back. One whose length is null, below 1 or above the capacity is in no sequence.
     Equally long pieces rank by a hash of `key_cols`, which may be null, so reruns agree; only rows
-    equal in length and keys may trade places. Repeated rows are each packed.
+    equal in length and keys may trade places. Repeated rows are each packed. An empty table gives no rows.
     """
     spark = pieces.sparkSession
     size, tie = column(length_col).cast("long").alias("size"), F.xxhash64(*map(column, key_cols)).alias("tie")

@@ -110,7 +110,7 @@ def classify_quality(described: DataFrame, model: Discriminant, threshold: float
     """Add or replace `score`, from 0 to 1, and `predicted`, which is 1 from the threshold up and else 0.
 
     Every row of `document_statistics` is scored, empty texts too, and repeated rows alike. Scores
-    have nine decimals, which hides the order in which Spark added up the model's sums.
+    have nine decimals, which hides the order in which Spark added up the model's sums. An empty table gives no rows.
     """
 
     def score(statistics: pa.Array) -> pa.Array:

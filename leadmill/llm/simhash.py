@@ -49,7 +49,8 @@ def near_duplicate_groups(
 
     Equal fingerprints are merged first, so copies cost nothing however many they are. Texts without
     words are linked like any others. Repeated rows each get a row. A null id ranks last, so it is
-    the `component_id` only where the group has no other. Other columns are ignored.
+    the `component_id` only where the group has no other. Texts of any length count whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_bits, id_col, text_col, bucket_rows)
     component = F.nullif(F.col("keeper.id"), F.lit(LAST_ID))
@@ -61,10 +62,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the `near_duplicate_groups` the one row with the lowest id, once, with all its columns."""
     grouped = _grouped(docs, shingle_words, max_bits, id_col, text_col, BUCKET_ROWS)
-    keepers = grouped.where(F.col("document") == F.col("keeper")).select("document")
-    kept = docs.select(document_key(id_col, text_col), wrapped(docs)).join(keepers, "document", "left_semi")
-    among_equals = Window.partitionBy("document").orderBy(F.lit(0))
-    return kept.withColumn("copy", F.row_number().over(among_equals)).where("copy = 1").select("row.*")
+    keepers = materialize(grouped.where(F.col("document") == F.col("keeper")).select("document.*").distinct())
+    keyed = docs.select(document_key(id_col, text_col), wrapped(docs)).select("document.*", "row")
+    # Map tasks send one of their equal rows, and the join reuses that shuffle, which is the only one of the texts.
+    among_equals = Window.partitionBy(*keepers.columns).orderBy(F.lit(0))
+    once = keyed.withColumn("copy", F.row_number().over(among_equals)).where("copy = 1")
+    return once.join(keepers, keepers.columns).select("row.*")
 
 
 def _grouped(

@@ -59,7 +59,7 @@ def tokenize_pieces(
     Returns per piece the document's id, `piece` from 0, `start` (the ids before it), `length`, and
     `ids` as binary. A null or empty text is the end id alone. Null ids and repeated rows are
     documents like any others. Other columns are ignored. The tokenizer's file need only be on the
-    machine that submits the job.
+    machine that submits the job. An empty table gives no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     by_word = _splits_into_words(json.loads(definition.value))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from leadmill.llm import queries
-from leadmill.llm.language import fit_language_model, identify_language
+from leadmill.llm.language import WINDOW_BYTES, LanguageModel, fit_language_model, identify_language
 from leadmill.llm.quality_classifier import classify_quality, document_statistics, fit_discriminant
 from leadmill.llm.quality_rules import NgramModel, apply_quality_rules, fit_ngram_model
 from leadmill.llm.recurrent import PAD, ByteTagger, Direction
@@ -58,14 +58,38 @@ def test_quality_scores(spark, corpus_dir):
     assert np.mean([row.predicted == QUALITY[row.doc_id] for row in held_out_rows(found)]) > 0.95
 
 
-def test_the_discriminant_is_that_of_the_textbook(spark, corpus_dir):
+def test_the_ngram_model_scores_as_a_plain_loop_does(spark):
+    model = NgramModel(np.append(0, np.random.default_rng(0).normal(size=2**18 - 1)), slope=1.5, intercept=-0.2)
+    for row in apply_quality_rules(documents_frame(spark, DOCUMENTS[410:429]), model).collect():
+        assert row.probability == pytest.approx(brute_force.ngram_probability(model, row.text))
+
+
+def test_the_network_reads_as_a_scalar_one_does(spark):
+    dice = np.random.default_rng(0)
+    tagger = ByteTagger(Direction.initial(4, 3, dice), Direction.initial(4, 3, dice))
+    docs = documents_frame(spark, [*DOCUMENTS[:4], *DOCUMENTS[424:426]])
+    for row in identify_language(docs, LanguageModel(("a", "b", "c"), tagger)).collect():
+        expected = brute_force.language_shares(tagger, row.text, WINDOW_BYTES)
+        assert row.lang_shares == pytest.approx(expected, abs=1e-5) and row.lang_pred == "abc"[np.argmax(expected)]
+
+
+def test_the_statistics_match_brute_force_on_odd_rows(spark):
+    for row in document_statistics(documents_frame(spark, DOCUMENTS[400:])).collect():
+        assert row.statistics == pytest.approx(brute_force.quality_statistics(row.text))
+
+
+@pytest.mark.parametrize(("pooling", "shrinkage"), [(0, 0), (0.1, 0.05)])
+def test_the_discriminant_is_that_of_the_textbook(spark, corpus_dir, pooling, shrinkage):
     described = document_statistics(documents_frame(spark, ORDINARY.values()))
-    model = fit_discriminant(described, queries.read_corpus_table(spark, corpus_dir, "labels"), pooling=0, shrinkage=0)
+    labelled = queries.read_corpus_table(spark, corpus_dir, "labels")
+    model = fit_discriminant(described, labelled, pooling=pooling, shrinkage=shrinkage)
     ids, points = zip(*described.select("doc_id", "statistics").collect())
     points, labels = np.array(points), np.array([QUALITY[doc_id] for doc_id in ids])
+    pooled = sum(np.cov(points[labels == label].T, bias=True) * np.mean(labels == label) for label in (0, 1))
     for label, fitted in enumerate([model.poor, model.good]):
         own = points[labels == label]
-        covariance, centred = np.cov(own.T, bias=True) + 1e-4 * np.eye(own.shape[1]), points - own.mean(axis=0)
+        blended, centred = (1 - pooling) * np.cov(own.T, bias=True) + pooling * pooled, points - own.mean(axis=0)
+        covariance = (1 - shrinkage) * blended + (shrinkage * pooled + 1e-4) * np.eye(own.shape[1])
         distances = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(covariance), centred)
         expected = np.log((len(own) + 1) / (len(points) + 2)) - (np.linalg.slogdet(covariance)[1] + distances) / 2
         assert np.allclose(fitted.log_density(points), expected, rtol=1e-5)

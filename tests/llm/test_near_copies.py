@@ -6,13 +6,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from leadmill.core.scratch import Scratch
+from leadmill.core.scratch import Scratch, session_settings
 from leadmill.llm import hamming
 from leadmill.llm.queries import near_duplicates
 from leadmill.llm.simhash import drop_near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, documents_frame, prose
-from tests.support import as_if_large, assert_same_rows, frame, rows
+from tests.support import as_if_large, assert_same_rows, frame, rows, rows_shuffled
 
 
 def clustered_fingerprints(dice, count):
@@ -57,3 +57,9 @@ def test_one_row_of_each_group_stays(spark):
     text, other = prose(dice, 20_000), prose(dice, 50)
     documents = [(5, text), (3, text.upper() + " end"), (None, text), (8, other), (8, other), (9, None), (10, " ")]
     assert rows(drop_near_duplicates(documents_frame(spark, documents)), "doc_id") == [3, 8, 9]
+
+
+def test_dropping_shuffles_the_texts_once(spark):
+    documents = [(doc_id, prose(random.Random(doc_id % 5), 30)) for doc_id in range(100)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(drop_near_duplicates(documents_frame(spark, documents))) == 100 + 5

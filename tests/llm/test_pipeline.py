@@ -1,13 +1,15 @@
 """The stages together, and what all operators share: empty tables and columns with clashing names."""
 
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from leadmill.core.scratch import materialize
+from leadmill.core.scratch import materialize, scratch_folder
 from leadmill.llm import mixing, queries
+from leadmill.llm.exact import DigestIndex, drop_exact_duplicates
 from leadmill.llm.language import fit_language_model, identify_language
 from leadmill.llm.licenses import scan_licenses
 from leadmill.llm.lines import dedup_lines
@@ -17,7 +19,8 @@ from leadmill.llm.quality_rules import apply_quality_rules, fit_ngram_model
 from leadmill.llm.repeats import remove_repeats
 from leadmill.llm.search import top_inner_products
 from leadmill.llm.simhash import drop_near_duplicates
-from tests.llm.corpus import DOCUMENTS, documents_frame
+from leadmill.llm.whitening import fit_whitening, whiten
+from tests.llm.corpus import DOCUMENTS, documents_frame, prose, write_corpus
 from tests.support import rows
 
 QUERIES = [
@@ -31,12 +34,21 @@ QUERIES = [
     queries.best_matching_vectors,
     queries.source_mix,
     queries.packed_pieces,
+    queries.whitened_embeddings,
+    queries.exact_copies,
     corpus_pipeline.run,
 ]
 
 CLASHING = """row id ID_ data block spans kept score probability label draw rank statistics predicted lang_pred document
     line number digest Fingerprint removed removed_lines keeper copy n_words mentions vector shard floor query_id
-    sources pattern slice drawn_for tie sequence_id offset ids piece start col pos a.b""".split()
+    sources pattern slice drawn_for tie sequence_id offset ids piece start col pos a.b text_hash group tree position
+    leaf proof claimed whitened part keep_id repeated""".split()
+
+
+def without_exact_copies(docs):
+    with DigestIndex(docs.sparkSession, scratch_folder(docs.sparkSession)) as index:
+        return drop_exact_duplicates(docs, index)
+
 
 OPERATORS = {
     "repeats": remove_repeats,
@@ -50,6 +62,9 @@ OPERATORS = {
     "mixing": lambda docs: mixing.mix_sources(docs, mixing.membership_patterns(docs), {"a": 100}),
     "tokens": queries.token_pieces,
     "packing": lambda docs: pack_best_fit(docs, 50, "size", ["doc_id"]),
+    "manifest": queries.document_manifest,
+    "whitening": lambda docs: whiten(docs, fit_whitening(docs)),
+    "exact copies": without_exact_copies,
 }
 
 
@@ -69,6 +84,35 @@ def test_each_stage_takes_effect(spark, corpus_dir):
     assert Counter(row.doc_id for row in results[-1] if row.piece == 0) == mixed
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_odd_rows(spark, corpus_dir, name):
+    dice = random.Random(11)
+    long, short = prose(dice, 20_000), prose(dice, 40)
+    documents = [(1, long), (2, long + " end"), (3, short), (3, short), (4, None), (5, ""), (None, short)]
+    docs = documents_frame(spark, documents).withColumns(dict.fromkeys([*CLASHING, "size"], F.lit("extra")))
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir).collect()
+    ids, texts = Counter(row.doc_id for row in found), {row.doc_id: row.asDict().get("text") for row in found}
+    assert name == "best_fit_packing" or list(found[0].asDict()) == corpus_pipeline.COLUMNS
+    match name:
+        case "language_id":
+            assert ids == {1: 1, 2: 1, 3: 2, None: 1} and {row.lang for row in found} == {"north"}
+        case "line_dedup":
+            assert ids.total() == 7 and [texts[doc_id] for doc_id in (4, 5, None)] == [None, "", ""]
+            assert len(texts[2]) < 100 and len(texts[1]) > 0.99 * len(long)
+        case "simhash_near_dedup":
+            assert ids == {1: 1, 3: 1, 4: 1}
+        case "source_mixing":
+            assert ids == {1: 1, 2: 1, 3: 2, None: 1} and texts[1] == long
+        case "best_fit_packing":
+            assert [ids[doc_id] for doc_id in (3, 4, 5, None)] == [2, 1, 1, 1] and ids[1] > 10
+
+
+def test_a_corpus_without_languages_is_passed_on(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, [(1, "some words"), (2, "12 345"), (3, None)], [], [])
+    docs = queries.read_corpus_table(spark, data_dir)
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, data_dir), "doc_id") == [1]
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
