@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from leadmill.core.keyed import lookup
 from leadmill.core.scratch import Scratch
-from leadmill.llm.arrays import changes, flat_bytes, merge_labels, ranges, run_offsets, slices_by_size, whole_groups
+from leadmill.llm.arrays import (
+    changes,
+    flat_bytes,
+    merge_labels,
+    ranges,
+    reuse_freed_memory,
+    run_offsets,
+    slices_by_size,
+    whole_groups,
+)
 from leadmill.llm.edits import TextPool, allowed_edits
 from leadmill.llm.line_join import within_radius
 from leadmill.llm.line_prints import Closeness
@@ -82,7 +91,8 @@ def _verify(tiles: DataFrame, known: DataFrame, closeness: Closeness) -> DataFra
     """Per tile, a link from every line to the first that it is connected with there."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "tile"):
+        reuse_freed_memory()
+        for table in whole_groups(_gathered(batches), "tile"):
             bounds = run_offsets(table["tile"].to_numpy())
             text_bytes = np.diff(flat_bytes(table["line"])[1][bounds])
             sizes = np.maximum(text_bytes, np.diff(bounds) ** 2 * (_TEXT_BYTES_AT_ONCE // _PAIRS_AT_ONCE) // 4)
@@ -98,6 +108,18 @@ def _verify(tiles: DataFrame, known: DataFrame, closeness: Closeness) -> DataFra
     return together.mapInArrow(verify, "crowd LONG, node LONG, root LONG")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer and larger batches, since a pair is the cheaper the more are compared together."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= _TEXT_BYTES_AT_ONCE:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _connect(tiles: pa.Table, closeness: Closeness) -> np.ndarray:
     """For every row the first one that it is connected with. Pairs that are connected already are skipped."""
     pool = TextPool(tiles["line"].to_numpy().tolist())

@@ -14,9 +14,9 @@ from leadmill.llm.arrays import flat_bytes, gram_hashes, mix
 FINGERPRINT_BITS = 192
 FINGERPRINT_BLOCKS = 8
 
-_BINS = 256
+_BINS = 512
 # Arbitrary odd numbers that hash two characters to a bin, by how far apart they stand.
-_PAIR_MULTIPLIERS = {1: (40_503, 26_417), 2: (47_981, 15_259)}
+_PAIR_MULTIPLIERS = {1: (40_503, 26_417), 2: (47_981, 15_259), 3: (19_843, 58_211)}
 # Room for the noise in a distance, which is about seven bits either way.
 _SPARE_BITS = 20
 
@@ -103,7 +103,7 @@ _HYPERPLANES = _hyperplanes()
 def fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For `symbols`, the bytes of every line's SimHash, and whether the line is too periodic for that to tell much.
 
-    The features are the pairs of characters that are one or two places apart. Any two lines of a language
+    The features are the pairs of characters that are up to three places apart. Any two lines of a language
     hold them about equally often, so a feature's weight is how much more of it the first half has than the
     second, in standard deviations. Unrelated lines then differ in half their bits at every length, and a shift
     changes only what it moves across the middle. In a periodic line the halves cancel.
@@ -111,12 +111,12 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     lengths = np.diff(offsets)
     halves = np.column_stack([lengths // 2, lengths - lengths // 2]).ravel()
     cells = np.repeat(np.arange(len(halves)).reshape(2, -1).T * _BINS, halves)
-    counts, wide = np.zeros(len(halves) * _BINS, np.float32), np.append(data, np.zeros(2, np.uint16))
+    counts, wide = np.zeros(len(halves) * _BINS, np.float32), np.append(data, np.zeros(3, np.uint16))
     for gap, (one, other) in _PAIR_MULTIPLIERS.items():
         second = wide[gap:][: len(data)] * np.uint16(other)
         for back in range(1, gap + 1):
             second[offsets[1:] - back] = 0
-        np.add.at(counts, cells + ((wide[:-2] * np.uint16(one) + second) >> 8), np.float32(1))
+        np.add.at(counts, cells + ((wide[: len(data)] * np.uint16(one) + second) >> 8), np.float32(1))
     first, second = counts.reshape(2, -1, _BINS)
     surplus = first - second
     # Whole weights add up exactly, so the bits do not depend on the machine or on a line's place in the batch.
