@@ -2,20 +2,21 @@
 
 Spark cuts the page at its tags and decodes the text between them. Finding where every element ends
 takes one pass with a stack, which array functions cannot do in linear time, so that step is Python.
+As in a browser, a cell without an end tag ends at the next cell of its table, and a row at the next row or section.
 """
 
 import sys
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from leadmill.functions.evaluation import computed
 from leadmill.functions.markup import Tag, compact_text, tag_name, tag_pieces
@@ -24,8 +25,20 @@ from leadmill.functions.text import or_empty
 # Tasks carry the code that they run, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Cells are handed back once they hold about this much, however large their page.
+CHARS_PER_BATCH = 4 << 20
+_CHARS_PER_CELL = 64
+
 _KINDS = {"tr": "row", "td": "cell", "th": "cell", "a": "link"}
 
+# The parts of a table, each with those that its start tag ends.
+_CELLS, _SECTIONS = ("td", "th"), ("thead", "tbody", "tfoot")
+_IMPLIED_ENDS = {
+    **dict.fromkeys(_CELLS, _CELLS),
+    "tr": ("tr", *_CELLS),
+    **dict.fromkeys(_SECTIONS, (*_SECTIONS, "tr", *_CELLS)),
+}
+
 
 def outline(html: Column, table: Tag) -> Column:
     """For `select`: `outline`, with every tag's name, the text after it and whether it starts such a table."""
@@ -37,8 +50,11 @@ def outline(html: Column, table: Tag) -> Column:
     return computed(outline=F.transform(tag_pieces(or_empty(html)), describe))
 
 
-def cells() -> Column:
-    """The cells of all rows of the `outline`'s tables, numbered from 0, with their own and their first link's text."""
+def cells(outlines: DataFrame, key: str) -> DataFrame:
+    """The cells of all rows of each `outline`'s tables, numbered from 0, with their own and their first link's text."""
+    fields = StructType.fromDDL("table_no INT, row_no INT, cell_no INT, cell_text STRING, link_text STRING")
+    schema = StructType([outlines.schema[key], *fields])
+    arrow_schema = to_arrow_schema(schema)
 
     def read(page: _Page) -> Iterator[tuple]:
         for table_no, element in enumerate(page.tables):
@@ -46,8 +62,19 @@ def cells() -> Column:
                 for cell_no, cell in enumerate(page.inside(row, "cell")):
                     yield table_no, row_no, cell_no, page.text(cell), page.text(page.nth(cell, "link", 0))
 
-    kind = "ARRAY<STRUCT<table_no: INT, row_no: INT, cell_no: INT, cell_text: STRING, link_text: STRING>>"
-    return _read_pages(read, kind)
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (page for batch in batches for page in zip(batch[key].to_pylist(), _pages(batch["outline"])))
+        found, size = [], 0
+        for name, page in pages:
+            for *numbers, text, link in read(page):
+                found.append((name, *numbers, text, link))
+                if (size := size + len(text) + _CHARS_PER_CELL) >= CHARS_PER_BATCH:
+                    yield pa.record_batch(list(zip(*found)), schema=arrow_schema)
+                    found, size = [], 0
+        if found:
+            yield pa.record_batch(list(zip(*found)), schema=arrow_schema)
+
+    return outlines.select(key, "outline").mapInArrow(read_all, schema)
 
 
 def column_links(header_words: Sequence[str]) -> Column:
@@ -74,7 +101,10 @@ def column_links(header_words: Sequence[str]) -> Column:
             chosen = (next(filter(None, (page.nth(row, "cell", place) for place in places)), None) for row in rows[1:])
             yield [page.text(page.nth(cell, "link", 0)) for cell in chosen if cell]
 
-    return _read_pages(read, "ARRAY<ARRAY<STRING>>")
+    def read_all(outlines: pa.Array) -> pa.Array:
+        return pa.array([list(read(page)) for page in _pages(outlines)], pa.list_(pa.list_(pa.string())))
+
+    return F.arrow_udf(read_all, "ARRAY<ARRAY<STRING>>")("outline")
 
 
 class _Page:
@@ -85,19 +115,27 @@ class _Page:
         self.stops = [len(names)] * len(names)
         self._text, self._offsets = "".join(texts), list(accumulate(map(len, texts), initial=0))
         self._starts: dict[str, list[int]] = {kind: [] for kind in _KINDS.values()}
-        stack, open_names = [], Counter()
+        stack, still_open = [], defaultdict(lambda: [-1])
+
+        def close(name: str, place: int) -> None:
+            """End the innermost such element and all within it, but no part of a table around the current one."""
+            element = still_open[name][-1]
+            if element > (still_open["table"][-1] if name in _IMPLIED_ENDS else -1):
+                while stack and stack[-1] >= element:
+                    self.stops[still_open[names[stack.pop()]].pop()] = place
+
         for place, name in enumerate(names):
+            for ended in _IMPLIED_ENDS.get(name.removesuffix("/"), ()):
+                close(ended, place)
             if kind := _KINDS.get(name.removesuffix("/")):
                 self._starts[kind].append(place)
             if name.endswith("/"):
                 self.stops[place] = place
-            elif not name.startswith("/"):
+            elif name.startswith("/"):
+                close(name[1:], place)
+            else:
                 stack.append(place)
-                open_names[name] += 1
-            elif still_open := open_names[name[1:]]:
-                while open_names[name[1:]] == still_open:
-                    self.stops[stack[-1]] = place
-                    open_names[names[stack.pop()]] -= 1
+                still_open[name].append(place)
 
     def _range(self, element: int, kind: str) -> range:
         return range(bisect_left(self._starts[kind], element + 1), bisect_left(self._starts[kind], self.stops[element]))
@@ -113,12 +151,5 @@ class _Page:
         return None if element is None else self._text[self._offsets[element] : self._offsets[self.stops[element]]]
 
 
-def _read_pages(read: Callable[[_Page], Iterator], kind: str) -> Column:
-    data_type = DataType.fromDDL(kind)
-    arrow_type = to_arrow_type(data_type)
-
-    def read_all(outlines: pa.Array) -> pa.Array:
-        pages = (_Page(*(field.to_numpy(False).tolist() for field in tags.values.flatten())) for tags in outlines)
-        return pa.array([list(read(page)) for page in pages], arrow_type)
-
-    return F.arrow_udf(read_all, data_type)("outline")
+def _pages(outlines: pa.Array) -> Iterator[_Page]:
+    return (_Page(*(field.to_numpy(False).tolist() for field in tags.values.flatten())) for tags in outlines)

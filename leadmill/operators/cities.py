@@ -130,7 +130,7 @@ def table_cells(responses: DataFrame) -> DataFrame:
 
     Spans are not expanded. The cells of a nested table appear in the outer row and in their own.
     """
-    return _outlines(responses).select("request", F.inline(html_tables.cells()))
+    return html_tables.cells(_outlines(responses), "request")
 
 
 def _is_city_name(name: Column, rejected_terms: Sequence[str]) -> Column:

@@ -165,6 +165,16 @@ def test_a_long_table_without_end_tags_is_read_in_linear_time(spark):
     assert time.monotonic() - started < 30
 
 
+def test_rows_and_cells_end_at_their_next_sibling(spark, monkeypatch):
+    monkeypatch.setattr(html_tables, "CHARS_PER_BATCH", 10_000)
+    long = "<table>" + "".join(f"<tr><td>{row}<td><a>Place {row}" for row in range(2000))
+    nested = "<table><thead><tr><th>a<tbody>b<tr><td>c<table><tr><td>d</td></td><td>e</table>f<td>g"
+    pages = frame(spark, "n INT, html STRING", [{"n": 0, "html": long}, {"n": 1, "html": nested}, {"n": 2}])
+    found = rows(html_tables.cells(pages.select("n", html_tables.outline(F.col("html"), Tag("table"))), "n"))
+    assert found[3998:4000] == [(0, 0, 1999, 0, "1999", None), (0, 0, 1999, 1, "Place 1999", "Place 1999")]
+    assert [cell[4] for cell in found[4000:] if cell[1] == 0] == ["a", "cdef", "d", "e", "g", "d", "e"]
+
+
 def test_huge_and_broken_pages_are_read_whole_and_fast(spark):
     ending = ' <div role="feed"><a href="last">last@shop.test</a></div>'
     fillers = ["a", "<", "<p>", "<b x='1' y=\"2\">", "a@", "-", "&", "<div></div>"]
