@@ -37,6 +37,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     headers = materialize(firsts.groupBy("file_id").agg(F.min(F.struct("part", "line")).alias("first")))
     headed = F.concat(F.lit("\n"), "first.line", F.lit("\r\n"), "content")
     text = F.when(F.col("part") > F.col("first.part"), headed).otherwise(F.col("content"))
+    if "ends_in_quotes" in files.columns:
+        # Such a file's verdict is known, so the shortest malformed text is parsed in place of its parts.
+        text = F.when(F.col("ends_in_quotes"), '"').otherwise(text)
     parsed = _parsed(lookup(files, headers, ["file_id"]), text).drop("first")
 
     in_file, size = Window.partitionBy("file_id"), F.size("records")

@@ -19,8 +19,9 @@ _CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 def read_folder(spark: SparkSession, folder: str, kind: str = "raw") -> DataFrame:
     """The CSV files anywhere under a folder as a table of files, numbered by modification time and path.
 
-    If some are large, the table has a further column, `part`. A file's rows, in its order, then hold
-    whole records each and together make up the file's content.
+    If some are large, the table has two further columns. A file's rows, in the order of `part`, then
+    hold whole records each and together make up the file's content. If it `ends_in_quotes`, it is
+    malformed whatever else it holds, and its parts are plain runs of lines.
     """
     if not exists(spark, str(folder)):
         return empty_frame(spark, INPUT_TABLES["lead_files"])
@@ -35,7 +36,8 @@ def read_folder(spark: SparkSession, folder: str, kind: str = "raw") -> DataFram
     if not listed.where(is_large).isEmpty():
         lines = spark.read.text(str(folder), lineSep="\n", **_CSV_FILES)
         lines = lines.select("value", path, size, F.col("_metadata.file_block_start").alias("split")).where(is_large)
-        contents = contents.withColumn("part", F.lit(1)).unionByName(_parts(lines))
+        contents = contents.withColumns({"part": F.lit(1), "ends_in_quotes": F.lit(False)})
+        contents = contents.unionByName(_parts(lines))
     return listed.join(contents, "uri").drop("uri", "size")
 
 
@@ -60,9 +62,10 @@ def _parts(lines: DataFrame) -> DataFrame:
         cut = F.coalesce("cut", F.lit(0))
         head = F.struct((F.col("part") - 1).alias("part"), F.left(whole, cut).alias("text"))
         tail = F.struct("part", F.substr(whole, cut + 1).alias("text"))
-        pieces = placed.select(*place, F.inline(F.array(head, tail))).where(text != "")
+        pieces = placed.select(*place, "ends_in_quotes", F.inline(F.array(head, tail))).where(text != "")
         content = F.array_join(F.sort_array(F.collect_list(F.struct("split", "chunk", "text")))["text"], "")
-        return Scratch().materialize(pieces.groupBy("uri", "part").agg(content.alias("content")), large_values=True)
+        parts = pieces.groupBy("uri", "part", "ends_in_quotes").agg(content.alias("content"))
+        return Scratch().materialize(parts, large_values=True)
 
 
 def _follow_quotes(chunks: DataFrame) -> DataFrame:
@@ -70,23 +73,26 @@ def _follow_quotes(chunks: DataFrame) -> DataFrame:
 
     A chunk keeps the state of being inside quotes, flips it, or sets it whatever it was. So the state
     is the last one set, flipped as often as has happened since. The file's size shows whether
-    reading lines has dropped a byte-order `mark` or added a last line feed.
+    reading lines has dropped a byte-order `mark` or added a last line feed. If the last chunk ends
+    inside quotes, the rest of the file would be one field, so its chunks are not joined at all.
     """
     in_file = Window.partitionBy("uri")
     in_order = in_file.orderBy("split", "chunk")
     opens, stays_open = F.col("opens"), F.col("stays_open")
     flipped = F.count_if(opens & ~stays_open).over(in_order) % 2 == 1
     last_set = F.last(F.when(opens == stays_open, opens != F.col("flipped")), ignorenulls=True).over(in_order)
-    quoted, unread = F.col("starts_quoted"), F.col("size") - F.sum("bytes").over(in_file)
+    quoted, unread = F.col("starts_quoted") & ~F.col("ends_in_quotes"), F.col("size") - F.sum("bytes").over(in_file)
     is_first, is_last = F.lag("chunk").over(in_order).isNull(), F.lead("chunk").over(in_order).isNull()
     return (
         chunks.withColumn("flipped", flipped)
         .withColumn("ends_quoted", F.coalesce(last_set, F.lit(False)) != F.col("flipped"))
         .withColumn("starts_quoted", F.lag("ends_quoted", 1, False).over(in_order))
+        .withColumn("ends_in_quotes", F.max_by("ends_quoted", F.struct("split", "chunk")).over(in_file))
         .select(
             "uri",
             "split",
             "chunk",
+            "ends_in_quotes",
             F.count_if(~quoted | (F.col("rest") > 0)).over(in_order).cast("int").alias("part"),
             F.when(quoted, F.col("rest")).alias("cut"),
             F.when(is_first & (unread > 0), BYTE_ORDER_MARK).otherwise("").alias("mark"),

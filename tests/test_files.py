@@ -9,7 +9,7 @@ import pytest
 from leadmill.core.scratch import session_settings
 from leadmill.operators.browse import LeadFilter, LeadSort
 from leadmill.operators.saved import repair_leads
-from leadmill.plans.cleaning import score_files
+from leadmill.plans.cleaning import admit_files, score_files
 from leadmill.plans.delivery import export_leads
 from leadmill.queries.files import write_leads
 from leadmill.schemas import EXPORT_HEADERS, SCORED_HEADERS, TEXT_COLUMNS
@@ -159,6 +159,16 @@ def test_large_files_are_read_in_parts_with_the_same_result(spark, tmp_path, mon
         assert "".join(piece for owner, _, piece in parts if owner == file_id) == text
 
 
+def test_a_large_file_with_an_unclosed_quote_is_quarantined_in_small_parts(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(lead_folders, "WHOLE_FILE_BYTES", 60)
+    monkeypatch.setattr(lead_folders, "LINES_PER_PART", 10)
+    content = 'business_name,city\n"Cut,Alton\n' + "Gym,Alton\n" * 500
+    parsed = admit_files(lead_folders.read_folder(spark, drop(tmp_path / "drop", cut=content)), store)
+    assert rows(lead_files.check_files(parsed), "status", "records") == [("malformed", 0)]
+    parts = [text for _, text in rows(store.table("quarantined_files").read(), "part", "content")]
+    assert "".join(parts) == content and max(map(len, parts)) < 120
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, store, tmp_path):
     source = drop(tmp_path / "drop", one="business_name\nA\n")
     with pytest.raises(FileExistsError):
