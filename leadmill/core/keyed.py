@@ -133,3 +133,10 @@ def prefilter(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     word, bits = word_and_bits(key)
     may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return table.join(F.broadcast(words), may_be_wanted, "left_semi")
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the distinct `keys`, a column of the same name. Hardly any other row is shuffled."""
+    (key,) = keys.columns
+    near = rows if is_small(rows) or will_be_broadcast(keys) else prefilter(rows, key, keys)
+    return lookup(near, keys, [key], "left_semi").select(*rows.columns)

@@ -25,8 +25,11 @@ NUMBER_SORT_KEYS = ("lead_score", "contact_completeness")
 MIN_SCORE, MAX_SCORE = 0, 100
 DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE = 25, 500
 
+PATTERN_SYNTAX = re.compile(r"[\\.^$|?*+()\[{]")
+# The flags make classes like \w cover all scripts, and only a line feed end a line.
+PATTERN_FLAGS = "(?Ud)"
+
 _FOLDED = {name: f"_lower_{name}" for name in (*SEARCH_FIELDS, "priority", "spin")}
-_PATTERN_SYNTAX = re.compile(r"[\\.^$|?*+()\[{]")
 
 
 def with_folded_text(leads: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def with_folded_text(leads: DataFrame) -> DataFrame:
 
 def _is_pattern(term: str) -> bool:
     """Whether the term uses regular-expression syntax and is valid in the dialect that will run it."""
-    if not _PATTERN_SYNTAX.search(term):
+    if not PATTERN_SYNTAX.search(term):
         return False
     try:
         SparkSession.active()._jvm.java.util.regex.Pattern.compile(term)
@@ -52,8 +55,7 @@ def field_matches(term: str, literal: bool = False) -> dict[str, Column]:
     """
     if literal or not _is_pattern(term):
         return {name: F.col(_FOLDED[name]).contains(term) for name in SEARCH_FIELDS}
-    # The flags make classes like \w cover all scripts, and only a line feed end a line.
-    return {name: F.col(_FOLDED[name]).rlike(f"(?Ud){term}") for name in SEARCH_FIELDS}
+    return {name: F.col(_FOLDED[name]).rlike(PATTERN_FLAGS + term) for name in SEARCH_FIELDS}
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,8 @@
 
 A request is a set of query parameters. Joining requests to leads would pair each with each and
 compile a search pattern per pair. Instead, a bounded group of requests is turned into constant
-conditions that share a single scan of the leads; further groups take further scans.
+conditions that share a single scan of the leads; further groups take further scans. Search terms
+that are too many for one scan are looked up by their grams.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -29,6 +30,7 @@ from leadmill.operators.browse import (
 )
 from leadmill.operators.reports import NO_LEADS
 from leadmill.operators.saved import list_ids
+from leadmill.operators.screening import indexed_matches, with_literals
 
 REQUESTS_PER_SCAN = 64
 NO_MATCHES = "No matching leads found."
@@ -92,7 +94,11 @@ def search_matches(leads: DataFrame, requests: DataFrame) -> DataFrame:
         return tried.where(F.col("matched_fields") != "")
 
     terms = requests.select(F.lower(trimmed("search_term")).alias("term")).where(F.col("term") != "").distinct()
-    return _in_groups(terms, answer, "term STRING, seq BIGINT, matched_fields STRING")
+    if 0 < len(few := terms.take(REQUESTS_PER_SCAN + 1)) <= REQUESTS_PER_SCAN:
+        return answer(few)
+    terms, is_indexed = materialize(with_literals(terms)), F.col("literals").isNotNull()
+    scanned = _in_groups(terms.where(~is_indexed), answer, "term STRING, seq BIGINT, matched_fields STRING")
+    return scanned.union(indexed_matches(leads, terms.where(is_indexed)))
 
 
 def matching_leads(leads: DataFrame, requests: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.functions.text import trimmed
-from leadmill.operators import outreach, saved
+from leadmill.operators import outreach, saved, screening
 from leadmill.schemas import FLAG_COLUMNS, LEAD_COLUMNS, MARK_COLUMNS
-from leadmill.sources.inputs import read_table
+from leadmill.sources.inputs import read_saved_list, read_table
 
 
 def load_saved_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,8 @@ def render_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
     """A draft first message for every named lead. Nothing is sent."""
     companies = outreach.named_leads(read_table(spark, data_dir, "saved_leads"))
     return outreach.draft_messages(companies.select("seq", "company", trimmed("email").alias("email")))
+
+
+def screen_incoming_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered leads the saved list knows already: how often it holds their name, phone and e-mail, and where."""
+    return screening.screen_leads(read_table(spark, data_dir, "incoming_leads"), read_saved_list(spark, data_dir))

@@ -38,3 +38,26 @@ SELECT seq, {trimmed("business_name")} AS company, {trimmed("email")} AS email,
                  'Hello ' || company || ',', 'May we show you how to reach more customers?', 'Kind regards') AS message
 FROM saved_leads WHERE company <> ''
 """
+
+SCREEN_INCOMING_LEADS = f"""
+WITH delivered AS (SELECT DISTINCT seq, {each(cleaned, "business_name, phone, email")} FROM incoming_leads),
+     terms AS (UNPIVOT delivered ON business_name, phone, email INTO NAME kind VALUE term),
+     matches AS (
+         SELECT terms.seq, kind, saved.seq AS saved_seq, business_name, lead_score
+         FROM (SELECT seq, kind, lower(term) AS term FROM terms WHERE term <> '') terms
+         JOIN (
+             SELECT *, unnest([lower(f) FOR f IN [business_name, phone, email, website, city]]) AS field
+             FROM ({LOAD_SAVED_LEADS})
+         ) saved ON contains(field, term)
+         GROUP BY terms.seq, kind, saved.seq, business_name, lead_score
+     )
+SELECT seq,
+       count(*) FILTER (kind = 'business_name') AS name_matches,
+       count(*) FILTER (kind = 'phone') AS phone_matches,
+       count(*) FILTER (kind = 'email') AS email_matches,
+       first(saved_seq ORDER BY lead_score DESC, saved_seq) AS saved_seq,
+       first(matches.business_name ORDER BY lead_score DESC, saved_seq) AS saved_name,
+       max(lead_score) AS saved_score
+FROM delivered LEFT JOIN matches USING (seq)
+GROUP BY seq
+"""
