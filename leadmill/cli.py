@@ -9,20 +9,22 @@ import logging
 import os
 from collections.abc import Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.operators.browse import LeadFilter, LeadSort
 from leadmill.operators.harvest import HarvestOptions
 from leadmill.operators.jobs import DEFAULT_CITIES, JobRequest, job_table, refused_jobs
+from leadmill.operators.screening import screen_leads
 from leadmill.operators.searches import QUICK_MODE_LINKS, SEARCH_URL
-from leadmill.plans import cleaning, dashboard, delivery, harvest, history, sites
+from leadmill.plans import cleaning, dashboard, delivery, harvest, history, sites, supervision
 from leadmill.plans.harvest import ExitStatus
 from leadmill.session import build_session
 from leadmill.sources.inputs import read_captures, read_saved_list, read_table
 from leadmill.sources.lead_folders import read_folder
 from leadmill.sources.store import LeadStore
-from leadmill.sources.web import Webhook
+from leadmill.sources.web import MAX_PAGE_BYTES, Webhook, http_get
 
 # The webhook's secret is taken from the environment, where process listings do not show it.
 SECRET_VARIABLE = "LEADMILL_WEBHOOK_SECRET"
@@ -76,6 +78,36 @@ def _resume(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     return _clean(store, args)
 
 
+def _supervise(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
+    """Harvest the table of jobs, report how each run ended, and score the history only if one has succeeded."""
+    jobs, captures = _table(store, args, "scrape_jobs"), read_captures(store.spark, args.data)
+    outcome = supervision.supervise(jobs, captures, store, _options(args))
+    status = ExitStatus.NO_LEADS if outcome.cleaning is None else _report(outcome.cleaning)
+    return ExitStatus.ERROR if outcome.error else status
+
+
+def _stop(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
+    """Ask the running harvest to cancel some jobs before its next wave."""
+    job_ids = store.spark.createDataFrame([(job_id,) for job_id in args.job_ids], "job_id BIGINT")
+    supervision.request_stop(job_ids, store)
+    return ExitStatus.SUCCESS
+
+
+def _deliver(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
+    """Send the payloads in the outbox that have no receipt from a webhook."""
+    if not store.table("payloads").exists():
+        return ExitStatus.NO_LEADS
+    delivery.resume_delivery(store, Webhook(args.webhook, os.environ.get(SECRET_VARIABLE)))
+    return ExitStatus.SUCCESS
+
+
+def _screen(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
+    """Look up every delivered lead in the saved list."""
+    saved = read_saved_list(store.spark, args.data)
+    store.table("screened_leads").overwrite(screen_leads(_table(store, args, "incoming_leads"), saved))
+    return ExitStatus.SUCCESS
+
+
 def _backlog(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     """List the searches, listings and websites that the jobs still lack."""
     jobs, captures = _table(store, args, "scrape_jobs"), read_captures(store.spark, args.data)
@@ -86,6 +118,8 @@ def _backlog(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
 def _batch(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     """Harvest the table of jobs into the scored list, or at first the saved list, keeping every name once."""
     jobs = _table(store, args, "scrape_jobs")
+    if args.unstarted:
+        jobs = harvest.unstarted_jobs(jobs, store)
     saved = store.lead_list() if store.scored_leads.exists() else _table(store, args, "saved_leads")
     outcome = harvest.run_batch(jobs, read_captures(store.spark, args.data), saved, store, _options(args))
     return _report(outcome.cleaning)
@@ -113,7 +147,7 @@ def _refresh(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
         return ExitStatus.NO_LEADS
     scored, pages = store.scored_leads.read(), _table(store, args, "site_pages")
     if args.fetch:
-        sites.fetch_missing_sites(scored, pages, store)
+        sites.fetch_missing_sites(scored, pages, store, partial(http_get, max_bytes=args.max_page_bytes))
     sites.refresh_contacts(scored, pages, store)
     return ExitStatus.SUCCESS
 
@@ -175,7 +209,12 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("max_cities", nargs="?", type=int, default=DEFAULT_CITIES)
     single.add_argument("--webhook", help=f"send the scored leads here, with the secret in ${SECRET_VARIABLE}")
     command("resume", _resume, harvests=True)
-    command("batch", _batch, harvests=True)
+    batch = command("batch", _batch, harvests=True)
+    batch.add_argument("--unstarted", action="store_true", help="leave the jobs in the ledger for resume")
+    command("supervise", _supervise, harvests=True)
+    command("stop", _stop).add_argument("job_ids", nargs="+", type=int)
+    command("deliver", _deliver).add_argument("--webhook", required=True, help=f"its secret is in ${SECRET_VARIABLE}")
+    command("screen", _screen, reads_data=True)
     command("backlog", _backlog, reads_data=True)
     command("clean", _clean)
     files = command("score-files", _score_files)
@@ -184,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     command("prospect", _prospect, reads_data=True)
     refresh = command("refresh", _refresh, reads_data=True)
     refresh.add_argument("--fetch", action="store_true", help="first fetch the websites that have no capture")
+    refresh.add_argument("--max-page-bytes", type=int, default=MAX_PAGE_BYTES, help="give up on longer pages")
     command("publish", _publish)
     command("serve", _serve, reads_data=True)
     command("changes", _changes)

@@ -1,20 +1,32 @@
 """Storing rows by the hash bucket of a key, so that a reader of a few keys skips most of the files.
 
 Buckets are far finer than folders could be. They are a sorted column instead, and Parquet leaves out
-the row groups whose statistics or dictionaries hold none of those asked for.
+the row groups and pages whose statistics or dictionaries hold none of those asked for.
 """
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.core.frames import is_small, will_be_broadcast
-from leadmill.core.keyed import lookup, prefilter
+from leadmill.core.frames import is_small
+from leadmill.core.keyed import having_keys, lookup
 
 BUCKETS = 1 << 24
 
 # Up to this many buckets are handed to the Parquet reader as a filter; more keys become a Bloom filter instead.
 MAX_LISTED_BUCKETS = 10_000
 
+# Parquet skips single pages only for buckets that are tested one by one. Each of those then costs one page of rows.
+MAX_SINGLE_BUCKETS = 512
+ROWS_PER_PAGE = 1000
+
+
+def small_pages() -> dict[str, str]:
+    """Writer options for a table that is read by bucket."""
+    return {"parquet.page.row.count.limit": str(ROWS_PER_PAGE), "parquet.page.size.row.check.min": "10"}
+
 
 def bucket_of(key: str) -> Column:
     """The `bucket` of the key's value."""
@@ -26,20 +38,28 @@ def by_bucket(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("bucket", F.xxhash64(*rows.columns)).sortWithinPartitions("bucket")
 
 
+def _one_by_one(buckets: Sequence[int]) -> str:
+    """A balanced tree of tests, since a long chain would be too deep to plan."""
+    middle = len(buckets) // 2
+    return f"({_one_by_one(buckets[:middle])} OR {_one_by_one(buckets[middle:])})" if middle else f"bucket = {buckets[0]}"
+
+
 class TouchedKeys:
-    """A stored table with the distinct values of one key, for picking their rows out of bucketed tables."""
+    """The distinct values of one key, for picking their rows out of bucketed tables. They are read more than once."""
 
     def __init__(self, keys: DataFrame) -> None:
         self._keys, (self._name,) = keys, keys.columns
-        self._buckets = [row.bucket for row in keys.select(bucket_of(self._name)).take(MAX_LISTED_BUCKETS + 1)]
 
-    def __bool__(self) -> bool:
-        return bool(self._buckets)
+    @cached_property
+    def _buckets(self) -> list[int]:
+        return sorted(row.bucket for row in self._keys.select(bucket_of(self._name)).take(MAX_LISTED_BUCKETS + 1))
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys, without their `bucket`."""
-        if len(self._buckets) <= MAX_LISTED_BUCKETS and not is_small(rows):
-            rows = rows.where(f"bucket IN ({', '.join(map(str, self._buckets or [-1]))})")
-        elif not is_small(rows) and not will_be_broadcast(self._keys):
-            rows = prefilter(rows, self._name, self._keys)
-        return lookup(rows, self._keys, [self._name], "left_semi").select(*rows.columns).drop("bucket")
+        if is_small(rows) or len(self._buckets) > MAX_LISTED_BUCKETS:
+            return having_keys(rows, self._keys).drop("bucket")
+        if not self._buckets:
+            return rows.limit(0).drop("bucket")
+        are_few = len(self._buckets) <= MAX_SINGLE_BUCKETS
+        near = rows.where(_one_by_one(self._buckets) if are_few else f"bucket IN ({', '.join(map(str, self._buckets))})")
+        return lookup(near, self._keys, [self._name], "left_semi").select(*rows.columns).drop("bucket")

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from leadmill.operators.jobs import MAX_CITIES
 
-_COUNTERS = {
+_FIELDS = {
     "city_index": "int",
     "total_cities": "int",
     "business_index": "int",
     "total_businesses": "int",
     "city_leads_count": "int",
     "total_leads": "bigint",
+    "message": "string",
 }
 
 
-def _event(event_type: str, **counters: Column) -> Column:
-    values = (counters.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _COUNTERS.items())
+def _event(event_type: str, **fields: Column) -> Column:
+    values = (fields.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _FIELDS.items())
     return F.struct(F.lit(event_type).alias("event_type"), *values)
 
 
@@ -53,6 +54,20 @@ def end_events(events: DataFrame, ended_jobs: DataFrame) -> DataFrame:
     return _rows(totals, F.lit(MAX_CITIES + 1), F.lit(None), F.array(_event("run_done", total_leads=F.col("total"))))
 
 
+def halt_events(halted: DataFrame) -> DataFrame:
+    """The end of each halted job: 'run_error' if it has an `error`, else the stop request and 'run_cancelled'.
+
+    A job that was struck during a search, given by `city`, `city_rank` and `planned_cities`, starts that first.
+    """
+    failed = F.array(_event("run_error", message=F.col("error")))
+    ending = F.when(F.col("error").isNull(), F.array(_event("stop_requested"), _event("run_cancelled"))).otherwise(failed)
+    if "city" not in halted.columns:
+        return _rows(halted, F.lit(MAX_CITIES + 1), F.lit(None), ending)
+    start = _event("city_start", city_index=F.col("city_rank"), total_cities=F.col("planned_cities"))
+    both = _rows(halted, F.lit(MAX_CITIES + 1), F.col("city"), F.concat(F.array(start), ending))
+    return both.withColumn("city", F.when(F.col("step") == 0, F.col("city")))
+
+
 def in_sequence(events: DataFrame) -> DataFrame:
     """Number each run's events from 1 as `event_seq`. A job's `MAX_CITIES` searches bound this window."""
     in_order = Window.partitionBy("run_id").orderBy("city_rank", "step")

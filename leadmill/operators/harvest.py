@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.core.keyed import first_per_key, lookup, prefilter
-from leadmill.core.scratch import Scratch, materialize
+from leadmill.core.scratch import materialize
 from leadmill.functions.text import or_empty
 from leadmill.operators.ledger import pending_searches
 from leadmill.operators.listings import attach_listings
-from leadmill.operators.searches import SEARCH_URL, explode_links, latest_feeds, parse_searches, plan_searches
+from leadmill.operators.searches import SEARCH_URL, explode_links, latest_feeds, plan_searches
 from leadmill.operators.sites import attach_contacts
 from leadmill.schemas import LEAD_COLUMNS
 
@@ -32,6 +32,10 @@ class Captures:
     listing_pages: DataFrame
     site_pages: DataFrame
 
+    def pages(self, table: str, key: str, wanted: DataFrame) -> DataFrame:
+        """The pages of one table, at least those whose `key` is among the values of `wanted`."""
+        return prefilter(getattr(self, table), key, wanted)
+
 
 @dataclass(frozen=True)
 class HarvestOptions:
@@ -63,7 +67,7 @@ def search_results(
 ) -> DataFrame:
     """The searches of valid jobs with their `links`, null for a failed one. A ledger leaves out finished cities.
 
-    `inspect` is given the search pages that were read, as stored `parse_searches`.
+    `inspect` is given the search pages that were read.
     """
     searches = plan_searches(jobs, captures.city_responses, options.search_url).drop("phrase")
     if options.write_events:
@@ -72,11 +76,10 @@ def search_results(
         searches = pending_searches(searches, ledger).select(*searches.columns)
     if options.share_searches:
         searches = materialize(searches)
-        pages = prefilter(captures.search_pages, "url", searches.select("url"))
+        pages = captures.pages("search_pages", "url", searches.select("url"))
     else:
-        pages = prefilter(captures.search_pages, "job_id", jobs.select("job_id"))
+        pages = captures.pages("search_pages", "job_id", jobs.select("job_id"))
     if inspect:
-        pages = Scratch().materialize(parse_searches(pages), large_values=True)
         inspect(pages)
     if options.share_searches:
         results = lookup(searches, latest_feeds(pages, ["url"]).select("url", "links"), ["url"])
@@ -92,7 +95,7 @@ def visit_listings(results: DataFrame, captures: Captures) -> DataFrame:
     Only those without a page keep their `link`.
     """
     links = explode_links(results.select("job_id", "city_rank", "city", "spin", "scraped_at", "links"))
-    pages = prefilter(captures.listing_pages, "url", links.select("link"))
+    pages = captures.pages("listing_pages", "url", links.select("link"))
     lacking = F.when(F.col("outcome") == "no_page", F.col("link"))
     return materialize(attach_listings(links, pages).withColumn("link", lacking).drop("page_id"))
 
@@ -100,7 +103,7 @@ def visit_listings(results: DataFrame, captures: Captures) -> DataFrame:
 def collect_leads(visits: DataFrame, captures: Captures) -> DataFrame:
     """The first lead of every business name in each run, with the contacts from its website."""
     leads = visits.where(F.col("outcome") == "lead")
-    pages = prefilter(captures.site_pages, "url", leads.select("website"))
+    pages = captures.pages("site_pages", "url", leads.select("website"))
     first = first_per_key(leads, ["business_name", "spin"], HARVEST_ORDER)
     return attach_contacts(first, pages).select(*HARVEST_ORDER, *LEAD_COLUMNS)
 

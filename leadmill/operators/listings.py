@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadmill.core.keyed import first_per_key, lookup
 from leadmill.functions.markup import Tag, attribute_values, first_tag, first_texts, unescape_value
-from leadmill.functions.text import any_of, mentions_any, strip
+from leadmill.functions.text import any_of, mentions_any, or_empty, strip
 from leadmill.schemas import LISTING_COLUMNS
 
 # What the title or heading of a consent wall or sign-in page says, and where such a page is served from.
@@ -79,16 +79,24 @@ def flag_interstitials(listings: DataFrame, phrases: Sequence[str] = INTERSTITIA
     return listings.withColumn("verdict", verdict)
 
 
+def parse_listings(listing_pages: DataFrame, phrases: Sequence[str] = INTERSTITIAL_PHRASES) -> DataFrame:
+    """Every capture with whether it `loaded`, its `outcome` and its fields. The result can stand in for the captures."""
+    if "loaded" in listing_pages.columns:
+        return listing_pages
+    pages = listing_pages.withColumns({"loaded": F.col("html").isNotNull(), "html": or_empty("html")})
+    is_informative = any_of(F.col(name) != "" for name in LISTING_COLUMNS)
+    outcome = F.when(F.col("verdict") != "kept", "interstitial").when(is_informative, "lead").otherwise("empty")
+    capture = ("page_id", "url", "fetched_at", "attempt", "loaded")
+    return flag_interstitials(listing_fields(pages), phrases).select(*capture, outcome.alias("outcome"), *LISTING_COLUMNS)
+
+
 def listing_outcomes(listing_pages: DataFrame, phrases: Sequence[str] = INTERSTITIAL_PHRASES) -> DataFrame:
     """For each `link` that ever loaded, its first successful load and that page's `outcome`.
 
     The outcome is 'interstitial', 'empty' or 'lead', and only a lead has its four fields. Pages are
     read before one is chosen, so no HTML is shuffled.
     """
-    attempts = listing_pages.where(F.col("attempt").between(1, MAX_ATTEMPTS))
-    is_informative = any_of(F.col(name) != "" for name in LISTING_COLUMNS)
-    outcome = F.when(F.col("verdict") != "kept", "interstitial").when(is_informative, "lead").otherwise("empty")
-    judged = flag_interstitials(listing_fields(attempts), phrases).withColumn("outcome", outcome)
+    judged = parse_listings(listing_pages, phrases).where(F.col("loaded") & F.col("attempt").between(1, MAX_ATTEMPTS))
     return first_per_key(judged, ["url"], ["attempt", "page_id"]).select(
         F.col("url").alias("link"),
         "outcome",

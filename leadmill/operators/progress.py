@@ -78,6 +78,13 @@ def run_status(events: DataFrame) -> DataFrame:
     return events.groupBy("run_id").agg(*latest)
 
 
+def run_endings(events: DataFrame) -> DataFrame:
+    """Every run's last `end_event`, null if it has none, with its `status`, its `error` and how far it came."""
+    ends = events.groupBy("run_id").agg(_last("event_type", _is(*END_EVENTS)).alias("end_event"))
+    reached = ("error", "cities_completed", "total_cities", "progress_pct")
+    return ends.join(run_status(events).select("run_id", F.col("state").alias("status"), *reached), "run_id")
+
+
 def status_timeline(events: DataFrame, events_per_block: int = EVENTS_PER_BLOCK) -> DataFrame:
     """The status of its run after every event."""
     fields = _status_fields()
@@ -146,6 +153,11 @@ def _log_lines() -> dict[str, Column]:
     }
 
 
+def logged_types() -> list[str]:
+    """The types of event that give a line of the log."""
+    return list(_log_lines())
+
+
 def tail_log(events: DataFrame, limit: int = LOG_LINES) -> DataFrame:
     """The last lines of every run's log, with `line_no` from 1 at the oldest of them."""
     lines = _log_lines()

@@ -45,13 +45,14 @@ def parse_searches(search_pages: DataFrame) -> DataFrame:
     """
     if "links" in search_pages.columns:
         return search_pages
-    parsed = search_pages.select("page_id", "job_id", "url", "city", "html", computed(links=_feed_links()))
+    capture = ("page_id", "job_id", "url", "fetched_at", "city", "html")
+    parsed = search_pages.select(*capture, computed(links=_feed_links()))
     return parsed.withColumn("html", F.when(F.col("links").isNull(), F.col("html")))
 
 
 def read_feeds(search_pages: DataFrame) -> DataFrame:
     """The captures that have a results feed, even an empty one, with its `links` in place of the HTML."""
-    return parse_searches(search_pages).where(F.col("links").isNotNull()).drop("html")
+    return parse_searches(search_pages).where(F.col("links").isNotNull()).drop("html", "fetched_at")
 
 
 def latest_feeds(search_pages: DataFrame, keys: Sequence[str] = ("job_id", "url")) -> DataFrame:

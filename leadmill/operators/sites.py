@@ -37,9 +37,22 @@ def _first_contacts(blocklist: tuple[str, ...]) -> dict[str, Column]:
     return {"email": contacts.first_email(html, blocklist), "links": contacts.first_social_links(hrefs(html))}
 
 
+def with_contacts(pages: DataFrame, blocklist: Sequence[str] = contacts.EMAIL_BLOCKLIST) -> DataFrame:
+    """Add the first business e-mail in every row's `html` and its first link to each social network, or ''."""
+    return pages.withColumns(_first_contacts(tuple(blocklist))).select("*", "links.*").drop("links")
+
+
+def parse_sites(site_pages: DataFrame, blocklist: Sequence[str] = contacts.EMAIL_BLOCKLIST) -> DataFrame:
+    """Every capture with whether it `loaded`, and its contacts. The result can stand in for the captures."""
+    if "loaded" in site_pages.columns:
+        return site_pages
+    pages = site_pages.select("url", "page_id", "fetched_at", F.col("html").isNotNull().alias("loaded"), "html")
+    return with_contacts(pages, blocklist).drop("html")
+
+
 def site_contacts(site_pages: DataFrame, blocklist: Sequence[str] = contacts.EMAIL_BLOCKLIST) -> DataFrame:
     """Each site's first business e-mail and its first link to each social network, '' if it has none."""
-    return read_latest(site_pages, **_first_contacts(tuple(blocklist))).select("*", "links.*").drop("links")
+    return latest_per_url(parse_sites(site_pages, blocklist).where("loaded").drop("loaded"))
 
 
 def simple_site_contacts(site_pages: DataFrame) -> DataFrame:

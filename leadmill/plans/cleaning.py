@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from leadmill.core.keyed import lookup
 from leadmill.core.scratch import materialize
+from leadmill.functions.text import cleaned
 from leadmill.operators.cleaning import clean_leads, cleaning_summary, rank_by_score
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules
 from leadmill.sources import lead_files
@@ -39,14 +41,44 @@ def clean_and_score(
     raw: DataFrame, store: LeadStore, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES
 ) -> CleaningResult:
     """Publish the cleaned, ranked leads as the next edition of the scored table. Empty input leaves it as it is."""
-    ranked = rank_by_score(clean_leads(raw, order, rules), order)
+    return _publish(raw, rank_by_score(clean_leads(raw, order, rules), order), store)
+
+
+def _publish(raw: DataFrame, ranked: DataFrame, store: LeadStore) -> CleaningResult:
     had_no_input = ranked.isEmpty() and raw.isEmpty()
     return _summarize(raw, ranked if had_no_input else store.scored_leads.overwrite(ranked))
 
 
+def provenance(edition: DataFrame) -> dict:
+    """The state of the `history` and the `rules` that `clean_history` made an edition from; empty for any other."""
+    return edition.schema["id"].metadata
+
+
+def runs_changed_between(old: dict, new: dict, store: LeadStore) -> DataFrame | None:
+    """The cleaned labels in which two editions can differ, given their `provenance`; None if that may be all."""
+    if not old or old["rules"] != new.get("rules"):
+        return None
+    labels = store.raw_leads.rewritten_since(old["history"])
+    return None if labels is None else materialize(labels.select(cleaned("spin").alias("spin")).distinct())
+
+
 def clean_history(store: LeadStore, rules: ScoringRules = DEFAULT_RULES) -> CleaningResult:
-    """`clean_and_score` for the store's own raw history."""
-    return clean_and_score(store.raw_leads.read(), store, ARRIVAL_ORDER, rules)
+    """`clean_and_score` for the store's own raw history.
+
+    Runs are cleaned each for itself. So if the last edition was made here too, only the runs that have been
+    rewritten since are read from the history, and the other leads are just ranked anew.
+    """
+    history = store.raw_leads
+    raw, source = history.read(), {"history": history.next_batch_id(), "rules": repr(rules)}
+    last = store.scored_leads.read() if store.scored_leads.exists() else None
+    runs = None if last is None else runs_changed_between(provenance(last), source, store)
+    if runs is None:
+        scored = clean_leads(raw, ARRIVAL_ORDER, rules)
+    else:
+        entries = lookup(history.manifest().withColumn("run", cleaned("spin")), runs.toDF("run"), ["run"], "left_semi")
+        fresh = clean_leads(history.read_runs(materialize(entries)).drop("owner"), ARRIVAL_ORDER, rules)
+        scored = fresh.unionByName(lookup(last.drop("id"), runs, ["spin"], "left_anti"))
+    return _publish(raw, rank_by_score(scored, ARRIVAL_ORDER).withMetadata("id", source), store)
 
 
 def admit_files(files: DataFrame, store: LeadStore) -> DataFrame:

@@ -1,35 +1,41 @@
 """Handing scored leads to other systems: by webhook, as a list of changes, or as a CSV export."""
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from leadmill.core.keyed import having_keys
 from leadmill.operators.browse import ALL_LEADS, BEST_FIRST, LeadFilter, LeadSort, sort_leads
 from leadmill.operators.payloads import LEADS_PER_PAYLOAD, build_payloads
 from leadmill.operators.runs import lead_changes
+from leadmill.plans.cleaning import provenance, runs_changed_between
+from leadmill.plans.outbox import DeliveryPass, receipts_of
 from leadmill.schemas import EXPORT_HEADERS
 from leadmill.sources.csv_output import write_export
 from leadmill.sources.store import LeadStore
-from leadmill.sources.web import Webhook, post_payloads
+from leadmill.sources.web import Webhook
 
 
 def prepare_payloads(ranked: DataFrame, store: LeadStore, leads_per_payload: int = LEADS_PER_PAYLOAD) -> DataFrame:
-    """Pack the store's scored leads into the table `payloads`. Nothing is sent."""
-    return store.table("payloads", large_values=True).overwrite(build_payloads(ranked, leads_per_payload))
+    """Pack the store's scored leads into the outbox, the table `payloads`. Nothing is sent."""
+    payloads = build_payloads(ranked, leads_per_payload).sortWithinPartitions("chunk_no")
+    return store.table("payloads", large_values=True).overwrite(payloads)
 
 
-def deliver(payloads: DataFrame, store: LeadStore, webhook: Webhook) -> DataFrame:
+def deliver(
+    payloads: DataFrame, store: LeadStore, webhook: Webhook, payloads_per_wave: int | None = None
+) -> DataFrame:
     """Send the stored payloads that have no receipt from this webhook yet, and return its receipts of them all.
 
-    Receipts are stored with a hash of the address as their `destination`, since an address may hold a secret.
+    The best leads go first, and receipts are committed after every wave.
     """
-    table, keys = store.table("receipts"), ["destination", "payload_id"]
-    destination = F.lit(sha256(webhook.url.encode()).hexdigest())
-    addressed = payloads.withColumn("destination", destination)
-    sent = post_payloads(table.lacking(addressed, keys), webhook)
-    receipts = table.append(sent.withColumn("destination", destination))
-    return receipts.join(addressed, keys, "left_semi").select(*sent.columns)
+    attempt = DeliveryPass(payloads, store, webhook)
+    for chunks in attempt.waves(payloads_per_wave):
+        attempt.send(chunks)
+    return receipts_of(payloads, store, webhook)
+
+
+def resume_delivery(store: LeadStore, webhook: Webhook, payloads_per_wave: int | None = None) -> DataFrame:
+    """`deliver` what the outbox holds, such as after a crash. Payloads keep their ids."""
+    return deliver(store.table("payloads").read(), store, webhook, payloads_per_wave)
 
 
 def publish_changes(store: LeadStore, since: int | None = None) -> DataFrame:
@@ -37,12 +43,15 @@ def publish_changes(store: LeadStore, since: int | None = None) -> DataFrame:
 
     They start from the last edition whose changes were published. The first time, that is `since`, or
     else an empty list. Without a new edition, nothing is written and the stored changes are returned.
+    Where the history's manifest shows which runs were replaced in between, only those are compared.
     """
     edition, published = store.scored_leads.latest(), store.lead_changes.latest()
     if published is not None and published == edition:
         return store.lead_changes.read()
     new, since = store.scored_leads.read(), since if published is None else published
     old = new.limit(0) if since is None else store.scored_leads.edition(since).read()
+    if since is not None and (runs := runs_changed_between(provenance(old), provenance(new), store)) is not None:
+        old, new = having_keys(old, runs), having_keys(new, runs)
     return store.lead_changes.edition(edition).overwrite(lead_changes(old, new))
 
 

@@ -77,7 +77,8 @@ def harvest(
     """Harvest the jobs and let their runs replace what the history holds under their labels.
 
     A job stays in the ledger until all its searches have succeeded. Those in `stop_after` halt after
-    their `last_city`. Returns the `load_no` of the harvested leads in `store.raw_leads`.
+    their `last_city`: as cancelled, or as failed if they have an `error`. Pages that an earlier harvest
+    has parsed are not read again. Returns the `load_no` of the harvested leads in `store.raw_leads`.
     """
     load_no = store.raw_leads.next_batch_id()
     accepted = admit_jobs(_as_table(jobs, store), store).withColumn("load_no", F.lit(load_no).cast("bigint"))
@@ -93,13 +94,19 @@ def open_jobs(store: LeadStore) -> DataFrame:
     return store.ledger.read().where(F.col("spin").isNotNull()).select(*JOB_COLUMNS, "pending_cities")
 
 
+def unstarted_jobs(jobs: DataFrame, store: LeadStore) -> DataFrame:
+    """The jobs that the ledger does not know. A batch of these leaves the interrupted ones for `resume`."""
+    return materialize(jobs.join(store.ledger.read().select("job_id").distinct(), "job_id", "left_anti"))
+
+
 def resume(
     jobs: DataFrame, captures: Captures, store: LeadStore, options: HarvestOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Finish the jobs in the ledger: add the leads of their pending cities to their stored runs.
 
-    `jobs` need only describe those that were begun elsewhere. Returns the resumed runs, with `origin`
-    'stored' or 'new'.
+    No stored name is lost, whatever has written the store since, except for old rows that a job
+    stopped before its first wave was about to replace. `jobs` need only describe those that were begun
+    elsewhere. Returns the resumed runs, with `origin` 'stored' or 'new'.
     """
     ledger, own = store.ledger.read(), open_jobs(store).select(*JOB_COLUMNS)
     others = valid_jobs(jobs).join(ledger.select("job_id").subtract(own.select("job_id")), "job_id")

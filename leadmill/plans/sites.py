@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.core.scratch import materialize
+from leadmill.functions.charsets import decoded
 from leadmill.operators.cleaning import rank_by_score
 from leadmill.operators.crawl import missing_sites
 from leadmill.operators.outreach import MESSAGE_TEMPLATE, prospects
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules
-from leadmill.operators.sites import archive_copies, fill_contact_gaps, summarize_pages
+from leadmill.operators.sites import archive_copies, fill_contact_gaps, summarize_pages, with_contacts
 from leadmill.sources.store import LeadStore
 from leadmill.sources.web import Fetcher, fetch_pages, http_get
 
@@ -27,10 +28,20 @@ def prospect_sites(site_pages: DataFrame, store: LeadStore, template: str = MESS
 
 
 def known_pages(site_pages: DataFrame, store: LeadStore) -> DataFrame:
-    """The given captures together with those that `fetch_missing_sites` has added to the store."""
+    """The given captures together with those that have been fetched or ingested into the store."""
     return site_pages.unionByName(store.fetched_pages.read(), allowMissingColumns=True)
 
 
+def ingest_replies(replies: DataFrame, store: LeadStore) -> DataFrame:
+    """Decode raw replies, add them to the store's pages, and return those with their `charset` and contacts.
+
+    A reply is a row of `site_pages` with the bytes of its `body` and its `content_type` in place of `html`.
+    No charset and no byte loses a page, and nothing is shuffled. A reply without a body is a failed capture.
+    """
+    pages = replies.drop("charset", "html").withColumn("page", decoded(F.col("body"), F.col("content_type")))
+    return with_contacts(store.fetched_pages.read_batch(store.fetched_pages.write(pages.select("*", "page.*"))))
+
+
 def fetch_missing_sites(
     leads: DataFrame, site_pages: DataFrame, store: LeadStore, fetcher: Fetcher = http_get, waves: int = 1
 ) -> DataFrame:

@@ -5,6 +5,7 @@ runs or jobs at once, and repeating one changes nothing. So wherever a harvest s
 cities that the ledger lacks leads to the same store as an unbroken one.
 """
 
+import logging
 import math
 from bisect import bisect_left
 from functools import reduce
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadmill.core.frames import input_bytes
 from leadmill.core.keyed import lookup
-from leadmill.core.scratch import Scratch
+from leadmill.core.scratch import Scratch, materialize
 from leadmill.operators import events
 from leadmill.operators.harvest import (
     HARVEST_ORDER,
@@ -31,36 +32,75 @@ from leadmill.operators.jobs import MAX_CITIES
 from leadmill.operators.ledger import finished_cities
 from leadmill.operators.runs import first_in_each_run
 from leadmill.operators.searches import failed_pages
+from leadmill.sources.parsed_pages import RememberedCaptures
 from leadmill.sources.store import LeadStore
 
-# Every wave scans the captures again, so there is one per this many bytes of stored links, and only a few.
+# Every wave looks through the captures for its pages, so there is one per this many bytes of links, and only a few.
 LINK_BYTES_PER_WAVE = 16 << 20
 MAX_WAVES = 6
 
 _SIGHTING = ("job_id", "city_rank", "business_name")
 
+log = logging.getLogger(__name__)
+
 
 def quarantine_pages(search_pages: DataFrame, store: LeadStore) -> DataFrame:
     """Add the search pages without a results feed to `quarantined_pages`, each once, and return that table."""
     return store.table("quarantined_pages", large_values=True).add_new(failed_pages(search_pages), ["page_id"])
 
 
+def _is_due() -> Column:
+    """Whether a search comes before its job's halt, if it has one."""
+    return F.col("last_city").isNull() | (F.col("city_rank") <= F.col("last_city"))
+
+
+def _with_halts(results: DataFrame, halts: list[DataFrame]) -> DataFrame:
+    """Add to every search the `last_city` and `error` of its job's earliest halt, or nulls."""
+    nothing = {"last_city": F.lit(None).cast("bigint"), "error": F.lit(None).cast("string")}
+    if not halts:
+        return results.withColumns(nothing)
+    template = results.select("job_id").withColumns(nothing).limit(0)
+    every = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), halts, template)
+    earliest = every.dropna(subset="last_city").groupBy("job_id").agg(F.min(F.struct(*nothing)).alias("halt"))
+    return results.join(earliest.select("job_id", "halt.*"), "job_id", "left")
+
+
 class WaveHarvest:
     """One attempt at some valid jobs: a fresh start, or a restart from the given ledger.
 
-    A job's `load_no` is that of its first attempt, and older rows of its run are replaced. It is null
-    for a job that was begun elsewhere, whose stored leads all stay.
+    A job's `load_no` is that of its first attempt. Its first wave takes its run over from an earlier owner, whose
+    leads go. Once that load or any later one owns the run, all its stored leads stay. So they do for a job that was
+    begun elsewhere, whose `load_no` is null.
     """
 
     def __init__(
         self, jobs: DataFrame, captures: Captures, store: LeadStore, options: HarvestOptions, ledger: DataFrame | None
     ) -> None:
-        self.jobs, self.captures, self.store, self.options, self.ledger = jobs, captures, store, options, ledger
+        self.jobs, self.store, self.options, self.ledger = jobs, store, options, ledger
+        self.captures = RememberedCaptures(**vars(captures) | {"folder": store.path("parsed_pages")})
         self.runs = jobs.groupBy("spin").agg(F.max("load_no").alias("since"))
         self._load_no = store.raw_leads.next_batch_id()
+        self._requests_seen = store.stop_requests.next_batch_id()
+        self._has_reported = False
 
     def run(self, stop_after: DataFrame | None = None) -> DataFrame:
-        """Harvest, and return the searches that were pending. Jobs in `stop_after` halt after their `last_city`."""
+        """Harvest, and return the searches that were pending.
+
+        Jobs in `stop_after` halt after their `last_city`, as failed if they have an `error`. Stop requests are
+        taken before every wave. If the harvest itself fails or is interrupted, its open runs are told so.
+        """
+        try:
+            return self._harvest([] if stop_after is None else [stop_after])
+        except (Exception, KeyboardInterrupt) as error:
+            if self.options.write_events:
+                self._report_end(error)
+            raise
+
+    def stored_leads(self, runs: DataFrame) -> DataFrame:
+        """What the history holds of some of the `runs`, without the rows that they have yet to replace."""
+        return self.store.raw_leads.read_runs(self._standing(runs)).drop("owner")
+
+    def _harvest(self, halts: list[DataFrame]) -> DataFrame:
         if self.ledger is None:
             self.store.ledger.upsert(self.jobs)
             if self.options.write_events:
@@ -68,26 +108,46 @@ class WaveHarvest:
         results = search_results(
             self.jobs, self.captures, self.options, self.ledger, lambda pages: quarantine_pages(pages, self.store)
         )
-        is_due = F.lit(True)
-        if stop_after is not None:
-            results = results.join(stop_after.select("job_id", "last_city"), "job_id", "left")
-            is_due = F.col("last_city").isNull() | (F.col("city_rank") <= F.col("last_city"))
         reporter = _Reporter(self, results) if self.options.write_events else None
 
         for done, last in pairwise([0, *self._wave_ends(results)]):
-            wave = results.where(is_due & F.col("city_rank").between(done + 1, last))
+            halts += self._new_stop_requests(done)
+            searches = _with_halts(results, halts)
+            wave = searches.where(_is_due() & F.col("city_rank").between(done + 1, last))
             visits = visit_listings(wave, self.captures)
             self._store_leads(collect_leads(visits, self.captures), wave if done else None)
-            is_handled = is_due & (F.col("city_rank") <= last)
+            is_handled = _is_due() & (F.col("city_rank") <= last)
             if reporter:
-                reporter.report(visits, is_handled)
-            self._store_ledger(results, is_handled & F.col("links").isNotNull())
+                reporter.report(searches, visits, is_handled)
+                self._has_reported = True
+            self._store_ledger(searches, is_handled & F.col("links").isNotNull())
         return results
 
-    def stored_leads(self, runs: DataFrame) -> DataFrame:
-        """What the history holds of some of the `runs`, without the rows that they replace."""
-        stored = lookup(self.store.raw_leads.read(), runs, ["spin"], "inner")
-        return stored.where(F.col("since").isNull() | (F.col("load_no") >= F.col("since"))).drop("since")
+    def _new_stop_requests(self, last_city: int) -> list[DataFrame]:
+        first, self._requests_seen = self._requests_seen, self.store.stop_requests.next_batch_id()
+        if first == self._requests_seen:
+            return []
+        asked = self.store.stop_requests.read().where(F.col("request_no") >= first)
+        return [asked.select("job_id", F.lit(last_city).alias("last_city"))]
+
+    def _report_end(self, error: BaseException) -> None:
+        """End the runs that this attempt leaves open. A failure to do so must not hide the first one."""
+        message = None if isinstance(error, KeyboardInterrupt) else str(error) or type(error).__name__
+        try:
+            stored, jobs = self.store.run_events.read(), self.jobs.select(F.col("job_id").alias("run_id"))
+            if self._has_reported:
+                jobs = jobs.join(stored.where(F.col("city_rank") > MAX_CITIES), "run_id", "left_anti")
+            halted = jobs.select(F.col("run_id").alias("job_id"), F.lit(message).cast("string").alias("error"))
+            ends = events.halt_events(halted)
+            so_far = lookup(stored.where(F.col("city_rank") <= MAX_CITIES), jobs, ["run_id"], "left_semi")
+            self.store.run_events.upsert(events.in_sequence(so_far.select(*ends.columns).union(ends)))
+        except Exception:
+            log.exception("the end of the runs could not be recorded")
+
+    def _standing(self, runs: DataFrame) -> DataFrame:
+        """The manifest of those of the `runs` that no earlier load than their jobs' owns."""
+        entries = lookup(self.store.raw_leads.manifest(), runs, ["spin"], "inner")
+        return materialize(entries.where(F.coalesce(F.col("owner") >= F.col("since"), F.lit(True))))
 
     def _wave_ends(self, results: DataFrame) -> list[int]:
         """The last city rank of each wave, such that the waves have about equally many searches."""
@@ -105,10 +165,16 @@ class WaveHarvest:
             self.store.replace_runs(leads, clear=self.jobs)
             return
         runs = self.runs if later_wave is None else self.runs.join(later_wave.select("spin").distinct(), "spin")
-        new = lookup(leads, runs, ["spin"]).withColumn("load_no", F.coalesce("since", F.lit(self._load_no)))
-        both = self.stored_leads(runs).unionByName(new.drop("since"), allowMissingColumns=True)
-        # Imported and delivered leads beat harvested ones, among which the place in the harvest decides.
-        order = [F.when(F.col("seq").isNotNull(), F.col("load_no")).asc_nulls_last(), "seq", *HARVEST_ORDER, "load_no"]
+        standing = self._standing(runs)
+        owned = runs.join(standing.groupBy("spin").agg(F.max("owner").alias("owner")), "spin", "left")
+        owner = F.coalesce(F.greatest("since", "owner"), F.lit(self._load_no))
+        load_no = F.when(F.col("load_no").isNull(), self._load_no).otherwise(owner)
+        claims = self.jobs.join(owned, "spin").select("job_id", load_no.alias("load_no"), owner.alias("owner"))
+        new = lookup(leads, claims, ["job_id"])
+        both = self.store.raw_leads.read_runs(standing).unionByName(new, allowMissingColumns=True)
+        # Leads that were imported, delivered or carried over by a batch beat the others, among which the place decides.
+        is_settled = F.col("seq").isNotNull() | (F.col("load_no") < F.col("owner"))
+        order = [F.when(is_settled, F.col("load_no")).asc_nulls_last(), "seq", *HARVEST_ORDER, "load_no"]
         self.store.replace_runs(first_in_each_run(both, order), clear=runs)
 
     def _store_ledger(self, results: DataFrame, is_finished: Column) -> None:
@@ -126,7 +192,7 @@ class _Reporter:
     """Writes the events of a harvest's runs anew after each wave. Cities of earlier attempts keep theirs."""
 
     def __init__(self, harvest: WaveHarvest, results: DataFrame) -> None:
-        self._store, self._jobs, self._results = harvest.store, harvest.jobs, results
+        self._store, self._jobs = harvest.store, harvest.jobs
         self._sizes = run_sizes(self._store.raw_leads.read())
 
         def of_other_cities(rows: DataFrame) -> DataFrame:
@@ -141,11 +207,14 @@ class _Reporter:
         if harvest.ledger is not None:
             self._sightings.append(of_other_cities(harvest.stored_leads(harvest.runs)).select(*_SIGHTING))
 
-    def report(self, visits: DataFrame, is_handled: Column) -> None:
+    def report(self, searches: DataFrame, visits: DataFrame, is_handled: Column) -> None:
         """Store the events of all searches handled so far, given the visits of the latest wave."""
         self._sightings.append(visits.where(F.col("outcome") == "lead").select(*_SIGHTING))
-        yields = search_yields(self._results.where(is_handled), reduce(DataFrame.union, self._sightings), self._sizes)
+        yields = search_yields(searches.where(is_handled), reduce(DataFrame.union, self._sightings), self._sizes)
+        following = F.struct("city_rank", "city", "planned_cities", "error", _is_due().alias("is_due"))
+        waiting = searches.where(~is_handled).groupBy("job_id").agg(F.min(following).alias("following"))
+        halted = waiting.select("job_id", "following.*").where("NOT is_due")
         with Scratch() as scratch:
             so_far = scratch.materialize(self._earlier.union(events.city_events(yields)))
-            ended = self._jobs.select("job_id").join(self._results.where(~is_handled), "job_id", "left_anti")
-            self._store.run_events.upsert(events.in_sequence(so_far.union(events.end_events(so_far, ended))))
+            ends = events.end_events(so_far, self._jobs.select("job_id").join(waiting, "job_id", "left_anti"))
+            self._store.run_events.upsert(events.in_sequence(so_far.union(ends).union(events.halt_events(halted))))

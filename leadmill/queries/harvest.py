@@ -7,7 +7,7 @@ from leadmill.operators import harvest
 from leadmill.operators.jobs import valid_jobs
 from leadmill.operators.searches import QUICK_MODE_LINKS
 from leadmill.plans import harvest as harvest_plans
-from leadmill.plans.cleaning import clean_history
+from leadmill.plans.cleaning import clean_and_score, clean_history
 from leadmill.plans.history import import_history, import_ledger, replace_runs
 from leadmill.schemas import LEAD_COLUMNS, SCORED_COLUMNS
 from leadmill.sources.inputs import read_captures, read_table, read_tables
@@ -103,6 +103,20 @@ def batch_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_history(store).leads.select("id", origin.alias("origin"), *SCORED_COLUMNS)
 
 
+def resume_after_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of one store after a batch has run the new jobs, and the interrupted ones have then been resumed."""
+    jobs, raw, ledger = read_tables(spark, data_dir, "scrape_jobs", "raw_leads", "city_ledger")
+    captures, store = read_captures(spark, data_dir), LeadStore.in_scratch(spark)
+    imported = import_history(raw, store)
+    import_ledger(ledger, store)
+    listed = store.lead_list() if clean_and_score(raw, store).has_input else None
+    batch = harvest_plans.run_batch(harvest_plans.unstarted_jobs(jobs, store), captures, listed, store).load_no
+    harvest_plans.resume(jobs, captures, store)
+    load_no = F.col("load_no")
+    origin = F.when(load_no < 0, "scored").when(load_no == imported, "history").when(load_no == batch, "batch")
+    return store.raw_leads.read().select(origin.otherwise("resumed").alias("origin"), *LEAD_COLUMNS).fillna("")
+
+
 def harvest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each job loses leads: failed searches, unloaded listings, consent walls, empty pages, duplicates."""
     jobs = valid_jobs(read_table(spark, data_dir, "scrape_jobs"))

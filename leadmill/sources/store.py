@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadmill.core.scratch import scratch_folder
 from leadmill.schemas import INPUT_TABLES, TEXT_COLUMNS, text_schema
+from leadmill.sources.run_table import RunTable
 from leadmill.sources.tables import BatchedTable, Editions, KeyedTable, ParquetTable
 
 # The order in which raw leads arrived: by load, and within one by `seq` or, if harvested, by place.
@@ -20,6 +21,7 @@ _LEDGER = (
     "spin STRING, scraped_at STRING, load_no BIGINT, pending_cities BIGINT"
 )
 _RUN_EVENTS = f"{INPUT_TABLES['run_events']}, city_rank INT, step INT"
+_FETCHED_PAGES = f"{INPUT_TABLES['site_pages']}, charset STRING, failure STRING"
 
 
 class LeadStore:
@@ -27,10 +29,11 @@ class LeadStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, str(root).rstrip("/")
-        self.raw_leads = KeyedTable(spark, self.path("raw_leads"), _RAW_LEADS, key="spin")
+        self.raw_leads = RunTable(spark, self.path("raw_leads"), _RAW_LEADS)
         self.ledger = KeyedTable(spark, self.path("ledger"), _LEDGER, key="job_id")
         self.run_events = KeyedTable(spark, self.path("run_events"), _RUN_EVENTS, key="run_id")
-        self.fetched_pages = BatchedTable(spark, self.path("fetched_pages"), INPUT_TABLES["site_pages"])
+        self.stop_requests = BatchedTable(spark, self.path("stop_requests"), "job_id BIGINT, request_no BIGINT")
+        self.fetched_pages = BatchedTable(spark, self.path("fetched_pages"), _FETCHED_PAGES)
         self.scored_leads = Editions(spark, self.path("scored_leads"))
         self.saved_list = Editions(spark, self.path("saved_list"))
         self.lead_changes = Editions(spark, self.path("lead_changes"))
@@ -55,11 +58,11 @@ class LeadStore:
     def replace_runs(self, leads: DataFrame, clear: DataFrame | None = None) -> int:
         """Store raw leads in place of the old rows of their runs, and of the runs in `clear`.
 
-        Returns the `load_no` given to leads that had none. Runs are replaced by label, but are not
-        folders of their own: most are tiny and one may be huge. Sorting each file by label instead
-        lets a reader of one run skip the others by their Parquet statistics.
+        Returns the load's number, which leads get as `load_no` and `owner` unless they have one. Runs are
+        replaced by label, but are not folders of their own: most are tiny and one may be huge. Sorting each
+        file by label instead lets a reader of one run skip the others by their Parquet statistics.
         """
         load_no = self.raw_leads.next_batch_id()
-        known = F.col("load_no") if "load_no" in leads.columns else F.lit(None)
-        loaded = leads.withColumn("load_no", F.coalesce(known, F.lit(load_no))).sortWithinPartitions("spin")
-        return self.raw_leads.upsert(loaded, clear, load_no)
+        known = {name: F.col(name) if name in leads.columns else F.lit(None) for name in ("load_no", "owner")}
+        loaded = leads.withColumns({name: F.coalesce(value, F.lit(load_no)) for name, value in known.items()})
+        return self.raw_leads.upsert(loaded.sortWithinPartitions("spin"), clear, load_no)

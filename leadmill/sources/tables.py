@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadmill.core.buckets import TouchedKeys, bucket_of, by_bucket
+from leadmill.core.buckets import TouchedKeys, bucket_of, by_bucket, small_pages
 from leadmill.core.filesystem import MARK_SUCCESS, SMALL_ROW_GROUPS, exists, is_finished, matching_children
 from leadmill.core.frames import empty_frame, is_small
 from leadmill.core.keyed import lookup
@@ -42,6 +42,10 @@ class ParquetTable:
         """The table as it is now. Giving the schema saves looking it up."""
         return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(self.path)
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """All that has been appended so far, which may be nothing."""
+        return self.read(StructType.fromDDL(schema)) if exists(self.spark, self.path) else empty_frame(self.spark, schema)
+
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return it as stored."""
         rows.write.options(**self._options).mode("overwrite").parquet(self.path)
@@ -168,8 +172,8 @@ class BatchedTable:
         rows = template.unionByName(rows, allowMissingColumns=True).select(*template.columns)
         if self._bucket_by:
             rows = rows.withColumn("bucket", bucket_of(self._bucket_by))
-            rows = rows.sortWithinPartitions("bucket") if span.first == span.last else by_bucket(rows)
-        options = MARK_SUCCESS | (SMALL_ROW_GROUPS if self._bucket_by else {})
+            rows = rows.sortWithinPartitions("bucket") if span.first == span.last and is_small(rows) else by_bucket(rows)
+        options = MARK_SUCCESS | (SMALL_ROW_GROUPS | small_pages() if self._bucket_by else {})
         rows.write.options(**options).mode("overwrite").parquet(self._folder(span))
 
     def _merge_folders(self, spans: Sequence[Span]) -> Span:
@@ -181,6 +185,10 @@ class BatchedTable:
         """The number that the next batch will get."""
         return max((span.last for span in self._live()), default=-1) + 1
 
+    def is_empty(self, before: float = math.inf) -> bool:
+        """Whether no batch has been completed, or none `before` the given one."""
+        return not self._live(before)
+
     def write(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Store rows as a batch; columns they lack are null. Writing the last number again replaces that batch."""
         batch_id = self.next_batch_id() if batch_id is None else batch_id

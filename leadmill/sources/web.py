@@ -5,15 +5,23 @@ the stored rows; `plans.delivery` and `plans.sites` do. A task that Spark runs a
 calls. A failed call is recorded, never raised or retried.
 """
 
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cache
+from http.client import HTTPResponse
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+from leadmill.functions.charsets import decode_reply
+
+# Tasks carry the code that they run, so only the standard clients need the library on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # (url, body, headers, timeout in seconds) -> HTTP status. A timeout is raised as TimeoutError.
 Sender = Callable[[str, str, Mapping[str, str], float], int]
@@ -25,11 +33,20 @@ WEBHOOK_TIMEOUT = 30
 FETCH_TIMEOUT = 15
 FETCHES_PER_TASK = 16
 
-# A longer response, such as an endless stream, counts as a failed request.
-MAX_RESPONSE_BYTES = 32 << 20
+# By default a fetch gives up on a page of more than this, such as an endless stream.
+MAX_PAGE_BYTES = 32 << 20
+
+RECEIPT_SCHEMA = "chunk_no BIGINT, payload_id STRING, total_leads BIGINT, status INT, outcome STRING"
 
 _PAYLOAD_FACTS = ["chunk_no", "payload_id", "total_leads"]
-_RECEIPT = "chunk_no BIGINT, payload_id STRING, total_leads BIGINT, status INT, outcome STRING"
+
+
+class PageTooLong(ValueError):
+    """A page that was answered with `status`, but was not read to its end."""
+
+    def __init__(self, status: int, max_bytes: int) -> None:
+        super().__init__(f"the page is longer than {max_bytes} bytes")
+        self.status = status
 
 
 class _RefuseRedirects(urllib.request.HTTPRedirectHandler):
@@ -44,37 +61,44 @@ def _opener(method: str) -> urllib.request.OpenerDirector:
     return urllib.request.build_opener(*([_RefuseRedirects] if method == "POST" else []))
 
 
-def _exchange(request: urllib.request.Request, timeout: float) -> tuple[int, str]:
+def _answer(opener: urllib.request.OpenerDirector, request: urllib.request.Request, timeout: float) -> HTTPResponse:
     if request.type not in ("http", "https"):
         raise ValueError(f"not a web address: {request.full_url}")
     try:
-        response = _opener(request.get_method()).open(request, timeout=timeout)
+        return opener.open(request, timeout=timeout)
     except urllib.error.HTTPError as error_page:
-        response = error_page
+        return error_page
     except urllib.error.URLError as error:
         if isinstance(error.reason, TimeoutError):
             raise error.reason from None
         raise
-    with response:
-        body = response.read(MAX_RESPONSE_BYTES + 1)
-        if len(body) > MAX_RESPONSE_BYTES:
-            raise ValueError(f"the response from {request.full_url} is too long")
-        return response.status, body.decode(response.headers.get_content_charset("utf-8"), "replace")
+
+
+def post_with(
+    opener: urllib.request.OpenerDirector, url: str, body: str, headers: Mapping[str, str], timeout: float
+) -> int:
+    """A `Sender`, once it is given an opener, such as one for a proxy. The body of the answer is never read."""
+    with _answer(opener, urllib.request.Request(url, body.encode(), dict(headers), method="POST"), timeout) as response:
+        return response.status
 
 
 def http_post(url: str, body: str, headers: Mapping[str, str], timeout: float) -> int:
     """A `Sender` that uses the standard library."""
-    return _exchange(urllib.request.Request(url, body.encode(), dict(headers), method="POST"), timeout)[0]
+    return post_with(_opener("POST"), url, body, headers, timeout)
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str]:
-    """A `Fetcher` that uses the standard library. Error pages are returned like any other."""
-    return _exchange(urllib.request.Request(url, headers={"User-Agent": "leadmill"}), timeout)
+def http_get(url: str, timeout: float, max_bytes: int = MAX_PAGE_BYTES) -> tuple[int, str]:
+    """A `Fetcher` that uses the standard library and `decode_reply`. Error pages are returned like any other."""
+    with _answer(_opener("GET"), urllib.request.Request(url, headers={"User-Agent": "leadmill"}), timeout) as response:
+        body = response.read(max_bytes + 1)
+        if len(body) > max_bytes:
+            raise PageTooLong(response.status, max_bytes)
+        return response.status, decode_reply(body, response.headers.get("Content-Type"))[1]
 
 
 @dataclass(frozen=True)
 class Webhook:
-    """Where payloads go. `connections` limits how many are in flight at once; by default each task sends one."""
+    """Where payloads go. `connections` limits how many are in flight at once; by default each core sends one."""
 
     url: str
     secret: str | None = field(default=None, repr=False)
@@ -82,6 +106,10 @@ class Webhook:
     timeout: float = WEBHOOK_TIMEOUT
     connections: int | None = None
 
+    def connections_on(self, spark: SparkSession) -> int:
+        """How many tasks send side by side."""
+        return self.connections or spark.sparkContext.defaultParallelism
+
     def headers(self) -> dict[str, str]:
         """The headers that all requests share."""
         return {"Content-Type": "application/json"} | ({"X-Webhook-Secret": self.secret} if self.secret else {})
@@ -109,26 +137,26 @@ def post_payloads(payloads: DataFrame, webhook: Webhook) -> DataFrame:
             answers = list(map(post, batch["chunk_no"], batch["payload_id"], batch["payload"]))
             yield batch[_PAYLOAD_FACTS].join(pd.DataFrame(answers, batch.index, ["status", "outcome"], dtype=object))
 
-    outgoing = payloads.select(*_PAYLOAD_FACTS, "payload")
-    if webhook.connections is not None:
-        outgoing = outgoing.repartition(webhook.connections, "chunk_no")
-    return outgoing.mapInPandas(post_all, _RECEIPT)
+    connections = webhook.connections_on(payloads.sparkSession)
+    outgoing = payloads.select(*_PAYLOAD_FACTS, "payload").repartition(connections, "chunk_no")
+    return outgoing.mapInPandas(post_all, RECEIPT_SCHEMA)
 
 
 def fetch_pages(
     urls: DataFrame, fetcher: Fetcher = http_get, timeout: float = FETCH_TIMEOUT, per_task: int = FETCHES_PER_TASK
 ) -> DataFrame:
-    """Add the `status` and `html` behind every row's `url`; both are null if the fetch failed.
+    """Add the `status` and `html` behind every row's `url`, or else the `failure` that says why there is no page.
 
+    After a failure the status is null too, unless the page was merely too long.
     Fetching is mostly waiting, so every task keeps `per_task` requests open at once.
     """
 
-    def fetch(url: str) -> tuple[int | None, str | None]:
+    def fetch(url: str) -> tuple[int | None, str | None, str | None]:
         try:
             status, html = fetcher(url, timeout)
-            return int(status), html
-        except Exception:
-            return None, None
+            return int(status), html, None
+        except Exception as error:
+            return error.status if isinstance(error, PageTooLong) else None, None, ascii(error)
 
     def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Pages are far larger than their addresses, so they are handed back a few hundred at a time.
@@ -140,7 +168,7 @@ def fetch_pages(
                 shares = pool.map(lambda urls: {url: fetch(url) for url in urls}, [waiting] * per_task)
                 pages = {url: page for share in shares for url, page in share.items()}
                 answers = [pages[url] for url in rows["url"]]
-                yield rows.join(pd.DataFrame(answers, rows.index, ["status", "html"], dtype=object))
+                yield rows.join(pd.DataFrame(answers, rows.index, ["status", "html", "failure"], dtype=object))
 
     spread = urls.repartition(urls.sparkSession.sparkContext.defaultParallelism, "url")
-    return spread.mapInPandas(fetch_all, f"{urls.schema.toDDL()}, status INT, html STRING")
+    return spread.mapInPandas(fetch_all, f"{urls.schema.toDDL()}, status INT, html STRING, failure STRING")

@@ -33,7 +33,13 @@ def test_from_a_typed_in_job_to_an_export(run, store, awkward_dir, tmp_path, cap
 
 @pytest.mark.parametrize(
     ("command", "table"),
-    [("batch", "job_report"), ("prospect", "prospects"), ("backlog", "backlog"), ("serve", "served_pages")],
+    [
+        ("batch", "job_report"),
+        ("prospect", "prospects"),
+        ("backlog", "backlog"),
+        ("serve", "served_pages"),
+        ("screen", "screened_leads"),
+    ],
 )
 def test_a_command_fills_its_table(run, store, awkward_dir, command, table):
     assert run(command, "--data", awkward_dir) == 0
@@ -44,6 +50,8 @@ def test_exit_statuses(run, empty_dir, tmp_path):
     assert run("clean") == 3
     assert run("resume", "--data", empty_dir) == 3
     assert run("publish") == 3
+    assert run("deliver", "--webhook", "https://hooks.test/") == 3
+    assert run("stop", 1, 2) == 0
     assert run("score-files", tmp_path / "nowhere", tmp_path / "out") == 3
     assert run("harvest", "gym", "--data", empty_dir) == 1
     assert run("export", tmp_path / "out", "--min-score", 101) == 1

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from leadmill.operators.harvest import HarvestOptions, harvest_leads
 from leadmill.operators.jobs import JobRequest, job_table, valid_jobs, validate_jobs
 from leadmill.operators.progress import run_history, tail_log
-from leadmill.plans import harvest, history
-from leadmill.plans.cleaning import clean_history
+from leadmill.plans import cleaning, harvest, history
+from leadmill.plans.cleaning import clean_and_score, clean_history
 from leadmill.plans.delivery import publish_changes
 from leadmill.plans.harvest import ExitStatus
 from leadmill.plans.waves import quarantine_pages
 from leadmill.sources.inputs import read_captures, read_table
-from leadmill.sources.store import LeadStore
+from leadmill.sources.store import ARRIVAL_ORDER, LeadStore
 from leadmill.sources.web import Webhook
 from leadmill.streaming.feeds import watch_folder
 from leadmill.streaming.monitors import RunProgress
-from tests.awkward import GYM_RUN, feed, lead, numbered, search_page
+from tests.awkward import GYM_RUN, feed, lead, listing, listing_page, numbered, search_page
 from tests.support import frame, rows
 
 ODD_NAME = "Café &lt; ★–🏠&nosuch;"
@@ -185,6 +185,52 @@ def test_cleaning_after_a_batch_keeps_the_saved_leads(spark, awkward_dir, jobs,
     assert store.lead_changes.latest() == 2
 
 
+def test_no_order_of_harvest_batch_and_resume_loses_a_name(spark, jobs, captures, store):
+    load(spark, store, lead("Other Run"), lead("No Run", None))
+    commands = {
+        "h": lambda: harvest.harvest(jobs, captures, store),
+        "b": lambda: harvest.run_batch(jobs, captures, clean_history(store) and store.lead_list(), store),
+        "r": lambda: harvest.resume(jobs, captures, store),
+    }
+    stored = set()
+    # Each of the six orders is three consecutive commands of these.
+    for command in "hbrhbhrbh":
+        commands[command]()
+        before, stored = stored, set(rows(store.raw_leads.read(), "business_name", "spin", "load_no"))
+        assert {name for name, *_ in stored} == {"", ODD_NAME, "Iron Gym", "Only - Title", "Other Run", "No Run"}
+        assert command != "r" or before <= stored
+
+
+def test_cleaning_and_changes_read_only_the_replaced_runs(spark, store, monkeypatch):
+    load(spark, store, lead("A", "R1"), lead("B", "R2", phone="1"), lead("C", "R3"), lead("N", None))
+    load(spark, store, lead("Rival", " R2 ", phone="1"))
+    assert rows(clean_history(store).leads, "business_name") == ["A", "B", "C", "N"]
+    store.replace_runs(frame(spark, "raw_leads", [lead("B", "R2", seq=1)]), frame(spark, "spin STRING", [{"spin": "R3"}]))
+    owners = [(None, 0, 1), (" R2 ", 1, 1), ("R1", 0, 1), ("R2", 2, 1)]
+    assert rows(store.raw_leads.manifest(), "spin", "owner", "leads") == owners
+
+    clean_leads, read = cleaning.clean_leads, []
+    with monkeypatch.context() as patch:
+        patch.setattr(cleaning, "clean_leads", lambda raw, *rest: read.extend(raw.inputFiles()) or clean_leads(raw, *rest))
+        updated = clean_history(store).leads
+    assert read and not any("batch-00000000" in file for file in read)
+    assert rows(updated) == rows(clean_and_score(store.raw_leads.read(), LeadStore.in_scratch(spark), ARRIVAL_ORDER).leads)
+    changes = [("added", "Rival"), ("changed", "B"), ("removed", "C")]
+    assert rows(publish_changes(store, since=0), "change", "business_name") == changes
+
+
+def test_a_later_harvest_reads_only_the_html_that_is_new(spark, jobs, captures, store):
+    harvest.harvest(jobs, captures, store)
+    tables = ("search_pages", "listing_pages", "site_pages")
+    wiped = {table: getattr(captures, table).withColumn("html", F.lit("")) for table in tables}
+    found_late = frame(spark, "listing_pages", [listing_page("lost", listing("Found")) | {"page_id": 500}])
+    wiped["listing_pages"] = wiped["listing_pages"].unionByName(found_late)
+    before = rows(store.raw_leads.read().drop("load_no"))
+    harvest.harvest(jobs, replace(captures, **wiped), store)
+    assert rows(store.raw_leads.read().where("business_name != 'Found'").drop("load_no")) == before
+    assert "Found" in names(store, GYM_RUN)
+
+
 def test_importing_twice_changes_nothing(spark, store):
     for _ in range(2):
         load(spark, store, lead("In A Run"), lead("No Run", None))

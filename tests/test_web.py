@@ -11,14 +11,17 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from leadmill.functions.charsets import decode_reply
 from leadmill.operators.payloads import build_payloads
 from leadmill.plans import delivery, sites
 from leadmill.plans.cleaning import clean_and_score
+from leadmill.plans.outbox import DeliveryPass
 from leadmill.queries.cleaning import build_webhook_payloads
 from leadmill.queries.cleaning_sql import CLEAN_AND_SCORE
 from leadmill.schemas import SCORED_HEADERS
 from leadmill.sources.inputs import read_table
-from leadmill.sources.web import Webhook, http_get, http_post
+from leadmill.sources.store import LeadStore
+from leadmill.sources.web import PageTooLong, Webhook, fetch_pages, http_get, http_post
 from tests.awkward import lead, numbered, site_page
 from tests.support import frame, rows, run_sql
 
@@ -97,6 +100,57 @@ def test_a_second_webhook_gets_the_payloads_too(scored, store):
         assert rows(delivery.deliver(payloads, store, webhook), "status") == [status]
 
 
+def test_a_restart_sends_only_what_has_no_receipt(spark, scored, store, calls, monkeypatch):
+    note, noted = calls
+    webhook = Webhook("https://hooks.test/", sender=lambda url, body, headers, _: note(headers["X-Chunk-No"]) and 200)
+    send = DeliveryPass.send
+
+    def send_or_crash(attempt, chunks):
+        if chunks.start >= 4:
+            raise InterruptedError
+        send(attempt, chunks)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DeliveryPass, "send", send_or_crash)
+        delivery.deliver(delivery.prepare_payloads(scored.where("id < 6"), store, 1), store, webhook, 2)
+    assert len(noted()) == 4
+    for _ in range(2):
+        receipts = delivery.resume_delivery(LeadStore(spark, store.root), webhook)
+        assert rows(receipts, "chunk_no", "pass_no") == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2)]
+    assert sorted(noted()) == [[str(chunk_no)] for chunk_no in range(6)]
+
+
+@pytest.mark.parametrize(
+    ("body", "content_type", "expected"),
+    [
+        (b"\x80", 'text/html;CHARSET = "Windows-1252"; x=y', ("windows-1252", "€")),
+        (b"\xc3\xa9\xff", "text/html; charset=utf8mb4", ("utf-8", "é\ufffd")),
+        (b"", "text/html; charset=utf8mb4", ("utf-8", "")),
+        (b"\xe9", "text/html; charset=", ("iso-8859-1", "é")),
+        (b"\xe9", None, ("iso-8859-1", "é")),
+        (b"abcd", "text/html; charset=base64", ("utf-8", "abcd")),
+        (rb"\ud800", "text/html; charset=unicode_escape", ("utf-8", r"\ud800")),
+    ],
+)
+def test_no_charset_and_no_byte_loses_a_page(body, content_type, expected):
+    assert decode_reply(body, content_type) == expected
+
+
+def test_ingested_replies_become_known_pages(spark, store):
+    replies = [(1, "https://a.test", "hi@a.test".encode("utf-16le"), "text/html; charset=UTF-16LE"), (2, "b", None, None)]
+    replies = spark.createDataFrame(replies, "page_id BIGINT, url STRING, body BINARY, content_type STRING")
+    assert rows(sites.ingest_replies(replies, store), "charset", "email") == [(None, ""), ("utf-16le", "hi@a.test")]
+    assert rows(sites.known_pages(frame(spark, "site_pages", []), store), "html") == [None, "hi@a.test"]
+
+
+def test_a_page_that_is_too_long_keeps_its_status_and_says_so(spark):
+    def fetcher(url, timeout):
+        raise PageTooLong(200, 5)
+
+    ((_, status, html, failure),) = rows(fetch_pages(frame(spark, "url STRING", [{"url": "https://a.test"}]), fetcher))
+    assert (status, html) == (200, None) and "longer than 5 bytes" in failure
+
+
 def test_sites_are_fetched_once_and_a_restart_skips_those_that_loaded(spark, store, calls):
     note, noted = calls
 
@@ -151,7 +205,8 @@ def test_the_standard_clients(monkeypatch):
         if request.host == "slow.test":
             raise urllib.error.URLError(TimeoutError())
         status = {"gone.test": 404, "moved.test": 302}.get(request.host, 201 if request.data else 200)
-        headers = email.message_from_string("Location: https://up.test/\nContent-Type: text/html; charset=latin-1")
+        charset = "utf8mb4" if request.host == "odd.test" else "latin-1"
+        headers = email.message_from_string(f"Location: https://up.test/\nContent-Type: text/html; charset={charset}")
         body = io.BytesIO(f"é {request.host}".encode("latin-1"))
         response = urllib.response.addinfourl(body, headers, request.full_url, status)
         response.msg = "made up"
@@ -163,6 +218,10 @@ def test_the_standard_clients(monkeypatch):
     assert http_get("https://gone.test/", 1) == (404, "é gone.test")
     assert http_post("https://up.test/", "{}", {}, 1) == 201
     assert http_post("https://moved.test/", "{}", {}, 1) == 302
+    assert http_get("https://odd.test/", 1) == (200, "\ufffd odd.test")
+    assert http_post("https://odd.test/", "{}", {}, 1) == 201
+    with pytest.raises(PageTooLong):
+        http_get("https://up.test/", 1, max_bytes=5)
     with pytest.raises(TimeoutError):
         http_post("https://slow.test/", "{}", {}, 1)
     with pytest.raises(ValueError, match="not a web address"):
