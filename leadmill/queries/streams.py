@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.core.scratch import scratch_folder
 from leadmill.schemas import LEAD_COLUMNS
-from leadmill.sources.inputs import read_table
+from leadmill.sources.inputs import read_table, read_tables
 from leadmill.streaming.background import BackgroundRuns
 from leadmill.streaming.feeds import replay
+from leadmill.streaming.harvest import LiveHarvest, parsed_captures
 from leadmill.streaming.leads import LeadIngest, Rescoring
 from leadmill.streaming.monitors import LiveStats, RunMonitor, RunProgress, SiteContacts
 
@@ -19,6 +20,13 @@ _MONITOR_COLUMNS = """
 """.split()
 
 
+def stream_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the raw leads current while captures of searches, listings and websites arrive, parsing each page once."""
+    harvest = LiveHarvest(spark, scratch_folder(spark), *read_tables(spark, data_dir, "scrape_jobs", "city_responses"))
+    streams = (replay(spark, data_dir, table) for table in ("search_pages", "listing_pages", "site_pages"))
+    return harvest.catch_up(parsed_captures(*streams))
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit delivered leads to a raw store batch by batch, once per business and run."""
     ingest = LeadIngest(spark, scratch_folder(spark), read_table(spark, data_dir, "scrape_jobs"))

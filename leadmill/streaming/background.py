@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadmill.core.buckets import TouchedKeys
 from leadmill.core.keyed import lookup
-from leadmill.operators.cleaning import RULE_GROUPS, with_rule_groups
 from leadmill.operators.jobs import refused_jobs, valid_jobs
 from leadmill.schemas import SCORED_SCHEMA
 from leadmill.sources.tables import BatchedTable, ParquetTable
 from leadmill.streaming.feeds import StreamingJob
 from leadmill.streaming.leads import STAMPED_SCHEMA
 from leadmill.streaming.monitors import RunProgress
-from leadmill.streaming.published import RAW_KEYS_SCHEMA, PublishedLeads
+from leadmill.streaming.published import PublishedLeads
 
 
 class _Publishing(StreamingJob):
@@ -21,16 +21,17 @@ class _Publishing(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame) -> None:
         super().__init__(spark, folder)
         self.jobs = valid_jobs(jobs)
-        schema = f"{STAMPED_SCHEMA}, {RAW_KEYS_SCHEMA}"
+        schema = f"{STAMPED_SCHEMA}, run STRING"
         self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", schema, bucket_by="run")
         self.released = BatchedTable(spark, f"{self.folder}/released_jobs", "job_id BIGINT, run STRING")
+        self.admitted = BatchedTable(spark, f"{self.folder}/released_leads", STAMPED_SCHEMA, bucket_by="seq")
         scored = f"seq BIGINT, job_id BIGINT, {SCORED_SCHEMA}"
         self.scored_leads = PublishedLeads(spark, f"{self.folder}/scored_leads", scored)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        """Store all that arrived, then score the runs that were just released or got leads after their release."""
+        """Store all that arrived, then score the leads of jobs that were just released, and late ones of others."""
         stamped = lookup(batch.where(~F.col("is_release")), self.jobs, ["job_id"])
-        self.raw_leads.write(with_rule_groups(stamped).withColumn("run", F.col("spin")), batch_id)
+        self.raw_leads.write(stamped.withColumn("run", F.col("spin")), batch_id)
         succeeded = self.jobs.join(batch.where("is_release").select("job_id").distinct(), "job_id")
         self.released.write(succeeded.withColumnRenamed("spin", "run"), batch_id)
         released, just_released = self.released.read(), self.released.read_batch(batch_id)
@@ -38,11 +39,10 @@ class _Publishing(StreamingJob):
         def of_jobs(leads: DataFrame, jobs: DataFrame) -> DataFrame:
             return lookup(leads, jobs.select("job_id"), ["job_id"], "left_semi")
 
-        new_leads = of_jobs(self.raw_leads.read_batch(batch_id), released)
-        runs = self.touched(new_leads.select("run").union(just_released.select("run")))
-        raw = self.raw_leads.read_touched(runs)
-        arrived = new_leads.unionByName(of_jobs(raw, just_released))
-        self.scored_leads.refresh(of_jobs(raw, released), arrived, runs, batch_id)
+        unseen = self.raw_leads.read() if self.scored_leads.lacks_index(batch_id) else self.raw_leads.read_batch(batch_id)
+        held_back = self.raw_leads.read_touched(TouchedKeys(just_released.select("run").distinct()), before=batch_id)
+        self.admitted.write(of_jobs(unseen, released).unionByName(of_jobs(held_back, just_released)), batch_id)
+        self.scored_leads.refresh(self.admitted, batch_id)
 
     def read(self) -> DataFrame:
         """The published leads."""
@@ -66,7 +66,7 @@ class BackgroundRuns:
 
     def raw_leads(self) -> DataFrame:
         """Every lead received, once. Those without a valid job have no label."""
-        return self._publishing.raw_leads.read().drop("run", *RULE_GROUPS).distinct()
+        return self._publishing.raw_leads.read().drop("run").distinct()
 
     def start(self, leads: DataFrame, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start both queries, to run at an interval or, without one, until they have caught up."""

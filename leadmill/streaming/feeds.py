@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadmill.core.buckets import TouchedKeys
 from leadmill.core.scratch import scratch_folder
 from leadmill.sources.inputs import input_schema, read_table, table_path
-from leadmill.sources.tables import ParquetTable
 
 REPLAY_BATCHES = 3
 
@@ -52,10 +50,6 @@ class StreamingJob(ABC):
         """The part of the work that runs on the stream itself."""
         return stream
 
-    def touched(self, keys: DataFrame) -> TouchedKeys:
-        """The distinct values of a column. Every batch overwrites them, so that no scratch files pile up."""
-        return TouchedKeys(ParquetTable(self.spark, f"{self.folder}/touched_keys").overwrite(keys.distinct()))
-
     @abstractmethod
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of the prepared stream."""

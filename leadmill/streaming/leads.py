@@ -6,14 +6,12 @@ de-duplication, which keeps the first row to arrive, does not apply.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.functions.text import cleaned
-from leadmill.operators.cleaning import with_rule_groups
 from leadmill.operators.jobs import valid_jobs
 from leadmill.operators.runs import first_in_each_run, orphaned_leads, stamp_leads
 from leadmill.schemas import INPUT_TABLES, SCORED_SCHEMA, TEXT_COLUMNS, text_schema
 from leadmill.sources.tables import BatchedTable
 from leadmill.streaming.feeds import StreamingJob
-from leadmill.streaming.published import RAW_KEYS_SCHEMA, PublishedLeads
+from leadmill.streaming.published import PublishedLeads
 
 STAMPED_SCHEMA = f"seq BIGINT, job_id BIGINT, {text_schema(TEXT_COLUMNS)}"
 
@@ -49,16 +47,13 @@ class Rescoring(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = f"{INPUT_TABLES['raw_leads']}, {RAW_KEYS_SCHEMA}"
-        self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", schema, bucket_by="run")
+        self.raw_leads = BatchedTable(spark, f"{self.folder}/raw_leads", INPUT_TABLES["raw_leads"], bucket_by="seq")
         self.scored_leads = PublishedLeads(spark, f"{self.folder}/scored_leads", f"seq BIGINT, {SCORED_SCHEMA}")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep the raw rows, and correct the scored leads of their runs."""
-        self.raw_leads.write(with_rule_groups(batch).withColumn("run", cleaned("spin")), batch_id)
-        arrived = self.raw_leads.read_batch(batch_id)
-        runs = self.touched(arrived.select("run"))
-        self.scored_leads.refresh(self.raw_leads.read_touched(runs), arrived, runs, batch_id)
+        """Keep the raw rows, and correct the scored leads that they bear on."""
+        self.raw_leads.write(batch, batch_id)
+        self.scored_leads.refresh(self.raw_leads, batch_id)
 
     def read(self) -> DataFrame:
         """The scored leads."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.core.frames import empty_frame
+from leadmill.core.scratch import Scratch
 from leadmill.operators.jobs import validate_jobs
 from leadmill.operators.progress import as_viewed_at, run_monitor, run_status
 from leadmill.operators.reports import add_up, headline_figures, tally
@@ -14,6 +15,7 @@ from leadmill.operators.sites import latest_per_url, site_contacts
 from leadmill.schemas import INPUT_TABLES, MARK_COLUMNS, SITE_COLUMNS, text_schema
 from leadmill.sources.tables import BatchedTable, Editions, KeyedTable
 from leadmill.streaming.feeds import StreamingJob
+from leadmill.streaming.run_state import telling_events
 
 _STATUS_SCHEMA = (
     "run_id BIGINT, state STRING, city STRING, city_index INT, total_cities INT, business_index INT, "
@@ -49,19 +51,28 @@ class RunProgress(StreamingJob):
 
 
 class RunMonitor(StreamingJob):
-    """Keeps every run's job, status, log and history entry in one row, so that all four show the same events."""
+    """Keeps every run's job, status, log and history entry in one row, so that all four show the same events.
+
+    The few events that a run's row is made of are the stream's state. No other is kept or read again.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame) -> None:
         super().__init__(spark, folder)
         self.jobs = validate_jobs(jobs)
-        self.events = BatchedTable(spark, f"{self.folder}/run_events", INPUT_TABLES["run_events"], bucket_by="run_id")
         self.runs = KeyedTable(spark, f"{self.folder}/run_monitor", _MONITOR_SCHEMA, key="run_id")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The state of the runs that have new events."""
+        return telling_events(stream)
+
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep the events, and replace the rows of the runs that they belong to."""
-        self.events.write(batch, batch_id)
-        runs = self.touched(self.events.read_batch(batch_id).select("run_id"))
-        self.runs.upsert(run_monitor(self.events.read_touched(runs), self.jobs), batch_id=batch_id)
+        """Replace the rows of those runs."""
+        with Scratch() as scratch:
+            states = scratch.materialize(batch)
+            shown = run_monitor(states.select(F.inline("events")), self.jobs).drop("run_leads")
+            self.runs.upsert(shown.join(states.select("run_id", "run_leads"), "run_id"), batch_id=batch_id)
 
     def read(self, viewed_at: datetime | None = None) -> DataFrame:
         """Every run, with its `elapsed_seconds` at the given time, or now."""

@@ -6,76 +6,45 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill.core.buckets import TouchedKeys
-from leadmill.core.frames import is_small
-from leadmill.core.keyed import lookup, prefilter
 from leadmill.core.scratch import Scratch
-from leadmill.operators.cleaning import RULE_GROUPS, contested_leads, deciding_leads, normalize_text, remove_duplicates
+from leadmill.operators.cleaning import normalize_text
 from leadmill.operators.scoring import score_leads
-from leadmill.sources.tables import BatchedTable, ParquetTable, Span
-
-# What is stored with every raw lead: its cleaned label, and its groups under the duplicate rules.
-RAW_KEYS_SCHEMA = ", ".join(["run STRING", *(f"{name} BIGINT" for name in RULE_GROUPS)])
-
-# Finding the contested leads takes five scans, which pay off only if the runs are this much larger than the batch.
-MIN_LEADS_PER_ARRIVAL = 20
-
-
-def _differences(survivors: DataFrame, entries: DataFrame) -> DataFrame:
-    """The leads to publish, with a `change` of 1, and those to withdraw, with -1, after the entries so far."""
-    wanted = survivors.select("seq", "run", F.lit(1).alias("change"))
-    undone = entries.select("seq", "run", F.when(F.col("withdrawn"), 1).otherwise(-1))
-    net = wanted.union(undone).groupBy("seq", "run").agg(F.sum("change").alias("change"))
-    return net.where(F.col("change") != 0)
-
-
-def _gains_few(raw: DataFrame, arrived: DataFrame) -> bool:
-    """Whether the runs are large against the batch, and none of their leads was stored without its groups."""
-    if is_small(raw):
-        return False
-    leads, grouped = raw.agg(F.count("*"), F.count(RULE_GROUPS[0])).first()
-    return leads == grouped and leads >= MIN_LEADS_PER_ARRIVAL * arrived.count()
-
-
-def _contested_differences(raw: DataFrame, arrived: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `_differences` that the `arrived` leads make, with a shuffle of only the leads that bear on them."""
-    contested = scratch.materialize(contested_leads(raw, arrived).select("seq", *RULE_GROUPS).distinct())
-    survivors, seqs = remove_duplicates(normalize_text(deciding_leads(raw, contested))), contested.select("seq")
-    return _differences(survivors, prefilter(entries, "seq", seqs)).join(seqs, "seq", "left_semi")
+from leadmill.sources.tables import BatchedTable, Span
+from leadmill.streaming.rule_index import RuleIndex, net_changes
 
 
 class PublishedLeads(BatchedTable):
     """Scored leads by `seq`. A batch holds only the leads that it publishes, and marks for those that are `withdrawn`.
 
-    A late row can unseat a published lead and thereby revive one that this lead had beaten, so who
-    survives is decided again. That takes just the few columns that the duplicate rules compare, from
-    the buckets of the touched runs. A large run that gains a few leads is scanned, but only the leads
-    linked to those by name, e-mail or phone are shuffled, and only the changes are written.
+    A late row can unseat a published lead and thereby revive one that this lead had beaten. The `index`
+    finds just those leads, so what a batch reads and writes depends on its own size, not on that of its runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, f"{schema}, run STRING, withdrawn BOOLEAN", bucket_by="run")
-        # Every batch overwrites it, so that a long-lived stream piles up no scratch files.
-        self._changes = ParquetTable(spark, f"{path}_work/changes")
-
-    def refresh(self, raw: DataFrame, arrived: DataFrame, runs: TouchedKeys, batch_id: int) -> None:
-        """Bring some `run`s, which are cleaned labels, in line with all their `raw` leads so far.
-
-        `arrived` holds at least those of them that no earlier batch has seen. Both have the columns of
-        `RAW_KEYS_SCHEMA`, and leads may repeat in them.
-        """
-        if not runs:
-            return
-        # A repeated batch must not count its own first attempt, which it is about to replace.
-        earlier = self.read_touched(runs, before=batch_id)
-        if _gains_few(raw, arrived):
-            with Scratch() as scratch:
-                changes = self._changes.overwrite(_contested_differences(raw, arrived, earlier, scratch))
-            raw = prefilter(raw, "seq", changes.select("seq"))
-        else:
-            changes = self._changes.overwrite(_differences(remove_duplicates(normalize_text(raw)), earlier))
-        added = lookup(raw, changes.where(F.col("change") > 0), ["seq"], "left_semi").distinct()
-        withdrawn = changes.where(F.col("change") < 0).withColumn("withdrawn", F.lit(True))
-        self.write(score_leads(normalize_text(added)).unionByName(withdrawn, allowMissingColumns=True), batch_id)
+        super().__init__(spark, path, f"{schema}, withdrawn BOOLEAN")
+        self.index = RuleIndex(spark, f"{path}_index")
+
+    def lacks_index(self, batch_id: int) -> bool:
+        """Whether leads were published before this batch without an index. The batch then builds one."""
+        return self.index.is_empty(before=batch_id) and not self.is_empty(before=batch_id)
+
+    def refresh(self, raw: BatchedTable, batch_id: int) -> None:
+        """Take in the latest batch of raw leads that are bucketed by `seq`, and may repeat."""
+        with Scratch() as scratch:
+            if self.lacks_index(batch_id):
+                raw.compact()
+                arrived = raw.read()
+                survivors = self.index.update(normalize_text(arrived), batch_id, scratch)
+                undone = self.read(before=batch_id).select("seq", F.lit(-1))
+                changes = scratch.materialize(net_changes(survivors.union(undone), "seq"))
+            else:
+                arrived = raw.read_batch(batch_id)
+                changes = self.index.update(normalize_text(arrived), batch_id, scratch)
+            wanted = changes.where(F.col("change") > 0).select("seq")
+            revived = raw.read_touched(TouchedKeys(wanted.join(arrived.select("seq").distinct(), "seq", "left_anti")))
+            added = arrived.join(wanted, "seq", "left_semi").unionByName(revived).distinct()
+            withdrawn = changes.where(F.col("change") < 0).withColumn("withdrawn", F.lit(True))
+            self.write(score_leads(normalize_text(added)).unionByName(withdrawn, allowMissingColumns=True), batch_id)
 
     def _merged(self, spans: Sequence[Span]) -> DataFrame:
         """A lead's entries alternate, so an even number of them cancels out and an odd number comes to the last."""
@@ -85,7 +54,7 @@ class PublishedLeads(BatchedTable):
 
     def _content(self, spans: Sequence[Span]) -> DataFrame:
         entries = self._load(spans)
-        leads = entries.where(F.col("withdrawn").isNull()).drop("withdrawn", "run")
+        leads = entries.where(F.col("withdrawn").isNull()).drop("withdrawn")
         withdrawals = entries.where("withdrawn").groupBy("seq").agg(F.max("batch_id").alias("withdrawn_in"))
         stands = F.col("withdrawn_in").isNull() | (F.col("withdrawn_in") < F.col("batch_id"))
         return leads.join(withdrawals, "seq", "left").where(stands).drop("withdrawn_in")

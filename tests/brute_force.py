@@ -19,6 +19,7 @@ LEAD = (*CONTACTS, "spin", "scraped_at")
 TEXT = (*LEAD, "business_type", "country")
 NETWORKS = ("instagram", "facebook", "linkedin")
 NO_SITE = (None, "", "", "", "")
+TABLE_LEVELS = {"thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
 
 # The address pattern and the word lists, written out again so that a slip in the library's copies shows.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
@@ -77,7 +78,15 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.open, self.in_text = [Element("", {})], False
 
+    def _end_table_parts(self, names):
+        """Close the outermost such element of the innermost table."""
+        start = max((depth for depth, element in enumerate(self.open) if element.name == "table"), default=0)
+        depths = (depth for depth in range(start, len(self.open)) if self.open[depth].name in names)
+        del self.open[next(depths, len(self.open)) :]
+
     def handle_starttag(self, tag, attrs):
+        if tag in TABLE_LEVELS:
+            self._end_table_parts([name for name, level in TABLE_LEVELS.items() if level >= TABLE_LEVELS[tag]])
         element, self.in_text = Element(tag, {name: value or "" for name, value in reversed(attrs)}), False
         self.open[-1].children.append(element)
         if tag not in ("br", "img", "meta", "input"):
@@ -86,7 +95,9 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         self.in_text = False
         depths = [depth for depth, element in enumerate(self.open) if element.name == tag]
-        if depths:
+        if tag in TABLE_LEVELS:
+            self._end_table_parts([tag])
+        elif depths:
             del self.open[depths[-1] :]
 
     def handle_comment(self, data):
@@ -564,6 +575,28 @@ class BruteForce:
         merged = first_of_each(self._table("saved_leads", "seq") + tagged, lambda lead: lead["business_name"] or "")
         return [(number, lead.get("job_id"), *values) for number, lead, values in clean_and_rank(merged)]
 
+    @cached_property
+    def resume_after_batch(self):
+        resumed = {line["job_id"] for line in self._table("city_ledger")}
+        labels = {job["spin"] for job_id, job in self._jobs.items() if job_id not in resumed}
+        pending, raw = {row[:2] for row in self.pending_cities if row[0] in resumed}, self._table("raw_leads", "seq")
+        lined_up = {
+            "scored": [dict(zip(TEXT, values)) for _, _, values in clean_and_rank(raw)],
+            "history": [lead for lead in raw if lead["spin"] not in labels],
+            "batch": [lead for s in self._searches if s["job_id"] not in resumed for lead in s["leads"]],
+        }
+        marked = (lead | {"origin": origin} for origin, leads in lined_up.items() for lead in leads)
+        stored = first_of_each(marked, lambda lead: lead["business_name"] or "")
+        new = [lead for s in self._searches if (s["job_id"], s["city_rank"]) in pending for lead in s["leads"]]
+        return [
+            (lead.get("origin", "resumed"), *(lead[name] or "" for name in LEAD))
+            for lead in first_of_each([*stored, *new], run_and_name)
+        ]
+
+    @cached_property
+    def stream_harvest(self):
+        return self.harvest_leads
+
     @cached_property
     def harvest_with_restart(self):
         reached = {}

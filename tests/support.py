@@ -17,7 +17,6 @@ import leadmill.queries
 from leadmill.core import frames, keyed, numbering
 from leadmill.core.scratch import session_settings
 from leadmill.schemas import INPUT_TABLES
-from leadmill.streaming import published
 
 NOON = datetime(2024, 5, 1, 12, 0)
 
@@ -116,19 +115,23 @@ def as_if_large(spark):
         patch.object(frames, "SMALL_INPUT_BYTES", 0),
         patch.multiple(keyed, MIN_HOT_ROWS=2, FILTER_WORDS=4, TWO_STEP_BYTES=0, PARTITIONS_PER_MERGE=2),
         patch.object(numbering, "ROWS_PER_RANGE", 4),
-        patch.object(published, "MIN_LEADS_PER_ARRIVAL", 2),
     ):
         yield
 
 
-def rows_scanned(data):
-    """How many rows come out of Parquet files when the DataFrame is computed without adaptive execution."""
+def rows_scanned(data, among=None):
+    """How many rows come out of Parquet files, or of some, when the DataFrame is computed without adaptive execution."""
+
+    def counts(scan):
+        return among is None or not set(among).isdisjoint(scan.relation().inputFiles())
+
     with session_settings(data.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         data = data.select("*")
         data.collect()
     leaves = data._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(index) for index in range(leaves.size()))
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+    counted = (scan for scan in scans if "parquet" in scan.nodeName() and counts(scan))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in counted)
 
 
 def rows_shuffled(data):

@@ -7,17 +7,17 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from leadmill.core import frames
+from leadmill.core import buckets, frames
 from leadmill.core.scratch import materialize
-from leadmill.operators.cleaning import contested_leads, deciding_leads, remove_duplicates, with_rule_groups
+from leadmill.operators.cleaning import clean_leads
 from leadmill.sources import tables
-from leadmill.streaming import published
 from leadmill.streaming.background import BackgroundRuns
 from leadmill.streaming.feeds import replay, watch_folder
+from leadmill.streaming.harvest import LiveHarvest, parsed_captures
 from leadmill.streaming.leads import LeadIngest, Rescoring
 from leadmill.streaming.monitors import LiveStats, RunMonitor, RunProgress, SiteContacts
-from tests.awkward import event, job, lead, numbered, site_page
-from tests.support import NOON, frame, rows, write_file
+from tests.awkward import event, feed, job, lead, listing, listing_page, numbered, search_page, site_page
+from tests.support import NOON, frame, rows, rows_scanned, write_file
 
 
 @pytest.fixture
@@ -43,12 +43,11 @@ def jobs(spark):
     return frame(spark, "scrape_jobs", numbered("job_id", [job("gym", "ukv"), job("gym", "ukv"), job("", "ukv")]))
 
 
-@pytest.fixture(params=["whole runs", "contested leads"])
+@pytest.fixture(params=["whole tables", "buckets"])
 def either_plan(request, monkeypatch):
-    """Both ways in which a batch can decide again who survives."""
-    if request.param == "contested leads":
+    """Both ways in which a batch can look its keys up."""
+    if request.param == "buckets":
         monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 0)
-        monkeypatch.setattr(published, "MIN_LEADS_PER_ARRIVAL", 0)
 
 
 def crash_after_writing(streaming_job, stream):
@@ -89,35 +88,73 @@ def test_a_late_row_unseats_a_lead_and_revives_the_one_it_had_beaten(spark, arri
     assert rows(Rescoring(spark, folder).catch_up(empties_its_run), "seq") == [1, 6]
 
 
-def test_the_contested_leads_hold_every_change_and_are_decided_without_most_others(spark):
+def test_every_batch_leaves_what_a_cleaning_of_all_leads_so_far_gives(spark, folder):
     dice = random.Random(0)
 
     def value():
         return dice.choice(["", "", *map(str, range(1, 40))])
 
     records = [lead(value(), f"R{seq % 100}", seq=seq, email=value(), phone=value()) for seq in range(3000)]
-    leads = materialize(with_rule_groups(frame(spark, "raw_leads", records)))
-    is_new = leads.seq.isin([run + 100 * dice.randrange(10) for run in range(100)])
-    before, after = (set(rows(remove_duplicates(known), "seq")) for known in (leads.where(~is_new), leads))
-
-    contested = materialize(contested_leads(leads, leads.where(is_new)))
-    deciding, seqs = materialize(deciding_leads(leads, contested)), set(rows(contested, "seq"))
-    assert before - after and before ^ after <= seqs
-    assert set(rows(remove_duplicates(deciding), "seq")) & seqs == after & seqs
-    assert deciding.count() < len(records) / 2
+    dice.shuffle(records)
+    rescoring = Rescoring(spark, folder)
+    for batch_id, (start, stop) in enumerate([(0, 1500), (1400, 2900), (2900, 3000)]):
+        rescoring.commit(frame(spark, "raw_leads", records[start:stop]), batch_id)
+        assert rows(rescoring.read()) == rows(clean_leads(frame(spark, "raw_leads", records[:stop])))
 
 
-def test_leads_stored_without_their_groups_are_still_unseated(spark, folder, monkeypatch):
+def test_what_late_leads_read_does_not_grow_with_their_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(buckets, "ROWS_PER_PAGE", 20)
+    pick, totals = buckets.TouchedKeys.pick, []
+
+    def leads(count, seq, step=1):
+        """A third of them share an e-mail."""
+        fields = ("concat('n', id) AS business_name", "if(id % 3 = 0, 'hot', concat('e', id)) AS email", "'R' AS spin")
+        return materialize(spark.range(step, count * step + 1, step).selectExpr(f"{seq} AS seq", *fields))
+
+    def counted(keys, table):
+        totals[-1] += rows_scanned(found := pick(keys, table), among=table.inputFiles())
+        return found
+
+    for size in (10_000, 100_000):
+        rescoring = Rescoring(spark, tmp_path / str(size))
+        rescoring.commit(leads(size, "id"), 0)
+        totals.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(buckets.TouchedKeys, "pick", counted)
+            rescoring.commit(leads(100, "-id", step=97), 1)
+        assert rescoring.read().selectExpr("count(*)", "count_if(seq < 0)").first() == (size, 100)
+    assert 0 < totals[1] < 1.2 * totals[0] < 10_000
+
+
+def test_leads_published_without_an_index_are_still_unseated(spark, folder, monkeypatch):
     monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(published, "MIN_LEADS_PER_ARRIVAL", 0)
     rescoring = Rescoring(spark, folder)
     with monkeypatch.context() as older_format:
-        older_format.setattr("leadmill.streaming.leads.with_rule_groups", lambda leads: leads)
+        older_format.setattr(rescoring.scored_leads.index, "write", lambda *entries: None)
         rescoring.commit(frame(spark, "raw_leads", [lead("A", seq=5, email="e"), lead("B", seq=6, email="e")]), 0)
     rescoring.commit(frame(spark, "raw_leads", [lead("A", seq=1)]), 1)
     assert rows(rescoring.read(), "seq") == [1, 6]
 
 
+def test_late_captures_add_change_and_withdraw_leads(spark, arrive, folder, jobs):
+    numbers = count(1, 10)
+
+    def step(run, searches=(), listings=(), sites=()):
+        pages = zip(("search_pages", "listing_pages", "site_pages"), (searches, listings, sites))
+        streams = [arrive(table, *numbered("page_id", new, next(numbers))) for table, new in pages]
+        live = LiveHarvest(spark, folder, jobs, frame(spark, "city_responses", []))
+        run(live, parsed_captures(*streams))
+        return rows(live.read(), "link_rank", "business_name", "email")
+
+    namesakes = [listing_page("a", listing("Gym"), attempt=2), listing_page("b", listing("Gym", website="b.test"))]
+    found = [search_page(1, "gym", "ukv", feed("a", "b"))]
+    assert step(LiveHarvest.catch_up, found, namesakes, [site_page("b.test", "hi@b.test")]) == [(1, "Gym", "")]
+    assert step(crash_after_writing, listings=[listing_page("a", listing("Sign in"))]) == [(2, "Gym", "hi@b.test")]
+    newer = [site_page("b.test", "", minutes=1), site_page("b.test", None, minutes=2)]
+    assert step(LiveHarvest.catch_up, sites=newer) == [(2, "Gym", "")]
+
+
 def test_withdrawals_survive_the_merging_of_folders(spark, arrive, folder, monkeypatch):
     monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
     arrive("raw_leads", lead("A", seq=8, email="e"), lead("Z", seq=9))
@@ -139,6 +176,17 @@ def test_the_monitor_puts_late_events_in_their_place(spark, arrive, folder, jobs
     assert shown == [("gym", 60, 2, "Starting scrape\nlater")]
 
 
+def test_the_monitor_holds_a_bounded_log_and_counts_an_old_city_once(spark, arrive, folder, jobs):
+    city = event(1, 2, "city_done", city_leads_count=7, total_leads=2**62 + 1)
+    cities = [city, event(1, 3, "city_done", city_leads_count=1, total_leads=2**62 + 3)]
+    arrive("run_events", event(1, 1, "run_start"), *cities, *(event(1, n, "log", message=str(n)) for n in range(4, 900)))
+    monitor = RunMonitor(spark, folder, jobs)
+    shown = rows(monitor.catch_up(arrive("run_events", city, event(1, 900, "odd"))), "run_leads", "total_leads", "log")
+    assert shown == [(8, 2**62 + 3, "\n".join(map(str, range(800, 900))))]
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    assert rows(state.selectExpr("size(value.groupState.event)")) == [(103,)]
+
+
 def test_progress_follows_event_order_not_arrival(spark, arrive, folder):
     done = event(1, 3, "city_done", city_index=29, total_cities=100)
     shown = ("state", "city", "progress_pct")
