@@ -85,7 +85,8 @@ def exact_duplicates(
     for load in _by_falling_ids(digested, loads):
         index.add(load.groupBy("digest").agg(F.max("id").alias("keep_id")))
 
-    groups = digested.groupBy("digest").agg(F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("best"))
+    best = F.max(F.struct("id", "row")).alias("best")
+    groups = digested.groupBy("digest").agg(F.count("*").alias("group_size"), best)
     verdicts = materialize(groups.join(index.entries().hint("merge"), "digest"))
     return lookup(digested, verdicts, ["digest"], "inner").select(
         F.col("id").alias(id_col),

@@ -185,7 +185,8 @@ def _dealt(lines: DataFrame, shares: list[_Share], hot: np.ndarray, shards: int)
 
     needs_text = any_of(_takes_part(kind) for kind, _, _ in shares if kind.chars)
     taking_part = lines.where(any_of(_takes_part(kind) for kind, _, _ in shares))
-    return taking_part.withColumn("line", F.when(needs_text, F.col("line"))).mapInArrow(deal, "shard LONG, records BINARY")
+    taking_part = taking_part.withColumn("line", F.when(needs_text, F.col("line")))
+    return taking_part.mapInArrow(deal, "shard LONG, records BINARY")
 
 
 def _meet(records: np.ndarray, hot: np.ndarray, closeness: Closeness) -> pa.Table:
@@ -257,5 +258,6 @@ class _Buckets:
             needed = np.abs(before.take(left) - before.take(right)) + np.abs(after.take(left) - after.take(right))
             fitting = np.flatnonzero(needed <= np.maximum(edits.take(left), edits.take(right)))
             left, right = order[left[fitting]], order[right[fitting]]
-            close = within_radius(self._prints, left, right, self._radius) | self._periodic[left] | self._periodic[right]
+            close = within_radius(self._prints, left, right, self._radius)
+            close |= self._periodic[left] | self._periodic[right]
             yield np.stack([left[close], right[close]])

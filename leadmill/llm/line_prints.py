@@ -58,7 +58,7 @@ class Closeness:
     passage_factor: float = 1.0
 
     def radius(self) -> int:
-        """The most bits in which the fingerprints of a pair may differ. A feature survives if both its characters do."""
+        """The most bits in which a pair's fingerprints may differ. A feature survives if both its characters do."""
         return math.ceil(FINGERPRINT_BITS * math.acos(self.min_similarity**2) / math.pi) + _SPARE_BITS
 
     def passages(self) -> list[Passages]:

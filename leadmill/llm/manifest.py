@@ -91,7 +91,8 @@ def build_manifest(
     never shuffled. A null `leaf` counts as ''. Other columns are ignored, and an empty table gives no rows.
     """
     # Inside a struct, nulls are equal. The last key spreads even equal rows over the ranges of the sort.
-    group, order = F.struct(column(group_col).alias("name")), ["group", F.asc_nulls_last("id"), "digest", "claimed", "row"]
+    group = F.struct(column(group_col).alias("name"))
+    order = ["group", F.asc_nulls_last("id"), "digest", "claimed", "row"]
     named = rows.select(
         group.alias("group"),
         column(id_col).alias("id"),
@@ -150,13 +151,14 @@ def _climb(nodes: DataFrame, largest: int, shape: TreeShape, scratch: Scratch) -
     tiers = [nodes]
     while len(tiers) == 1 or largest > 1:
         blocks = _in_blocks(tiers[-1].select("tree", "position", "size", "digest"), shape).groupBy(*_SUPERBLOCK)
-        tiers.append(scratch.materialize(blocks.applyInPandas(top, "tree LONG, position LONG, size LONG, digest STRING")))
+        tops = blocks.applyInPandas(top, "tree LONG, position LONG, size LONG, digest STRING")
+        tiers.append(scratch.materialize(tops))
         largest = -(-largest // shape.block_nodes)
     return tiers
 
 
 def _descend(tiers: list[DataFrame], proved: DataFrame, shape: TreeShape) -> DataFrame:
-    """The first of the tiers with `proof`, `subroot`, `root` and `folded_root`, given the `proved` one above the last."""
+    """The first tier with `proof`, `subroot`, `root` and `folded_root`, given the `proved` one above the last."""
 
     def prove(block: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
         block, above = block.sort_values("position"), outer.iloc[0]

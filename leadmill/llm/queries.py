@@ -202,7 +202,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = usable.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
     distinct = materialize(vectors.select("embedding").distinct())
     model = fit_whitening(distinct, components=4)
-    measured = whiten(vectors, model).select("vec_id", "whitened", computed(deviation=_deviation(distinct, model.count)))
+    deviation = computed(deviation=_deviation(distinct, model.count))
+    measured = whiten(vectors, model).select("vec_id", "whitened", deviation)
     return measured.select("*", F.posexplode("whitened").alias("place", "value")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
@@ -220,7 +221,8 @@ def _deviation(fitted: DataFrame, count: int) -> Column:
     means = [dict(zip(("whole", "rest"), divmod(int(total), count))) for _, total in sorted(totals.collect())]
 
     def difference(x: Column, mean: Column) -> Column:
-        return F.try_subtract(F.try_multiply(F.try_subtract(F.zeroifnull(x), mean["whole"]), F.lit(count)), mean["rest"])
+        above = F.try_subtract(F.zeroifnull(x), mean["whole"])
+        return F.try_subtract(F.try_multiply(above, F.lit(count)), mean["rest"])
 
     differences = F.zip_with("embedding", constant(means, "array<struct<whole: long, rest: long>>"), difference)
     return F.aggregate(differences, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
