@@ -40,8 +40,9 @@ def by_bucket(rows: DataFrame) -> DataFrame:
 
 def _one_by_one(buckets: Sequence[int]) -> str:
     """A balanced tree of tests, since a long chain would be too deep to plan."""
-    middle = len(buckets) // 2
-    return f"({_one_by_one(buckets[:middle])} OR {_one_by_one(buckets[middle:])})" if middle else f"bucket = {buckets[0]}"
+    if not (middle := len(buckets) // 2):
+        return f"bucket = {buckets[0]}"
+    return f"({_one_by_one(buckets[:middle])} OR {_one_by_one(buckets[middle:])})"
 
 
 class TouchedKeys:
@@ -60,6 +61,6 @@ class TouchedKeys:
             return having_keys(rows, self._keys).drop("bucket")
         if not self._buckets:
             return rows.limit(0).drop("bucket")
-        are_few = len(self._buckets) <= MAX_SINGLE_BUCKETS
-        near = rows.where(_one_by_one(self._buckets) if are_few else f"bucket IN ({', '.join(map(str, self._buckets))})")
+        listed = f"bucket IN ({', '.join(map(str, self._buckets))})"
+        near = rows.where(_one_by_one(self._buckets) if len(self._buckets) <= MAX_SINGLE_BUCKETS else listed)
         return lookup(near, self._keys, [self._name], "left_semi").select(*rows.columns).drop("bucket")

@@ -59,8 +59,8 @@ def halt_events(halted: DataFrame) -> DataFrame:
 
     A job that was struck during a search, given by `city`, `city_rank` and `planned_cities`, starts that first.
     """
-    failed = F.array(_event("run_error", message=F.col("error")))
-    ending = F.when(F.col("error").isNull(), F.array(_event("stop_requested"), _event("run_cancelled"))).otherwise(failed)
+    error, cancelled = F.col("error"), F.array(_event("stop_requested"), _event("run_cancelled"))
+    ending = F.when(error.isNull(), cancelled).otherwise(F.array(_event("run_error", message=error)))
     if "city" not in halted.columns:
         return _rows(halted, F.lit(MAX_CITIES + 1), F.lit(None), ending)
     start = _event("city_start", city_index=F.col("city_rank"), total_cities=F.col("planned_cities"))

@@ -80,14 +80,15 @@ def flag_interstitials(listings: DataFrame, phrases: Sequence[str] = INTERSTITIA
 
 
 def parse_listings(listing_pages: DataFrame, phrases: Sequence[str] = INTERSTITIAL_PHRASES) -> DataFrame:
-    """Every capture with whether it `loaded`, its `outcome` and its fields. The result can stand in for the captures."""
+    """Every capture with whether it `loaded`, its `outcome` and its fields. The result can stand in for them."""
     if "loaded" in listing_pages.columns:
         return listing_pages
     pages = listing_pages.withColumns({"loaded": F.col("html").isNotNull(), "html": or_empty("html")})
     is_informative = any_of(F.col(name) != "" for name in LISTING_COLUMNS)
     outcome = F.when(F.col("verdict") != "kept", "interstitial").when(is_informative, "lead").otherwise("empty")
     capture = ("page_id", "url", "fetched_at", "attempt", "loaded")
-    return flag_interstitials(listing_fields(pages), phrases).select(*capture, outcome.alias("outcome"), *LISTING_COLUMNS)
+    judged = flag_interstitials(listing_fields(pages), phrases)
+    return judged.select(*capture, outcome.alias("outcome"), *LISTING_COLUMNS)
 
 
 def listing_outcomes(listing_pages: DataFrame, phrases: Sequence[str] = INTERSTITIAL_PHRASES) -> DataFrame:

@@ -1,7 +1,9 @@
 """Handing scored leads to other systems: by webhook, as a list of changes, or as a CSV export."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from leadmill.core.frames import is_small
 from leadmill.core.keyed import having_keys
 from leadmill.operators.browse import ALL_LEADS, BEST_FIRST, LeadFilter, LeadSort, sort_leads
 from leadmill.operators.payloads import LEADS_PER_PAYLOAD, build_payloads
@@ -15,8 +17,12 @@ from leadmill.sources.web import Webhook
 
 
 def prepare_payloads(ranked: DataFrame, store: LeadStore, leads_per_payload: int = LEADS_PER_PAYLOAD) -> DataFrame:
-    """Pack the store's scored leads into the outbox, the table `payloads`. Nothing is sent."""
-    payloads = build_payloads(ranked, leads_per_payload).sortWithinPartitions("chunk_no")
+    """Pack the store's scored leads into the outbox, the table `payloads`. Nothing is sent.
+
+    Each file holds a range of chunks, so that a wave of delivery can skip all others.
+    """
+    in_ranges = ranked if is_small(ranked) else ranked.repartitionByRange(F.floor(F.col("id") / leads_per_payload))
+    payloads = build_payloads(in_ranges, leads_per_payload).sortWithinPartitions("chunk_no")
     return store.table("payloads", large_values=True).overwrite(payloads)
 
 

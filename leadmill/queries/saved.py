@@ -38,5 +38,5 @@ def render_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_incoming_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which delivered leads the saved list knows already: how often it holds their name, phone and e-mail, and where."""
+    """Which delivered leads the saved list knows already: how often it holds their name, phone and e-mail."""
     return screening.screen_leads(read_table(spark, data_dir, "incoming_leads"), read_saved_list(spark, data_dir))

@@ -44,7 +44,9 @@ class ParquetTable:
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """All that has been appended so far, which may be nothing."""
-        return self.read(StructType.fromDDL(schema)) if exists(self.spark, self.path) else empty_frame(self.spark, schema)
+        if not exists(self.spark, self.path):
+            return empty_frame(self.spark, schema)
+        return self.read(StructType.fromDDL(schema))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return it as stored."""
@@ -172,7 +174,8 @@ class BatchedTable:
         rows = template.unionByName(rows, allowMissingColumns=True).select(*template.columns)
         if self._bucket_by:
             rows = rows.withColumn("bucket", bucket_of(self._bucket_by))
-            rows = rows.sortWithinPartitions("bucket") if span.first == span.last and is_small(rows) else by_bucket(rows)
+            is_few_files = span.first == span.last and is_small(rows)
+            rows = rows.sortWithinPartitions("bucket") if is_few_files else by_bucket(rows)
         options = MARK_SUCCESS | (SMALL_ROW_GROUPS | small_pages() if self._bucket_by else {})
         rows.write.options(**options).mode("overwrite").parquet(self._folder(span))
 

@@ -39,8 +39,9 @@ class _Publishing(StreamingJob):
         def of_jobs(leads: DataFrame, jobs: DataFrame) -> DataFrame:
             return lookup(leads, jobs.select("job_id"), ["job_id"], "left_semi")
 
-        unseen = self.raw_leads.read() if self.scored_leads.lacks_index(batch_id) else self.raw_leads.read_batch(batch_id)
-        held_back = self.raw_leads.read_touched(TouchedKeys(just_released.select("run").distinct()), before=batch_id)
+        raw = self.raw_leads
+        unseen = raw.read() if self.scored_leads.lacks_index(batch_id) else raw.read_batch(batch_id)
+        held_back = raw.read_touched(TouchedKeys(just_released.select("run").distinct()), before=batch_id)
         self.admitted.write(of_jobs(unseen, released).unionByName(of_jobs(held_back, just_released)), batch_id)
         self.scored_leads.refresh(self.admitted, batch_id)
 

@@ -80,7 +80,9 @@ class RuleIndex(BatchedTable):
 
         rivals = known.groupBy(*_LEAD).agg(*sums).groupBy("spin", column)
         groups = rivals.agg(
-            first(is_member, 1).alias("new"), first(was_winner, -1).alias("old"), F.bool_or(change != 0).alias("stirred")
+            first(is_member, 1).alias("new"),
+            first(was_winner, -1).alias("old"),
+            F.bool_or(change != 0).alias("stirred"),
         )
         overturned = groups.where(F.col("stirred") & ~F.col("new.seq").eqNullSafe(F.col("old.seq")))
         return overturned.select(F.inline(F.array_compact(F.array("new", "old"))))

@@ -17,6 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Events travel as JSON, which pandas cannot round or shift.
 _AS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _HELD = ("event_seq", "kind", "event")
+_OUTPUT = "run_id BIGINT, run_leads BIGINT, events STRING"
 _STATE = "event_seq ARRAY<BIGINT>, kind ARRAY<STRING>, event ARRAY<STRING>, cities ARRAY<BIGINT>, run_leads BIGINT"
 
 
@@ -53,7 +54,8 @@ def telling_events(events: DataFrame) -> DataFrame:
             both = in_order(pd.concat([*held, batch.drop(columns="leads")], ignore_index=True))
             held = [both[is_telling(both)]]
         state.update((*(held[0][name].tolist() for name in _HELD), sorted(cities), run_leads))
-        yield pd.DataFrame({"run_id": [key[0]], "run_leads": [run_leads], "events": [f"[{','.join(held[0]['event'])}]"]})
+        listed = ",".join(held[0]["event"])
+        yield pd.DataFrame({"run_id": [key[0]], "run_leads": [run_leads], "events": [f"[{listed}]"]})
 
     packed = events.select(
         "run_id",
@@ -62,6 +64,6 @@ def telling_events(events: DataFrame) -> DataFrame:
         F.zeroifnull("city_leads_count").cast("bigint").alias("leads"),
         F.to_json(F.struct(*events.columns), _AS_JSON).alias("event"),
     )
-    by_run, output = packed.mapInPandas(thin_out, packed.schema).groupBy("run_id"), "run_id BIGINT, run_leads BIGINT"
-    folded = by_run.applyInPandasWithState(fold, f"{output}, events STRING", _STATE, "update", GroupStateTimeout.NoTimeout)
+    by_run = packed.mapInPandas(thin_out, packed.schema).groupBy("run_id")
+    folded = by_run.applyInPandasWithState(fold, _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout)
     return folded.withColumn("events", F.from_json("events", f"array<{events.schema.simpleString()}>", _AS_JSON))

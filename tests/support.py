@@ -120,7 +120,7 @@ def as_if_large(spark):
 
 
 def rows_scanned(data, among=None):
-    """How many rows come out of Parquet files, or of some, when the DataFrame is computed without adaptive execution."""
+    """How many rows come out of all or some Parquet files when the DataFrame is run without adaptive execution."""
 
     def counts(scan):
         return among is None or not set(among).isdisjoint(scan.relation().inputFiles())

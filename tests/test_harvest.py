@@ -205,16 +205,18 @@ def test_cleaning_and_changes_read_only_the_replaced_runs(spark, store, monkeypa
     load(spark, store, lead("A", "R1"), lead("B", "R2", phone="1"), lead("C", "R3"), lead("N", None))
     load(spark, store, lead("Rival", " R2 ", phone="1"))
     assert rows(clean_history(store).leads, "business_name") == ["A", "B", "C", "N"]
-    store.replace_runs(frame(spark, "raw_leads", [lead("B", "R2", seq=1)]), frame(spark, "spin STRING", [{"spin": "R3"}]))
+    emptied = frame(spark, "spin STRING", [{"spin": "R3"}])
+    store.replace_runs(frame(spark, "raw_leads", [lead("B", "R2", seq=1)]), clear=emptied)
     owners = [(None, 0, 1), (" R2 ", 1, 1), ("R1", 0, 1), ("R2", 2, 1)]
     assert rows(store.raw_leads.manifest(), "spin", "owner", "leads") == owners
 
-    clean_leads, read = cleaning.clean_leads, []
+    clean, read = cleaning.clean_leads, []
     with monkeypatch.context() as patch:
-        patch.setattr(cleaning, "clean_leads", lambda raw, *rest: read.extend(raw.inputFiles()) or clean_leads(raw, *rest))
+        patch.setattr(cleaning, "clean_leads", lambda raw, *rest: read.extend(raw.inputFiles()) or clean(raw, *rest))
         updated = clean_history(store).leads
     assert read and not any("batch-00000000" in file for file in read)
-    assert rows(updated) == rows(clean_and_score(store.raw_leads.read(), LeadStore.in_scratch(spark), ARRIVAL_ORDER).leads)
+    afresh = clean_and_score(store.raw_leads.read(), LeadStore.in_scratch(spark), ARRIVAL_ORDER)
+    assert rows(updated) == rows(afresh.leads)
     changes = [("added", "Rival"), ("changed", "B"), ("removed", "C")]
     assert rows(publish_changes(store, since=0), "change", "business_name") == changes
 

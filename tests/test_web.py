@@ -137,7 +137,7 @@ def test_no_charset_and_no_byte_loses_a_page(body, content_type, expected):
 
 
 def test_ingested_replies_become_known_pages(spark, store):
-    replies = [(1, "https://a.test", "hi@a.test".encode("utf-16le"), "text/html; charset=UTF-16LE"), (2, "b", None, None)]
+    replies = [(1, "a", "hi@a.test".encode("utf-16le"), "text/html; charset=UTF-16LE"), (2, "b", None, None)]
     replies = spark.createDataFrame(replies, "page_id BIGINT, url STRING, body BINARY, content_type STRING")
     assert rows(sites.ingest_replies(replies, store), "charset", "email") == [(None, ""), ("utf-16le", "hi@a.test")]
     assert rows(sites.known_pages(frame(spark, "site_pages", []), store), "html") == [None, "hi@a.test"]
