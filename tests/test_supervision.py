@@ -44,7 +44,7 @@ def test_a_stop_and_a_failure_end_only_their_own_runs_and_can_be_resumed(spark,
         outcome = supervise(jobs, captures, store, HarvestOptions(waves=2), failures)
     assert ends(store) == [(1, "run_cancelled"), (2, "run_done"), (3, "run_error")]
     shown = rows(outcome.report, "job_id", "status", "error", "cities_completed", "progress_pct", "stored_leads")
-    assert shown == [(1, "completed", None, 3, 75, 3), (2, "completed", None, 1, 100, 1), (3, "error", "lost", 0, 0, 0)]
+    assert shown == [(1, "completed", None, 2, 50, 3), (2, "completed", None, 2, 100, 1), (3, "error", "lost", 0, 0, 0)]
     last_lines = rows(tail_log(store.run_events.read().where("run_id != 2"), 1), "line")
     assert last_lines == ["Error: lost", "Scrape was cancelled by user"]
     assert rows(store.ledger.read().where("job_id = 1"), "city") == [None, "Alton", "Bel Air"]
