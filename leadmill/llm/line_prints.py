@@ -41,8 +41,9 @@ PASSAGES = (
     Passages(37, 64, 8, 0.7),
     Passages(65, 100, 10, 0.5),
     Passages(101, 224, 12, 0.22),
-    Passages(225, 560, 14, 0.085),
-    Passages(561, math.inf, 16, 0.04),
+    Passages(225, 560, 14, 0.14),
+    Passages(561, 2000, 16, 0.09),
+    Passages(2001, math.inf, 16, 0.04),
 )
 
 
