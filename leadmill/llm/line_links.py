@@ -36,7 +36,7 @@ _MUTUAL, _ASKING, _ANSWERING = range(3)
 
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _PAIRS_AT_ONCE = 1 << 21
-_FIRST_ROUND_PAIRS = 1 << 15
+_SMALLEST_ROUND, _LARGEST_ROUND = 1 << 12, 1 << 18
 
 
 def verified_links(met: DataFrame, known: DataFrame, closeness: Closeness, scratch: Scratch) -> DataFrame:
@@ -124,14 +124,15 @@ def _connect(tiles: pa.Table, closeness: Closeness) -> np.ndarray:
     """For every row the first one that it is connected with. Pairs that are connected already are skipped."""
     pool = TextPool(tiles["line"].to_numpy().tolist())
     left, right = _close_pairs(tiles, pool.lengths, closeness)
-    labels, size = np.arange(len(tiles)), _FIRST_ROUND_PAIRS
-    # In random order, a few pairs per line connect nearly all that can be.
+    labels, size = np.arange(len(tiles)), max(len(tiles), _SMALLEST_ROUND)
+    # In random order, a few pairs per line connect nearly all that can be. Rounds grow only once they spare little.
     waiting = np.random.default_rng(0).permutation(len(left))
     while len(waiting):
         one, other, waiting = left[waiting[:size]], right[waiting[:size]], waiting[size:]
         similar = pool.are_similar(one, other, closeness.min_similarity)
         labels = merge_labels(labels, one[similar], other[similar])
-        waiting, size = waiting[labels[left[waiting]] != labels[right[waiting]]], 8 * _FIRST_ROUND_PAIRS
+        spared = labels[left[waiting]] == labels[right[waiting]]
+        waiting, size = waiting[~spared], size if spared.sum() > size else min(4 * size, _LARGEST_ROUND)
     return labels
 
 
@@ -144,7 +145,7 @@ def _close_pairs(tiles: pa.Table, lengths: np.ndarray, closeness: Closeness) ->
     new_tile, edits = changes(tiles["tile"].to_numpy()), allowed_edits(lengths, closeness.min_similarity)
     starts = np.where(roles == _MUTUAL, places + 1, run_stops(new_tile | changes(roles)))
     counts, pairs = run_stops(new_tile) - starts, []
-    for part in slices_by_size(counts, _FIRST_ROUND_PAIRS):
+    for part in slices_by_size(counts, 8 * _SMALLEST_ROUND):
         left, right = np.repeat(places[part], counts[part]), ranges(starts[part], counts[part])
         fitting = np.flatnonzero(np.abs(lengths[left] - lengths[right]) <= np.maximum(edits[left], edits[right]))
         left, right = left[fitting], right[fitting]
