@@ -7,7 +7,7 @@ from leadmill.core.substrings import containing_texts
 from leadmill.operators import requests
 from leadmill.operators.browse import SEARCH_FIELDS
 from leadmill.operators.screening import with_literals
-from tests.support import as_if_large, assert_same_rows, frame, rows
+from tests.support import as_if_large, assert_same_rows, frame
 
 LITERALS = {
     "plain text": ["plain text"],
