@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.core.keyed import first_per_key, lookup, prefilter
+from leadmill.core.overlap import meanwhile
 from leadmill.core.scratch import materialize
 from leadmill.functions.text import or_empty
 from leadmill.operators.ledger import pending_searches
@@ -67,24 +68,31 @@ def search_results(
 ) -> DataFrame:
     """The searches of valid jobs with their `links`, null for a failed one. A ledger leaves out finished cities.
 
-    `inspect` is given the search pages that were read.
+    `inspect` is given the search pages that were read. Finding the cities keeps only a few cores busy, so that
+    happens while they are parsed and inspected.
     """
-    searches = plan_searches(jobs, captures.city_responses, options.search_url).drop("phrase")
-    if options.write_events:
-        searches = searches.withColumn("planned_cities", F.count("*").over(Window.partitionBy("job_id")))
-    if ledger is not None:
-        searches = pending_searches(searches, ledger).select(*searches.columns)
-    if options.share_searches:
-        searches = materialize(searches)
-        pages = captures.pages("search_pages", "url", searches.select("url"))
-    else:
-        pages = captures.pages("search_pages", "job_id", jobs.select("job_id"))
-    if inspect:
-        inspect(pages)
+
+    def planned() -> DataFrame:
+        searches = plan_searches(jobs, captures.city_responses, options.search_url).drop("phrase")
+        if options.write_events:
+            searches = searches.withColumn("planned_cities", F.count("*").over(Window.partitionBy("job_id")))
+        if ledger is not None:
+            searches = pending_searches(searches, ledger).select(*searches.columns)
+        return materialize(searches) if inspect or options.share_searches else searches
+
+    def feeds(wanted: DataFrame, *keys: str) -> DataFrame:
+        pages = captures.pages("search_pages", keys[0], wanted.select(keys[0]))
+        if inspect:
+            inspect(pages)
+        return latest_feeds(pages, keys).select(*keys, "links")
+
     if options.share_searches:
-        results = lookup(searches, latest_feeds(pages, ["url"]).select("url", "links"), ["url"])
+        shared = planned()
+        results = lookup(shared, feeds(shared, "url"), ["url"])
     else:
-        results = searches.join(latest_feeds(pages).select("job_id", "url", "links"), ["job_id", "url"], "left")
+        with meanwhile(jobs.sparkSession, planned) as planning:
+            own_feeds = feeds(jobs, "job_id", "url")
+        results = planning.result().join(own_feeds, ["job_id", "url"], "left")
     links = F.col("links") if options.links_per_search is None else F.slice("links", 1, options.links_per_search)
     return materialize(results.withColumn("links", links))
 

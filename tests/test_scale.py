@@ -12,6 +12,7 @@ from leadmill.core import keyed
 from leadmill.core.graphs import connected_components
 from leadmill.core.keyed import lookup
 from leadmill.core.numbering import number_rows, number_wanted, number_within
+from leadmill.core.overlap import meanwhile
 from leadmill.core.scratch import session_settings
 from leadmill.operators import cleaning, progress, reports, requests, sites
 from leadmill.operators.browse import LeadFilter
@@ -165,6 +166,16 @@ def test_deep_pages_and_more_requests_than_one_scan_takes(spark, data_dir, monke
     assert_same_rows(pages, run_sql(dashboard_sql.SERVE_LEAD_PAGES, data_dir)[1])
 
 
+def test_work_on_the_side_keeps_the_callers_properties_and_reports_its_error(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("asked.by", "the caller")
+    with meanwhile(spark, lambda: context.getLocalProperty("asked.by")) as seen:
+        context.setLocalProperty("asked.by", None)
+    assert seen.done() and seen.result() == "the caller"
+    with meanwhile(spark, lambda: 1 / 0) as failed, pytest.raises(ZeroDivisionError):
+        failed.result()
+
+
 def test_long_chains_and_large_stars_become_components(spark):
     nodes = list(range(3000))
     random.Random(3).shuffle(nodes)
