@@ -10,13 +10,39 @@ from leadmill.core.scratch import Scratch, materialize
 # all phone numbers share a thousand of them.
 GRAM_BYTES = (1, 2, 3, 6, 10, 16)
 
+# An index that is kept must hold grams for any term, so it saves on places: sizes in bytes, each with the step
+# from one of a text's grams to the next.
+SAMPLED_GRAMS = ((3, 1), (5, 3), (8, 3), (16, 5))
+MIN_SAMPLED_BYTES = 3
 
-def _grams(rows: DataFrame, text: str, size: Column) -> DataFrame:
-    """A row for each place in the text, with the hash of the `gram` that starts there."""
+
+def _grams(rows: DataFrame, text: str, size: Column, step: Column | int = 1) -> DataFrame:
+    """A row for each `place` in the text, `step` apart, with the hash of the `gram` that starts there."""
     sized = rows.select("*", size.alias("_size"), F.col(text).cast("binary").alias("_bytes"))
     places = F.length("_bytes") - F.col("_size") + 1
-    placed = sized.where(places > 0).withColumn("_place", F.explode(F.sequence(F.lit(1), places)))
-    return placed.select(*rows.columns, F.xxhash64(F.substr("_bytes", "_place", "_size")).alias("gram"))
+    placed = sized.where(places > 0).withColumn("place", F.explode(F.sequence(F.lit(1), places, F.lit(step))))
+    return placed.select(*rows.columns, "place", F.xxhash64(F.substr("_bytes", "place", "_size")).alias("gram"))
+
+
+def _sampling(size: int, step: int) -> Column:
+    return F.struct(F.lit(size).alias("size"), F.lit(step).alias("step"))
+
+
+def sampled_grams(texts: DataFrame) -> DataFrame:
+    """The rows, once for each `gram` that their `text` has among the `SAMPLED_GRAMS`."""
+    sampled = texts.select("*", F.inline(F.array(*(_sampling(*kind) for kind in SAMPLED_GRAMS))))
+    return _grams(sampled, "text", F.col("size"), F.col("step")).select(*texts.columns, "gram")
+
+
+def grams_by_phase(terms: DataFrame) -> DataFrame:
+    """Every `gram` of each `term` with its `phase`. A text that holds the term has all of one phase as `sampled_grams`.
+
+    A term gets the largest size of which it has a gram in every phase, and none below `MIN_SAMPLED_BYTES`.
+    """
+    length = F.octet_length("term")
+    fitting = (F.when(length >= size + step - 1, _sampling(size, step)) for size, step in reversed(SAMPLED_GRAMS))
+    grams = _grams(terms.select("term", F.coalesce(*fitting).alias("sampling")), "term", F.col("sampling.size"))
+    return grams.select("term", (F.col("place") % F.col("sampling.step")).alias("phase"), "gram")
 
 
 def containing_texts(terms: DataFrame, texts: DataFrame) -> DataFrame:
@@ -35,7 +61,7 @@ def containing_texts(terms: DataFrame, texts: DataFrame) -> DataFrame:
 
         def postings(wanted: DataFrame) -> DataFrame:
             grams = _grams(texts, "text", F.explode(F.lit(sorted(sizes)).cast("array<int>")))
-            return prefilter(grams, "gram", wanted.select("gram"))
+            return prefilter(grams.drop("place"), "gram", wanted.select("gram"))
 
         offered = scratch.materialize(_grams(terms, "term", own_size).select("number", "gram"))
         counted = lookup(offered, postings(offered).groupBy("gram").count(), ["gram"]).fillna(0, ["count"])

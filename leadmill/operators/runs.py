@@ -64,6 +64,26 @@ def lead_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def journal_entries(before: DataFrame, after: DataFrame, edition: int) -> DataFrame:
+    """The scored leads of the runs that an `edition` replaced, and those in their place, which are `is_after`."""
+    sides = (
+        leads.select(*SCORED_COLUMNS, F.lit(edition).alias("edition"), F.lit(is_after).alias("is_after"))
+        for leads, is_after in ((before, False), (after, True))
+    )
+    return DataFrame.union(*sides)
+
+
+def journal_changes(journal: DataFrame) -> DataFrame:
+    """The `lead_changes` that the `journal_entries` of consecutive editions add up to.
+
+    A lead was there at the start if its first entry takes it away, and is there at the end if its last one puts
+    it in. So one that came and went in between, or changed and changed back, is no change.
+    """
+    lead, order = ["spin", "business_name"], ["edition", "is_after"]
+    first, last = first_per_key(journal, lead, order), first_per_key(journal, lead, list(map(F.desc, order)))
+    return lead_changes(first.where("NOT is_after"), last.where("is_after"))
+
+
 def dedup_across_runs(raw: DataFrame) -> DataFrame:
     """The first raw lead of every business name, with its number of `sightings` and of `runs`."""
     named = raw.withColumn("name", or_empty("business_name")).withColumn("name_hash", F.xxhash64("name"))

@@ -1,5 +1,7 @@
 """Searching a lead list for whole tables of terms: saved searches, and the contacts of newly delivered leads."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,43 +48,81 @@ def with_literals(terms: DataFrame) -> DataFrame:
     return judged.withColumn("literals", F.when(F.col("is_pattern"), let(simple, certain)).otherwise(F.array(term)))
 
 
-def _fields(leads: DataFrame, *carried: str) -> DataFrame:
-    """A row per lead and filled search field, with the `field`'s place among those and its lower-case `text`."""
+def field_texts(leads: DataFrame) -> DataFrame:
+    """A row per lead and search field, with the `field`'s place among those and its lower-case `text`."""
     texts = F.posexplode(F.array(*map(F.lower, SEARCH_FIELDS))).alias("field", "text")
-    return leads.select(*carried, texts).where(F.col("text") != "")
+    return leads.select("seq", "business_name", "lead_score", texts).where(F.col("text").isNotNull())
 
 
-def _with_terms(fields: DataFrame, hits: DataFrame) -> DataFrame:
-    return lookup(materialize(prefilter(fields, "text", hits.select("text"))), hits, ["text"], "inner")
+class SearchFields(ABC):
+    """The `field_texts` of a list. Terms are first found in its distinct texts, and then taken to the leads."""
 
+    @abstractmethod
+    def all_texts(self) -> DataFrame:
+        """Every distinct `text`."""
 
-def indexed_matches(leads: DataFrame, terms: DataFrame) -> DataFrame:
-    """For distinct terms `with_literals` and each lead that they find, the `matched_fields`, joined by commas.
+    @abstractmethod
+    def containing(self, terms: DataFrame) -> DataFrame:
+        """For a column of plain terms, every pair of a `term` and a `text` that holds it, once and stored."""
+
+    @abstractmethod
+    def with_terms(self, hits: DataFrame) -> DataFrame:
+        """The fields whose `text` is among some stored hits, once for each `term` of it."""
+
+
+class ListFields(SearchFields):
+    """Search fields that are read from the list itself for every table of terms."""
+
+    def __init__(self, leads: DataFrame) -> None:
+        self._fields = field_texts(leads)
+
+    def all_texts(self) -> DataFrame:
+        return self._fields.select("text").distinct()
+
+    def containing(self, terms: DataFrame) -> DataFrame:
+        return containing_texts(terms, self.all_texts())
+
+    def with_terms(self, hits: DataFrame) -> DataFrame:
+        return lookup(materialize(prefilter(self._fields, "text", hits.select("text"))), hits, ["text"], "inner")
+
+
+def matching_texts(fields: SearchFields, terms: DataFrame) -> DataFrame:
+    """For distinct terms `with_literals`, every `text` that a `term` finds.
 
     A pattern is run only on the texts that hold one of its literals, so the leads are not scanned per term.
     """
-    fields = _fields(leads, "seq")
     sought = terms.select("term", "is_pattern", F.explode("literals").alias("literal"))
-    holding = containing_texts(sought.select("literal"), fields.select("text")).withColumnRenamed("term", "literal")
+    holding = fields.containing(sought.select("literal")).withColumnRenamed("term", "literal")
     fits = F.when(F.col("is_pattern"), F.rlike("text", F.concat(F.lit(PATTERN_FLAGS), "term"))).otherwise(True)
-    hits = materialize(lookup(holding, sought, ["literal"], "inner").where(fits).select("term", "text").distinct())
+    return lookup(holding, sought, ["literal"], "inner").where(fits).select("term", "text").distinct()
+
+
+def matched_fields(fields: SearchFields, hits: DataFrame) -> DataFrame:
+    """For each `term` of the hits and each lead that has one of its texts, the `matched_fields`, joined by commas."""
     names = (F.when(F.bool_or(F.col("field") == place), name) for place, name in enumerate(SEARCH_FIELDS))
-    return _with_terms(fields, hits).groupBy("term", "seq").agg(F.concat_ws(",", *names).alias("matched_fields"))
+    by_lead = fields.with_terms(materialize(hits)).groupBy("term", "seq")
+    return by_lead.agg(F.concat_ws(",", *names).alias("matched_fields"))
+
+
+def indexed_matches(leads: DataFrame, terms: DataFrame) -> DataFrame:
+    """The `matched_fields` of distinct terms `with_literals`, in a list without a stored index."""
+    fields = ListFields(leads)
+    return matched_fields(fields, matching_texts(fields, terms))
 
 
-def screen_leads(incoming: DataFrame, saved: DataFrame) -> DataFrame:
+def screen_leads(incoming: DataFrame, saved: DataFrame | SearchFields) -> DataFrame:
     """Per delivered `seq`, how many saved leads hold its name, its phone and its e-mail, and the best of them all.
 
     The terms are cleaned, and are plain text that may stand anywhere in a search field, in any case. The best match
     has the highest score and then the lowest `seq`. Each distinct term is looked up and summed up once, however
-    many leads share it.
+    many leads share it. `saved` is the repaired list, or a stored index of it.
     """
     own_terms = F.posexplode(F.array(*(F.lower(cleaned(name)) for name in SCREENED_FIELDS))).alias("kind", "term")
-    asked, fields = incoming.select("seq", own_terms), _fields(saved, "seq", "business_name", "lead_score")
-    hits = containing_texts(asked.select("term"), fields.select("text"))
+    asked, fields = incoming.select("seq", own_terms), saved if isinstance(saved, SearchFields) else ListFields(saved)
+    hits = fields.containing(asked.select("term"))
     # The complement reverses the order of whole numbers without overflowing.
     merit = F.struct("lead_score", F.bitwise_not("seq").alias("earliness"), "seq", "business_name")
-    matches = _with_terms(fields, hits).select("term", "seq", "business_name", "lead_score").distinct()
+    matches = fields.with_terms(hits).select("term", "seq", "business_name", "lead_score").distinct()
     by_term = materialize(matches.groupBy("term").agg(F.count("*").alias("matches"), F.max(merit).alias("best")))
 
     counts = {

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from leadmill.core.keyed import lookup
-from leadmill.core.scratch import materialize
+from leadmill.core.keyed import having_keys, lookup
+from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.text import cleaned
 from leadmill.operators.cleaning import clean_leads, cleaning_summary, rank_by_score
+from leadmill.operators.runs import journal_entries
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules
 from leadmill.sources import lead_files
 from leadmill.sources.csv_output import write_scored
@@ -49,9 +50,13 @@ def _publish(raw: DataFrame, ranked: DataFrame, store: LeadStore) -> CleaningRes
     return _summarize(raw, ranked if had_no_input else store.scored_leads.overwrite(ranked))
 
 
-def provenance(edition: DataFrame) -> dict:
-    """The state of the `history` and the `rules` that `clean_history` made an edition from; empty for any other."""
-    return edition.schema["id"].metadata
+def provenance(edition: DataFrame, number: int) -> dict:
+    """The state of the `history` and the `rules` that `clean_history` made an edition from; empty for any other.
+
+    An edition that was derived from such a one may carry its note along, but not under its own number.
+    """
+    noted = edition.schema["id"].metadata
+    return noted if noted.get("edition") == number else {}
 
 
 def runs_changed_between(old: dict, new: dict, store: LeadStore) -> DataFrame | None:
@@ -66,19 +71,28 @@ def clean_history(store: LeadStore, rules: ScoringRules = DEFAULT_RULES) -> Clea
     """`clean_and_score` for the store's own raw history.
 
     Runs are cleaned each for itself. So if the last edition was made here too, only the runs that have been
-    rewritten since are read from the history, and the other leads are just ranked anew.
+    rewritten since are read from the history, and the other leads are just ranked anew. What those runs
+    held before and after is then noted in `rescored_runs`, under the new edition's number.
     """
-    history = store.raw_leads
-    raw, source = history.read(), {"history": history.next_batch_id(), "rules": repr(rules)}
+    history, edition = store.raw_leads, store.scored_leads.next_number()
+    raw, source = history.read(), {"history": history.next_batch_id(), "rules": repr(rules), "edition": edition}
     last = store.scored_leads.read() if store.scored_leads.exists() else None
-    runs = None if last is None else runs_changed_between(provenance(last), source, store)
+    runs = None if last is None else runs_changed_between(provenance(last, edition - 1), source, store)
+
+    def publish(scored: DataFrame) -> CleaningResult:
+        return _publish(raw, rank_by_score(scored, ARRIVAL_ORDER).withMetadata("id", source), store)
+
     if runs is None:
-        scored = clean_leads(raw, ARRIVAL_ORDER, rules)
-    else:
-        entries = lookup(history.manifest().withColumn("run", cleaned("spin")), runs.toDF("run"), ["run"], "left_semi")
-        fresh = clean_leads(history.read_runs(materialize(entries)).drop("owner"), ARRIVAL_ORDER, rules)
-        scored = fresh.unionByName(lookup(last.drop("id"), runs, ["spin"], "left_anti"))
-    return _publish(raw, rank_by_score(scored, ARRIVAL_ORDER).withMetadata("id", source), store)
+        return publish(clean_leads(raw, ARRIVAL_ORDER, rules))
+    entries = lookup(history.manifest().withColumn("run", cleaned("spin")), runs.toDF("run"), ["run"], "left_semi")
+    with Scratch() as scratch:
+        rewritten = history.read_runs(scratch.materialize(entries)).drop("owner")
+        fresh = scratch.materialize(clean_leads(rewritten, ARRIVAL_ORDER, rules))
+        result = publish(fresh.unionByName(lookup(last.drop("id"), runs, ["spin"], "left_anti")))
+        # Written after its edition, a journal can be missing after a crash, but cannot describe another one.
+        if store.scored_leads.latest() == edition:
+            store.rescored_runs.edition(edition).overwrite(journal_entries(having_keys(last, runs), fresh, edition))
+    return result
 
 
 def admit_files(files: DataFrame, store: LeadStore) -> DataFrame:

@@ -7,7 +7,7 @@ from leadmill.core.frames import is_small
 from leadmill.core.keyed import having_keys
 from leadmill.operators.browse import ALL_LEADS, BEST_FIRST, LeadFilter, LeadSort, sort_leads
 from leadmill.operators.payloads import LEADS_PER_PAYLOAD, build_payloads
-from leadmill.operators.runs import lead_changes
+from leadmill.operators.runs import journal_changes, lead_changes
 from leadmill.plans.cleaning import provenance, runs_changed_between
 from leadmill.plans.outbox import DeliveryPass, receipts_of
 from leadmill.schemas import EXPORT_HEADERS
@@ -49,14 +49,21 @@ def publish_changes(store: LeadStore, since: int | None = None) -> DataFrame:
 
     They start from the last edition whose changes were published. The first time, that is `since`, or
     else an empty list. Without a new edition, nothing is written and the stored changes are returned.
-    Where the history's manifest shows which runs were replaced in between, only those are compared.
+
+    If every edition in between has a journal in `rescored_runs`, only those are read. Otherwise the two
+    editions are compared, in just the replaced runs where the history's manifest shows which those are.
     """
     edition, published = store.scored_leads.latest(), store.lead_changes.latest()
     if published is not None and published == edition:
         return store.lead_changes.read()
     new, since = store.scored_leads.read(), since if published is None else published
+    journals = [] if since is None else list(map(store.rescored_runs.edition, range(since + 1, edition + 1)))
+    if journals and all(journal.exists() for journal in journals):
+        entries = store.spark.read.parquet(*(journal.path for journal in journals))
+        return store.lead_changes.edition(edition).overwrite(journal_changes(entries))
     old = new.limit(0) if since is None else store.scored_leads.edition(since).read()
-    if since is not None and (runs := runs_changed_between(provenance(old), provenance(new), store)) is not None:
+    runs = None if since is None else runs_changed_between(provenance(old, since), provenance(new, edition), store)
+    if runs is not None:
         old, new = having_keys(old, runs), having_keys(new, runs)
     return store.lead_changes.edition(edition).overwrite(lead_changes(old, new))
 

@@ -36,6 +36,15 @@ def replace_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.raw_leads.read().select(origin.alias("origin"), "seq", *TEXT_COLUMNS)
 
 
+def run_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run of the history, by its manifest: its `leads`, and whether the import (0) or the delivery (1) owns it."""
+    raw, incoming, requested = read_tables(spark, data_dir, "raw_leads", "incoming_leads", "scrape_jobs")
+    store = LeadStore.in_scratch(spark)
+    history.import_history(raw, store)
+    history.replace_runs(incoming, requested, store)
+    return store.raw_leads.manifest().groupBy("spin", "owner").agg(F.sum("leads").alias("leads"))
+
+
 def publish_lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored leads that the delivered runs add, change or remove, to keep a CRM in step."""
     raw, incoming, requested = read_tables(spark, data_dir, "raw_leads", "incoming_leads", "scrape_jobs")

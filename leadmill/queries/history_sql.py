@@ -30,6 +30,10 @@ FROM (SELECT 'history' AS origin, seq, {TEXT} FROM raw_leads ANTI JOIN delivered
 QUALIFY row_number() OVER (PARTITION BY coalesce(business_name, ''), coalesce(spin, '') ORDER BY seq) = 1
 """
 
+RUN_OWNERSHIP = f"""
+SELECT spin, (origin = 'current')::BIGINT AS "owner", count(*) AS leads FROM ({REPLACE_RUN}) GROUP BY ALL
+"""
+
 MERGE_JOB_OUTPUTS = f"""
 SELECT origin, seq, job_id, {TEXT}, contact_completeness, lead_score, priority
 FROM (SELECT 'saved' AS origin, * FROM saved_leads UNION ALL BY NAME SELECT 'job' AS origin, * FROM ({STAMP_RUN}))

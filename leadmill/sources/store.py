@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leadmill.core.scratch import scratch_folder
 from leadmill.schemas import INPUT_TABLES, TEXT_COLUMNS, text_schema
 from leadmill.sources.run_table import RunTable
+from leadmill.sources.search_index import SearchIndex
 from leadmill.sources.tables import BatchedTable, Editions, KeyedTable, ParquetTable
 
 # The order in which raw leads arrived: by load, and within one by `seq` or, if harvested, by place.
@@ -36,6 +37,8 @@ class LeadStore:
         self.fetched_pages = BatchedTable(spark, self.path("fetched_pages"), _FETCHED_PAGES)
         self.scored_leads = Editions(spark, self.path("scored_leads"))
         self.saved_list = Editions(spark, self.path("saved_list"))
+        self.search_index = SearchIndex(spark, self.path("search_index"))
+        self.rescored_runs = Editions(spark, self.path("rescored_runs"))
         self.lead_changes = Editions(spark, self.path("lead_changes"))
 
     @classmethod

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadmill.operators.harvest import HarvestOptions, harvest_leads
 from leadmill.operators.jobs import JobRequest, job_table, valid_jobs, validate_jobs
 from leadmill.operators.progress import run_history, tail_log
+from leadmill.operators.runs import lead_changes
 from leadmill.plans import cleaning, harvest, history
 from leadmill.plans.cleaning import clean_and_score, clean_history
 from leadmill.plans.delivery import publish_changes
@@ -17,6 +18,7 @@ from leadmill.plans.harvest import ExitStatus
 from leadmill.plans.waves import quarantine_pages
 from leadmill.sources.inputs import read_captures, read_table
 from leadmill.sources.store import ARRIVAL_ORDER, LeadStore
+from leadmill.sources.tables import ParquetTable
 from leadmill.sources.web import Webhook
 from leadmill.streaming.feeds import watch_folder
 from leadmill.streaming.monitors import RunProgress
@@ -221,6 +223,25 @@ def test_cleaning_and_changes_read_only_the_replaced_runs(spark, store, monkeypa
     assert rows(publish_changes(store, since=0), "change", "business_name") == changes
 
 
+def test_changes_over_several_editions_come_from_their_journals_alone(spark, store, monkeypatch):
+    load(spark, store, lead("Elsewhere", "R1"), lead("Back", "R2"), lead("Gone", "R2"), lead("Moved", "R2"))
+    first = clean_history(store).leads
+    load(spark, store, lead("Passing", "R2"), lead("Gone", "R2"), lead("Moved", "R2", phone="1"))
+    clean_history(store)
+    load(spark, store, lead("Back", "R2"), lead("Moved", "R2", phone="2"), lead("New", "R3"))
+    last = clean_history(store).leads
+
+    overwrite, read = ParquetTable.overwrite, []
+    monkeypatch.setattr(ParquetTable, "overwrite", lambda to, new: read.extend(new.inputFiles()) or overwrite(to, new))
+    changes = publish_changes(store, since=0)
+    assert read and all("/rescored_runs/" in file for file in read)
+    assert rows(changes, "change", "business_name") == [("added", "New"), ("changed", "Moved"), ("removed", "Gone")]
+    assert rows(changes) == rows(lead_changes(first, last))
+
+    store.scored_leads.overwrite(last.where("business_name != 'Elsewhere'"))
+    assert rows(publish_changes(store), "change", "business_name") == [("removed", "Elsewhere")]
+
+
 def test_a_later_harvest_reads_only_the_html_that_is_new(spark, jobs, captures, store):
     harvest.harvest(jobs, captures, store)
     tables = ("search_pages", "listing_pages", "site_pages")
