@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadmill.operators.browse import LeadFilter, LeadSort
 from leadmill.operators.harvest import HarvestOptions
 from leadmill.operators.jobs import DEFAULT_CITIES, JobRequest, job_table, refused_jobs
+from leadmill.operators.requests import search_index, search_matches
 from leadmill.operators.screening import screen_leads
 from leadmill.operators.searches import QUICK_MODE_LINKS, SEARCH_URL
 from leadmill.plans import cleaning, dashboard, delivery, harvest, history, sites, supervision
@@ -23,6 +24,7 @@ from leadmill.plans.harvest import ExitStatus
 from leadmill.session import build_session
 from leadmill.sources.inputs import read_captures, read_saved_list, read_table
 from leadmill.sources.lead_folders import read_folder
+from leadmill.sources.search_index import SearchIndex
 from leadmill.sources.store import LeadStore
 from leadmill.sources.web import MAX_PAGE_BYTES, Webhook, http_get
 
@@ -101,9 +103,30 @@ def _deliver(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     return ExitStatus.SUCCESS
 
 
+def _index(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
+    """Bring the search index up to date with the saved list."""
+    store.search_index.update(read_saved_list(store.spark, args.data))
+    return ExitStatus.SUCCESS
+
+
+def _searched(store: LeadStore, args: argparse.Namespace) -> DataFrame | SearchIndex:
+    if not args.indexed:
+        return read_saved_list(store.spark, args.data)
+    if not store.search_index.exists():
+        raise FileNotFoundError("the store has no search index; run the index command first")
+    return store.search_index
+
+
+def _search(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
+    """Find the leads of every saved search term."""
+    search = search_index if args.indexed else search_matches
+    store.table("search_matches").overwrite(search(_searched(store, args), _table(store, args, "lead_requests")))
+    return ExitStatus.SUCCESS
+
+
 def _screen(store: LeadStore, args: argparse.Namespace) -> ExitStatus:
     """Look up every delivered lead in the saved list."""
-    saved = read_saved_list(store.spark, args.data)
+    saved = _searched(store, args)
     store.table("screened_leads").overwrite(screen_leads(_table(store, args, "incoming_leads"), saved))
     return ExitStatus.SUCCESS
 
@@ -214,7 +237,9 @@ def _parser() -> argparse.ArgumentParser:
     command("supervise", _supervise, harvests=True)
     command("stop", _stop).add_argument("job_ids", nargs="+", type=int)
     command("deliver", _deliver).add_argument("--webhook", required=True, help=f"its secret is in ${SECRET_VARIABLE}")
-    command("screen", _screen, reads_data=True)
+    command("index", _index, reads_data=True)
+    for lookups in (command("search", _search, reads_data=True), command("screen", _screen, reads_data=True)):
+        lookups.add_argument("--indexed", action="store_true", help="read the search index instead of the list")
     command("backlog", _backlog, reads_data=True)
     command("clean", _clean)
     files = command("score-files", _score_files)

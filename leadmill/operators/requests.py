@@ -2,12 +2,13 @@
 
 A request is a set of query parameters. Joining requests to leads would pair each with each and
 compile a search pattern per pair. Instead, a bounded group of requests is turned into constant
-conditions that share a single scan of the leads; further groups take further scans. Search terms
-that are too many for one scan are looked up by their grams.
+conditions that share a single scan of the leads. Where there are more, search terms are looked up by
+their grams, and requests are joined on the terms and runs that they name (`request_joins`). Only those
+that name neither, and so tend to match much of the list, take further scans.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row
@@ -23,20 +24,23 @@ from leadmill.operators.browse import (
     MAX_PAGE_SIZE,
     MAX_SCORE,
     MIN_SCORE,
+    PATTERN_FLAGS,
     LeadFilter,
     LeadSort,
     field_matches,
     with_folded_text,
 )
 from leadmill.operators.reports import NO_LEADS
+from leadmill.operators.request_joins import join_requests, requested_sort_keys, with_join_keys
 from leadmill.operators.saved import list_ids
-from leadmill.operators.screening import indexed_matches, with_literals
+from leadmill.operators.screening import SearchFields, indexed_matches, matched_fields, matching_texts, with_literals
 
 REQUESTS_PER_SCAN = 64
 NO_MATCHES = "No matching leads found."
 
 # Requests sort on different things, so each fills one of three sort columns and leaves the others null.
 _SORT_COLUMNS = {"text_up": "string", "text_down": "string", "number": "double"}
+_PAGE = ("request_id", "first_row", "last_row")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -67,6 +71,21 @@ def _in_groups(parameters: DataFrame, answer: Callable[[Sequence[Row]], DataFram
     return spark.read.schema(schema).parquet(answers)
 
 
+def _scan_or_join(
+    leads: DataFrame,
+    requests: DataFrame,
+    from_scan: Callable[[Sequence[Row]], DataFrame],
+    from_join: Callable[[DataFrame], DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Answer few requests in one scan. Of more, `from_join` gets the `join_requests` of all that are joinable."""
+    if len(few := requests.take(REQUESTS_PER_SCAN + 1)) <= REQUESTS_PER_SCAN:
+        return from_scan(few) if few else empty_frame(requests.sparkSession, schema)
+    keyed = materialize(with_join_keys(requests))
+    scanned = _in_groups(keyed.where("NOT is_joinable"), from_scan, schema)
+    return scanned.union(from_join(join_requests(leads, keyed.where("is_joinable"))))
+
+
 def _fan_out(leads: DataFrame, matches: Iterable[Column]) -> DataFrame:
     """One row of `seq` and `match` for every lead and each of the expressions that is not null for it."""
     fanned = with_folded_text(leads).select("seq", F.explode(F.array(*matches)).alias("match"))
@@ -82,6 +101,10 @@ def _bigint(number: int) -> Column:
     return F.lit(number).cast("bigint")
 
 
+def _search_terms(requests: DataFrame) -> DataFrame:
+    return requests.select(F.lower(trimmed("search_term")).alias("term")).where(F.col("term") != "").distinct()
+
+
 def search_matches(leads: DataFrame, requests: DataFrame) -> DataFrame:
     """For every distinct search `term` and each lead it finds, the `matched_fields`, joined by commas."""
 
@@ -93,7 +116,7 @@ def search_matches(leads: DataFrame, requests: DataFrame) -> DataFrame:
         tried = _fan_out(leads, (match(row.term) for row in group)).select("match.term", "seq", "match.matched_fields")
         return tried.where(F.col("matched_fields") != "")
 
-    terms = requests.select(F.lower(trimmed("search_term")).alias("term")).where(F.col("term") != "").distinct()
+    terms = _search_terms(requests)
     if 0 < len(few := terms.take(REQUESTS_PER_SCAN + 1)) <= REQUESTS_PER_SCAN:
         return answer(few)
     terms, is_indexed = materialize(with_literals(terms)), F.col("literals").isNotNull()
@@ -101,6 +124,18 @@ def search_matches(leads: DataFrame, requests: DataFrame) -> DataFrame:
     return scanned.union(indexed_matches(leads, terms.where(is_indexed)))
 
 
+def search_index(index: SearchFields, requests: DataFrame) -> DataFrame:
+    """`search_matches` from an index alone. Patterns without a fixed text are tried on its distinct texts."""
+
+    def answer(group: Sequence[Row]) -> DataFrame:
+        fitting = (F.when(F.col("text").rlike(PATTERN_FLAGS + row.term), row.term) for row in group)
+        return index.all_texts().select(F.explode(F.array_compact(F.array(*fitting))).alias("term"), "text")
+
+    terms, is_indexed = materialize(with_literals(_search_terms(requests))), F.col("literals").isNotNull()
+    scanned = _in_groups(terms.where(~is_indexed), answer, "term STRING, text STRING")
+    return matched_fields(index, scanned.union(matching_texts(index, terms.where(is_indexed))))
+
+
 def matching_leads(leads: DataFrame, requests: DataFrame) -> DataFrame:
     """The `seq` of every lead that passes all filters of each valid request."""
 
@@ -108,8 +143,11 @@ def matching_leads(leads: DataFrame, requests: DataFrame) -> DataFrame:
         matches = (F.when(_condition(request), _bigint(request.request_id)) for request in group)
         return _fan_out(leads, matches).select(F.col("match").alias("request_id"), "seq")
 
+    def from_join(joined: DataFrame) -> DataFrame:
+        return joined.select("request.request_id", "seq")
+
     valid = validate_requests(requests).where(F.col("error").isNull())
-    return _in_groups(valid, answer, "request_id BIGINT, seq BIGINT")
+    return _scan_or_join(leads, valid, answer, from_join, "request_id BIGINT, seq BIGINT")
 
 
 def page_metadata(leads: DataFrame, requests: DataFrame) -> DataFrame:
@@ -148,29 +186,40 @@ def _page_candidate(request: Row) -> Column:
     else:
         filled = {"number": sort.key() if sort.ascending else -sort.key()}
     keys = (filled.get(name, F.lit(None)).cast(data_type).alias(name) for name, data_type in _SORT_COLUMNS.items())
-    page = (_bigint(request[name]).alias(name) for name in ("request_id", "first_row", "last_row"))
+    page = (_bigint(request[name]).alias(name) for name in _PAGE)
     return F.when(_condition(request), F.struct(*page, *keys))
 
 
-def _page_rows(leads: DataFrame, group: Sequence[Row]) -> DataFrame:
-    """`request_id`, `sort_position` and `seq` of the leads on each request's page.
+def _on_pages(candidates: DataFrame, last_row: int | None) -> DataFrame:
+    """`request_id`, `sort_position` and `seq` of the candidates that are on their request's page.
 
-    Pages near the top need only the best rows of every task. Deep ones need a distributed sort.
+    Pages that end by a `last_row` near the top need only the best rows of every task. Others need a distributed sort.
     """
-    order = ["text_up", F.desc("text_down"), "number", "seq"]
+    order, position = ["text_up", F.desc("text_down"), "number", "seq"], F.col("sort_position")
+    if last_row is None:
+        numbered = number_within(candidates, "request_id", order, "sort_position")
+    else:
+        numbered = top_per_key(candidates, ["request_id"], order, last_row, "sort_position")
+    on_page = numbered.where(position.between(F.col("first_row"), F.col("last_row")))
+    return on_page.select("request_id", position.cast("bigint"), "seq")
 
+
+def _scanned_pages(leads: DataFrame, group: Sequence[Row]) -> DataFrame:
     def candidates(requests: Sequence[Row]) -> DataFrame:
         return _fan_out(leads, map(_page_candidate, requests)).select("seq", "match.*")
 
-    numbered = []
+    pages = []
     if shallow := [request for request in group if request.last_row <= MAX_TOP_ROWS]:
-        limit = max(request.last_row for request in shallow)
-        numbered.append(top_per_key(candidates(shallow), ["request_id"], order, limit, "sort_position"))
+        pages.append(_on_pages(candidates(shallow), max(request.last_row for request in shallow)))
     if deep := [request for request in group if request.last_row > MAX_TOP_ROWS]:
-        numbered.append(number_within(candidates(deep), "request_id", order, "sort_position"))
-    position = F.col("sort_position")
-    on_page = reduce(DataFrame.unionByName, numbered).where(position.between(F.col("first_row"), F.col("last_row")))
-    return on_page.select("request_id", position.cast("bigint"), "seq")
+        pages.append(_on_pages(candidates(deep), None))
+    return reduce(DataFrame.union, pages)
+
+
+def _joined_pages(joined: DataFrame) -> DataFrame:
+    candidates = materialize(joined.select("seq", *(f"request.{name}" for name in _PAGE), *requested_sort_keys()))
+    is_deep = F.col("last_row") > MAX_TOP_ROWS
+    return _on_pages(candidates.where(~is_deep), MAX_TOP_ROWS).union(_on_pages(candidates.where(is_deep), None))
 
 
 def serve_pages(leads: DataFrame, requests: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -181,7 +230,7 @@ def serve_pages(leads: DataFrame, requests: DataFrame, metadata: DataFrame) -> D
     ranges = metadata.where(F.col("total") > 0).select("request_id", "first_row", "last_row")
     wanted = requests.join(ranges, "request_id")
     schema = "request_id BIGINT, sort_position BIGINT, seq BIGINT"
-    rows = materialize(_in_groups(wanted, lambda group: _page_rows(leads, group), schema))
+    rows = materialize(_scan_or_join(leads, wanted, partial(_scanned_pages, leads), _joined_pages, schema))
     paging = metadata.select("request_id", "page", "total", "total_pages")
     places = materialize(rows.join(list_ids(leads, rows.select("seq")), "seq").join(paging, "request_id"))
     return leads.drop("id").join(places, "seq")

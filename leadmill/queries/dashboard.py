@@ -93,6 +93,13 @@ def search_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.search_matches(read_saved_list(spark, data_dir), read_table(spark, data_dir, "lead_requests"))
 
 
+def search_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a search index of the saved list, and answer every saved search term from that alone."""
+    index = LeadStore.in_scratch(spark).search_index
+    index.update(read_saved_list(spark, data_dir))
+    return requests.search_index(index, read_table(spark, data_dir, "lead_requests"))
+
+
 def filter_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full set of leads behind every valid saved request."""
     return requests.matching_leads(read_saved_list(spark, data_dir), read_table(spark, data_dir, "lead_requests"))

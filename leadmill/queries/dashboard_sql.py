@@ -118,6 +118,8 @@ FROM fields JOIN patterns ON regexp_matches(content, pattern)
 GROUP BY term, seq
 """
 
+SEARCH_BY_INDEX = SEARCH_LEADS
+
 _REQUESTS = f"""
 SELECT *, lower({trimmed("search_term")}) AS term,
        coalesce(min_score, 0) BETWEEN 0 AND 100 AND coalesce(max_score, 0) BETWEEN 0 AND 100

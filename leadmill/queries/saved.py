@@ -6,6 +6,7 @@ from leadmill.functions.text import trimmed
 from leadmill.operators import outreach, saved, screening
 from leadmill.schemas import FLAG_COLUMNS, LEAD_COLUMNS, MARK_COLUMNS
 from leadmill.sources.inputs import read_saved_list, read_table
+from leadmill.sources.store import LeadStore
 
 
 def load_saved_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +41,10 @@ def render_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_incoming_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered leads the saved list knows already: how often it holds their name, phone and e-mail."""
     return screening.screen_leads(read_table(spark, data_dir, "incoming_leads"), read_saved_list(spark, data_dir))
+
+
+def screen_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a search index of the saved list, and look up every delivered lead in that alone."""
+    index = LeadStore.in_scratch(spark).search_index
+    index.update(read_saved_list(spark, data_dir))
+    return screening.screen_leads(read_table(spark, data_dir, "incoming_leads"), index)

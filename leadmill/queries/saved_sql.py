@@ -61,3 +61,5 @@ SELECT seq,
 FROM delivered LEFT JOIN matches USING (seq)
 GROUP BY seq
 """
+
+SCREEN_BY_INDEX = SCREEN_INCOMING_LEADS

@@ -6,7 +6,8 @@ import pytest
 
 from leadmill.cli import main
 from leadmill.plans.dashboard import read_dashboard
-from tests.support import rows
+from leadmill.queries.dashboard_sql import SEARCH_LEADS
+from tests.support import assert_same_rows, rows, run_sql
 
 
 @pytest.fixture
@@ -38,6 +39,7 @@ def test_from_a_typed_in_job_to_an_export(run, store, awkward_dir, tmp_path, cap
         ("prospect", "prospects"),
         ("backlog", "backlog"),
         ("serve", "served_pages"),
+        ("search", "search_matches"),
         ("screen", "screened_leads"),
     ],
 )
@@ -46,6 +48,13 @@ def test_a_command_fills_its_table(run, store, awkward_dir, command, table):
     assert not store.table(table).read().isEmpty()
 
 
+def test_the_index_is_searched_once_it_is_there(run, store, awkward_dir):
+    assert run("screen", "--indexed", "--data", awkward_dir) == 1
+    assert run("index", "--data", awkward_dir) == 0
+    assert run("search", "--indexed", "--data", awkward_dir) == 0
+    assert_same_rows(store.table("search_matches").read().collect(), run_sql(SEARCH_LEADS, awkward_dir)[1])
+
+
 def test_exit_statuses(run, empty_dir, tmp_path):
     assert run("clean") == 3
     assert run("resume", "--data", empty_dir) == 3
