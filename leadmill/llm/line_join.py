@@ -2,7 +2,8 @@
 
 Blocks of the fingerprint bring nearly equal lines together. A fifth of a line, though, moves over a quarter
 of its bits, and blocks narrow enough for that would put all lines together. So blocks of the text, which
-the edits cannot all touch either, are joined on as well.
+the edits cannot all touch either, are joined on as well. Short lines often share one by chance, and
+their fingerprints are then alike too. Their character counts rule most such pairs out before they become rows.
 
 Blocks are many and small, so they are shuffled as packed records, a binary value per batch and shard.
 """
@@ -21,7 +22,7 @@ from leadmill.core.scratch import Scratch
 from leadmill.functions.text import any_of
 from leadmill.llm import line_prints
 from leadmill.llm.arrays import binary_array, changes, flat_bytes, mix, ranges, run_offsets, slices_by_size
-from leadmill.llm.line_prints import FINGERPRINT_BITS, FINGERPRINT_BLOCKS, Closeness, Passages
+from leadmill.llm.line_prints import COUNT_BYTES, FINGERPRINT_BITS, FINGERPRINT_BLOCKS, Closeness, Passages
 
 # A line with more close partners in one bucket is part of a crowd, whose pairs are never listed.
 LISTED_PARTNERS = 8
@@ -42,7 +43,14 @@ _AT_ONCE = 1 << 15
 # The numbers of characters `before` a block and `after` its start are scaled to fit half precision.
 # A periodic line's `after` is negative, and so is the `before` of a hot block.
 _RECORD = np.dtype(
-    [("key", "u4"), ("before", "f2"), ("after", "f2"), ("line", "i8"), ("fingerprint", "u8", FINGERPRINT_BITS // 64)]
+    [
+        ("key", "u4"),
+        ("before", "f2"),
+        ("after", "f2"),
+        ("line", "i8"),
+        ("fingerprint", "u8", FINGERPRINT_BITS // 64),
+        ("counts", "u1", COUNT_BYTES),
+    ]
 )
 _RAW = np.dtype((np.void, _RECORD.itemsize))
 _PLACE_UNIT, _PLACE_ERROR = np.float32(2**-15), 0.003
@@ -63,7 +71,7 @@ def meetings(lines: DataFrame, closeness: Closeness, scratch: Scratch) -> DataFr
 
     A row is a pair, `one` and `other`, unless it is `crowded`. Then `one` belongs to the crowd named `other`,
     of which any two may be such a pair. So the rows grow in proportion to the lines. `lines` has `address`,
-    `length`, `fingerprint`, `periodic` and the normalised `line`, and its rows may repeat.
+    `length`, `fingerprint`, `counts`, `periodic` and the normalised `line`, and its rows may repeat.
     """
     kinds = [_WHOLE_LINES, *closeness.passages()]
     total, chars, *counts = lines.agg(F.count("*"), F.sum("length"), *map(_expected_blocks, kinds)).first()
@@ -120,6 +128,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], shares: list[_Share]) -> Iterator
         prints = flat_bytes(batch["fingerprint"])[0].reshape(-1, FINGERPRINT_BITS // 8)
         templates = np.zeros(len(batch), _RECORD)
         templates["line"], templates["fingerprint"] = addresses, prints.view("u8")
+        templates["counts"] = flat_bytes(batch["counts"])[0].reshape(-1, COUNT_BYTES)
         for kind, low, high in shares:
             chosen = np.flatnonzero((lengths >= kind.shortest) & (lengths <= kind.longest))
             for part in slices_by_size(lengths[chosen] if kind.chars else np.ones_like(chosen), 4 * _AT_ONCE):
@@ -222,9 +231,10 @@ class _Buckets:
     def __init__(self, records: np.ndarray, closeness: Closeness):
         bounds = run_offsets(records["key"])
         self.stops, self._sizes = (np.repeat(values, np.diff(bounds)) for values in (bounds[1:], np.diff(bounds)))
-        self._before, after = (records[name].astype(np.float32) for name in ("before", "after"))
+        self._before, after = (records[name].astype(np.float32) / _PLACE_UNIT for name in ("before", "after"))
         self._after, self._periodic = np.abs(after), after < 0
-        self._edits = (self._before + self._after) * np.float32(1 - closeness.min_similarity + _PLACE_ERROR)
+        self._lengths, self._counts = self._before + self._after, np.ascontiguousarray(records["counts"])
+        self._edits = self._lengths * np.float32(1 - closeness.min_similarity + _PLACE_ERROR)
         self._prints, self._radius = np.ascontiguousarray(records["fingerprint"].T), closeness.radius()
 
     def close_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -260,4 +270,6 @@ class _Buckets:
             left, right = order[left[fitting]], order[right[fitting]]
             close = within_radius(self._prints, left, right, self._radius)
             close |= self._periodic[left] | self._periodic[right]
-            yield np.stack([left[close], right[close]])
+            pairs = np.stack([left[close], right[close]])
+            fewest = line_prints.fewest_edits(*self._counts.take(pairs, axis=0), np.subtract(*self._lengths[pairs]))
+            yield pairs[:, fewest <= self._edits[pairs].max(axis=0)]

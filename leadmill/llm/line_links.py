@@ -21,7 +21,7 @@ from leadmill.llm.arrays import (
 )
 from leadmill.llm.edits import TextPool, allowed_edits
 from leadmill.llm.line_join import within_radius
-from leadmill.llm.line_prints import Closeness
+from leadmill.llm.line_prints import COUNT_BYTES, Closeness, fewest_edits
 
 # A tile is one or two slices of a crowd, each about this large at most.
 SLICE_LINES = 512
@@ -42,7 +42,8 @@ _SMALLEST_ROUND, _LARGEST_ROUND = 1 << 12, 1 << 18
 def verified_links(met: DataFrame, known: DataFrame, closeness: Closeness, scratch: Scratch) -> DataFrame:
     """Links from `node` to `root` that connect just what the similar pairs among the `meetings` connect.
 
-    `known` has the `node`, `address`, `length`, `fingerprint`, `periodic` and trimmed `line` of all that have met.
+    `known` has, of all that have met, the `node`, `address`, `length`, `fingerprint`, `counts`, `periodic` and
+    trimmed `line`.
 
     Probing settles a crowd of near copies in linear time: the lines that it connects need not be compared with
     each other. Lines that are alike without being similar cost a banded distance per close pair, but no rows.
@@ -103,7 +104,7 @@ def _verify(tiles: DataFrame, known: DataFrame, closeness: Closeness) -> DataFra
                 columns = [some["crowd"].to_numpy()[linked], nodes[linked], nodes[labels][linked]]
                 yield pa.record_batch(columns, ["crowd", "node", "root"])
 
-    filled = lookup(tiles, known.select("node", "fingerprint", "periodic", "line"), ["node"], "inner")
+    filled = lookup(tiles, known.select("node", "fingerprint", "counts", "periodic", "line"), ["node"], "inner")
     together = filled.repartition("tile").sortWithinPartitions("tile", "role", "node")
     return together.mapInArrow(verify, "crowd LONG, node LONG, root LONG")
 
@@ -141,6 +142,7 @@ def _close_pairs(tiles: pa.Table, lengths: np.ndarray, closeness: Closeness) ->
         return np.append(np.flatnonzero(begins), len(begins))[np.cumsum(begins)]
 
     prints = np.ascontiguousarray(flat_bytes(tiles["fingerprint"])[0].view("u8").reshape(len(tiles), -1).T)
+    characters = flat_bytes(tiles["counts"])[0].reshape(-1, COUNT_BYTES)
     roles, periodic, places = tiles["role"].to_numpy(), tiles["periodic"].to_numpy(), np.arange(len(tiles))
     new_tile, edits = changes(tiles["tile"].to_numpy()), allowed_edits(lengths, closeness.min_similarity)
     starts = np.where(roles == _MUTUAL, places + 1, run_stops(new_tile | changes(roles)))
@@ -150,5 +152,7 @@ def _close_pairs(tiles: pa.Table, lengths: np.ndarray, closeness: Closeness) ->
         fitting = np.flatnonzero(np.abs(lengths[left] - lengths[right]) <= np.maximum(edits[left], edits[right]))
         left, right = left[fitting], right[fitting]
         close = within_radius(prints, left, right, closeness.radius()) | periodic[left] | periodic[right]
-        pairs.append(np.stack([left[close], right[close]]).astype(np.int32))
+        near = np.stack([left[close], right[close]]).astype(np.int32)
+        fewest = fewest_edits(*characters.take(near, axis=0), np.subtract(*lengths[near]))
+        pairs.append(near[:, fewest <= edits[near].max(axis=0)])
     return np.concatenate(pairs, axis=1)

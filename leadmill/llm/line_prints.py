@@ -1,4 +1,4 @@
-"""What a line is known by: its normalised text, its SimHash, and the blocks on which it meets other lines."""
+"""What a line is known by: its normalised text, SimHash and character counts, and the blocks it meets others on."""
 
 import math
 import string
@@ -13,6 +13,7 @@ from leadmill.llm.arrays import flat_bytes, gram_hashes, mix
 
 FINGERPRINT_BITS = 192
 FINGERPRINT_BLOCKS = 8
+COUNT_BYTES = 16
 
 _BINS = 512
 # Arbitrary odd numbers that hash two characters to a bin, by how far apart they stand.
@@ -125,6 +126,23 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.packbits(weights @ _HYPERPLANES > 0, axis=1), np.einsum("ij,ij->i", surplus, surplus) < lengths
 
 
+def character_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For `symbols`, how many of each of 32 classes every line has, modulo 16 and two to a byte."""
+    classes, lengths = 2 * COUNT_BYTES, np.diff(offsets)
+    cells = np.repeat(np.arange(len(lengths)) * classes, lengths) + (data & classes - 1)
+    counts = np.bincount(cells, minlength=len(lengths) * classes).astype(np.uint8).reshape(-1, 2, COUNT_BYTES)
+    return counts[:, 0] << 4 | counts[:, 1] & 15
+
+
+def fewest_edits(one: np.ndarray, other: np.ndarray, length_gaps: np.ndarray) -> np.ndarray:
+    """A lower bound on the edit distance of pairs, from their `character_counts` and how far their lengths differ.
+
+    An edit changes two counts by one, or one count and the length. So ruling a pair out by this loses no link.
+    """
+    gaps = np.hstack([one - other, (one >> 4) - (other >> 4)]) & 15
+    return (np.minimum(gaps, 16 - gaps).sum(axis=1, dtype=np.int32) + np.abs(length_gaps)) / 2
+
+
 def fingerprint_blocks(prints: np.ndarray) -> np.ndarray:
     """A hash per line and block of its fingerprint. Two with fewer differing bits than blocks share one."""
     blocks = prints.reshape(len(prints), FINGERPRINT_BLOCKS, FINGERPRINT_BITS // 8 // FINGERPRINT_BLOCKS)

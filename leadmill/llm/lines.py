@@ -21,16 +21,16 @@ from leadmill.llm.documents import column, document_key, wrapped
 from leadmill.llm.hamming import linked_groups
 from leadmill.llm.line_join import meetings
 from leadmill.llm.line_links import verified_links
-from leadmill.llm.line_prints import FINGERPRINT_BITS, Closeness, fingerprints, normalised, symbols
+from leadmill.llm.line_prints import Closeness, character_counts, fingerprints, normalised, symbols
 
 _DOCUMENT = ["id", "text_hash"]
 _PLACE = [*_DOCUMENT, "number"]
 # A line's identity is a 128-bit digest. Its first half is enough to fetch it by, since texts are then compared.
 _DIGEST = ["address", "check"]
-_DESCRIPTION = ["length", "fingerprint", "periodic", "line"]
+_DESCRIPTION = ["length", "fingerprint", "counts", "periodic", "line"]
 _OCCURRENCE = (
     "id LONG, text_hash LONG, number INT, address LONG, check LONG, "
-    "length INT, fingerprint BINARY, periodic BOOLEAN, line BINARY"
+    "length INT, fingerprint BINARY, counts BINARY, periodic BOOLEAN, line BINARY"
 )
 
 _SLICE_BYTES = 1 << 17
@@ -113,8 +113,9 @@ def _describe(lines: pa.BinaryArray, described: set[bytes]) -> list:
     new = lines.filter(is_new)
     data, offsets = symbols(new)
     prints, periodic = fingerprints(data, offsets)
-    prints = binary_array(prints.ravel(), np.arange(len(new) + 1) * (FINGERPRINT_BITS // 8))
-    description = [pa.array(np.diff(offsets).astype(np.int32) - 2), prints, pa.array(periodic), new]
+    sketches = (prints, character_counts(data, offsets))
+    packed = (binary_array(sketch.ravel(), np.arange(len(new) + 1) * sketch.shape[1]) for sketch in sketches)
+    description = [pa.array(np.diff(offsets).astype(np.int32) - 2), *packed, pa.array(periodic), new]
     places = pa.array(np.cumsum(is_new) - 1, mask=~is_new)
     return [*np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T, *(values.take(places) for values in description)]
 

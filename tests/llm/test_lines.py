@@ -70,6 +70,25 @@ def test_fingerprints_within_seven_bits_share_a_block():
     assert (one == other).any(axis=1).all() and len(np.unique(one)) == one.size
 
 
+def fewest_edits(pairs):
+    sides = (line_prints.symbols(pa.array([f" {line} " for line in side])) for side in zip(*pairs))
+    gaps = np.array([len(one) - len(other) for one, other in pairs])
+    return line_prints.fewest_edits(*(line_prints.character_counts(*side) for side in sides), gaps)
+
+
+@settings(deadline=None, derandomize=True)
+@given(st.text("aq1é東 ", max_size=90), st.text("aq1é東 ", max_size=90), st.integers(0, 300))
+def test_character_counts_never_overstate_the_distance(one, other, padding):
+    assert fewest_edits([(one + "a" * padding, other + "a" * padding)])[0] <= brute_force.levenshtein(one, other)
+
+
+def test_character_counts_rule_out_short_lines_that_only_share_a_passage():
+    dice = random.Random(4)
+    pairs = [["one shared passage " + letters(dice, 31) for _ in range(2)] for _ in range(500)]
+    assert (fewest_edits(pairs) > edits.allowed_edits(50, 0.8)).mean() > 0.9
+    assert fewest_edits([("abc", "xyz"), ("abc", "abcde"), ("abc", "cba")]).tolist() == [3, 2, 0]
+
+
 def test_a_fingerprint_depends_on_its_own_line_alone():
     texts = [f" {prose(random.Random(size), size)} " for size in range(1, 40)]
     together, _ = line_prints.fingerprints(*line_prints.symbols(pa.array(texts)))
