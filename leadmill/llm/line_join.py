@@ -33,7 +33,7 @@ MAX_HOT_BLOCKS = 100_000
 
 # Blocks are shuffled in waves, each of which frees its disk space before the next.
 RECORDS_PER_WAVE = 4_000_000
-CHARS_PER_WAVE_RECORD = 44
+CHARS_PER_WAVE_RECORD = 62
 RECORDS_PER_SHARD = 1 << 17
 
 _SAMPLED_PER_HOT_BLOCK = 32
