@@ -2,6 +2,7 @@
 
 Both ways are Myers's bit-vector method (1999). They keep to the band of diagonals that the allowed edits can
 reach (Ukkonen, 1985), and stop once the diagonal that ends in the answer, which never falls, has passed them.
+Near copies seldom need that: any alignment within the allowed edits settles a pair, and one is tried first.
 """
 
 import sys
@@ -20,6 +21,11 @@ ANCHOR_CHARS = 12
 _WORD = 64
 _CELLS_AT_ONCE = 1 << 20
 
+# How many characters a walk may skip in each of two texts to get past a difference, the dearest way first.
+_REACH = 16
+_SKIPS = np.array(sorted(np.ndindex(_REACH, _REACH), key=lambda skip: (max(skip), sum(skip)), reverse=True)).T
+_SKIP_RANKS = np.lexsort(_SKIPS[::-1]).astype(np.uint8).reshape(_REACH, _REACH, 1)
+
 
 def allowed_edits(longer: np.ndarray | int, min_similarity: float) -> np.ndarray:
     """The most edits at which one less their share of the `longer` length still reaches the minimum."""
@@ -31,7 +37,9 @@ def is_similar(left: str, right: str, min_similarity: float) -> bool:
     allowed = int(allowed_edits(max(len(left), len(right)), min_similarity))
     if abs(len(left) - len(right)) > allowed:
         return False
-    return _fits_between_anchors(left, right, allowed) or edit_distance(left, right, allowed) <= allowed
+    if len(left) > 2 * COLUMNS_PER_CHECK and _fits_between_anchors(left, right, allowed):
+        return True
+    return edit_distance(left, right, allowed) <= allowed
 
 
 def edit_distance(left: str, right: str, limit: int = sys.maxsize) -> int:
@@ -91,6 +99,9 @@ class TextPool:
         band_class = np.log2(allowed + _WORD).astype(np.int64)
         pairs = np.flatnonzero(self.lengths[long] - self.lengths[short] <= allowed)
         pairs = pairs[np.argsort(band_class[pairs] * len(self.lengths) + short[pairs])]
+        for some in np.array_split(pairs, len(pairs) * _SKIP_RANKS.size // _CELLS_AT_ONCE + 1):
+            similar[some] = self.fit_by_walking(short[some], long[some], allowed[some])
+        pairs = pairs[~similar[pairs]]
         for start, stop in pairwise(run_offsets(band_class[pairs])):
             columns = int(allowed[pairs[start:stop]].max()) + _WORD
             for some in np.array_split(pairs[start:stop], (stop - start) * columns // _CELLS_AT_ONCE + 1):
@@ -102,6 +113,27 @@ class TextPool:
                     similar[some] = [is_similar(*both, min_similarity) for both in texts]
         return similar
 
+    def fit_by_walking(self, left: np.ndarray, right: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """Whether the edits are enough to walk along both texts, replacing each difference up to where they next agree.
+
+        That takes linear time. If they are not enough, another way may still need fewer.
+        """
+        strips, step = sliding_window_view(self._symbols, _WORD), self._symbols.itemsize
+        grams = np.ndarray((len(strips), _REACH), np.uint64, self._symbols, strides=(step, step))
+        texts, pairs, fits = np.stack([left, right]), np.arange(len(left)), np.zeros(len(left), bool)
+        rest, ends = self.lengths[texts], self._starts[texts] + self.lengths[texts]
+        while len(pairs):
+            differs = np.not_equal(*strips[ends - rest])
+            differs[:, -1] = True
+            rest = rest - np.minimum(differs.argmax(axis=1), rest.min(axis=0))
+            here, there = np.ascontiguousarray(grams[ends - rest].transpose(0, 2, 1))
+            skipped = np.minimum(_SKIPS[:, ((here[:, None] == there) * _SKIP_RANKS).max(axis=(0, 1))], rest)
+            rest, allowed = rest - skipped, allowed - skipped.max(axis=0)
+            fits[pairs] = rest.max(axis=0) <= allowed
+            going_on = np.flatnonzero(~fits[pairs] & (np.ptp(rest, axis=0) <= allowed))
+            pairs, allowed, rest, ends = (values.take(going_on, axis=-1) for values in (pairs, allowed, rest, ends))
+        return fits
+
     def _are_within(self, short: np.ndarray, long: np.ndarray, allowed: np.ndarray) -> np.ndarray:
         """Take a strip of 64 characters of every shorter text at a time across its band of the longer one."""
         extra = self.lengths[long] - self.lengths[short]

@@ -55,6 +55,30 @@ def test_pairs_are_judged_together_as_they_are_alone(parts, minimum):
         assert TextPool(lefts + rights).are_similar(left, left + len(parts), minimum).tolist() == expected * copies
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.tuples(*[st.text("aš\0 ", max_size=20)] * 3), max_size=5), st.sampled_from([0, 300]))
+def test_a_walk_never_understates_the_distance(parts, further_characters):
+    one, other = ("".join(part[side] + part[2] * 4 for part in parts) for side in (0, 1))
+    pool = TextPool([one, other, "".join(map(chr, range(further_characters)))])
+    allowed = np.arange(len(one) + len(other) + 1)
+    fits = pool.fit_by_walking(np.zeros_like(allowed), np.ones_like(allowed), allowed)
+    assert fits[-1] and not fits[: brute_force.levenshtein(one, other)].any()
+
+
+def test_a_walk_settles_copies_with_a_few_changed_words():
+    dice, texts = random.Random(11), []
+    for size in [40, 200, 1000] * 20:
+        words = [letters(dice, dice.randint(2, 9)) for _ in range(size)]
+        texts.append(" ".join(words))
+        for at in range(size - 1, 0, -20):
+            words[at : at + 1] = dice.choice([[], [letters(dice, 6)], [words[at], letters(dice, 6)]])
+        texts.append(" ".join(words))
+    pool, originals = TextPool(texts), np.arange(0, len(texts), 2)
+    allowed = edits.allowed_edits(pool.lengths[originals], 0.8)
+    assert pool.fit_by_walking(originals, originals + 1, allowed).all()
+    assert not pool.fit_by_walking(originals, np.roll(originals, 3), allowed).any()
+
+
 def test_very_long_shifted_copies_take_linear_time():
     dice = random.Random(3)
     line, began = letters(dice, 1_000_000), time.process_time()
