@@ -225,3 +225,31 @@ def test_the_line_query_on_odd_rows(spark, corpus_dir):
     assert [texts[doc_id] for doc_id in (1000, 1001, 1002, 1011, 9)] == [None, "", " \t\n\r\x0b\x0c", "", ""]
     assert texts[-4] == DOCUMENTS[9].text
     assert "\n" not in texts[1010] and len(texts[1009]) > 200_000
+
+
+def test_a_large_bucket_gives_all_close_pairs_without_listing_the_others(monkeypatch):
+    dice, closeness, size, listed = np.random.default_rng(1), Closeness(), 3000, []
+    records = np.zeros(size, line_join._RECORD)
+    records["key"], records["line"] = np.maximum(np.arange(size) - 2800, 0) // 20, np.arange(size)
+    records["fingerprint"] = dice.integers(0, 2**64, (size, 3), np.uint64)
+    records["fingerprint"][:100] = records["fingerprint"][100::3] = 0
+    before, after = dice.integers(0, 200, size), dice.integers(10, 200, size)
+    before[:100] = after[:100] = 100
+    periodic = dice.random(size) < 0.01
+    records["before"], records["after"] = before * 2.0**-15, np.where(periodic, -after, after) * 2.0**-15
+
+    def gaps(values):
+        return np.abs(values[:, None] - values)
+
+    bits = sum(np.bitwise_count(word[:, None] ^ word) for word in records["fingerprint"].T)
+    close = ((bits <= closeness.radius()) | periodic | periodic[:, None]) & (gaps(records["key"]) == 0)
+    close &= (gaps(before) + gaps(after) <= 0.203 * np.maximum.outer(*[before + after] * 2)) & ~np.eye(size, dtype=bool)
+    in_crowd = close.sum(axis=1) > line_join.LISTED_PARTNERS
+    expected = np.argwhere(np.triu(close & ~np.outer(in_crowd, in_crowd)))
+
+    ranges = line_join.ranges
+    monkeypatch.setattr(line_join, "ranges", lambda at, counts: listed.append(counts.sum()) or ranges(at, counts))
+    left, right, crowded = line_join._Buckets(records, closeness).close_pairs()
+    assert sorted(map(sorted, zip(left, right))) == expected.tolist() != []
+    assert np.array_equal(crowded, in_crowd)
+    assert sum(listed) < 50 * size
