@@ -253,3 +253,31 @@ def test_a_large_bucket_gives_all_close_pairs_without_listing_the_others(monkeyp
     assert sorted(map(sorted, zip(left, right))) == expected.tolist() != []
     assert np.array_equal(crowded, in_crowd)
     assert sum(listed) < 50 * size
+
+
+def test_lines_that_only_share_a_common_phrase_are_no_crowd(spark, monkeypatch):
+    dice, met = random.Random(12), []
+
+    def noted(*arguments):
+        found = line_join.meetings(*arguments)
+        met.append(rows(found))
+        return found
+
+    monkeypatch.setattr(lines, "meetings", noted)
+    texts = [f"{letters(dice, 60)} as has been said many times before {letters(dice, 60)}" for _ in range(300)]
+    documents = documents_frame(spark, list(enumerate(texts + [with_typos(dice, text, 12) for text in texts[:40]])))
+    for hot_lines in (10_000, 60):
+        monkeypatch.setattr(line_join, "HOT_LINES", hot_lines)
+        assert rows(dedup_lines(documents).where("text = ''"), "doc_id") == list(range(300, 340))
+    assert sum(crowded for _, _, crowded in met[1]) < 30
+    assert {pair for pair in met[0] if not pair[2]} <= set(met[1])
+
+
+def test_any_two_lines_of_a_common_block_share_one_of_its_slices():
+    records, hashes = np.zeros(200, line_join._RECORD), np.full(200, 7, np.uint64)
+    records["line"], hashes[0] = np.arange(-100, 100), 8
+    hot = line_join._HotBlocks(common=hashes[1:2], slices=np.array([5]))
+    (other, _), (blocks, copies) = line_join._sliced(hashes, records, hot)
+    buckets = [copies["line"][blocks == block].tolist() for block in np.unique(blocks)]
+    assert other.tolist() == [8] and max(map(len, buckets)) <= 80
+    assert len({(one, another) for bucket in buckets for one in bucket for another in bucket}) == 199**2
