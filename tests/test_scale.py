@@ -8,7 +8,7 @@ from operator import xor
 import pytest
 from pyspark.sql import functions as F
 
-from leadmill.core import keyed
+from leadmill.core import buckets, keyed
 from leadmill.core.graphs import connected_components
 from leadmill.core.keyed import lookup
 from leadmill.core.numbering import number_rows, number_wanted, number_within
@@ -192,3 +192,18 @@ def test_a_deep_crawl_with_links_back_to_every_level(spark):
     start = frame(spark, "url STRING", [dict(url=names[0])])
     reached = breadth_first(start, frame(spark, "parent STRING, url STRING", links))
     assert rows(reached, "url", "depth", "parent") == list(zip(names, range(20), [None, *names]))
+
+
+@pytest.mark.parametrize(("starts", "expected"), [([], []), (["a"], [("a", 0), ("b", 1)])])
+def test_a_crawl_ends_at_its_first_empty_level(spark, monkeypatch, starts, expected):
+    pick, levels = buckets.TouchedKeys.pick, []
+
+    def counted(parents, links):
+        levels.append(parents)
+        assert len(levels) <= len(expected)
+        return pick(parents, links)
+
+    monkeypatch.setattr(buckets.TouchedKeys, "pick", counted)
+    links = frame(spark, "parent STRING, url STRING", [dict(parent="a", url="b"), dict(parent="b", url="a")])
+    reached = breadth_first(frame(spark, "url STRING", [dict(url=url) for url in starts]), links)
+    assert rows(reached, "url", "depth") == expected
