@@ -9,7 +9,7 @@ from leadmill.core.scratch import materialize
 from leadmill.sources.store import LeadStore
 from leadmill.sources.web import RECEIPT_SCHEMA, Webhook, post_payloads
 
-# By default a wave gives every connection this many payloads, which is all that a crash can have sent in vain.
+# A wave has at most this many payloads per connection, which is all that a crash can have sent in vain.
 PAYLOADS_PER_CONNECTION = 32
 
 _RECEIPTS = f"{RECEIPT_SCHEMA}, pass_no INT, destination STRING"
@@ -39,6 +39,7 @@ class DeliveryPass:
 
     def __init__(self, payloads: DataFrame, store: LeadStore, webhook: Webhook) -> None:
         self._payloads, self._store, self._webhook = payloads, store, webhook
+        self._wave_size = PAYLOADS_PER_CONNECTION * webhook.connections_on(store.spark)
         receipts = _stored_for(webhook, store, "receipts", _RECEIPTS)
         self._pending = materialize(payloads.select("chunk_no", "payload_id").join(receipts, "payload_id", "left_anti"))
         self.number = _stored_for(webhook, store, "delivery_passes", "destination STRING").count() + 1
@@ -47,12 +48,23 @@ class DeliveryPass:
 
     def waves(self, size: int | None = None) -> list[range]:
         """Rising ranges of `size` chunk numbers that cover all that is pending."""
-        size = size or PAYLOADS_PER_CONNECTION * self._webhook.connections_on(self._store.spark)
+        size = size or self._wave_size
         numbers = self._pending.select(F.floor(F.col("chunk_no") / size)).distinct().collect()
         return [range(number * size, (number + 1) * size) for (number,) in sorted(numbers)]
 
     def send(self, chunks: range) -> None:
-        """Send the pending payloads with these numbers, and commit their receipts."""
+        """Send the pending payloads with these numbers, and commit their receipts.
+
+        More than a default wave goes in several, so no task gets more bodies however long the range is.
+        """
+        if len(chunks) <= self._wave_size:
+            self._send_wave(chunks)
+            return
+        for wave in self.waves():
+            if part := range(max(wave.start, chunks.start), min(wave.stop, chunks.stop)):
+                self._send_wave(part)
+
+    def _send_wave(self, chunks: range) -> None:
         in_wave = F.col("chunk_no").between(chunks.start, chunks.stop - 1)
         due = self._payloads.where(in_wave).join(self._pending.where(in_wave), "payload_id", "left_semi")
         self._store.table("receipts").append(self._labelled(post_payloads(due, self._webhook)))

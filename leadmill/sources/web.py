@@ -15,8 +15,10 @@ from functools import cache
 from http.client import HTTPResponse
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from leadmill.functions.charsets import decode_reply
 
@@ -39,6 +41,7 @@ MAX_PAGE_BYTES = 32 << 20
 RECEIPT_SCHEMA = "chunk_no BIGINT, payload_id STRING, total_leads BIGINT, status INT, outcome STRING"
 
 _PAYLOAD_FACTS = ["chunk_no", "payload_id", "total_leads"]
+_OUTGOING = "chunk_no BIGINT, payload_id STRING, total_leads BIGINT, payload STRING"
 
 
 class PageTooLong(ValueError):
@@ -132,14 +135,17 @@ def post_payloads(payloads: DataFrame, webhook: Webhook) -> DataFrame:
             return None, "error"
         return status, "delivered" if status in (200, 201) else "rejected"
 
-    def post_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            answers = list(map(post, batch["chunk_no"], batch["payload_id"], batch["payload"]))
-            yield batch[_PAYLOAD_FACTS].join(pd.DataFrame(answers, batch.index, ["status", "outcome"], dtype=object))
+    def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # As Python text, a body takes up to four times its bytes, so only the one being sent is unpacked.
+        for batch in filter(len, batches):
+            requests = zip(batch["chunk_no"], batch["payload_id"], batch["payload"])
+            statuses, outcomes = zip(*(post(*(value.as_py() for value in request)) for request in requests))
+            receipts = batch.select(_PAYLOAD_FACTS).append_column("status", pa.array(statuses, pa.int32()))
+            yield receipts.append_column("outcome", pa.array(outcomes, batch["payload_id"].type))
 
     connections = webhook.connections_on(payloads.sparkSession)
-    outgoing = payloads.select(*_PAYLOAD_FACTS, "payload").repartition(connections, "chunk_no")
-    return outgoing.mapInPandas(post_all, RECEIPT_SCHEMA)
+    outgoing = payloads.to(StructType.fromDDL(_OUTGOING)).repartition(connections, "chunk_no")
+    return outgoing.mapInArrow(post_all, RECEIPT_SCHEMA)
 
 
 def fetch_pages(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.charsets import decode_reply
 from leadmill.operators.payloads import build_payloads
-from leadmill.plans import delivery, sites
+from leadmill.plans import delivery, outbox, sites
 from leadmill.plans.cleaning import clean_and_score
 from leadmill.plans.outbox import DeliveryPass
 from leadmill.queries.cleaning import build_webhook_payloads
@@ -120,6 +120,21 @@ def test_a_restart_sends_only_what_has_no_receipt(spark, scored, store, calls, m
     assert sorted(noted()) == [[str(chunk_no)] for chunk_no in range(6)]
 
 
+def test_a_long_range_of_payloads_is_sent_and_committed_wave_by_wave(scored, store, monkeypatch):
+    post, waves = outbox.post_payloads, []
+
+    def counted(due, webhook):
+        waves.append((rows(due, "chunk_no"), outbox.receipts_of(payloads, store, webhook).count()))
+        return post(due, webhook)
+
+    monkeypatch.setattr(outbox, "PAYLOADS_PER_CONNECTION", 2)
+    monkeypatch.setattr(outbox, "post_payloads", counted)
+    payloads = delivery.prepare_payloads(scored.where("id < 8"), store, 1)
+    webhook = Webhook("https://hooks.test/", sender=lambda *request: 200, connections=1)
+    DeliveryPass(payloads, store, webhook).send(range(1, 7))
+    assert waves == [([1], 0), ([2, 3], 1), ([4, 5], 3), ([6], 5)]
+
+
 @pytest.mark.parametrize(
     ("body", "content_type", "expected"),
     [
