@@ -18,6 +18,9 @@ BUCKETS = 1 << 24
 # Up to this many buckets are handed to the Parquet reader as a filter; more keys become a Bloom filter instead.
 MAX_LISTED_BUCKETS = 10_000
 
+# A Bloom filter passes through Spark's driver. It is worth that only for a table with this many rows per key asked for.
+MIN_ROWS_PER_FILTERED_KEY = 16
+
 # Parquet skips single pages only for buckets that are tested one by one. Each of those then costs one page of rows.
 MAX_SINGLE_BUCKETS = 512
 ROWS_PER_PAGE = 1000
@@ -51,16 +54,28 @@ class TouchedKeys:
     def __init__(self, keys: DataFrame) -> None:
         self._keys, (self._name,) = keys, keys.columns
 
+    @cached_property
+    def _count(self) -> int:
+        return self._keys.count()
+
     @cached_property
     def _buckets(self) -> list[int]:
-        return sorted(row.bucket for row in self._keys.select(bucket_of(self._name)).take(MAX_LISTED_BUCKETS + 1))
+        return sorted(row.bucket for row in self._keys.select(bucket_of(self._name)).collect())
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys, without their `bucket`."""
-        if is_small(rows) or len(self._buckets) > MAX_LISTED_BUCKETS:
-            return having_keys(rows, self._keys).drop("bucket")
-        if not self._buckets:
+        if is_small(rows):
+            return self._among(rows, self._keys)
+        if self._count > MAX_LISTED_BUCKETS:
+            if self._count * MIN_ROWS_PER_FILTERED_KEY <= rows.count():
+                return having_keys(rows, self._keys).drop("bucket")
+            # Spark judges a column of long keys by its table's compressed size, and would broadcast far too many.
+            return self._among(rows, self._keys.hint("merge"))
+        if not self._count:
             return rows.limit(0).drop("bucket")
         listed = f"bucket IN ({', '.join(map(str, self._buckets))})"
-        near = rows.where(_one_by_one(self._buckets) if len(self._buckets) <= MAX_SINGLE_BUCKETS else listed)
-        return lookup(near, self._keys, [self._name], "left_semi").select(*rows.columns).drop("bucket")
+        is_few = len(self._buckets) <= MAX_SINGLE_BUCKETS
+        return self._among(rows.where(_one_by_one(self._buckets) if is_few else listed), self._keys)
+
+    def _among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup(rows, keys, [self._name], "left_semi").select(*rows.columns).drop("bucket")

@@ -87,6 +87,7 @@ class LiveHarvest(StreamingJob):
         new_sites = site_contacts(self.sites.read_touched(_keys(sites, "url"))).join(sites, "page_id", "left_semi")
         chosen = listing_outcomes(self.listings.read_touched(_keys(listings, "url")))
         links = chosen.join(listings, "page_id", "left_semi").select("link")
+        new_sites = scratch.materialize(new_sites.select("url"))
         links = scratch.materialize(links.union(self._uses.read_touched(_keys(new_sites, "url")).select("link")))
         runs = self._uses.read_touched(_keys(links, "link")).select("spin")
         return runs.union(feeds.select("spin")).dropna().distinct()

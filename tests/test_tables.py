@@ -10,7 +10,7 @@ from leadmill.core.keyed import first_per_key
 from leadmill.core.scratch import Scratch, checkpoint_folder, materialize, session_settings
 from leadmill.sources import tables
 from leadmill.sources.tables import BatchedTable, Editions, KeyedTable, ParquetTable
-from tests.support import as_if_large, frame, rows, rows_scanned, rows_shuffled
+from tests.support import as_if_large, final_plan, frame, rows, rows_scanned, rows_shuffled
 
 SCHEMA = "key STRING, value INT"
 
@@ -72,6 +72,17 @@ def test_keys_too_many_to_list_still_spare_the_other_rows_a_shuffle(spark, tmp_p
         assert 100 <= rows_shuffled(found) < 1000
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_keys_for_much_of_a_table_do_not_pass_through_the_spark_driver(spark, tmp_path, monkeypatch, threshold):
+    monkeypatch.setattr(buckets, "MAX_LISTED_BUCKETS", 10)
+    table = BatchedTable(spark, str(tmp_path), "run BIGINT", bucket_by="run")
+    table.write(spark.range(3000).toDF("run"))
+    with as_if_large(spark), session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = table.read_touched(buckets.TouchedKeys(spark.range(0, 4000, 3).toDF("run")))
+        assert "Broadcast" not in final_plan(found)
+    assert rows(found, "run") == list(range(0, 3000, 3))
+
+
 def test_a_crash_while_publishing_keeps_the_last_edition(spark, tmp_path):
     table = Editions(spark, str(tmp_path))
     table.overwrite(pairs(spark, ("a", 1)))
