@@ -41,8 +41,10 @@ class PublishedLeads(BatchedTable):
                 arrived = raw.read_batch(batch_id)
                 changes = self.index.update(normalize_text(arrived), batch_id, scratch)
             wanted = changes.where(F.col("change") > 0).select("seq")
-            revived = raw.read_touched(TouchedKeys(wanted.join(arrived.select("seq").distinct(), "seq", "left_anti")))
-            added = arrived.join(wanted, "seq", "left_semi").unionByName(revived).distinct()
+            earlier = scratch.materialize(wanted.join(arrived.select("seq").distinct(), "seq", "left_anti"))
+            revived = raw.read_touched(TouchedKeys(earlier)).distinct()
+            # The two share no `seq`. Apart from the others, the arrivals lose their repeats in the join's partitions.
+            added = arrived.join(wanted, "seq", "left_semi").distinct().unionByName(revived)
             withdrawn = changes.where(F.col("change") < 0).withColumn("withdrawn", F.lit(True))
             self.write(score_leads(normalize_text(added)).unionByName(withdrawn, allowMissingColumns=True), batch_id)
 

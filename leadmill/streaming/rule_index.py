@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.core.buckets import TouchedKeys
+from leadmill.core.keyed import first_per_key
 from leadmill.core.scratch import Scratch
 from leadmill.operators.cleaning import DUPLICATE_RULES
 from leadmill.schemas import text_schema
@@ -51,7 +52,7 @@ class RuleIndex(BatchedTable):
             competes = F.lit(empty_matches) | (F.col(column) != "")
             # Nobody ever leaves a group of the first rule.
             members, can_leave = changes.where(competes), rule > 0
-            winners = self._new_winners(members, column, can_leave, batch_id)
+            winners = self._new_winners(members, column, can_leave, batch_id, scratch)
             changes = scratch.materialize(winners.unionByName(changes.where(~competes)))
             entries.append(_entries(changes.where(competes), column, "winner"))
             if can_leave:
@@ -59,17 +60,24 @@ class RuleIndex(BatchedTable):
         self.write(reduce(DataFrame.union, entries), batch_id)
         return changes.where(F.col("business_name") != "").select("seq", "change")
 
-    def _new_winners(self, changes: DataFrame, column: str, can_leave: bool, batch_id: int) -> DataFrame:
+    def _new_winners(
+        self, changes: DataFrame, column: str, can_leave: bool, batch_id: int, scratch: Scratch
+    ) -> DataFrame:
         """The changes among a rule's winners that follow from those among its members."""
 
         def stored(role: str, of_leads: DataFrame) -> DataFrame:
             found = self.read_touched(TouchedKeys(of_leads.select(_group(column, role)).distinct()), before=batch_id)
             return found.where(F.col("role") == f"{column} {role}").select(*_LEAD, F.col("change").alias(role))
 
+        if self.is_empty(before=batch_id):
+            # With nothing stored, all changes are arrivals.
+            return first_per_key(changes, [column, "spin"], _LEAD)
         winners = stored("winner", changes)
+        if can_leave:
+            winners = scratch.materialize(winners)
         known = changes.unionByName(winners, allowMissingColumns=True).withColumn("member", F.lit(0))
         if can_leave:
-            unseated = changes.where(F.col("change") < 0).join(winners, "seq", "left_semi")
+            unseated = scratch.materialize(changes.where(F.col("change") < 0).join(winners, "seq", "left_semi"))
             known = known.unionByName(stored("member", unseated), allowMissingColumns=True)
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("change", "winner", "member"))
         change, was_winner = F.col("change"), F.col("winner") > 0
@@ -78,7 +86,8 @@ class RuleIndex(BatchedTable):
         def first(among: Column, outcome: int) -> Column:
             return F.min(F.when(among, F.struct(*_LEAD, F.lit(outcome).alias("change"))))
 
-        rivals = known.groupBy(*_LEAD).agg(*sums).groupBy("spin", column)
+        # Many groups share a label. Sorting on a hash first spares the text comparisons.
+        rivals = known.groupBy(*_LEAD).agg(*sums).groupBy(_group(column, "winner"), "spin", column)
         groups = rivals.agg(
             first(is_member, 1).alias("new"),
             first(was_winner, -1).alias("old"),

@@ -127,6 +127,20 @@ def test_what_late_leads_read_does_not_grow_with_their_run(spark, tmp_path, monk
     assert 0 < totals[1] < 1.2 * totals[0] < 10_000
 
 
+def test_a_batch_looks_its_keys_up_without_searching_the_index_for_them_again(spark, folder, monkeypatch):
+    rescoring, make, sources = Rescoring(spark, folder), buckets.TouchedKeys.__init__, []
+    rescoring.commit(frame(spark, "raw_leads", [lead("A", seq=5, email="e"), lead("B", seq=6, email="e")]), 0)
+
+    def noted(touched, keys):
+        sources.extend(keys.inputFiles())
+        make(touched, keys)
+
+    monkeypatch.setattr(buckets.TouchedKeys, "__init__", noted)
+    rescoring.commit(frame(spark, "raw_leads", [lead("A", seq=1)]), 1)
+    assert rows(rescoring.read(), "seq") == [1, 6]
+    assert sources and not any(rescoring.scored_leads.index.path in file for file in sources)
+
+
 def test_leads_published_without_an_index_are_still_unseated(spark, folder, monkeypatch):
     monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 0)
     rescoring = Rescoring(spark, folder)
