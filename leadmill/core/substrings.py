@@ -41,8 +41,8 @@ def grams_by_phase(terms: DataFrame) -> DataFrame:
     """
     length = F.octet_length("term")
     fitting = (F.when(length >= size + step - 1, _sampling(size, step)) for size, step in reversed(SAMPLED_GRAMS))
-    grams = _grams(terms.select("term", F.coalesce(*fitting).alias("sampling")), "term", F.col("sampling.size"))
-    return grams.select("term", (F.col("place") % F.col("sampling.step")).alias("phase"), "gram")
+    grams = _grams(terms.select("*", F.coalesce(*fitting).alias("sampling")), "term", F.col("sampling.size"))
+    return grams.select(*terms.columns, (F.col("place") % F.col("sampling.step")).alias("phase"), "gram")
 
 
 def containing_texts(terms: DataFrame, texts: DataFrame) -> DataFrame:

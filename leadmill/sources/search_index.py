@@ -1,34 +1,73 @@
 """A stored inverted index of a lead list, so that a search reads what it finds and not the whole list."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.core.buckets import TouchedKeys
+from leadmill.core.buckets import TouchedKeys, bucket_of, by_bucket
 from leadmill.core.keyed import lookup
 from leadmill.core.scratch import Scratch, materialize
 from leadmill.core.substrings import MIN_SAMPLED_BYTES, containing_texts, grams_by_phase, sampled_grams
 from leadmill.operators.screening import SearchFields, field_texts
-from leadmill.sources.tables import BatchedTable
+from leadmill.sources.tables import BatchedTable, Span
 
 _FIELDS = "seq BIGINT, business_name STRING, lead_score DOUBLE, field INT, text STRING"
 
+# A task gathers about this many postings into lists at a time.
+POSTINGS_AT_ONCE = 1 << 21
+_LONGEST_LIST = 256
+
 
 def _added_up(frequencies: DataFrame) -> DataFrame:
     return frequencies.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
+class _Postings(BatchedTable):
+    """A row per gram and text. They are many and tiny, so they are shuffled and sorted as lists of texts per gram."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "gram BIGINT, text_id BIGINT", bucket_by="gram")
+
+    def _laid_out(self, rows: DataFrame, span: Span) -> DataFrame:
+        def as_lists(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+            grams, texts = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+            order = np.argsort(grams, kind="stable")
+            grams = grams[order]
+            begins = np.append(True, grams[1:] != grams[:-1])
+            begins[::_LONGEST_LIST] = True
+            offsets = np.append(np.flatnonzero(begins), len(grams)).astype(np.int32)
+            return pa.record_batch([grams[begins], pa.ListArray.from_arrays(offsets, texts[order])], ["gram", "texts"])
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = []
+            for batch in filter(len, batches):
+                waiting.append(batch)
+                if sum(map(len, waiting)) >= POSTINGS_AT_ONCE:
+                    yield as_lists(waiting)
+                    waiting = []
+            if waiting:
+                yield as_lists(waiting)
+
+        lists = rows.select("gram", "text_id").mapInArrow(gather, "gram BIGINT, texts ARRAY<BIGINT>")
+        text_id, batch_id = F.explode("texts").alias("text_id"), F.lit(span.last).cast("bigint").alias("batch_id")
+        return by_bucket(lists.select("*", bucket_of("gram"))).select("gram", text_id, batch_id, "bucket")
+
+
 class SearchIndex(SearchFields):
     """The search fields of a list in four tables, each laid out by the key that it is asked for.
 
     `frequencies` says which of a term's grams are rarest, `postings` leads from those to the ids of `texts`, and
-    `fields` from a text that holds the term to its leads. Ids and grams are hashes, but every text is verified,
+    `fields` from a text that holds the term to its leads. Ids and grams may clash, but every text is verified,
     so the rows are exactly those of a scan. The first three tables only grow: a text is cut into grams once,
     however many leads and editions of the list have it. An index that was never updated finds nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.frequencies = BatchedTable(spark, f"{folder}/frequencies", "gram BIGINT, count BIGINT", _added_up, "gram")
-        self.postings = BatchedTable(spark, f"{folder}/postings", "gram BIGINT, text_id BIGINT", bucket_by="gram")
+        self.postings = _Postings(spark, f"{folder}/postings")
         self.texts = BatchedTable(spark, f"{folder}/texts", "text_id BIGINT, text STRING", bucket_by="text_id")
         self.fields = BatchedTable(spark, f"{folder}/fields", _FIELDS, bucket_by="text")
 
@@ -41,7 +80,9 @@ class SearchIndex(SearchFields):
         fields, batch_id = field_texts(leads), self.texts.next_batch_id()
         unseen = fields.select("text").distinct().join(self.texts.read(), "text", "left_anti")
         with Scratch() as scratch:
-            new = scratch.materialize(unseen.withColumn("text_id", F.xxhash64("text")))
+            # Running numbers compress far better than hashes. Those of each update get high bits of their own.
+            text_id = F.monotonically_increasing_id().bitwiseXOR(F.shiftleft(F.xxhash64(F.lit(batch_id)), 33))
+            new = scratch.materialize(unseen.withColumn("text_id", text_id))
             if not new.isEmpty():
                 self.postings.write(sampled_grams(new), batch_id)
                 self.frequencies.write(self.postings.read_batch(batch_id).withColumn("count", F.lit(1)), batch_id)
@@ -62,9 +103,10 @@ class SearchIndex(SearchFields):
         """Terms too short for a gram occur in much of any list. They share a pass over all texts."""
         is_short = F.octet_length("term") < MIN_SAMPLED_BYTES
         with Scratch() as scratch:
-            terms = scratch.materialize(terms.toDF("term").where(F.col("term") != "").distinct())
+            distinct = terms.toDF("term").where(F.col("term") != "").distinct()
+            terms = scratch.materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
             hits = materialize(self._look_up(terms.where(~is_short), scratch))
-            short = terms.where(is_short)
+            short = terms.where(is_short).select("term")
             return hits if short.isEmpty() else hits.union(containing_texts(short, self.all_texts()))
 
     def with_terms(self, hits: DataFrame) -> DataFrame:
@@ -72,10 +114,11 @@ class SearchIndex(SearchFields):
         return lookup(materialize(_wanted_by(hits, self.fields, "text")), hits, ["text"], "inner")
 
     def _look_up(self, terms: DataFrame, scratch: Scratch) -> DataFrame:
-        offered = scratch.materialize(grams_by_phase(terms))
+        offered = scratch.materialize(grams_by_phase(terms).drop("term"))
         counted = lookup(offered, _added_up(_wanted_by(offered, self.frequencies, "gram")), ["gram"]).fillna(0, "count")
-        rarest = counted.groupBy("term", "phase").agg(F.min_by("gram", "count"), F.min("count"))
-        probes = scratch.materialize(rarest.toDF("term", "phase", "gram", "n").where("n > 0").select("term", "gram"))
+        rarest = counted.groupBy("number", "phase").agg(F.min_by("gram", "count"), F.min("count"))
+        present = rarest.toDF("number", "phase", "gram", "n").where("n > 0")
+        probes = scratch.materialize(present.join(terms, "number").select("term", "gram"))
         postings = scratch.materialize(_wanted_by(probes, self.postings, "gram"))
         candidates = scratch.materialize(lookup(postings, probes, ["gram"], "inner").drop("gram").distinct())
         texts = lookup(candidates, _wanted_by(candidates, self.texts, "text_id"), ["text_id"], "inner")

@@ -175,10 +175,14 @@ class BatchedTable:
         if self._bucket_by:
             rows = rows.withColumn("bucket", bucket_of(self._bucket_by))
             is_few_files = span.first == span.last and is_small(rows)
-            rows = rows.sortWithinPartitions("bucket") if is_few_files else by_bucket(rows)
+            rows = rows.sortWithinPartitions("bucket") if is_few_files else self._laid_out(rows, span)
         options = MARK_SUCCESS | (SMALL_ROW_GROUPS | small_pages() if self._bucket_by else {})
         rows.write.options(**options).mode("overwrite").parquet(self._folder(span))
 
+    def _laid_out(self, rows: DataFrame, span: Span) -> DataFrame:
+        """The rows of one folder, with a sorted range of buckets in each partition."""
+        return by_bucket(rows)
+
     def _merge_folders(self, spans: Sequence[Span]) -> Span:
         whole = Span(spans[0].first, spans[-1].last)
         self._store(self._merged(spans), whole)
