@@ -112,12 +112,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def prefilter(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+def prefilter(table: DataFrame, key: str, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """Shed most rows whose `key` is not among the values of `wanted`, without a shuffle of the table.
 
     It spares expensive work ahead of a join that will make the exact choice. The values become a
     Bloom filter with three bits each in one word. Only the words in use are broadcast, so never more
-    than `FILTER_WORDS`, and repeated values add nothing.
+    than `FILTER_WORDS`, and repeated values add nothing. With 'left_anti', the result is the rows that are shed.
     """
 
     def word_and_bits(value: str) -> tuple[Column, Column]:
@@ -132,7 +132,7 @@ def prefilter(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     word, bits = word_and_bits(key)
     may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), may_be_wanted, "left_semi")
+    return table.join(F.broadcast(words), may_be_wanted, how)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

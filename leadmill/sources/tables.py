@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from leadmill.core.buckets import TouchedKeys, bucket_of, by_bucket, small_pages
 from leadmill.core.filesystem import MARK_SUCCESS, SMALL_ROW_GROUPS, exists, is_finished, matching_children
-from leadmill.core.frames import empty_frame, is_small
-from leadmill.core.keyed import lookup
+from leadmill.core.frames import empty_frame, is_small, will_be_broadcast
+from leadmill.core.keyed import lookup, prefilter
 from leadmill.core.scratch import materialize
 
 FOLDERS_PER_MERGE = 8
@@ -259,11 +259,21 @@ class KeyedTable(BatchedTable):
         key = F.struct(self.key).alias("_key")
         # The first folder, usually by far the largest, replaces nothing here, so its keys are not gathered.
         newest = self._load(spans[1:]).groupBy(key).agg(F.max("batch_id").alias("newest"))
-        if not is_small(rows):
-            # Once their true size is known, few replaced keys are broadcast, and the table is not shuffled.
-            newest = materialize(newest)
         is_current = F.col("newest").isNull() | (F.col("newest") == F.col("batch_id"))
-        return lookup(rows.select("*", key), newest, ["_key"]).where(is_current).select(*rows.columns)
+
+        def current(doubtful: DataFrame) -> DataFrame:
+            return lookup(doubtful.select("*", key), newest, ["_key"]).where(is_current).select(*rows.columns)
+
+        if is_small(rows):
+            return current(rows)
+        # Once their true size is known, few replaced keys are broadcast, and the table is not shuffled.
+        newest = materialize(newest)
+        if will_be_broadcast(newest):
+            return current(rows)
+        # Otherwise only the rows that may have been replaced are. None of the last folder has been.
+        is_last, replaced = F.col("batch_id") == spans[-1].last, newest.select("_key.*")
+        near, others = (prefilter(rows.where(~is_last), self.key, replaced, how) for how in ("left_semi", "left_anti"))
+        return current(near).union(others).union(rows.where(is_last))
 
     def _content(self, spans: Sequence[Span]) -> DataFrame:
         return self._merged(spans).where(F.col("cleared").isNull()).drop("cleared")

@@ -83,6 +83,18 @@ def test_keys_for_much_of_a_table_do_not_pass_through_the_spark_driver(spark, tm
     assert rows(found, "run") == list(range(0, 3000, 3))
 
 
+def test_reading_a_large_keyed_table_shuffles_only_what_may_be_replaced(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key="key")
+    table.upsert(pairs(spark, (None, 0), *((str(number), 0) for number in range(5000))))
+    table.upsert(pairs(spark, ("1", 1), ("2", 1), (None, 1)))
+    table.upsert(pairs(spark, ("2", 2), ("2", 2)), clear=pairs(spark, ("0", 0)))
+    with as_if_large(spark):
+        found = table.read()
+        assert rows_shuffled(found) < 100
+    assert rows(found.where("value > 0")) == [(None, 1), ("1", 1), ("2", 2), ("2", 2)]
+    assert rows(found.where("value = 0"), "key") == sorted(map(str, range(3, 5000)))
+
+
 def test_a_crash_while_publishing_keeps_the_last_edition(spark, tmp_path):
     table = Editions(spark, str(tmp_path))
     table.overwrite(pairs(spark, ("a", 1)))
