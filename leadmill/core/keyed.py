@@ -140,3 +140,12 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     (key,) = keys.columns
     near = rows if is_small(rows) or will_be_broadcast(keys) else prefilter(rows, key, keys)
     return lookup(near, keys, [key], "left_semi").select(*rows.columns)
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `having_keys` leaves out. Hardly any of them is shuffled."""
+    (key,) = keys.columns
+    if is_small(rows) or will_be_broadcast(keys):
+        return lookup(rows, keys, [key], "left_anti").select(*rows.columns)
+    near = lookup(prefilter(rows, key, keys), keys, [key], "left_anti")
+    return prefilter(rows, key, keys, "left_anti").unionByName(near)

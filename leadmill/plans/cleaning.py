@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from leadmill.core.keyed import having_keys, lookup
+from leadmill.core.keyed import having_keys, lacking_keys, lookup
 from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.text import cleaned
 from leadmill.operators.cleaning import clean_leads, cleaning_summary, rank_by_score
@@ -88,7 +88,7 @@ def clean_history(store: LeadStore, rules: ScoringRules = DEFAULT_RULES) -> Clea
     with Scratch() as scratch:
         rewritten = history.read_runs(scratch.materialize(entries)).drop("owner")
         fresh = scratch.materialize(clean_leads(rewritten, ARRIVAL_ORDER, rules))
-        result = publish(fresh.unionByName(lookup(last.drop("id"), runs, ["spin"], "left_anti")))
+        result = publish(fresh.unionByName(lacking_keys(last.drop("id"), runs)))
         # Written after its edition, a journal can be missing after a crash, but cannot describe another one.
         if store.scored_leads.latest() == edition:
             store.rescored_runs.edition(edition).overwrite(journal_entries(having_keys(last, runs), fresh, edition))

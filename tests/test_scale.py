@@ -23,7 +23,7 @@ from leadmill.operators.searches import latest_feeds
 from leadmill.plans.dashboard import publish_saved_list
 from leadmill.queries import dashboard, dashboard_sql, progress_sql, streams_sql
 from leadmill.sources.inputs import read_saved_list, read_table
-from tests.support import as_if_large, assert_same_rows, final_plan, frame, rows, run_sql
+from tests.support import as_if_large, assert_same_rows, final_plan, frame, rows, rows_shuffled, run_sql
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -97,6 +97,15 @@ def test_a_prefilter_keeps_all_wanted_rows_however_full_it_is(spark, monkeypatch
     assert kept[:1000] == list(range(1000)) and len(kept) <= most_kept
 
 
+@pytest.mark.parametrize(("step", "most_shuffled"), [(1000, 100), (3, 7000)])
+def test_rows_lacking_some_keys_are_found_without_shuffling_them(spark, step, most_shuffled):
+    table = spark.range(5000).selectExpr("id", "nullif(id, 1) AS key")
+    with as_if_large(spark):
+        others = keyed.lacking_keys(table, spark.range(0, 5000, step).toDF("key"))
+        assert rows_shuffled(others) < most_shuffled
+    assert rows(others, "id") == [number for number in range(5000) if number % step]
+
+
 def test_a_tail_may_be_of_any_length(spark):
     events = frame(spark, "run_events", [dict(run_id=1, event_seq=n, event_type="log") for n in range(6000)])
     assert rows(progress.tail_log(events, limit=5000), "line_no", "event_seq") == list(enumerate(range(1000, 6000), 1))
