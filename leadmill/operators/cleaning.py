@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.core.frames import is_small
 from leadmill.core.keyed import first_per_key, lookup, within_key
 from leadmill.core.numbering import number_rows
-from leadmill.core.scratch import materialize
+from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.text import cleaned
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules, score_leads, tier_counts
 from leadmill.schemas import LEGACY_RUN, TEXT_COLUMNS
@@ -61,6 +62,17 @@ def rank_by_score(scored: DataFrame, order: Sequence[str] = ("seq",)) -> DataFra
     return number_rows(scored, [F.desc("lead_score"), *order], "id")
 
 
+def clean_and_rank(raw: DataFrame, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """`clean_leads`, then `rank_by_score`.
+
+    A sort reads its input twice, first to choose its ranges. Many leads are therefore stored in between,
+    which costs less than applying the duplicate rules a second time.
+    """
+    scored = clean_leads(raw, order, rules)
+    with Scratch() as scratch:
+        return rank_by_score(scored if is_small(raw) else scratch.checkpoint(scored), order)
+
+
 def cleaning_summary(raw: DataFrame, scored: DataFrame) -> DataFrame:
     """One row: how many leads went into cleaning, how many came out, and their tiers."""
     original = raw.agg(F.count("*")).scalar()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from leadmill.core.keyed import having_keys, lacking_keys, lookup
 from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.text import cleaned
-from leadmill.operators.cleaning import clean_leads, cleaning_summary, rank_by_score
+from leadmill.operators.cleaning import clean_and_rank, clean_leads, cleaning_summary, rank_by_score
 from leadmill.operators.runs import journal_entries
 from leadmill.operators.scoring import DEFAULT_RULES, ScoringRules
 from leadmill.sources import lead_files
@@ -42,7 +42,7 @@ def clean_and_score(
     raw: DataFrame, store: LeadStore, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES
 ) -> CleaningResult:
     """Publish the cleaned, ranked leads as the next edition of the scored table. Empty input leaves it as it is."""
-    return _publish(raw, rank_by_score(clean_leads(raw, order, rules), order), store)
+    return _publish(raw, clean_and_rank(raw, order, rules), store)
 
 
 def _publish(raw: DataFrame, ranked: DataFrame, store: LeadStore) -> CleaningResult:
@@ -79,16 +79,16 @@ def clean_history(store: LeadStore, rules: ScoringRules = DEFAULT_RULES) -> Clea
     last = store.scored_leads.read() if store.scored_leads.exists() else None
     runs = None if last is None else runs_changed_between(provenance(last, edition - 1), source, store)
 
-    def publish(scored: DataFrame) -> CleaningResult:
-        return _publish(raw, rank_by_score(scored, ARRIVAL_ORDER).withMetadata("id", source), store)
+    def publish(ranked: DataFrame) -> CleaningResult:
+        return _publish(raw, ranked.withMetadata("id", source), store)
 
     if runs is None:
-        return publish(clean_leads(raw, ARRIVAL_ORDER, rules))
+        return publish(clean_and_rank(raw, ARRIVAL_ORDER, rules))
     entries = lookup(history.manifest().withColumn("run", cleaned("spin")), runs.toDF("run"), ["run"], "left_semi")
     with Scratch() as scratch:
         rewritten = history.read_runs(scratch.materialize(entries)).drop("owner")
         fresh = scratch.materialize(clean_leads(rewritten, ARRIVAL_ORDER, rules))
-        result = publish(fresh.unionByName(lacking_keys(last.drop("id"), runs)))
+        result = publish(rank_by_score(fresh.unionByName(lacking_keys(last.drop("id"), runs)), ARRIVAL_ORDER))
         # Written after its edition, a journal can be missing after a crash, but cannot describe another one.
         if store.scored_leads.latest() == edition:
             store.rescored_runs.edition(edition).overwrite(journal_entries(having_keys(last, runs), fresh, edition))
@@ -109,7 +109,7 @@ def score_files(
     """Clean all raw files as one history and overwrite the scored CSV, best lead first, unknown columns kept."""
     order = ("file_id", "row_no")
     raw = materialize(lead_files.raw_records(admit_files(files.where("kind = 'raw'"), store)))
-    result = _summarize(raw, rank_by_score(clean_leads(raw, order, rules), order))
+    result = _summarize(raw, clean_and_rank(raw, order, rules))
     if result.has_input:
         write_scored(result.leads, output_folder)
     return result

@@ -56,5 +56,5 @@ def top_leads_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_webhook_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored leads, best first, as JSON bodies of at most 500 leads with their tier counts."""
-    ranked = cleaning.rank_by_score(cleaning.clean_leads(read_table(spark, data_dir, "raw_leads")))
+    ranked = cleaning.clean_and_rank(read_table(spark, data_dir, "raw_leads"))
     return payloads.build_payloads(ranked).drop("payload_id")

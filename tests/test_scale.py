@@ -20,7 +20,9 @@ from leadmill.operators.crawl import breadth_first
 from leadmill.operators.listings import listing_outcomes
 from leadmill.operators.saved import list_ids
 from leadmill.operators.searches import latest_feeds
+from leadmill.plans.cleaning import clean_history
 from leadmill.plans.dashboard import publish_saved_list
+from leadmill.plans.history import import_history
 from leadmill.queries import dashboard, dashboard_sql, progress_sql, streams_sql
 from leadmill.sources.inputs import read_saved_list, read_table
 from tests.support import as_if_large, assert_same_rows, final_plan, frame, rows, rows_shuffled, run_sql
@@ -216,3 +218,18 @@ def test_a_crawl_ends_at_its_first_empty_level(spark, monkeypatch, starts, expec
     links = frame(spark, "parent STRING, url STRING", [dict(parent="a", url="b"), dict(parent="b", url="a")])
     reached = breadth_first(frame(spark, "url STRING", [dict(url=url) for url in starts]), links)
     assert rows(reached, "url", "depth") == expected
+
+
+def test_a_large_history_is_cleaned_once_although_it_is_sorted(spark, store, monkeypatch):
+    evaluated, score_leads = spark.sparkContext.accumulator(0), cleaning.score_leads
+    counted = F.udf(lambda score: evaluated.add(1) or score, "int").asNondeterministic()
+    monkeypatch.setattr(
+        cleaning, "score_leads", lambda *given: score_leads(*given).withColumn("lead_score", counted("lead_score"))
+    )
+    leads = [{"seq": seq, "business_name": f"Shop {seq}", "spin": f"run {seq % 3}"} for seq in range(30)]
+    leads[7]["phone"] = leads[10]["phone"] = "made-up number"
+    import_history(frame(spark, "raw_leads", leads), store)
+    with as_if_large(spark):
+        ranked = clean_history(store).leads
+    assert rows(ranked, "id", "seq") == list(enumerate([7, *(seq for seq in range(30) if seq not in (7, 10))]))
+    assert evaluated.value == 29
