@@ -10,13 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadmill.llm import edits, line_join, line_links, line_prints, lines
+from leadmill.llm import arrays, edits, line_join, line_links, line_prints, lines
 from leadmill.llm.edits import TextPool, edit_distance, is_similar
 from leadmill.llm.lines import Closeness, dedup_lines
 from leadmill.llm.queries import deduplicated_lines
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, documents_frame, prose
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, rows_scanned
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -281,3 +281,23 @@ def test_any_two_lines_of_a_common_block_share_one_of_its_slices():
     buckets = [copies["line"][blocks == block].tolist() for block in np.unique(blocks)]
     assert other.tolist() == [8] and max(map(len, buckets)) <= 80
     assert len({(one, another) for bucket in buckets for one in bucket for another in bucket}) == 199**2
+
+
+def test_lines_of_some_lengths_are_read_without_the_others(spark, monkeypatch):
+    dice, scanned = random.Random(13), []
+
+    def noted(stored, *arguments):
+        scanned.append(rows_scanned(stored.where("length > 60").select("line")))
+        return line_join.meetings(stored, *arguments)
+
+    monkeypatch.setattr(lines, "meetings", noted)
+    text = "\n".join(letters(dice, 80 if number % 20 == 0 else 30) for number in range(10_000))
+    assert rows(dedup_lines(documents_frame(spark, [(1, text)])), "text") == [text]
+    assert 500 <= scanned[0] < 2500
+
+
+@pytest.mark.parametrize("length", [9, 16, 21])
+def test_a_passage_has_one_hash_wherever_it_stands(length):
+    data = np.random.default_rng(2).integers(0, 256, 1000, np.uint8)
+    hashes = arrays.gram_hashes(np.tile(data, 40), length).reshape(40, -1)
+    assert (hashes[:-1] == hashes[0]).all() and len(set(hashes[0])) == len(data)
