@@ -301,3 +301,40 @@ def test_a_passage_has_one_hash_wherever_it_stands(length):
     data = np.random.default_rng(2).integers(0, 256, 1000, np.uint8)
     hashes = arrays.gram_hashes(np.tile(data, 40), length).reshape(40, -1)
     assert (hashes[:-1] == hashes[0]).all() and len(set(hashes[0])) == len(data)
+
+
+def test_unrelated_texts_are_given_up_soon_after_the_allowed_edits(monkeypatch):
+    dice, places_in, rows_looked_at = random.Random(14), edits._places_in, []
+    monkeypatch.setattr(edits, "_places_in", lambda *given: rows_looked_at.append(len(given[0])) or places_in(*given))
+    assert not is_similar(letters(dice, 1000), letters(dice, 1000), 0.9)
+    assert 0 < sum(rows_looked_at) < 500
+
+
+@pytest.mark.parametrize("wave_bytes", [10**9, 100_000, 7000])
+def test_waves_hold_every_block_once_and_cut_a_kind_no_more_than_they_must(wave_bytes):
+    kinds = [line_join._WHOLE_LINES, *Closeness().passages()]
+    counts = [1800, 0, 1, 30, 550, 1200, 2400, 4500, 3300, 190]
+    waves = line_join._plan_waves(kinds, counts, wave_bytes, Closeness())
+    assert max(wave.records * wave.layout.itemsize for wave in waves) <= wave_bytes
+    for kind, count in zip(kinds, counts):
+        cuts = [cut for wave in waves for share in wave.shares if share.kind == kind for cut in share[1:]]
+        assert cuts[:1] + cuts[-1:] == ([0, kind.share] if count else []) and cuts[1:-1:2] == cuts[2::2]
+        assert (len(cuts) // 2 - 1) * wave_bytes < count * line_join._RECORD.itemsize
+
+
+def test_long_lines_are_shuffled_in_short_records_by_few_tasks(spark, monkeypatch):
+    dice, dealt, tasks, sizes = random.Random(15), line_join._dealt, [], []
+
+    def noted(*arguments):
+        shuffled = dealt(*arguments)
+        tasks.append(shuffled.rdd.getNumPartitions())
+        sizes.extend(len(row.records) for row in shuffled.collect())
+        return shuffled
+
+    monkeypatch.setattr(line_join, "_dealt", noted)
+    monkeypatch.setattr(line_join, "RECORDS_PER_WAVE", 5000)
+    texts = [letters(dice, 400) + dice.choice(["", "é東"]) for _ in range(200)]
+    documents = documents_frame(spark, list(enumerate(texts + [with_typos(dice, text, 30) for text in texts[:50]])))
+    assert rows(dedup_lines(documents.repartition(8)).where("text = ''"), "doc_id") == list(range(200, 250))
+    assert len(tasks) > 2 and set(tasks) == {1}
+    assert sum(sizes) < 250 * (line_prints.FINGERPRINT_BLOCKS + 400 * 0.14) * 45
