stream_rescore: read only the index entries that a lookup asks for

Symptom: Rescoring 703,374 raw leads read 41.0 million rows, most of them from the duplicate index.
Evidence: Each winner lookup counted, sampled and scanned all five roles of the index to use one. Logging a batch scanned its changes once per role, and member lookups put every row they read through hundreds of bucket tests.
Fix: Index files are sorted by role and lookups filter on it first. A rule's changes are logged in one scan, and rows meet the set of buckets before the single tests. The columns of the index are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1439 -> 1461 s, shuffle 10.20 -> 10.40 GB, spill 0.00 -> 0.00 GB, read 12.42 -> 7.78 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4974 -> 4982 s, shuffle 62.63 -> 62.78 GB, spill 0.00 -> 0.00 GB, read 73.04 -> 45.69 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 1424 -> 1491 s, shuffle 9.53 -> 9.70 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 7.03 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 298 -> 298 MB.

@@ -36,9 +36,9 @@ def bucket_of(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
-def by_bucket(rows: DataFrame) -> DataFrame:
-    """Give each partition a range of the rows' `bucket`s. A hot bucket is spread over several."""
-    return rows.repartitionByRange("bucket", F.xxhash64(*rows.columns)).sortWithinPartitions("bucket")
+def by_bucket(rows: DataFrame, order: Sequence[str] = ("bucket",)) -> DataFrame:
+    """Give each partition a range of the rows' `bucket`s, sorted by `order`. A hot bucket is spread over several."""
+    return rows.repartitionByRange("bucket", F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
 
 
 def _one_by_one(buckets: Sequence[int]) -> str:
@@ -73,9 +73,10 @@ class TouchedKeys:
             return self._among(rows, self._keys.hint("merge"))
         if not self._count:
             return rows.limit(0).drop("bucket")
-        listed = f"bucket IN ({', '.join(map(str, self._buckets))})"
+        listed = rows.where(f"bucket IN ({', '.join(map(str, self._buckets))})")
         is_few = len(self._buckets) <= MAX_SINGLE_BUCKETS
-        return self._among(rows.where(_one_by_one(self._buckets) if is_few else listed), self._keys)
+        # The list comes first, so that the other rows of a page are not put through every single test.
+        return self._among(listed.where(_one_by_one(self._buckets)) if is_few else listed, self._keys)
 
     def _among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         return lookup(rows, keys, [self._name], "left_semi").select(*rows.columns).drop("bucket")

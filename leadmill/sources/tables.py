@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -127,6 +127,9 @@ class BatchedTable:
     With `bucket_by`, rows are laid out by the hash bucket of that column, for `read_touched`.
     """
 
+    # How each file of a bucketed table is sorted.
+    _file_order: Sequence[str] = ("bucket",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -175,13 +178,13 @@ class BatchedTable:
         if self._bucket_by:
             rows = rows.withColumn("bucket", bucket_of(self._bucket_by))
             is_few_files = span.first == span.last and is_small(rows)
-            rows = rows.sortWithinPartitions("bucket") if is_few_files else self._laid_out(rows, span)
+            rows = rows.sortWithinPartitions(*self._file_order) if is_few_files else self._laid_out(rows, span)
         options = MARK_SUCCESS | (SMALL_ROW_GROUPS | small_pages() if self._bucket_by else {})
         rows.write.options(**options).mode("overwrite").parquet(self._folder(span))
 
     def _laid_out(self, rows: DataFrame, span: Span) -> DataFrame:
         """The rows of one folder, with a sorted range of buckets in each partition."""
-        return by_bucket(rows)
+        return by_bucket(rows, self._file_order)
 
     def _merge_folders(self, spans: Sequence[Span]) -> Span:
         whole = Span(spans[0].first, spans[-1].last)
@@ -219,9 +222,13 @@ class BatchedTable:
         """The table as it is now, or was `before` a batch. Later writes do not change the returned rows."""
         return self._content(self._live(before)).drop("batch_id", "bucket")
 
-    def read_touched(self, keys: TouchedKeys, before: float = math.inf) -> DataFrame:
-        """All that was written, unmerged, for some values of `bucket_by`. Other buckets are not read."""
-        return keys.pick(self._load(self._live(before))).drop("batch_id")
+    def read_touched(self, keys: TouchedKeys, before: float = math.inf, where: Column | None = None) -> DataFrame:
+        """All that was written, unmerged, for some values of `bucket_by`. Other buckets are not read.
+
+        Unlike a filter on the result, `where` also narrows the passes that choose how to join the keys.
+        """
+        rows = self._load(self._live(before))
+        return keys.pick(rows if where is None else rows.where(where)).drop("batch_id")
 
     def compact(self) -> None:
         """Merge all folders into one now."""

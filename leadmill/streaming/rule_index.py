@@ -13,7 +13,9 @@ from leadmill.operators.cleaning import DUPLICATE_RULES
 from leadmill.schemas import text_schema
 from leadmill.sources.tables import BatchedTable, Span
 
-_KEYS = ("spin", *(column for column, _, _ in DUPLICATE_RULES))
+_EMPTY_MATCHES = {column: empty_matches for column, _, empty_matches in DUPLICATE_RULES}
+_COLUMNS = tuple(_EMPTY_MATCHES)
+_KEYS = ("spin", *_COLUMNS)
 _LEAD = ("seq", *_KEYS)
 
 
@@ -26,8 +28,17 @@ def _group(column: str, role: str) -> Column:
     return F.xxhash64(F.lit(f"{column} {role}"), "spin", column).alias("group")
 
 
-def _entries(changes: DataFrame, column: str, role: str) -> DataFrame:
-    return changes.select(_group(column, role), F.lit(f"{column} {role}").alias("role"), *_LEAD, "change")
+def _competes(column: str) -> Column:
+    return F.lit(_EMPTY_MATCHES[column]) | (F.col(column) != "")
+
+
+def _entries(changes: DataFrame, rule: int) -> DataFrame:
+    """Log the changes that a rule passes on, in one scan, for its own winners and for the next rule's members."""
+    roles = (
+        F.struct(_group(column, role), F.lit(f"{column} {role}").alias("role"), _competes(column).alias("competes"))
+        for column, role in zip(_COLUMNS[rule:], ("winner", "member"))
+    )
+    return changes.select(F.inline(F.array(*roles)), *_LEAD, "change").where("competes").drop("competes")
 
 
 class RuleIndex(BatchedTable):
@@ -38,6 +49,9 @@ class RuleIndex(BatchedTable):
     left, so even a group that holds a third of all leads costs a batch next to nothing.
     """
 
+    # A lookup asks for one role, and skips the pages of the others.
+    _file_order = ("role", "bucket")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"group BIGINT, role STRING, seq BIGINT, {text_schema(_KEYS)}, change BIGINT"
         super().__init__(spark, path, schema, bucket_by="group")
@@ -48,15 +62,13 @@ class RuleIndex(BatchedTable):
         Only earlier batches are read, so a batch that is repeated does not count its own first attempt.
         """
         changes, entries = arrived.select(*_LEAD, F.lit(1).alias("change")), []
-        for rule, (column, _, empty_matches) in enumerate(DUPLICATE_RULES):
-            competes = F.lit(empty_matches) | (F.col(column) != "")
+        for rule, column in enumerate(_COLUMNS):
+            competes = _competes(column)
             # Nobody ever leaves a group of the first rule.
             members, can_leave = changes.where(competes), rule > 0
             winners = self._new_winners(members, column, can_leave, batch_id, scratch)
             changes = scratch.materialize(winners.unionByName(changes.where(~competes)))
-            entries.append(_entries(changes.where(competes), column, "winner"))
-            if can_leave:
-                entries.append(_entries(members, column, "member"))
+            entries.append(_entries(changes, rule))
         self.write(reduce(DataFrame.union, entries), batch_id)
         return changes.where(F.col("business_name") != "").select("seq", "change")
 
@@ -66,8 +78,9 @@ class RuleIndex(BatchedTable):
         """The changes among a rule's winners that follow from those among its members."""
 
         def stored(role: str, of_leads: DataFrame) -> DataFrame:
-            found = self.read_touched(TouchedKeys(of_leads.select(_group(column, role)).distinct()), before=batch_id)
-            return found.where(F.col("role") == f"{column} {role}").select(*_LEAD, F.col("change").alias(role))
+            groups = TouchedKeys(of_leads.select(_group(column, role)).distinct())
+            found = self.read_touched(groups, before=batch_id, where=F.col("role") == f"{column} {role}")
+            return found.select(*_LEAD, F.col("change").alias(role))
 
         if self.is_empty(before=batch_id):
             # With nothing stored, all changes are arrivals.

@@ -141,6 +141,41 @@ def test_a_batch_looks_its_keys_up_without_searching_the_index_for_them_again(sp
     assert sources and not any(rescoring.scored_leads.index.path in file for file in sources)
 
 
+def test_a_batch_reads_one_role_per_lookup_and_logs_each_rule_in_one_scan(spark, folder, monkeypatch, either_plan):
+    monkeypatch.setattr(buckets, "ROWS_PER_PAGE", 20)
+    rescoring, pick, looked_up, logged = Rescoring(spark, folder), buckets.TouchedKeys.pick, [], []
+    write = rescoring.scored_leads.index.write
+
+    def leads(first):
+        fields = (f"concat('{name}', id) AS {name}" for name in ("business_name", "email", "phone"))
+        return materialize(spark.range(first, first + 2000, 1, 1).selectExpr("id AS seq", "'R' AS spin", *fields))
+
+    def counted_pick(keys, table):
+        looked_up.append(rows_scanned(table) if "role" in table.columns else 0)
+        return pick(keys, table)
+
+    def counted_write(entries, batch_id):
+        logged.append(rows_scanned(entries))
+        return write(entries, batch_id)
+
+    rescoring.commit(leads(0), 0)
+    monkeypatch.setattr(buckets.TouchedKeys, "pick", counted_pick)
+    monkeypatch.setattr(rescoring.scored_leads.index, "write", counted_write)
+    rescoring.commit(leads(2000), 1)
+    assert 2000 <= max(looked_up) < 2500
+    assert logged == [3 * 2000]
+    assert rescoring.read().count() == 4000
+
+
+def test_rescoring_takes_null_texts_repeated_rows_and_an_empty_batch(spark, folder):
+    first = [lead("A", None, seq=5, phone="p"), lead("B", None, seq=6, phone="p"), lead("C", seq=7, email="e")]
+    late = [lead("A", "", seq=1), lead(None, seq=2, email="e"), first[0]]
+    rescoring = Rescoring(spark, folder)
+    for batch_id, (records, survivors) in enumerate([(first * 2, [5, 7]), ([], [5, 7]), (late * 2, [1, 6])]):
+        rescoring.commit(frame(spark, "raw_leads", records), batch_id)
+        assert rows(rescoring.read(), "seq") == survivors
+
+
 def test_leads_published_without_an_index_are_still_unseated(spark, folder, monkeypatch):
     monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 0)
     rescoring = Rescoring(spark, folder)

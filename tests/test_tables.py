@@ -63,6 +63,15 @@ def test_untouched_buckets_are_not_read(spark, tmp_path, monkeypatch, listed_buc
     assert rows_scanned(found) <= (2500 if listed_buckets == 10 else 40_000)
 
 
+def test_rows_meet_the_set_of_buckets_before_their_single_tests(spark, tmp_path):
+    table = BatchedTable(spark, str(tmp_path), "run BIGINT", bucket_by="run")
+    table.write(spark.range(100).selectExpr("nullif(id, 0) AS run"))
+    with as_if_large(spark):
+        found = table.read_touched(buckets.TouchedKeys(spark.range(20).selectExpr("nullif(id, 0) AS run")))
+    assert " INSET " in final_plan(found).partition(" OR ")[0]
+    assert rows(found, "run") == list(range(1, 20))
+
+
 def test_keys_too_many_to_list_still_spare_the_other_rows_a_shuffle(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(buckets, "MAX_LISTED_BUCKETS", 1)
     table = BatchedTable(spark, str(tmp_path), "run BIGINT", bucket_by="run")
