@@ -58,13 +58,20 @@ def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int, rank
     return _ranked(rows, keys, order, limit, rank)
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict:
+def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> dict:
     """The hot values of a column, from a sample, each with the number of shuffle partitions that it would fill.
 
     Only the hottest are returned, up to one more than `MAX_HOT_KEYS`.
+    With a column `weight`, each row stands for that many.
     """
     fraction = min(_SAMPLED_PER_HOT_KEY / MIN_HOT_ROWS, 1.0)
-    counts = rows.sample(fraction, seed=0).rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("n"))
+    if weight is None:
+        sample, size = rows.sample(fraction, seed=0), F.count("*")
+    else:
+        # Rounded at random, the shares add up like a sample, and most small keys stay out of the shuffle.
+        share = F.floor(F.col(weight) * fraction + F.rand(seed=0))
+        sample, size = rows.withColumn(weight, share).where(F.col(weight) > 0), F.sum(weight)
+    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), size.alias("n"))
     largest = counts.where(F.col("n") >= MIN_HOT_ROWS * fraction).orderBy(F.desc("is_total"), F.desc("n"))
     total, *candidates = largest.take(MAX_HOT_KEYS + 2) or [None]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -72,14 +79,17 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     return {value: filled for value, filled in fills.items() if filled > 0.5}
 
 
-def within_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def within_key(
+    rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame], hot: dict | None = None
+) -> DataFrame:
     """Run steps that each group by the non-null `key` and something else, with as few shuffles as is safe.
 
     The rows of ordinary keys are shuffled once, by `key`, and all steps reuse that partitioning.
     The rows of hot keys would overload a task that way, so for them each step shuffles by its own,
     finer groups. If hot keys are too many to list, all rows go that second way.
+    A caller that knows the `hot_keys` already saves a scan of the rows by giving them.
     """
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return steps(rows.repartition(key))
     if len(hot) > MAX_HOT_KEYS:

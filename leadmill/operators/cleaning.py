@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.core.frames import is_small
-from leadmill.core.keyed import first_per_key, lookup, within_key
+from leadmill.core.keyed import first_per_key, hot_keys, lookup, within_key
 from leadmill.core.numbering import number_rows
 from leadmill.core.scratch import Scratch, materialize
 from leadmill.functions.text import cleaned
@@ -51,10 +51,16 @@ def remove_duplicates(leads: DataFrame, order: Sequence[str] = ("seq",)) -> Data
     return leads.where(F.col("business_name") != "")
 
 
-def clean_leads(raw: DataFrame, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """The surviving leads with cleaned text, flags, completeness, score and priority. Other columns stay."""
+def clean_leads(
+    raw: DataFrame, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES, sizes: DataFrame | None = None
+) -> DataFrame:
+    """The surviving leads with cleaned text, flags, completeness, score and priority. Other columns stay.
+
+    `sizes` are counts of the raw `leads` by `spin`, one or more per run. They spare the scan for hot runs.
+    """
     tidy = fill_other_nulls(normalize_text(raw), order)
-    return score_leads(within_key(tidy, "spin", lambda leads: remove_duplicates(leads, order)), rules)
+    hot = None if sizes is None else hot_keys(sizes.withColumn("spin", cleaned("spin")), "spin", "leads")
+    return score_leads(within_key(tidy, "spin", lambda leads: remove_duplicates(leads, order), hot), rules)
 
 
 def rank_by_score(scored: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
@@ -62,20 +68,25 @@ def rank_by_score(scored: DataFrame, order: Sequence[str] = ("seq",)) -> DataFra
     return number_rows(scored, [F.desc("lead_score"), *order], "id")
 
 
-def clean_and_rank(raw: DataFrame, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+def clean_and_rank(
+    raw: DataFrame, order: Sequence[str] = ("seq",), rules: ScoringRules = DEFAULT_RULES, sizes: DataFrame | None = None
+) -> DataFrame:
     """`clean_leads`, then `rank_by_score`.
 
     A sort reads its input twice, first to choose its ranges. Many leads are therefore stored in between,
     which costs less than applying the duplicate rules a second time.
     """
-    scored = clean_leads(raw, order, rules)
+    scored = clean_leads(raw, order, rules, sizes)
     with Scratch() as scratch:
         return rank_by_score(scored if is_small(raw) else scratch.checkpoint(scored), order)
 
 
-def cleaning_summary(raw: DataFrame, scored: DataFrame) -> DataFrame:
-    """One row: how many leads went into cleaning, how many came out, and their tiers."""
-    original = raw.agg(F.count("*")).scalar()
+def cleaning_summary(raw: DataFrame, scored: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row: how many leads went into cleaning, how many came out, and their tiers.
+
+    With a column `weight`, each row of `raw` stands for that many leads.
+    """
+    original = raw.agg(F.count("*") if weight is None else F.zeroifnull(F.sum(weight))).scalar()
     counts = scored.agg(F.count("*").alias("cleaned_leads"), *tier_counts())
     summary = counts.select(original.alias("original_leads"), "*")
     return summary.select(F.when(F.col("original_leads") == 0, "no_leads").otherwise("ok").alias("status"), "*")

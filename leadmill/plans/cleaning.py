@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from leadmill.core.keyed import having_keys, lacking_keys, lookup
 from leadmill.core.scratch import Scratch, materialize
@@ -32,8 +33,8 @@ class CleaningResult:
         return self.summary.status == "ok"
 
 
-def _summarize(raw: DataFrame, ranked: DataFrame) -> CleaningResult:
-    summary = cleaning_summary(raw, ranked).first()
+def _summarize(raw: DataFrame, ranked: DataFrame, weight: str | None = None) -> CleaningResult:
+    summary = cleaning_summary(raw, ranked, weight).first()
     log.info("cleaning finished: %s", summary.asDict())
     return CleaningResult(ranked, summary)
 
@@ -45,9 +46,9 @@ def clean_and_score(
     return _publish(raw, clean_and_rank(raw, order, rules), store)
 
 
-def _publish(raw: DataFrame, ranked: DataFrame, store: LeadStore) -> CleaningResult:
+def _publish(raw: DataFrame, ranked: DataFrame, store: LeadStore, weight: str | None = None) -> CleaningResult:
     had_no_input = ranked.isEmpty() and raw.isEmpty()
-    return _summarize(raw, ranked if had_no_input else store.scored_leads.overwrite(ranked))
+    return _summarize(raw, ranked if had_no_input else store.scored_leads.overwrite(ranked), weight)
 
 
 def provenance(edition: DataFrame, number: int) -> dict:
@@ -73,22 +74,28 @@ def clean_history(store: LeadStore, rules: ScoringRules = DEFAULT_RULES) -> Clea
     Runs are cleaned each for itself. So if the last edition was made here too, only the runs that have been
     rewritten since are read from the history, and the other leads are just ranked anew. What those runs
     held before and after is then noted in `rescored_runs`, under the new edition's number.
+
+    The manifest has counted the runs. Where it is at hand, the history is not scanned for its size or its hot runs.
     """
     history, edition = store.raw_leads, store.scored_leads.next_number()
-    raw, source = history.read(), {"history": history.next_batch_id(), "rules": repr(rules), "edition": edition}
+    source = {"history": history.next_batch_id(), "rules": repr(rules), "edition": edition}
     last = store.scored_leads.read() if store.scored_leads.exists() else None
     runs = None if last is None else runs_changed_between(provenance(last, edition - 1), source, store)
 
-    def publish(ranked: DataFrame) -> CleaningResult:
-        return _publish(raw, ranked.withMetadata("id", source), store)
+    def publish(ranked: DataFrame, sizes: DataFrame) -> CleaningResult:
+        return _publish(sizes, ranked.withMetadata("id", source), store, weight="leads")
 
     if runs is None:
-        return publish(clean_and_rank(raw, ARRIVAL_ORDER, rules))
-    entries = lookup(history.manifest().withColumn("run", cleaned("spin")), runs.toDF("run"), ["run"], "left_semi")
+        raw, sizes = history.read(), history.run_sizes()
+        ranked = clean_and_rank(raw, ARRIVAL_ORDER, rules, sizes)
+        return publish(ranked, raw.withColumn("leads", F.lit(1)) if sizes is None else sizes)
     with Scratch() as scratch:
-        rewritten = history.read_runs(scratch.materialize(entries)).drop("owner")
-        fresh = scratch.materialize(clean_leads(rewritten, ARRIVAL_ORDER, rules))
-        result = publish(rank_by_score(fresh.unionByName(lacking_keys(last.drop("id"), runs)), ARRIVAL_ORDER))
+        sizes = scratch.materialize(history.manifest())
+        labelled = sizes.withColumn("run", cleaned("spin"))
+        entries = scratch.materialize(lookup(labelled, runs.toDF("run"), ["run"], "left_semi"))
+        rewritten = history.read_runs(entries).drop("owner")
+        fresh = scratch.materialize(clean_leads(rewritten, ARRIVAL_ORDER, rules, entries))
+        result = publish(rank_by_score(fresh.unionByName(lacking_keys(last.drop("id"), runs)), ARRIVAL_ORDER), sizes)
         # Written after its edition, a journal can be missing after a crash, but cannot describe another one.
         if store.scored_leads.latest() == edition:
             store.rescored_runs.edition(edition).overwrite(journal_entries(having_keys(last, runs), fresh, edition))

@@ -36,6 +36,11 @@ class RunTable(KeyedTable):
         entries = self._entries(self._live()).withColumn("is_current", is_current)
         return entries.where("is_current AND leads > 0").drop("is_current")
 
+    def run_sizes(self) -> DataFrame | None:
+        """The `manifest` of a history in one folder, which takes no shuffle to read; None for any other."""
+        live = self._live()
+        return self._entries(live).where("leads > 0") if len(live) == 1 else None
+
     def read_runs(self, entries: DataFrame) -> DataFrame:
         """The leads, with their `owner`, of the runs in a stored part of the `manifest`. No other file is opened."""
         live = {span.last: span for span in self._live()}

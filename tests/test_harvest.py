@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
+from leadmill.core import keyed
 from leadmill.operators.harvest import HarvestOptions, harvest_leads
 from leadmill.operators.jobs import JobRequest, job_table, valid_jobs, validate_jobs
 from leadmill.operators.progress import run_history, tail_log
@@ -223,6 +224,34 @@ def test_cleaning_and_changes_read_only_the_replaced_runs(spark, store, monkeypa
     assert rows(publish_changes(store, since=0), "change", "business_name") == changes
 
 
+def test_cleaning_takes_the_size_and_the_hot_runs_of_the_history_from_its_manifest(spark, store, monkeypatch):
+    hot_keys, summary, read = keyed.hot_keys, cleaning.cleaning_summary, []
+
+    def noted(function):
+        return lambda counted, *rest: read.extend(counted.inputFiles()) or function(counted, *rest)
+
+    monkeypatch.setattr(keyed, "hot_keys", noted(hot_keys))
+    monkeypatch.setattr(cleaning, "cleaning_summary", noted(summary))
+    load(spark, store, lead("A", "R1"), lead("B", "R2"), lead("C", "R2"))
+    assert clean_history(store).summary.original_leads == 3
+    load(spark, store, lead("D", "R2"))
+    assert clean_history(store).summary.original_leads == 2
+    assert read and not any("/raw_leads/batch-" in file for file in read)
+
+
+def test_the_summary_counts_null_labels_repeated_rows_and_emptied_runs(spark, store):
+    def replace_and_clean(leads, *emptied):
+        labels = frame(spark, "spin STRING", [{"spin": spin} for spin in emptied])
+        store.replace_runs(frame(spark, "raw_leads", leads), clear=labels)
+        return tuple(clean_history(store).summary)[:3]
+
+    first = numbered("seq", [lead("A", None), lead("A", ""), lead(None, "R1"), lead("B", " R1 ")])
+    assert replace_and_clean(first * 2, "Never Stored") == ("ok", 8, 2)
+    assert replace_and_clean([lead("C", None, seq=9)], "R1") == ("ok", 5, 3)
+    assert replace_and_clean([], None, "", " R1 ") == ("no_leads", 0, 0)
+    assert rows(store.scored_leads.read(), "business_name") == ["A", "B", "C"]
+
+
 def test_changes_over_several_editions_come_from_their_journals_alone(spark, store, monkeypatch):
     load(spark, store, lead("Elsewhere", "R1"), lead("Back", "R2"), lead("Gone", "R2"), lead("Moved", "R2"))
     first = clean_history(store).leads

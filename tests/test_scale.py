@@ -59,6 +59,12 @@ def test_a_lookup_spreads_a_hot_key_and_equals_a_plain_join(spark, crowded, how,
     assert max(sizes) < 20_000
 
 
+@pytest.mark.parametrize("pieces", [1, 10_000])
+def test_counts_show_the_same_hot_key_as_the_rows_behind_them(crowded, pieces):
+    counts = crowded.groupBy("key", F.col("id") % pieces).count()
+    assert keyed.hot_keys(counts, "key", "count") == {0: pytest.approx(8 / 3, rel=0.2)}
+
+
 def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="same types"):
         lookup(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
