@@ -100,19 +100,26 @@ def unstarted_jobs(jobs: DataFrame, store: LeadStore) -> DataFrame:
 
 
 def resume(
-    jobs: DataFrame, captures: Captures, store: LeadStore, options: HarvestOptions = DEFAULT_OPTIONS
-) -> DataFrame:
+    jobs: DataFrame,
+    captures: Captures,
+    store: LeadStore,
+    options: HarvestOptions = DEFAULT_OPTIONS,
+    read_back: bool = True,
+) -> DataFrame | None:
     """Finish the jobs in the ledger: add the leads of their pending cities to their stored runs.
 
     No stored name is lost, whatever has written the store since, except for old rows that a job
     stopped before its first wave was about to replace. `jobs` need only describe those that were begun
-    elsewhere. Returns the resumed runs, with `origin` 'stored' or 'new'.
+    elsewhere. Returns the resumed runs, with `origin` 'stored' or 'new'. Finding them again takes several
+    Spark jobs, so a caller that needs only the store can turn `read_back` off, and then gets None.
     """
     ledger, own = store.ledger.read(), open_jobs(store).select(*JOB_COLUMNS)
     others = valid_jobs(jobs).join(ledger.select("job_id").subtract(own.select("job_id")), "job_id")
     resumed = materialize(own.unionByName(others, allowMissingColumns=True).select(*JOB_COLUMNS))
     attempt = WaveHarvest(resumed, captures, store, options, ledger)
     searched = attempt.run().select("job_id", "city_rank", F.lit("new").alias("origin"))
+    if not read_back:
+        return None
     return lookup(attempt.stored_leads(attempt.runs), searched, ["job_id", "city_rank"]).fillna("stored", ["origin"])
 
 

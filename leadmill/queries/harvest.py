@@ -111,7 +111,7 @@ def resume_after_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     import_ledger(ledger, store)
     listed = store.lead_list() if clean_and_score(raw, store).has_input else None
     batch = harvest_plans.run_batch(harvest_plans.unstarted_jobs(jobs, store), captures, listed, store).load_no
-    harvest_plans.resume(jobs, captures, store)
+    harvest_plans.resume(jobs, captures, store, read_back=False)
     load_no = F.col("load_no")
     origin = F.when(load_no < 0, "scored").when(load_no == imported, "history").when(load_no == batch, "batch")
     return store.raw_leads.read().select(origin.otherwise("resumed").alias("origin"), *LEAD_COLUMNS).fillna("")

@@ -94,6 +94,20 @@ def test_a_resume_that_is_stopped_and_restarted_loses_and_doubles_nothing(spark,
     assert rows(store.ledger.read(), "job_id") == [98]
 
 
+def test_a_resume_without_read_back_reads_its_runs_once_and_keeps_odd_rows(spark, jobs, captures, store, monkeypatch):
+    load(spark, store, lead("No Run", None), lead(None, GYM_RUN), lead("Iron Gym", GYM_RUN, phone="stored"))
+    lines = [dict(job_id=1, city="Alton "), dict(job_id=1, city=None)]
+    history.import_ledger(frame(spark, "city_ledger", lines * 2), store)
+    read_runs, reads = store.raw_leads.read_runs, []
+    monkeypatch.setattr(store.raw_leads, "read_runs", lambda entries: reads.append(entries) or read_runs(entries))
+    assert harvest.resume(jobs, captures, store, read_back=False) is None
+    assert len(reads) == 1
+    expected = [(None, None), (ODD_NAME, "555 0101"), ("Iron Gym", "stored"), ("No Run", None)]
+    assert rows(store.raw_leads.read(), "business_name", "phone") == expected
+    assert finished(store) == [(1, "Alton"), (1, "Bel Air"), (1, "Dunmore")]
+    assert sum(rows(store.raw_leads.manifest(), "leads")) == 4
+
+
 @pytest.fixture(scope="module")
 def unbroken(spark, jobs, captures):
     store = LeadStore.in_scratch(spark)
